@@ -1,0 +1,20 @@
+"""Narrowing a large table to the keys of another."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_LITERAL_KEYS = 200
+
+
+def restrict(frame: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows of ``frame`` whose ``key`` occurs in ``wanted``.
+
+    A short key list becomes a filter that reaches the file scan, so nothing else is read or
+    shuffled. A longer one is a semi join.
+    """
+    head = wanted.select(key).take(MAX_LITERAL_KEYS + 1)
+    if len(head) <= MAX_LITERAL_KEYS:
+        return frame.where(F.col(key).isin([row[key] for row in head]))
+    return frame.join(wanted.select(key), key, "left_semi")

@@ -1,0 +1,216 @@
+"""CSV exports as two frames: one row per file, and one row per whole record.
+
+Keeping records as text lets one job profile or validate files of any layout, and lets a rejected
+record be kept exactly as it came.
+
+Spark's own CSV reader gives a file to a single task as soon as quoted fields may hold line breaks.
+Here files are read as splittable text, and the lines of such records are put together again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tillmark.functions.csv_fields import occurrences
+from tillmark.plans.parallel import spread, union_all
+from tillmark.plans.scratch import materialize
+from tillmark.sources.files import Files, literal_path
+from tillmark.sources.literal import literal_rows
+from tillmark.sources.shop import Shop
+
+
+class CsvFormatError(ValueError):
+    """A file cannot be cut into a header and records."""
+
+
+@dataclass(frozen=True)
+class CsvExport:
+    """``files`` is (file_path, header) and ``records`` is (record_id, file_path, body).
+
+    The header of an empty file is null. Record ids give the order within a file.
+    """
+
+    files: DataFrame
+    records: DataFrame
+
+    def where(self, path_condition: Column) -> CsvExport:
+        """The files whose ``file_path`` meets a condition."""
+        return CsvExport(self.files.where(path_condition), self.records.where(path_condition))
+
+
+def read_archive(spark: SparkSession, data_dir: str, *file_paths: str) -> CsvExport:
+    """The deliveries kept in the tables ``csv_files`` and ``csv_records``: all, or some files."""
+    shop = Shop(spark, data_dir)
+    export = CsvExport(shop.table("csv_files"), shop.table("csv_records"))
+    if file_paths:
+        export = export.where(F.col("file_path").isin(*file_paths))
+    return CsvExport(export.files, spread(export.records))
+
+
+def find_csv_files(spark: SparkSession, csv_dir: str) -> dict[str, str]:
+    """Name and path of all that ends in ``.csv`` (any case) in a folder, in name order."""
+    names = Files(spark).names(csv_dir)
+    return {name: f"{csv_dir}/{name}" for name in names if name.lower().endswith(".csv")}
+
+
+def read_csv_folder(spark: SparkSession, csv_dir: str) -> CsvExport:
+    """All CSV files of a folder; raises ``FileNotFoundError`` if there is none."""
+    paths = find_csv_files(spark, csv_dir)
+    if not paths:
+        raise FileNotFoundError(f"No CSV file in {csv_dir}")
+    return read_csv_files(spark, paths)
+
+
+def read_csv_files(
+    spark: SparkSession, paths: Mapping[str, str], *, numbered: bool = False
+) -> CsvExport:
+    """Read headed UTF-8 CSV files, given as ``{file_path to report: where it lies}``.
+
+    A location may also be a folder of parts that each repeat the header, as Spark writes them.
+    Files with one record per line are scanned in place, without shuffle or copy, and have null
+    record ids unless ``numbered`` asks for line numbers. Empty lines are not records.
+    """
+    files = Files(spark)
+    headers = {name: _first_line(files, path) for name, path in paths.items()}
+    lines = {
+        name: _lines(spark, name, path, headers[name])
+        for name, path in paths.items()
+        if headers[name] is not None
+    }
+    wrapped = set(lines) if numbered else _files_with_wrapped_records(lines)
+
+    records = [literal_rows(spark, [], "record_id bigint, file_path string, body string")]
+    records += [_one_record_per_line(lines[name]) for name in lines if name not in wrapped]
+    if wrapped:
+        joined = _join_wrapped_lines(union_all(lines[name] for name in sorted(wrapped)))
+        headers |= _whole_headers(joined)
+        records.append(joined.where(~F.col("is_header")).select("record_id", "file_path", "body"))
+    return CsvExport(
+        literal_rows(spark, headers.items(), "file_path string, header string"),
+        union_all(records).where(F.col("body") != ""),
+    )
+
+
+def _first_line(files: Files, path: str) -> str | None:
+    part = next((info.path for info in files.walk(path) if info.size), None)
+    return None if part is None else files.first_line(part)
+
+
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _lines(spark: SparkSession, name: str, path: str, first_line: str) -> DataFrame:
+    """A file's lines, each with the part and the block of it that it was read from."""
+    text = spark.read.text(literal_path(path), lineSep="\n", recursiveFileLookup=True)
+    return text.select(
+        F.lit(name).alias("file_path"),
+        F.lit(first_line).alias("first_line"),
+        F.col("_metadata.file_path").alias("part"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line"),
+    )
+
+
+def _toggle(line: Column) -> Column:
+    return occurrences(line, '"') % 2
+
+
+def _files_with_wrapped_records(lines: Mapping[str, DataFrame]) -> set[str]:
+    """Files in which a line cannot be told to be a record, or the header, by its text alone."""
+    if not lines:
+        return set()
+    line = F.col("line")
+    parts = (
+        union_all(lines.values())
+        .groupBy("file_path", "part")
+        .agg(
+            F.max(_toggle(line)).alias("toggles"),
+            F.count_if(_without_return(line) == F.col("first_line")).alias("headers"),
+        )
+    )
+    unclear = parts.where((F.col("toggles") > 0) | (F.col("headers") != 1))
+    return {row.file_path for row in unclear.select("file_path").distinct().collect()}
+
+
+def _one_record_per_line(lines: DataFrame) -> DataFrame:
+    body = _without_return(F.col("line"))
+    return lines.where(body != F.col("first_line")).select(
+        F.lit(None).cast("bigint").alias("record_id"), "file_path", body.alias("body")
+    )
+
+
+def _join_wrapped_lines(lines: DataFrame) -> DataFrame:
+    """Whole records, numbered by their first line: (file_path, record_id, is_header, body).
+
+    Exactly two lines of a wrapped record hold an odd number of quotes, its first and its last, so
+    counting such lines from the top of a file names the record that each line belongs to. Every
+    block of the file counts for itself and starts from the totals of the blocks before it.
+    """
+    lines = materialize(
+        lines.drop("first_line").withColumns(
+            {"line_id": F.monotonically_increasing_id(), "toggle": _toggle(F.col("line"))}
+        )
+    )
+    block_key = ["file_path", "part", "block"]
+    in_part = Window.partitionBy("file_path", "part").orderBy("block")
+    in_file = Window.partitionBy("file_path").orderBy("part", "block")
+    blocks = (
+        lines.groupBy(*block_key)
+        .agg(
+            F.min("line_id").alias("first_id"),
+            F.count("*").alias("lines"),
+            F.sum("toggle").alias("toggles"),
+        )
+        .withColumn("lines_before", F.sum("lines").over(in_file) - F.col("lines"))
+        .withColumn("toggles_before", F.sum("toggles").over(in_part) - F.col("toggles"))
+    )
+
+    in_block = Window.partitionBy(*block_key).orderBy("line_id")
+    toggles = F.col("toggles_before") + F.sum("toggle").over(in_block)
+    is_wrapped = (F.col("toggle") == 1) | (toggles % 2 == 1)
+    placed = lines.join(blocks, block_key).select(
+        "file_path",
+        "part",
+        (F.col("lines_before") + F.col("line_id") - F.col("first_id") + 1).alias("record_id"),
+        ((F.col("block") == 0) & (F.col("line_id") == F.col("first_id"))).alias("is_header"),
+        F.when(is_wrapped, F.shiftright(toggles - 1, 1)).alias("wrap"),
+        "line",
+    )
+    pieces = F.sort_array(F.collect_list(F.struct("record_id", "line")))
+    joined = (
+        placed.where(F.col("wrap").isNotNull())
+        .groupBy("file_path", "part", "wrap")
+        .agg(
+            F.min("record_id").alias("record_id"),
+            F.bool_or("is_header").alias("is_header"),
+            F.array_join(pieces["line"], "\n").alias("line"),
+        )
+    )
+    _require_closed_quotes(lines)
+    records = placed.where(F.col("wrap").isNull()).unionByName(joined)
+    body = _without_return(F.col("line")).alias("body")
+    return materialize(records.select("file_path", "record_id", "is_header", body))
+
+
+def _require_closed_quotes(lines: DataFrame) -> None:
+    toggles = lines.where(F.col("toggle") == 1).groupBy("part").count()
+    if unclosed := toggles.where(F.col("count") % 2 == 1).first():
+        raise CsvFormatError(f"{unclosed.part} ends inside a quoted field")
+
+
+def _whole_headers(records: DataFrame) -> dict[str, str]:
+    headers = (
+        records.where("is_header")
+        .groupBy("file_path")
+        .agg(F.min("body").alias("header"), F.max("body").alias("other"))
+        .collect()
+    )
+    for row in headers:
+        if row.header != row.other:
+            raise CsvFormatError(f"The parts of {row.file_path} have different headers")
+    return {row.file_path: row.header for row in headers}

@@ -1,0 +1,99 @@
+"""Small files and folder listings on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+from contextlib import closing
+from typing import NamedTuple
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class FileInfo(NamedTuple):
+    path: str
+    size: int
+    modified: int
+
+
+def literal_path(path: str) -> str:
+    """A path escaped so that Spark's readers do not take it for a glob pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+class Files:
+    """The Hadoop file system API, which PySpark does not wrap. Meant for metadata, not data."""
+
+    def __init__(self, spark: SparkSession):
+        self._jvm = spark._jvm
+        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
+        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+
+    def _locate(self, path: str):
+        location = self._path_class(path)
+        return location.getFileSystem(self._conf), location
+
+    def exists(self, path: str) -> bool:
+        system, location = self._locate(path)
+        return system.exists(location)
+
+    def is_folder(self, path: str) -> bool:
+        system, location = self._locate(path)
+        return system.getFileStatus(location).isDirectory()
+
+    def names(self, folder: str) -> list[str]:
+        """Sorted names in a folder, without those that Spark treats as hidden."""
+        system, location = self._locate(folder)
+        if not system.exists(location):
+            return []
+        names = (status.getPath().getName() for status in system.listStatus(location))
+        return sorted(name for name in names if not name.startswith((".", "_")))
+
+    def walk(self, path: str) -> Iterator[FileInfo]:
+        """The file at ``path``, or all visible files below it, in name order."""
+        system, location = self._locate(path)
+        status = system.getFileStatus(location)
+        if status.isFile():
+            yield FileInfo(path, status.getLen(), status.getModificationTime())
+        else:
+            for name in self.names(path):
+                yield from self.walk(f"{path}/{name}")
+
+    def first_line(self, path: str) -> str:
+        """The first line of a non-empty UTF-8 file, without byte order mark and line end."""
+        system, location = self._locate(path)
+        java_io = self._jvm.java.io
+        decoder = java_io.InputStreamReader(system.open(location), "UTF-8")
+        with closing(java_io.BufferedReader(decoder)) as reader:
+            return reader.readLine().removeprefix("\N{BYTE ORDER MARK}")
+
+    def read_text(self, path: str) -> str:
+        system, location = self._locate(path)
+        with closing(system.open(location)) as stream:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a UTF-8 file under a hidden name and rename it, so that it is never seen torn."""
+        system, location = self._locate(path)
+        location = system.makeQualified(location)
+        draft = self._path_class(location.getParent(), f".{uuid4().hex}.tmp")
+        with closing(system.create(draft, False)) as stream:
+            stream.write(text.encode("utf-8"))
+        if not system.rename(draft, location):
+            # Most stores other than local disks replace a file only when told to.
+            hadoop = self._jvm.org.apache.hadoop.fs
+            overwrite = self._jvm.java.lang.reflect.Array.newInstance(
+                hadoop.Options.Rename.OVERWRITE.getClass(), 1
+            )
+            overwrite[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileUtil.rename(system, draft, location, overwrite)
+
+    def new_folder(self, parent: str, label: str, *, temporary: bool = False) -> str:
+        """Make a folder with a fresh name. A temporary one goes when the application ends."""
+        path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+        system, location = self._locate(path)
+        system.mkdirs(location)
+        if temporary:
+            system.deleteOnExit(location)
+        return path
