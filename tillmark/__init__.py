@@ -1,3 +1,10 @@
 """Retail analytics on Spark, from raw CSV exports to forecasts, recommendations and reports."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run inside tasks travel with the job, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
