@@ -3,18 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from contextlib import closing
-from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-
-class FileInfo(NamedTuple):
-    path: str
-    size: int
-    modified: int
+# Spark's readers skip files and folders whose name starts with one of these.
+_HIDDEN = (".", "_")
 
 
 def literal_path(path: str) -> str:
@@ -28,45 +23,51 @@ class Files:
     def __init__(self, spark: SparkSession):
         self._jvm = spark._jvm
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        self._path = self._java("org.apache.hadoop.fs.Path")
+
+    def _java(self, class_name: str):
+        return getattr(self._jvm, class_name)
 
     def _locate(self, path: str):
-        location = self._path_class(path)
+        location = self._path(path)
         return location.getFileSystem(self._conf), location
 
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with its scheme and without a closing slash."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString().rstrip("/")
+
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
         return system.exists(location)
 
     def is_folder(self, path: str) -> bool:
         system, location = self._locate(path)
-        return system.getFileStatus(location).isDirectory()
+        return system.exists(location) and system.getFileStatus(location).isDirectory()
 
     def names(self, folder: str) -> list[str]:
-        """Sorted names in a folder, without those that Spark treats as hidden."""
+        """The visible names in a folder, sorted; none if the folder does not exist."""
         system, location = self._locate(folder)
         if not system.exists(location):
             return []
         names = (status.getPath().getName() for status in system.listStatus(location))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
 
-    def walk(self, path: str) -> Iterator[FileInfo]:
-        """The file at ``path``, or all visible files below it, in name order."""
-        system, location = self._locate(path)
-        status = system.getFileStatus(location)
-        if status.isFile():
-            yield FileInfo(path, status.getLen(), status.getModificationTime())
-        else:
-            for name in self.names(path):
-                yield from self.walk(f"{path}/{name}")
-
-    def first_line(self, path: str) -> str:
-        """The first line of a non-empty UTF-8 file, without byte order mark and line end."""
+    def first_line(self, path: str) -> str | None:
+        """The first line of a UTF-8 file, or of any file in a folder; None if all is empty."""
         system, location = self._locate(path)
-        java_io = self._jvm.java.io
-        decoder = java_io.InputStreamReader(system.open(location), "UTF-8")
-        with closing(java_io.BufferedReader(decoder)) as reader:
-            return reader.readLine().removeprefix("\N{BYTE ORDER MARK}")
+        return self._first_line(system, system.getFileStatus(location))
+
+    def _first_line(self, system, status) -> str | None:
+        if status.isDirectory():
+            members = system.listStatus(status.getPath())
+            visible = (one for one in members if not one.getPath().getName().startswith(_HIDDEN))
+            lines = (self._first_line(system, member) for member in visible)
+            return next((line for line in lines if line is not None), None)
+        decoder = self._java("java.io.InputStreamReader")(system.open(status.getPath()), "UTF-8")
+        with closing(self._java("java.io.BufferedReader")(decoder)) as reader:
+            line = reader.readLine()
+        return line and line.removeprefix("\N{BYTE ORDER MARK}")
 
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
@@ -77,17 +78,18 @@ class Files:
         """Write a UTF-8 file under a hidden name and rename it, so that it is never seen torn."""
         system, location = self._locate(path)
         location = system.makeQualified(location)
-        draft = self._path_class(location.getParent(), f".{uuid4().hex}.tmp")
+        if system.getUri().getScheme() == "file":
+            # Without a checksum file beside it, the file can still be read after a manual edit.
+            system = system.getRawFileSystem()
+        draft = self._path(location.getParent(), f".{uuid4().hex}.tmp")
         with closing(system.create(draft, False)) as stream:
             stream.write(text.encode("utf-8"))
         if not system.rename(draft, location):
             # Most stores other than local disks replace a file only when told to.
-            hadoop = self._jvm.org.apache.hadoop.fs
-            overwrite = self._jvm.java.lang.reflect.Array.newInstance(
-                hadoop.Options.Rename.OVERWRITE.getClass(), 1
-            )
-            overwrite[0] = hadoop.Options.Rename.OVERWRITE
-            hadoop.FileUtil.rename(system, draft, location, overwrite)
+            overwrite = self._java("org.apache.hadoop.fs.Options$Rename").OVERWRITE
+            options = self._java("java.lang.reflect.Array").newInstance(overwrite.getClass(), 1)
+            options[0] = overwrite
+            self._java("org.apache.hadoop.fs.FileUtil").rename(system, draft, location, options)
 
     def new_folder(self, parent: str, label: str, *, temporary: bool = False) -> str:
         """Make a folder with a fresh name. A temporary one goes when the application ends."""

@@ -1 +1,6 @@
-"""Column expressions shared by the operators. None of them leaves the JVM."""
+"""Expressions shared by the operators. None of them leaves the JVM.
+
+They take and return Spark SQL text, for ``selectExpr``, ``where`` and ``expr``. Many are repeated
+for every column of a wide table, and a piece of SQL reaches Spark in one call where the same tree
+of ``Column`` objects takes hundreds.
+"""

@@ -1,56 +1,57 @@
-"""Expressions over the text of one CSV record, and over the path of its file.
+"""Spark SQL over the text of one CSV record, and over the path of its file.
 
-They work on records of any width, so one job can cover all the files of a delivery.
+The expressions work on records of any width, so one job can cover all the files of a delivery.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+QUOTE = "'\"'"
 
 # One field and the comma after it. Possessive quantifiers keep long fields off the regex stack.
 _FIELD = r'((?:[^",]++|"[^"]*+")*+),'
+_QUOTED_TEXT = r'"[^"]*+"'
+_CSV_ENDING = r"(?i)\.csv\z"
 
 
-def occurrences(text: Column, character: str) -> Column:
+def occurrences(text: str, character: str) -> str:
     """How often an ASCII character occurs in a text."""
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+    return f"(octet_length({text}) - octet_length(replace({text}, {character})))"
 
 
-def field_count(record: Column) -> Column:
+def field_count(record: str) -> str:
     """The number of fields; commas inside double quotes do not separate."""
-    bare = F.when(record.contains('"'), F.regexp_replace(record, '"[^"]*+"', "")).otherwise(record)
-    return occurrences(bare, ",") + 1
+    without_quoted = f"regexp_replace({record}, r'{_QUOTED_TEXT}', '')"
+    commas = occurrences(f"IF(contains({record}, {QUOTE}), {without_quoted}, {record})", "','")
+    return f"({commas} + 1)"
 
 
-def split_record(record: Column) -> Column:
+def split_record(record: str) -> str:
     """The fields as written, quotes included. Only records with a quote pay for the pattern."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ",", -1))
+    by_pattern = f"regexp_extract_all({record} || ',', r'{_FIELD}', 1)"
+    return f"IF(contains({record}, {QUOTE}), {by_pattern}, split({record}, ','))"
 
 
-def unquote(field: Column) -> Column:
+def unquote(field: str) -> str:
     """The text of a field: outer quotes dropped, doubled quotes made single."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    enclosed = field.startswith('"') & field.endswith('"')
-    return F.when(enclosed, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner = f"replace(substr({field}, 2, length({field}) - 2), repeat({QUOTE}, 2), {QUOTE})"
+    return f"IF(startswith({field}, {QUOTE}) AND endswith({field}, {QUOTE}), {inner}, {field})"
 
 
-def field_value(field: Column) -> Column:
+def field_value(field: str) -> str:
     """The value a loader stores: null for an unquoted empty field, empty text for ``""``."""
-    return F.when(field != "", unquote(field))
+    return f"IF({field} = '', NULL, {unquote(field)})"
 
 
-def is_csv(path: Column) -> Column:
+def is_csv(path: str) -> str:
     """Whether a path ends in ``.csv``, in any case."""
-    return F.lower(path).endswith(".csv")
+    return f"({path} RLIKE r'{_CSV_ENDING}')"
 
 
-def file_name(path: Column) -> Column:
+def file_name(path: str) -> str:
     """A path without its folders."""
-    return F.substring_index(path, "/", -1)
+    return f"substring_index({path}, '/', -1)"
 
 
-def table_name(path: Column) -> Column:
+def table_name(path: str) -> str:
     """The table a CSV file feeds: its name without folders and ending."""
-    return F.regexp_replace(file_name(path), r"(?i)\.csv\z", "")
+    return f"regexp_replace({file_name(path)}, r'{_CSV_ENDING}', '')"

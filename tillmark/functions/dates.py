@@ -5,8 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tillmark.functions.text import text_literal
 
 # Portuguese weekday names as the reports show them, Monday first.
 DAY_NAMES = (
@@ -20,24 +19,24 @@ DAY_NAMES = (
 )
 
 
-def month_of(moment: Column | str) -> Column:
+def month_of(moment: str) -> str:
     """The first day of the month of a date or timestamp."""
-    return F.trunc(F.to_date(moment), "month")
+    return f"trunc(date({moment}), 'month')"
 
 
-def midnight(day: date | Column) -> Column:
+def midnight(day: date) -> str:
     """The start of a day as a zone-less timestamp; comparisons with it reach the file scan."""
-    return F.lit(day).cast("timestamp_ntz")
+    return f"TIMESTAMP_NTZ'{day} 00:00:00'"
 
 
-def iso_dow(day: Column | str) -> Column:
+def iso_dow(day: str) -> str:
     """The weekday from Monday 1 to Sunday 7."""
-    return F.weekday(day) + 1
+    return f"(weekday({day}) + 1)"
 
 
-def day_name(dow: Column, names: Sequence[str] = DAY_NAMES) -> Column:
+def day_name(dow: str, names: Sequence[str] = DAY_NAMES) -> str:
     """The name of an ISO weekday number."""
-    return F.element_at(F.lit(list(names)), dow)
+    return f"elt({dow}, {', '.join(map(text_literal, names))})"
 
 
 def shift_month(day: date, months: int) -> date:

@@ -1,33 +1,34 @@
-"""Quotients that are null, never an error, when the divisor is zero."""
+"""Sums and quotients. A quotient is null, never an error, when its divisor is zero."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 MONEY = "decimal(14,2)"
 MONEY_SUM = "decimal(24,2)"
 QUANTITY_SUM = "decimal(24,3)"
 
 
-def ratio(part: Column, whole: Column) -> Column:
+def money_sum(amount: str) -> str:
+    """The exact sum of amounts, 0 if there are none."""
+    return f"CAST(coalesce(sum({amount}), 0) AS {MONEY_SUM})"
+
+
+def ratio(part: str, whole: str) -> str:
     """``part / whole`` in floating point."""
-    return F.try_divide(part.cast("double"), whole.cast("double"))
+    return f"try_divide(double({part}), double({whole}))"
 
 
-def mean_amount(total: Column | str, count: Column | str) -> Column:
+def mean_amount(total: str, count: str) -> str:
     """The mean of a decimal sum, for ranking.
 
     Dividing before leaving decimals makes equal means (0.30 / 3 and 0.10 / 1) the same double,
     so that they tie.
     """
-    return F.try_divide(total, count).cast("double")
+    return f"double(try_divide({total}, {count}))"
 
 
-def cosine(shared: Column, size_a: Column, size_b: Column) -> Column:
+def cosine(shared: str, size_a: str, size_b: str) -> str:
     """Cosine of two sets from their sizes and overlap.
 
     The root is taken last, so mathematically equal scores are the same double and tie.
     """
-    shared = shared.cast("double")
-    return F.sqrt(shared * shared / (size_a.cast("double") * size_b))
+    return f"sqrt({ratio(f'double({shared}) * {shared}', f'double({size_a}) * {size_b}')})"

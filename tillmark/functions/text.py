@@ -1,10 +1,7 @@
-"""Text expressions."""
+"""Text expressions, as Spark SQL."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # The code points with the Unicode White_Space property. Spark's trim knows only the plain space.
 _WHITE_SPACE_CODES = (
     *range(0x09, 0x0E),
@@ -15,21 +12,31 @@ _WHITE_SPACE_CODES = (
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
 
-def strip(value: Column | str) -> Column:
+def identifier(name: str) -> str:
+    """The column with exactly this name, even if it holds spaces, dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def text_literal(text: str) -> str:
+    """A string constant."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def strip(value: str) -> str:
     """The value without Unicode white space at either end."""
-    return F.btrim(value, F.lit(WHITE_SPACE))
+    return f"btrim({value}, '{WHITE_SPACE}')"
 
 
-def is_blank(value: Column | str) -> Column:
+def is_blank(value: str) -> str:
     """Whether the value is empty or all white space; null for null."""
-    return strip(value) == ""
+    return f"(trim(LEADING '{WHITE_SPACE}' FROM {value}) = '')"
 
 
-def quote_identifier(name: Column | str) -> Column:
-    """A name as a standard SQL identifier: in double quotes, inner quotes doubled."""
-    return F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
+def matches(value: str, pattern: str) -> str:
+    """Whether the whole value matches a regular expression."""
+    return rf"({value} RLIKE r'\A(?:{pattern})\z')"
 
 
-def named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def double_quoted(value: str) -> str:
+    """The value as a standard SQL identifier: in double quotes, inner quotes doubled."""
+    return f"""concat('"', replace({value}, '"', '""'), '"')"""

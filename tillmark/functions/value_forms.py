@@ -1,4 +1,4 @@
-"""Which SQL types a piece of CSV text can be read as, and reading it.
+"""Spark SQL for which types a stripped piece of CSV text can be read as, and for reading it.
 
 Spark's casts alone are too lenient for this (``yes`` is a boolean, ``2024`` a date), so each form
 is a spelling that must match and, where the spelling can lie, a cast that must succeed.
@@ -6,22 +6,22 @@ is a spelling that must match and, where the spelling can lie, a cast that must
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillmark.functions.text import strip
+from tillmark.functions.text import matches
 
 TEXT = "TEXT"
 
 # The other types, narrowest first, each with its bit in a set of forms.
 FORM_BITS = {"BOOLEAN": 1, "BIGINT": 2, "NUMERIC": 4, "DATE": 8, "TIMESTAMP": 16}
 
+MAX_DECIMAL_DIGITS = 38
+
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 _PLAIN_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _SPELLINGS = {
     "BOOLEAN": r"(?i:true|false)",
-    "BIGINT": r"[+-]?[0-9]++",
+    "BIGINT": r"[+-]?(?=[0-9])0*+[0-9]{0,19}+",
     "NUMERIC": _PLAIN_NUMBER + r"(?:[eE][+-]?[0-9]++)?",
     "DATE": _DAY,
     "TIMESTAMP": _DAY + r"[ T](?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]",
@@ -38,64 +38,65 @@ _FORM_OF_TYPE = {
 }
 
 
-def _spelled(value: Column, spelling: str) -> Column:
-    return value.rlike(rf"^{spelling}\z")
-
-
-def form_bits(value: Column) -> Column:
-    """The set of forms that a stripped value fits: 0 for plain text, null for a blank."""
-
-    def fits(form: str, cast_to: str) -> Column:
-        return _spelled(value, _SPELLINGS[form]) & value.try_cast(cast_to).isNotNull()
-
-    return (
-        F.when(value == "", F.lit(None))
-        .when(fits("BIGINT", "bigint"), FORM_BITS["BIGINT"] | FORM_BITS["NUMERIC"])
-        .when(_spelled(value, _SPELLINGS["NUMERIC"]), FORM_BITS["NUMERIC"])
-        .when(fits("TIMESTAMP", "timestamp_ntz"), FORM_BITS["TIMESTAMP"])
-        .when(fits("DATE", "date"), FORM_BITS["DATE"])
-        .when(_spelled(value, _SPELLINGS["BOOLEAN"]), FORM_BITS["BOOLEAN"])
-        .otherwise(0)
-    )
-
-
-def has_form(bits: Column, form: str) -> Column:
+def form_bits(value: str) -> str:
+    """The set of forms that a value fits: 0 for plain text, null for a blank."""
+    spelled = {form: matches(value, spelling) for form, spelling in _SPELLINGS.items()}
+    boolean, bigint, numeric, day, timestamp = FORM_BITS.values()
+    # Numbers and dates start with a sign, a point or a digit, which all sort before letters.
+    return f"""CASE
+        WHEN {value} = '' OR {value} IS NULL THEN NULL
+        WHEN {value} >= 'A' THEN IF(length({value}) <= 5 AND {spelled["BOOLEAN"]}, {boolean}, 0)
+        WHEN contains({value}, ':') THEN IF(
+            {spelled["TIMESTAMP"]} AND try_cast({value} AS TIMESTAMP_NTZ) IS NOT NULL,
+            {timestamp}, 0
+        )
+        WHEN {spelled["BIGINT"]} AND try_cast({value} AS BIGINT) IS NOT NULL THEN {bigint | numeric}
+        WHEN {spelled["NUMERIC"]} THEN {numeric}
+        WHEN {spelled["DATE"]} AND try_cast({value} AS DATE) IS NOT NULL THEN {day}
+        ELSE 0
+    END"""
+
+
+def has_form(bits: str, form: str) -> str:
     """Whether a set of forms holds the named one."""
-    return bits.bitwiseAND(FORM_BITS[form]) != 0
+    return f"(({bits} & {FORM_BITS[form]}) != 0)"
 
 
-def narrowest_type(bits: Column) -> Column:
+def narrowest_type(bits: str) -> str:
     """The first type in a set of forms; TEXT if the set is empty or null."""
-    return F.coalesce(*[F.when(has_form(bits, form), form) for form in FORM_BITS], F.lit(TEXT))
+    choices = " ".join(f"WHEN {has_form(bits, form)} THEN '{form}'" for form in FORM_BITS)
+    return f"CASE {choices} ELSE '{TEXT}' END"
+
+
+def is_plain_number(value: str) -> str:
+    """Whether a value is a number written without an exponent."""
+    return matches(value, _PLAIN_NUMBER)
 
 
-def is_plain_number(value: Column) -> Column:
-    """Whether a stripped value is a number written without an exponent."""
-    return _spelled(value, _PLAIN_NUMBER)
+def _mantissa(number: str) -> str:
+    return f"substring_index(substring_index({number}, 'e', 1), 'E', 1)"
 
 
-def _exponent(number: Column) -> Column:
-    return F.coalesce(F.regexp_substr(number, F.lit("(?<=[eE]).+")).cast("double"), F.lit(0.0))
+def _exponent(number: str) -> str:
+    written = f"substr({number}, length({_mantissa(number)}) + 2)"
+    return f"IF(contains({number}, 'e') OR contains({number}, 'E'), CAST({written} AS DOUBLE), 0)"
 
 
-def integer_digits(number: Column) -> Column:
+def integer_digits(number: str) -> str:
     """Digits that a NUMERIC value needs before the point, leading zeros aside."""
-    written = F.length(F.regexp_extract(number, r"^[+-]?0*+([0-9]*+)", 1))
-    return F.greatest(written + _exponent(number), F.lit(0))
+    whole = f"trim(LEADING '+-0' FROM substring_index({_mantissa(number)}, '.', 1))"
+    return f"greatest(length({whole}) + {_exponent(number)}, 0)"
 
 
-def fraction_digits(number: Column) -> Column:
+def fraction_digits(number: str) -> str:
     """Digits that a NUMERIC value needs after the point, trailing zeros included."""
-    written = F.length(F.regexp_extract(number, r"\.([0-9]*+)", 1))
-    return F.greatest(written - _exponent(number), F.lit(0))
+    written = f"IF(contains({number}, '.'), length({_mantissa(number)}) - instr({number}, '.'), 0)"
+    return f"greatest({written} - {_exponent(number)}, 0)"
 
 
-def typed_value(value: Column, data_type: T.DataType) -> Column:
-    """A value read as ``data_type``, or null if it does not fit. Text stays as written."""
-    if isinstance(data_type, T.StringType):
-        return value
+def typed_value(value: str, data_type: T.DataType) -> str:
+    """A value read as a ``data_type`` other than text, or null if it does not fit."""
     if type(data_type) not in _FORM_OF_TYPE:
         raise ValueError(f"CSV text cannot be read as {data_type.simpleString()}")
-    text = strip(value)
-    spelling = _SPELLINGS[_FORM_OF_TYPE[type(data_type)]]
-    return F.when(_spelled(text, spelling), text.try_cast(data_type))
+    spelled = matches(value, _SPELLINGS[_FORM_OF_TYPE[type(data_type)]])
+    return f"IF({spelled}, try_cast({value} AS {data_type.simpleString()}), NULL)"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tillmark.operators import names, profile, quality, sketches
 from tillmark.operators.lines import catalog, order_lines
+from tillmark.plans.grouping import aggregate
+from tillmark.plans.joins import having_keys, splittable
 from tillmark.plans.parallel import run_together, union_all
 from tillmark.plans.scratch import materialize, output_folder
 from tillmark.sources.documents import array_document, export_report, object_document
@@ -48,8 +51,13 @@ FACT_MEASURES = {
 }
 
 
-def _labeled(table_name: str, frame: DataFrame) -> DataFrame:
-    return frame.select(F.lit(table_name).alias("table_name"), "*")
+def _for_each_table(
+    spark: SparkSession, tables: Iterable[str], report: Callable[[str], DataFrame]
+) -> DataFrame:
+    def labeled(name: str) -> DataFrame:
+        return report(name).selectExpr(f"'{name}' AS table_name", "*")
+
+    return union_all(run_together(spark, [partial(labeled, name) for name in tables]))
 
 
 def profile_document(orders: DataFrame) -> DataFrame:
@@ -58,11 +66,14 @@ def profile_document(orders: DataFrame) -> DataFrame:
     return object_document(profile.table_profile(orders), statuses=array_document(statuses, "rank"))
 
 
-def orders_profile_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def orders_profile_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write ``profile.json`` with the order table's size, span and statuses; one row per status."""
+    orders = Shop(spark, data_dir).as_stored("shop_orders")
     path = f"{output_folder(spark, out_dir, 'reports')}/profile.json"
-    report = export_report(profile_document(Shop(spark, data_dir).orders), path)
-    return report.select("*", F.inline("statuses")).select(
+    report = export_report(profile_document(orders), path)
+    return report.selectExpr("*", "inline(statuses)").selectExpr(
         "status",
         "rank",
         "status_count",
@@ -70,7 +81,7 @@ def orders_profile_report(spark: SparkSession, data_dir: str, out_dir: str | Non
         "column_count",
         "first_ts",
         "last_ts",
-        *[F.col(figure).cast("double") for figure in ("min_value", "max_value", "avg_value")],
+        *[f"double({figure}) AS {figure}" for figure in ("min_value", "max_value", "avg_value")],
     )
 
 
@@ -79,10 +90,16 @@ def order_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.value_shares(Shop(spark, data_dir).orders)
 
 
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in each loaded table, to tick off against the export."""
+    shop = Shop(spark, data_dir)
+    return profile.load_audit(spark, {name: shop.table(name) for name in TABLES})
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and blank values in every column of the loaded tables."""
     shop = Shop(spark, data_dir)
-    return union_all(_labeled(name, profile.null_profile(shop.table(name))) for name in TABLES)
+    return _for_each_table(spark, TABLES, lambda name: profile.null_profile(shop.as_stored(name)))
 
 
 def key_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,19 +113,19 @@ def key_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def remove_repeated_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def remove_repeated_rows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store the fact tables with one row per id, and show how the repeats inflated their sums."""
     shop = Shop(spark, data_dir)
-    facts = {name: shop.table(name) for name in FACT_MEASURES}
     with Warehouse(spark, output_folder(spark, out_dir, "distinct_rows")).transaction() as staged:
-        run_together(
-            spark,
-            [partial(staged.replace, name, rows.dropDuplicates(["id"])) for name, rows in facts.items()],
-        )
-    return union_all(
-        _labeled(name, quality.repeat_summary(facts[name], measure))
-        for name, measure in FACT_MEASURES.items()
-    )
+
+        def clean(name: str) -> DataFrame:
+            rows = shop.as_stored(name)
+            staged.replace(name, rows.distinct())
+            return quality.repeat_summary(rows, FACT_MEASURES[name])
+
+        return _for_each_table(spark, FACT_MEASURES, clean)
 
 
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +143,7 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_total_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles and outliers of order totals for persons, companies and unknown buyers."""
     shop = Shop(spark, data_dir)
-    kinds = shop.table("customers").select(F.col("id").alias("customer_id"), "person_type")
+    kinds = shop.customers.selectExpr("id AS customer_id", "person_type")
     orders = shop.orders.join(kinds, "customer_id", "left").fillna("unknown", "person_type")
     return profile.total_distribution(orders, "person_type")
 
@@ -137,15 +154,17 @@ def approx_order_total_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def duplicate_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names that several products share, and the units that looking up only the first would find."""
+    """Names that several products share, and the units that a lookup of the first would find."""
     shop = Shop(spark, data_dir)
-    shared = materialize(names.duplicate_names(shop.products))
-    entries = catalog(shop.variants, shop.products).join(shared, F.col("product_name") == F.col("name"))
-    of_first = F.when(F.col("product_id") == F.col("min_id"), F.col("units"))
-    sold = (
-        order_lines(shop.orders, shop.items, entries)
-        .groupBy("name")
-        .agg(F.sum("units").alias("units"), F.sum(of_first).alias("first_id_units"))
+    shared = names.duplicate_names(shop.products)
+    listed = catalog(shop.variants, shop.products)
+    entries = materialize(listed.join(splittable(shared, "name"), F.expr("product_name = name")))
+    items = having_keys(shop.items, entries, "product_variant_id")
+    sold = aggregate(
+        order_lines(shop.orders, items, entries),
+        ["name"],
+        units="sum(units)",
+        first_id_units="sum(IF(product_id = min_id, units, 0))",
     )
     return shared.join(sold, "name", "left").fillna(0)
 

@@ -135,3 +135,7 @@ WHERE CASE WHEN levenshtein(a.plain, b.plain) > 4 THEN false ELSE a.plain = b.pl
     FOR n IN range(greatest(a.size, b.size))
 ]) END
 """
+
+TABLE_ROW_COUNTS = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, count(*) AS row_count FROM {table}" for table in TABLES
+)

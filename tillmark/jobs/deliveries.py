@@ -1,89 +1,33 @@
-"""Raw CSV deliveries: one folder of files each, of which the first defines the schema.
+"""What raw CSV deliveries hold, and how they differ from each other.
 
-``load_csv_folders`` and ``archive_deliveries`` take the folder that holds the deliveries. The other
-jobs read their archive, the tables ``csv_files`` and ``csv_records``, in which a file is known as
-``<delivery>/<file name>``.
+These jobs read the archive of the deliveries, the tables ``csv_files`` and ``csv_records``, in
+which a file is known as ``<delivery>/<file name>``.
 """
 
 from __future__ import annotations
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmark.jobs.ingest import FIRST_DELIVERY
 from tillmark.operators import inference, records
-from tillmark.plans.parallel import run_together, union_all
+from tillmark.plans.parallel import run_together
 from tillmark.plans.scratch import output_folder
 from tillmark.sources import layouts
-from tillmark.sources.csv_export import read_archive, read_csv_files
-from tillmark.sources.csv_tables import BadDeliveryError, generate_schema, read_schema, refresh_tables
-from tillmark.sources.files import Files
-from tillmark.sources.literal import literal_rows
+from tillmark.sources.shop import Shop
 from tillmark.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
-FIRST_DELIVERY = "initial"
-
-
-def _deliveries(files: Files, csv_root: str) -> list[str]:
-    return [name for name in files.names(csv_root) if files.is_folder(f"{csv_root}/{name}")]
-
-
-def load_csv_folders(
-    spark: SparkSession, csv_root: str, out_dir: str | None = None, baseline: str = FIRST_DELIVERY
-) -> DataFrame:
-    """Load each delivery into its own warehouse, all or nothing, with the schema of ``baseline``.
-
-    Returns (folder, table_name, outcome, row_count). A delivery with a bad record is reported as
-    ``rolled_back``, with the reasons in the log, and does not hold up the others.
-    """
-    root = output_folder(spark, out_dir, "deliveries")
-    generate_schema(spark, f"{csv_root}/{baseline}", f"{root}/schema.sql")
-    schema = read_schema(spark, f"{root}/schema.sql")
-
-    def load(folder: str) -> DataFrame:
-        try:
-            report = refresh_tables(spark, f"{csv_root}/{folder}", schema, f"{root}/{folder}")
-        except BadDeliveryError as error:
-            log.warning("%s", error)
-            report = literal_rows(
-                spark,
-                [(table, "rolled_back", 0) for table in schema],
-                "table_name string, outcome string, row_count bigint",
-            )
-        return report.select(F.lit(folder).alias("folder"), "*")
-
-    folders = _deliveries(Files(spark), csv_root)
-    return union_all(run_together(spark, [partial(load, folder) for folder in folders]))
-
-
-def archive_deliveries(spark: SparkSession, csv_root: str, out_dir: str | None = None) -> DataFrame:
-    """Store all deliveries as ``csv_files`` and ``csv_records``, and return their file audit."""
-    files = Files(spark)
-    paths = {
-        f"{folder}/{name}": f"{csv_root}/{folder}/{name}"
-        for folder in _deliveries(files, csv_root)
-        for name in files.names(f"{csv_root}/{folder}")
-    }
-    export = read_csv_files(spark, paths, numbered=True)
-    root = output_folder(spark, out_dir, "archive")
-    with Warehouse(spark, root).transaction() as staged:
-        staged.replace("csv_files", export.files)
-        staged.replace("csv_records", export.records)
-    return csv_file_audit(spark, root)
-
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which raw files are usable, and how many of their records have a wrong field count."""
-    return inference.file_audit(read_archive(spark, data_dir))
+    return inference.file_audit(Shop(spark, data_dir).archive())
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and nullability of each CSV column, judged by all of its values."""
-    return inference.infer_column_types(read_archive(spark, data_dir))
+    return inference.infer_column_types(Shop(spark, data_dir).archive())
 
 
 def schema_drift(spark: SparkSession, data_dir: str, baseline: str = FIRST_DELIVERY) -> DataFrame:
@@ -93,37 +37,43 @@ def schema_drift(spark: SparkSession, data_dir: str, baseline: str = FIRST_DELIV
 
 def numeric_storage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number-like CSV columns, and which of them a numeric type would damage."""
-    return inference.numeric_storage(read_archive(spark, data_dir))
+    return inference.numeric_storage(Shop(spark, data_dir).archive())
 
 
 def csv_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blanks, distinct values, the longest and the most frequent value of every raw column."""
-    return inference.column_profile(read_archive(spark, data_dir))
+    return inference.column_profile(Shop(spark, data_dir).archive())
 
 
 def approx_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values of every raw column, to suggest the keys that the schema lacks."""
-    return inference.key_candidates(read_archive(spark, data_dir))
+    return inference.key_candidates(Shop(spark, data_dir).archive())
 
 
 def load_orders_with_quarantine(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_path: str = "manual/orders.csv"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    file_path: str = "manual/orders.csv",
 ) -> DataFrame:
     """Split a hand-edited orders file into the tables ``orders`` and ``orders_quarantine``.
 
     Both are replaced together. Returns what became of each record.
     """
-    checked = records.check_records(read_archive(spark, data_dir, file_path).records, layouts.ORDERS)
-    tables = {
-        "orders": records.loaded_rows(checked, "record_id"),
-        "orders_quarantine": records.rejected_records(checked),
-    }
-    warehouse = Warehouse(spark, output_folder(spark, out_dir, "orders"))
-    with warehouse.transaction() as staged:
-        run_together(spark, [partial(staged.replace, name, rows) for name, rows in tables.items()])
-    loaded = warehouse.read("orders").withColumn("outcome", F.lit(records.LOADED))
-    return loaded.unionByName(warehouse.read("orders_quarantine"), allowMissingColumns=True).select(
-        "record_id", "outcome", "column_name", "id", "total"
+    export = Shop(spark, data_dir).archive(file_path)
+    checked = records.check_records(export.records, layouts.ORDERS)
+    with Warehouse(spark, output_folder(spark, out_dir, "orders")).transaction() as staged:
+        loaded, rejected = run_together(
+            spark,
+            [
+                partial(staged.replace, "orders", records.loaded_rows(checked, "record_id")),
+                partial(staged.replace, "orders_quarantine", records.rejected_records(checked)),
+            ],
+        )
+    return (
+        loaded.withColumn("outcome", F.lit(records.LOADED))
+        .unionByName(rejected, allowMissingColumns=True)
+        .select("record_id", "outcome", "column_name", "id", "total")
     )
 
 
@@ -134,8 +84,9 @@ def orders_reload_diff(
     new_path: str = "followup/orders.csv",
 ) -> DataFrame:
     """The orders added, removed or changed between two full exports. Fails on a bad record."""
+    shop = Shop(spark, data_dir)
     old, new = (
-        records.strict_rows(read_archive(spark, data_dir, path).records, layouts.ORDERS, "record_id")
+        records.strict_rows(shop.archive(path).records, layouts.ORDERS, "record_id")
         for path in (old_path, new_path)
     )
     return records.export_diff(old, new, "id", "total")

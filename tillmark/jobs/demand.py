@@ -5,24 +5,24 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillmark.functions.dates import midnight, month_of
+from tillmark.functions.dates import midnight, shift_month
 from tillmark.jobs import FORECAST_PRODUCT
 from tillmark.models import demand as demand_model
 from tillmark.operators import demand, forecast
-from tillmark.operators.calendars import Calendar, date_bounds, month_calendar
-from tillmark.operators.forecast import HOLDOUT, WINDOW, Holdout
+from tillmark.operators.calendars import HOLDOUT, Calendar, Holdout, date_bounds, month_calendar
+from tillmark.operators.forecast import WINDOW
 from tillmark.operators.lines import (
     catalog,
     filter_products,
     items_of,
     order_lines,
+    orders_of,
     resolve_product,
     stock_on_hand,
 )
 from tillmark.operators.quality import once_per_id
-from tillmark.plans.scratch import output_folder
+from tillmark.plans.scratch import materialize, output_folder
 from tillmark.sources.shop import Shop
 from tillmark.sources.warehouse import write_result
 
@@ -31,25 +31,29 @@ PRODUCT = ["product_id"]
 
 def _named_backtest(shop: Shop, product: str, holdout: Holdout) -> DataFrame:
     """The backtest of all products with one name, pooled, from the shop's first month on."""
-    entries = filter_products(catalog(shop.variants), resolve_product(shop.products, product, "all"))
-    lines = order_lines(shop.orders, items_of(shop.items, entries), entries, "placed_at")
+    namesakes = resolve_product(shop.products, product, "all")
+    entries = filter_products(catalog(shop.variants), namesakes)
+    items = materialize(items_of(shop.items, entries))
+    lines = order_lines(orders_of(shop.orders, items), items, entries, "placed_at")
     series = demand.demand_series(lines, month_calendar(shop.orders, holdout.last))
     return forecast.moving_average_backtest(series, holdout.train_end, holdout.months)
 
 
-def _known_products(shop: Shop, calendar: Calendar, holdout: Holdout) -> DataFrame:
-    """The series of the products that had sold before the test months."""
-    return demand.demand_series(shop.product_lines("placed_at"), calendar, PRODUCT, holdout.first)
-
-
 def _last_months(history: int, holdout: Holdout) -> Calendar:
     return Calendar.months(holdout.months_before(history), holdout.last)
 
 
+def _known_products(shop: Shop, history: int, holdout: Holdout) -> DataFrame:
+    """The test months, and ``history`` months before, of the products that had sold by then."""
+    lines = shop.product_lines("placed_at")
+    return demand.demand_series(lines, _last_months(history, holdout), PRODUCT, holdout.first)
+
+
 def store_forecast(shop: Shop, root: str, product: str, holdout: Holdout) -> DataFrame:
     """Replace the table ``forecast`` with one product name's backtest."""
     rows = _named_backtest(shop, product, holdout).drop("abs_error")
-    return write_result(rows, root, "forecast", not_null=["month", "actual", "split"], unique=["month"])
+    required = ["month", "actual", "split"]
+    return write_result(rows, root, "forecast", not_null=required, unique=["month"])
 
 
 def demand_forecast_score(
@@ -83,7 +87,9 @@ def recent_product_demand(
     return demand.last_periods(_named_backtest(Shop(spark, data_dir), product, holdout), months)
 
 
-def catalog_demand_series(spark: SparkSession, data_dir: str, holdout: Holdout = HOLDOUT) -> DataFrame:
+def catalog_demand_series(
+    spark: SparkSession, data_dir: str, holdout: Holdout = HOLDOUT
+) -> DataFrame:
     """The gap-free monthly demand of every product that has a line, up to the last test month."""
     shop = Shop(spark, data_dir)
     calendar = month_calendar(shop.orders, holdout.last)
@@ -112,19 +118,19 @@ def net_demand_after_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_forecast_backtest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, holdout: Holdout = HOLDOUT
 ) -> DataFrame:
-    """Replace the table ``catalog_forecast`` with every product name's test months, and score each."""
+    """Replace the table ``catalog_forecast`` with every name's test months, and score each name."""
     shop = Shop(spark, data_dir)
     keys = ["name"]
     opened, _ = date_bounds(shop.orders)
-    calendar = Calendar.months(F.greatest(opened, F.lit(holdout.months_before(WINDOW))), holdout.last)
-    # However late the shop opened, every name gets its test months.
-    calendar = Calendar.months(F.least(calendar.first, F.lit(holdout.first)), holdout.last)
+    # Months before the shop opened are no history, but every name gets its test months.
+    first = min(max(opened, holdout.months_before(WINDOW)), holdout.first)
     lines = shop.category_lines("placed_at").withColumnRenamed("product_name", "name")
+    series = demand.demand_series(lines, Calendar.months(first, holdout.last), keys)
     backtest = forecast.moving_average_backtest(
-        demand.demand_series(lines, calendar, keys), holdout.train_end, holdout.months, keys=keys
+        series, holdout.train_end, holdout.months, keys=keys
     )
     root = output_folder(spark, out_dir, "catalog_forecast")
-    stored = write_result(backtest.where(F.col("split") == "test"), root, "catalog_forecast")
+    stored = write_result(backtest.where("split = 'test'"), root, "catalog_forecast")
     return forecast.forecast_score(stored, keys)
 
 
@@ -132,7 +138,7 @@ def forecast_window_selection(
     spark: SparkSession, data_dir: str, holdout: Holdout = HOLDOUT
 ) -> DataFrame:
     """Each product's best moving-average window of the last training year, and its test error."""
-    series = _known_products(Shop(spark, data_dir), _last_months(24, holdout), holdout)
+    series = _known_products(Shop(spark, data_dir), 24, holdout)
     return forecast.select_window(series, holdout, PRODUCT)
 
 
@@ -151,8 +157,8 @@ def forecast_error_bands(
     spark: SparkSession, data_dir: str, error_months: int = 24, holdout: Holdout = HOLDOUT
 ) -> DataFrame:
     """A band from past errors around each product's test forecasts, to size safety stock."""
-    calendar = _last_months(error_months + WINDOW, holdout)
-    return forecast.error_bands(_known_products(Shop(spark, data_dir), calendar, holdout), holdout, PRODUCT)
+    series = _known_products(Shop(spark, data_dir), error_months + WINDOW, holdout)
+    return forecast.error_bands(series, holdout, PRODUCT)
 
 
 def trend_smoothing_forecast(
@@ -160,8 +166,8 @@ def trend_smoothing_forecast(
 ) -> DataFrame:
     """Every product's test forecasts from a smoothed level and trend."""
     shop = Shop(spark, data_dir)
-    series = _known_products(shop, month_calendar(shop.orders, holdout.last), holdout)
-    return forecast.trend_smoothing(series, holdout, PRODUCT)
+    opened, _ = date_bounds(shop.orders)
+    return forecast.trend_smoothing(shop.product_lines("placed_at"), opened, holdout, PRODUCT)
 
 
 def learned_demand_forecast(
@@ -169,7 +175,7 @@ def learned_demand_forecast(
 ) -> DataFrame:
     """Every product's test forecasts from one model fitted across the catalog."""
     shop = Shop(spark, data_dir)
-    categories = shop.products.select(F.col("id").alias("product_id"), "category_id")
+    categories = shop.products.selectExpr("id AS product_id", "category_id")
     entries = catalog(shop.variants).join(categories, "product_id", "left")
     series = demand.demand_series(
         order_lines(shop.orders, shop.items, entries, "placed_at"),
@@ -184,7 +190,7 @@ def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which active products will run out or are overstocked, at the pace of the latest months."""
     shop = Shop(spark, data_dir)
     _, last_day = date_bounds(shop.orders)
-    since = midnight(F.add_months(month_of(last_day), 1 - WINDOW))
-    recent = order_lines(shop.orders.where(F.col("placed_at") >= since), shop.items, catalog(shop.variants))
+    orders = shop.orders.where(f"placed_at >= {midnight(shift_month(last_day, 1 - WINDOW))}")
+    recent = order_lines(orders, shop.items, catalog(shop.variants))
     stock = stock_on_hand(shop.table("stock_levels"), shop.variants)
     return demand.stock_cover(shop.products, recent, stock, WINDOW)

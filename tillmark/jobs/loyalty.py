@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillmark.models.propensity import repeat_propensity
 from tillmark.models.segments import segment_customers
 from tillmark.operators import customers
+from tillmark.operators.calendars import HOLDOUT, Holdout
 from tillmark.operators.customers import LOYAL_COUNT, MIN_CATEGORIES
 from tillmark.operators.daily import filter_channel
-from tillmark.operators.forecast import HOLDOUT, Holdout
 from tillmark.operators.lines import catalog, order_lines
-from tillmark.operators.quality import PAID
-from tillmark.plans.parallel import run_together
+from tillmark.operators.quality import IS_PAID
+from tillmark.plans.joins import having_keys
 from tillmark.plans.scratch import materialize
 from tillmark.sources.shop import Shop, register_views
 
@@ -29,9 +26,9 @@ def define_loyalty_views(
     orders: DataFrame, lines: DataFrame, min_categories: int = MIN_CATEGORIES, k: int = LOYAL_COUNT
 ) -> DataFrame:
     """Replace the view ``customer_metrics`` and, on top of it, ``loyal_customers``; return that."""
-    spark = orders.sparkSession
     register_views({"customer_metrics": customers.customer_metrics(orders, lines)})
-    loyal = customers.loyal_customers(spark.table("customer_metrics"), min_categories, k).select(
+    metrics = orders.sparkSession.table("customer_metrics")
+    loyal = customers.loyal_customers(metrics, min_categories, k).select(
         "customer_id", "rank", "order_count", "revenue", "avg_ticket", "category_count"
     )
     register_views({"loyal_customers": loyal})
@@ -63,7 +60,8 @@ def loyal_top_category(
 ) -> DataFrame:
     """The category in which the loyal customers together bought the most units."""
     shop = Shop(spark, data_dir)
-    return customers.cohort_top_category(*_mix_and_loyal(shop, min_categories, k), shop.categories)
+    mix, loyal = _mix_and_loyal(shop, min_categories, k)
+    return customers.cohort_top_category(mix, loyal, shop.categories)
 
 
 def loyal_category_mix(
@@ -71,7 +69,8 @@ def loyal_category_mix(
 ) -> DataFrame:
     """Units per category for the loyal customers beside those for the whole customer base."""
     shop = Shop(spark, data_dir)
-    return customers.cohort_category_shares(*_mix_and_loyal(shop, min_categories, k), shop.categories)
+    mix, loyal = _mix_and_loyal(shop, min_categories, k)
+    return customers.cohort_category_shares(mix, loyal, shop.categories)
 
 
 def loyal_lookalikes(
@@ -79,7 +78,7 @@ def loyal_lookalikes(
 ) -> DataFrame:
     """How closely every other customer's category mix follows that of a loyal customer."""
     mix, loyal = _mix_and_loyal(Shop(spark, data_dir), min_categories, k)
-    return customers.lookalikes(mix, materialize(loyal), k)
+    return customers.lookalikes(mix, loyal, k)
 
 
 def loyal_customers_by_store(
@@ -89,7 +88,7 @@ def loyal_customers_by_store(
     shop = Shop(spark, data_dir)
     metrics = customers.customer_metrics(shop.orders, shop.category_lines("customer_id"))
     at_home = metrics.join(customers.home_stores(filter_channel(shop.orders)), "customer_id")
-    return customers.loyal_customers(at_home, min_categories, k, ("location_id",)).select(
+    return customers.loyal_customers(at_home, min_categories, k, ["location_id"]).select(
         "location_id", "rank", "customer_id", "avg_ticket", "category_count"
     )
 
@@ -108,23 +107,15 @@ def loyal_customers_paid_only(
 ) -> DataFrame:
     """Everyone who is loyal by all orders or by paid ones alone, with their full rank in both."""
     shop = Shop(spark, data_dir)
-    orders = shop.orders.withColumn("is_paid", F.col("status") == PAID)
-    lines = order_lines(orders, shop.items, catalog(shop.variants, shop.products), "customer_id", "is_paid")
-    tried = materialize(lines.select("customer_id", "category_id", "is_paid").distinct())
-
-    def qualified(condition: str) -> DataFrame:
-        metrics = customers.customer_metrics(orders.where(condition), tried.where(condition))
-        return materialize(customers.filter_diverse(metrics, min_categories))
-
-    by_all, by_paid = run_together(spark, [partial(qualified, "true"), partial(qualified, "is_paid")])
-    leaders = materialize(
-        customers.loyal_customers(by_all, min_categories, k).unionByName(
-            customers.loyal_customers(by_paid, min_categories, k)
-        )
+    orders = shop.orders.selectExpr("*", f"{IS_PAID} AS is_paid")
+    listed = catalog(shop.variants, shop.products)
+    lines = order_lines(orders, shop.items, listed, "customer_id", "is_paid")
+    scopes = "explode(IF(is_paid, array('all', 'paid'), array('all'))) AS scope"
+    metrics = customers.customer_metrics(
+        orders.selectExpr("*", scopes), lines.selectExpr("*", scopes), ["customer_id", "scope"]
     )
-    rank_all = customers.ticket_ranks(by_all, leaders).toDF("customer_id", "rank_all", "avg_ticket_all")
-    rank_paid = customers.ticket_ranks(by_paid, leaders).toDF("customer_id", "rank_paid", "avg_ticket_paid")
-    return rank_all.join(rank_paid, "customer_id", "full")
+    qualified = materialize(customers.filter_diverse(metrics, min_categories))
+    return customers.compare_rankings(qualified, ["all", "paid"], k)
 
 
 def category_gap_offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,18 +129,14 @@ def category_gap_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers whose loyalty is split over accounts with one tax id, and their pooled metrics."""
     shop = Shop(spark, data_dir)
-    accounts = shop.table("customers")
-    holders = materialize(customers.shared_accounts(accounts))
-    pooled = accounts.join(holders, "tax_id", "left_semi").select(F.col("id").alias("customer_id"), "tax_id")
-
-    # From here on the tax id stands in for the customer.
-    orders = shop.orders.join(pooled, "customer_id").withColumn("customer_id", F.col("tax_id"))
-    lines = order_lines(orders, shop.items, catalog(shop.variants, shop.products), "customer_id")
-    metrics = customers.customer_spend(orders).join(
-        customers.category_diversity(lines), "customer_id", "left"
-    )
-    return holders.join(metrics.withColumnRenamed("customer_id", "tax_id"), "tax_id", "left").fillna(
-        0, ["order_count", "revenue", "category_count"]
+    holders = customers.shared_accounts(shop.customers)
+    accounts = shop.customers.selectExpr("id AS customer_id", "tax_id")
+    orders = shop.orders.join(materialize(having_keys(accounts, holders, "tax_id")), "customer_id")
+    lines = order_lines(orders, shop.items, catalog(shop.variants, shop.products), "tax_id")
+    return (
+        holders.join(customers.customer_spend(orders, ["tax_id"]), "tax_id", "left")
+        .join(customers.category_diversity(lines, ["tax_id"]), "tax_id", "left")
+        .fillna(0, ["order_count", "revenue", "category_count"])
     )
 
 
@@ -163,4 +150,4 @@ def repeat_purchase_propensity(
 ) -> DataFrame:
     """Each customer's predicted chance of ordering again in the test quarter."""
     shop = Shop(spark, data_dir)
-    return repeat_propensity(shop.orders, shop.table("customers"), holdout)
+    return repeat_propensity(shop.orders, shop.customers, holdout)

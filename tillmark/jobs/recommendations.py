@@ -3,33 +3,40 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillmark.functions.dates import midnight
-from tillmark.functions.numbers import QUANTITY_SUM
 from tillmark.jobs import CAMPAIGN_PRODUCT
-from tillmark.models.cold_start import content_neighbors, describe_products
+from tillmark.models import cold_start
 from tillmark.models.factors import factor_suggestions
 from tillmark.operators import baskets, graphs, recommend, similarity
-from tillmark.operators.forecast import HOLDOUT, Holdout
+from tillmark.operators.calendars import HOLDOUT, Holdout
 from tillmark.operators.lines import stock_on_hand
 from tillmark.operators.recommend import NEIGHBOR_COUNT, PURCHASE_KEY, as_edges
+from tillmark.plans.grouping import aggregate
+from tillmark.plans.joins import splittable
 from tillmark.plans.scratch import materialize, output_folder
 from tillmark.sources.shop import Shop
 from tillmark.sources.warehouse import write_result
 
-_BUYER_NAMES = {"shared": "shared_buyers", "item_size": "item_buyers", "neighbor_size": "neighbor_buyers"}
+_BUYER_NAMES = {
+    "shared": "shared_buyers",
+    "item_size": "item_buyers",
+    "neighbor_size": "neighbor_buyers",
+}
 
 
 def _purchases(shop: Shop) -> DataFrame:
     return materialize(recommend.interactions(shop.product_lines("customer_id")))
 
 
+def _dated_purchases(shop: Shop, **figures: str) -> DataFrame:
+    lines = shop.product_lines("customer_id", "placed_at")
+    return materialize(aggregate(lines, PURCHASE_KEY, **figures))
+
+
 def _known_and_new(shop: Shop, holdout: Holdout) -> tuple[DataFrame, DataFrame]:
     """The purchases first made before the test months, and those first made later."""
-    is_known = F.min("placed_at") < midnight(holdout.first)
-    lines = shop.product_lines("customer_id", "placed_at")
-    dated = materialize(lines.groupBy(*PURCHASE_KEY).agg(is_known.alias("is_known")))
+    dated = _dated_purchases(shop, is_known=f"min(placed_at) < {midnight(holdout.first)}")
     return dated.where("is_known").drop("is_known"), dated.where("NOT is_known").drop("is_known")
 
 
@@ -45,8 +52,10 @@ def store_recommendations(
     return write_result(rows, root, table, not_null=rows.columns)
 
 
-def purchase_interactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replace the table ``interactions``: who bought what, the matrix behind all recommendations."""
+def purchase_interactions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Replace the table ``interactions``: who bought what, the matrix behind recommendations."""
     purchases = recommend.interactions(Shop(spark, data_dir).product_lines("customer_id"))
     return write_result(purchases, output_folder(spark, out_dir, "interactions"), "interactions")
 
@@ -79,7 +88,7 @@ def similar_products(
     product: str = CAMPAIGN_PRODUCT,
     k: int = NEIGHBOR_COUNT,
 ) -> DataFrame:
-    """Replace the table ``recommendations``: the products most like a named one, by their buyers."""
+    """Replace the table ``recommendations``: the products most like a named one, by buyers."""
     root = output_folder(spark, out_dir, "recommendations")
     return store_recommendations(Shop(spark, data_dir), root, "recommendations", product, k)
 
@@ -87,12 +96,14 @@ def similar_products(
 def catalog_recommendations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = NEIGHBOR_COUNT
 ) -> DataFrame:
-    """Replace the table ``catalog_recommendations``: the most similar products of every sold one."""
+    """Replace the table ``catalog_recommendations``: the neighbors of every sold product."""
     root = output_folder(spark, out_dir, "catalog_recommendations")
     return store_recommendations(Shop(spark, data_dir), root, "catalog_recommendations", None, k)
 
 
-def customer_recommendations(spark: SparkSession, data_dir: str, k: int = NEIGHBOR_COUNT) -> DataFrame:
+def customer_recommendations(
+    spark: SparkSession, data_dir: str, k: int = NEIGHBOR_COUNT
+) -> DataFrame:
     """Products that each customer has not bought, each with the purchase that explains it."""
     purchases = _purchases(Shop(spark, data_dir))
     neighbors = materialize(similarity.nearest_neighbors(as_edges(purchases), k))
@@ -104,10 +115,10 @@ def cross_sell_audience(
 ) -> DataFrame:
     """The active buyers of a campaign product, each with the best similar one they still lack."""
     shop = Shop(spark, data_dir)
-    lines = shop.product_lines("customer_id", "placed_at")
-    purchases = materialize(lines.groupBy(*PURCHASE_KEY).agg(F.max("placed_at").alias("last_bought_at")))
-    offers = recommend.cross_sell_offers(purchases, recommend.find_product(shop.products, product), k)
-    active = shop.table("customers").where("is_active").select(F.col("id").alias("customer_id"))
+    purchases = _dated_purchases(shop, last_bought_at="max(placed_at)")
+    target = recommend.find_product(shop.products, product)
+    offers = recommend.cross_sell_offers(purchases, target, k)
+    active = shop.customers.where("is_active").selectExpr("id AS customer_id")
     return offers.join(active, "customer_id", "left_semi")
 
 
@@ -116,20 +127,13 @@ def in_stock_cross_category_recommendations(
 ) -> DataFrame:
     """For every product, the most similar active ones that are in stock and in another category."""
     shop = Shop(spark, data_dir)
-    listed = shop.products.select(
-        F.col("id").alias("item"), F.col("category_id").alias("item_family"), "is_active"
-    )
+    listed = shop.products.selectExpr("id AS item", "category_id AS item_family", "is_active")
     stock = stock_on_hand(shop.table("stock_levels"), shop.variants).toDF("item", "on_hand")
-    shippable = materialize(listed.where("is_active").join(stock.where(F.col("on_hand") > 0), "item"))
+    shippable = materialize(listed.join(stock, "item").where("is_active AND on_hand > 0"))
     ends = (products.select("item", "item_family") for products in (listed, shippable))
     neighbors = similarity.nearest_neighbors(as_edges(_purchases(shop)), k, *ends)
-    return neighbors.join(shippable.withColumnRenamed("item", "neighbor"), "neighbor").select(
-        "item",
-        "rank",
-        "neighbor",
-        F.col("item_family").alias("neighbor_category_id"),
-        F.col("on_hand").cast(QUANTITY_SUM),
-        "similarity",
+    return neighbors.join(shippable.withColumnRenamed("item", "neighbor"), "neighbor").selectExpr(
+        "item", "rank", "neighbor", "item_family AS neighbor_category_id", "on_hand", "similarity"
     )
 
 
@@ -158,7 +162,9 @@ def frequent_bundles(
     return baskets.frequent_bundles(_order_baskets(spark, data_dir), min_orders, max_size)
 
 
-def product_affinity_groups(spark: SparkSession, data_dir: str, k: int = NEIGHBOR_COUNT) -> DataFrame:
+def product_affinity_groups(
+    spark: SparkSession, data_dir: str, k: int = NEIGHBOR_COUNT
+) -> DataFrame:
     """Assortments of products that recommend each other, directly or through others."""
     purchases = _purchases(Shop(spark, data_dir))
     neighbors = similarity.nearest_neighbors(as_edges(purchases), k)
@@ -170,7 +176,8 @@ def random_walk_recommendations(
 ) -> DataFrame:
     """Scores for a named product through chains of shared buyers, beyond direct similarity."""
     shop = Shop(spark, data_dir)
-    return graphs.random_walk(_purchases(shop), recommend.find_product(shop.products, product), steps)
+    target = recommend.find_product(shop.products, product)
+    return graphs.random_walk(_purchases(shop), target, steps)
 
 
 def latent_factor_recommendations(
@@ -182,12 +189,10 @@ def latent_factor_recommendations(
 
 
 def cold_start_neighbors(spark: SparkSession, data_dir: str, k: int = NEIGHBOR_COUNT) -> DataFrame:
-    """Sold products to show beside each product without buyers, matched on learned catalog traits."""
+    """Sold products to show beside each product without buyers, learned from catalog traits."""
     shop = Shop(spark, data_dir)
     purchases = _purchases(shop)
-    return content_neighbors(
-        describe_products(shop.products, shop.variants),
-        purchases.groupBy("product_id").agg(F.count("*").alias("buyers")),
-        similarity.nearest_neighbors(as_edges(purchases), NEIGHBOR_COUNT),
-        k,
-    )
+    traits = materialize(cold_start.product_traits(shop.products, shop.variants))
+    rules = cold_start.learn_rules(traits, similarity.nearest_neighbors(as_edges(purchases), k))
+    sold = splittable(purchases.select("product_id").distinct(), "product_id")
+    return cold_start.apply_rules(traits.join(sold, "product_id", "left_anti"), rules, k)

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.jobs import CAMPAIGN_PRODUCT, FORECAST_PRODUCT
 from tillmark.jobs.audits import profile_document
@@ -15,15 +13,17 @@ from tillmark.jobs.demand import store_forecast
 from tillmark.jobs.loyalty import define_loyalty_views, stored_mix
 from tillmark.jobs.recommendations import store_recommendations
 from tillmark.jobs.sales import define_weekday_report
-from tillmark.operators.customers import cohort_top_category
+from tillmark.operators.calendars import HOLDOUT, Holdout
+from tillmark.operators.customers import LOYAL_COUNT, cohort_top_category
 from tillmark.operators.daily import weekday_extremes
-from tillmark.operators.forecast import HOLDOUT, Holdout, forecast_score
+from tillmark.operators.forecast import forecast_score
+from tillmark.plans.literal import pinned
 from tillmark.plans.parallel import run_together, union_all
-from tillmark.plans.scratch import materialize, output_folder
-from tillmark.sources.csv_export import find_csv_files
-from tillmark.sources.csv_tables import generate_schema, read_schema, refresh_tables
+from tillmark.plans.scratch import output_folder
+from tillmark.sources.csv_files import fingerprint
+from tillmark.sources.csv_tables import Delivery
 from tillmark.sources.documents import array_document, export_report, object_document
-from tillmark.sources.files import Files
+from tillmark.sources.schema_file import read_schema, write_schema
 from tillmark.sources.shop import Shop
 from tillmark.sources.warehouse import Warehouse
 
@@ -31,61 +31,64 @@ from tillmark.sources.warehouse import Warehouse
 def publish_reports(
     shop: Shop, out_dir: str, forecast_product: str, campaign_product: str, holdout: Holdout
 ) -> dict[str, DataFrame]:
-    """Replace the views, the two result tables and ``reports/<name>.json``; return the reports."""
+    """Replace the views, the two result tables and ``reports/<name>.json``; return the reports.
+
+    No file is touched until both models have run, so an unknown product leaves all five as they
+    were.
+    """
+
+    def profile() -> DataFrame:
+        return profile_document(shop.as_stored("shop_orders"))
 
     def loyalty() -> DataFrame:
         mix = stored_mix(shop)
-        loyal = materialize(define_loyalty_views(shop.orders, mix))
+        loyal = pinned(define_loyalty_views(shop.orders, mix), LOYAL_COUNT)
         top_category = object_document(cohort_top_category(mix, loyal, shop.categories))
         ranked = array_document(loyal, "rank").toDF("customers")
         return object_document(ranked, top_category=top_category)
 
-    documents = {
-        "profile": lambda: profile_document(shop.orders),
-        "loyalty": loyalty,
-        "weekday": lambda: array_document(define_weekday_report(shop.orders), "iso_dow"),
-        "forecast": lambda: array_document(
-            store_forecast(shop, out_dir, forecast_product, holdout), "month"
-        ),
-        "recommendations": lambda: array_document(
-            store_recommendations(shop, out_dir, "recommendations", campaign_product), "rank"
-        ),
-    }
+    def weekday() -> DataFrame:
+        return array_document(define_weekday_report(shop.orders), "iso_dow")
 
-    def export(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return export_report(build(), f"{out_dir}/reports/{name}.json")
+    def forecast() -> DataFrame:
+        return array_document(store_forecast(shop, out_dir, forecast_product, holdout), "month")
 
-    exported = run_together(shop.spark, [partial(export, *entry) for entry in documents.items()])
-    return dict(zip(documents, exported))
+    def recommendations() -> DataFrame:
+        stored = store_recommendations(shop, out_dir, "recommendations", campaign_product)
+        return array_document(stored, "rank")
+
+    builders: list[Callable[[], DataFrame]] = [profile, loyalty, weekday, forecast, recommendations]
+    documents = {
+        build.__name__: document
+        for build, document in zip(builders, run_together(shop.spark, builders))
+    }
+    exports = [
+        partial(export_report, document, f"{out_dir}/reports/{name}.json")
+        for name, document in documents.items()
+    ]
+    return dict(zip(documents, run_together(shop.spark, exports)))
 
 
 def headline_figures(reports: Mapping[str, DataFrame]) -> DataFrame:
     """The one row of figures that the dashboard leads with. A figure without data is null."""
-
-    def only_row(frame: DataFrame) -> Column:
-        return frame.select(F.struct("*")).scalar()
-
-    best_match = reports["recommendations"].where(F.col("rank") == 1)
-    return (
-        reports["profile"]
-        .withColumns(
-            {
-                "loyalty": only_row(reports["loyalty"]),
-                "days": only_row(weekday_extremes(reports["weekday"]).drop("best_dow", "worst_dow")),
-                "score": only_row(forecast_score(reports["forecast"], skip_missing=True)),
-                "match": only_row(best_match),
-            }
-        )
-        .select(
-            F.col("row_count").alias("order_count"),
-            F.col("avg_value").alias("avg_total"),
-            F.get("loyalty.customers", 0)["customer_id"].alias("top_customer_id"),
-            F.col("loyalty.top_category.category_name").alias("top_category"),
-            F.col("loyalty.top_category.units").alias("top_category_units"),
-            "days.*",
-            "score.*",
-            F.col("match.neighbor_name").alias("top_neighbor"),
-        )
+    single_rows = {
+        "loyalty": reports["loyalty"],
+        "days": weekday_extremes(reports["weekday"]),
+        "score": forecast_score(reports["forecast"], skip_missing=True),
+        "best_match": reports["recommendations"].where("rank = 1"),
+    }
+    figures = reports["profile"].withColumns(
+        {name: row.selectExpr("struct(*)").scalar() for name, row in single_rows.items()}
+    )
+    return figures.selectExpr(
+        "row_count AS order_count",
+        "avg_value AS avg_total",
+        "get(loyalty.customers, 0).customer_id AS top_customer_id",
+        "loyalty.top_category.category_name AS top_category",
+        "loyalty.top_category.units AS top_category_units",
+        *[f"days.{figure}" for figure in ("best_day", "best_avg", "worst_day", "worst_avg")],
+        "score.*",
+        "best_match.neighbor_name AS top_neighbor",
     )
 
 
@@ -94,41 +97,26 @@ def report_entries(reports: Mapping[str, DataFrame]) -> DataFrame:
 
     Position 0 of the loyalty report is the loyal customers' top category.
     """
-
-    def entries(report: str, rows: DataFrame, position: Column, label: Column, value: Column):
-        return rows.select(
-            F.lit(report).alias("report"),
-            position.cast("int").alias("position"),
-            label.cast("string").alias("label"),
-            value.cast("double").alias("value"),
-        )
-
-    col = F.col
-    statuses = reports["profile"].select(F.inline("statuses"))
-    loyal = reports["loyalty"].select(F.inline("customers"))
-    top_category = reports["loyalty"].where(col("top_category").isNotNull()).select("top_category.*")
-    months = reports["forecast"]
+    statuses = reports["profile"].selectExpr("inline(statuses)")
+    loyal = reports["loyalty"].selectExpr("inline(customers)")
+    top_category = reports["loyalty"].where("top_category IS NOT NULL").select("top_category.*")
+    nth_month, demand = "row_number() OVER (ORDER BY month)", "IF(split = 'test', forecast, actual)"
+    plots = [
+        ("profile", statuses, "rank", "status", "status_count"),
+        ("loyalty", top_category, "0", "category_name", "units"),
+        ("loyalty", loyal, "rank", "customer_id", "avg_ticket"),
+        ("weekday", reports["weekday"], "iso_dow", "day_name", "avg_sales"),
+        ("forecast", reports["forecast"], nth_month, "month", demand),
+        ("recommendations", reports["recommendations"], "rank", "neighbor_name", "similarity"),
+    ]
     return union_all(
-        [
-            entries("profile", statuses, col("rank"), col("status"), col("status_count")),
-            entries("loyalty", top_category, F.lit(0), col("category_name"), col("units")),
-            entries("loyalty", loyal, col("rank"), col("customer_id"), col("avg_ticket")),
-            entries("weekday", reports["weekday"], col("iso_dow"), col("day_name"), col("avg_sales")),
-            entries(
-                "forecast",
-                months,
-                F.months_between("month", months.agg(F.min("month")).scalar()) + 1,
-                col("month"),
-                F.when(col("split") == "test", col("forecast")).otherwise(col("actual")),
-            ),
-            entries(
-                "recommendations",
-                reports["recommendations"],
-                col("rank"),
-                col("neighbor_name"),
-                col("similarity"),
-            ),
-        ]
+        rows.selectExpr(
+            f"'{report}' AS report",
+            f"int({position}) AS position",
+            f"string({label}) AS label",
+            f"double({value}) AS value",
+        )
+        for report, rows, position, label, value in plots
     )
 
 
@@ -141,8 +129,8 @@ def export_dashboard_reports(
     holdout: Holdout = HOLDOUT,
 ) -> DataFrame:
     """Publish the five reports, and return the headline figures as read back from the files."""
-    root = output_folder(spark, out_dir, "dashboard")
-    reports = publish_reports(Shop(spark, data_dir), root, forecast_product, campaign_product, holdout)
+    shop, root = Shop(spark, data_dir), output_folder(spark, out_dir, "dashboard")
+    reports = publish_reports(shop, root, forecast_product, campaign_product, holdout)
     return headline_figures(reports)
 
 
@@ -160,17 +148,12 @@ def full_refresh(
     tables remember which files they came from; while those are unchanged, the load is not repeated.
     """
     root = output_folder(spark, out_dir, "refresh")
-    schema_file = f"{root}/schema.sql"
-    delivery = _fingerprint(spark, csv_dir)
-    if Warehouse(spark, root).notes.get("delivery") != delivery:
-        generate_schema(spark, csv_dir, schema_file)
-        refresh_tables(spark, csv_dir, read_schema(spark, schema_file), root, {"delivery": delivery})
-    return report_entries(
-        publish_reports(Shop(spark, root), root, forecast_product, campaign_product, holdout)
-    )
-
-
-def _fingerprint(spark: SparkSession, csv_dir: str) -> str:
-    files = Files(spark)
-    listing = [info for path in find_csv_files(spark, csv_dir).values() for info in files.walk(path)]
-    return hashlib.sha256(repr(listing).encode()).hexdigest()
+    warehouse, delivered = Warehouse(spark, root), fingerprint(spark, csv_dir)
+    if warehouse.notes.get("delivery") != delivered:
+        delivery, schema_file = Delivery.of_folder(spark, csv_dir), f"{root}/schema.sql"
+        write_schema(delivery.column_types(), schema_file)
+        with warehouse.transaction() as staged:
+            delivery.load(read_schema(spark, schema_file), staged)
+            staged.notes["delivery"] = delivered
+    shop = Shop(spark, root)
+    return report_entries(publish_reports(shop, root, forecast_product, campaign_product, holdout))

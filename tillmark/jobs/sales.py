@@ -1,15 +1,21 @@
-"""Sales by day, weekday, store and category. Every status counts, and repeated rows count each time."""
+"""Sales by day, weekday, store and category. Every status and every repeated row counts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillmark.operators import daily, sketches
-from tillmark.operators.calendars import date_bounds, day_calendar, fill_gaps
-from tillmark.operators.forecast import HOLDOUT, Holdout
+from tillmark.operators.calendars import (
+    HOLDOUT,
+    Calendar,
+    Holdout,
+    date_bounds,
+    day_calendar,
+    fill_gaps,
+)
 from tillmark.operators.graphs import tree_sales
 from tillmark.operators.lines import sales_lines, with_category_name
+from tillmark.plans.grouping import aggregate
 from tillmark.plans.scratch import output_folder
 from tillmark.sources.shop import Shop, register_views
 from tillmark.sources.warehouse import write_result
@@ -22,16 +28,15 @@ def _store_days(orders: DataFrame) -> DataFrame:
 
 
 def define_weekday_report(orders: DataFrame) -> DataFrame:
-    """Replace the view ``daily_sales_calendar`` and return both weekday means built on it."""
-    register_views({"daily_sales_calendar": daily.calendar_sales(orders)})
-    true_means = daily.weekday_sales(orders.sparkSession.table("daily_sales_calendar"))
-    naive_means = daily.weekday_sales_active(daily.daily_sales(daily.filter_channel(orders)))
-    return true_means.join(naive_means, ["iso_dow", "day_name"], "left").fillna(0, "active_days")
+    """Replace the view ``daily_sales_calendar`` and return the weekday means built on it."""
+    dense = daily.calendar_sales(orders)
+    register_views({"daily_sales_calendar": dense})
+    return daily.weekday_sales(dense)
 
 
 def daily_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sales for every day from the first order to the last, 0 where there were none."""
-    return daily.calendar_sales(Shop(spark, data_dir).orders)
+    return daily.calendar_sales(Shop(spark, data_dir).orders).drop("order_count")
 
 
 def weekday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,15 +44,17 @@ def weekday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return define_weekday_report(Shop(spark, data_dir).orders)
 
 
+def chain_weekday_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best and worst weekday of all stores together, and the best by the naive mean."""
+    dense = daily.calendar_sales(Shop(spark, data_dir).orders)
+    return daily.weekday_extremes(daily.weekday_sales(dense))
+
+
 def store_weekday_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's best and worst weekday, and the best one if idle days were overlooked."""
-    orders = Shop(spark, data_dir).orders
-    true_means = daily.weekday_sales(daily.calendar_sales(orders, keys=STORE), STORE)
-    naive_means = daily.weekday_sales_active(_store_days(orders), STORE)
-    naive = daily.weekday_extremes(naive_means, STORE, "avg_sales_active_days").select(
-        *STORE, F.col("best_dow").alias("naive_best_dow"), F.col("best_avg").alias("naive_best_avg")
-    )
-    return daily.weekday_extremes(true_means, STORE).drop("best_day", "worst_day").join(naive, STORE)
+    dense = daily.calendar_sales(Shop(spark, data_dir).orders, keys=STORE)
+    extremes = daily.weekday_extremes(daily.weekday_sales(dense, STORE), STORE)
+    return extremes.drop("best_day", "worst_day", "naive_best_day")
 
 
 def store_zero_sale_runs(spark: SparkSession, data_dir: str, min_days: int = 7) -> DataFrame:
@@ -56,7 +63,9 @@ def store_zero_sale_runs(spark: SparkSession, data_dir: str, min_days: int = 7)
     return daily.idle_runs(_store_days(orders), day_calendar(orders), STORE, min_days)
 
 
-def store_daily_backtest(spark: SparkSession, data_dir: str, holdout: Holdout = HOLDOUT) -> DataFrame:
+def store_daily_backtest(
+    spark: SparkSession, data_dir: str, holdout: Holdout = HOLDOUT
+) -> DataFrame:
     """Whether a weekday-aware moving average forecasts a store's days better than a plain one."""
     days = _store_days(Shop(spark, data_dir).orders)
     return daily.weekday_backtest(days, holdout.first, holdout.last_day, STORE)
@@ -67,21 +76,19 @@ def store_weekday_trend_model(
 ) -> DataFrame:
     """Each store's weekday levels and growth, so that weekdays are compared free of trend."""
     orders = Shop(spark, data_dir).orders
-    origin, _ = date_bounds(orders)
-    return daily.weekday_trend_fit(_store_days(orders), origin, holdout.train_end, holdout.last_day, STORE)
+    opened, _ = date_bounds(orders)
+    calendar = Calendar.days(opened, holdout.last_day)
+    return daily.weekday_trend_fit(_store_days(orders), calendar, holdout.train_end, STORE)
 
 
 def campaign_timing_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """When to promote and stock each category: its strongest weekday and its peak month."""
     shop = Shop(spark, data_dir)
     keys = ["category_id"]
-    sold = (
-        shop.category_lines("placed_at")
-        .groupBy(*keys, F.to_date("placed_at").alias("day"))
-        .agg(F.sum("units").alias("units"))
-    )
-    peaks = daily.seasonal_peaks(fill_gaps(sold, day_calendar(shop.orders), "units", keys), keys)
-    return with_category_name(peaks, shop.categories).select(*keys, "category_name", *peaks.columns[1:])
+    days = [*keys, "date(placed_at) AS day"]
+    sold = aggregate(shop.category_lines("placed_at"), days, units="sum(units)")
+    peaks = daily.seasonal_peaks(fill_gaps(sold, day_calendar(shop.orders), keys), keys)
+    return with_category_name(peaks, shop.categories)
 
 
 def category_tree_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,13 +101,16 @@ def sales_lines_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Replace the table ``sales_lines``: every line with its order and catalog entry, by month."""
     shop = Shop(spark, data_dir)
     lines = sales_lines(shop.orders, shop.items, shop.variants, shop.products, shop.categories)
-    root = output_folder(spark, out_dir, "sales_lines")
     # Rebalancing gives each month few files, and splits a month too large for one task.
-    return write_result(lines.hint("rebalance", "month"), root, "sales_lines", partition_by=["month"])
+    by_month = lines.hint("rebalance", "month")
+    root = output_folder(spark, out_dir, "sales_lines")
+    return write_result(by_month, root, "sales_lines", partition_by=["month"])
 
 
-def approx_distinct_buyers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Estimated buyers per category, by month and trailing year, from the table ``buyer_sketches``."""
+def approx_distinct_buyers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Estimated buyers per category, by month and trailing year, via stored ``buyer_sketches``."""
     lines = Shop(spark, data_dir).category_lines("customer_id", "placed_at")
     root = output_folder(spark, out_dir, "buyer_sketches")
     stored = write_result(sketches.buyer_sketches(lines, "category_id"), root, "buyer_sketches")

@@ -32,6 +32,17 @@ SELECT iso_dow, day_name, count(*) AS calendar_days, sum(sales) AS total_sales,
 FROM days GROUP BY ALL
 """
 
+CHAIN_WEEKDAY_EXTREMES = f"""
+SELECT last(iso_dow ORDER BY avg_sales, iso_dow) AS best_dow,
+       last(day_name ORDER BY avg_sales, iso_dow) AS best_day, max(avg_sales) AS best_avg,
+       last(iso_dow ORDER BY avg_sales DESC, iso_dow) AS worst_dow,
+       last(day_name ORDER BY avg_sales DESC, iso_dow) AS worst_day, min(avg_sales) AS worst_avg,
+       last(iso_dow ORDER BY naive, iso_dow) FILTER (active_days > 0) AS naive_best_dow,
+       last(day_name ORDER BY naive, iso_dow) FILTER (active_days > 0) AS naive_best_day,
+       max(naive) AS naive_best_avg
+FROM (SELECT *, avg_sales_active_days AS naive FROM ({WEEKDAY_SALES}))
+"""
+
 STORE_WEEKDAY_EXTREMES = f"""
 WITH {CALENDAR}, {_STORE_DAYS},
 means AS (

@@ -6,19 +6,20 @@ stored on later runs. Every update is one transaction, and applying it again cha
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import midnight
-from tillmark.functions.numbers import MONEY_SUM, cosine
-from tillmark.operators.calendars import Calendar, date_bounds
+from tillmark.functions.numbers import cosine
+from tillmark.operators.calendars import day_calendar
 from tillmark.operators.daily import calendar_sales, daily_sales, filter_channel
 from tillmark.operators.incremental import accepted_versions, add_amounts, shared_gains
 from tillmark.operators.lines import catalog, order_lines
-from tillmark.operators.recommend import as_edges, interactions
+from tillmark.operators.recommend import PURCHASE_KEY, as_edges, interactions
 from tillmark.operators.similarity import item_sizes, shared_counts
 from tillmark.plans.parallel import run_together
 from tillmark.plans.scratch import materialize, output_folder
@@ -29,7 +30,7 @@ PAIR = ["item", "neighbor"]
 
 
 def _exported_versions(orders: DataFrame) -> DataFrame:
-    return orders.distinct().withColumn("feed_id", F.lit(None).cast("bigint"))
+    return orders.distinct().selectExpr("*", "CAST(NULL AS BIGINT) AS feed_id")
 
 
 def merge_orders(warehouse: Warehouse, deliveries: DataFrame) -> None:
@@ -49,39 +50,39 @@ def orders_upsert(
             staged.replace("orders", _exported_versions(shop.orders))
 
     feed = shop.table("order_feed")
-    first, last = date_bounds(feed, "received_at")
-    batch = F.floor(F.date_diff("received_at", first) * batches / (F.date_diff(last, first) + 1))
-    for number in range(batches):
-        merge_orders(warehouse, feed.where(batch == number))
+    arrivals = day_calendar(feed, "received_at")
+    cuts = {arrivals.first + timedelta(arrivals.length * n // batches) for n in range(batches + 1)}
+    for start, stop in pairwise(map(midnight, sorted(cuts))):
+        merge_orders(warehouse, feed.where(f"received_at >= {start} AND received_at < {stop}"))
     return warehouse.read("orders")
 
 
 def start_daily_sales(warehouse: Warehouse, orders: DataFrame) -> None:
     """Store ``daily_sales``, and as ``counted_orders`` what each order contributes to it."""
-    counted = _exported_versions(orders.select("id", "channel", "total", "placed_at", "updated_at"))
+    relevant = orders.select("id", "channel", "total", "placed_at", "updated_at")
     with warehouse.transaction() as staged:
-        staged.replace("counted_orders", counted)
-        staged.replace("daily_sales", calendar_sales(staged.read("counted_orders")).select("day", "sales"))
+        counted = staged.replace("counted_orders", _exported_versions(relevant))
+        staged.replace("daily_sales", calendar_sales(counted).select("day", "sales"))
 
 
 def update_daily_sales(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Move corrected orders off their old day and onto the new, and extend the calendar."""
     counted, series = warehouse.read("counted_orders"), warehouse.read("daily_sales")
-    accepted = materialize(accepted_versions(counted, deliveries))
-    withdrawn = counted.join(accepted, "id", "left_semi").withColumn("total", -F.col("total"))
-    moved = daily_sales(filter_channel(accepted.unionByName(withdrawn)))
-
-    days = series.select("day").unionByName(accepted.select(F.to_date("placed_at").alias("day")))
-    calendar = Calendar.days(*date_bounds(days, "day")).frame(warehouse.spark)
-    new_days = calendar.join(series, "day", "left_anti").withColumn("sales", F.lit(0).cast(MONEY_SUM))
     with warehouse.transaction() as staged:
-        staged.upsert("counted_orders", accepted, ["id"])
-        staged.upsert(
-            "daily_sales", add_amounts(series, moved.unionByName(new_days), ["day"], "sales"), ["day"]
-        )
+        accepted = staged.upsert("counted_orders", accepted_versions(counted, deliveries), ["id"])
+        withdrawn = counted.join(accepted, "id", "left_semi").withColumn("total", F.expr("-total"))
+        moved = daily_sales(filter_channel(accepted.unionByName(withdrawn))).drop("order_count")
+
+        days = series.select("day").union(accepted.selectExpr("date(placed_at)"))
+        calendar = day_calendar(days, "day").frame(warehouse.spark)
+        new_days = calendar.join(series, "day", "left_anti").selectExpr("day", "0 AS sales")
+        touched = add_amounts(series, moved.unionByName(new_days), ["day"], "sales")
+        staged.upsert("daily_sales", touched, ["day"])
 
 
-def daily_sales_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def daily_sales_incremental(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Update the table ``daily_sales`` from the order feed, and show each day before and after."""
     shop = Shop(spark, data_dir)
     warehouse = Warehouse(spark, output_folder(spark, out_dir, "daily_sales"))
@@ -90,18 +91,14 @@ def daily_sales_incremental(spark: SparkSession, data_dir: str, out_dir: str | N
     before = warehouse.read("daily_sales").toDF("day", "sales_before")
     update_daily_sales(warehouse, shop.table("order_feed"))
     after = warehouse.read("daily_sales").toDF("day", "sales_after")
-    return (
-        before.join(after, "day", "right")
-        .fillna(0, "sales_before")
-        .withColumn("changed", F.col("sales_before") != F.col("sales_after"))
-    )
+    compared = before.join(after, "day", "right").fillna(0)
+    return compared.selectExpr("*", "sales_before != sales_after AS changed")
 
 
 def start_similarity(warehouse: Warehouse, purchases: DataFrame) -> None:
-    """Store ``purchases`` and what similarities are made of: ``buyer_counts`` and ``shared_counts``."""
+    """Store ``purchases`` and the makings of similarity: ``buyer_counts``, ``shared_counts``."""
     with warehouse.transaction() as staged:
-        staged.replace("purchases", purchases)
-        edges = as_edges(staged.read("purchases"))
+        edges = as_edges(staged.replace("purchases", purchases))
         run_together(
             warehouse.spark,
             [
@@ -112,19 +109,22 @@ def start_similarity(warehouse: Warehouse, purchases: DataFrame) -> None:
 
 
 def update_similarity(warehouse: Warehouse, purchases: DataFrame) -> DataFrame:
-    """Merge purchases into the stored counts; return (item, neighbor, shared, gain) where they rose."""
+    """Merge purchases into the stored counts; return (item, neighbor, shared, gain) if risen."""
     known = warehouse.read("purchases")
-    fresh = materialize(purchases.join(known, known.columns, "left_anti"))
-    gains = materialize(shared_gains(as_edges(known), as_edges(fresh)))
-    risen = materialize(add_amounts(warehouse.read("shared_counts"), gains, PAIR, "shared"))
-    buyers = add_amounts(warehouse.read("buyer_counts"), item_sizes(as_edges(fresh)), ["item"], "item_size")
     with warehouse.transaction() as staged:
-        run_together(
+
+        def add(table: str, increments: DataFrame, key: list[str], amount: str) -> DataFrame:
+            totals = add_amounts(staged.read(table), increments, key, amount)
+            return staged.upsert(table, totals, key)
+
+        unknown = purchases.join(known, PURCHASE_KEY, "left_anti")
+        fresh = as_edges(staged.upsert("purchases", unknown, PURCHASE_KEY))
+        gains = materialize(shared_gains(as_edges(known), fresh))
+        risen, _ = run_together(
             warehouse.spark,
             [
-                partial(staged.upsert, "purchases", fresh, known.columns),
-                partial(staged.upsert, "buyer_counts", buyers, ["item"]),
-                partial(staged.upsert, "shared_counts", risen, PAIR),
+                partial(add, "shared_counts", gains, PAIR, "shared"),
+                partial(add, "buyer_counts", item_sizes(fresh), ["item"], "item_size"),
             ],
         )
     return risen.join(gains.withColumnRenamed("shared", "gain"), PAIR)
@@ -133,26 +133,26 @@ def update_similarity(warehouse: Warehouse, purchases: DataFrame) -> DataFrame:
 def similarity_incremental(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, since: date = date(2026, 12, 1)
 ) -> DataFrame:
-    """Add the purchases from ``since`` on to the stored similarity counts; list the pairs that gain."""
+    """Add purchases from ``since`` on to the stored similarity counts; list the pairs that gain."""
     shop = Shop(spark, data_dir)
 
-    def purchases(orders: DataFrame) -> DataFrame:
+    def purchases(condition: str) -> DataFrame:
+        orders = shop.orders.where(condition)
         return interactions(order_lines(orders, shop.items, catalog(shop.variants), "customer_id"))
 
-    is_recent = F.col("placed_at") >= midnight(since)
     warehouse = Warehouse(spark, output_folder(spark, out_dir, "similarity"))
     if "shared_counts" not in warehouse:
-        start_similarity(warehouse, purchases(shop.orders.where(~is_recent)))
-    risen = update_similarity(warehouse, purchases(shop.orders.where(is_recent)))
+        start_similarity(warehouse, purchases(f"placed_at < {midnight(since)}"))
+    risen = update_similarity(warehouse, purchases(f"placed_at >= {midnight(since)}"))
 
     buyers = warehouse.read("buyer_counts")
     return (
         risen.join(buyers, "item")
         .join(buyers.toDF("neighbor", "neighbor_size"), "neighbor")
-        .select(
+        .selectExpr(
             *PAIR,
-            (F.col("shared") - F.col("gain")).alias("shared_before"),
-            F.col("shared").alias("shared_after"),
-            cosine(F.col("shared"), F.col("item_size"), F.col("neighbor_size")).alias("similarity"),
+            "shared - gain AS shared_before",
+            "shared AS shared_after",
+            f"{cosine('shared', 'item_size', 'neighbor_size')} AS similarity",
         )
     )

@@ -1 +1 @@
-"""Models fitted with Spark ML: demand, segments, propensity and recommendations."""
+"""Models learned from the sales history: demand, segments, propensity and recommendations."""

@@ -1,117 +1,72 @@
 """Neighbors for products that nobody has bought yet, from what the catalog says about them.
 
-A product's *traits* are the words of its name and description, its brand and its price band. Sold
-products show which traits matter: those that products with the same buyers have in common far more
-often than chance. A new product is then matched to sold ones by those traits alone.
+A product's *traits* are the words of its name and description, its brand, category and price band.
+Sold products teach *rules* of the form "products with this trait tend to have that neighbor", and a
+new product gets the neighbors of the strongest rules that apply to it. No two products are ever
+compared, so the work is linear in the catalog's text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.operators.similarity import nearest_neighbors
+from tillmark.plans.grouping import aggregate
+from tillmark.plans.joins import counts_by, splittable
+from tillmark.plans.parallel import spread
 from tillmark.plans.ranking import top_k
 from tillmark.plans.scratch import materialize
 
-# Imagined chance agreements added to every trait, so that a few lucky ones prove nothing.
-CHANCE_PRIOR = 3.0
-
-# Where traits give too few neighbors, best sellers fill the list, from the closest circle outwards.
-CIRCLES = {
-    "brand_and_price": ("category_id", "brand_id", "price_band"),
-    "category": ("category_id",),
-    "best_seller": (),
-}
-
-
-def describe_products(products: DataFrame, variants: DataFrame) -> DataFrame:
-    """The catalog fields that the model uses. Each ``price_band`` spans a doubling of price."""
-    band = F.floor(F.log2(F.greatest(F.avg("sale_price"), F.lit(1))))
-    prices = variants.groupBy("product_id").agg(band.alias("price_band"))
-    return products.select(
-        F.col("id").alias("product_id"), "name", "description", "brand_id", "category_id"
-    ).join(prices, "product_id", "left")
-
-
-def product_traits(described: DataFrame) -> DataFrame:
-    """Distinct (product_id, trait) rows. Texts are read to their end."""
-    text = F.lower(F.concat_ws(" ", "name", "description"))
-    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
-    facts = F.array(*[F.concat(F.lit(f"{fact}="), F.col(fact)) for fact in ("brand_id", "price_band")])
-    return described.select("product_id", F.explode(F.concat(words, F.array_compact(facts))).alias("trait"))
-
-
-def trait_weights(sold_traits: DataFrame, neighbors: DataFrame) -> DataFrame:
-    """(trait, weight): how many doublings more often than by chance neighbors share a trait.
-
-    Traits below one doubling are left out.
-    """
-    sold_count = sold_traits.agg(F.count_distinct("product_id")).scalar()
-    holders = sold_traits.groupBy("trait").agg(F.count("*").alias("holders"))
-    at_neighbor = sold_traits.toDF("neighbor", "trait").withColumn("agrees", F.lit(True))
-    trials = (
-        neighbors.join(sold_traits.toDF("item", "trait"), "item")
-        .join(at_neighbor, ["neighbor", "trait"], "left")
-        .groupBy("trait")
-        .agg(F.count("*").alias("trials"), F.count("agrees").alias("agreements"))
+# Imagined holders without the neighbor, added to every trait so that a lucky few prove nothing.
+DOUBT = 10
+
+# The catalog facts that count as a trait, alone or combined. The empty one holds for all products.
+FACTS = (
+    (),
+    ("brand_id",),
+    ("category_id",),
+    ("price_band",),
+    ("brand_id", "category_id"),
+    ("brand_id", "price_band"),
+)
+
+
+def product_traits(products: DataFrame, variants: DataFrame) -> DataFrame:
+    """Distinct (product_id, trait) rows. Each price band spans a doubling of the mean price."""
+    band = "floor(log2(greatest(avg(sale_price), 1)))"
+    prices = aggregate(variants, ["product_id AS id"], price_band=band)
+    text = "lower(concat_ws(' ', name, description))"
+    words = rf"array_distinct(regexp_extract_all({text}, r'[\p{{L}}\p{{M}}\p{{N}}]+', 0))"
+    facts = ", ".join(f"to_json(struct({', '.join(columns)}))" for columns in FACTS)
+    return (
+        spread(products)
+        .join(prices, "id", "left")
+        .selectExpr("id AS product_id", f"explode(concat({words}, array({facts}))) AS trait")
     )
-    by_chance = F.col("trials") * (F.col("holders") / sold_count)
-    lift = (F.col("agreements") + CHANCE_PRIOR) / (by_chance + CHANCE_PRIOR)
-    weights = trials.join(holders, "trait").select("trait", F.floor(F.log2(lift)).alias("weight"))
-    return weights.where(F.col("weight") > 0)
-
 
-def content_neighbors(
-    described: DataFrame, buyers: DataFrame, neighbors: DataFrame, k: int = 5
-) -> DataFrame:
-    """(product_id, rank, neighbor, score, basis): ``k`` sold products for each one without buyers.
 
-    ``buyers`` is (product_id, buyers) for the sold products and ``neighbors`` their lists by shared
-    buyers. With ``basis`` "traits", ``score`` is the weighted cosine of the two products' traits;
-    otherwise it is 0 and ``basis`` names one of ``CIRCLES``.
-    """
-    listed = materialize(described.join(buyers, "product_id", "left"))
-    sold, unsold = listed.where(F.col("buyers").isNotNull()), listed.where(F.col("buyers").isNull())
-    weights = materialize(trait_weights(product_traits(sold), neighbors))
-
-    # A trait of weight w acts as w baskets that hold the products with that trait.
-    edges = materialize(
-        product_traits(listed)
-        .join(weights, "trait")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "weight")))
-        .select(F.xxhash64("trait", "copy").alias("basket"), F.col("product_id").alias("item"))
-    )
-    ends = (products.select(F.col("product_id").alias("item")) for products in (unsold, sold))
-    matched = nearest_neighbors(edges, k, *ends).select(
-        F.col("item").alias("product_id"),
-        "neighbor",
-        F.lit(-1).alias("distance"),
-        F.col("rank").alias("place"),
-        F.col("similarity").alias("score"),
-        F.lit("traits").alias("basis"),
-    )
-    candidates = (
-        matched.unionByName(_best_sellers_around(unsold, sold, k))
-        .groupBy("product_id", "neighbor")
-        .agg(F.min(F.struct("distance", "place", "score", "basis")).alias("claim"))
-    )
-    return top_k(candidates, k, ["claim"], ["product_id"]).select(
-        "product_id", "rank", "neighbor", "claim.score", "claim.basis"
+def learn_rules(traits: DataFrame, neighbors: DataFrame) -> DataFrame:
+    """(trait, neighbor, score): the share of a trait's sold holders that have this neighbor."""
+    lists = aggregate(neighbors, ["item AS product_id"], neighbors="collect_list(neighbor)")
+    examples = traits.join(materialize(lists), "product_id")
+    votes = aggregate(
+        examples.selectExpr("trait", "explode(neighbors) AS neighbor"),
+        ["trait", "neighbor"],
+        votes="count(*)",
     )
+    rules = votes.join(counts_by(examples, "trait", "holders"), "trait")
+    score = f"votes / (holders + {DOUBT}) AS score"
+    return splittable(rules.selectExpr("trait", "neighbor", score), "trait")
 
 
-def _best_sellers_around(unsold: DataFrame, sold: DataFrame, k: int) -> DataFrame:
-    def circle(distance: int, basis: str) -> Column:
-        key = F.to_json(F.struct(F.lit(basis).alias("basis"), *CIRCLES[basis]))
-        return F.struct(F.lit(distance).alias("distance"), F.lit(basis).alias("basis"), key.alias("circle"))
+def apply_rules(traits: DataFrame, rules: DataFrame, k: int) -> DataFrame:
+    """(product_id, rank, neighbor, score, because_of), the trait behind each of ``k`` neighbors.
 
-    circles = F.inline(F.array(*[circle(*entry) for entry in enumerate(CIRCLES)]))
-    leaders = top_k(
-        sold.select("product_id", "buyers", circles), k, [F.desc("buyers"), "product_id"], ["circle"]
-    ).select("circle", F.col("product_id").alias("neighbor"), F.col("rank").alias("place"))
-    return (
-        unsold.select("product_id", circles)
-        .join(materialize(leaders), "circle")
-        .select("product_id", "neighbor", "distance", "place", F.lit(0.0).alias("score"), "basis")
+    A neighbor scores by its strongest rule, so only the ``k`` best rules of a trait can matter.
+    """
+    best_first = [F.desc("score"), "neighbor"]
+    claims = traits.join(splittable(top_k(rules, k, best_first, ["trait"]), "trait"), "trait")
+    strongest = top_k(claims, 1, [F.desc("score"), "trait"], ["product_id", "neighbor"])
+    return top_k(strongest, k, best_first, ["product_id"]).selectExpr(
+        "product_id", "rank", "neighbor", "score", "trait AS because_of"
     )

@@ -8,23 +8,39 @@ from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.operators.forecast import WINDOW, Holdout, in_order, preceding_sum
+from tillmark.functions.windows import over
+from tillmark.operators.calendars import Holdout
+from tillmark.operators.forecast import WINDOW, preceding_sum
+from tillmark.plans.grouping import aggregate
 from tillmark.plans.scratch import materialize
 
 LOOKBACK_MONTHS = 24
 TRAINING_MONTHS = 36
 
 # Pulls the seasonal factor of a category with little history towards 1.
-SEASON_PRIOR = 20.0
+SEASON_PRIOR = 20
 
 SERIES_KEY = ["product_id", "category_id"]
 
+_IN_ORDER = over(SERIES_KEY, "month")
 
-def _log_units(units: Column) -> Column:
-    return F.log1p(F.greatest(units, F.lit(0)))
+
+def _level(months: int) -> str:
+    return f"(so_far - lag(so_far, {months}) {_IN_ORDER}) / {months}"
+
+
+# ``label`` is a month's log demand and ``so_far`` its sum over all earlier months.
+_FEATURES = {
+    "last_month": f"lag(label) {_IN_ORDER}",
+    "last_year": f"lag(label, 12) {_IN_ORDER}",
+    "quarter_level": _level(3),
+    "year_level": _level(12),
+    "long_level": _level(LOOKBACK_MONTHS),
+    "year_volume": f"log1p(greatest({preceding_sum(12, SERIES_KEY)} / 12, 0))",
+}
 
 
 def learned_forecast(series: DataFrame, holdout: Holdout) -> DataFrame:
@@ -34,38 +50,28 @@ def learned_forecast(series: DataFrame, holdout: Holdout) -> DataFrame:
     to train on. The model and its seasonal factors see no test month, and the features of a month
     see only earlier ones. ``baseline`` is the moving average.
     """
-    history = in_order(SERIES_KEY)
-    label = _log_units(F.col("actual"))
-    features = {
-        "last_month": F.lag(label, 1).over(history),
-        "last_year": F.lag(label, 12).over(history),
-        "quarter_level": F.avg(label).over(history.rowsBetween(-3, -1)),
-        "year_level": F.avg(label).over(history.rowsBetween(-12, -1)),
-        "long_level": F.avg(label).over(history.rowsBetween(-LOOKBACK_MONTHS, -1)),
-        "year_volume": _log_units(preceding_sum(12, SERIES_KEY) / 12),
-    }
     examples = materialize(
-        series.withColumns(
-            {
-                **features,
-                "label": label,
-                "baseline": preceding_sum(WINDOW, SERIES_KEY) / WINDOW,
-                "age": F.row_number().over(history),
-                "season": F.xxhash64("category_id", F.month("month")),
-            }
-        ).where(F.col("age") > LOOKBACK_MONTHS)
+        series.selectExpr("*", "log1p(greatest(actual, 0)) AS label")
+        .selectExpr("*", f"sum(label) {_IN_ORDER} - label AS so_far")
+        .selectExpr(
+            "*",
+            *[f"{feature} AS {name}" for name, feature in _FEATURES.items()],
+            f"{preceding_sum(WINDOW, SERIES_KEY)} / {WINDOW} AS baseline",
+            "xxhash64(category_id, month(month)) AS season",
+        )
+        .where("long_level IS NOT NULL")
+        .drop("so_far")
     )
-    in_training = F.col("month") < holdout.first
+    in_training = f"month < DATE'{holdout.first}'"
     result = ["product_id", "month", "actual", "baseline"]
     if examples.where(in_training).isEmpty():
-        return examples.select(*result, F.col("baseline").alias("forecast"))
+        return examples.selectExpr(*result, "greatest(baseline, 0) AS forecast")
 
-    factor = (F.sum("label") + SEASON_PRIOR) / (F.sum("year_level") + SEASON_PRIOR)
-    seasons = materialize(examples.where(in_training).groupBy("season").agg(factor.alias("factor")))
-    seasonal_level = F.col("year_level") * F.coalesce("factor", F.lit(1.0))
-    vectors = examples.join(seasons, "season", "left").withColumn(
-        "features", array_to_vector(F.array(*features, seasonal_level))
-    )
-    model = LinearRegression(solver="normal", regParam=1e-4).fit(vectors.where(in_training))
-    forecast = F.expm1(F.greatest("prediction", F.lit(0.0))).alias("forecast")
-    return model.transform(vectors.where(~in_training)).select(*result, forecast)
+    factor = f"(sum(label) + {SEASON_PRIOR}) / (sum(year_level) + {SEASON_PRIOR})"
+    seasons = materialize(aggregate(examples.where(in_training), ["season"], factor=factor))
+    features = F.expr(f"array({', '.join(_FEATURES)}, year_level * coalesce(factor, 1))")
+    vectors = examples.join(seasons, "season", "left").withColumn("x", array_to_vector(features))
+    learner = LinearRegression(featuresCol="x", solver="normal", regParam=1e-4)
+    model = learner.fit(vectors.where(in_training))
+    forecast = "expm1(greatest(prediction, 0)) AS forecast"
+    return model.transform(vectors.where(f"NOT {in_training}")).selectExpr(*result, forecast)

@@ -1,19 +1,30 @@
-"""Customer and product vectors learned from binary purchases by alternating least squares."""
+"""Customer and product vectors learned from binary purchases by alternating least squares.
+
+ALS solves for a vector in one task, which a best seller or a giant customer would overwhelm. Their
+purchases are dealt among several *stand-ins* instead. The solution is nearly linear in the
+purchases, so the stand-ins' vectors add up to that of the whole.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillmark.models.vector_search import best_items
-from tillmark.plans.parallel import run_together
-from tillmark.plans.ranking import numbered
+from tillmark.plans.grouping import aggregate
+from tillmark.plans.literal import literal_rows
+from tillmark.plans.parallel import core_count, run_together, shuffle_width
 from tillmark.plans.scratch import materialize
-from tillmark.sources.literal import literal_rows
 
-# ALS holds a block of customers or products, with their purchases, in one task's memory.
-PURCHASES_PER_BLOCK = 5_000_000
+PURCHASES_PER_STAND_IN = 1_000_000
+
+# A block of purchases must fit one task's memory, and be worth its messages to all other blocks.
+MAX_BLOCK_SIZE = 5_000_000
+MIN_BLOCK_SIZE = 30_000
 
 
 def factor_suggestions(
@@ -32,23 +43,20 @@ def factor_suggestions(
     spark = purchases.sparkSession
     size = purchases.count()
     if not size:
-        return literal_rows(spark, [], "customer_id bigint, rank int, product_id bigint, score double")
+        return literal_rows(spark, [], "customer_id long, rank int, product_id long, score double")
 
-    def index(column: str) -> DataFrame:
-        """ALS takes only 32-bit ids, so the real ones are numbered."""
-        ids = purchases.select(F.col(column).alias("key")).distinct()
-        return materialize(numbered(ids, "id", ["key"]).withColumn("id", F.col("id").cast("int")))
+    bought = purchases.selectExpr("customer_id AS buyer", "product_id AS item")
+    buyers, items = run_together(spark, [partial(_stand_ins, bought, end) for end in bought.columns])
+    ratings = bought.selectExpr("*", "1F AS rating")
+    for numbers, end, other in ((buyers, "buyer", "item"), (items, "item", "buyer")):
+        ratings = ratings.join(numbers, end).selectExpr(
+            *ratings.columns, f"numbers[pmod(hash({other}), size(numbers))] AS {end}_number"
+        )
 
-    customers, products = run_together(
-        spark, [lambda: index("customer_id"), lambda: index("product_id")]
-    )
-    ratings = (
-        purchases.join(customers.toDF("customer_id", "user"), "customer_id")
-        .join(products.toDF("product_id", "item"), "product_id")
-        .select("user", "item", F.lit(1.0).alias("rating"))
-    )
-    blocks = max(spark.sparkContext.defaultParallelism, size // PURCHASES_PER_BLOCK)
+    blocks = max(size // MAX_BLOCK_SIZE + 1, min(size // MIN_BLOCK_SIZE, core_count(spark)))
     model = ALS(
+        userCol="buyer_number",
+        itemCol="item_number",
         implicitPrefs=True,
         rank=dimensions,
         maxIter=iterations,
@@ -59,17 +67,34 @@ def factor_suggestions(
         seed=seed,
     ).fit(ratings)
 
-    def vectors(factors: DataFrame, ids: DataFrame, role: str) -> DataFrame:
-        return materialize(factors.join(ids, "id").select("key", "features").toDF(role, "vector"))
-
-    users, items = run_together(
+    vectors = run_together(
         spark,
         [
-            lambda: vectors(model.userFactors, customers, "user"),
-            lambda: vectors(model.itemFactors, products, "item"),
+            partial(_summed_vectors, model.userFactors, buyers, "buyer"),
+            partial(_summed_vectors, model.itemFactors, items, "item"),
         ],
     )
-    bought = purchases.select("customer_id", "product_id").toDF("user", "item")
-    return best_items(users, items, bought, k).select(
-        F.col("user").alias("customer_id"), "rank", F.col("item").alias("product_id"), "score"
+    best = best_items(*vectors, bought, k)
+    return best.selectExpr("buyer AS customer_id", "rank", "item AS product_id", "score")
+
+
+def _stand_ins(bought: DataFrame, end: str) -> DataFrame:
+    """(end, numbers): the 32-bit ids under which ALS knows each buyer or item.
+
+    Each hash bucket counts its own stand-ins, and the buckets take turns, so nothing is sorted
+    globally and the numbers are still nearly dense.
+    """
+    buckets = shuffle_width(bought.sparkSession)
+    needed = aggregate(bought, [end], needed=f"ceil(count(*) / {PURCHASES_PER_STAND_IN})")
+    numbers = f"transform(sequence(used - needed, used - 1), n -> int(n * {buckets} + bucket))"
+    return materialize(
+        needed.selectExpr("*", f"pmod(xxhash64({end}), {buckets}) AS bucket")
+        .selectExpr("*", f"sum(needed) OVER (PARTITION BY bucket ORDER BY {end}) AS used")
+        .selectExpr(end, f"{numbers} AS numbers")
     )
+
+
+def _summed_vectors(factors: DataFrame, stand_ins: DataFrame, end: str) -> DataFrame:
+    learned = stand_ins.selectExpr(end, "explode(numbers) AS id").join(factors, "id")
+    total = vector_to_array(Summarizer.sum(array_to_vector("features")), "float32")
+    return materialize(learned.groupBy(end).agg(total.alias("vector")))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.operators.forecast import Holdout
+from tillmark.operators.calendars import Holdout
+from tillmark.plans.grouping import aggregate
 from tillmark.plans.scratch import materialize
 
 COMPANY = "PJ"
@@ -17,29 +19,35 @@ COMPANY = "PJ"
 # Orders are counted over this many days before a cutoff.
 RECENT_DAYS = (90, 180, 365, 730)
 
+# Orders a day, with a quarter added so that a first order yesterday does not count as a habit.
+_PACE = "order_count / (days_since_first + 90)"
 
-def customer_snapshots(orders: DataFrame, cutoffs: list[date], months: int) -> DataFrame:
-    """Each known customer's history as of each cutoff, and whether they ordered in the months after."""
-    days = orders.groupBy("customer_id", F.to_date("placed_at").alias("day")).count()
-    age = F.date_diff("cutoff", "day")
+_FEATURES = (
+    *[f"log1p(orders_{span}d)" for span in RECENT_DAYS],
+    f"ln({_PACE})",
+    "log1p(days_since_last)",
+    f"log1p({_PACE} * days_since_last)",
+    f"IF(person_type = '{COMPANY}', 1D, 0D)",
+)
 
-    def orders_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
-    return (
-        days.withColumn("cutoff", F.explode(F.lit(cutoffs)))
-        .groupBy("customer_id", "cutoff")
-        .agg(
-            orders_where(age > 0).alias("order_count"),
-            F.min(F.when(age > 0, age)).alias("days_since_last"),
-            F.max(age).alias("days_since_first"),
-            *[orders_where(age.between(1, span)).alias(f"orders_{span}d") for span in RECENT_DAYS],
-            F.bool_or((age <= 0) & (F.col("day") < F.add_months("cutoff", months))).alias(
-                "ordered_again"
-            ),
-        )
-        .where(F.col("order_count") > 0)
+def customer_snapshots(orders: DataFrame, cutoffs: Sequence[date], months: int) -> DataFrame:
+    """Each known customer's history as of each cutoff, and whether they ordered soon after it."""
+    days = (
+        aggregate(orders, ["customer_id", "date(placed_at) AS day"], orders="count(*)")
+        .withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
+        .selectExpr("*", "datediff(cutoff, day) AS age")
     )
+    snapshots = aggregate(
+        days,
+        ["customer_id", "cutoff"],
+        order_count="sum(IF(age > 0, orders, 0))",
+        days_since_last="min(IF(age > 0, age, NULL))",
+        days_since_first="max(age)",
+        **{f"orders_{n}d": f"sum(IF(age > 0 AND age <= {n}, orders, 0))" for n in RECENT_DAYS},
+        ordered_again=f"bool_or(age <= 0 AND day < add_months(cutoff, {months}))",
+    )
+    return snapshots.where("order_count > 0")
 
 
 def repeat_propensity(orders: DataFrame, customers: DataFrame, holdout: Holdout) -> DataFrame:
@@ -49,37 +57,23 @@ def repeat_propensity(orders: DataFrame, customers: DataFrame, holdout: Holdout)
     latest, for the current state of the business, and the same season a year before.
     """
     earlier = {holdout.months_before(max(back, holdout.length)) for back in (holdout.length, 12)}
-    kinds = customers.select(F.col("id").alias("customer_id"), "person_type")
-    snapshots = materialize(
-        customer_snapshots(orders, [*sorted(earlier), holdout.first], holdout.length).join(
-            kinds, "customer_id", "left"
-        )
-    )
-    pace = F.col("order_count") / (F.col("days_since_first") + 90)
-    features = F.array(
-        *[F.log1p(f"orders_{span}d") for span in RECENT_DAYS],
-        F.log(pace),
-        F.log1p("days_since_last"),
-        F.log1p(pace * F.col("days_since_last")),
-        F.col("person_type").eqNullSafe(COMPANY).cast("double"),
+    snapshots = customer_snapshots(orders, [*sorted(earlier), holdout.first], holdout.length)
+    kinds = customers.selectExpr("id AS customer_id", "person_type")
+    examples = materialize(snapshots.join(kinds, "customer_id", "left")).withColumns(
+        {
+            "features": array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")),
+            "label": F.expr("double(ordered_again)"),
+        }
     )
-    examples = snapshots.withColumns(
-        {"features": array_to_vector(features), "label": F.col("ordered_again").cast("double")}
-    )
-    training = examples.where(F.col("cutoff") < holdout.first)
-    current = examples.where(F.col("cutoff") == holdout.first)
+    training = examples.where(f"cutoff < DATE'{holdout.first}'")
+    current = examples.where(f"cutoff = DATE'{holdout.first}'")
 
-    size, repeats = training.agg(F.count("*"), F.count_if("ordered_again")).first()
+    size, repeats = training.selectExpr("count(*)", "count_if(ordered_again)").first()
     if 0 < repeats < size:
         model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(training)
         current, probability = model.transform(current), vector_to_array("probability")[1]
     else:
         # With one outcome or none there is nothing to tell apart; use the smoothed rate.
         probability = F.lit((repeats + 1) / (size + 2))
-    return current.select(
-        "customer_id",
-        "order_count",
-        "days_since_last",
-        "ordered_again",
-        probability.alias("probability"),
-    )
+    facts = "customer_id", "order_count", "days_since_last", "ordered_again"
+    return current.select(*facts, probability.alias("probability"))

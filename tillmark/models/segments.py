@@ -8,6 +8,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.plans.grouping import aggregate
+from tillmark.plans.literal import few_rows
 from tillmark.plans.scratch import materialize
 
 # The vectors are dense, with one position per category.
@@ -16,19 +18,17 @@ MAX_CATEGORIES = 10_000
 
 def share_vectors(mix: DataFrame) -> DataFrame:
     """(customer_id, units, shares) from ``category_mix``, for customers with positive units."""
-    found = mix.select("category_id").distinct().take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"More than {MAX_CATEGORIES} categories; segment by a coarser level")
-    categories = F.lit(sorted(row.category_id for row in found)).cast("array<bigint>")
-    customers = mix.groupBy("customer_id").agg(
-        F.sum("units").alias("units"),
-        F.map_from_entries(F.collect_list(F.struct("category_id", "units"))).alias("bought"),
+    found = few_rows(mix.select("category_id").distinct(), MAX_CATEGORIES)
+    listed = ", ".join(str(category) for (category,) in sorted(found))
+    customers = aggregate(
+        mix,
+        ["customer_id"],
+        units="sum(units)",
+        bought="map_from_entries(collect_list(struct(category_id, units)))",
     )
-    shares = F.transform(
-        categories,
-        lambda category: F.coalesce(F.try_element_at("bought", category), F.lit(0)) / F.col("units"),
-    )
-    return customers.where(F.col("units") > 0).select("customer_id", "units", shares.alias("shares"))
+    share = "category -> coalesce(try_element_at(bought, category), 0) / units"
+    shares = f"transform(CAST(array({listed}) AS ARRAY<BIGINT>), {share}) AS shares"
+    return customers.where("units > 0").selectExpr("customer_id", "units", shares)
 
 
 def segment_customers(mix: DataFrame, segments: int = 5, seed: int = 7) -> DataFrame:
@@ -54,14 +54,14 @@ def segment_customers(mix: DataFrame, segments: int = 5, seed: int = 7) -> DataF
 def _with_distance(assigned: DataFrame) -> DataFrame:
     mean = vector_to_array(Summarizer.mean(array_to_vector("shares")))
     one_per_segment = assigned.groupBy("segment").agg(mean.alias("center"))
-    gaps = F.zip_with("shares", "center", lambda share, center: share - center)
-    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
-    return assigned.join(F.broadcast(one_per_segment), "segment").withColumn("distance", distance)
+    squares = "zip_with(shares, center, (own, mean) -> (own - mean) * (own - mean))"
+    distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance"
+    return assigned.join(F.broadcast(one_per_segment), "segment").selectExpr("*", distance)
 
 
 def _found_segment(assigned: DataFrame, segment: int) -> DataFrame:
     """Give a segment that k-means left empty to the mix that fits its own segment worst."""
-    outlier = _with_distance(assigned).agg(F.max_by("shares", "distance")).scalar()
+    outlier = _with_distance(assigned).selectExpr("max_by(shares, distance)").scalar()
     return assigned.withColumn(
         "segment", F.when(F.col("shares") == outlier, segment).otherwise(F.col("segment"))
     )

@@ -1,9 +1,9 @@
-"""Each user's exact best items by inner product, without scoring every user against every item.
+"""Each buyer's exact best items by inner product, without scoring every buyer against every item.
 
 An inner product is at most the product of the two lengths (Teflioudi, Gemulla and Mykytiuk, 2015).
-Items are therefore searched from the longest vector down, in waves of growing size, and a user
+Items are therefore searched from the longest vector down, in waves of growing size, and a buyer
 leaves the search as soon as no remaining item is long enough to enter their list. Lengths learned
-from purchases follow popularity, so most users leave after the first waves.
+from purchases follow popularity, so most buyers leave after the first waves.
 """
 
 from __future__ import annotations
@@ -13,103 +13,105 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.plans.grouping import aggregate
+from tillmark.plans.parallel import core_count, spread_by, union_all
 from tillmark.plans.ranking import numbered, top_k
 from tillmark.plans.scratch import materialize
 
-# One task step scores about this many users against this many items.
-USERS_PER_SHARD = 8_000
-ITEMS_PER_BLOCK = 1_000
+# A task scores one shard of buyers against one block of items, in steps that fit a CPU cache.
+BUYERS_PER_SHARD = 20_000
+BUYERS_PER_STEP = 128
+ITEMS_PER_BLOCK = 4_096
 
 WAVE_GROWTH = 4
 
+_LENGTH = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"
+_FOUND = pa.schema({"buyer": pa.int64(), "item": pa.int64(), "score": pa.float64()})
 
-def _length(vector: str) -> Column:
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
 
+def best_items(buyers: DataFrame, items: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
+    """(buyer, item, score, rank): each buyer's ``k`` best items outside the ``excluded`` pairs.
 
-def best_items(users: DataFrame, items: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
-    """(user, item, score, rank): each user's ``k`` best items outside the ``excluded`` pairs.
-
-    ``users`` is (user, vector), ``items`` is (item, vector) and not empty, ``excluded`` is
-    (user, item). All three are read several times, so pass stored or materialized frames.
+    ``buyers`` is (buyer, vector), ``items`` is (item, vector) and ``excluded`` is (buyer, item).
+    All three are read several times, so pass stored or materialized frames.
     """
-    placed = numbered(items.withColumn("length", _length("vector")), "place", [F.desc("length"), "item"])
-    blocks = materialize(placed.withColumn("block", F.floor((F.col("place") - 1) / ITEMS_PER_BLOCK)))
-    cores = users.sparkSession.sparkContext.defaultParallelism
-
-    searching, best = users, None
-    first, stop = 0, 1
-    while remaining := searching.count():
-        wave = blocks.where((F.col("block") >= first) & (F.col("block") < stop))
-        shards = max(cores, ceil(remaining / USERS_PER_SHARD))
-        found = _score_wave(searching, wave, range(first, stop), excluded, shards, k)
-        so_far = found if best is None else found.unionByName(best.drop("rank"))
-        best = materialize(top_k(so_far, k, [F.desc("score"), "item"], ["user"]))
-
-        longest, last = blocks.where(F.col("block") >= stop).agg(F.max("length"), F.max("block")).first()
-        if last is None:
-            break
-        bar = best.where(F.col("rank") == k).select("user", "score")
-        can_improve = F.col("score").isNull() | (_length("vector") * longest > F.col("score"))
-        searching = materialize(searching.join(bar, "user", "left").where(can_improve).drop("score"))
-        first, stop = stop, min(stop * WAVE_GROWTH, last + 1)
-    return best
+    measured = items.selectExpr("*", f"{_LENGTH} AS length")
+    placed = numbered(measured, "place", [F.desc("length"), "item"])
+    blocks = materialize(placed.selectExpr("*", f"(place - 1) DIV {ITEMS_PER_BLOCK} AS block"))
+    block_count = ceil(blocks.count() / ITEMS_PER_BLOCK)
+
+    finished, carried = [], []
+    wave = range(1)
+    while True:
+        found = union_all([_score_wave(buyers, blocks, wave, excluded, k), *carried])
+        best = top_k(found, k, [F.desc("score"), "item"], ["buyer"])
+        wave = range(wave.stop, min(wave.stop * WAVE_GROWTH, block_count))
+        if not wave:
+            return union_all([best, *finished])
+
+        best = materialize(best)
+        (longest,) = blocks.where(f"block = {wave.start}").selectExpr("max(length)").first()
+        buyers = materialize(
+            buyers.join(best.where(f"rank = {k}"), "buyer", "left")
+            .where(f"score IS NULL OR {_LENGTH} * {longest!r}D > score")
+            .select("buyer", "vector")
+        )
+        if buyers.isEmpty():
+            return union_all([best, *finished])
+        finished.append(best.join(buyers, "buyer", "left_anti"))
+        carried = [best.join(buyers, "buyer", "left_semi").drop("rank")]
 
 
 def _score_wave(
-    users: DataFrame, wave: DataFrame, numbers: range, excluded: DataFrame, shards: int, k: int
+    buyers: DataFrame, blocks: DataFrame, wave: range, excluded: DataFrame, k: int
 ) -> DataFrame:
-    """The best ``k`` of every block in a wave, for every user."""
-
-    def each_of(values: range) -> Column:
-        return F.explode(F.sequence(F.lit(values[0]).cast("bigint"), F.lit(values[-1])))
-
-    barred = (
-        excluded.join(wave.select("item", "block"), "item")
-        .groupBy("user", "block")
-        .agg(F.collect_list("item").alias("barred"))
+    """The best ``k`` of every block in a wave, for every buyer."""
+    shards = max(2 * core_count(buyers.sparkSession), ceil(buyers.count() / BUYERS_PER_SHARD))
+    items = blocks.where(f"block >= {wave.start} AND block < {wave.stop}")
+    barred = aggregate(
+        excluded.join(items, "item"), ["buyer", "block"], barred="collect_list(item)"
     )
     asking = (
-        users.withColumn("block", each_of(numbers))
-        .join(barred, ["user", "block"], "left")
-        .withColumn("shard", F.pmod(F.xxhash64("user"), F.lit(shards)))
+        buyers.selectExpr("*", f"explode(sequence({wave[0]}L, {wave[-1]}L)) AS block")
+        .join(barred, ["buyer", "block"], "left")
+        .selectExpr("*", f"pmod(xxhash64(buyer), {shards}) AS shard")
     )
-    offered = wave.select("block", "item", "vector", each_of(range(shards)).alias("shard"))
+    each_shard = f"explode(sequence(0L, {shards - 1}L)) AS shard"
+    offered = items.selectExpr("block", "item", "vector", each_shard)
 
-    def score(user_rows: pa.Table, item_rows: pa.Table) -> pa.Table:
-        return _score_block(user_rows, item_rows, k)
+    def score(buyer_rows: pa.Table, item_rows: pa.Table) -> pa.Table:
+        return _score_block(buyer_rows, item_rows, k)
 
-    return (
-        asking.groupBy("block", "shard")
-        .cogroup(offered.groupBy("block", "shard"))
-        .applyInArrow(score, "user bigint, item bigint, score double")
+    left, right = (
+        spread_by(side, "block", "shard").groupBy("block", "shard") for side in (asking, offered)
     )
+    return left.cogroup(right).applyInArrow(score, "buyer bigint, item bigint, score double")
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return pc.list_flatten(rows["vector"]).to_numpy().astype(np.float64).reshape(len(rows), -1)
 
 
-def _score_block(users: pa.Table, items: pa.Table, k: int) -> pa.Table:
-    schema = pa.schema({"user": pa.int64(), "item": pa.int64(), "score": pa.float64()})
-    if not len(users):
-        return schema.empty_table()
+def _score_block(buyers: pa.Table, items: pa.Table, k: int) -> pa.Table:
+    found = [_FOUND.empty_table()]
+    if not len(items):
+        return found[0]
     items = items.sort_by("item")
-    item_ids = items["item"].to_numpy()
-    scores = _matrix(users) @ _matrix(items).T
-
-    barred = users["barred"].combine_chunks()
-    barred_columns = np.searchsorted(item_ids, barred.flatten().to_numpy())
-    scores[pc.list_parent_indices(barred).to_numpy(), barred_columns] = -np.inf
-
-    rows, picks = np.arange(len(users)), []
-    for _ in range(k):
-        columns = scores.argmax(axis=1)
-        top = scores[rows, columns]
-        pick = pa.table([users["user"], item_ids[columns], top], schema=schema)
-        picks.append(pick.filter(top > -np.inf))
-        scores[rows, columns] = -np.inf
-    return pa.concat_tables(picks)
+    item_ids, item_vectors = items["item"].to_numpy(), _matrix(items).T
+    for step in filter(len, buyers.to_batches(BUYERS_PER_STEP)):
+        scores = _matrix(step) @ item_vectors
+        barred_rows = pc.list_parent_indices(step["barred"]).to_numpy()
+        barred_columns = np.searchsorted(item_ids, step["barred"].flatten().to_numpy())
+        scores[barred_rows, barred_columns] = -np.inf
+
+        rows = np.arange(len(step))
+        for _ in range(k):
+            columns = scores.argmax(axis=1)
+            top = scores[rows, columns]
+            picks = pa.table([step["buyer"], item_ids[columns], top], schema=_FOUND)
+            found.append(picks.filter(top > -np.inf))
+            scores[rows, columns] = -np.inf
+    return pa.concat_tables(found).combine_chunks()

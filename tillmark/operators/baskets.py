@@ -6,35 +6,34 @@ times, so pass a stored or materialized frame.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillmark.functions.numbers import ratio
 from tillmark.operators.similarity import frequent_pairs
+from tillmark.plans.grouping import aggregate
+from tillmark.plans.joins import counts_by
 from tillmark.plans.parallel import union_all
 from tillmark.plans.scratch import materialize
 
 
 def order_baskets(lines: DataFrame) -> DataFrame:
     """The distinct products of each order."""
-    return lines.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item")).distinct()
+    return lines.selectExpr("order_id AS basket", "product_id AS item").distinct()
 
 
-def _basket_count(baskets: DataFrame) -> Column:
-    return baskets.agg(F.count_distinct("basket")).scalar()
+def _with_basket_count(frame: DataFrame, baskets: DataFrame) -> DataFrame:
+    return frame.withColumn("all_orders", baskets.selectExpr("count(DISTINCT basket)").scalar())
 
 
 def pair_rules(baskets: DataFrame, min_orders: int = 5) -> DataFrame:
     """Confidence and lift of "who takes ``item`` also takes ``companion``", both ways."""
-    confidence = ratio(F.col("shared"), F.col("item_size"))
-    return frequent_pairs(baskets, min_orders).select(
+    return _with_basket_count(frequent_pairs(baskets, min_orders), baskets).selectExpr(
         "item",
-        F.col("neighbor").alias("companion"),
-        F.col("shared").alias("pair_orders"),
-        F.col("item_size").alias("item_orders"),
-        F.col("neighbor_size").alias("companion_orders"),
-        confidence.alias("confidence"),
-        (confidence * _basket_count(baskets) / F.col("neighbor_size")).alias("lift"),
+        "neighbor AS companion",
+        "shared AS pair_orders",
+        "item_size AS item_orders",
+        "neighbor_size AS companion_orders",
+        "shared / item_size AS confidence",
+        "double(shared) * all_orders / (double(item_size) * neighbor_size) AS lift",
     )
 
 
@@ -42,33 +41,32 @@ def frequent_bundles(baskets: DataFrame, min_orders: int = 10, max_size: int = 5
     """All sets of two to ``max_size`` products that at least ``min_orders`` baskets contain.
 
     A bundle lists its products from the rarest to the most common, and grows only along pairs that
-    are frequent themselves, so the subsets of a large basket are never spelled out. Spark's FPGrowth
-    is not used because it cannot stop at a size: ten equal orders of 40 products make 2 ** 40 sets.
+    are frequent themselves, so the subsets of a large basket are never spelled out. Spark's
+    FPGrowth cannot stop at a size: ten equal orders of 40 products would give it 2 ** 40 sets.
     """
-    rarer_first = F.struct("item_size", "item") < F.struct("neighbor_size", "neighbor")
+    rarer_first = "item_size < neighbor_size OR (item_size = neighbor_size AND item < neighbor)"
     steps = materialize(frequent_pairs(baskets, min_orders).where(rarer_first))
     links = materialize(_steps_within_baskets(baskets, steps.select("item", "neighbor")))
 
-    pair = F.array("item", "neighbor").alias("bundle")
-    levels = [steps.select(pair, F.col("shared").alias("count"))]
-    found = links.select("basket", pair)
-    for _ in range(max_size - 2):
+    levels = [steps.selectExpr("array(item, neighbor) AS bundle", "shared AS order_count")]
+    found = links.selectExpr("basket", "array(item, neighbor) AS bundle")
+    for size in range(3, max_size + 1):
         grown = (
-            found.withColumn("item", F.element_at("bundle", -1))
+            found.selectExpr("*", "element_at(bundle, -1) AS item")
             .join(links, ["basket", "item"])
-            .select("basket", F.array_append("bundle", F.col("neighbor")).alias("bundle"))
+            .selectExpr("basket", "array_append(bundle, neighbor) AS bundle")
         )
-        frequent = materialize(grown.groupBy("bundle").count().where(F.col("count") >= min_orders))
-        levels.append(frequent)
-        if len(levels) == max_size - 1 or frequent.isEmpty():
+        counted = aggregate(grown, ["bundle"], order_count="count(*)")
+        levels.append(materialize(counted.where(f"order_count >= {min_orders}")))
+        if size == max_size or levels[-1].isEmpty():
             break
-        found = materialize(grown.join(frequent, "bundle", "left_semi"))
+        found = materialize(grown.join(levels[-1], "bundle", "left_semi"))
 
-    return union_all(levels).select(
-        F.array_join(F.sort_array("bundle").cast("array<string>"), ",").alias("bundle"),
-        F.size("bundle").alias("bundle_size"),
-        F.col("count").alias("order_count"),
-        ratio(F.col("count"), _basket_count(baskets)).alias("support"),
+    return _with_basket_count(union_all(levels), baskets).selectExpr(
+        "array_join(CAST(sort_array(bundle) AS ARRAY<STRING>), ',') AS bundle",
+        "size(bundle) AS bundle_size",
+        "order_count",
+        "order_count / all_orders AS support",
     )
 
 
@@ -77,17 +75,16 @@ def _steps_within_baskets(baskets: DataFrame, steps: DataFrame) -> DataFrame:
 
     Each entry walks the shorter of two lists, its basket or its item's steps, and checks the other.
     """
-    widths = materialize(baskets.groupBy("basket").agg(F.count("*").alias("width")))
-    fans = materialize(steps.groupBy("item").agg(F.count("*").alias("fan")))
+    fans, widths = counts_by(steps, "item", "fan"), counts_by(baskets, "basket", "width")
     entries = baskets.join(fans, "item").join(widths, "basket")
     members = baskets.withColumnRenamed("item", "neighbor")
     through_basket = (
-        entries.where(F.col("width") < F.col("fan"))
+        entries.where("width < fan")
         .join(members, "basket")
         .join(steps, ["item", "neighbor"], "left_semi")
     )
     through_steps = (
-        entries.where(F.col("width") >= F.col("fan"))
+        entries.where("width >= fan")
         .join(steps, "item")
         .join(members, ["basket", "neighbor"], "left_semi")
     )

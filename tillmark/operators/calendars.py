@@ -1,62 +1,106 @@
-"""Gap-free calendars and series. A mean over days or months is wrong unless the empty ones count."""
+"""Gap-free calendars and series. A mean over days or months is wrong unless empty ones count."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.functions.dates import month_of
+from tillmark.functions.dates import shift_month
+from tillmark.functions.windows import over
+from tillmark.plans.parallel import spread_by
 
+# The bounds of a frame without rows; a calendar that starts or ends with them is empty.
+_NO_DATES = date(9000, 1, 1), date(1900, 1, 1)
 
-def date_bounds(frame: DataFrame, ts: str = "placed_at") -> tuple[Column, Column]:
-    """The first and last date of a timestamp column; both are null for an empty frame.
 
-    They are read now and returned as literals, so filters built on them reach the file scans.
-    """
-    bounds = frame.agg(F.to_date(F.min(ts)), F.to_date(F.max(ts))).first()
-    first, last = (F.lit(day).cast("date") for day in bounds)
-    return first, last
+@dataclass(frozen=True)
+class Holdout:
+    """The months kept aside for testing, from the first day of the first."""
+
+    first: date = date(2026, 1, 1)
+    length: int = 3
+
+    def __post_init__(self) -> None:
+        if self.first.day != 1 or self.length < 1:
+            raise ValueError("A holdout is one or more whole months")
+
+    @property
+    def months(self) -> list[date]:
+        return [shift_month(self.first, step) for step in range(self.length)]
+
+    @property
+    def last(self) -> date:
+        return self.months[-1]
+
+    @property
+    def last_day(self) -> date:
+        return shift_month(self.first, self.length) - timedelta(1)
+
+    @property
+    def train_end(self) -> date:
+        return self.first - timedelta(1)
+
+    def months_before(self, months: int) -> date:
+        return shift_month(self.first, -months)
+
+
+HOLDOUT = Holdout()
 
 
 @dataclass(frozen=True)
 class Calendar:
-    """Every ``"day"`` or ``"month"`` from ``first`` to ``last``; none if ``first`` is later."""
+    """Every ``"day"`` or ``"month"`` from ``first`` to ``last``; none if ``first`` is later.
+
+    A period's *step* is its number in the calendar, from 0.
+    """
 
     period: str
-    first: Column
-    last: Column
+    first: date
+    last: date
 
     @classmethod
-    def days(cls, first: date | Column, last: date | Column) -> Calendar:
-        return cls("day", F.lit(first), F.lit(last))
+    def days(cls, first: date, last: date) -> Calendar:
+        return cls("day", first, last)
 
     @classmethod
-    def months(cls, first: date | Column, last: date | Column) -> Calendar:
-        return cls("month", month_of(F.lit(first)), month_of(F.lit(last)))
-
-    def shift(self, period: Column, steps: int) -> Column:
-        return F.date_add(period, steps) if self.period == "day" else F.add_months(period, steps)
-
-    def clamp(self, period: Column) -> Column:
-        """Fold all periods before the calendar into one, and likewise all after it."""
-        return F.least(F.greatest(period, self.shift(self.first, -1)), self.shift(self.last, 1))
-
-    def between(self, start: Column, stop: Column) -> Column:
-        """Generate the calendar's periods from ``start`` to ``stop``; null leaves an end open."""
-        start, stop = F.greatest(start, self.first), F.least(stop, self.last)
-        steps = F.date_diff(stop, start) if self.period == "day" else F.months_between(stop, start)
-        offsets = F.sequence(F.lit(0), steps.cast("int"))
-        periods = F.transform(offsets, lambda offset: self.shift(start, offset))
-        return F.explode(F.when((self.first <= self.last) & (start <= stop), periods))
+    def months(cls, first: date, last: date) -> Calendar:
+        return cls("month", first.replace(day=1), last.replace(day=1))
+
+    @property
+    def length(self) -> int:
+        if self.period == "day":
+            return max((self.last - self.first).days + 1, 0)
+        years, months = self.last.year - self.first.year, self.last.month - self.first.month
+        return max(years * 12 + months + 1, 0)
+
+    def step_of(self, moment: str) -> str:
+        """SQL for the step of a date or timestamp, which may lie outside the calendar."""
+        if self.period == "day":
+            return f"datediff(date({moment}), DATE'{self.first}')"
+        return f"((year({moment}) - {self.first.year}) * 12 + month({moment}) - {self.first.month})"
+
+    def period_at(self, step: str) -> str:
+        """SQL for the first day of a step."""
+        advance = "date_add" if self.period == "day" else "add_months"
+        return f"{advance}(DATE'{self.first}', {step})"
+
+    def clamp(self, moment: str) -> str:
+        """SQL for a moment's period, with all before the calendar in one, and all after it."""
+        return self.period_at(f"least(greatest({self.step_of(moment)}, -1), {self.length})")
 
     def frame(self, spark: SparkSession) -> DataFrame:
         """The calendar as a frame with one column, named after its period."""
-        one_row = spark.range(1, numPartitions=1)
-        return one_row.select(self.between(self.first, self.last).alias(self.period))
+        steps = spark.range(self.length, numPartitions=1)
+        return steps.selectExpr(f"{self.period_at('int(id)')} AS {self.period}")
+
+
+def date_bounds(frame: DataFrame, ts: str = "placed_at") -> tuple[date, date]:
+    """The first and last date of a timestamp column, read now so that filters can use them."""
+    ((first, last),) = frame.selectExpr(f"date(min({ts}))", f"date(max({ts}))").collect()
+    return _NO_DATES if first is None else (first, last)
 
 
 def day_calendar(frame: DataFrame, ts: str = "placed_at") -> Calendar:
@@ -70,29 +114,31 @@ def month_calendar(frame: DataFrame, end: date, ts: str = "placed_at") -> Calend
     return Calendar.months(first, end)
 
 
-def fill_gaps(
-    sparse: DataFrame, calendar: Calendar, value: str, keys: Sequence[str] = ()
-) -> DataFrame:
-    """One row per calendar period and series, with ``value`` 0 where ``sparse`` has no row.
+def fill_gaps(sparse: DataFrame, calendar: Calendar, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per calendar period and series, with 0 in all other columns where none was given.
 
     ``sparse`` is unique in ``keys`` and period. Rows outside the calendar only make their series
     appear. With keys there is no join: each row generates the periods up to the next row of its
     series, and the result stays partitioned by ``keys`` for the windows that usually follow.
     """
     period = calendar.period
-    zero = F.lit(0).cast(sparse.schema[value].dataType)
     if not keys:
-        dense = calendar.frame(sparse.sparkSession).join(sparse, period, "left")
-        return dense.select(period, F.coalesce(value, zero).alias(value))
-
-    series = Window.partitionBy(*keys).orderBy(period)
-    spans = sparse.select(
-        *keys,
-        value,
-        F.col(period).alias("_own"),
-        F.when(F.lag(period).over(series).isNotNull(), F.col(period)).alias("_start"),
-        calendar.shift(F.lead(period).over(series), -1).alias("_stop"),
+        return calendar.frame(sparse.sparkSession).join(sparse, period, "left").fillna(0)
+
+    values = [column for column in sparse.columns if column not in (*keys, period)]
+    series = over(keys, period)
+    return (
+        spread_by(sparse, *keys)
+        .selectExpr("*", f"{calendar.step_of(period)} AS _own")
+        .selectExpr(
+            "*",
+            f"IF(lag(_own) {series} IS NULL, 0, greatest(_own, 0)) AS _start",
+            f"least(lead(_own) {series}, {calendar.length}) - 1 AS _stop",
+        )
+        .selectExpr("*", "explode(IF(_start <= _stop, sequence(_start, _stop), NULL)) AS _step")
+        .selectExpr(
+            *keys,
+            f"{calendar.period_at('_step')} AS {period}",
+            *[f"IF(_step = _own, {value}, 0) AS {value}" for value in values],
+        )
     )
-    dense = spans.withColumn(period, calendar.between(F.col("_start"), F.col("_stop")))
-    filled = F.when(F.col(period) == F.col("_own"), F.col(value)).otherwise(zero)
-    return dense.select(*keys, period, filled.alias(value))

@@ -7,62 +7,73 @@ lines, or their per-customer summary from ``category_mix``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.dates import month_of
-from tillmark.functions.numbers import MONEY_SUM, mean_amount, ratio
-from tillmark.operators.calendars import date_bounds
+from tillmark.functions.numbers import MONEY_SUM, mean_amount, money_sum, ratio
+from tillmark.functions.windows import over
+from tillmark.operators.calendars import Calendar, date_bounds
 from tillmark.operators.lines import with_category_name
+from tillmark.plans.grouping import aggregate
+from tillmark.plans.joins import counts_by, splittable
+from tillmark.plans.literal import few_rows, pinned
 from tillmark.plans.ranking import top_k
 
 MIN_CATEGORIES = 13
 LOYAL_COUNT = 10
 
+# Cosines this close count as equal.
+COSINE_TOLERANCE = 1e-12
+
+CUSTOMER = ["customer_id"]
 
-def _best_ticket_first() -> list[Column]:
-    return [F.desc("avg_ticket"), F.asc("customer_id")]
 
+def _best_tickets(metrics: DataFrame, k: int, keys: Sequence[str]) -> DataFrame:
+    return top_k(metrics, k, [F.desc("avg_ticket"), "customer_id"], keys)
 
-def customer_spend(orders: DataFrame) -> DataFrame:
-    """(customer_id, order_count, revenue, avg_ticket).
+
+def customer_spend(orders: DataFrame, keys: Sequence[str] = CUSTOMER) -> DataFrame:
+    """(keys, order_count, revenue, avg_ticket).
 
     Summed over orders, not lines: an order counts once however many lines it has, even none.
     """
-    spend = orders.groupBy("customer_id").agg(
-        F.count("*").alias("order_count"), F.sum("total").cast(MONEY_SUM).alias("revenue")
-    )
-    return spend.withColumn("avg_ticket", mean_amount("revenue", "order_count"))
+    revenue = money_sum("total")
+    ticket = mean_amount(revenue, "count(*)")
+    return aggregate(orders, keys, order_count="count(*)", revenue=revenue, avg_ticket=ticket)
 
 
 def category_mix(lines: DataFrame) -> DataFrame:
     """(customer_id, category_id, units): all that the loyalty analyses need of the lines."""
-    return lines.groupBy("customer_id", "category_id").agg(F.sum("units").alias("units"))
+    return aggregate(lines, ["customer_id", "category_id"], units="sum(units)")
 
 
-def category_diversity(lines: DataFrame) -> DataFrame:
-    """(customer_id, category_count), exact."""
-    return lines.groupBy("customer_id").agg(F.count_distinct("category_id").alias("category_count"))
+def category_diversity(lines: DataFrame, keys: Sequence[str] = CUSTOMER) -> DataFrame:
+    """(keys, category_count), exact."""
+    return aggregate(lines, keys, category_count="count(DISTINCT category_id)")
 
 
-def customer_metrics(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def customer_metrics(
+    orders: DataFrame, lines: DataFrame, keys: Sequence[str] = CUSTOMER
+) -> DataFrame:
     """Spend and category breadth of every customer who has a line."""
-    return customer_spend(orders).join(category_diversity(lines), "customer_id")
+    return customer_spend(orders, keys).join(category_diversity(lines, keys), list(keys))
 
 
 def filter_diverse(metrics: DataFrame, min_categories: int = MIN_CATEGORIES) -> DataFrame:
     """The customers who bought in at least so many categories."""
-    return metrics.where(F.col("category_count") >= min_categories)
+    return metrics.where(f"category_count >= {min_categories}")
 
 
 def loyal_customers(
     metrics: DataFrame,
     min_categories: int = MIN_CATEGORIES,
     k: int = LOYAL_COUNT,
-    keys: tuple[str, ...] = (),
+    keys: Sequence[str] = (),
 ) -> DataFrame:
     """The ``k`` broad buyers with the highest average ticket, overall or per ``keys``, ranked."""
-    return top_k(filter_diverse(metrics, min_categories), k, _best_ticket_first(), keys)
+    return _best_tickets(filter_diverse(metrics, min_categories), k, keys)
 
 
 def cohort_lines(lines: DataFrame, cohort: DataFrame) -> DataFrame:
@@ -72,8 +83,7 @@ def cohort_lines(lines: DataFrame, cohort: DataFrame) -> DataFrame:
 
 def category_units(lines: DataFrame, categories: DataFrame) -> DataFrame:
     """(category_id, category_name, units) of the listed categories."""
-    units = lines.groupBy("category_id").agg(F.sum("units").alias("units"))
-    return with_category_name(units, categories).select("category_id", "category_name", "units")
+    return with_category_name(aggregate(lines, ["category_id"], units="sum(units)"), categories)
 
 
 def cohort_top_category(
@@ -86,47 +96,41 @@ def cohort_top_category(
 
 def cohort_category_shares(lines: DataFrame, cohort: DataFrame, categories: DataFrame) -> DataFrame:
     """Units and their share per listed category, for everyone and for the loyal cohort."""
-    members = cohort.select("customer_id", F.lit(True).alias("is_loyal"))
-    units = (
-        lines.join(members, "customer_id", "left")
-        .groupBy("category_id")
-        .agg(
-            F.sum("units").alias("units"),
-            F.sum(F.when(F.col("is_loyal"), F.col("units")).otherwise(0)).alias("loyal_units"),
-        )
+    units = aggregate(
+        lines.join(cohort.selectExpr("customer_id", "true AS is_loyal"), "customer_id", "left"),
+        ["category_id"],
+        units="sum(units)",
+        loyal_units="sum(IF(is_loyal, units, 0))",
     )
-    all_listed = Window.partitionBy()
-    return with_category_name(units, categories).select(
-        "category_id",
-        "category_name",
-        "units",
-        "loyal_units",
-        ratio(F.col("units"), F.sum("units").over(all_listed)).alias("share"),
-        ratio(F.col("loyal_units"), F.sum("loyal_units").over(all_listed)).alias("loyal_share"),
+    return with_category_name(units, categories).selectExpr(
+        "*",
+        f"{ratio('units', 'sum(units) OVER ()')} AS share",
+        f"{ratio('loyal_units', 'sum(loyal_units) OVER ()')} AS loyal_share",
     )
 
 
 def home_stores(store_orders: DataFrame) -> DataFrame:
     """(customer_id, location_id): where each customer ordered most, ties to the lower id."""
     visits = store_orders.groupBy("customer_id", "location_id").count()
-    most_visited = F.min(F.struct(-F.col("count"), "location_id"))["location_id"]
-    return visits.groupBy("customer_id").agg(most_visited.alias("location_id"))
+    return top_k(visits, 1, [F.desc("count"), "location_id"], CUSTOMER).drop("count", "rank")
 
 
-def ticket_ranks(metrics: DataFrame, few: DataFrame) -> DataFrame:
-    """(customer_id, rank, avg_ticket) within ``metrics`` of a short list of its customers.
+def compare_rankings(metrics: DataFrame, scopes: Sequence[str], k: int = LOYAL_COUNT) -> DataFrame:
+    """``rank_<scope>`` and ``avg_ticket_<scope>`` of everyone in the top ``k`` of any ``scope``.
 
-    Nothing is sorted: one pass counts, for each of the few, the customers who are not behind them.
+    ``metrics`` is stored and has a row per customer and scope. Ranks beyond ``k`` need no sort: one
+    pass counts, for each of the few leaders, the customers who are not behind them.
     """
-    standing = F.struct((-F.col("avg_ticket")).alias("lead"), "customer_id", "avg_ticket")
-    places = cohort_lines(metrics, few).agg(F.collect_list(standing)).scalar()
-    return (
-        metrics.select(standing.alias("own"), places.alias("places"))
-        .select(F.inline(F.filter("places", lambda place: F.col("own") <= place)))
-        .groupBy("customer_id", "avg_ticket")
-        .agg(F.count("*").alias("rank"))
-        .select("customer_id", "rank", "avg_ticket")
+    leaders = cohort_lines(metrics, _best_tickets(metrics, k, ["scope"]))
+    marks = leaders.selectExpr("scope", "customer_id AS leader", "avg_ticket AS mark")
+    not_behind = metrics.join(F.broadcast(pinned(marks, k * len(scopes) ** 2)), "scope").where(
+        "avg_ticket > mark OR (avg_ticket = mark AND customer_id <= leader)"
     )
+    figures = {}
+    for scope in scopes:
+        figures[f"rank_{scope}"] = f"sum(IF(scope = '{scope}', 1, NULL))"
+        figures[f"avg_ticket_{scope}"] = f"max(IF(scope = '{scope}', mark, NULL))"
+    return aggregate(not_behind, ["leader AS customer_id"], **figures)
 
 
 def loyal_history(
@@ -138,38 +142,33 @@ def loyal_history(
     month. Among standings that hold for the same months only the best ``k`` can ever be listed, so
     the rest are dropped before any is spread over its months.
     """
-    _, last_day = date_bounds(orders)
-    spent = orders.select(
-        "customer_id", month_of("placed_at").alias("month"), "total", F.lit(0).alias("entered")
+    calendar = Calendar.months(*date_bounds(orders))
+    events = orders.select("customer_id", "placed_at", "total").unionByName(
+        category_entries(lines), allowMissingColumns=True
     )
-    entered = (
-        lines.groupBy("customer_id", "category_id")
-        .agg(month_of(F.min("placed_at")).alias("month"))
-        .select("customer_id", "month", F.lit(1).alias("entered"))
+    changes = aggregate(
+        events,
+        ["customer_id", f"{calendar.step_of('placed_at')} AS since"],
+        orders="count(total)",
+        spent="sum(total)",
+        entered="count(category_id)",
     )
-    changes = (
-        spent.unionByName(entered, allowMissingColumns=True)
-        .groupBy("customer_id", "month")
-        .agg(
-            F.count("total").alias("orders"),
-            F.sum("total").alias("spent"),
-            F.sum("entered").alias("entered"),
-        )
-    )
-    so_far = Window.partitionBy("customer_id").orderBy("month")
-    until = F.coalesce(F.add_months(F.lead("month").over(so_far), -1), month_of(last_day))
-    standings = changes.select(
+    so_far = over(CUSTOMER, "since")
+    standings = changes.selectExpr(
         "customer_id",
-        F.col("month").alias("since"),
-        until.alias("until"),
-        F.sum("orders").over(so_far).alias("order_count"),
-        F.sum("spent").over(so_far).cast(MONEY_SUM).alias("revenue"),
-        F.sum("entered").over(so_far).alias("category_count"),
-    ).withColumn("avg_ticket", mean_amount("revenue", "order_count"))
-
-    contenders = loyal_customers(standings, min_categories, k, ("since", "until"))
-    months = F.explode(F.sequence("since", "until", F.expr("INTERVAL 1 MONTH")))
-    return top_k(contenders.withColumn("month", months), k, _best_ticket_first(), ["month"]).select(
+        "since",
+        f"lead(since, 1, {calendar.length}) {so_far} - 1 AS until",
+        f"sum(orders) {so_far} AS order_count",
+        f"CAST(sum(spent) {so_far} AS {MONEY_SUM}) AS revenue",
+        f"sum(entered) {so_far} AS category_count",
+    ).selectExpr("*", f"{mean_amount('revenue', 'order_count')} AS avg_ticket")
+
+    contenders = (
+        loyal_customers(standings, min_categories, k, ["since", "until"])
+        .selectExpr("*", "explode(sequence(since, until)) AS step")
+        .selectExpr("*", f"{calendar.period_at('step')} AS month")
+    )
+    return _best_tickets(contenders, k, ["month"]).select(
         "month", "rank", "customer_id", "order_count", "avg_ticket", "category_count"
     )
 
@@ -177,41 +176,30 @@ def loyal_history(
 def lookalikes(mix: DataFrame, loyal: DataFrame, k: int = LOYAL_COUNT) -> DataFrame:
     """For every other customer, the loyal one whose category mix is nearest by cosine.
 
-    ``mix`` comes from ``category_mix`` and ``loyal`` is ranked 1 to ``k``. The loyal vectors are
-    laid side by side as ``k`` columns per category, so one aggregate gives all dot products.
+    ``mix`` comes from ``category_mix`` and ``loyal`` has at most ``k`` rows. The loyal vectors are
+    laid side by side, a column each, so one aggregate gives all of a customer's dot products.
     """
-    ranks = range(1, k + 1)
-    units = F.col("units").cast("double")
-    bought = mix.where(F.col("units") != 0)
-    members = F.broadcast(loyal.where(F.col("rank") <= k).select("customer_id", "rank"))
-
-    length = F.sqrt(F.sum(units * units).over(Window.partitionBy("customer_id")))
-    models = bought.join(members, "customer_id").withColumn("weight", units / length)
-    weights = models.groupBy("category_id").agg(
-        *[F.sum(F.when(F.col("rank") == at, F.col("weight"))).alias(f"w{at}") for at in ranks]
+    bought = mix.where("units != 0").selectExpr("customer_id", "category_id", "double(units) units")
+    lengths = aggregate(cohort_lines(bought, loyal), CUSTOMER, length="sqrt(sum(units * units))")
+    models = {f"model_{at}": row for at, row in enumerate(sorted(few_rows(lengths, k)))}
+    if not models:
+        nobody = "customer_id AS loyal_customer_id", "units AS similarity"
+        return bought.where("false").selectExpr("customer_id", *nobody)
+
+    weights, cosines, nearest = {}, {}, []
+    for name, (member, length) in models.items():
+        weights[name] = f"sum(IF(customer_id = {member}, units, 0)) / {length!r}D"
+        cosines[name] = f"coalesce(sum(units * {name}), 0) / sqrt(sum(units * units))"
+        nearest.append(f"WHEN {name} >= similarity - {COSINE_TOLERANCE} THEN {member}L")
+    is_loyal = F.col("customer_id").isin([row.customer_id for row in models.values()])
+    by_category = aggregate(bought.where(is_loyal), ["category_id"], **weights)
+    others = bought.where(~is_loyal).join(
+        splittable(by_category, "category_id"), "category_id", "left"
     )
-    model_list = models.agg(F.collect_set(F.struct("customer_id", "rank"))).scalar()
-
-    cosines = [
-        F.coalesce(F.sum(units * F.col(f"w{at}")), F.lit(0.0)) / F.sqrt(F.sum(units * units))
-        for at in ranks
-    ]
-    scored = (
-        bought.join(members, "customer_id", "left_anti")
-        .join(weights, "category_id", "left")
-        .groupBy("customer_id")
-        .agg(F.array(*cosines).alias("cosines"))
-        .withColumn("models", model_list)
-        .where(F.size("models") > 0)
-    )
-
-    def cosine_to(model: Column) -> Column:
-        return F.element_at("cosines", model["rank"])
-
-    best = scored.withColumn("similarity", F.array_max(F.transform("models", cosine_to)))
-    nearest = F.filter("models", lambda model: cosine_to(model) >= F.col("similarity") - 1e-12)
-    return best.select(
-        "customer_id", F.array_min(nearest)["customer_id"].alias("loyal_customer_id"), "similarity"
+    return (
+        aggregate(others, CUSTOMER, **cosines)
+        .selectExpr("*", f"array_max(array({', '.join(models)})) AS similarity")
+        .selectExpr("customer_id", f"CASE {' '.join(nearest)} END loyal_customer_id", "similarity")
     )
 
 
@@ -226,48 +214,51 @@ def gap_offers(
 
     ``purchases`` has one row per (customer_id, product_id), with its ``category_id``.
     """
-    active = products.where("is_active").select(
-        F.col("id").alias("product_id"), F.col("name").alias("product_name"), "category_id"
+    active = products.where("is_active").selectExpr(
+        "id AS product_id", "name AS product_name", "category_id"
     )
-    buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    sold = with_category_name(buyers.join(active, "product_id"), categories)
-    best = top_k(sold, 1, [F.desc("buyers"), "product_id"], ["category_id"])
+    sold = aggregate(purchases, ["product_id"], buyers="count(*)").join(active, "product_id")
+    most_bought_first = [F.desc("buyers"), "product_id"]
+    best = top_k(with_category_name(sold, categories), 1, most_bought_first, ["category_id"])
     # One offer per listed category, so the list is as short as the category table.
-    offers = best.agg(F.collect_list(F.struct("category_id", "product_id", "product_name", "buyers")))
+    offers = best.selectExpr("collect_list(struct(category_id, product_id, product_name, buyers))")
 
     tried = purchases.select("customer_id", "category_id").distinct()
-    nearly = category_diversity(tried).where(F.col("category_count").between(fewest, most))
-    untried = F.filter("offers", lambda offer: ~F.array_contains("tried", offer["category_id"]))
+    nearly = counts_by(tried, "customer_id", "category_count").where(
+        f"category_count BETWEEN {fewest} AND {most}"
+    )
+    lists = aggregate(
+        tried.join(nearly, "customer_id"),
+        ["customer_id", "category_count"],
+        tried="collect_list(category_id)",
+    )
+    untried = "filter(offers, offer -> NOT array_contains(tried, offer.category_id))"
+    described = "product_id", "product_name", "buyers"
     return (
-        tried.join(nearly, "customer_id")
-        .groupBy("customer_id", "category_count")
-        .agg(F.collect_list("category_id").alias("tried"))
-        .withColumn("offers", offers.scalar())
-        .select("customer_id", "category_count", F.inline(untried))
-        .select("customer_id", "category_id", "category_count", "product_id", "product_name", "buyers")
+        lists.withColumn("offers", offers.scalar())
+        .selectExpr("customer_id", "category_count", f"inline({untried})")
+        .select("customer_id", "category_id", "category_count", *described)
     )
 
 
 def shared_accounts(customers: DataFrame) -> DataFrame:
     """(tax_id, account_count, min_id) of the buyers who hold more than one account."""
-    holders = customers.groupBy("tax_id").agg(
-        F.count("*").alias("account_count"), F.min("id").alias("min_id")
-    )
-    return holders.where(F.col("account_count") > 1)
+    holders = aggregate(customers, ["tax_id"], account_count="count(*)", min_id="min(id)")
+    return holders.where("account_count > 1")
 
 
 def category_entries(lines: DataFrame) -> DataFrame:
     """(customer_id, category_id, placed_at): when each customer first bought in each category."""
-    return lines.groupBy("customer_id", "category_id").agg(F.min("placed_at").alias("placed_at"))
+    return aggregate(lines, ["customer_id", "category_id"], placed_at="min(placed_at)")
 
 
 def qualification_times(entries: DataFrame, min_categories: int = MIN_CATEGORIES) -> DataFrame:
     """When each broad buyer first bought, and when they entered their qualifying category."""
-    nth = F.row_number().over(Window.partitionBy("customer_id").orderBy("placed_at"))
-    timeline = entries.withColumn("nth", nth).groupBy("customer_id")
-    reached = timeline.agg(
-        F.count("*").alias("category_count"),
-        F.min("placed_at").alias("first_bought_at"),
-        F.max(F.when(F.col("nth") == min_categories, F.col("placed_at"))).alias("qualified_at"),
+    reached = aggregate(
+        entries.selectExpr("*", f"row_number() {over(CUSTOMER, 'placed_at')} AS nth"),
+        CUSTOMER,
+        category_count="count(*)",
+        first_bought_at="min(placed_at)",
+        qualified_at=f"max(IF(nth = {min_categories}, placed_at, NULL))",
     )
     return filter_diverse(reached, min_categories)

@@ -5,15 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import DAY_NAMES, day_name, iso_dow
-from tillmark.functions.numbers import MONEY_SUM, mean_amount, ratio
+from tillmark.functions.numbers import mean_amount, money_sum, ratio
+from tillmark.functions.windows import over
 from tillmark.operators.calendars import Calendar, day_calendar, fill_gaps
+from tillmark.plans.grouping import aggregate
 
 STORE_CHANNEL = "pos"
 
+# A trend and seven weekday levels can be told apart once every weekday has come twice.
+MIN_TRAINING_DAYS = 14
+
 
 def filter_channel(orders: DataFrame, channel: str = STORE_CHANNEL) -> DataFrame:
     """The orders of exactly this channel; case and spaces matter."""
@@ -21,14 +26,15 @@ def filter_channel(orders: DataFrame, channel: str = STORE_CHANNEL) -> DataFrame
 
 
 def daily_sales(orders: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """(keys, day, sales) for the days with an order."""
-    days = orders.groupBy(*keys, F.to_date("placed_at").alias("day"))
-    return days.agg(F.sum("total").cast(MONEY_SUM).alias("sales"))
+    """(keys, day, order_count, sales) for the days with an order."""
+    days = [*keys, "date(placed_at) AS day"]
+    return aggregate(orders, days, order_count="count(*)", sales=money_sum("total"))
 
 
-def _weekday_columns(names: Sequence[str]) -> list[Column]:
+def _with_weekday(days: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
     dow = iso_dow("day")
-    return [dow.alias("iso_dow"), day_name(dow, names).alias("day_name")]
+    weekday = f"{dow} AS iso_dow", f"{day_name(dow, names)} AS day_name"
+    return days.selectExpr(*keys, "day", *weekday, "sales", "order_count")
 
 
 def calendar_sales(
@@ -37,44 +43,57 @@ def calendar_sales(
     keys: Sequence[str] = (),
     names: Sequence[str] = DAY_NAMES,
 ) -> DataFrame:
-    """(keys, day, iso_dow, day_name, sales) of one channel, over the calendar of all channels."""
+    """(keys, day, iso_dow, day_name, sales, order_count) of one channel, without gaps.
+
+    The calendar spans the orders of all channels.
+    """
     sold = daily_sales(filter_channel(orders, channel), keys)
-    dense = fill_gaps(sold, day_calendar(orders), "sales", keys)
-    return dense.select(*keys, "day", *_weekday_columns(names), "sales")
+    return _with_weekday(fill_gaps(sold, day_calendar(orders), keys), keys, names)
 
 
 def weekday_sales(dense: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Mean sales per weekday from ``calendar_sales``: days without a sale count as 0."""
-    weekdays = dense.groupBy(*keys, "iso_dow", "day_name").agg(
-        F.count("*").alias("calendar_days"), F.sum("sales").cast(MONEY_SUM).alias("total_sales")
+    """Mean sales per weekday from ``calendar_sales``.
+
+    ``avg_sales`` counts days without a sale as 0. ``avg_sales_active_days`` overlooks them, as a
+    plain GROUP BY on the orders would.
+    """
+    total, active = money_sum("sales"), "count_if(order_count > 0)"
+    return aggregate(
+        dense,
+        [*keys, "iso_dow", "day_name"],
+        calendar_days="count(*)",
+        total_sales=total,
+        avg_sales=mean_amount(total, "count(*)"),
+        active_days=active,
+        avg_sales_active_days=mean_amount(total, active),
     )
-    return weekdays.withColumn("avg_sales", mean_amount("total_sales", "calendar_days"))
 
 
 def weekday_sales_active(
     daily: DataFrame, keys: Sequence[str] = (), names: Sequence[str] = DAY_NAMES
 ) -> DataFrame:
-    """The naive mean per weekday from ``daily_sales``, which overlooks the days without orders."""
-    mean = mean_amount(F.sum("sales").cast(MONEY_SUM), F.count("*"))
-    return daily.groupBy(*keys, *_weekday_columns(names)).agg(
-        F.count("*").alias("active_days"), mean.alias("avg_sales_active_days")
-    )
+    """The naive means alone, from ``daily_sales``; a weekday without orders has no row."""
+    weekdays = weekday_sales(_with_weekday(daily, keys, names), keys)
+    return weekdays.drop("calendar_days", "total_sales", "avg_sales")
 
 
-def weekday_extremes(
-    weekdays: DataFrame, keys: Sequence[str] = (), mean: str = "avg_sales"
-) -> DataFrame:
-    """The best and the worst weekday, each as number, name and mean. The later day wins a tie."""
-    described = [F.col("iso_dow").alias("dow"), F.col("day_name").alias("day")]
-    best = F.max(F.struct(F.col(mean).alias("avg"), *described))
-    worst = F.min(F.struct(F.col(mean).alias("avg"), -F.col("iso_dow"), *described))
-    return weekdays.groupBy(*keys).agg(
-        *[
-            extreme[field].alias(f"{label}_{field}")
-            for label, extreme in (("best", best), ("worst", worst))
-            for field in ("dow", "day", "avg")
-        ]
-    )
+def weekday_extremes(weekdays: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The ``best``, ``worst`` and ``naive_best`` weekday, each as ``_dow``, ``_day`` and ``_avg``.
+
+    The later weekday wins every tie.
+    """
+    day = "iso_dow AS dow, day_name AS day"
+    extremes = {
+        "best": f"max(struct(avg_sales AS avg, {day}))",
+        "worst": f"min(struct(avg_sales AS avg, -iso_dow AS later_first, {day}))",
+        "naive_best": f"max(IF(active_days > 0, struct(avg_sales_active_days avg, {day}), NULL))",
+    }
+    figures = {
+        f"{label}_{field}": f"{extreme}.{field}"
+        for label, extreme in extremes.items()
+        for field in ("dow", "day", "avg")
+    }
+    return aggregate(weekdays, keys, **figures)
 
 
 def idle_runs(
@@ -84,20 +103,14 @@ def idle_runs(
 
     Gaps are read off neighboring sale days, so the idle days themselves are never generated.
     """
-    series = Window.partitionBy(*keys).orderBy("day")
-    neighbors = daily.select(
-        *keys, "day", F.lag("day").over(series).alias("before"), F.lead("day").over(series).alias("after")
-    )
-
-    def run(first: Column, last: Column) -> Column:
-        return F.struct(first.alias("first_day"), last.alias("last_day"))
-
-    opening = F.when(F.col("before").isNull(), run(calendar.first, F.date_sub("day", 1)))
-    following = run(F.date_add("day", 1), F.coalesce(F.date_sub("after", 1), calendar.last))
+    series = over(keys, "day")
+    opening = f"struct(DATE'{calendar.first}' AS first_day, day - 1 AS last_day)"
+    following = f"struct(day + 1 AS first_day, coalesce(next - 1, DATE'{calendar.last}') last_day)"
     return (
-        neighbors.select(*keys, F.inline(F.array(opening, following)))
-        .withColumn("idle_days", F.date_diff("last_day", "first_day") + 1)
-        .where(F.col("idle_days") >= min_days)
+        daily.selectExpr("*", f"lag(day) {series} AS previous", f"lead(day) {series} AS next")
+        .selectExpr(*keys, f"inline(array(IF(previous IS NULL, {opening}, NULL), {following}))")
+        .selectExpr("*", "datediff(last_day, first_day) + 1 AS idle_days")
+        .where(f"idle_days >= {min_days}")
     )
 
 
@@ -110,80 +123,71 @@ def weekday_backtest(
     ``mae_plain`` that of the mean of all days in them.
     """
     days = 7 * weeks
-    dense = fill_gaps(daily, Calendar.days(first - timedelta(days), last), "sales", keys)
-    series = Window.partitionBy(*keys).orderBy("day")
-    same_weekdays = sum(F.lag("sales", 7 * week).over(series) for week in range(1, weeks + 1))
-    all_days = F.sum("sales").over(series.rowsBetween(-days, -1))
-    sales = F.col("sales")
-    errors = dense.withColumns(
-        {
-            "weekday_error": F.abs(sales * weeks - same_weekdays).cast("double") / weeks,
-            "plain_error": F.abs(sales * days - all_days).cast("double") / days,
-        }
+    weeks_ago = [f"lag(sales, {back}) {over(keys, 'day')}" for back in range(7, days + 1, 7)]
+    history = fill_gaps(daily, Calendar.days(first - timedelta(days), last), keys).selectExpr(
+        "*",
+        f"{' + '.join(weeks_ago)} AS same_weekdays",
+        f"sum(sales) {over(keys, 'day', preceding=days)} AS all_days",
     )
-    return (
-        errors.where(F.col("day") >= first)
-        .groupBy(*keys)
-        .agg(
-            F.sum(sales).cast(MONEY_SUM).alias("actual_total"),
-            F.avg("weekday_error").alias("mae_weekday"),
-            F.avg("plain_error").alias("mae_plain"),
-        )
+    return aggregate(
+        history.where(f"day >= DATE'{first}'"),
+        keys,
+        actual_total=money_sum("sales"),
+        mae_weekday=ratio(f"sum(abs(sales * {weeks} - same_weekdays))", f"count(*) * {weeks}"),
+        mae_plain=ratio(f"sum(abs(sales * {days} - all_days))", f"count(*) * {days}"),
     )
 
 
 def weekday_trend_fit(
-    daily: DataFrame, origin: Column, train_end: date, test_end: date, keys: Sequence[str]
+    daily: DataFrame, calendar: Calendar, train_end: date, keys: Sequence[str]
 ) -> DataFrame:
-    """Least-squares fit of ``sales = level[weekday] + slope * days since origin`` per series.
+    """Least-squares fit of ``sales = level[weekday] + slope * t``, where t is the calendar's step.
 
     With one level per weekday, the shared slope is the pooled within-weekday covariance of time
     and sales over the pooled variance of time, so grouped sums replace a solver. ``test_mae``
-    judges the fit on the days after ``train_end``. Series need two full weeks of training days.
+    judges the fit on the days after ``train_end``. Too few training days give no rows.
     """
-    dense = fill_gaps(daily, Calendar.days(origin, test_end), "sales", keys)
-    in_training = F.col("day") <= train_end
-    t, y = F.date_diff("day", origin).cast("double"), F.col("sales").cast("double")
-    train_t, train_y = F.when(in_training, t), F.when(in_training, y)
-    weekdays = (
-        dense.where(F.date_diff(F.lit(train_end), origin) + 1 >= 14)
-        .groupBy(*keys, iso_dow("day").alias("iso_dow"))
-        .agg(
-            F.avg(train_t).alias("mean_t"),
-            F.avg(train_y).alias("mean_y"),
-            F.regr_sxy(train_y, train_t).alias("sxy"),
-            F.regr_sxx(train_y, train_t).alias("sxx"),
-            F.collect_list(F.when(~in_training, F.struct(t.alias("t"), y.alias("y")))).alias("test"),
-        )
+    training_days = Calendar.days(calendar.first, train_end).length
+    points = (
+        fill_gaps(daily, calendar, keys)
+        .where(F.lit(training_days >= MIN_TRAINING_DAYS))
+        .selectExpr("*", f"double({calendar.step_of('day')}) AS t", "double(sales) AS y")
     )
-    series = Window.partitionBy(*keys)
-    fitted = weekdays.withColumn(
-        "slope", F.sum("sxy").over(series) / F.sum("sxx").over(series)
-    ).withColumn("level", F.col("mean_y") - F.col("slope") * F.col("mean_t"))
-    total_error = F.aggregate(
-        "test",
-        F.lit(0.0),
-        lambda total, day: total + F.abs(day["y"] - F.col("level") - F.col("slope") * day["t"]),
+    in_training = f"FILTER (WHERE t < {training_days})"
+    weekdays = aggregate(
+        points,
+        [*keys, f"{iso_dow('day')} AS iso_dow"],
+        mean_t=f"avg(t) {in_training}",
+        mean_y=f"avg(y) {in_training}",
+        sxy=f"regr_sxy(y, t) {in_training}",
+        sxx=f"regr_sxx(y, t) {in_training}",
+        test=f"collect_list(struct(t, y)) FILTER (WHERE t >= {training_days})",
+    )
+    total_error = "aggregate(test, 0D, (total, day) -> total + abs(day.y - level - slope * day.t))"
+    test_mae = ratio(total_error, "size(test)")
+    return (
+        weekdays.selectExpr("*", f"sum(sxy) {over(keys)} / sum(sxx) {over(keys)} AS slope")
+        .selectExpr("*", "mean_y - slope * mean_t AS level")
+        .selectExpr(*keys, "iso_dow", "level", "slope", f"{test_mae} AS test_mae")
     )
-    test_mae = ratio(total_error, F.size("test")).alias("test_mae")
-    return fitted.select(*keys, "iso_dow", "level", "slope", test_mae)
 
 
-def seasonal_peaks(dense: DataFrame, keys: Sequence[str], value: str = "units") -> DataFrame:
-    """The weekday and the month of the year with the highest daily mean; the later wins a tie."""
-    seasons = F.create_map(F.lit("dow"), iso_dow("day"), F.lit("month"), F.month("day"))
-    means = (
-        dense.select(*keys, value, F.explode(seasons).alias("cycle", "season"))
-        .groupBy(*keys, "cycle", "season")
-        .agg(ratio(F.sum(value), F.count("*")).alias("mean"))
+def seasonal_peaks(dense: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The weekday and the month of the year with the most ``units`` a day; the later wins a tie."""
+    seasons = f"explode(map('dow', {iso_dow('day')}, 'month', month(day))) AS (cycle, season)"
+    means = aggregate(
+        dense.selectExpr("*", seasons),
+        [*keys, "cycle", "season"],
+        mean=ratio("sum(units)", "count(*)"),
     )
     weekday, month = (
-        F.max(F.when(F.col("cycle") == cycle, F.struct("mean", "season")))
-        for cycle in ("dow", "month")
+        f"max(IF(cycle = '{cycle}', struct(mean, season), NULL))" for cycle in ("dow", "month")
     )
-    return means.groupBy(*keys).agg(
-        weekday["season"].alias("best_dow"),
-        weekday["mean"].alias(f"best_dow_{value}"),
-        month["season"].alias("peak_month"),
-        month["mean"].alias(f"peak_month_{value}"),
+    return aggregate(
+        means,
+        keys,
+        best_dow=f"{weekday}.season",
+        best_dow_units=f"{weekday}.mean",
+        peak_month=f"{month}.season",
+        peak_month_units=f"{month}.mean",
     )

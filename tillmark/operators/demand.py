@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import month_of
 from tillmark.functions.numbers import QUANTITY_SUM, ratio
+from tillmark.functions.windows import over
 from tillmark.operators.calendars import Calendar, fill_gaps
 from tillmark.operators.quality import once_per_id
+from tillmark.plans.grouping import aggregate
+from tillmark.plans.parallel import spread_by
 from tillmark.plans.ranking import top_k
 
 REFUND = "refund"
@@ -19,8 +22,7 @@ REFUND = "refund"
 
 def monthly_units(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """(keys, month, units) for the months with a line."""
-    months = lines.groupBy(*keys, month_of("placed_at").alias("month"))
-    return months.agg(F.sum("units").alias("units"))
+    return aggregate(lines, [*keys, f"{month_of('placed_at')} AS month"], units="sum(units)")
 
 
 def demand_series(
@@ -28,20 +30,24 @@ def demand_series(
 ) -> DataFrame:
     """(keys, month, actual) for every calendar month, 0 where nothing was sold.
 
-    A series appears if it has a line at any date or, with ``sold_before``, before that month.
+    A keyed series appears if it has a line at any date or, with ``sold_before``, before that month.
     Months outside the calendar are pooled before the shuffle, so a short calendar is cheap.
     """
-    pooled = lines.withColumn("placed_at", calendar.clamp(month_of("placed_at")))
-    monthly = monthly_units(pooled, keys).withColumnRenamed("units", "actual")
-    if sold_before is not None:
-        first_sale = F.min("month").over(Window.partitionBy(*keys).orderBy("month"))
-        monthly = monthly.withColumn("since", first_sale).where(F.col("since") < sold_before)
-    return fill_gaps(monthly, calendar, "actual", keys)
+    months = [*keys, f"{calendar.clamp('placed_at')} AS month"]
+    monthly = aggregate(lines, months, actual="sum(units)")
+    if keys and sold_before:
+        monthly = (
+            spread_by(monthly, *keys)
+            .selectExpr("*", f"min(month) {over(keys, 'month')} AS first_sold")
+            .where(f"first_sold < DATE'{sold_before}'")
+            .drop("first_sold")
+        )
+    return fill_gaps(monthly, calendar, keys)
 
 
 def recent_periods(series: DataFrame, since: date) -> DataFrame:
     """The months on or after a date."""
-    return series.where(F.col("month") >= since)
+    return series.where(f"month >= DATE'{since}'")
 
 
 def last_periods(series: DataFrame, n: int = 12, keys: Sequence[str] = ()) -> DataFrame:
@@ -51,18 +57,17 @@ def last_periods(series: DataFrame, n: int = 12, keys: Sequence[str] = ()) -> Da
 
 def with_year_before(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``year_before``, the actual twelve months earlier, and ``in_last_12``."""
-    in_order = Window.partitionBy(*keys).orderBy("month")
-    return series.withColumns(
-        {
-            "year_before": F.lag("actual", 12).over(in_order),
-            "in_last_12": F.lead("month", 12).over(in_order).isNull(),
-        }
+    in_order = over(keys, "month")
+    return series.selectExpr(
+        "*",
+        f"lag(actual, 12) {in_order} AS year_before",
+        f"lead(month, 12) {in_order} IS NULL AS in_last_12",
     )
 
 
 def surges(
     monthly: DataFrame,
-    opened: Column,
+    calendar: Calendar,
     keys: Sequence[str],
     window: int = 3,
     factor: int = 2,
@@ -71,16 +76,15 @@ def surges(
     """(keys, month, actual, forecast) where demand is over ``factor`` times its moving average.
 
     A frame over month numbers reads the sparse ``monthly_units`` as if the gaps held zeros. The
-    first ``window`` months from the day the shop ``opened`` have no forecast.
+    first ``window`` months of the calendar have no forecast.
     """
-    number = F.months_between("month", month_of(opened)).cast("int")
-    before = Window.partitionBy(*keys).orderBy("number").rangeBetween(-window, -1)
-    units, expected = F.col("units"), F.col("expected")
+    before = over(keys, f"step RANGE BETWEEN {window} PRECEDING AND 1 PRECEDING")
     return (
-        monthly.withColumn("number", number)
-        .withColumn("expected", F.coalesce(F.sum(units).over(before), F.lit(0)))
-        .where((F.col("number") >= window) & (units >= min_units) & (units * window > expected * factor))
-        .select(*keys, "month", units.alias("actual"), (expected / window).alias("forecast"))
+        monthly.selectExpr("*", f"{calendar.step_of('month')} AS step")
+        .selectExpr("*", f"coalesce(sum(units) {before}, 0) AS earlier")
+        .where(f"step >= {window} AND units >= {min_units}")
+        .where(f"units * {window} > earlier * {factor}")
+        .selectExpr(*keys, "month", "units AS actual", f"earlier / {window} AS forecast")
     )
 
 
@@ -89,20 +93,15 @@ def net_demand(lines: DataFrame, return_items: DataFrame) -> DataFrame:
 
     ``lines`` has one row per ``line_id``. Exchanges do not lower demand.
     """
-    refunds = (
-        once_per_id(return_items.where(F.col("action") == REFUND), "order_item_id", "quantity")
-        .groupBy(F.col("order_item_id").alias("line_id"))
-        .agg(F.sum("quantity").alias("refunded"))
-    )
-    refunded = F.coalesce(F.sum("refunded"), F.lit(0))
-    return (
-        lines.join(refunds, "line_id", "left")
-        .groupBy("product_id", month_of("placed_at").alias("month"))
-        .agg(
-            F.sum("quantity").alias("units"),
-            refunded.cast(QUANTITY_SUM).alias("refunded_units"),
-            (F.sum("quantity") - refunded).cast(QUANTITY_SUM).alias("net_units"),
-        )
+    returns = once_per_id(return_items.where(f"action = '{REFUND}'"), "order_item_id", "quantity")
+    refunds = aggregate(returns, ["order_item_id AS line_id"], refunded="sum(quantity)")
+    refunded = "coalesce(sum(refunded), 0)"
+    return aggregate(
+        lines.join(refunds, "line_id", "left"),
+        ["product_id", f"{month_of('placed_at')} AS month"],
+        units="sum(quantity)",
+        refunded_units=f"CAST({refunded} AS {QUANTITY_SUM})",
+        net_units=f"CAST(sum(quantity) - {refunded} AS {QUANTITY_SUM})",
     )
 
 
@@ -118,24 +117,22 @@ def stock_cover(
     ``recent_lines`` covers ``window`` months. Stock is ``short`` below one month of demand and in
     ``excess`` above ``excess_months``; the comparisons multiply instead of dividing, to be exact.
     """
-    sold = recent_lines.groupBy("product_id").agg(F.sum("units").alias("units"))
-    units = F.coalesce("units", F.lit(0))
-    on_hand = F.coalesce("on_hand", F.lit(0)).cast(QUANTITY_SUM)
-    state = (
-        F.when(on_hand * window < units, "short")
-        .when(on_hand * window > units * excess_months, "excess")
-        .otherwise("ok")
-    )
+    state = f"""CASE
+        WHEN on_hand * {window} < units THEN 'short'
+        WHEN on_hand * {window} > units * {excess_months} THEN 'excess'
+        ELSE 'ok'
+    END"""
     return (
         products.where("is_active")
-        .select(F.col("id").alias("product_id"))
-        .join(sold, "product_id", "left")
+        .selectExpr("id AS product_id")
+        .join(aggregate(recent_lines, ["product_id"], units="sum(units)"), "product_id", "left")
         .join(stock, "product_id", "left")
-        .select(
+        .fillna(0)
+        .selectExpr(
             "product_id",
-            (units / window).alias("forecast"),
-            on_hand.alias("on_hand"),
-            F.when(units > 0, ratio(on_hand * window, units)).alias("months_of_cover"),
-            state.alias("state"),
+            f"units / {window} AS forecast",
+            "on_hand",
+            f"IF(units > 0, {ratio(f'on_hand * {window}', 'units')}, NULL) AS months_of_cover",
+            f"{state} AS state",
         )
     )

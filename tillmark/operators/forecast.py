@@ -2,64 +2,35 @@
 
 Every forecast walks forward on actuals: it sees all earlier months, test months included, and never
 its own or another forecast. Errors that are compared stay in whole numbers, scaled by the window,
-so that ties are real ties.
+so that ties are real ties. A series has one row per calendar month however much it sells, so no
+window here grows with the data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import date, timedelta
-from math import lcm
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.dates import shift_month
 from tillmark.functions.numbers import ratio
+from tillmark.functions.windows import over
+from tillmark.operators.calendars import Calendar, Holdout
+from tillmark.plans.grouping import aggregate
 
 WINDOW = 3
 
 
-@dataclass(frozen=True)
-class Holdout:
-    """The months kept aside for testing, from the first day of the first."""
+def earlier_actual(months: int, keys: Sequence[str]) -> str:
+    """SQL for the actual of so many months before; null while the series is shorter than that."""
+    return f"lag(actual, {months}) {over(keys, 'month')}"
 
-    first: date = date(2026, 1, 1)
-    length: int = 3
 
-    @property
-    def months(self) -> list[date]:
-        return [shift_month(self.first, step) for step in range(self.length)]
-
-    @property
-    def last(self) -> date:
-        return self.months[-1]
-
-    @property
-    def last_day(self) -> date:
-        return shift_month(self.first, self.length) - timedelta(1)
-
-    @property
-    def train_end(self) -> date:
-        return self.first - timedelta(1)
-
-    def months_before(self, months: int) -> date:
-        return shift_month(self.first, -months)
-
-
-HOLDOUT = Holdout()
-
-
-def in_order(keys: Sequence[str]) -> WindowSpec:
-    """Each series from its first month to its last."""
-    return Window.partitionBy(*keys).orderBy("month")
-
-
-def preceding_sum(months: int, keys: Sequence[str]) -> Column:
-    """Summed actuals of so many preceding months; null while the series is shorter than that."""
-    complete = F.lag("actual", months).over(in_order(keys)).isNotNull()
-    return F.when(complete, F.sum("actual").over(in_order(keys).rowsBetween(-months, -1)))
+def preceding_sum(months: int, keys: Sequence[str]) -> str:
+    """SQL for the summed actuals of so many preceding months; null if there are fewer."""
+    total = f"sum(actual) {over(keys, 'month', preceding=months)}"
+    return f"IF({earlier_actual(months, keys)} IS NULL, NULL, {total})"
 
 
 def label_split(series: DataFrame, train_end: date, test_periods: Sequence[date]) -> DataFrame:
@@ -77,12 +48,12 @@ def moving_average_backtest(
     keys: Sequence[str] = (),
 ) -> DataFrame:
     """All months with their ``split``; test months also get ``forecast`` and ``abs_error``."""
-    forecast = F.when(F.col("split") == "test", preceding_sum(window, keys) / window)
+    forecast = f"IF(split = 'test', {preceding_sum(window, keys)} / {window}, NULL) AS forecast"
+    error = "abs(actual - forecast) AS abs_error"
     return (
         label_split(series, train_end, test_periods)
-        .withColumn("forecast", forecast)
-        .withColumn("abs_error", F.abs(F.col("actual") - F.col("forecast")))
-        .select(*keys, "month", "actual", "forecast", "abs_error", "split")
+        .selectExpr("*", forecast)
+        .selectExpr(*keys, "month", "actual", "forecast", error, "split")
     )
 
 
@@ -94,15 +65,13 @@ def forecast_score(
     The forecasts are summed first and then made whole, halves to even. A test month without a
     forecast makes the first two figures null, unless ``skip_missing`` leaves that month out.
     """
-    scorable = F.lit(skip_missing) | (F.count("forecast") == F.count("*"))
-    return (
-        backtest.where(F.col("split") == "test")
-        .groupBy(*keys)
-        .agg(
-            F.when(scorable, F.avg(F.abs(F.col("actual") - F.col("forecast")))).alias("mae"),
-            F.when(scorable, F.bround(F.sum("forecast")).cast("bigint")).alias("forecast_total"),
-            F.sum("actual").alias("actual_total"),
-        )
+    scorable = f"{skip_missing} OR count(forecast) = count(*)"
+    return aggregate(
+        backtest.where("split = 'test'"),
+        keys,
+        mae=f"IF({scorable}, avg(abs(actual - forecast)), NULL)",
+        forecast_total=f"IF({scorable}, bigint(bround(sum(forecast))), NULL)",
+        actual_total="sum(actual)",
     )
 
 
@@ -117,36 +86,30 @@ def select_window(
 
     Ties go to the shorter window. Its test error comes beside that of the standard window.
     """
-    tried = sorted({*windows, WINDOW})
-    scale = lcm(*tried)
-    errors = series.withColumns(
-        {
-            f"error_{months}": F.abs(
-                F.col("actual") * scale - preceding_sum(months, keys) * (scale // months)
-            )
-            for months in tried
-        }
-    )
-    in_test = F.col("month") >= holdout.first
+    errors = [
+        f"abs(actual * {months} - {preceding_sum(months, keys)}) AS error_{months}"
+        for months in {*windows, WINDOW}
+    ]
+    in_test = f"month >= DATE'{holdout.first}'"
 
-    def mae(months: int, chosen: Column) -> Column:
-        error = F.when(chosen, F.col(f"error_{months}"))
-        return ratio(F.sum(error), F.count(error) * scale)
+    def mae(months: int, condition: str) -> str:
+        error = f"IF({condition}, error_{months}, NULL)"
+        return ratio(f"sum({error})", f"count({error}) * {months}")
 
-    outcomes = [
-        F.struct(
-            mae(months, ~in_test).alias("train_mae"),
-            F.lit(months).alias("window_months"),
-            mae(months, in_test).alias("test_mae"),
-        )
+    outcomes = ", ".join(
+        f"struct({mae(months, f'NOT {in_test}')} AS train_mae, {months} AS window_months, "
+        f"{mae(months, in_test)} AS test_mae)"
         for months in windows
-    ]
-    return (
-        errors.where(F.col("month") >= holdout.months_before(train_months))
-        .groupBy(*keys)
-        .agg(F.array_min(F.array(*outcomes)).alias("best"), mae(WINDOW, in_test).alias("baseline_mae"))
-        .select(*keys, "best.window_months", "best.train_mae", "best.test_mae", "baseline_mae")
     )
+    since = holdout.months_before(train_months)
+    scores = aggregate(
+        series.selectExpr("*", *errors).where(f"month >= DATE'{since}'"),
+        keys,
+        best=f"array_min(array({outcomes}))",
+        baseline_mae=mae(WINDOW, in_test),
+    )
+    chosen = "best.window_months", "best.train_mae", "best.test_mae"
+    return scores.select(*keys, *chosen, "baseline_mae")
 
 
 def compare_baselines(series: DataFrame, keys: Sequence[str], pool_by: str) -> DataFrame:
@@ -154,31 +117,28 @@ def compare_baselines(series: DataFrame, keys: Sequence[str], pool_by: str) -> D
 
     Errors are taken per series and month before pooling, over all months with a year of history.
     """
-    actual = F.col("actual")
     scaled_forecasts = {
         "moving_average": preceding_sum(WINDOW, keys),
-        "last_month": F.lag(actual, 1).over(in_order(keys)) * WINDOW,
-        "last_year": F.lag(actual, 12).over(in_order(keys)) * WINDOW,
+        "last_month": f"{earlier_actual(1, keys)} * {WINDOW}",
+        "last_year": f"{earlier_actual(12, keys)} * {WINDOW}",
     }
-    errors = series.withColumns(
-        {method: forecast - actual * WINDOW for method, forecast in scaled_forecasts.items()}
-    )
-    scores = [
-        F.struct(
-            F.lit(method).alias("method"),
-            F.count("*").alias("forecast_count"),
-            ratio(F.sum(F.abs(method)), F.count("*") * WINDOW).alias("mae"),
-            ratio(F.sum(method), F.count("*") * WINDOW).alias("bias"),
-            ratio(F.sum(F.abs(method)), F.sum(actual) * WINDOW).alias("wape"),
-        )
-        for method in scaled_forecasts
-    ]
-    return (
-        errors.where(F.col("last_year").isNotNull())
-        .groupBy(pool_by)
-        .agg(F.array(*scores).alias("scores"))
-        .select(pool_by, F.inline("scores"))
+    errors = [f"{scaled} - actual * {WINDOW} AS {name}" for name, scaled in scaled_forecasts.items()]
+
+    def score(method: str) -> str:
+        return f"""struct(
+            '{method}' AS method,
+            count(*) AS forecast_count,
+            {ratio(f"sum(abs({method}))", f"count(*) * {WINDOW}")} AS mae,
+            {ratio(f"sum({method})", f"count(*) * {WINDOW}")} AS bias,
+            {ratio(f"sum(abs({method}))", f"sum(actual) * {WINDOW}")} AS wape
+        )"""
+
+    pooled = aggregate(
+        series.selectExpr("*", *errors).where("last_year IS NOT NULL"),
+        [pool_by],
+        scores=f"array({', '.join(map(score, scaled_forecasts))})",
     )
+    return pooled.selectExpr(pool_by, "inline(scores)")
 
 
 def error_bands(
@@ -189,54 +149,74 @@ def error_bands(
     The bounds add the ``tail``-th smallest and the ``tail``-th largest training error to the
     forecast, and are never negative.
     """
-    scaled = series.withColumn("expected", preceding_sum(WINDOW, keys))
-    in_test = F.col("month") >= holdout.first
-    demand = F.col("actual") * WINDOW
-    summary = scaled.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.when(~in_test, demand - F.col("expected")))).alias("errors"),
-        F.collect_list(F.when(in_test, F.struct("month", "actual", "expected"))).alias("test"),
-    )
-    lower, upper = (
-        F.greatest(F.col("expected") + F.element_at("errors", position), F.lit(0))
-        for position in (tail, -tail)
-    )
-    return summary.select(*keys, "errors", F.inline("test")).select(
-        *keys,
-        "month",
-        "actual",
-        (F.col("expected") / WINDOW).alias("forecast"),
-        (lower / WINDOW).alias("lower_bound"),
-        (upper / WINDOW).alias("upper_bound"),
-        demand.between(lower, upper).alias("covered"),
+    in_test = f"month >= DATE'{holdout.first}'"
+    past_errors = f"collect_list(IF({in_test}, NULL, actual * {WINDOW} - expected)) {over(keys)}"
+    return (
+        series.selectExpr("*", f"{preceding_sum(WINDOW, keys)} AS expected")
+        .selectExpr("*", f"{past_errors} AS errors")
+        .where(in_test)
+        .selectExpr(
+            "*",
+            f"greatest(expected + element_at(sort_array(errors), {tail}), 0) AS lower",
+            f"greatest(expected + element_at(sort_array(errors), {-tail}), 0) AS upper",
+        )
+        .selectExpr(
+            *keys,
+            "month",
+            "actual",
+            f"expected / {WINDOW} AS forecast",
+            f"lower / {WINDOW} AS lower_bound",
+            f"upper / {WINDOW} AS upper_bound",
+            f"actual * {WINDOW} BETWEEN lower AND upper AS covered",
+        )
     )
 
 
 def trend_smoothing(
-    series: DataFrame, holdout: Holdout, keys: Sequence[str], alpha: float = 0.3, beta: float = 0.1
+    lines: DataFrame,
+    opened: date,
+    holdout: Holdout,
+    keys: Sequence[str],
+    alpha: float = 0.3,
+    beta: float = 0.1,
 ) -> DataFrame:
     """Test forecasts by Holt's linear method, which follows rising demand better than a mean.
 
-    Level and trend depend on their own past values, which a window cannot express, so each series
-    is folded as an array. Its length is that of the calendar, whatever the sales volume.
+    Smoothing starts in the month of ``opened``, with that month's demand as the level. The method
+    is linear in demand, so each forecast is a weighted sum of the lines before it, with the same
+    weights for every series. That takes one aggregate, and no series is ever laid out or sorted.
+    Only series with a line before the test months appear.
     """
-
-    def state(level: Column, trend: Column, made: Column) -> Column:
-        return F.struct(level.alias("level"), trend.alias("trend"), made.alias("made"))
-
-    def advance(old: Column, point: Column) -> Column:
-        prediction = old["level"] + old["trend"]
-        level = alpha * point["actual"] + (1 - alpha) * prediction
-        trend = beta * (level - old["level"]) + (1 - beta) * old["trend"]
-        result = point.withField("forecast", F.greatest(prediction, F.lit(0.0)))
-        made = F.when(point["month"] >= holdout.first, F.array_append(old["made"], result))
-        return state(level, trend, made.otherwise(old["made"]))
-
-    points = F.col("points")
-    nothing = F.array().cast("array<struct<month: date, actual: bigint, forecast: double>>")
-    start = state(points[0]["actual"].cast("double"), F.lit(0.0), nothing)
-    folded = F.aggregate(F.slice(points, 2, F.size(points)), start, advance)
-    return (
-        series.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("month", "actual"))).alias("points"))
-        .select(*keys, F.inline(folded["made"]))
+    calendar = Calendar.months(opened, holdout.last)
+
+    def echoes(level: float, trend: float) -> list[float]:
+        """The predictions that follow from a state when no further demand arrives."""
+        predictions = []
+        for _ in range(calendar.length):
+            predictions.append(level + trend)
+            surprise = -predictions[-1]
+            level, trend = predictions[-1] + alpha * surprise, trend + alpha * beta * surprise
+        return predictions
+
+    of_first_month, of_later_month = echoes(1.0, 0.0), echoes(alpha, alpha * beta)
+
+    def outcome(month: date) -> str:
+        target = Calendar.months(opened, month).length - 1
+        weights = [
+            f"{(of_later_month if step else of_first_month)[target - step - 1]!r}D"
+            for step in range(target)
+        ]
+        return f"""struct(
+            DATE'{month}' AS month,
+            sum(IF(step = {target}, units, 0)) AS actual,
+            greatest(sum(units * get(array({", ".join([*weights, "0D"])}), step)), 0) AS forecast
+        )"""
+
+    forecasts = aggregate(
+        lines.selectExpr("*", f"{calendar.step_of('placed_at')} AS step"),
+        keys,
+        first_sold="date(min(placed_at))",
+        outcomes=f"array({', '.join(map(outcome, holdout.months))})",
     )
+    known = forecasts.where(f"first_sold < DATE'{holdout.first}'")
+    return known.selectExpr(*keys, "inline(outcomes)")

@@ -4,13 +4,20 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.numbers import MONEY_SUM
+from tillmark.functions.numbers import money_sum
 from tillmark.operators.lines import with_category_name
+from tillmark.plans.grouping import aggregate
+from tillmark.plans.joins import counts_by, splittable
 from tillmark.plans.scratch import materialize
 
+# A graph that has been contracted to this many links is finished by one task.
+LINKS_TO_FINISH = 100_000
+
 # The edges of one node that a single task follows in a step of a random walk.
 EDGES_PER_SLICE = 100_000
 
@@ -20,101 +27,102 @@ def category_ancestors(categories: DataFrame) -> DataFrame:
 
     Every pass doubles the height reached, and a cycle simply stops adding pairs.
     """
-    own = categories.select(F.col("id").alias("category_id"), F.col("id").alias("ancestor"))
-    parents = categories.select(
-        F.col("id").alias("category_id"), F.col("parent_category_id").alias("ancestor")
-    ).join(own.select("ancestor"), "ancestor", "left_semi")
-    pairs, known = materialize(own.unionByName(parents).distinct()), None
-    while (found := pairs.count()) != known:
-        further = pairs.toDF("category_id", "via").join(pairs.toDF("via", "ancestor"), "via")
-        pairs, known = materialize(further.drop("via").distinct()), found
-    return pairs
+    nearest = categories.selectExpr(
+        "id AS category_id", "explode(array_distinct(array(id, parent_category_id))) AS ancestor"
+    )
+    pairs = nearest.join(categories.selectExpr("id AS ancestor"), "ancestor", "left_semi")
+    known = None
+    while True:
+        upward = pairs.selectExpr("category_id", "ancestor AS via")
+        onward = pairs.selectExpr("category_id AS via", "ancestor")
+        pairs = materialize(upward.join(onward, "via").drop("via").distinct())
+        known, previous = pairs.count(), known
+        if known == previous:
+            return pairs
 
 
 def tree_sales(lines: DataFrame, categories: DataFrame) -> DataFrame:
     """Units, revenue and exact distinct buyers of every category together with all below it."""
     ancestors = category_ancestors(categories)
-    bought = lines.groupBy("category_id", "customer_id").agg(
-        F.sum("units").alias("units"), F.sum(F.col("line_total") * F.col("copies")).alias("revenue")
-    )
-    sold = (
-        bought.join(ancestors, "category_id")
-        .groupBy(F.col("ancestor").alias("category_id"))
-        .agg(
-            F.sum("units").alias("units"),
-            F.sum("revenue").alias("revenue"),
-            F.count_distinct("customer_id").alias("buyers"),
-        )
+    bought = aggregate(
+        lines,
+        ["category_id", "customer_id"],
+        units="sum(units)",
+        revenue=money_sum("line_total * copies"),
     )
-    subtrees = ancestors.groupBy(F.col("ancestor").alias("category_id")).agg(
-        F.count("*").alias("subtree_size")
-    )
-    zero = F.lit(0)
-    return (
-        with_category_name(subtrees, categories)
-        .join(sold, "category_id", "left")
-        .select(
-            "category_id",
-            "category_name",
-            "subtree_size",
-            F.coalesce("units", zero).alias("units"),
-            F.coalesce("revenue", zero).cast(MONEY_SUM).alias("revenue"),
-            F.coalesce("buyers", zero).alias("buyers"),
-        )
+    sold = aggregate(
+        bought.join(ancestors, "category_id"),
+        ["ancestor AS category_id"],
+        units="sum(units)",
+        revenue=money_sum("revenue"),
+        buyers="count(DISTINCT customer_id)",
     )
+    subtrees = aggregate(ancestors, ["ancestor AS category_id"], subtree_size="count(*)")
+    return with_category_name(subtrees, categories).join(sold, "category_id", "left").fillna(0)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for the ends of ``links``, which holds (node, other) in both directions.
 
     This is randomized contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
-    member of its neighborhood that hashes lowest, until no link is left. The graph shrinks by a
-    constant factor per pass however long its chains are. A component is named after any one node.
+    member of its neighborhood that hashes lowest. The graph shrinks by a constant factor per pass
+    however long its chains are, until what is left is too small to be worth another shuffle. A
+    component is named after any one of its nodes.
     """
     merges = []
     for attempt in count():
-        def ticket(node: str, seed: int = attempt) -> Column:
-            return F.xxhash64(node, F.lit(seed))
-
-        lowest = F.when(F.min(ticket("other")) < ticket("node"), F.min_by("other", ticket("other")))
-        merge = materialize(links.groupBy("node").agg(F.coalesce(lowest, "node").alias("component")))
-        merges.append(merge)
+        own, other = (f"xxhash64({end}, {attempt})" for end in ("node", "other"))
+        lowest = f"IF(min({other}) < {own}, min_by(other, {other}), node)"
+        merges.append(materialize(aggregate(links, ["node"], component=lowest)))
         links = materialize(
-            links.join(merge, "node")
-            .join(merge.toDF("other", "other_component"), "other")
-            .where(F.col("component") != F.col("other_component"))
-            .select(F.col("component").alias("node"), F.col("other_component").alias("other"))
+            links.join(merges[-1], "node")
+            .join(merges[-1].toDF("other", "other_component"), "other")
+            .where("component != other_component")
+            .selectExpr("component AS node", "other_component AS other")
             .distinct()
         )
-        if links.isEmpty():
+        if links.count() <= LINKS_TO_FINISH:
             break
 
-    components = merges.pop()
+    components = links.groupBy().applyInArrow(_label_remainder, "node bigint, component bigint")
     for merge in reversed(merges):
-        components = merge.join(components.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        onward = merge.join(components.toDF("component", "final"), "component", "left")
+        components = onward.selectExpr("node", "coalesce(final, component) AS component")
     return components
 
 
+def _label_remainder(links: pa.Table) -> pa.Table:
+    """Hook each label under the lowest one linked to it, and shorten the chains, until all agree."""
+    ends = np.stack([links["node"].to_numpy(), links["other"].to_numpy()])
+    nodes = np.unique(ends)
+    one, other = np.searchsorted(nodes, ends)
+    label = np.arange(len(nodes))
+    while (label[one] != label[other]).any():
+        np.minimum.at(label, label[one], label[other])
+        while (label != label[label]).any():
+            label = label[label]
+    return pa.table({"node": nodes, "component": nodes[label]})
+
+
 def affinity_groups(items: DataFrame, neighbors: DataFrame) -> DataFrame:
     """(product_id, group_id, group_size, link_count) for every ``product_id`` in ``items``.
 
     Two products are linked if each is among the other's neighbors. A group holds all that links
     connect, and is named after its lowest id.
     """
-    chosen = materialize(neighbors.select(F.col("item").alias("node"), F.col("neighbor").alias("other")))
-    links = chosen.join(chosen.toDF("other", "node"), ["node", "other"], "left_semi")
-    members = materialize(connected_components(links).join(links.groupBy("node").count(), "node"))
-    groups = materialize(
-        members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("size"))
+    both_ways = "inline(array((item AS node, neighbor AS other), (neighbor AS node, item AS other)))"
+    choices = aggregate(neighbors.selectExpr(both_ways), ["node", "other"], votes="count(*)")
+    links = materialize(choices.where("votes = 2").drop("votes"))
+    members = materialize(
+        connected_components(links).join(counts_by(links, "node", "link_count"), "node")
     )
-    linked = members.join(groups, "component").withColumnRenamed("node", "product_id")
-    return items.join(linked, "product_id", "left").select(
+    groups = aggregate(members, ["component"], group_id="min(node)", group_size="count(*)")
+    linked = members.join(splittable(groups, "component"), "component")
+    return items.join(linked, F.expr("product_id = node"), "left").selectExpr(
         "product_id",
-        F.coalesce("group_id", "product_id").alias("group_id"),
-        F.coalesce("size", F.lit(1)).alias("group_size"),
-        F.coalesce("count", F.lit(0)).cast("int").alias("link_count"),
+        "coalesce(group_id, product_id) AS group_id",
+        "coalesce(group_size, 1) AS group_size",
+        "int(coalesce(link_count, 0)) AS link_count",
     )
 
 
@@ -129,34 +137,27 @@ def random_walk(
     The edges of a best seller or of a giant customer are cut into slices that join on their own.
     All steps form one plan, so the edges are shuffled once per direction and only scores move.
     """
-    ends = ("product_id", "customer_id")
-
-    def slices(end: str) -> Column:
-        return F.ceil(F.col(f"{end}_degree") / EDGES_PER_SLICE)
-
-    edges = purchases.select(*ends)
-    for end, other in (ends, ends[::-1]):
-        degrees = materialize(purchases.groupBy(end).agg(F.count("*").alias(f"{end}_degree")))
-        edges = edges.join(degrees, end).withColumn(f"{end}_slice", F.pmod(F.xxhash64(other), slices(end)))
-    edges = materialize(edges)
-
-    def hand_over(scores: DataFrame, giver: str, taker: str, kept: float) -> DataFrame:
-        shares = scores.select(
-            giver,
-            F.explode(F.sequence(F.lit(0), slices(giver) - 1)).alias(f"{giver}_slice"),
-            (F.col("score") * kept / F.col(f"{giver}_degree")).alias("score"),
+    edges = materialize(
+        purchases.join(counts_by(purchases, "product_id", "product_id_degree"), "product_id").join(
+            counts_by(purchases, "customer_id", "customer_id_degree"), "customer_id"
         )
-        return shares.join(edges, [giver, f"{giver}_slice"]).select(taker, f"{taker}_degree", "score")
-
-    def total(received: DataFrame) -> DataFrame:
-        return received.groupBy(*received.columns[:2]).agg(F.sum("score").alias("score"))
-
-    home = materialize(
-        edges.where(F.col("product_id") == target).select("product_id", "product_id_degree").distinct()
     )
-    scores = home.withColumn("score", F.lit(1.0))
+    is_target = "false" if target is None else f"product_id = {target}"
+
+    def hand_over(scores: DataFrame, giver: str, taker: str, new_score: str) -> DataFrame:
+        last_slice = f"{giver}_degree DIV {EDGES_PER_SLICE}"
+        shares = scores.selectExpr(
+            giver, f"explode(sequence(0, {last_slice})) AS slice", f"score / {giver}_degree AS share"
+        )
+        sliced = edges.selectExpr("*", f"pmod(xxhash64({taker}), {last_slice} + 1) AS slice")
+        received = sliced.join(shares, [giver, "slice"])
+        return aggregate(received, [taker, f"{taker}_degree"], score=new_score)
+
+    # The target's buyers always hand something back, so it always has a row to restart in.
+    with_restart = f"{1 - restart!r}D * sum(share) + IF({is_target}, {restart!r}D, 0)"
+    home = edges.where(is_target).select("product_id", "product_id_degree").distinct()
+    scores = home.selectExpr("*", "1D AS score")
     for _ in range(steps):
-        with_buyers = total(hand_over(scores, "product_id", "customer_id", 1.0))
-        arriving = hand_over(with_buyers, "customer_id", "product_id", 1 - restart)
-        scores = total(arriving.unionByName(home.withColumn("score", F.lit(restart))))
-    return scores.where(F.col("score") > 0).select("product_id", "score")
+        with_buyers = hand_over(scores, "product_id", "customer_id", "sum(share)")
+        scores = hand_over(with_buyers, "customer_id", "product_id", with_restart)
+    return scores.where("score > 0").select("product_id", "score")

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.operators.overlap import ascending_overlaps
+from tillmark.plans.joins import having_keys
 from tillmark.plans.ranking import top_k
+from tillmark.plans.scratch import materialize
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
@@ -21,10 +23,10 @@ def accepted_versions(stored: DataFrame, feed: DataFrame) -> DataFrame:
     A stale or repeated delivery is never among them, so a feed can be replayed in any order.
     """
     offered = latest_versions(feed.select(*stored.columns))
-    version = F.struct("updated_at", "feed_id")
-    held = stored.join(offered, "id", "left_semi").select("id", version.alias("held"))
-    is_newer = F.col("held").isNull() | (version > F.col("held"))
-    return offered.join(held, "id", "left").where(is_newer).select(*stored.columns)
+    version = "struct(updated_at, feed_id)"
+    held = stored.join(offered, "id", "left_semi").selectExpr("id", f"{version} AS held")
+    newer = offered.join(held, "id", "left").where(f"held IS NULL OR {version} > held")
+    return newer.select(*stored.columns)
 
 
 def add_amounts(stored: DataFrame, increments: DataFrame, key: list[str], amount: str) -> DataFrame:
@@ -40,12 +42,13 @@ def shared_gains(known: DataFrame, fresh: DataFrame) -> DataFrame:
     A pair gains a basket if its item is fresh there, or else its neighbor is. Each case gets its
     own copy of the basket, so one product counts both and no known pair is counted again.
     """
-
-    def case(edges: DataFrame, number: int, end: str) -> DataFrame:
-        copy = F.struct("basket", F.lit(number).alias("case"))
-        return edges.select(copy.alias("basket"), F.col("item").alias(end))
-
-    beside = known.join(fresh.select("basket").distinct(), "basket", "left_semi")
-    items = case(fresh, 1, "item").unionByName(case(beside, 2, "item"))
-    neighbors = case(fresh.unionByName(beside), 1, "neighbor").unionByName(case(fresh, 2, "neighbor"))
+    touched = materialize(
+        having_keys(known, fresh, "basket")
+        .selectExpr("*", "false AS is_fresh")
+        .unionByName(fresh.selectExpr("*", "true AS is_fresh"))
+    )
+    items = touched.selectExpr("struct(basket, is_fresh AS of_fresh_items) AS basket", "item")
+    neighbors = touched.selectExpr(
+        "*", "explode(IF(is_fresh, array(true, false), array(true))) AS of_fresh_items"
+    ).selectExpr("struct(basket, of_fresh_items) AS basket", "item AS neighbor")
     return ascending_overlaps(items, neighbors)

@@ -7,7 +7,7 @@ differs from the header's are skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions import value_forms as forms
@@ -19,164 +19,180 @@ from tillmark.functions.csv_fields import (
     table_name,
     unquote,
 )
-from tillmark.functions.text import quote_identifier, strip
+from tillmark.functions.text import double_quoted, strip
+from tillmark.operators.records import CsvExport
 from tillmark.operators.sketches import distinct_sketch
-from tillmark.sources.csv_export import CsvExport
+from tillmark.plans.grouping import aggregate
+from tillmark.plans.joins import splittable
 
 COLUMN_KEY = ["file_path", "position"]
 
-MAX_DECIMAL_DIGITS = 38
+# The position under which the records with a wrong field count are counted.
+RAGGED = 0
+
+# What is assumed of a column that has no value.
+UNSEEN = {"sql_type": forms.TEXT, "nullable": True}
 
 
 def _headed(files: DataFrame) -> DataFrame:
-    return files.where(is_csv(F.col("file_path")) & F.col("header").isNotNull())
+    return files.where(f"{is_csv('file_path')} AND header IS NOT NULL")
 
 
-def _fields(frame: DataFrame, text: str) -> DataFrame:
-    """One row per ``field`` of a text column, with its ``position`` from 1."""
-    others = [column for column in frame.columns if column != text]
-    fields = frame.select(*others, F.posexplode(split_record(F.col(text))).alias("at", "field"))
-    return fields.select(*others, (F.col("at") + 1).alias("position"), "field")
+def header_widths(files: DataFrame) -> DataFrame:
+    """(file_path, width) of the CSV files that have a header."""
+    return _headed(files).selectExpr("file_path", f"{field_count('header')} AS width")
 
 
 def header_columns(files: DataFrame) -> DataFrame:
     """(file_path, position, column_name) of the CSV files that have a header."""
-    fields = _fields(_headed(files), "header")
-    return fields.select(*COLUMN_KEY, unquote(F.col("field")).alias("column_name"))
+    return (
+        _headed(files)
+        .selectExpr("file_path", f"posexplode({split_record('header')}) AS (at, field)")
+        .selectExpr("file_path", "at + 1 AS position", f"{unquote('field')} AS column_name")
+    )
 
 
-def cells(export: CsvExport) -> DataFrame:
-    """(file_path, position, record_id, value): unquoted and stripped, so a blank is empty."""
-    widths = _headed(export.files).select("file_path", field_count(F.col("header")).alias("width"))
-    kept = export.records.join(widths, "file_path").where(field_count(F.col("body")) == F.col("width"))
-    value = strip(unquote(F.col("field"))).alias("value")
-    return _fields(kept, "body").select(*COLUMN_KEY, "record_id", value)
+def cells(records: DataFrame, widths: DataFrame) -> DataFrame:
+    """(file_path, position, record_id, field, value) for the files in ``widths``.
+
+    ``field`` is as written; ``value`` is unquoted and stripped, so a blank is empty. A record of
+    another width than its file's gives one row of nulls at position ``RAGGED``.
+    """
+    return (
+        splittable(records.join(widths, "file_path"), "file_path")
+        .selectExpr("*", f"{split_record('body')} AS fields")
+        .selectExpr("*", "posexplode_outer(IF(size(fields) = width, fields, NULL)) AS (at, field)")
+        .selectExpr(
+            "file_path",
+            f"coalesce(at + 1, {RAGGED}) AS position",
+            "record_id",
+            "field",
+            f"{strip(unquote('field'))} AS value",
+        )
+    )
 
 
-def _for_every_column(export: CsvExport, figures: DataFrame) -> DataFrame:
-    """Per-column figures, with a row of nulls for the columns of files without records."""
-    return header_columns(export.files).join(figures, COLUMN_KEY, "left")
+def for_every_column(files: DataFrame, figures: DataFrame) -> DataFrame:
+    """Per-column figures with the ``column_name``; all null for a file without records."""
+    return header_columns(files).join(figures, COLUMN_KEY, "left")
 
 
 def file_audit(export: CsvExport) -> DataFrame:
     """Whether each file is read, and how many records are narrower or wider than its header."""
-    widths = export.records.groupBy("file_path", field_count(F.col("body")).alias("width")).count()
-    state = (
-        F.when(~is_csv(F.col("file_path")), "ignored")
-        .when(F.col("header").isNull(), "empty")
-        .otherwise("read")
+    shapes = ["file_path", f"{field_count('body')} AS width"]
+    widths = aggregate(export.records, shapes, records="count(*)")
+    state = f"IF({is_csv('file_path')}, IF(header IS NULL, 'empty', 'read'), 'ignored')"
+    files = export.files.selectExpr("*", f"{state} AS state").selectExpr(
+        "file_path", "state", f"IF(state = 'read', {field_count('header')}, NULL) AS expected"
     )
-    files = export.files.select(
-        "file_path",
-        state.alias("state"),
-        F.when(state == "read", field_count(F.col("header"))).alias("column_count"),
-    )
-    surplus = F.col("width") - F.col("column_count")
 
-    def records_with(condition: Column) -> Column:
-        found = F.sum(F.when(condition, F.col("count")).otherwise(0))
-        return F.when(F.col("state") == "read", found)
-
-    return (
-        files.join(widths, "file_path", "left")
-        .groupBy("file_path", "state")
-        .agg(
-            F.coalesce(F.sum("count"), F.lit(0)).alias("record_count"),
-            F.first("column_count").alias("column_count"),
-            records_with(surplus < 0).alias("short_count"),
-            records_with(surplus > 0).alias("long_count"),
-            records_with(surplus == 0).alias("kept_count"),
-        )
+    def records_with(condition: str) -> str:
+        return f"IF(state = 'read', sum(IF({condition}, records, 0)), NULL)"
+
+    return aggregate(
+        files.join(widths, "file_path", "left"),
+        ["file_path", "state"],
+        record_count="coalesce(sum(records), 0)",
+        column_count="first(expected)",
+        short_count=records_with("width < expected"),
+        long_count=records_with("width > expected"),
+        kept_count=records_with("width = expected"),
     )
 
 
-def _cell_forms(export: CsvExport) -> DataFrame:
-    return cells(export).withColumn("bits", forms.form_bits(F.col("value")))
-
+def column_evidence(records: DataFrame, widths: DataFrame) -> DataFrame:
+    """All that one pass can tell about each column, to infer its type or to check a declared one.
 
-def infer_column_types(export: CsvExport) -> DataFrame:
-    """(file_path, position, column_name, sql_type, nullable).
+    - ``sql_type``: the narrowest that every non-blank value fits, so one value can decide it.
+    - ``nullable``: whether a value is blank.
+    - ``forms``: the set of all types that fit, null without non-blank values.
+    - ``row_count``, ``blank_count`` and ``null_count``, the blanks that are unquoted and empty.
+    - ``integer_digits`` and ``fraction_digits``: what a decimal needs to hold the numbers.
+    - ``text_since``: the record that ruled out the last type other than TEXT.
 
-    The type is the narrowest that every non-blank value fits, so one value can decide it. A blank
-    makes a column nullable, and a column without values is nullable TEXT.
+    Every figure merges across records in any order, so ``records`` may be a stream. Spark computes
+    only the figures that are selected.
     """
-    seen = (
-        _cell_forms(export)
-        .groupBy(*COLUMN_KEY)
-        .agg(F.bit_and("bits").alias("bits"), F.bool_or(F.col("bits").isNull()).alias("blanks"))
+    values = (
+        cells(records, widths)
+        .selectExpr("*", f"{forms.form_bits('value')} AS bits")
+        .selectExpr("*", f"IF({forms.has_form('bits', 'NUMERIC')}, value, NULL) AS number")
     )
-    return _for_every_column(export, seen).select(
-        *COLUMN_KEY,
-        "column_name",
-        forms.narrowest_type(F.col("bits")).alias("sql_type"),
-        F.coalesce("blanks", F.lit(True)).alias("nullable"),
+    first_misfits = ", ".join(
+        f"min(IF(NOT {forms.has_form('bits', form)}, record_id, NULL))" for form in forms.FORM_BITS
+    )
+    return aggregate(
+        values,
+        COLUMN_KEY,
+        sql_type=f"{forms.narrowest_type('bit_and(bits)')}",
+        nullable="bool_or(value = '')",
+        forms="bit_and(bits)",
+        row_count="count(*)",
+        blank_count="count_if(value = '')",
+        null_count="count_if(field = '')",
+        integer_digits=f"max({forms.integer_digits('number')})",
+        fraction_digits=f"max({forms.fraction_digits('number')})",
+        text_since=f"IF(bit_and(bits) = 0, greatest({first_misfits}), NULL)",
     )
 
 
-def track_column_types(export: CsvExport) -> DataFrame:
-    """(file_path, position, sql_type, nullable, text_since) of the columns that have records.
-
-    ``text_since`` is the record that ruled out the last type other than TEXT. Only the first
-    record against each type is kept, so the records may be a stream, arriving in any order.
-    """
-    bits = F.col("bits")
-    against = [F.min(F.when(~forms.has_form(bits, form), F.col("record_id"))) for form in forms.FORM_BITS]
-    return (
-        _cell_forms(export)
-        .groupBy(*COLUMN_KEY)
-        .agg(
-            forms.narrowest_type(F.bit_and(bits)).alias("sql_type"),
-            F.bool_or(bits.isNull()).alias("nullable"),
-            F.when(F.bit_and(bits) == 0, F.greatest(*against)).alias("text_since"),
-        )
-    )
+def infer_column_types(export: CsvExport) -> DataFrame:
+    """(file_path, position, column_name, sql_type, nullable); without values, nullable TEXT."""
+    evidence = column_evidence(export.records, header_widths(export.files))
+    return for_every_column(export.files, evidence.select(*COLUMN_KEY, *UNSEEN)).fillna(UNSEEN)
 
 
 def create_table_statements(column_types: DataFrame) -> DataFrame:
     """(file_path, table_name, column_count, ddl): a CREATE TABLE per file, without keys."""
-    line = F.concat(
-        F.lit("    "),
-        quote_identifier("column_name"),
-        F.lit(" "),
+    line = F.format_string(
+        "    %s %s%s",
+        F.expr(double_quoted("column_name")),
         "sql_type",
-        F.when(F.col("nullable"), "").otherwise(" NOT NULL"),
+        F.expr("IF(nullable, '', ' NOT NULL')"),
     )
-    lines = F.sort_array(F.collect_list(F.struct("position", line.alias("line"))))["line"]
-    name = table_name(F.col("file_path"))
-    ddl = F.format_string("CREATE TABLE %s (\n%s\n);", quote_identifier(name), F.array_join(lines, ",\n"))
-    return column_types.groupBy("file_path").agg(
-        name.alias("table_name"), F.count("*").cast("int").alias("column_count"), ddl.alias("ddl")
+    lines = F.array_join(F.expr("sort_array(collect_list(struct(position, line))).line"), ",\n")
+    ddl = F.format_string("CREATE TABLE %s (\n%s\n);", F.expr(double_quoted("table_name")), lines)
+    return (
+        column_types.withColumns({"line": line, "table_name": F.expr(table_name("file_path"))})
+        .groupBy("file_path", "table_name")
+        .agg(F.expr("CAST(count(*) AS INT) AS column_count"), ddl.alias("ddl"))
     )
 
 
 def schema_drift(column_types: DataFrame, baseline_folder: str) -> DataFrame:
     """How each later file's columns differ from those of its namesake in ``baseline_folder``."""
-    named = column_types.withColumn("name", file_name(F.col("file_path")))
+    columns = column_types.selectExpr(
+        "file_path",
+        f"{file_name('file_path')} AS name",
+        "column_name",
+        "struct(position, sql_type, nullable) AS found",
+    )
     is_baseline = F.col("file_path").startswith(f"{baseline_folder}/")
-
-    def side(frame: DataFrame, age: str) -> DataFrame:
-        renamed = {"position": "position", "sql_type": "type", "nullable": "nullable"}
-        described = [F.col(old).alias(f"{age}_{new}") for old, new in renamed.items()]
-        return frame.select("file_path", "column_name", *described)
-
-    later = named.where(~is_baseline)
-    later_files = later.select("file_path", "name").distinct()
-    expected = named.where(is_baseline).drop("file_path").join(later_files, "name")
-    change = (
-        F.when(F.col("old_type").isNull(), "added")
-        .when(F.col("new_type").isNull(), "removed")
-        .when(F.col("old_type") != F.col("new_type"), "type")
-        .when(F.col("old_nullable") != F.col("new_nullable"), "nullability")
-        .when(F.col("old_position") != F.col("new_position"), "moved")
+    later = columns.where(~is_baseline)
+    expected = (
+        columns.where(is_baseline)
+        .selectExpr("name", "column_name", "found AS old")
+        .join(later.select("file_path", "name").distinct(), "name")
     )
+    change = """CASE
+        WHEN old IS NULL THEN 'added'
+        WHEN found IS NULL THEN 'removed'
+        WHEN old.sql_type != found.sql_type THEN 'type'
+        WHEN old.nullable != found.nullable THEN 'nullability'
+        WHEN old.position != found.position THEN 'moved'
+    END"""
     return (
-        side(expected, "old")
-        .join(side(later, "new"), ["file_path", "column_name"], "full")
-        .withColumn("change", change)
-        .where(F.col("change").isNotNull())
-        .select(
-            "file_path", "column_name", "change", "old_type", "new_type", "old_nullable", "new_nullable"
+        expected.join(later, ["file_path", "column_name"], "full")
+        .selectExpr(
+            "file_path",
+            "column_name",
+            f"{change} AS change",
+            "old.sql_type AS old_type",
+            "found.sql_type AS new_type",
+            "old.nullable AS old_nullable",
+            "found.nullable AS new_nullable",
         )
+        .where("change IS NOT NULL")
     )
 
 
@@ -185,77 +201,74 @@ def numeric_storage(export: CsvExport) -> DataFrame:
 
     Identifiers with leading zeros, and keys too long for a decimal, need to stay text.
     """
-    value = F.col("value")
     numbers = (
-        cells(export)
-        .where(value != "")
-        .withColumn("number", F.when(forms.is_plain_number(value), value))
+        cells(export.records, header_widths(export.files))
+        .selectExpr("*", f"IF({forms.is_plain_number('value')}, value, NULL) AS number")
+        .selectExpr("*", f"CAST({forms.integer_digits('number')} AS INT) AS digits")
     )
-    number = F.col("number")
-    is_whole = ~number.contains(".") & number.try_cast("bigint").isNotNull()
-    columns = numbers.groupBy(*COLUMN_KEY).agg(
-        F.bool_and(number.isNotNull()).alias("all_numbers"),
-        F.bool_and(is_whole).alias("all_whole"),
-        F.max(forms.integer_digits(number)).cast("int").alias("integer_digits"),
-        F.max(forms.fraction_digits(number)).cast("int").alias("fraction_digits"),
-        F.count_if(number.rlike("^[+-]?0[0-9]")).alias("leading_zero_count"),
-    )
-    too_long = F.col("integer_digits") + F.col("fraction_digits") > MAX_DECIMAL_DIGITS
-    storage = (
-        F.when((F.col("leading_zero_count") > 0) | too_long, "string")
-        .when(F.col("all_whole"), "bigint")
-        .otherwise("decimal")
+    is_whole = "digits <= 19 AND NOT contains(number, '.') AND isnotnull(try_cast(number AS LONG))"
+    columns = aggregate(
+        numbers,
+        COLUMN_KEY,
+        filled="count_if(value != '')",
+        numbers="count(number)",
+        whole_numbers=f"count_if({is_whole})",
+        integer_digits="max(digits)",
+        fraction_digits=f"CAST(max({forms.fraction_digits('number')}) AS INT)",
+        leading_zero_count="count_if(number RLIKE '^[+-]?0[0-9]')",
     )
+    storage = f"""CASE
+        WHEN leading_zero_count > 0 THEN 'string'
+        WHEN integer_digits + fraction_digits > {forms.MAX_DECIMAL_DIGITS} THEN 'string'
+        WHEN whole_numbers = numbers THEN 'bigint'
+        ELSE 'decimal'
+    END"""
     return (
-        header_columns(export.files)
-        .join(columns.where("all_numbers"), COLUMN_KEY)
-        .select(
+        for_every_column(export.files, columns)
+        .where("numbers > 0 AND numbers = filled")
+        .selectExpr(
             "file_path",
             "column_name",
             "integer_digits",
             "fraction_digits",
             "leading_zero_count",
-            storage.alias("storage"),
+            f"{storage} AS storage",
         )
     )
 
 
 def column_profile(export: CsvExport) -> DataFrame:
     """Blanks, exact distinct values, the longest and the most frequent value of every column."""
-    counts = cells(export).groupBy(*COLUMN_KEY, "value").count()
-    filled, count = F.col("value") != "", F.col("count")
-    top = F.min(F.when(filled, F.struct((-count).alias("lead"), "value")))
-    figures = counts.groupBy(*COLUMN_KEY).agg(
-        F.sum(count).alias("row_count"),
-        F.sum(F.when(~filled, count)).alias("blank_count"),
-        F.count_if(filled).alias("distinct_count"),
-        F.max(F.when(filled, F.length("value"))).alias("max_length"),
-        top["value"].alias("top_value"),
-        (-top["lead"]).alias("top_count"),
+    values = cells(export.records, header_widths(export.files))
+    top = "min(struct(-count AS lead, value)) FILTER (WHERE value != '')"
+    figures = aggregate(
+        values.groupBy(*COLUMN_KEY, "value").count(),
+        COLUMN_KEY,
+        row_count="sum(count)",
+        blank_count="sum(count) FILTER (WHERE value = '')",
+        distinct_count="count_if(value != '')",
+        max_length="nullif(max(length(value)), 0)",
+        top_value=f"({top}).value",
+        top_count=f"-({top}).lead",
     )
     counted = ["row_count", "blank_count", "distinct_count"]
-    return _for_every_column(export, figures).drop("position").fillna(0, counted)
+    return for_every_column(export.files, figures).drop("position").fillna(0, counted)
 
 
 def key_candidates(export: CsvExport, min_distinct_percent: int = 90) -> DataFrame:
     """Columns that look like keys: never blank, and nearly all values distinct by estimate."""
-    value = F.col("value")
-    figures = (
-        cells(export)
-        .groupBy(*COLUMN_KEY)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(value == "").alias("blank_count"),
-            F.hll_sketch_estimate(distinct_sketch(F.when(value != "", value))).alias(
-                "distinct_estimate"
-            ),
-        )
+    filled = "nullif(value, '')"
+    figures = aggregate(
+        cells(export.records, header_widths(export.files)),
+        COLUMN_KEY,
+        row_count="count(*)",
+        blank_count="count_if(value = '')",
+        distinct_estimate=f"hll_sketch_estimate({distinct_sketch(filled)})",
     )
-    rows = F.col("row_count")
-    nearly_unique = F.col("distinct_estimate") * 100 >= rows * min_distinct_percent
+    nearly_unique = f"distinct_estimate * 100 >= row_count * {min_distinct_percent}"
     return (
-        _for_every_column(export, figures)
+        for_every_column(export.files, figures)
         .drop("position")
         .fillna(0)
-        .withColumn("likely_key", (rows > 0) & (F.col("blank_count") == 0) & nearly_unique)
+        .selectExpr("*", f"row_count > 0 AND blank_count = 0 AND {nearly_unique} AS likely_key")
     )

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import month_of
-from tillmark.plans.lookup import restrict
+from tillmark.functions.numbers import QUANTITY_SUM
+from tillmark.plans.grouping import aggregate
+from tillmark.plans.joins import having_few_keys, having_keys, splittable
 
 
 def catalog(
@@ -21,11 +23,9 @@ def catalog(
 
     Joining the small tables first leaves a single catalog join for the lines.
     """
-    entries = variants.select(F.col("id").alias("product_variant_id"), "product_id")
+    entries = variants.selectExpr("id AS product_variant_id", "product_id")
     if products is not None:
-        listed = products.select(
-            F.col("id").alias("product_id"), F.col("name").alias("product_name"), "category_id"
-        )
+        listed = products.selectExpr("id AS product_id", "name AS product_name", "category_id")
         entries = entries.join(listed, "product_id")
     if categories is not None:
         entries = with_category_name(entries, categories)
@@ -33,11 +33,9 @@ def catalog(
 
 
 def with_category_name(frame: DataFrame, categories: DataFrame) -> DataFrame:
-    """The rows whose ``category_id`` is listed, with its ``category_name``."""
-    names = categories.select(
-        F.col("id").alias("category_id"), F.col("name").alias("category_name")
-    )
-    return frame.join(names, "category_id")
+    """The rows whose ``category_id`` is listed; that column and ``category_name`` come first."""
+    names = categories.selectExpr("id AS category_id", "name AS category_name")
+    return names.join(frame, "category_id")
 
 
 def order_lines(
@@ -49,14 +47,13 @@ def order_lines(
     are counted before the join instead of multiplying rows in it: ``copies`` is a line's weight,
     and ``units`` its weighted quantity.
     """
-    heads = orders.groupBy(F.col("id").alias("order_id"), *order_columns).agg(
-        F.count("*").alias("copies")
-    )
+    heads = aggregate(orders, ["id AS order_id", *order_columns], copies="count(*)")
     return (
         items.withColumnRenamed("id", "line_id")
+        .join(splittable(heads, "order_id"), "order_id")
+        .transform(splittable, "order_id")
         .join(entries, "product_variant_id")
-        .join(heads, "order_id")
-        .withColumn("units", F.col("quantity") * F.col("copies"))
+        .selectExpr("*", "quantity * copies AS units")
     )
 
 
@@ -69,17 +66,15 @@ def sales_lines(
 ) -> DataFrame:
     """One flat row per combination of a line and its order row, repeats spelled out."""
     entries = catalog(variants, products, categories)
-    heads = orders.select(
-        F.col("id").alias("order_id"), "customer_id", "channel", "status", "placed_at"
-    )
+    heads = orders.selectExpr("id AS order_id", "customer_id", "channel", "status", "placed_at")
     described = ("product_id", "product_name", "category_id", "category_name")
     return (
-        items.join(entries, "product_variant_id")
-        .join(heads, "order_id")
-        .select(
-            F.col("id").alias("line_id"),
+        items.join(heads, "order_id")
+        .join(entries, "product_variant_id")
+        .selectExpr(
+            "id AS line_id",
             *heads.columns,
-            month_of("placed_at").alias("month"),
+            f"{month_of('placed_at')} AS month",
             "product_variant_id",
             *[column for column in described if column in entries.columns],
             "quantity",
@@ -92,7 +87,7 @@ def resolve_product(products: DataFrame, name: str, match: str = "first") -> Dat
     """The ``product_id`` of the products named exactly so: ``"all"``, or the ``"first"`` by id."""
     if match not in ("first", "all"):
         raise ValueError(f"match must be 'first' or 'all', not {match!r}")
-    ids = products.where(F.col("name") == name).select(F.col("id").alias("product_id"))
+    ids = products.where(F.col("name") == name).selectExpr("id AS product_id")
     return ids if match == "all" else ids.orderBy("product_id").limit(1)
 
 
@@ -105,16 +100,16 @@ def filter_products(frame: DataFrame, product_ids: Sequence[int] | DataFrame) ->
 
 def items_of(items: DataFrame, entries: DataFrame) -> DataFrame:
     """The lines of a few catalog entries, picked in the file scan where possible."""
-    return restrict(items, "product_variant_id", entries)
+    return having_few_keys(items, entries, "product_variant_id")
+
+
+def orders_of(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The orders of some stored lines. While those are few, no other order is shuffled."""
+    return having_keys(orders, items.selectExpr("order_id AS id"), "id")
 
 
 def stock_on_hand(stock_levels: DataFrame, variants: DataFrame) -> DataFrame:
     """(product_id, on_hand): stock summed over all variants and locations."""
-    per_variant = stock_levels.groupBy("product_variant_id").agg(
-        F.sum("quantity_on_hand").alias("on_hand")
-    )
-    return (
-        per_variant.join(catalog(variants), "product_variant_id")
-        .groupBy("product_id")
-        .agg(F.sum("on_hand").cast(per_variant.schema["on_hand"].dataType).alias("on_hand"))
-    )
+    stock = stock_levels.join(catalog(variants), "product_variant_id")
+    on_hand = f"CAST(sum(quantity_on_hand) AS {QUANTITY_SUM})"
+    return aggregate(stock, ["product_id"], on_hand=on_hand)

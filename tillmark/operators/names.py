@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.plans.grouping import aggregate
+
 
 def duplicate_names(products: DataFrame) -> DataFrame:
     """(name, id_count, min_id) for every name that several products have, compared exactly."""
-    names = products.groupBy("name").agg(F.count("*").alias("id_count"), F.min("id").alias("min_id"))
-    return names.where(F.col("id_count") > 1)
+    names = aggregate(products, ["name"], id_count="count(*)", min_id="min(id)")
+    return names.where("id_count > 1")
 
 
 def near_duplicate_names(products: DataFrame) -> DataFrame:
@@ -20,37 +22,25 @@ def near_duplicate_names(products: DataFrame) -> DataFrame:
     by an insertion when one is the rest of the other. Every match of these joins is a result, so
     the work follows the size of the answer.
     """
-    names = (
-        products.groupBy("name")
-        .agg(F.min("id").alias("id"))
-        .select(F.lower(F.trim("name")).alias("plain"), F.struct("name", "id").alias("entry"))
-    )
-    plain, at = F.col("plain"), F.col("at")
-    rest = F.xxhash64(F.overlay(plain, F.lit(""), at, 1))
-    shortened = names.where(plain != "").withColumn(
-        "at", F.explode(F.sequence(F.lit(1), F.length(plain)))
+    # The gap at position 0 leaves the whole name.
+    offered = (
+        aggregate(products, ["name"], id="min(id)")
+        .selectExpr("lower(trim(name)) AS plain", "struct(name, id) AS entry")
+        .selectExpr("*", "explode(sequence(0, length(plain))) AS gap")
+        .selectExpr("*", "xxhash64(left(plain, gap - 1) || substr(plain, gap + 1)) AS rest")
     )
-
-    # Position 0 stands for "the other name is exactly this text".
-    whole = names.select("*", F.lit(0).alias("at"), F.xxhash64(plain).alias("rest"))
-    gapped = shortened.withColumn("rest", rest)
-    offered = whole.unionByName(gapped)
-    sought = offered.unionByName(gapped.withColumn("at", F.lit(0)))
-
-    first, second = F.least("a.entry", "b.entry"), F.greatest("a.entry", "b.entry")
+    sought = offered.withColumn("gap", F.expr("explode(array_distinct(array(gap, 0)))"))
     return (
         sought.alias("a")
-        .join(offered.alias("b"), ["at", "rest"])
-        .where(F.when(at == 0, F.col("a.entry") != F.col("b.entry")).otherwise(
-            F.col("a.plain") < F.col("b.plain")
-        ))
-        .select(
-            first["name"].alias("name_a"),
-            second["name"].alias("name_b"),
-            F.levenshtein("a.plain", "b.plain", 1).alias("distance"),
-            first["id"].alias("id_a"),
-            second["id"].alias("id_b"),
+        .join(offered.alias("b"), ["gap", "rest"])
+        .where("IF(gap = 0, a.entry != b.entry, a.plain < b.plain)")
+        .selectExpr(
+            "least(a.entry, b.entry).name AS name_a",
+            "greatest(a.entry, b.entry).name AS name_b",
+            "levenshtein(a.plain, b.plain, 1) AS distance",
+            "least(a.entry, b.entry).id AS id_a",
+            "greatest(a.entry, b.entry).id AS id_b",
         )
-        .where(F.col("distance") >= 0)
+        .where("distance >= 0")
         .distinct()
     )

@@ -5,118 +5,171 @@ baskets to themselves would shuffle one row for every pair in every basket. Here
 into *lanes* instead. A lane receives the baskets of its items as compact arrays, counts their
 neighbors with NumPy, and hands back only the pairs that the caller wants.
 
-The work of each item is measured first, and the number of lanes follows from it, so a lane's memory
-does not grow with the data. An item too busy for one lane is counted in parts by several, and a
-basket too wide for one array travels in slices. No basket or item is ever left out.
+The work is measured first, and the number of lanes follows from it, so a lane's memory does not
+grow with the data. An item too busy for one lane is counted in parts by several, and a basket too
+wide for one array is cut into tiles. No basket or item is ever left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.plans.grouping import aggregate
+from tillmark.plans.joins import counts_by
+from tillmark.plans.parallel import core_count, shuffle_width
 from tillmark.plans.scratch import materialize
 
-# The (item, neighbor) meetings that a lane counts; each takes some tens of bytes while it does.
-LANE_WORK = 4_000_000
+# The (item, neighbor) meetings that a lane counts; each takes about 100 bytes while it does.
+LANE_WORK = 2_000_000
 
-# The neighbors that travel in one array.
-SLICE_WIDTH = 50_000
+# The items, and the neighbors, of a basket that travel in one array.
+TILE_WIDTH = 10_000
 
 Pairs = dict[str, np.ndarray]
 Sieve = Callable[[Pairs], np.ndarray]
 
 
-def overlaps(items: DataFrame, neighbors: DataFrame, sieve: Sieve | None = None) -> DataFrame:
+class Workload(NamedTuple):
+    """The size of a product: all ``meetings``, the neighbor ``entries``, the ``widest`` basket."""
+
+    meetings: float
+    entries: int
+    widest: int
+
+
+def measure(items: DataFrame, neighbors: DataFrame | None = None) -> Workload:
+    """The work of ``overlaps``; without ``neighbors``, that of ``items`` with themselves."""
+    figures = "sum(double(items) * neighbors)", "sum(neighbors)", "max(greatest(items, neighbors))"
+    (totals,) = _basket_shapes(items, neighbors).selectExpr(*figures).collect()
+    return Workload(*(total or 0 for total in totals))
+
+
+def overlaps(
+    items: DataFrame, neighbors: DataFrame, sieve: Sieve | None = None, load: Workload | None = None
+) -> DataFrame:
     """One row per item and neighbor that meet in a basket, with the number ``shared``.
 
     ``items`` has distinct (basket, item) rows and ``neighbors`` distinct (basket, neighbor) rows.
     Further columns must be whole numbers that depend only on the item, or only on the neighbor;
-    they are carried into the result.
+    they are carried into the result. A known upper bound on the ``load`` saves measuring it.
 
     ``sieve`` gets all pairs of some items as arrays by column name, sorted by item and neighbor,
     and returns the mask or indices of those worth keeping. It only saves work: items counted in
     parts bypass it, so the caller still applies its condition to the result.
     """
-    widths = materialize(neighbors.groupBy("basket").agg(F.count("*").alias("width")))
-    work = items.join(widths, "basket").groupBy("item").agg(
-        F.sum("width").alias("work"), F.max("width").alias("width")
-    )
-    is_busy = F.col("work") > LANE_WORK
-    calm_work, busy_work, widest = work.agg(
-        F.sum(F.when(~is_busy, F.col("work"))), F.sum(F.when(is_busy, F.col("work"))), F.max("width")
-    ).first()
-
+    load = load or measure(items, neighbors)
     columns = _payload(items, "item"), _payload(neighbors, "neighbor")
-    if (widest or 0) > SLICE_WIDTH:
-        cut = F.pmod(F.xxhash64("neighbor"), F.ceil(F.col("width") / SLICE_WIDTH)).alias("slice")
-        slices = _pack(neighbors.join(widths, "basket"), columns[1], cut)
-    else:
-        slices = _pack(neighbors, columns[1])
-    if not busy_work:
-        return _multiply(items, slices, columns, F.xxhash64("item"), calm_work, sieve)
+    if load.widest > TILE_WIDTH:
+        items, neighbors = _tiled(items, neighbors)
 
-    busy = materialize(
-        work.where(is_busy).select("item", F.ceil(F.col("work") / LANE_WORK).alias("parts"))
-    )
-    calm = items.join(busy, "item", "left_anti")
-    part = F.xxhash64("item", F.pmod(F.xxhash64("basket"), F.col("parts")))
-    in_parts = _multiply(items.join(busy, "item"), slices, columns, part, busy_work, None)
-    return _multiply(calm, slices, columns, F.xxhash64("item"), calm_work, sieve).unionByName(
-        in_parts.groupBy(*columns[0], *columns[1]).agg(F.sum("shared").alias("shared"))
-    )
+    # No item meets more neighbors than there are entries.
+    busy, busy_work = _busy_items(items, neighbors) if load.entries > LANE_WORK else (None, 0)
+    calm = items.join(busy, "item", "left_anti") if busy_work else items
+    pairs = _multiply(calm, neighbors, columns, "xxhash64(item)", load.meetings - busy_work, sieve)
+    if not busy_work:
+        return pairs
+    by_part = "xxhash64(item, pmod(xxhash64(basket), parts))"
+    in_parts = _multiply(items.join(busy, "item"), neighbors, columns, by_part, busy_work, None)
+    return pairs.unionByName(aggregate(in_parts, [*columns[0], *columns[1]], shared="sum(shared)"))
 
 
-def ascending_overlaps(items: DataFrame, neighbors: DataFrame) -> DataFrame:
+def ascending_overlaps(
+    items: DataFrame, neighbors: DataFrame, load: Workload | None = None
+) -> DataFrame:
     """The ``overlaps`` whose item is below their neighbor."""
 
-    def ascending(pairs: Pairs | DataFrame):
+    def ascending(pairs: Pairs) -> np.ndarray:
         return pairs["item"] < pairs["neighbor"]
 
-    pairs = overlaps(items, neighbors, ascending)
-    return pairs.where(ascending(pairs))
+    return overlaps(items, neighbors, ascending, load).where("item < neighbor")
 
 
 def _payload(edges: DataFrame, identity: str) -> list[str]:
     return [identity, *[column for column in edges.columns if column not in ("basket", identity)]]
 
 
-def _pack(edges: DataFrame, columns: Sequence[str], *subgroup: Column | str) -> DataFrame:
-    """One row per basket and subgroup, with one flat array per column."""
-    entry = F.struct(*[F.col(column).cast("bigint").alias(column) for column in columns])
-    packed = edges.groupBy("basket", *subgroup).agg(F.collect_list(entry).alias("entries"))
-    return packed.withColumns({column: F.col("entries")[column] for column in columns}).drop("entries")
+def _basket_shapes(items: DataFrame, neighbors: DataFrame | None) -> DataFrame:
+    """(basket, items, neighbors): how many of each a basket holds."""
+    if neighbors is None:
+        return aggregate(items, ["basket"], items="count(*)", neighbors="count(*)")
+    ends = items.selectExpr("basket", "true AS own").union(neighbors.selectExpr("basket", "false"))
+    return aggregate(ends, ["basket"], items="count_if(own)", neighbors="count_if(NOT own)")
+
+
+def _tiled(items: DataFrame, neighbors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut baskets into a grid, so that each item and neighbor meet in exactly one tile."""
+    grids = materialize(
+        _basket_shapes(items, neighbors)
+        .where(f"greatest(items, neighbors) > {TILE_WIDTH}")
+        .selectExpr(
+            "basket",
+            f"items DIV {TILE_WIDTH} + 1 AS item_bands",
+            f"neighbors DIV {TILE_WIDTH} + 1 AS neighbor_bands",
+        )
+    )
+
+    def cut(edges: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            edges.join(grids, "basket", "left")
+            .selectExpr(
+                "*",
+                f"pmod(xxhash64({own}, 'band'), coalesce({own}_bands, 1)) AS {own}_band",
+                f"explode(sequence(0L, coalesce({other}_bands, 1) - 1)) AS {other}_band",
+            )
+            .withColumn("basket", F.struct("basket", "item_band", "neighbor_band"))
+            .select(*edges.columns)
+        )
+
+    return cut(items, "item", "neighbor"), cut(neighbors, "neighbor", "item")
+
+
+def _busy_items(items: DataFrame, neighbors: DataFrame) -> tuple[DataFrame, float]:
+    """(item, parts) for the items that need several lanes, and their meetings in all."""
+    met = items.join(counts_by(neighbors, "basket", "width"), "basket")
+    busy = materialize(aggregate(met, ["item"], work="sum(width)").where(f"work > {LANE_WORK}"))
+    ((work,),) = busy.selectExpr("coalesce(sum(double(work)), 0)").collect()
+    return busy.selectExpr("item", f"ceil(work / {LANE_WORK}) AS parts"), work
+
+
+def _pack(edges: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per group, with one flat array per column."""
+    entry = ", ".join(f"bigint({column}) AS {column}" for column in columns)
+    packed = aggregate(edges, keys, entries=f"collect_list(struct({entry}))")
+    return packed.selectExpr(*keys, *[f"entries.{column} AS {column}" for column in columns])
 
 
 def _multiply(
     items: DataFrame,
-    slices: DataFrame,
+    neighbors: DataFrame,
     columns: tuple[list[str], list[str]],
-    dealer: Column,
-    work: int | None,
+    dealer: str,
+    work: float,
     sieve: Sieve | None,
 ) -> DataFrame:
     spark = items.sparkSession
     item_columns, neighbor_columns = columns
-    cores = spark.sparkContext.defaultParallelism
-    needed = max(cores, ceil((work or 0) / LANE_WORK))
-    tasks = min(needed, max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    needed = max(core_count(spark), ceil(work / LANE_WORK))
+    tasks = min(needed, shuffle_width(spark))
     lanes = tasks * ceil(needed / tasks)
 
     def count(lane: pa.Table) -> pa.Table:
         return _count_lane(lane, item_columns, neighbor_columns, sieve)
 
-    dealt = items.withColumn("lane", F.pmod(dealer, F.lit(lanes)).cast("int"))
-    result = ", ".join(f"{column} bigint" for column in (*item_columns, *neighbor_columns, "shared"))
+    # Baskets are of bounded width here, and one partitioning serves both packings and the join.
+    dealt = items.selectExpr("*", f"int(pmod({dealer}, {lanes})) AS lane")
+    own = _pack(dealt.repartition(tasks, "basket"), ["basket", "lane"], item_columns)
+    others = _pack(neighbors.repartition(tasks, "basket"), ["basket"], neighbor_columns)
+    result = ", ".join(f"{name} bigint" for name in (*item_columns, *neighbor_columns, "shared"))
     return (
-        _pack(dealt, item_columns, "lane")
-        .join(slices, "basket")
-        .select("lane", *item_columns, *neighbor_columns)
+        own.join(others.hint("merge"), "basket")
+        .drop("basket")
         .repartitionById(tasks, "lane")
         .groupBy("lane")
         .applyInArrow(count, result)
@@ -124,29 +177,31 @@ def _multiply(
 
 
 def _unpack(lane: pa.Table, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray, Pairs]:
-    """Entries per row, a dense code for each entry, and the columns' values by code."""
+    """Entries per row, a code for each entry that sorts as its id, and the columns by code."""
     arrays = [lane[column].combine_chunks() for column in columns]
-    values = [array.flatten().to_numpy() for array in arrays]
-    _, first, codes = np.unique(values[0], return_index=True, return_inverse=True)
-    by_code = {column: value[first] for column, value in zip(columns, values)}
+    ids = arrays[0].flatten().dictionary_encode()
+    codes = np.argsort(np.argsort(ids.dictionary.to_numpy()))[ids.indices.to_numpy()]
+    example = np.empty(len(ids.dictionary), np.int64)
+    example[codes] = np.arange(len(codes))
+    by_code = {name: array.flatten().to_numpy()[example] for name, array in zip(columns, arrays)}
     return arrays[0].value_lengths().to_numpy().astype(np.int64), codes, by_code
 
 
 def _count_lane(
-    lane: pa.Table, item_columns: Sequence[str], neighbor_columns: Sequence[str], sieve: Sieve | None
+    lane: pa.Table, item_columns: list[str], neighbor_columns: list[str], sieve: Sieve | None
 ) -> pa.Table:
     items_per_row, item_codes, items = _unpack(lane, item_columns)
     row_widths, neighbor_codes, neighbors = _unpack(lane, neighbor_columns)
-    stride = len(neighbors["neighbor"])
+    shift = len(neighbors["neighbor"]).bit_length()
 
     # Every item entry visits the stretch of neighbor entries that belongs to its row.
     widths = np.repeat(row_widths, items_per_row)
     stretch_ends = np.repeat(np.cumsum(row_widths), items_per_row)
     visited = np.arange(widths.sum()) + np.repeat(stretch_ends - np.cumsum(widths), widths)
-    meetings = np.repeat(item_codes * stride, widths) + neighbor_codes[visited]
+    meetings = np.repeat(item_codes << shift, widths) | neighbor_codes[visited]
     cells, shared = np.unique(meetings, return_counts=True)
 
-    rows, columns = np.divmod(cells, stride)
+    rows, columns = cells >> shift, cells & ((1 << shift) - 1)
     pairs = {
         **{name: values[rows] for name, values in items.items()},
         **{name: values[columns] for name, values in neighbors.items()},

@@ -4,33 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
 from tillmark.functions.dates import month_of
-from tillmark.functions.numbers import MONEY_SUM, ratio
-from tillmark.functions.text import is_blank, named
+from tillmark.functions.numbers import money_sum, ratio
+from tillmark.functions.text import identifier, is_blank, text_literal
+from tillmark.functions.windows import over
+from tillmark.plans.grouping import aggregate
+from tillmark.plans.joins import splittable
+from tillmark.plans.literal import literal_rows
 from tillmark.plans.parallel import union_all
 from tillmark.plans.ranking import running_sum
-from tillmark.plans.scratch import materialize
-from tillmark.sources.literal import literal_rows
 
 ALL_PERIODS = "all"
 
 
-def _coverage(ts: str) -> list[Column]:
-    return [F.count("*").alias("row_count"), F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts")]
+def _coverage(ts: str) -> dict[str, str]:
+    return {"first_ts": f"min({ts})", "last_ts": f"max({ts})"}
 
 
-def _summary(value: str) -> list[Column]:
-    mean = ratio(F.sum(value), F.count(value))
-    return [F.min(value).alias("min_value"), F.max(value).alias("max_value"), mean.alias("avg_value")]
+def _summary(value: str) -> dict[str, str]:
+    mean = ratio(f"sum({value})", f"count({value})")
+    return {"min_value": f"min({value})", "max_value": f"max({value})", "avg_value": mean}
 
 
 def time_coverage(frame: DataFrame, ts: str = "created_at") -> DataFrame:
     """(row_count, first_ts, last_ts)."""
-    return frame.agg(*_coverage(ts))
+    return aggregate(frame, [], row_count="count(*)", **_coverage(ts))
 
 
 def column_count(frame: DataFrame) -> DataFrame:
@@ -40,114 +42,107 @@ def column_count(frame: DataFrame) -> DataFrame:
 
 def value_summary(frame: DataFrame, value: str = "total") -> DataFrame:
     """(min_value, max_value, avg_value) of a measure, nulls aside."""
-    return frame.agg(*_summary(value))
+    return aggregate(frame, [], **_summary(value))
 
 
 def table_profile(frame: DataFrame, ts: str = "created_at", value: str = "total") -> DataFrame:
     """Size, time span and value range in one row and one scan."""
-    row_count, *span = _coverage(ts)
-    width = F.lit(len(frame.columns)).alias("column_count")
-    return frame.agg(row_count, width, *span, *_summary(value))
+    size = {"row_count": "count(*)", "column_count": str(len(frame.columns))}
+    return aggregate(frame, [], **size, **_coverage(ts), **_summary(value))
 
 
 def value_counts(frame: DataFrame, column: str = "status") -> DataFrame:
     """(value, row_count, rank) for a column of codes; rank 1 is the most frequent."""
-    counts = frame.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("row_count"))
-    largest_first = Window.orderBy(F.desc("row_count"), "value")
-    return counts.withColumn("rank", F.row_number().over(largest_first))
+    counts = aggregate(frame, [f"{column} AS value"], row_count="count(*)")
+    return counts.selectExpr("*", "row_number() OVER (ORDER BY row_count DESC, value) AS rank")
 
 
-def periods_of(month: Column) -> Column:
-    """Generate the two report periods that a month belongs to: ``yyyy-MM`` and ``all``."""
-    return F.explode(F.array(F.date_format(month, "yyyy-MM"), F.lit(ALL_PERIODS)))
+def in_both_periods(month: str) -> str:
+    """SQL that generates a row for its own month, and one with a null month for all months."""
+    return f"explode(array({month}, NULL))"
+
+
+def period_label(month: str) -> str:
+    """SQL for the name of a period from ``in_both_periods``: ``yyyy-MM`` or ``all``."""
+    return f"coalesce(left(string({month}), 7), '{ALL_PERIODS}')"
 
 
 def value_shares(
     frame: DataFrame, column: str = "status", amount: str = "total", ts: str = "placed_at"
 ) -> DataFrame:
     """Each code's share of the rows and of an amount, per month and over all months."""
-    monthly = frame.groupBy(month_of(ts).alias("month"), column).agg(
-        F.count("*").alias("row_count"), F.sum(amount).alias("revenue")
+    monthly = aggregate(
+        frame, [f"{month_of(ts)} AS month", column], row_count="count(*)", revenue=f"sum({amount})"
     )
-    totals = (
-        monthly.withColumn("period", periods_of(F.col("month")))
-        .groupBy("period", column)
-        .agg(F.sum("row_count").alias("row_count"), F.sum("revenue").alias("revenue"))
+    totals = aggregate(
+        monthly.selectExpr("*", f"{in_both_periods('month')} AS period"),
+        ["period", column],
+        row_count="sum(row_count)",
+        revenue=money_sum("revenue"),
     )
-    period = Window.partitionBy("period")
-    return totals.select(
-        "period",
+    period = over(["period"])
+    return totals.selectExpr(
+        f"{period_label('period')} AS period",
         column,
         "row_count",
-        ratio(F.col("row_count"), F.sum("row_count").over(period)).alias("share"),
-        F.col("revenue").cast(MONEY_SUM),
-        ratio(F.col("revenue"), F.sum("revenue").over(period)).alias("revenue_share"),
+        f"{ratio('row_count', f'sum(row_count) {period}')} AS share",
+        "revenue",
+        f"{ratio('revenue', f'sum(revenue) {period}')} AS revenue_share",
     )
 
 
 def null_profile(frame: DataFrame) -> DataFrame:
     """(column_name, row_count, null_count, null_share, blank_count) for every column."""
 
-    def counts(field) -> Column:
-        column = named(field.name)
-        blank = is_blank(column) if isinstance(field.dataType, StringType) else F.lit(False)
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(column)).alias("null_count"),
-            ratio(F.count("*") - F.count(column), F.count("*")).alias("null_share"),
-            F.count_if(blank).alias("blank_count"),
-        )
+    def counts(field: StructField) -> str:
+        column = identifier(field.name)
+        nulls = f"count(*) - count({column})"
+        is_text = isinstance(field.dataType, StringType)
+        return f"""struct(
+            {text_literal(field.name)} AS column_name,
+            count(*) AS row_count,
+            {nulls} AS null_count,
+            {ratio(nulls, "count(*)")} AS null_share,
+            {f"count_if({is_blank(column)})" if is_text else "0L"} AS blank_count
+        )"""
 
-    columns = frame.agg(F.array(*map(counts, frame.schema.fields)).alias("columns"))
-    return columns.select(F.inline("columns"))
+    columns = aggregate(frame, [], columns=f"array({', '.join(map(counts, frame.schema))})")
+    return columns.selectExpr("inline(columns)")
 
 
-def load_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
+def load_audit(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """(table_name, row_count) of any number of tables, counted in one stage."""
-    spark = next(iter(tables.values())).sparkSession
-    zeros = literal_rows(spark, [(name, 0) for name in tables], "table_name string, rows int")
+    zeros = literal_rows(spark, [(name, 0) for name in tables], "table_name string, weight int")
     ones = (
-        table.select(F.lit(name).alias("table_name"), F.lit(1).alias("rows"))
+        table.selectExpr(f"{text_literal(name)} AS table_name", "1 AS weight")
         for name, table in tables.items()
     )
-    return union_all([zeros, *ones]).groupBy("table_name").agg(F.sum("rows").alias("row_count"))
+    return aggregate(union_all([zeros, *ones]), ["table_name"], row_count="sum(weight)")
 
 
-def exact_percentiles(
-    counts: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]
+def total_distribution(
+    orders: DataFrame, key: str, percents: Sequence[int] = (25, 50, 75, 99), fence: int = 3
 ) -> DataFrame:
-    """Nearest-rank percentiles ``p<percent>`` per group, from (keys, value, rows) counts."""
-    sizes = counts.groupBy(*keys).agg(F.sum("rows").alias("size"))
-    reached = running_sum(counts, "reached", F.col("rows"), [value], keys).join(sizes, list(keys))
-    return reached.groupBy(*keys).agg(
-        *[
-            F.min(F.when(F.col("reached") * 100 >= F.col("size") * percent, F.col(value))).alias(
-                f"p{percent}"
-            )
-            for percent in percents
-        ]
-    )
-
-
-def total_distribution(orders: DataFrame, key: str, fence: int = 3) -> DataFrame:
-    """Exact spread of order totals per ``key``, with the orders far above the upper quartile.
+    """Exact nearest-rank percentiles of order totals per ``key``, and the orders far above them.
 
-    An outlier lies more than ``fence`` interquartile ranges above it.
+    An outlier lies more than ``fence`` interquartile ranges above the upper quartile. Totals are
+    counted per value and ranked in ranges, so even a single group is shared by all tasks.
     """
-    counts = materialize(orders.groupBy(key, "total").agg(F.count("*").alias("rows")))
-    percentiles = exact_percentiles(counts, [key], "total", (25, 50, 75, 99))
-    is_outlier = F.col("total") > F.col("p75") + fence * (F.col("p75") - F.col("p25"))
-    outliers = F.when(is_outlier, F.col("rows")).otherwise(0)
-    return (
-        counts.join(percentiles, key)
-        .groupBy(key)
-        .agg(
-            F.sum("rows").alias("order_count"),
-            F.min("total").alias("min_total"),
-            *[F.first(name).alias(name) for name in percentiles.columns if name != key],
-            F.max("total").alias("max_total"),
-            F.sum(outliers).alias("outlier_count"),
-            F.sum(outliers * F.col("total")).cast(MONEY_SUM).alias("outlier_revenue"),
-        )
+    counts = aggregate(orders, [key, "total"], orders="count(*)")
+    ranked = running_sum(counts, "reached", F.col("orders"), ["total"], [key])
+    percentiles = {
+        f"p{percent}": f"min(IF(reached * 100 >= reached_total * {percent}, total, NULL))"
+        for percent in sorted({25, 75, *percents})
+    }
+    marks = splittable(aggregate(ranked, [key], **percentiles), key)
+    outliers = f"IF(total > p75 + {fence} * (p75 - p25), orders, 0)"
+    return aggregate(
+        splittable(ranked.join(marks, key), key),
+        [key],
+        order_count="sum(orders)",
+        min_total="min(total)",
+        **{name: f"first({name})" for name in percentiles},
+        max_total="max(total)",
+        outlier_count=f"sum({outliers})",
+        outlier_revenue=money_sum(f"{outliers} * total"),
     )

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillmark.functions.numbers import MONEY_SUM
+from tillmark.functions.numbers import MONEY_SUM, money_sum
+from tillmark.plans.grouping import aggregate
+from tillmark.plans.joins import splittable
+from tillmark.plans.literal import literal_rows
 from tillmark.plans.parallel import union_all
-from tillmark.sources.literal import literal_rows
 
 PAID = "paid"
+IS_PAID = f"status = '{PAID}'"
 
 
 def once_per_id(frame: DataFrame, *columns: str) -> DataFrame:
@@ -21,14 +23,14 @@ def once_per_id(frame: DataFrame, *columns: str) -> DataFrame:
 
 def repeat_summary(frame: DataFrame, measure: str) -> DataFrame:
     """One row: how many rows are copies, and a measure's sum with and without them."""
-    ids = frame.groupBy("id").agg(F.count("*").alias("copies"), F.first(measure).alias("amount"))
-    zero = F.lit(0)
-    return ids.agg(
-        F.coalesce(F.sum("copies"), zero).alias("row_count"),
-        F.count("*").alias("kept_count"),
-        F.count_if(F.col("copies") > 1).alias("repeated_ids"),
-        F.coalesce(F.sum(F.col("copies") * F.col("amount")), zero).cast(MONEY_SUM).alias("raw_sum"),
-        F.coalesce(F.sum("amount"), zero).cast(MONEY_SUM).alias("kept_sum"),
+    return aggregate(
+        aggregate(frame, ["id"], copies="count(*)", amount=f"first({measure})"),
+        [],
+        row_count="coalesce(sum(copies), 0)",
+        kept_count="count(*)",
+        repeated_ids="count_if(copies > 1)",
+        raw_sum=money_sum("copies * amount"),
+        kept_sum=money_sum("amount"),
     )
 
 
@@ -38,92 +40,71 @@ def link_audit(links: Mapping[str, tuple[DataFrame, str, DataFrame]]) -> DataFra
     Both ends of every link are counted per key in one aggregate. There is no join, so a key with
     very many children is already one row per task before the shuffle.
     """
-
-    def ends(link: str, table: DataFrame, column: str, is_child: bool) -> DataFrame:
-        return table.select(
-            F.lit(link).alias("link"), F.col(column).alias("key"), F.lit(is_child).alias("is_child")
-        )
-
-    rows = union_all(
-        ends(link, child, column, True).unionByName(ends(link, parent, "id", False))
-        for link, (child, column, parent) in links.items()
+    ends = union_all(
+        table.selectExpr(f"{number} AS number", f"{key} AS key", f"{is_child} AS is_child")
+        for number, (child, column, parent) in enumerate(links.values())
+        for table, key, is_child in ((child, column, True), (parent, "id", False))
     )
-    keys = rows.groupBy("link", "key").agg(
-        F.count_if("is_child").alias("children"), F.bool_and("is_child").alias("is_orphan")
+    keys = aggregate(
+        ends, ["number", "key"], children="count_if(is_child)", is_orphan="bool_and(is_child)"
     )
-    every_link = literal_rows(
-        rows.sparkSession, [(link, 0) for link in links], "link string, children bigint"
-    )
-    children, is_orphan = F.col("children"), F.col("is_orphan")
-    return (
-        keys.unionByName(every_link, allowMissingColumns=True)
-        .groupBy("link")
-        .agg(
-            F.sum(children).alias("child_rows"),
-            F.sum(F.when(is_orphan, children).otherwise(0)).alias("orphan_rows"),
-            F.count_if(is_orphan).alias("orphan_keys"),
-            F.count_if(~is_orphan & (children == 0)).alias("unused_parents"),
-        )
+    figures = aggregate(
+        keys,
+        ["number"],
+        child_rows="sum(children)",
+        orphan_rows="sum(IF(is_orphan, children, 0))",
+        orphan_keys="count_if(is_orphan)",
+        unused_parents="count_if(children = 0)",
     )
+    names = literal_rows(ends.sparkSession, enumerate(links), "number int, link string")
+    return names.join(figures, "number", "left").drop("number").fillna(0)
 
 
 def order_total_gaps(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders without lines, with a miscalculated line, or whose amounts do not add up."""
-    lines = (
-        once_per_id(items, "order_id", "quantity", "unit_price", "line_total")
-        .groupBy("order_id")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.sum("line_total").alias("lines_total"),
-            F.count_if(F.col("line_total") != F.col("quantity") * F.col("unit_price")).alias(
-                "bad_lines"
-            ),
-        )
+    lines = aggregate(
+        once_per_id(items, "order_id", "quantity", "unit_price", "line_total"),
+        ["order_id"],
+        line_count="count(*)",
+        lines_total=money_sum("line_total"),
+        bad_lines="count_if(line_total != quantity * unit_price)",
     )
-    heads = once_per_id(orders, "subtotal", "discount_amount", "total")
-    lines_total = F.coalesce("lines_total", F.lit(0))
-    expected_total = F.col("subtotal") - F.col("discount_amount")
-    gaps = (
-        heads.withColumnRenamed("id", "order_id")
+    return (
+        once_per_id(orders, "subtotal", "discount_amount", "total")
+        .withColumnRenamed("id", "order_id")
         .join(lines, "order_id", "left")
-        .select(
-            "order_id",
-            F.coalesce("line_count", F.lit(0)).alias("line_count"),
-            lines_total.cast(MONEY_SUM).alias("lines_total"),
-            F.coalesce("bad_lines", F.lit(0)).alias("bad_lines"),
-            (F.col("subtotal") - lines_total).cast(MONEY_SUM).alias("subtotal_gap"),
-            (F.col("total") - expected_total).cast(MONEY_SUM).alias("total_gap"),
+        .fillna(0)
+        .selectExpr(
+            *lines.columns,
+            f"CAST(subtotal - lines_total AS {MONEY_SUM}) AS subtotal_gap",
+            f"CAST(total - (subtotal - discount_amount) AS {MONEY_SUM}) AS total_gap",
         )
+        .where("line_count = 0 OR bad_lines > 0 OR subtotal_gap != 0 OR total_gap != 0")
     )
-    return gaps.where("line_count = 0 OR bad_lines > 0 OR subtotal_gap != 0 OR total_gap != 0")
 
 
 def payment_issues(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Orders whose status or total disagrees with the money received, and money without order."""
-    received = (
-        once_per_id(payments.where(F.col("status") == PAID), "order_id", "amount")
-        .groupBy("order_id")
-        .agg(F.count("*").alias("payment_count"), F.sum("amount").alias("paid_amount"))
-    )
-    heads = once_per_id(orders, "status", "total").withColumnRenamed("id", "order_id")
-    status, paid = F.col("status"), F.coalesce("paid_amount", F.lit(0))
-    issue = (
-        F.when(status.isNull(), "unknown_order")
-        .when((status == PAID) & (paid < F.col("total")), "underpaid")
-        .when((status == PAID) & (paid > F.col("total")), "overpaid")
-        .when((status != PAID) & (F.col("payment_count") > 0), "unexpected_payment")
+    received = aggregate(
+        once_per_id(payments.where(IS_PAID), "order_id", "amount"),
+        ["order_id"],
+        payment_count="count(*)",
+        paid_amount=money_sum("amount"),
     )
+    issue = f"""CASE
+        WHEN status IS NULL THEN 'unknown_order'
+        WHEN NOT {IS_PAID} THEN IF(payment_count > 0, 'unexpected_payment', NULL)
+        WHEN paid_amount < total THEN 'underpaid'
+        WHEN paid_amount > total THEN 'overpaid'
+    END"""
+    figures = ["payment_count", "paid_amount"]
     return (
-        heads.join(received, "order_id", "full")
-        .select(
-            "order_id",
-            issue.alias("issue"),
-            "status",
-            "total",
-            F.coalesce("payment_count", F.lit(0)).alias("payment_count"),
-            paid.cast(MONEY_SUM).alias("paid_amount"),
-        )
-        .where(F.col("issue").isNotNull())
+        once_per_id(orders, "status", "total")
+        .withColumnRenamed("id", "order_id")
+        .join(received, "order_id", "full")
+        .fillna(0, figures)
+        .selectExpr("order_id", f"{issue} AS issue", "status", "total", *figures)
+        .where("issue IS NOT NULL")
     )
 
 
@@ -132,17 +113,16 @@ def timely_payments(orders: DataFrame, payments: DataFrame, hours: int = 168) ->
 
     Both inputs have one row per id.
     """
-    heads = orders.select(F.col("id").alias("order_id"), "total", "placed_at")
-    deadline = F.col("placed_at") + F.make_dt_interval(hours=F.lit(hours))
-    return (
-        payments.where(F.col("status") == PAID)
-        .join(heads, "order_id")
-        .where(F.col("paid_at").between(F.col("placed_at"), deadline))
-        .groupBy("order_id", "total")
-        .agg(
-            F.count("*").alias("payment_count"),
-            F.sum("amount").cast(MONEY_SUM).alias("paid_amount"),
-            F.max("paid_at").alias("last_paid_at"),
-        )
-        .withColumn("settled", F.col("paid_amount") >= F.col("total"))
+    matched = (
+        payments.where(IS_PAID)
+        .join(orders.selectExpr("id AS order_id", "total", "placed_at"), "order_id")
+        .where(f"paid_at >= placed_at AND paid_at <= placed_at + INTERVAL '{hours}' HOUR")
+    )
+    return aggregate(
+        splittable(matched, "order_id"),
+        ["order_id", "total"],
+        payment_count="count(*)",
+        paid_amount=money_sum("amount"),
+        last_paid_at="max(paid_at)",
+        settled="sum(amount) >= total",
     )

@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.numbers import ratio
-from tillmark.operators.lines import resolve_product
+from tillmark.operators.lines import filter_products, resolve_product
 from tillmark.operators.similarity import nearest_neighbors, rank_neighbors, similarity_to
-from tillmark.plans.parallel import union_all
+from tillmark.plans.grouping import aggregate
+from tillmark.plans.joins import counts_by, splittable
+from tillmark.plans.literal import few_rows, literal_rows
+from tillmark.plans.parallel import spread, union_all
 from tillmark.plans.ranking import numbered, top_k
 from tillmark.plans.scratch import materialize
 
@@ -32,29 +35,34 @@ def interactions(lines: DataFrame) -> DataFrame:
 
 def as_edges(purchases: DataFrame) -> DataFrame:
     """Purchases as the edges that the similarity operators take: a basket per customer."""
-    return purchases.select(F.col("customer_id").alias("basket"), F.col("product_id").alias("item"))
+    return purchases.selectExpr("customer_id AS basket", "product_id AS item")
 
 
 def interaction_shape(purchases: DataFrame) -> DataFrame:
     """One row with the size, density and skew of the matrix, from a single pass over it."""
-    ends = F.create_map(F.lit(True), "customer_id", F.lit(False), "product_id")
-    degrees = purchases.select(F.explode(ends).alias("is_user", "id")).groupBy("is_user", "id").count()
-    of_user, of_item = (F.when(F.col("is_user") == side, F.col("count")) for side in (True, False))
-    cells = F.count(of_user).cast("double") * F.count(of_item)
-    return degrees.agg(
-        F.count(of_user).alias("user_count"),
-        F.count(of_item).alias("item_count"),
-        F.coalesce(F.sum(of_user), F.lit(0)).alias("interaction_count"),
-        ratio(F.sum(of_user), cells).alias("density"),
-        F.max(of_user).alias("max_items_per_user"),
-        F.max(of_item).alias("max_users_per_item"),
+    ends = purchases.selectExpr("posexplode(array(customer_id, product_id)) AS (side, id)")
+    degrees = aggregate(
+        ends,
+        ["side", "id"],
+        items="IF(side = 0, count(*), NULL)",
+        users="IF(side = 1, count(*), NULL)",
+    )
+    return aggregate(
+        degrees,
+        [],
+        user_count="count(items)",
+        item_count="count(users)",
+        interaction_count="coalesce(sum(items), 0)",
+        density=ratio("sum(items)", "double(count(items)) * count(users)"),
+        max_items_per_user="max(items)",
+        max_users_per_item="max(users)",
     )
 
 
 def attach_names(neighbors: DataFrame, products: DataFrame) -> DataFrame:
     """Add both products' names; an unlisted product is called ``?``."""
     for end in ("item", "neighbor"):
-        names = products.select(F.col("id").alias(end), F.col("name").alias(f"{end}_name"))
+        names = products.selectExpr(f"id AS {end}", f"name AS {end}_name")
         neighbors = neighbors.join(names, end, "left").fillna(UNKNOWN_NAME, f"{end}_name")
     return neighbors.select("item", "item_name", "neighbor", "neighbor_name", "similarity", "rank")
 
@@ -79,7 +87,7 @@ def recommend(
     target = find_product(products, name)
     if target is None:
         raise ValueError(f"No product is named {name!r}")
-    if edges.where(F.col("item") == target).isEmpty():
+    if edges.where(f"item = {target}").isEmpty():
         raise ValueError(f"Product {name!r} (id {target}) has no buyers")
     return attach_names(rank_neighbors(similarity_to(edges, target), k), products)
 
@@ -88,31 +96,26 @@ def _fill_up(neighbors: DataFrame, edges: DataFrame, k: int) -> DataFrame:
     """The ``k + 1`` lowest ids are enough to complete any list, even that of one of them."""
     sold = edges.select("item").distinct()
     lowest = F.lit([row.item for row in sold.orderBy("item").take(k + 1)]).cast("array<bigint>")
-    fillers = sold.select("item", F.explode(lowest).alias("neighbor"), F.lit(0.0).alias("similarity"))
-    candidates = (
-        neighbors.drop("rank")
-        .unionByName(fillers.where(F.col("item") != F.col("neighbor")))
-        .repartition("item")
-        .groupBy("item", "neighbor")
-        .agg(F.max("similarity").alias("similarity"))
-    )
-    return rank_neighbors(candidates, k)
+    fillers = sold.withColumns({"neighbor": F.explode(lowest), "similarity": F.lit(0.0)})
+    candidates = neighbors.drop("rank").unionByName(fillers.where("item != neighbor"))
+    by_item = candidates.repartition("item")
+    return rank_neighbors(aggregate(by_item, ["item", "neighbor"], similarity="max(similarity)"), k)
 
 
 def personal_suggestions(
     purchases: DataFrame, neighbors: DataFrame, k: int = NEIGHBOR_COUNT
 ) -> DataFrame:
     """Per customer, the ``k`` best unbought neighbors of their purchases, and what led to each."""
-    reached = purchases.join(neighbors, F.col("product_id") == F.col("item")).select(
-        "customer_id", F.col("neighbor").alias("product_id"), "similarity", "item"
+    reached = (
+        spread(purchases)
+        .join(splittable(neighbors, "item"), F.expr("product_id = item"))
+        .selectExpr("customer_id", "neighbor product_id", "similarity score", "item because_of")
     )
-    strongest = F.min(F.struct((-F.col("similarity")).alias("lead"), "item"))
-    candidates = (
-        reached.groupBy(*PURCHASE_KEY)
-        .agg((-strongest["lead"]).alias("score"), strongest["item"].alias("because_of"))
-        .join(purchases, PURCHASE_KEY, "left_anti")
-    )
-    return top_k(candidates, k, [F.desc("score"), "product_id"], ["customer_id"]).select(
+    # A purchase has no score, so it comes first among the claims to its product and bars them.
+    claims = reached.unionByName(purchases.select(*PURCHASE_KEY), allowMissingColumns=True)
+    strongest = top_k(claims, 1, [F.desc_nulls_first("score"), "because_of"], PURCHASE_KEY)
+    unbought = strongest.where("score IS NOT NULL")
+    return top_k(unbought, k, [F.desc("score"), "product_id"], ["customer_id"]).select(
         "customer_id", "rank", "product_id", "score", "because_of"
     )
 
@@ -120,27 +123,20 @@ def personal_suggestions(
 def popular_suggestions(purchases: DataFrame, k: int = NEIGHBOR_COUNT) -> DataFrame:
     """Per customer, the ``k`` unbought products with the most buyers.
 
-    In the best-seller list, each of a customer's first ``k`` free places comes at most ``k`` after
-    the top or after a place they have bought. So nobody is paired with the whole list, and it does
-    not matter how much of it they own.
+    Someone who bought n products finds ``k`` free places among the first n + k of the best-seller
+    list. So nobody is paired with the whole list, however much of it they own.
     """
     buyers = purchases.groupBy("product_id").count()
-    chart = materialize(numbered(buyers, "place", [F.desc("count"), "product_id"]).drop("count"))
-    taken = purchases.join(chart, "product_id").select("customer_id", "place")
-    owned = materialize(purchases.groupBy("customer_id").count())
-    anchors = (
-        taken.join(owned, "customer_id")
-        .where(F.col("place") < F.col("count") + k)
-        .unionByName(owned.withColumn("place", F.lit(0)))
-    )
-    following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + k)).alias("place")
-    free = (
-        anchors.select("customer_id", following)
-        .distinct()
-        .join(taken, ["customer_id", "place"], "left_anti")
+    chart = numbered(buyers, "place", [F.desc("count"), "product_id"]).drop("count")
+    # Places are handed out by the thousand, so that a giant customer's are not made in one task.
+    places = (
+        counts_by(purchases, "customer_id", "owned")
+        .selectExpr("*", f"explode(sequence(1, owned + {k}, 1000)) AS start")
+        .repartition("customer_id", "start")
+        .selectExpr("*", f"explode(sequence(start, least(start + 999, owned + {k}))) AS place")
     )
-    first_free = top_k(free, k, ["place"], ["customer_id"])
-    return first_free.join(chart, "place").select("customer_id", "rank", "product_id")
+    free = places.join(chart, "place").join(purchases, PURCHASE_KEY, "left_anti")
+    return top_k(free, k, ["place"], ["customer_id"]).select("customer_id", "rank", "product_id")
 
 
 def holdout_scores(
@@ -148,51 +144,47 @@ def holdout_scores(
 ) -> DataFrame:
     """How well each method's suggestions foresaw the new purchases of returning customers."""
     returning = materialize(
-        new.select("customer_id").distinct().join(known.select("customer_id").distinct(), "customer_id")
+        new.select("customer_id").distinct().intersect(known.select("customer_id").distinct())
     )
-    customer_count = returning.agg(F.count("*")).scalar()
-    hits = new.select(*PURCHASE_KEY, F.lit(True).alias("hit"))
-
-    def score(method: str, suggested: DataFrame) -> DataFrame:
-        outcomes = (
-            suggested.join(returning, "customer_id", "left_semi")
-            .join(hits, PURCHASE_KEY, "left")
-            .agg(
-                F.count("*").alias("suggested"),
-                F.count("hit").alias("hits"),
-                F.count_distinct(F.when(F.col("hit"), F.col("customer_id"))).alias("pleased"),
-            )
-            .withColumn("customer_count", customer_count)
-        )
-        hit_rate = ratio(F.col("pleased"), F.col("customer_count")).alias("hit_rate")
-        return outcomes.select(
-            F.lit(method).alias("method"), "customer_count", "suggested", "hits", hit_rate
-        )
-
-    return union_all(score(method, suggested) for method, suggested in suggestions.items())
-
-
-def cross_sell_offers(purchases: DataFrame, target: int | None, k: int = NEIGHBOR_COUNT) -> DataFrame:
+    customer_count = returning.count()
+    suggested = union_all(
+        rows.select(F.lit(method).alias("method"), *PURCHASE_KEY)
+        for method, rows in suggestions.items()
+    )
+    outcomes = aggregate(
+        suggested.join(returning, "customer_id", "left_semi").join(
+            new.selectExpr(*PURCHASE_KEY, "customer_id AS pleased"), PURCHASE_KEY, "left"
+        ),
+        ["method"],
+        suggested="count(*)",
+        hits="count(pleased)",
+        pleased="count(DISTINCT pleased)",
+    )
+    methods = [(method, customer_count) for method in suggestions]
+    return (
+        literal_rows(known.sparkSession, methods, "method string, customer_count bigint")
+        .join(outcomes, "method", "left")
+        .fillna(0)
+        .withColumn("hit_rate", F.expr(ratio("pleased", "customer_count")))
+        .drop("pleased")
+    )
+
+
+def cross_sell_offers(
+    purchases: DataFrame, target: int | None, k: int = NEIGHBOR_COUNT
+) -> DataFrame:
     """For each buyer of ``target``, the best of its ``k`` neighbors that they have not bought.
 
     ``purchases`` also has ``last_bought_at``; the result keeps that of the target.
     """
-    similar = similarity_to(as_edges(purchases), target).where(F.col("shared") > 0)
-    offer = F.struct("rank", F.col("neighbor").alias("product_id"), "similarity")
-    (offers,) = rank_neighbors(similar, k).agg(F.sort_array(F.collect_list(offer))).first()
-
-    product = F.col("product_id")
-    first_unbought = F.coalesce(
-        *[F.when(~F.bool_or(product == row.product_id), F.struct(*map(F.lit, row))) for row in offers],
-        F.lit(None),
-    ).cast("struct<rank: int, product_id: bigint, similarity: double>")
-    return (
-        purchases.where(product.isin([target, *[row.product_id for row in offers]]))
-        .groupBy("customer_id")
-        .agg(
-            first_unbought.alias("offer"),
-            F.max(F.when(product == target, F.col("last_bought_at"))).alias("last_bought_at"),
-        )
-        .dropna()
-        .select("customer_id", "offer.product_id", "offer.similarity", "offer.rank", "last_bought_at")
+    similar = rank_neighbors(similarity_to(as_edges(purchases), target).where("shared > 0"), k)
+    best = few_rows(similar.select("neighbor", "similarity", "rank"), k)
+    offers = F.array(*[F.struct(*map(F.lit, row)) for row in best]).cast(
+        "array<struct<product_id: bigint, similarity: double, rank: int>>"
+    )
+    unbought = (
+        filter_products(purchases, [target])
+        .select("customer_id", F.inline(offers), "last_bought_at")
+        .join(filter_products(purchases, [row.neighbor for row in best]), PURCHASE_KEY, "left_anti")
     )
+    return top_k(unbought, 1, ["rank"], ["customer_id"], "choice").drop("choice")

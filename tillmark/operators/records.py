@@ -6,67 +6,89 @@ values are stripped of white space and must fit their column's type.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from tillmark.functions.csv_fields import field_value, split_record
-from tillmark.functions.text import named
+from tillmark.functions.text import identifier, strip
 from tillmark.functions.value_forms import typed_value
+from tillmark.plans.ranking import top_k
 
 LOADED = "loaded"
 
 
-def _once(value: Column) -> Column:
-    """A costly value as a generator of one row.
+@dataclass(frozen=True)
+class CsvExport:
+    """CSV ``files`` as (file_path, header) and their ``records`` as (record_id, file_path, body).
 
-    Spark pushes filters below projections by copying their expressions, which here would parse a
-    record again for every column. It does not push them below a generator.
+    Keeping records as text lets one job profile or validate files of any layout, and lets a
+    rejected record be kept exactly as it came. The header of an empty file is null. Record ids
+    give the order within a file.
     """
-    return F.explode_outer(F.array(value))
 
+    files: DataFrame
+    records: DataFrame
 
-def _with_row(records: DataFrame, schema: StructType) -> DataFrame:
-    """Add the raw ``fields`` and the typed ``row``, which is null in columns that do not fit."""
-    values = [f"_{at}" for at in range(len(schema))]
-    typed = [
-        typed_value(F.col(value), column.dataType).alias(column.name)
-        for value, column in zip(values, schema)
-    ]
-    return (
-        records.withColumn("fields", split_record(F.col("body")))
-        .withColumns({value: field_value(F.get("fields", at)) for at, value in enumerate(values)})
-        .select(*records.columns, "fields", _once(F.struct(*typed)).alias("row"))
-    )
+    def only(self, *file_paths: str) -> CsvExport:
+        """The named files."""
+        is_wanted = F.col("file_path").isin(*file_paths)
+        return CsvExport(self.files.where(is_wanted), self.records.where(is_wanted))
+
+
+def _value_names(layout: StructType) -> list[str]:
+    return [f"value_{at}" for at in range(len(layout))]
+
+
+def _with_values(records: DataFrame, layout: StructType) -> DataFrame:
+    """Add the raw ``fields`` and a typed value per column, null where a field does not fit."""
+    texts, values = [], []
+    for at, column in enumerate(layout):
+        text, value = field_value(f"get(fields, {at})"), f"text_{at}"
+        if not isinstance(column.dataType, StringType):
+            text, value = strip(text), typed_value(value, column.dataType)
+        texts.append(f"{text} AS text_{at}")
+        values.append(f"{value} AS value_{at}")
+    split = records.selectExpr("*", f"{split_record('body')} AS fields")
+    return split.selectExpr("*", *texts).selectExpr("*", *values)
 
 
-def typed_rows(records: DataFrame, schema: StructType) -> DataFrame:
-    """The typed rows of records that are already known to be valid."""
-    return _with_row(records, schema).select("row.*")
+def typed_rows(records: DataFrame, layout: StructType) -> DataFrame:
+    """One typed row per record, unchecked: what is absent or does not fit becomes null."""
+    return _with_values(records, layout).selectExpr(*_value_names(layout)).toDF(*layout.names)
 
 
-def check_records(records: DataFrame, schema: StructType) -> DataFrame:
+def check_records(records: DataFrame, layout: StructType) -> DataFrame:
     """Add the typed ``row``, the ``outcome`` and the ``column_name`` at fault, if any.
 
     The outcome is ``wrong_width``, else that of the leftmost faulty field (``missing_value`` for a
     null in a column that is not nullable, or ``bad_value``), else ``loaded``.
     """
-
-    def verdict(outcome: str, column_name: str | None = None) -> Column:
-        blamed = F.lit(column_name).cast("string")
-        return F.struct(F.lit(outcome).alias("outcome"), blamed.alias("column_name"))
-
-    def fault(at: int, column: StructField) -> Column:
-        missing = None if column.nullable else verdict("missing_value", column.name)
-        unfit = F.col("row")[column.name].isNull()
-        return F.when(F.get("fields", at) == "", missing).when(unfit, verdict("bad_value", column.name))
-
-    first_fault = F.coalesce(
-        F.when(F.size("fields") != len(schema), verdict("wrong_width")),
-        *[fault(at, column) for at, column in enumerate(schema)],
-        verdict(LOADED),
+    faults = " ".join(
+        f"WHEN value_{at} IS NULL AND NOT ({column.nullable} AND get(fields, {at}) = '') THEN {at}"
+        for at, column in enumerate(layout)
+    )
+    first_fault = f"CASE WHEN size(fields) != {len(layout)} THEN -1 {faults} END"
+    outcome = f"""CASE
+        WHEN fault IS NULL THEN '{LOADED}'
+        WHEN fault < 0 THEN 'wrong_width'
+        WHEN get(fields, fault) = '' THEN 'missing_value'
+        ELSE 'bad_value'
+    END"""
+    verdict = F.struct(
+        F.struct(*_value_names(layout)).cast(layout.toNullable()).alias("row"),
+        F.expr(outcome).alias("outcome"),
+        F.get(F.lit(layout.names), "fault").alias("column_name"),
+    )
+    # Spark pushes a filter below a projection by copying its expressions, which would parse each
+    # record many times over. It does not push one below a generator, even of a single row.
+    return (
+        _with_values(records, layout)
+        .selectExpr("*", f"{first_fault} AS fault")
+        .select(*records.columns, F.inline_outer(F.array(verdict)))
     )
-    return _with_row(records, schema).select(*records.columns, "row", F.inline(F.array(first_fault)))
 
 
 def loaded_rows(checked: DataFrame, *keep: str) -> DataFrame:
@@ -79,12 +101,11 @@ def rejected_records(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("outcome") != LOADED).drop("row")
 
 
-def strict_rows(records: DataFrame, schema: StructType, *keep: str) -> DataFrame:
+def strict_rows(records: DataFrame, layout: StructType, *keep: str) -> DataFrame:
     """The typed rows of all records. The job fails on the first bad one and names it."""
-    reason = F.concat_ws(" in column ", "outcome", "column_name")
-    message = F.format_string("%s: %s: %s", "file_path", reason, "body")
-    is_good = F.when(F.col("outcome") == LOADED, True).otherwise(F.raise_error(message))
-    return check_records(records, schema).where(is_good).select(*keep, "row.*")
+    message = "concat_ws(': ', file_path, concat_ws(' in column ', outcome, column_name), body)"
+    is_good = f"IF(outcome = '{LOADED}', true, raise_error({message}))"
+    return check_records(records, layout).where(is_good).select(*keep, "row.*")
 
 
 def export_diff(old: DataFrame, new: DataFrame, key: str, measure: str) -> DataFrame:
@@ -92,25 +113,28 @@ def export_diff(old: DataFrame, new: DataFrame, key: str, measure: str) -> DataF
 
     Both have a ``record_id``; where a key repeats, its last record stands for it.
     """
-    compared = [column for column in old.columns if column not in (key, "record_id")]
+    names = [column for column in old.columns if column not in (key, "record_id")]
+    compared = [identifier(name) for name in names]
 
     def latest(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy(key).agg(F.max_by(F.struct(*map(named, compared)), "record_id").alias(side))
+        last = top_k(rows, 1, [F.desc("record_id")], [key])
+        return last.selectExpr(key, f"struct({', '.join(compared)}) AS {side}")
 
-    before, after = F.col("old"), F.col("new")
-    differing = F.concat_ws(
-        ",", *[F.when(~before[column].eqNullSafe(after[column]), column) for column in compared]
-    )
-    change = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
+    is_same = F.expr(f"array({', '.join(f'old.{name} <=> new.{name}' for name in compared)})")
+    differing = F.zip_with(F.lit(names), is_same, lambda name, same: F.when(~same, name))
+    change = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"
+    changed_columns = F.when(F.col("change") == "changed", F.array_join(differing, ","))
     return (
         latest(old, "old")
         .join(latest(new, "new"), key, "full")
-        .where(~before.eqNullSafe(after))
-        .select(
+        .where("NOT old <=> new")
+        .withColumn("change", F.expr(change))
+        .withColumn("changed_columns", changed_columns)
+        .selectExpr(
             key,
-            change.alias("change"),
-            F.when(change == "changed", differing).alias("changed_columns"),
-            before[measure].alias(f"old_{measure}"),
-            after[measure].alias(f"new_{measure}"),
+            "change",
+            "changed_columns",
+            f"old.{measure} AS old_{measure}",
+            f"new.{measure} AS new_{measure}",
         )
     )

@@ -11,22 +11,25 @@ its giants in a bit *mask* instead, and two masks tell how many more baskets a p
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.numbers import cosine
-from tillmark.operators.overlap import Pairs, Sieve, ascending_overlaps, overlaps
+from tillmark.functions.windows import over
+from tillmark.operators.overlap import Pairs, Sieve, ascending_overlaps, measure, overlaps
+from tillmark.plans.grouping import aggregate
+from tillmark.plans.joins import counts_by, splittable
 from tillmark.plans.ranking import top_k
 from tillmark.plans.scratch import materialize
 
-# Baskets with more items than this count as giants, as far as a mask has bits for them.
+# Baskets with more items than this may count as giants, as far as a mask has bits for them.
 GIANT_WIDTH = 1_000
 MASK_BITS = 63
 
 
 def item_sizes(edges: DataFrame) -> DataFrame:
     """(item, item_size)."""
-    return edges.groupBy("item").agg(F.count("*").alias("item_size"))
+    return counts_by(edges, "item", "item_size")
 
 
 def _as_neighbors(items: DataFrame) -> DataFrame:
@@ -34,37 +37,37 @@ def _as_neighbors(items: DataFrame) -> DataFrame:
 
 
 def _with_similarity(pairs: DataFrame) -> DataFrame:
-    score = cosine(F.col("shared"), F.col("item_size"), F.col("neighbor_size"))
-    return pairs.select(
-        "item", "neighbor", "shared", "item_size", "neighbor_size", score.alias("similarity")
-    )
+    counts = "shared", "item_size", "neighbor_size"
+    return pairs.selectExpr("item", "neighbor", *counts, f"{cosine(*counts)} AS similarity")
 
 
 def shared_counts(edges: DataFrame) -> DataFrame:
-    """(item, neighbor, shared): each pair with a shared basket once, ``item`` below ``neighbor``."""
-    return ascending_overlaps(edges, _as_neighbors(edges))
+    """(item, neighbor, shared): each pair with a shared basket once, the lower id first."""
+    return ascending_overlaps(edges, _as_neighbors(edges), measure(edges))
 
 
 def item_similarity(edges: DataFrame) -> DataFrame:
     """The whole sparse matrix: ``shared_counts`` with both sizes and the ``similarity``."""
-    return _with_similarity(shared_counts(edges.join(materialize(item_sizes(edges)), "item")))
+    sized = edges.join(item_sizes(edges), "item")
+    return _with_similarity(ascending_overlaps(sized, _as_neighbors(sized), measure(edges)))
 
 
-def similarity_to(edges: DataFrame, target: int) -> DataFrame:
+def similarity_to(edges: DataFrame, target: int | None) -> DataFrame:
     """One row of the matrix, zeros included, in time linear in the edges.
 
     It is empty if the target is in no basket.
     """
-    own = edges.where(F.col("item") == target).select("basket", F.lit(True).alias("is_shared"))
-    others = (
-        edges.where(F.col("item") != target)
-        .join(own, "basket", "left")
-        .groupBy(F.col("item").alias("neighbor"))
-        .agg(F.count("is_shared").alias("shared"), F.count("*").alias("neighbor_size"))
-        .withColumn("item", F.lit(target).cast("bigint"))
-        .withColumn("item_size", own.agg(F.count("*")).scalar())
+    is_target = F.col("item") == target
+    own = edges.where(is_target).selectExpr("basket", "true AS is_shared")
+    others = aggregate(
+        edges.where(~is_target).join(own, "basket", "left"),
+        ["item AS neighbor"],
+        shared="count(is_shared)",
+        neighbor_size="count(*)",
     )
-    return _with_similarity(others.where(F.col("item_size") > 0))
+    size = own.selectExpr("count(*)").scalar()
+    pairs = others.withColumns({"item": F.lit(target).cast("bigint"), "item_size": size})
+    return _with_similarity(pairs.where("item_size > 0"))
 
 
 def rank_neighbors(similarity: DataFrame, k: int) -> DataFrame:
@@ -72,27 +75,40 @@ def rank_neighbors(similarity: DataFrame, k: int) -> DataFrame:
     return top_k(similarity, k, [F.desc("similarity"), "neighbor"], ["item"])
 
 
-def _mask_giants(edges: DataFrame, most: int) -> tuple[list[int], DataFrame]:
-    """Up to ``most`` giant baskets, and (item, item_size, item_mask) with a bit for each."""
-    widths = edges.groupBy("basket").count().where(F.col("count") > GIANT_WIDTH)
-    widest = widths.orderBy(F.desc("count"), "basket").take(min(most, MASK_BITS))
-    giants = [row.basket for row in widest]
-    bits = [F.when(F.col("basket") == giant, 1 << at) for at, giant in enumerate(giants)]
-    mask = F.bit_or(F.coalesce(*bits, F.lit(0)).cast("bigint"))
-    items = edges.groupBy("item").agg(F.count("*").alias("item_size"), mask.alias("item_mask"))
-    return giants, materialize(items)
+class _MaskedEdges:
+    """Edges with up to ``most`` giants, and their ``items`` as (item, item_size, item_mask).
 
+    The caller will leave ``spared`` items of each distinct mask unmasked. Each further giant can
+    double those, so only as many are taken as pay off.
+    """
 
-def _masked_overlaps(
-    edges: DataFrame, giants: list[int], items: DataFrame, neighbors: DataFrame, sieve: Sieve
-) -> DataFrame:
-    """Pairs with their full count, except those that meet only in the neighbor's masked giants."""
-    unmasked = (F.col("item_mask") == 0) | ~F.col("basket").isin(giants)
-    met = _as_neighbors(edges.join(neighbors, "item").where(unmasked))
-    in_giants = F.bit_count(F.col("item_mask").bitwiseAND(F.col("neighbor_mask")))
-    return overlaps(edges.join(items, "item"), met, sieve).withColumn(
-        "shared", F.col("shared") + in_giants
-    )
+    def __init__(self, edges: DataFrame, most: int, spared: int = 0):
+        self.edges = edges
+        self.load = measure(edges)
+        self.giants = self._choose_giants(most, spared) if self.load.widest > GIANT_WIDTH else []
+        bits = [f"IF(basket = {giant}, {1 << at}L, 0L)" for at, giant in enumerate(self.giants)]
+        mask = f"bit_or({' | '.join(['0L', *bits])})"
+        self.items = materialize(aggregate(edges, ["item"], item_size="count(*)", item_mask=mask))
+
+    def _choose_giants(self, most: int, spared: int) -> list[int]:
+        baskets = self.edges.groupBy("basket").count().where(f"count > {GIANT_WIDTH}")
+        widest = baskets.orderBy(F.desc("count"), "basket").take(min(most, MASK_BITS))
+
+        def saving(giants: int) -> int:
+            widths = [width for _, width in widest[:giants]]
+            unmasked = spared * min(2**giants // 2, 1 + sum(widths[1:]))
+            return sum(width * max(width - unmasked, 0) for width in widths)
+
+        return [basket for basket, _ in widest[: max(range(len(widest) + 1), key=saving)]]
+
+    def overlaps(self, items: DataFrame, neighbors: DataFrame, sieve: Sieve) -> DataFrame:
+        """Pairs with their full count, except those that meet only in the neighbor's giants."""
+        met = self.edges.join(neighbors, "item")
+        if self.giants:
+            met = met.where((F.col("item_mask") == 0) | ~F.col("basket").isin(self.giants))
+        load = None if self.giants else self.load
+        pairs = overlaps(self.edges.join(items, "item"), _as_neighbors(met), sieve, load)
+        return pairs.withColumn("shared", F.expr("shared + bit_count(item_mask & neighbor_mask)"))
 
 
 def _full_count(pairs: Pairs) -> np.ndarray:
@@ -128,25 +144,26 @@ def nearest_neighbors(
     Neighbors with the same giants differ, as far as those giants go, only in size. So only the
     ``k + 1`` smallest of them can rank through giants alone, and only they are left unmasked.
     """
-    giants, sized = _mask_giants(edges, MASK_BITS)
+    masked = _MaskedEdges(edges, MASK_BITS, k + 1)
 
     def narrowed(chosen: DataFrame | None) -> DataFrame:
-        end = sized if chosen is None else sized.join(chosen, "item")
-        return end if "item_family" in end.columns else end.withColumn("item_family", F.col("item"))
+        end = masked.items if chosen is None else masked.items.join(chosen, "item")
+        if "item_family" not in end.columns:
+            end = end.selectExpr("*", "item AS item_family")
+        return splittable(end, "item")
 
     neighbors = narrowed(candidates)
-    if giants:
+    if masked.giants:
         has_families = candidates is not None and "item_family" in candidates.columns
         alike = ["item_mask", "item_family"] if has_families else ["item_mask"]
         leaders = top_k(neighbors, k + 1, ["item_size", "item"], alike).select("item", "rank")
-        mask = F.when(F.col("rank").isNull(), F.col("item_mask")).otherwise(0)
-        neighbors = neighbors.join(leaders, "item", "left").withColumn("item_mask", mask).drop("rank")
-    if giants or candidates is not None:
-        neighbors = materialize(neighbors)
-    items = narrowed(sources) if sources is None else materialize(narrowed(sources))
-
-    pairs = _masked_overlaps(edges, giants, items, neighbors, _best_per_item(k))
-    scored = _with_similarity(pairs.where(F.col("item_family") != F.col("neighbor_family")))
+        neighbors = materialize(
+            neighbors.join(leaders, "item", "left")
+            .withColumn("item_mask", F.expr("IF(rank IS NULL, item_mask, 0)"))
+            .drop("rank")
+        )
+    pairs = masked.overlaps(narrowed(sources), neighbors, _best_per_item(k))
+    scored = _with_similarity(pairs.where("item_family != neighbor_family"))
     return rank_neighbors(scored.select("item", "neighbor", "similarity"), k)
 
 
@@ -159,12 +176,10 @@ def frequent_pairs(edges: DataFrame, min_shared: int) -> DataFrame:
     def sieve(pairs: Pairs) -> np.ndarray:
         return _full_count(pairs) >= min_shared
 
-    giants, sized = _mask_giants(edges, min_shared - 1)
-    frequent = sized.where(F.col("item_size") >= min_shared)
-    pairs = _masked_overlaps(edges, giants, frequent, frequent, sieve)
-    return _with_similarity(
-        pairs.where((F.col("shared") >= min_shared) & (F.col("item") != F.col("neighbor")))
-    )
+    masked = _MaskedEdges(edges, min_shared - 1)
+    frequent = masked.items.where(f"item_size >= {min_shared}")
+    pairs = masked.overlaps(frequent, frequent, sieve)
+    return _with_similarity(pairs.where(f"shared >= {min_shared} AND item != neighbor"))
 
 
 def strong_pairs(edges: DataFrame, min_similarity: float, min_size: int) -> DataFrame:
@@ -176,15 +191,14 @@ def strong_pairs(edges: DataFrame, min_similarity: float, min_size: int) -> Data
     work, and they are looked up afterwards for the few pairs that could still qualify.
     """
 
-    def promising(pairs):
+    def promising(pairs: Pairs | DataFrame):
         smaller, larger = pairs["item_size"], pairs["neighbor_size"]
         in_order = (smaller < larger) | ((smaller == larger) & (pairs["item"] < pairs["neighbor"]))
         at_most = (pairs["shared"] + pairs["item_skips"]) * 1.0
         return in_order & (at_most * at_most >= (min_similarity**2 - 1e-12) * smaller * larger)
 
-    sized = materialize(item_sizes(edges).where(F.col("item_size") >= min_size))
-    planned = _plan_skips(edges.join(sized, "item"), F.ceil(F.col("item_size") * min_similarity - 1e-9))
-    probes = planned.where(~F.col("skipped")).drop("skipped")
+    planned = _plan_skips(edges, min_similarity).where(f"item_size >= {min_size}")
+    probes = planned.where("NOT skipped").drop("skipped")
     met = overlaps(probes, _as_neighbors(planned.select("basket", "item", "item_size")), promising)
     candidates = materialize(met.where(promising(met)))
 
@@ -194,44 +208,41 @@ def strong_pairs(edges: DataFrame, min_similarity: float, min_size: int) -> Data
         .withColumn("shared", F.lit(1))
         .drop("basket")
     )
-    ends = F.struct("item", "item_size"), F.struct("neighbor", "neighbor_size")
-    lower, higher = (pick(*[end.cast("struct<id: bigint, size: bigint>") for end in ends]) for pick in (F.least, F.greatest))
-    pairs = (
-        candidates.unionByName(in_skipped)
-        .groupBy(
-            lower["id"].alias("item"),
-            lower["size"].alias("item_size"),
-            higher["id"].alias("neighbor"),
-            higher["size"].alias("neighbor_size"),
-        )
-        .agg(F.sum("shared").alias("shared"))
-    )
+    lower_id_first = [
+        "least(item, neighbor) AS item",
+        "greatest(item, neighbor) AS neighbor",
+        "IF(item < neighbor, item_size, neighbor_size) AS item_size",
+        "IF(item < neighbor, neighbor_size, item_size) AS neighbor_size",
+    ]
+    pairs = aggregate(candidates.unionByName(in_skipped), lower_id_first, shared="sum(shared)")
     return _with_similarity(pairs).where(F.col("similarity") >= min_similarity)
 
 
-def _plan_skips(sized_edges: DataFrame, needed: Column) -> DataFrame:
-    """Add whether an edge is ``skipped``, and ``item_skips``, which stays below ``needed``.
+def _plan_skips(edges: DataFrame, min_similarity: float) -> DataFrame:
+    """Add ``item_size``, whether an edge is ``skipped``, and the item's count ``item_skips``.
 
     Baskets are skipped by classes of similar width, so no item's baskets have to be sorted. Where
     possible one more is kept than necessary, which rules out all pairs that met only once.
     """
-    classes = materialize(
-        sized_edges.groupBy("basket").agg(F.floor(8 * F.log2(F.count("*"))).alias("width_class"))
+    classes = counts_by(edges, "basket", "width").selectExpr(
+        "basket", "floor(8 * log2(width)) AS width_class"
+    )
+    classed = edges.join(classes, "basket")
+    needed = f"ceil(item_size * {min_similarity!r}D - 1e-9)"
+    can_skip = f"skips <= IF({needed} > 2, {needed} - 2, {needed} - 1)"
+    per_class = aggregate(classed, ["item", "width_class"], baskets="count(*)").selectExpr(
+        "*",
+        f"sum(baskets) {over(['item'], 'width_class DESC')} AS skips",
+        f"sum(baskets) {over(['item'])} AS item_size",
     )
-    classed = sized_edges.join(classes, "basket")
-    widest_first = Window.partitionBy("item").orderBy(F.desc("width_class"))
-    cuts = materialize(
-        classed.groupBy("item", "item_size", "width_class")
-        .count()
-        .withColumn("skips", F.sum("count").over(widest_first))
-        .where(F.col("skips") <= F.when(needed > 2, needed - 2).otherwise(needed - 1))
-        .groupBy("item")
-        .agg(F.min("width_class").alias("cut"), F.max("skips").alias("skips"))
+    cuts = aggregate(
+        per_class,
+        ["item", "item_size"],
+        cut=f"min(IF({can_skip}, width_class, NULL))",
+        item_skips=f"max(IF({can_skip}, skips, 0))",
     )
     return materialize(
-        classed.join(cuts, "item", "left").select(
-            *sized_edges.columns,
-            F.coalesce("skips", F.lit(0)).alias("item_skips"),
-            F.coalesce(F.col("width_class") >= F.col("cut"), F.lit(False)).alias("skipped"),
+        classed.join(splittable(cuts, "item"), "item").selectExpr(
+            "basket", "item", "item_size", "item_skips", "(width_class >= cut) IS TRUE AS skipped"
         )
     )

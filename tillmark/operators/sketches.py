@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillmark.functions.dates import month_of
-from tillmark.operators.profile import periods_of
+from tillmark.operators.profile import in_both_periods, period_label
+from tillmark.plans.grouping import aggregate
 
 # 2 ** 14 registers give distinct counts a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -17,45 +17,43 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 10_000
 
 
-def distinct_sketch(value: Column | str) -> Column:
-    """Aggregate values into a HyperLogLog sketch; nulls are left out."""
-    return F.hll_sketch_agg(value, SKETCH_BITS)
+def distinct_sketch(value: str) -> str:
+    """SQL that aggregates values into a HyperLogLog sketch; nulls are left out."""
+    return f"hll_sketch_agg({value}, {SKETCH_BITS})"
 
 
 def total_quantiles(
     orders: DataFrame, key: str, percents: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
     """Estimated percentiles of order totals per ``key``, by month and over all months."""
-    shares = [percent / 100 for percent in percents]
-    return (
-        orders.withColumn("period", periods_of(month_of("placed_at")))
-        .groupBy(key, "period")
-        .agg(
-            F.count("*").alias("order_count"),
-            F.percentile_approx("total", shares, QUANTILE_ACCURACY).alias("found"),
-        )
-        .withColumns({f"p{percent}": F.col("found")[at] for at, percent in enumerate(percents)})
-        .drop("found")
+    shares = ", ".join(f"{percent / 100}D" for percent in percents)
+    estimates = aggregate(
+        orders.selectExpr(key, "total", f"{in_both_periods(month_of('placed_at'))} AS period"),
+        [key, "period"],
+        order_count="count(*)",
+        found=f"percentile_approx(total, array({shares}), {QUANTILE_ACCURACY})",
+    )
+    return estimates.selectExpr(
+        key,
+        f"{period_label('period')} AS period",
+        "order_count",
+        *[f"found[{at}] AS p{percent}" for at, percent in enumerate(percents)],
     )
 
 
 def buyer_sketches(lines: DataFrame, key: str) -> DataFrame:
     """(key, month, line_count, sketch): a summary of the buyers of each month."""
-    return lines.groupBy(key, month_of("placed_at").alias("month")).agg(
-        F.sum("copies").alias("line_count"), distinct_sketch("customer_id").alias("sketch")
-    )
+    months = [key, f"{month_of('placed_at')} AS month"]
+    return aggregate(lines, months, line_count="sum(copies)", sketch=distinct_sketch("customer_id"))
 
 
 def trailing_buyers(sketches: DataFrame, key: str, months: int = 12) -> DataFrame:
     """Distinct buyers of each month and of the ``months`` ending in it, from sketches alone."""
-    own = F.col("age") == 0
-    return (
-        sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
-        .groupBy(key, F.add_months("month", "age").alias("month"))
-        .agg(
-            F.max(F.when(own, F.col("line_count"))).alias("line_count"),
-            F.max(F.when(own, F.hll_sketch_estimate("sketch"))).alias("buyers"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias(f"buyers_{months}m"),
-        )
-        .where(F.col("line_count").isNotNull())
+    estimates = aggregate(
+        sketches.selectExpr("*", f"explode(sequence(0, {months - 1})) AS age"),
+        [key, "add_months(month, age) AS month"],
+        line_count="max(IF(age = 0, line_count, NULL))",
+        buyers="max(IF(age = 0, hll_sketch_estimate(sketch), NULL))",
+        **{f"buyers_{months}m": "hll_sketch_estimate(hll_union_agg(sketch))"},
     )
+    return estimates.where("line_count IS NOT NULL")

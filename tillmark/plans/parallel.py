@@ -27,10 +27,28 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def core_count(spark: SparkSession) -> int:
+    """The tasks that the cluster can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The partitions of a shuffle that adaptive execution leaves alone; at least one per core."""
+    return max(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share a scan with fewer splits than cores among all of them, ahead of costly per-row work.
 
     A large table already has enough splits and is returned unshuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(scan.sparkSession)
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` ahead of a step that multiplies the rows.
+
+    Adaptive execution would size the partitions by the rows it sees, not by what they turn into.
+    """
+    return frame.repartition(shuffle_width(frame.sparkSession), *keys)

@@ -12,22 +12,23 @@ from tillmark.plans.scratch import materialize
 Order = Sequence[Column | str]
 
 
-def top_k(frame: DataFrame, k: int, order: Order, keys: Sequence[str] = ()) -> DataFrame:
-    """The first ``k`` rows of each group, or of the whole frame, with their ``rank`` from 1.
+def top_k(
+    frame: DataFrame, k: int, order: Order, keys: Sequence[str] = (), name: str = "rank"
+) -> DataFrame:
+    """The first ``k`` rows of each group, or of the whole frame, with their rank from 1.
 
     Both forms let Spark cut every partition down to ``k`` rows per group before the shuffle.
     """
     if not keys:
         frame = frame.orderBy(*order).limit(k)
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    ranked = frame.withColumn("rank", rank)
-    return ranked.where(F.col("rank") <= k) if keys else ranked
+    ranked = frame.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(f"{name} <= {k}") if keys else ranked
 
 
 def running_sum(
     frame: DataFrame, name: str, amount: Column, order: Order, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``name``: the sum of ``amount`` over a group's rows up to and including each one.
+    """Add ``name``, a group's sum of ``amount`` up to and including each row, and ``name_total``.
 
     Rows are cut into sorted ranges that are summed on their own. Only the totals of the ranges
     meet in one place, to give each range its starting value.
@@ -35,11 +36,12 @@ def running_sum(
     ranges = materialize(
         frame.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     )
-    earlier = Window.partitionBy(*keys).orderBy("_range")
+    group = Window.partitionBy(*keys)
     starts = (
         ranges.groupBy(*keys, "_range")
-        .agg(F.sum(amount).alias("_total"))
-        .select(*keys, "_range", (F.sum("_total").over(earlier) - F.col("_total")).alias("_start"))
+        .agg(F.sum(amount).alias("_sum"))
+        .withColumn("_start", F.sum("_sum").over(group.orderBy("_range")) - F.col("_sum"))
+        .withColumn(f"{name}_total", F.sum("_sum").over(group))
     )
     so_far = (
         Window.partitionBy(*keys, "_range")
@@ -47,10 +49,10 @@ def running_sum(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return ranges.join(starts, [*keys, "_range"]).select(
-        *frame.columns, (F.col("_start") + F.sum(amount).over(so_far)).alias(name)
+        *frame.columns, (F.col("_start") + F.sum(amount).over(so_far)).alias(name), f"{name}_total"
     )
 
 
 def numbered(frame: DataFrame, name: str, order: Order) -> DataFrame:
     """Add ``name``: each row's position from 1 in the whole frame."""
-    return running_sum(frame, name, F.lit(1), order)
+    return running_sum(frame, name, F.lit(1), order).drop(f"{name}_total")

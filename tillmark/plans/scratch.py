@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.sources.files import Files, literal_path
+from tillmark.files import Files, literal_path
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -1,40 +1,30 @@
-"""From CSV files to typed tables: reading one file, writing a schema, loading a whole delivery."""
+"""From CSV files to typed tables: reading one file, or loading a whole delivery all or nothing."""
 
 from __future__ import annotations
 
 import logging
-import re
-from collections.abc import Mapping, Sequence
-from functools import partial
-from typing import NamedTuple
+from collections import Counter
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillmark.files import Files
 from tillmark.functions import value_forms as forms
-from tillmark.functions.csv_fields import field_count, field_value, split_record
-from tillmark.functions.text import strip
+from tillmark.functions.csv_fields import field_count
 from tillmark.operators import inference
 from tillmark.operators.profile import load_audit
 from tillmark.operators.records import strict_rows, typed_rows
+from tillmark.plans.literal import literal_rows
 from tillmark.plans.parallel import run_together
-from tillmark.sources.csv_export import CsvExport, find_csv_files, read_csv_files, read_csv_folder
-from tillmark.sources.files import Files
-from tillmark.sources.literal import literal_rows
-from tillmark.sources.warehouse import Warehouse
+from tillmark.sources.csv_files import CsvFormatError, find_csv_files, read_csv_files
+from tillmark.sources.schema_file import Schema, SqlColumn
+from tillmark.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
-
-class SqlColumn(NamedTuple):
-    name: str
-    sql_type: str
-    nullable: bool
-
-
-Schema = Mapping[str, Sequence[SqlColumn]]
-
 _STORAGE = {
     "BOOLEAN": T.BooleanType(),
     "BIGINT": T.LongType(),
@@ -46,200 +36,219 @@ _STORAGE = {
 # The widest decimal that Spark keeps in a plain long.
 _COMPACT_DIGITS = 18
 
-_NAME = r'"((?:[^"]|"")*)"'
-_SCHEMA_ENTRY = re.compile(
-    rf"CREATE TABLE {_NAME}|{_NAME} ({'|'.join([*forms.FORM_BITS, forms.TEXT])})\b( NOT NULL)?|{_NAME}"
-)
+# The rows of ``column_evidence`` for one file, by position.
+Evidence = Mapping[int, Row]
 
 
 class BadDeliveryError(ValueError):
-    """A delivery holds records that do not fit the schema; none of it was loaded."""
+    """A delivery does not fit the schema; none of it was loaded."""
 
 
-def scan_csv_raw(spark: SparkSession, path: str) -> DataFrame:
-    """A headed CSV file with every column as text. Records of another width are skipped."""
-    export = read_csv_files(spark, {"file.csv": path})
-    names = inference.header_columns(export.files).orderBy("position").collect()
-    return _scan(export, [SqlColumn(row.column_name, forms.TEXT, True) for row in names])
+class Delivery:
+    """The CSV files of one folder, a table each.
 
+    One pass over all their values yields a row of evidence per column, and that serves to infer a
+    schema, to validate against one and to choose how numbers are stored.
+    """
 
-def scan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headed CSV file with the types that all its values fit; other widths are skipped.
+    def __init__(self, spark: SparkSession, csv_dir: str, file_names: Sequence[str]):
+        self.spark = spark
+        self.csv_dir = csv_dir
+        self.file_names = list(file_names)
+        self.export = read_csv_files(spark, csv_dir, file_names)
+        self._evidence: dict[tuple[str, int], dict[int, Row]] = {}
+
+    @classmethod
+    def of_folder(cls, spark: SparkSession, csv_dir: str) -> Delivery:
+        """All CSV files of a folder; raises ``FileNotFoundError`` if there is none."""
+        names = find_csv_files(spark, csv_dir)
+        if not names:
+            raise FileNotFoundError(f"No CSV file in {csv_dir}")
+        return cls(spark, csv_dir, names)
+
+    @classmethod
+    def of_tables(cls, spark: SparkSession, csv_dir: str, tables: Collection[str]) -> Delivery:
+        """Those files of a folder that feed one of the tables. Others are not even opened."""
+        names = [name for name in find_csv_files(spark, csv_dir) if _table_of(name) in tables]
+        return cls(spark, csv_dir, names)
+
+    @classmethod
+    def of_file(cls, spark: SparkSession, csv_path: str) -> Delivery:
+        """A single file."""
+        files = Files(spark)
+        folder, _, name = files.qualified(csv_path).rpartition("/")
+        if not (name.lower().endswith(".csv") and files.exists(csv_path)):
+            raise FileNotFoundError(f"No CSV file {csv_path}")
+        return cls(spark, folder, [name])
+
+    @cached_property
+    def headers(self) -> dict[str, list[str]]:
+        """The column names of each file that is not empty."""
+        headers: dict[str, list[str]] = {}
+        for row in sorted(inference.header_columns(self.export.files).collect()):
+            headers.setdefault(row.file_path, []).append(row.column_name)
+        for file, names in headers.items():
+            if repeated := _repeated(names):
+                raise CsvFormatError(f"The header of {file} repeats {', '.join(repeated)}")
+        return headers
+
+    @cached_property
+    def columns(self) -> dict[str, list[SqlColumn]]:
+        """The columns of each file that is not empty, typed by all of their values."""
+        evidence = self._examine(self.headers)
+
+        def infer(name: str, seen: Row | None) -> SqlColumn:
+            seen = seen or inference.UNSEEN
+            return SqlColumn(name, seen["sql_type"], seen["nullable"])
+
+        return {
+            file: [infer(name, evidence[file].get(at)) for at, name in enumerate(names, start=1)]
+            for file, names in self.headers.items()
+        }
+
+    def column_types(self) -> DataFrame:
+        """``columns`` as (file_path, position, column_name, sql_type, nullable)."""
+        rows = [
+            (file, position, *column)
+            for file, columns in self.columns.items()
+            for position, column in enumerate(columns, start=1)
+        ]
+        described = "column_name string, sql_type string, nullable boolean"
+        return literal_rows(self.spark, rows, f"file_path string, position int, {described}")
+
+    def rows(self, file: str, columns: Sequence[SqlColumn]) -> DataFrame:
+        """The records of one file, read by position into types that lose no digit."""
+        layout = _storage_layout(columns, self._examine({file: columns})[file])
+        return typed_rows(self.export.records.where(F.col("file_path") == file), layout)
+
+    def load(self, schema: Schema, staged: Transaction) -> DataFrame:
+        """Stage every table of ``schema``, and return (table_name, outcome, row_count).
+
+        A table without a file is ``missing`` and left empty, with a warning. One bad record raises
+        ``BadDeliveryError`` before anything is written.
+        """
+        if repeated := _repeated([_table_of(name) for name in self.file_names]):
+            raise BadDeliveryError(f"{self.csv_dir} has two files for {', '.join(repeated)}")
+        files = {_table_of(name): name for name in self.file_names if _table_of(name) in schema}
+        declared = {file: schema[table] for table, file in files.items()}
+        evidence = self._examine(declared)
+        faults = [
+            f"{file} has {fault}"
+            for file, columns in declared.items()
+            for fault in _faults(columns, evidence[file])
+        ]
+        if faults:
+            raise BadDeliveryError(f"{self.csv_dir} was not loaded: {'; '.join(faults)}")
+
+        def store(table: str) -> DataFrame:
+            return staged.replace(table, self.rows(files[table], schema[table]))
+
+        stored = run_together(self.spark, [partial(store, table) for table in files])
+        missing = [table for table in schema if table not in files]
+        for table in missing:
+            log.warning("%s has no file for table %s, which is left empty", self.csv_dir, table)
+            staged.clear(table, _storage_layout(schema[table], {}))
+        counts = load_audit(self.spark, dict(zip(files, stored)))
+        loaded = counts.selectExpr("table_name", "'loaded' AS outcome", "row_count")
+        return loaded.unionByName(not_loaded(self.spark, missing, "missing"))
+
+    def _examine(self, columns: Mapping[str, Collection]) -> dict[str, Evidence]:
+        """The evidence on each file when it is read with so many columns; gathered only once."""
+        wanted = {file: (file, len(expected)) for file, expected in columns.items()}
+        if unseen := [key for key in wanted.values() if key not in self._evidence]:
+            widths = literal_rows(self.spark, unseen, "file_path string, width int")
+            found = inference.column_evidence(self.export.records, widths).drop("text_since")
+            gathered: dict[tuple[str, int], dict[int, Row]] = {key: {} for key in unseen}
+            for row in found.collect():
+                gathered[wanted[row.file_path]][row.position] = row
+            self._evidence |= gathered
+        return {file: self._evidence[key] for file, key in wanted.items()}
+
+
+def scan_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """A headed CSV file with the types that all its values fit, one row per record.
 
     Unlike Spark's ``inferSchema`` this never turns exact numbers into floating point, and leaves
-    timestamps free of the session's time zone.
+    timestamps free of the session's time zone. A record with a wrong field count has no say in the
+    types, and is read as far as it fits them.
     """
-    export = read_csv_files(spark, {"file.csv": path})
-    found = inference.infer_column_types(export).orderBy("position").collect()
-    return _scan(export, [SqlColumn(row.column_name, row.sql_type, True) for row in found])
+    delivery = Delivery.of_file(spark, csv_path)
+    (file,) = delivery.file_names
+    return delivery.rows(file, delivery.columns.get(file, []))
 
 
-def _scan(export: CsvExport, columns: Sequence[SqlColumn]) -> DataFrame:
-    records = export.records.where(field_count(F.col("body")) == len(columns))
-    has_numbers = any(column.sql_type == "NUMERIC" for column in columns)
-    findings = _inspect(records, {"file.csv": columns}) if has_numbers else []
-    return typed_rows(records, _storage_layout(columns, findings))
+def scan_csv_raw(spark: SparkSession, csv_path: str) -> DataFrame:
+    """A headed CSV file with every column as text. Records of another width are skipped."""
+    delivery = Delivery.of_file(spark, csv_path)
+    (file,) = delivery.file_names
+    names = delivery.headers.get(file, [])
+    records = delivery.export.records.where(f"{field_count('body')} = {len(names)}")
+    layout = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    return typed_rows(records, layout)
 
 
-def load_typed(spark: SparkSession, path: str, layout: T.StructType) -> DataFrame:
+def load_typed(spark: SparkSession, csv_path: str, layout: T.StructType) -> DataFrame:
     """A headed CSV file read by position into a declared layout.
 
     Using the result fails on a wrong field count, an unfit value or a null in a required column.
     """
-    return strict_rows(read_csv_files(spark, {path: path}).records, layout)
+    return strict_rows(Delivery.of_file(spark, csv_path).export.records, layout)
 
 
 def infer_catalog(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """(file_path, table_name, column_count, ddl) for each CSV file of a folder that has a header."""
-    return inference.create_table_statements(
-        inference.infer_column_types(read_csv_folder(spark, csv_dir))
-    )
+    """(file_path, table_name, column_count, ddl) for each CSV file of a folder with a header."""
+    return inference.create_table_statements(Delivery.of_folder(spark, csv_dir).column_types())
 
 
-def generate_schema(spark: SparkSession, csv_dir: str, schema_file: str) -> DataFrame:
-    """Write the statements of ``infer_catalog`` to one file in file-name order, and return them."""
-    catalog = infer_catalog(spark, csv_dir)
-    statements = sorted(catalog.collect())
-    Files(spark).write_text(schema_file, "\n".join(f"{row.ddl}\n" for row in statements))
-    return literal_rows(spark, statements, catalog.schema.simpleString())
+def refresh_tables(delivery: Delivery, schema: Schema, out_dir: str) -> DataFrame:
+    """Replace every table of ``schema`` in the warehouse ``out_dir``; after any failure, none."""
+    with Warehouse(delivery.spark, out_dir).transaction() as staged:
+        return delivery.load(schema, staged)
 
 
-def read_schema(spark: SparkSession, schema_file: str) -> Schema:
-    """The tables of a file from ``generate_schema``.
+def not_loaded(spark: SparkSession, tables: Collection[str], outcome: str) -> DataFrame:
+    """The rows of a load report for tables that received nothing."""
+    rows = [(table, outcome, 0) for table in tables]
+    return literal_rows(spark, rows, "table_name string, outcome string, row_count bigint")
 
-    The file may have been edited since, say to keep an identifier with leading zeros as TEXT.
-    """
-    schema: dict[str, list[SqlColumn]] = {}
-    columns: list[SqlColumn] = []
-    for entry in _SCHEMA_ENTRY.finditer(Files(spark).read_text(schema_file)):
-        table, column, sql_type, not_null, untyped = entry.groups()
-        if untyped is not None:
-            raise ValueError(f"Column {untyped!r} in {schema_file} has no supported type")
-        if table is not None:
-            columns = schema[table.replace('""', '"')] = []
-        else:
-            columns.append(SqlColumn(column.replace('""', '"'), sql_type, not not_null))
-    return schema
-
-
-def refresh_tables(
-    spark: SparkSession,
-    csv_dir: str,
-    schema: Schema,
-    out_dir: str,
-    notes: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Replace every table of ``schema`` in the warehouse ``out_dir`` from a folder, or none.
-
-    Returns (table_name, outcome, row_count). A table without a file is ``missing`` and left empty,
-    with a warning; other files are ignored. One bad record raises ``BadDeliveryError``, and then,
-    as after any failure, the earlier tables stay. ``notes`` are published with the tables.
-    """
-    paths = _paths_by_table(spark, csv_dir, schema)
-    records = read_csv_files(spark, paths).records
-    findings = _inspect(records, {table: schema[table] for table in paths})
-    if faults := sorted(_describe(row, schema) for row in findings if row.faults):
-        raise BadDeliveryError(f"{csv_dir} was not loaded: {'; '.join(faults)}")
-
-    warehouse = Warehouse(spark, out_dir)
-    with warehouse.transaction() as staged:
-
-        def load(table: str) -> None:
-            layout = _storage_layout(schema[table], [row for row in findings if row.file_path == table])
-            if table in paths:
-                staged.replace(table, typed_rows(records.where(F.col("file_path") == table), layout))
-            else:
-                log.warning("%s has no file for table %s, which is left empty", csv_dir, table)
-                staged.clear(table, layout)
-
-        run_together(spark, [partial(load, table) for table in schema])
-        staged.notes.update(notes or {})
-
-    outcome = F.when(F.col("table_name").isin(list(paths)), "loaded").otherwise("missing")
-    counts = load_audit({table: warehouse.read(table) for table in schema})
-    return counts.select("table_name", outcome.alias("outcome"), "row_count")
-
-
-def _paths_by_table(spark: SparkSession, csv_dir: str, schema: Schema) -> dict[str, str]:
-    if not Files(spark).exists(csv_dir):
-        raise FileNotFoundError(f"No folder {csv_dir}")
-    paths: dict[str, str] = {}
-    for name, path in find_csv_files(spark, csv_dir).items():
-        table = name[: -len(".csv")]
-        if table in paths:
-            raise BadDeliveryError(f"{csv_dir} has more than one file for table {table}")
-        if table in schema:
-            paths[table] = path
-    return paths
-
-
-def _inspect(records: DataFrame, layouts: Schema) -> list[Row]:
-    """Check all records against the columns of their ``file_path`` in one job.
-
-    Gives one row per file and position (0 for the field count) with the number of ``faults`` and,
-    for a NUMERIC column, the ``integer_digits`` and ``fraction_digits`` that it needs.
-    """
-    rules = literal_rows(
-        records.sparkSession,
-        [
-            (path, [(forms.FORM_BITS.get(column.sql_type, 0), column.nullable) for column in columns])
-            for path, columns in layouts.items()
-        ],
-        "file_path string, rules array<struct<form: int, nullable: boolean>>",
-    )
-    body = F.col("body")
-    fields = F.when(field_count(body) == F.size("rules"), split_record(body))
-    form, text = F.col("rule.form"), F.col("text")
-    cells = (
-        records.join(F.broadcast(rules), "file_path")
-        .select("file_path", "rules", F.posexplode_outer(fields).alias("at", "field"))
-        .withColumn("rule", F.get("rules", F.col("at")))
-        .withColumn("text", F.when(form != 0, strip(field_value(F.col("field")))))
-        .withColumn("fits", F.coalesce(forms.form_bits(text).bitwiseAND(form) != 0, form == 0))
-        .withColumn("number", F.when(F.col("fits") & (form == forms.FORM_BITS["NUMERIC"]), text))
-    )
-    is_fault = (
-        F.when(F.col("at").isNull(), True)
-        .when(F.col("field") == "", ~F.col("rule.nullable"))
-        .otherwise((form != 0) & ~F.col("fits"))
-    )
-    return (
-        cells.groupBy("file_path", F.coalesce(F.col("at") + 1, F.lit(0)).alias("position"))
-        .agg(
-            F.count_if(is_fault).alias("faults"),
-            F.max(forms.integer_digits(F.col("number"))).alias("integer_digits"),
-            F.max(forms.fraction_digits(F.col("number"))).alias("fraction_digits"),
-        )
-        .collect()
-    )
 
+def _table_of(file_name: str) -> str:
+    return file_name[: -len(".csv")]
 
-def _describe(finding: Row, schema: Schema) -> str:
-    if finding.position == 0:
-        return f"{finding.file_path} has {finding.faults} record(s) with a wrong field count"
-    column = schema[finding.file_path][finding.position - 1]
-    return (
-        f"{finding.file_path}.{column.name} has {finding.faults} value(s) "
-        f"missing or not {column.sql_type}"
-    )
+
+def _repeated(names: Sequence[str]) -> list[str]:
+    return [name for name, times in Counter(names).items() if times > 1]
 
 
-def _storage_layout(columns: Sequence[SqlColumn], findings: Sequence[Row]) -> T.StructType:
+def _faults(columns: Sequence[SqlColumn], evidence: Evidence) -> Iterator[str]:
+    for position, seen in sorted(evidence.items()):
+        if position == inference.RAGGED:
+            yield f"{seen.row_count} record(s) with a wrong field count"
+            continue
+        column = columns[position - 1]
+        if seen.null_count and not column.nullable:
+            yield f"{seen.null_count} missing value(s) in {column.name}"
+        if column.sql_type != forms.TEXT:
+            all_fit = seen.forms is None or seen.forms & forms.FORM_BITS[column.sql_type]
+            if not all_fit or seen.blank_count > seen.null_count:
+                yield f"a value in {column.name} that is not {column.sql_type}"
+
+
+def _storage_layout(columns: Sequence[SqlColumn], evidence: Evidence) -> T.StructType:
     """Spark types that lose nothing. Numbers too long for any decimal are kept as text."""
-    digits = {row.position: (row.integer_digits, row.fraction_digits) for row in findings}
 
-    def storage(position: int, sql_type: str) -> T.DataType:
+    def storage(sql_type: str, seen: Row | None) -> T.DataType:
         if sql_type != "NUMERIC":
             return _STORAGE[sql_type]
-        before, after = digits.get(position, (0, 0))
-        for precision in (_COMPACT_DIGITS, inference.MAX_DECIMAL_DIGITS):
+        before, after = (seen.integer_digits, seen.fraction_digits) if seen else (0, 0)
+        for precision in (_COMPACT_DIGITS, forms.MAX_DECIMAL_DIGITS):
             if before + after <= precision:
                 return T.DecimalType(precision, int(after))
         return T.StringType()
 
     return T.StructType(
         [
-            T.StructField(column.name, storage(position, column.sql_type), column.nullable)
-            for position, column in enumerate(columns, start=1)
+            T.StructField(name, storage(sql_type, evidence.get(position)), nullable)
+            for position, (name, sql_type, nullable) in enumerate(columns, start=1)
         ]
     )

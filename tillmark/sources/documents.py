@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillmark.sources.files import Files, literal_path
+from tillmark.files import Files, literal_path
 
 JSON_OPTIONS = {
     "ignoreNullFields": "false",

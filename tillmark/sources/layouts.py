@@ -1,74 +1,177 @@
-"""The declared layouts of the CSV exports that are loaded one at a time."""
+"""The columns of the chain's tables, in the order of their CSV exports."""
 
 from __future__ import annotations
 
-from pyspark.sql.types import (
-    DataType,
-    DecimalType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
+from collections.abc import Collection
+
+from pyspark.sql import types as T
 
-_ID, _TEXT, _TIME = LongType(), StringType(), TimestampNTZType()
-_MONEY, _QUANTITY = DecimalType(14, 2), DecimalType(12, 3)
+_ID = _COUNT = T.LongType()
+_TEXT, _FLAG, _TIME = T.StringType(), T.BooleanType(), T.TimestampNTZType()
+_MONEY, _RATE, _QUANTITY = T.DecimalType(14, 2), T.DecimalType(5, 2), T.DecimalType(12, 3)
+_STAMPS = {"created_at": _TIME, "updated_at": _TIME}
 
 
-def _layout(columns: dict[str, DataType], optional: tuple[str, ...] = ()) -> StructType:
-    return StructType([StructField(name, kind, name in optional) for name, kind in columns.items()])
+def _layout(optional: Collection[str] = (), **columns: T.DataType) -> T.StructType:
+    return T.StructType(
+        [T.StructField(name, kind, name in optional) for name, kind in columns.items()]
+    )
 
 
 ORDERS = _layout(
-    {
-        "id": _ID,
-        "order_number": _TEXT,
-        "channel": _TEXT,
-        "customer_id": _ID,
-        "salesperson_id": _ID,
-        "location_id": _ID,
-        "status": _TEXT,
-        "subtotal": _MONEY,
-        "discount_amount": _MONEY,
-        "total": _MONEY,
-        "placed_at": _TIME,
-        "created_at": _TIME,
-        "updated_at": _TIME,
-    },
-    optional=("salesperson_id",),
+    id=_ID,
+    order_number=_TEXT,
+    channel=_TEXT,
+    customer_id=_ID,
+    salesperson_id=_ID,
+    location_id=_ID,
+    status=_TEXT,
+    subtotal=_MONEY,
+    discount_amount=_MONEY,
+    total=_MONEY,
+    placed_at=_TIME,
+    **_STAMPS,
+    optional=["salesperson_id"],
+)
+
+ORDER_FEED = T.StructType([*_layout(feed_id=_ID, received_at=_TIME), *ORDERS])
+
+ORDER_ITEMS = _layout(
+    id=_ID,
+    order_id=_ID,
+    product_variant_id=_ID,
+    quantity=_COUNT,
+    unit_price=_MONEY,
+    icms_rate=_RATE,
+    ipi_rate=_RATE,
+    line_total=_MONEY,
+)
+
+PRODUCT_VARIANTS = _layout(
+    id=_ID,
+    product_id=_ID,
+    sku=_TEXT,
+    barcode_ean=_ID,
+    sale_price=_MONEY,
+    cost_price=_MONEY,
+    weight_kg=_QUANTITY,
+    icms_rate=_RATE,
+    ipi_rate=_RATE,
+    is_active=_FLAG,
+    **_STAMPS,
+    optional=["barcode_ean"],
+)
+
+PRODUCTS = _layout(
+    id=_ID,
+    name=_TEXT,
+    description=_TEXT,
+    brand_id=_ID,
+    category_id=_ID,
+    ncm_code=_ID,
+    unit_of_measure=_TEXT,
+    is_active=_FLAG,
+    **_STAMPS,
+    optional=["description"],
+)
+
+CATEGORIES = _layout(
+    id=_ID,
+    name=_TEXT,
+    slug=_TEXT,
+    parent_category_id=_ID,
+    is_active=_FLAG,
+    **_STAMPS,
+    optional=["parent_category_id"],
+)
+
+CUSTOMERS = _layout(
+    id=_ID,
+    person_type=_TEXT,
+    legal_name=_TEXT,
+    trade_name=_TEXT,
+    tax_id=_ID,
+    state_registration=_TEXT,
+    email=_TEXT,
+    phone=_TEXT,
+    is_active=_FLAG,
+    **_STAMPS,
+    optional=["trade_name", "state_registration", "email", "phone"],
+)
+
+PAYMENTS = _layout(
+    id=_ID,
+    order_id=_ID,
+    method=_TEXT,
+    installments=_COUNT,
+    amount=_MONEY,
+    status=_TEXT,
+    paid_at=_TIME,
+    **_STAMPS,
+    optional=["paid_at"],
+)
+
+RETURN_ITEMS = _layout(
+    id=_ID,
+    return_id=_ID,
+    order_item_id=_ID,
+    quantity=_QUANTITY,
+    action=_TEXT,
+    exchange_variant_id=_ID,
+    unit_refund_amount=_MONEY,
+    optional=["exchange_variant_id"],
+)
+
+STOCK_LEVELS = _layout(
+    product_variant_id=_ID,
+    location_id=_ID,
+    quantity_on_hand=_QUANTITY,
+    reorder_point=_TEXT,
+    updated_at=_TIME,
+    optional=["reorder_point"],
 )
 
 # The access key has 44 digits and may start with a zero, so it is text.
 FISCAL_INVOICES = _layout(
-    {
-        "id": _ID,
-        "order_id": _ID,
-        "nfe_number": _TEXT,
-        "nfe_access_key": _TEXT,
-        "series": _ID,
-        "issued_at": _TIME,
-        "status": _TEXT,
-        "total_amount": _MONEY,
-        "xml_storage_uri": _TEXT,
-        "created_at": _TIME,
-        "updated_at": _TIME,
-    }
+    id=_ID,
+    order_id=_ID,
+    nfe_number=_TEXT,
+    nfe_access_key=_TEXT,
+    series=_ID,
+    issued_at=_TIME,
+    status=_TEXT,
+    total_amount=_MONEY,
+    xml_storage_uri=_TEXT,
+    **_STAMPS,
 )
 
 STOCK_MOVEMENTS = _layout(
-    {
-        "id": _ID,
-        "product_variant_id": _ID,
-        "location_id": _ID,
-        "movement_type": _TEXT,
-        "quantity": _QUANTITY,
-        "reference_table": _TEXT,
-        "reference_id": _ID,
-        "employee_id": _ID,
-        "notes": _TEXT,
-        "occurred_at": _TIME,
-        "created_at": _TIME,
-    },
-    optional=("reference_table", "reference_id", "employee_id", "notes"),
+    id=_ID,
+    product_variant_id=_ID,
+    location_id=_ID,
+    movement_type=_TEXT,
+    quantity=_QUANTITY,
+    reference_table=_TEXT,
+    reference_id=_ID,
+    employee_id=_ID,
+    notes=_TEXT,
+    occurred_at=_TIME,
+    created_at=_TIME,
+    optional=["reference_table", "reference_id", "employee_id", "notes"],
 )
+
+# The Parquet tables of a data folder.
+TABLES = {
+    "shop_orders": ORDERS,
+    "order_feed": ORDER_FEED,
+    "order_items": ORDER_ITEMS,
+    "product_variants": PRODUCT_VARIANTS,
+    "products": PRODUCTS,
+    "categories": CATEGORIES,
+    "customers": CUSTOMERS,
+    "payments": PAYMENTS,
+    "return_items": RETURN_ITEMS,
+    "stock_levels": STOCK_LEVELS,
+    "csv_files": _layout(file_path=_TEXT, header=_TEXT, optional=["header"]),
+    "csv_records": _layout(record_id=_ID, file_path=_TEXT, body=_TEXT),
+}

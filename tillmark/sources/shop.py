@@ -6,8 +6,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmark.files import literal_path
 from tillmark.operators.lines import catalog, order_lines
-from tillmark.sources.files import literal_path
+from tillmark.operators.records import CsvExport
+from tillmark.plans.parallel import spread
+from tillmark.sources import layouts
 from tillmark.sources.warehouse import Warehouse
 
 # Tables that a CSV export names differently.
@@ -19,28 +22,37 @@ class Shop:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self.data_dir = data_dir.rstrip("/")
-        self._loaded = Warehouse(spark, data_dir)
+        self._folder = literal_path(str(data_dir).rstrip("/"))
+        self._loaded = Warehouse(spark, str(data_dir))
         self._opened: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
+        """A table with its declared columns, which spares Spark a job to discover them."""
         if name not in self._opened:
-            self._opened[name] = self._open(name)
+            reader = self.spark.read.schema(layouts.TABLES[name])
+            self._opened[name] = self._from_warehouse(name) or reader.parquet(self._path(name))
         return self._opened[name]
 
-    def _open(self, name: str) -> DataFrame:
-        for stored_name in (name, EXPORT_NAMES.get(name)):
-            if stored_name in self._loaded:
-                return self._loaded.read(stored_name)
-        return self.spark.read.parquet(literal_path(f"{self.data_dir}/{name}.parquet"))
+    def as_stored(self, name: str) -> DataFrame:
+        """A table with whatever columns its files have, for the jobs that describe or copy it."""
+        return self._from_warehouse(name) or self.spark.read.parquet(self._path(name))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int = 0) -> DataFrame:
         """A Parquet table as a stream of the files that arrive in it."""
-        reader = self.spark.readStream.schema(self.table(name).schema)
+        reader = self.spark.readStream.schema(layouts.TABLES[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The braces make the path a pattern, which may match a single file as well as a folder.
-        return reader.parquet(f"{literal_path(self.data_dir)}/{{{name}.parquet}}")
+        return reader.parquet(self._path(f"{{{name}}}"))
+
+    def _path(self, name: str) -> str:
+        return f"{self._folder}/{name}.parquet"
+
+    def _from_warehouse(self, name: str) -> DataFrame | None:
+        for stored_name in (name, EXPORT_NAMES.get(name)):
+            if stored_name in self._loaded:
+                return self._loaded.read(stored_name)
+        return None
 
     @property
     def orders(self) -> DataFrame:
@@ -62,6 +74,10 @@ class Shop:
     def categories(self) -> DataFrame:
         return self.table("categories")
 
+    @property
+    def customers(self) -> DataFrame:
+        return self.table("customers")
+
     def product_lines(self, *order_columns: str) -> DataFrame:
         """Order lines that reach a variant, whether or not its product is listed."""
         return order_lines(self.orders, self.items, catalog(self.variants), *order_columns)
@@ -71,6 +87,13 @@ class Shop:
         listed = catalog(self.variants, self.products)
         return order_lines(self.orders, self.items, listed, *order_columns)
 
+    def archive(self, *file_paths: str) -> CsvExport:
+        """The raw deliveries kept in ``csv_files`` and ``csv_records``: all, or the named files."""
+        export = CsvExport(self.table("csv_files"), self.table("csv_records"))
+        if file_paths:
+            export = export.only(*file_paths)
+        return CsvExport(export.files, spread(export.records))
+
 
 def register_views(frames: Mapping[str, DataFrame]) -> None:
     """Create or replace a named view of each frame, for SQL to build on."""

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillmark.functions.text import named
+from tillmark.files import Files, literal_path
+from tillmark.functions.text import identifier
 from tillmark.plans.parallel import union_all
-from tillmark.sources.files import Files, literal_path
+from tillmark.plans.ranking import top_k
 
 # Upserts add a folder of changed rows each; this many are kept before the table is rewritten.
 MAX_CHANGE_FOLDERS = 8
@@ -33,105 +34,69 @@ class ConstraintError(ValueError):
     """A table breaks a NOT NULL or unique constraint and was not published."""
 
 
-class Warehouse:
-    """The tables under one folder, as of opening it and of this object's own transactions."""
+class Snapshot:
+    """The tables that one manifest names, and the small ``notes`` published with them."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, manifest: dict[str, Any]):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self._files = Files(spark)
-        self._manifest = self._newest_manifest()
-
-    def _newest_manifest(self) -> dict[str, Any]:
-        versions = self._files.names(f"{self.root}/manifests")
-        if not versions:
-            return {"version": 0, "tables": {}, "notes": {}}
-        return json.loads(self._files.read_text(f"{self.root}/manifests/{versions[-1]}"))
+        self.root = root
+        self.manifest = manifest
 
     def __contains__(self, name: str) -> bool:
-        return name in self._manifest["tables"]
+        return name in self.manifest["tables"]
 
     @property
     def names(self) -> list[str]:
-        return sorted(self._manifest["tables"])
+        return sorted(self.manifest["tables"])
 
     @property
     def notes(self) -> dict[str, Any]:
-        """Small values published with the tables, such as the last batch applied."""
-        return self._manifest["notes"]
+        return self.manifest["notes"]
 
     def read(self, name: str) -> DataFrame:
         """A table's current rows. Later transactions do not change the returned frame."""
         if name not in self:
             raise KeyError(f"No table {name!r} in {self.root}")
-        table = self._manifest["tables"][name]
+        table = self.manifest["tables"][name]
         schema = StructType.fromJson(table["schema"])
-        reader = self.spark.read.schema(schema)
-        if not table["folders"]:
-            return reader.parquet()
-        base, *changes = (
-            reader.parquet(literal_path(f"{self.root}/{folder}")) for folder in table["folders"]
-        )
-        if changes:
-            changed = _newest_rows(changes, table["key"])
-            base = base.join(changed, table["key"], "left_anti").unionByName(changed)
-        return base if base.columns == schema.names else base.select(*map(named, schema.names))
+        base = self._scan(schema, table["folders"][:1])
+        changes = [self._scan(schema, [folder]) for folder in table["folders"][1:]]
+        if not changes:
+            return base
+        return _overlay(base, _newest_rows(changes, table["key"]), table["key"])
 
-    @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
-        """Stage any number of changes; they are published when the block ends without error."""
-        staged = Transaction(self)
-        yield staged
-        with _PUBLISHING:
-            manifest = self._newest_manifest()
-            for section in ("tables", "notes"):
-                for name, value in staged._manifest[section].items():
-                    opened_with = self._manifest[section].get(name)
-                    if value == opened_with:
-                        continue
-                    if manifest[section].get(name) != opened_with:
-                        raise RuntimeError(f"{name!r} in {self.root} was changed by another writer")
-                    manifest[section][name] = value
-            manifest["version"] += 1
-            path = f"{self.root}/manifests/{manifest['version']:012d}.json"
-            self._files.write_text(path, json.dumps(manifest))
-            self._manifest = manifest
-
-
-class Transaction(Warehouse):
-    """A warehouse with unpublished changes, which its own reads already see."""
-
-    def __init__(self, origin: Warehouse):
-        self.spark = origin.spark
-        self.root = origin.root
-        self._manifest = {"tables": dict(origin._manifest["tables"]), "notes": dict(origin.notes)}
-
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole content of a table."""
+    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        paths = [literal_path(f"{self.root}/{folder}") for folder in folders]
+        return _arranged(self.spark.read.schema(schema).parquet(*paths), schema.names)
+
+
+class Transaction(Snapshot):
+    """Unpublished changes, which its own reads already see."""
+
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows`` the whole content of a table, and return them as stored."""
         folder = self._write(name, rows, partition_by)
-        self._manifest["tables"][name] = {"schema": rows.schema.jsonValue(), "folders": [folder]}
+        self.manifest["tables"][name] = {"schema": rows.schema.jsonValue(), "folders": [folder]}
+        return self.read(name)
 
     def clear(self, name: str, schema: StructType) -> None:
         """Make a table exist without rows."""
-        self._manifest["tables"][name] = {"schema": schema.jsonValue(), "folders": []}
+        self.manifest["tables"][name] = {"schema": schema.jsonValue(), "folders": []}
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert ``rows``, which are unique and not null in ``key``, over those with that key.
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Insert ``rows`` over those with the same ``key``, and return the new rows as stored.
 
-        Only the given rows are written, so the cost follows the change and not the table.
+        The key is unique and not null. Only the given rows are written, so the cost follows the
+        change and not the table.
         """
-        table = self._manifest["tables"].get(name)
-        if table is None:
-            self.replace(name, rows)
-        elif len(table["folders"]) > MAX_CHANGE_FOLDERS:
-            self.replace(name, self.read(name).join(rows, list(key), "left_anti").unionByName(rows))
-        else:
-            folder = self._write(name, rows)
-            self._manifest["tables"][name] = {
-                **table,
-                "key": list(key),
-                "folders": [*table["folders"], folder],
-            }
+        if name not in self:
+            return self.replace(name, rows)
+        if len(self.manifest["tables"][name]["folders"]) > MAX_CHANGE_FOLDERS:
+            self.replace(name, self.read(name))
+        table, folder = self.manifest["tables"][name], self._write(name, rows)
+        changed = {"key": list(key), "folders": [*table["folders"], folder]}
+        self.manifest["tables"][name] = table | changed
+        return self._scan(rows.schema, [folder])
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"tables/{name}/{uuid4().hex}"
@@ -139,28 +104,71 @@ class Transaction(Warehouse):
         return folder
 
 
+class Warehouse(Snapshot):
+    """The tables under one folder, as of opening it and of this object's own transactions."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._files = Files(spark)
+        self._manifests = f"{root.rstrip('/')}/manifests"
+        super().__init__(spark, root.rstrip("/"), self._newest_manifest())
+
+    @contextmanager
+    def transaction(self) -> Iterator[Transaction]:
+        """Stage any number of changes; they are published when the block ends without error."""
+        before = self.manifest
+        draft = {section: dict(before[section]) for section in ("tables", "notes")}
+        yield Transaction(self.spark, self.root, draft)
+        with _PUBLISHING:
+            self._publish(before, draft)
+
+    def _publish(self, before: dict[str, Any], draft: dict[str, Any]) -> None:
+        manifest = self._newest_manifest()
+        for section, entries in draft.items():
+            for name, entry in entries.items():
+                if entry == before[section].get(name):
+                    continue
+                if manifest[section].get(name) != before[section].get(name):
+                    raise RuntimeError(f"{name!r} in {self.root} was changed by another writer")
+                manifest[section][name] = entry
+        manifest["version"] += 1
+        path = f"{self._manifests}/{manifest['version']:012d}.json"
+        self._files.write_text(path, json.dumps(manifest))
+        self.manifest = manifest
+
+    def _newest_manifest(self) -> dict[str, Any]:
+        versions = self._files.names(self._manifests)
+        if not versions:
+            return {"version": 0, "tables": {}, "notes": {}}
+        return json.loads(self._files.read_text(f"{self._manifests}/{versions[-1]}"))
+
+
+def _arranged(rows: DataFrame, names: list[str]) -> DataFrame:
+    return rows if rows.columns == names else rows.selectExpr(*map(identifier, names))
+
+
+def _overlay(base: DataFrame, changed: DataFrame, key: list[str]) -> DataFrame:
+    return _arranged(base.join(changed, key, "left_anti").unionByName(changed), base.columns)
+
+
 def _newest_rows(changes: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     if len(changes) == 1:
         return changes[0]
-    stacked = union_all(rows.withColumn("_age", F.lit(-at)) for at, rows in enumerate(changes))
-    others = [column for column in changes[0].columns if column not in key]
-    newest = [F.min_by(column, "_age").alias(column) for column in others]
-    return stacked.groupBy(*key).agg(F.min("_age").alias("_age"), *newest).drop("_age")
+    stacked = union_all(rows.selectExpr("*", f"{at} AS _change") for at, rows in enumerate(changes))
+    return top_k(stacked, 1, [F.desc("_change")], key, "_rank").drop("_change", "_rank")
 
 
 def check_constraints(
     rows: DataFrame, not_null: Sequence[str] = (), unique: Sequence[str] = ()
 ) -> None:
     """Raise ``ConstraintError`` on a null in a required column or a repeated key."""
-    faults = {f"null in {column}": F.count_if(named(column).isNull()) for column in not_null}
+    faults = {f"null in {name}": f"count_if({identifier(name)} IS NULL)" for name in not_null}
     if unique:
-        distinct_keys = F.count_distinct(F.struct(*map(named, unique)))
-        faults[f"repeated ({', '.join(unique)})"] = F.count("*") - distinct_keys
+        key = ", ".join(map(identifier, unique))
+        faults[f"repeated ({', '.join(unique)})"] = f"count(*) - count(DISTINCT struct({key}))"
     if not faults:
         return
-    counts = rows.agg(*faults.values()).first()
-    found = [f"{fault}: {count} rows" for fault, count in zip(faults, counts) if count]
-    if found:
+    counts = rows.selectExpr(*faults.values()).first()
+    if found := [f"{fault}: {count} rows" for fault, count in zip(faults, counts) if count]:
         raise ConstraintError("; ".join(found))
 
 
@@ -177,9 +185,7 @@ def write_result(
 
     The constraints are checked on the staged files, so the rows are computed only once.
     """
-    warehouse = Warehouse(rows.sparkSession, root)
-    with warehouse.transaction() as staged:
-        staged.replace(name, rows, partition_by)
-        stored = staged.read(name)
+    with Warehouse(rows.sparkSession, root).transaction() as staged:
+        stored = staged.replace(name, rows, partition_by)
         check_constraints(stored, not_null, unique)
     return stored

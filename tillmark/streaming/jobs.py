@@ -1,8 +1,8 @@
-"""The streaming jobs.
+"""Tables that are kept current as files arrive.
 
 Plain aggregates keep their state in Spark's state store. Jobs that join keep it in tables and join
 batch by batch, because only there can Spark split a best seller or a giant order among tasks.
-``files_per_batch`` bounds how much a batch takes on.
+``files_per_batch`` bounds how much a batch takes on; 0 takes all new files at once.
 """
 
 from __future__ import annotations
@@ -10,33 +10,32 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillmark.functions.numbers import MONEY_SUM, QUANTITY_SUM
+from tillmark.functions.numbers import QUANTITY_SUM, money_sum
 from tillmark.operators import customers, demand, inference, records
-from tillmark.operators.calendars import date_bounds
+from tillmark.operators.calendars import Calendar, date_bounds
 from tillmark.operators.daily import filter_channel
 from tillmark.operators.incremental import add_amounts
-from tillmark.operators.lines import catalog, order_lines
-from tillmark.operators.quality import PAID, timely_payments
+from tillmark.operators.lines import catalog, order_lines, orders_of
+from tillmark.operators.quality import IS_PAID, timely_payments
+from tillmark.plans.grouping import aggregate
+from tillmark.plans.joins import having_keys
 from tillmark.plans.parallel import run_together
 from tillmark.plans.scratch import materialize, output_folder
 from tillmark.sources import layouts
-from tillmark.sources.csv_export import CsvExport
 from tillmark.sources.shop import Shop
 from tillmark.sources.warehouse import Transaction
 from tillmark.streaming.sinks import append_stream, first_arrivals, merge_stream, upsert_stream
 
 
 def stream_csv_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
     """Append arriving stock movement records to a typed table or a quarantine; sum up each file."""
     root = output_folder(spark, out_dir, "stock_movements")
     arriving = Shop(spark, data_dir).stream("csv_records", files_per_batch)
-    checked = records.check_records(
-        arriving.where(F.col("file_path").endswith("/stock_movements.csv")), layouts.STOCK_MOVEMENTS
-    )
+    movements = arriving.where("endswith(file_path, '/stock_movements.csv')")
+    checked = records.check_records(movements, layouts.STOCK_MOVEMENTS)
     streams = {
         "stock_movements": records.loaded_rows(checked, "file_path", "record_id"),
         "stock_movements_quarantine": records.rejected_records(checked),
@@ -44,76 +43,70 @@ def stream_csv_ingest(
     loaded, rejected = run_together(
         spark, [partial(append_stream, stream, root, name) for name, stream in streams.items()]
     )
-    return (
-        loaded.unionByName(rejected, allowMissingColumns=True)
-        .groupBy("file_path")
-        .agg(
-            F.count("id").alias("loaded_count"),
-            F.count("outcome").alias("rejected_count"),
-            F.coalesce(F.sum("quantity"), F.lit(0)).cast(QUANTITY_SUM).alias("net_quantity"),
-            F.max("occurred_at").alias("last_occurred_at"),
-        )
+    return aggregate(
+        loaded.unionByName(rejected, allowMissingColumns=True),
+        ["file_path"],
+        loaded_count="count(id)",
+        rejected_count="count(outcome)",
+        net_quantity=f"CAST(coalesce(sum(quantity), 0) AS {QUANTITY_SUM})",
+        last_occurred_at="max(occurred_at)",
     )
 
 
 def stream_column_types(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
     """Keep the table ``column_types`` current, with the record that forced each column to text."""
     shop = Shop(spark, data_dir)
-    export = CsvExport(shop.table("csv_files"), shop.stream("csv_records", files_per_batch))
-    key = inference.COLUMN_KEY
+    files, key = shop.table("csv_files"), inference.COLUMN_KEY
+    evidence = inference.column_evidence(
+        shop.stream("csv_records", files_per_batch), inference.header_widths(files)
+    ).select(*key, "sql_type", "nullable", "text_since")
 
     def merge(staged: Transaction, changed: DataFrame) -> None:
         staged.upsert("column_evidence", changed, key)
-        columns = inference.header_columns(export.files).join(staged.read("column_evidence"), key, "left")
-        staged.replace("column_types", columns.fillna({"sql_type": "TEXT", "nullable": True}))
+        columns = inference.for_every_column(files, staged.read("column_evidence"))
+        staged.replace("column_types", columns.fillna(inference.UNSEEN))
 
     root = output_folder(spark, out_dir, "column_types")
-    warehouse = merge_stream(inference.track_column_types(export), root, "column_types", merge)
-    return warehouse.read("column_types").drop("position")
+    return merge_stream(evidence, root, "column_types", merge).drop("position")
 
 
 def stream_order_status(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
-    """Keep the table ``order_status`` current from a feed that is late, repeated and out of order."""
+    """Keep the table ``order_status`` current from a late, repeated and unordered feed."""
     feed = Shop(spark, data_dir).stream("order_feed", files_per_batch)
-    image = F.struct("updated_at", "feed_id", "status", "total").alias("image")
+    image = "struct(updated_at, feed_id, status, total) AS image"
     # One more row per new version counts the versions without keeping a set of them per order.
     versions = first_arrivals(feed.select("id", "updated_at"), ["id", "updated_at"])
-    current = (
-        feed.select("id", "received_at", image)
-        .unionByName(versions, allowMissingColumns=True)
-        .groupBy("id")
-        .agg(
-            *[F.max("image")[field].alias(field) for field in ("status", "total", "updated_at")],
-            F.count("image").alias("delivery_count"),
-            F.count("updated_at").alias("version_count"),
-            F.min("received_at").alias("first_received_at"),
-        )
+    current = aggregate(
+        feed.selectExpr("id", "received_at", image).unionByName(versions, allowMissingColumns=True),
+        ["id"],
+        status="max(image).status",
+        total="max(image).total",
+        updated_at="max(image).updated_at",
+        delivery_count="count(image)",
+        version_count="count(updated_at)",
+        first_received_at="min(received_at)",
     )
-    return upsert_stream(current, output_folder(spark, out_dir, "order_status"), "order_status", ["id"])
+    root = output_folder(spark, out_dir, "order_status")
+    return upsert_stream(current, root, "order_status", ["id"])
 
 
 def stream_daily_store_sales(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
-    """Keep the table ``store_sales`` current; a resent order counts once, a late one on its own day."""
+    """Keep the table ``store_sales``: a resent order counts once, a late one on its own day."""
     orders = filter_channel(Shop(spark, data_dir).stream("shop_orders", files_per_batch))
-    day = F.to_date("placed_at")
-    sales = orders.select(
-        "id", "location_id", "total", day.alias("day"), (F.to_date("created_at") > day).alias("is_late")
-    )
+    sales = orders.selectExpr("id", "location_id", "total", "date(placed_at) AS day", "created_at")
     key = ["location_id", "day"]
-    totals = (
-        first_arrivals(sales, ["id"])
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("order_count"),
-            F.sum("total").cast(MONEY_SUM).alias("sales"),
-            F.count_if("is_late").alias("late_orders"),
-        )
+    totals = aggregate(
+        first_arrivals(sales, ["id"]),
+        key,
+        order_count="count(*)",
+        sales=money_sum("total"),
+        late_orders="count_if(date(created_at) > day)",
     )
     return upsert_stream(totals, output_folder(spark, out_dir, "store_sales"), "store_sales", key)
 
@@ -122,7 +115,7 @@ def stream_loyal_candidates(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = 0,
     min_categories: int = customers.MIN_CATEGORIES,
 ) -> DataFrame:
     """Keep the table ``loyal_candidates``: who has bought in enough categories, and since when."""
@@ -130,60 +123,62 @@ def stream_loyal_candidates(
     listed = catalog(shop.variants, shop.products)
 
     def merge(staged: Transaction, items: DataFrame) -> None:
-        lines = order_lines(shop.orders, items, listed, "customer_id", "placed_at")
-        entries = materialize(customers.category_entries(lines))
+        orders = orders_of(shop.orders, items)
+        lines = order_lines(orders, items, listed, "customer_id", "placed_at")
+        entries = customers.category_entries(lines)
         if "category_entries" in staged:
-            earlier = customers.cohort_lines(staged.read("category_entries"), entries)
-            entries = materialize(customers.category_entries(entries.unionByName(earlier)))
-        staged.upsert("category_entries", entries, ["customer_id", "category_id"])
+            entries = materialize(entries)
+            earlier = having_keys(staged.read("category_entries"), entries, "customer_id")
+            entries = customers.category_entries(entries.unionByName(earlier))
+        entries = staged.upsert("category_entries", entries, ["customer_id", "category_id"])
         candidates = customers.qualification_times(entries, min_categories)
         staged.upsert("loyal_candidates", candidates, ["customer_id"])
 
-    root = output_folder(spark, out_dir, "loyal_candidates")
     arriving = shop.stream("order_items", files_per_batch)
-    return merge_stream(arriving, root, "loyal_candidates", merge).read("loyal_candidates")
+    root = output_folder(spark, out_dir, "loyal_candidates")
+    needed = arriving.select("order_id", "product_variant_id", "quantity")
+    return merge_stream(needed, root, "loyal_candidates", merge)
 
 
 def stream_demand_surges(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
     """Keep the table ``monthly_demand`` current, and flag months far above their moving average."""
     shop = Shop(spark, data_dir)
     key = ["product_id", "month"]
 
     def merge(staged: Transaction, items: DataFrame) -> None:
-        lines = order_lines(shop.orders, items, catalog(shop.variants), "placed_at")
+        orders = orders_of(shop.orders, items)
+        lines = order_lines(orders, items, catalog(shop.variants), "placed_at")
         units = demand.monthly_units(lines, ["product_id"])
         if "monthly_demand" in staged:
             units = add_amounts(staged.read("monthly_demand"), materialize(units), key, "units")
         staged.upsert("monthly_demand", units, key)
 
+    arriving = shop.stream("order_items", files_per_batch)
     root = output_folder(spark, out_dir, "monthly_demand")
-    warehouse = merge_stream(shop.stream("order_items", files_per_batch), root, "monthly_demand", merge)
-    opened, _ = date_bounds(shop.orders)
-    return demand.surges(warehouse.read("monthly_demand"), opened, ["product_id"])
+    needed = arriving.select("order_id", "product_variant_id", "quantity")
+    monthly = merge_stream(needed, root, "monthly_demand", merge)
+    return demand.surges(monthly, Calendar.months(*date_bounds(shop.orders)), ["product_id"])
 
 
 def stream_order_payment_match(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
-    """Keep the table ``payment_matches``: orders paid within a week, whichever side arrives first."""
+    """Keep the table ``payment_matches``: orders paid within a week, whichever arrives first."""
     shop = Shop(spark, data_dir)
-    orders = shop.stream("shop_orders", files_per_batch).select(
-        F.col("id").alias("order_id"), F.lit(True).alias("is_order"), "id", "total", "placed_at"
+    orders = shop.stream("shop_orders", files_per_batch).selectExpr(
+        "id AS order_id", "true AS is_order", "id", "total", "placed_at"
     )
     payments = (
         shop.stream("payments", files_per_batch)
-        .where((F.col("status") == PAID) & F.col("paid_at").isNotNull())
-        .select("order_id", F.lit(False).alias("is_order"), "id", "status", "amount", "paid_at")
+        .where(f"{IS_PAID} AND paid_at IS NOT NULL")
+        .selectExpr("order_id", "false AS is_order", "id", "status", "amount", "paid_at")
     )
 
     def merge(staged: Transaction, events: DataFrame) -> None:
-        events = materialize(events.distinct())
-        staged.upsert("payment_events", events, ["is_order", "id"])
-        related = staged.read("payment_events").join(
-            events.select("order_id").distinct(), "order_id", "left_semi"
-        )
+        events = staged.upsert("payment_events", events.distinct(), ["is_order", "id"])
+        related = having_keys(staged.read("payment_events"), events, "order_id")
         matches = timely_payments(
             related.where("is_order").select("id", "total", "placed_at"),
             related.where("NOT is_order").select("order_id", "status", "amount", "paid_at"),
@@ -192,4 +187,4 @@ def stream_order_payment_match(
 
     root = output_folder(spark, out_dir, "payment_matches")
     arriving = orders.unionByName(payments, allowMissingColumns=True)
-    return merge_stream(arriving, root, "payment_matches", merge).read("payment_matches")
+    return merge_stream(arriving, root, "payment_matches", merge)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillmark.sources.files import literal_path
+from tillmark.files import literal_path
 from tillmark.sources.warehouse import Transaction, Warehouse
 
 Merge = Callable[[Transaction, DataFrame], None]
@@ -43,8 +43,8 @@ def append_stream(stream: DataFrame, root: str, name: str) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(literal_path(path))
 
 
-def merge_stream(stream: DataFrame, root: str, name: str, merge: Merge) -> Warehouse:
-    """Hand each available batch to ``merge``, in one transaction on the warehouse at ``root``.
+def merge_stream(stream: DataFrame, root: str, name: str, merge: Merge) -> DataFrame:
+    """Hand each available batch to ``merge`` in one transaction, and return the table ``name``.
 
     The batch number is published with the tables. A batch that Spark repeats after a stop is thus
     recognized and not merged twice, even by a merge that adds amounts.
@@ -70,9 +70,9 @@ def merge_stream(stream: DataFrame, root: str, name: str, merge: Merge) -> Wareh
         with warehouse.transaction() as staged:
             merge(staged, spark.read.schema(stream.schema).parquet())
             staged.notes[note] = -1
-    return warehouse
+    return warehouse.read(name)
 
 
 def upsert_stream(stream: DataFrame, root: str, name: str, key: Sequence[str]) -> DataFrame:
     """Keep the table ``name`` equal to a streaming aggregate by ``key``, and return it."""
-    return merge_stream(stream, root, name, lambda staged, rows: staged.upsert(name, rows, key)).read(name)
+    return merge_stream(stream, root, name, lambda staged, rows: staged.upsert(name, rows, key))
