@@ -1,50 +1,66 @@
-"""Comparing a job's result with that of a DuckDB statement over the same tables."""
+"""Comparing a job's result with expected rows, or with a DuckDB statement over the same tables."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Sequence
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+Table = tuple[list[str], list[tuple]]
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process database with a view on each Parquet table of a folder."""
-    database = duckdb.connect()
-    for table in Path(data_dir).glob("*.parquet"):
-        files = f"{table}/*.parquet" if table.is_dir() else table
-        database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
-    return database
 
+def run_sql(sql: str, data_dir: str) -> Table:
+    """Column names and rows, from an in-process database with a view on each table of a folder."""
+    with duckdb.connect() as database:
+        for table in Path(data_dir).glob("*.parquet"):
+            files = f"{table}/*.parquet" if table.is_dir() else table
+            database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
+        result = database.execute(sql)
+        return [column[0] for column in result.description], result.fetchall()
 
-def _in_order(rows) -> list[tuple]:
-    def key(row: tuple):
-        exact = [(value is None, value) for value in row if not isinstance(value, float)]
-        return repr(exact), [value for value in row if isinstance(value, float)]
 
-    def plain(value):
-        return value.normalize() + 0 if hasattr(value, "normalize") else value
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    return run_sql(sql, data_dir)[1]
 
-    return sorted((tuple(map(plain, row)) for row in rows), key=key)
 
+def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
+    def key(row: tuple) -> tuple:
+        exact = [value for value in row if not isinstance(value, float)]
+        plain = [value.normalize() + 0 if isinstance(value, Decimal) else value for value in exact]
+        return repr(plain), [value for value in row if isinstance(value, float)]
 
-def _same(found, expected) -> bool:
-    if isinstance(found, float) and isinstance(expected, float):
+    return sorted(map(tuple, rows), key=key)
+
+
+def _same(found: object, expected: object) -> bool:
+    if isinstance(found, float) and isinstance(expected, (float, int)):
         return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-12)
-    return type(found) is type(expected) and found == expected
+    return found == expected and isinstance(found, bool) == isinstance(expected, bool)
 
 
-def assert_same_rows(found, expected) -> None:
+def assert_same_rows(found: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Both hold the same rows in any order. Floats may differ in their last digits."""
-    found, expected = _in_order(found), _in_order(expected)
+    found = _in_order(found.collect() if isinstance(found, DataFrame) else found)
+    expected = _in_order(expected)
     for ours, theirs in zip(found, expected):
         assert len(ours) == len(theirs) and all(map(_same, ours, theirs)), f"{ours} != {theirs}"
-    assert len(found) == len(expected)
+    assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
+
+
+def assert_same_table(found: Table, expected: Table) -> None:
+    """Names, rows and the kind of value in each column all agree."""
+
+    def kinds(rows: list[tuple]) -> list[set[type]]:
+        return [set(map(type, column)) for column in zip(*rows)]
+
+    assert found[0] == expected[0]
+    assert_same_rows(found[1], expected[1])
+    assert kinds(found[1]) == kinds(expected[1])
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    with connect(data_dir) as database:
-        expected = database.execute(sql)
-        assert result.columns == [column[0] for column in expected.description]
-        assert_same_rows(result.collect(), expected.fetchall())
+    assert_same_table((result.columns, result.collect()), run_sql(sql, data_dir))
