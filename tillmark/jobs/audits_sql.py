@@ -139,3 +139,10 @@ WHERE CASE WHEN levenshtein(a.plain, b.plain) > 4 THEN false ELSE a.plain = b.pl
 TABLE_ROW_COUNTS = " UNION ALL ".join(
     f"SELECT '{table}' AS table_name, count(*) AS row_count FROM {table}" for table in TABLES
 )
+
+# What the estimated quantiles are judged by.
+SORTED_ORDER_TOTALS = """
+SELECT channel, period, list(total ORDER BY total) AS totals
+FROM (SELECT *, unnest([strftime(placed_at, '%Y-%m'), 'all']) AS period FROM shop_orders)
+GROUP BY ALL
+"""

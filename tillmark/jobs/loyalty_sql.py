@@ -163,3 +163,18 @@ SELECT tax_id, count(DISTINCT c.id) AS account_count, min(c.id) AS min_id,
 FROM customers c LEFT JOIN shop_orders o ON o.customer_id = c.id LEFT JOIN breadth USING (tax_id)
 GROUP BY tax_id HAVING account_count > 1
 """
+
+# The input of the segments.
+CATEGORY_MIX = f"""
+WITH {LINES}
+SELECT customer_id, category_id, sum(quantity) AS units FROM listed_lines GROUP BY ALL
+"""
+
+# The exact columns of the repeat purchase propensity.
+CUSTOMER_RECENCY = """
+SELECT customer_id, count(*) FILTER (year(placed_at) < 2026) AS order_count,
+       DATE '2026-01-01' - CAST(max(placed_at) FILTER (year(placed_at) < 2026) AS DATE)
+           AS days_since_last,
+       bool_or(year(placed_at) = 2026 AND quarter(placed_at) = 1) AS ordered_again
+FROM shop_orders GROUP BY customer_id HAVING order_count > 0
+"""

@@ -191,3 +191,9 @@ step_0 AS (SELECT {TARGET} AS product_id, 1::DOUBLE AS score),
 {_WALK_STEPS}
 SELECT * FROM step_10
 """
+
+# What the learned suggestions are judged by.
+KNOWN_AND_NEW_PURCHASES = f"""
+WITH {LINES}
+SELECT customer_id, product_id, year(min(placed_at)) < 2026 AS is_known FROM lines GROUP BY ALL
+"""

@@ -146,3 +146,15 @@ SELECT line_id, order_id, customer_id, channel, status, placed_at, month, produc
        product_id, product_name, category_id, name AS category_name, quantity, line_total
 FROM listed_lines JOIN categories ON id = category_id
 """
+
+# What the estimated buyers are judged by.
+EXACT_DISTINCT_BUYERS = f"""
+WITH {LINES}
+SELECT category_id, m.month, count(*) FILTER (l.month = m.month) AS line_count,
+       count(DISTINCT customer_id) FILTER (l.month = m.month) AS buyers,
+       count(DISTINCT customer_id) AS buyers_12m
+FROM (SELECT DISTINCT category_id, month FROM listed_lines) m
+JOIN listed_lines l USING (category_id)
+WHERE date_diff('month', l.month, m.month) BETWEEN 0 AND 11
+GROUP BY category_id, m.month
+"""
