@@ -23,13 +23,18 @@ def text_literal(text: str) -> str:
 
 
 def strip(value: str) -> str:
-    """The value without Unicode white space at either end."""
-    return f"btrim({value}, '{WHITE_SPACE}')"
+    """A column's value without Unicode white space at either end.
+
+    Trimming a set of characters is slow, so a value between two visible ASCII bytes skips it.
+    """
+    last_byte = f"substr(binary({value}), -1)"
+    is_bare = f"{value} >= '!' AND {value} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
+    return f"IF({is_bare}, {value}, btrim({value}, '{WHITE_SPACE}'))"
 
 
 def is_blank(value: str) -> str:
-    """Whether the value is empty or all white space; null for null."""
-    return f"(trim(LEADING '{WHITE_SPACE}' FROM {value}) = '')"
+    """Whether a column's value is empty or all white space; null for null."""
+    return f"({strip(value)} = '')"
 
 
 def matches(value: str, pattern: str) -> str:

@@ -1,4 +1,4 @@
-"""Spark SQL for which types a stripped piece of CSV text can be read as, and for reading it.
+"""Spark SQL for which types a piece of CSV text can be read as, and for reading it.
 
 Spark's casts alone are too lenient for this (``yes`` is a boolean, ``2024`` a date), so each form
 is a spelling that must match and, where the spelling can lie, a cast that must succeed.
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+from tillmark.functions.csv_fields import field_value
 from tillmark.functions.text import matches
 
 TEXT = "TEXT"
@@ -17,6 +18,7 @@ FORM_BITS = {"BOOLEAN": 1, "BIGINT": 2, "NUMERIC": 4, "DATE": 8, "TIMESTAMP": 16
 
 MAX_DECIMAL_DIGITS = 38
 
+_PADDING = r"\p{IsWhite_Space}*+"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 _PLAIN_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _SPELLINGS = {
@@ -39,7 +41,7 @@ _FORM_OF_TYPE = {
 
 
 def form_bits(value: str) -> str:
-    """The set of forms that a value fits: 0 for plain text, null for a blank."""
+    """The set of forms that a stripped value fits: 0 for plain text, null for a blank."""
     spelled = {form: matches(value, spelling) for form, spelling in _SPELLINGS.items()}
     boolean, bigint, numeric, day, timestamp = FORM_BITS.values()
     # Numbers and dates start with a sign, a point or a digit, which all sort before letters.
@@ -69,7 +71,7 @@ def narrowest_type(bits: str) -> str:
 
 
 def is_plain_number(value: str) -> str:
-    """Whether a value is a number written without an exponent."""
+    """Whether a stripped value is a number written without an exponent."""
     return matches(value, _PLAIN_NUMBER)
 
 
@@ -94,9 +96,17 @@ def fraction_digits(number: str) -> str:
     return f"greatest({written} - {_exponent(number)}, 0)"
 
 
-def typed_value(value: str, data_type: T.DataType) -> str:
-    """A value read as a ``data_type`` other than text, or null if it does not fit."""
+def typed_field(field: str, data_type: T.DataType) -> str:
+    """A field as written, read as ``data_type``; null if it is empty or does not fit.
+
+    One pattern takes off quotes and white space and checks the spelling. That keeps the code that
+    Spark generates for a whole record small enough for the JVM to compile.
+    """
+    if isinstance(data_type, T.StringType):
+        return field_value(field)
     if type(data_type) not in _FORM_OF_TYPE:
         raise ValueError(f"CSV text cannot be read as {data_type.simpleString()}")
-    spelled = matches(value, _SPELLINGS[_FORM_OF_TYPE[type(data_type)]])
-    return f"IF({spelled}, try_cast({value} AS {data_type.simpleString()}), NULL)"
+    spelling = _SPELLINGS[_FORM_OF_TYPE[type(data_type)]]
+    pattern = rf'\A("?+){_PADDING}({spelling}){_PADDING}\1\z'
+    value = f"nullif(regexp_extract({field}, r'{pattern}', 2), '')"
+    return f"try_cast({value} AS {data_type.simpleString()})"

@@ -62,12 +62,13 @@ def cells(records: DataFrame, widths: DataFrame) -> DataFrame:
         splittable(records.join(widths, "file_path"), "file_path")
         .selectExpr("*", f"{split_record('body')} AS fields")
         .selectExpr("*", "posexplode_outer(IF(size(fields) = width, fields, NULL)) AS (at, field)")
+        .selectExpr("*", f"{unquote('field')} AS text")
         .selectExpr(
             "file_path",
             f"coalesce(at + 1, {RAGGED}) AS position",
             "record_id",
             "field",
-            f"{strip(unquote('field'))} AS value",
+            f"{strip('text')} AS value",
         )
     )
 

@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,19 +66,22 @@ def overlaps(
     parts bypass it, so the caller still applies its condition to the result.
     """
     load = load or measure(items, neighbors)
-    columns = _payload(items, "item"), _payload(neighbors, "neighbor")
+    columns = _payload(items, "item")
     if load.widest > TILE_WIDTH:
         items, neighbors = _tiled(items, neighbors)
 
     # No item meets more neighbors than there are entries.
     busy, busy_work = _busy_items(items, neighbors) if load.entries > LANE_WORK else (None, 0)
     calm = items.join(busy, "item", "left_anti") if busy_work else items
-    pairs = _multiply(calm, neighbors, columns, "xxhash64(item)", load.meetings - busy_work, sieve)
+    calm_load = load._replace(meetings=load.meetings - busy_work)
+    pairs = _multiply(calm, neighbors, columns, "xxhash64(item)", calm_load, sieve)
     if not busy_work:
         return pairs
+
     by_part = "xxhash64(item, pmod(xxhash64(basket), parts))"
-    in_parts = _multiply(items.join(busy, "item"), neighbors, columns, by_part, busy_work, None)
-    return pairs.unionByName(aggregate(in_parts, [*columns[0], *columns[1]], shared="sum(shared)"))
+    busy_load = load._replace(meetings=busy_work)
+    in_parts = _multiply(items.join(busy, "item"), neighbors, columns, by_part, busy_load, None)
+    return pairs.unionByName(aggregate(in_parts, pairs.columns[:-1], shared="sum(shared)"))
 
 
 def ascending_overlaps(
@@ -138,34 +142,43 @@ def _busy_items(items: DataFrame, neighbors: DataFrame) -> tuple[DataFrame, floa
     return busy.selectExpr("item", f"ceil(work / {LANE_WORK}) AS parts"), work
 
 
-def _pack(edges: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per group, with one flat array per column."""
-    entry = ", ".join(f"bigint({column}) AS {column}" for column in columns)
-    packed = aggregate(edges, keys, entries=f"collect_list(struct({entry}))")
-    return packed.selectExpr(*keys, *[f"entries.{column} AS {column}" for column in columns])
+def _entry(columns: Sequence[str]) -> str:
+    return f"CAST(array({', '.join(columns)}) AS ARRAY<BIGINT>)"
+
+
+def _packed(columns: Sequence[str]) -> str:
+    """SQL that aggregates rows into one flat array, entry after entry."""
+    return f"flatten(collect_list({_entry(columns)}))"
 
 
 def _multiply(
     items: DataFrame,
     neighbors: DataFrame,
-    columns: tuple[list[str], list[str]],
+    item_columns: Sequence[str],
     dealer: str,
-    work: float,
+    load: Workload,
     sieve: Sieve | None,
 ) -> DataFrame:
+    """Deal the items into lanes by the hash ``dealer``, send their baskets along, and count."""
     spark = items.sparkSession
-    item_columns, neighbor_columns = columns
-    needed = max(core_count(spark), ceil(work / LANE_WORK))
+    neighbor_columns = _payload(neighbors, "neighbor")
+    needed = max(core_count(spark), ceil(load.meetings / LANE_WORK))
     tasks = min(needed, shuffle_width(spark))
     lanes = tasks * ceil(needed / tasks)
 
+    # Baskets are of bounded width here, and one partitioning serves the packing and the join.
+    neighbors, items = (side.repartition(tasks, "basket") for side in (neighbors, items))
+    others = aggregate(neighbors, ["basket"], neighbors=_packed(neighbor_columns))
+    dealt = items.selectExpr("*", f"int(pmod({dealer}, {lanes})) AS lane")
+    if load.meetings > load.entries * lanes:
+        # A typical basket has several items in each lane, which can share one copy of it.
+        own = aggregate(dealt, ["basket", "lane"], items=_packed(item_columns))
+    else:
+        own = dealt.selectExpr("basket", "lane", f"{_entry(item_columns)} AS items")
+
     def count(lane: pa.Table) -> pa.Table:
         return _count_lane(lane, item_columns, neighbor_columns, sieve)
 
-    # Baskets are of bounded width here, and one partitioning serves both packings and the join.
-    dealt = items.selectExpr("*", f"int(pmod({dealer}, {lanes})) AS lane")
-    own = _pack(dealt.repartition(tasks, "basket"), ["basket", "lane"], item_columns)
-    others = _pack(neighbors.repartition(tasks, "basket"), ["basket"], neighbor_columns)
     result = ", ".join(f"{name} bigint" for name in (*item_columns, *neighbor_columns, "shared"))
     return (
         own.join(others.hint("merge"), "basket")
@@ -176,22 +189,27 @@ def _multiply(
     )
 
 
-def _unpack(lane: pa.Table, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray, Pairs]:
+def _unpack(
+    packed: pa.ChunkedArray, columns: Sequence[str]
+) -> tuple[np.ndarray, np.ndarray, Pairs]:
     """Entries per row, a code for each entry that sorts as its id, and the columns by code."""
-    arrays = [lane[column].combine_chunks() for column in columns]
-    ids = arrays[0].flatten().dictionary_encode()
+    entries = pc.list_flatten(packed).to_numpy().reshape(-1, len(columns))
+    ids = pc.dictionary_encode(entries[:, 0])
     codes = np.argsort(np.argsort(ids.dictionary.to_numpy()))[ids.indices.to_numpy()]
     example = np.empty(len(ids.dictionary), np.int64)
     example[codes] = np.arange(len(codes))
-    by_code = {name: array.flatten().to_numpy()[example] for name, array in zip(columns, arrays)}
-    return arrays[0].value_lengths().to_numpy().astype(np.int64), codes, by_code
+    per_row = pc.list_value_length(packed).to_numpy().astype(np.int64) // len(columns)
+    return per_row, codes, {name: entries[example, at] for at, name in enumerate(columns)}
 
 
 def _count_lane(
-    lane: pa.Table, item_columns: list[str], neighbor_columns: list[str], sieve: Sieve | None
+    lane: pa.Table,
+    item_columns: Sequence[str],
+    neighbor_columns: Sequence[str],
+    sieve: Sieve | None,
 ) -> pa.Table:
-    items_per_row, item_codes, items = _unpack(lane, item_columns)
-    row_widths, neighbor_codes, neighbors = _unpack(lane, neighbor_columns)
+    items_per_row, item_codes, items = _unpack(lane["items"], item_columns)
+    row_widths, neighbor_codes, neighbors = _unpack(lane["neighbors"], neighbor_columns)
     shift = len(neighbors["neighbor"]).bit_length()
 
     # Every item entry visits the stretch of neighbor entries that belongs to its row.

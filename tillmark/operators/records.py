@@ -10,11 +10,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
-from tillmark.functions.csv_fields import field_value, split_record
-from tillmark.functions.text import identifier, strip
-from tillmark.functions.value_forms import typed_value
+from tillmark.functions.csv_fields import split_record
+from tillmark.functions.text import identifier
+from tillmark.functions.value_forms import typed_field
 from tillmark.plans.ranking import top_k
 
 LOADED = "loaded"
@@ -44,15 +44,11 @@ def _value_names(layout: StructType) -> list[str]:
 
 def _with_values(records: DataFrame, layout: StructType) -> DataFrame:
     """Add the raw ``fields`` and a typed value per column, null where a field does not fit."""
-    texts, values = [], []
-    for at, column in enumerate(layout):
-        text, value = field_value(f"get(fields, {at})"), f"text_{at}"
-        if not isinstance(column.dataType, StringType):
-            text, value = strip(text), typed_value(value, column.dataType)
-        texts.append(f"{text} AS text_{at}")
-        values.append(f"{value} AS value_{at}")
-    split = records.selectExpr("*", f"{split_record('body')} AS fields")
-    return split.selectExpr("*", *texts).selectExpr("*", *values)
+    values = [
+        f"{typed_field(f'get(fields, {at})', column.dataType)} AS value_{at}"
+        for at, column in enumerate(layout)
+    ]
+    return records.selectExpr("*", f"{split_record('body')} AS fields").selectExpr("*", *values)
 
 
 def typed_rows(records: DataFrame, layout: StructType) -> DataFrame:
