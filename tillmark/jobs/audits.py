@@ -50,6 +50,13 @@ FACT_MEASURES = {
     "return_items": "unit_refund_amount",
 }
 
+# The columns of codes that the analyses compare exactly.
+CODE_COLUMNS = {
+    "shop_orders": ("channel", "status"),
+    "payments": ("status",),
+    "return_items": ("action",),
+}
+
 
 def _for_each_table(
     spark: SparkSession, tables: Iterable[str], report: Callable[[str], DataFrame]
@@ -102,6 +109,21 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_each_table(spark, TABLES, lambda name: profile.null_profile(shop.as_stored(name)))
 
 
+def code_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings of channels and statuses, and the rows and money that filters miss by it."""
+    shop = Shop(spark, data_dir)
+
+    def strays(name: str) -> DataFrame:
+        return quality.stray_spellings(shop.table(name), CODE_COLUMNS[name], FACT_MEASURES[name])
+
+    return _for_each_table(spark, CODE_COLUMNS, strays)
+
+
+def recording_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each channel takes to record a sale, to tell when a day's figures are final."""
+    return quality.recording_delays(Shop(spark, data_dir).orders, ["channel"])
+
+
 def key_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orphans that the analyses silently drop, and the parents that nothing refers to."""
     shop = Shop(spark, data_dir)

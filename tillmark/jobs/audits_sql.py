@@ -1,6 +1,6 @@
 """The results of ``tillmark.jobs.audits`` as DuckDB SQL."""
 
-from tillmark.jobs.audits import FACT_MEASURES, LINKS, TABLES
+from tillmark.jobs.audits import CODE_COLUMNS, FACT_MEASURES, LINKS, TABLES
 from tillmark.jobs.shared_sql import LINES
 
 ORDERS_PROFILE_REPORT = """
@@ -43,6 +43,27 @@ NULL_PROFILE = "UNION ALL".join(
     for table in TABLES
 )
 
+CODE_SPELLING_AUDIT = "UNION ALL".join(
+    rf"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS value,
+           first({column}) OVER (PARTITION BY plain ORDER BY count(*) DESC, {column}) AS usual_value,
+           count(*) AS row_count, sum({FACT_MEASURES[table]}) AS amount
+    FROM (SELECT *, lower(regexp_replace({column}, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'))
+                 AS plain FROM {table})
+    GROUP BY {column}, plain QUALIFY value <> usual_value
+    """
+    for table, columns in CODE_COLUMNS.items()
+    for column in columns
+)
+
+RECORDING_DELAY_PROFILE = """
+SELECT channel, delay_days, count(*) AS order_count, sum(total) AS revenue, recorded_share
+FROM (SELECT *, CAST(created_at AS DATE) - CAST(placed_at AS DATE) AS delay_days,
+             cume_dist() OVER (PARTITION BY channel ORDER BY delay_days) AS recorded_share
+      FROM shop_orders)
+GROUP BY ALL
+"""
+
 KEY_LINK_AUDIT = "UNION ALL".join(
     f"""
     SELECT '{child}.{column}' AS link, count(*) AS child_rows,

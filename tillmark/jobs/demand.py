@@ -107,6 +107,18 @@ def category_recent_demand(
     return demand.recent_periods(demand.with_year_before(series, keys), since)
 
 
+def demand_pattern_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products sell steadily enough for a moving average, and which rarely or in bursts."""
+    shop = Shop(spark, data_dir)
+    monthly = demand.monthly_units(shop.product_lines("placed_at"), PRODUCT)
+    return demand.demand_patterns(monthly, Calendar.months(*date_bounds(shop.orders)), PRODUCT)
+
+
+def product_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The few products that make most of the revenue, whose forecasts deserve the most care."""
+    return demand.revenue_classes(Shop(spark, data_dir).product_lines())
+
+
 def net_demand_after_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's monthly demand less the refunded units. Here repeated rows count once."""
     shop = Shop(spark, data_dir)

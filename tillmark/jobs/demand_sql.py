@@ -75,6 +75,35 @@ LEFT JOIN series past ON past.category_id = s.category_id AND past.month + INTER
 WHERE year(s.month) >= 2025
 """
 
+DEMAND_PATTERN_CLASSES = f"""
+WITH {LINES},
+sold AS (SELECT product_id, month, sum(quantity) AS units FROM lines GROUP BY ALL HAVING units > 0),
+figures AS (
+    SELECT product_id, count(*) AS selling_months,
+           date_diff('month', min(month), (SELECT max(placed_at) FROM shop_orders)) + 1 AS span,
+           var_pop(units) / avg(units) ** 2 AS variation,
+           100 * count(*) * sum(units * units) >= 149 * sum(units) * sum(units) AS uneven
+    FROM sold GROUP BY product_id
+)
+SELECT product_id, selling_months, span / selling_months AS mean_interval, variation,
+       CASE WHEN 100 * span >= 132 * selling_months THEN if(uneven, 'lumpy', 'intermittent')
+            ELSE if(uneven, 'erratic', 'smooth') END AS pattern
+FROM figures
+"""
+
+PRODUCT_REVENUE_CLASSES = f"""
+WITH {LINES},
+earned AS (
+    SELECT product_id, sum(line_total) AS revenue, sum(sum(line_total)) OVER () AS whole,
+           sum(sum(line_total)) OVER (ORDER BY sum(line_total) DESC, product_id) AS reached
+    FROM lines GROUP BY product_id HAVING revenue > 0
+)
+SELECT product_id, revenue, reached / whole AS cumulative_share,
+       CASE WHEN reached - revenue < 0.8 * whole THEN 'A'
+            WHEN reached - revenue < 0.95 * whole THEN 'B' ELSE 'C' END AS revenue_class
+FROM earned
+"""
+
 NET_DEMAND_AFTER_RETURNS = f"""
 WITH {LINES},
 refunded AS (

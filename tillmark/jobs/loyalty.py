@@ -93,6 +93,13 @@ def loyal_customers_by_store(
     )
 
 
+def loyal_customers_by_threshold(
+    spark: SparkSession, data_dir: str, k: int = LOYAL_COUNT
+) -> DataFrame:
+    """The loyal list under every possible minimum of categories, to see what that choice costs."""
+    return customers.loyal_by_threshold(customer_metrics(spark, data_dir), k)
+
+
 def loyal_customers_history(
     spark: SparkSession, data_dir: str, min_categories: int = MIN_CATEGORIES, k: int = LOYAL_COUNT
 ) -> DataFrame:
@@ -140,6 +147,11 @@ def duplicate_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers still order in every later month."""
+    return customers.retention(Shop(spark, data_dir).orders)
+
+
 def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
     """Customers clustered by category mix, each with the distance to their segment's mean."""
     return segment_customers(stored_mix(Shop(spark, data_dir)), segments)

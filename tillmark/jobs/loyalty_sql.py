@@ -85,6 +85,15 @@ WHERE category_count >= 13
 QUALIFY rank <= 10
 """
 
+LOYAL_CUSTOMERS_BY_THRESHOLD = f"""
+WITH {_LOYAL}
+SELECT min_categories,
+       row_number() OVER (PARTITION BY min_categories ORDER BY avg_ticket DESC, customer_id) AS rank,
+       customer_id, order_count, avg_ticket, category_count
+FROM (SELECT *, unnest(generate_series(1, category_count)) AS min_categories FROM metrics)
+QUALIFY rank <= 10
+"""
+
 LOYAL_CUSTOMERS_HISTORY = f"""
 WITH {LINES},
 months AS (
@@ -164,6 +173,18 @@ FROM customers c LEFT JOIN shop_orders o ON o.customer_id = c.id LEFT JOIN bread
 GROUP BY tax_id HAVING account_count > 1
 """
 
+CUSTOMER_RETENTION = """
+WITH starts AS (
+    SELECT customer_id, CAST(date_trunc('month', min(placed_at)) AS DATE) AS first_month
+    FROM shop_orders GROUP BY ALL
+),
+sizes AS (SELECT first_month, count(*) AS joined FROM starts GROUP BY ALL)
+SELECT first_month, date_diff('month', first_month, placed_at) AS months_later,
+       count(DISTINCT customer_id) AS active_customers, sum(total) AS revenue,
+       count(DISTINCT customer_id) / max(joined) AS retained_share
+FROM shop_orders JOIN starts USING (customer_id) JOIN sizes USING (first_month) GROUP BY ALL
+"""
+
 # The input of the segments.
 CATEGORY_MIX = f"""
 WITH {LINES}

@@ -8,13 +8,11 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.operators.customers import MAX_CATEGORIES
 from tillmark.plans.grouping import aggregate
 from tillmark.plans.literal import few_rows
 from tillmark.plans.scratch import materialize
 
-# The vectors are dense, with one position per category.
-MAX_CATEGORIES = 10_000
-
 
 def share_vectors(mix: DataFrame) -> DataFrame:
     """(customer_id, units, shares) from ``category_mix``, for customers with positive units."""

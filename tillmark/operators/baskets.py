@@ -48,19 +48,19 @@ def frequent_bundles(baskets: DataFrame, min_orders: int = 10, max_size: int = 5
     steps = materialize(frequent_pairs(baskets, min_orders).where(rarer_first))
     links = materialize(_steps_within_baskets(baskets, steps.select("item", "neighbor")))
 
+    members = ["member_1", "member_2"]
     levels = [steps.selectExpr("array(item, neighbor) AS bundle", "shared AS order_count")]
-    found = links.selectExpr("basket", "array(item, neighbor) AS bundle")
+    found = links.toDF("basket", *members)
     for size in range(3, max_size + 1):
-        grown = (
-            found.selectExpr("*", "element_at(bundle, -1) AS item")
-            .join(links, ["basket", "item"])
-            .selectExpr("basket", "array_append(bundle, neighbor) AS bundle")
-        )
-        counted = aggregate(grown, ["bundle"], order_count="count(*)")
-        levels.append(materialize(counted.where(f"order_count >= {min_orders}")))
-        if size == max_size or levels[-1].isEmpty():
+        last, added = members[-1], f"member_{size}"
+        members = [*members, added]
+        grown = found.join(links.toDF("basket", last, added), ["basket", last])
+        counted = aggregate(grown, members, order_count="count(*)")
+        frequent = materialize(counted.where(f"order_count >= {min_orders}"))
+        levels.append(frequent.selectExpr(f"array({', '.join(members)}) AS bundle", "order_count"))
+        if size == max_size or frequent.isEmpty():
             break
-        found = materialize(grown.join(levels[-1], "bundle", "left_semi"))
+        found = materialize(grown.join(frequent, members, "left_semi"))
 
     return _with_basket_count(union_all(levels), baskets).selectExpr(
         "array_join(CAST(sort_array(bundle) AS ARRAY<STRING>), ',') AS bundle",

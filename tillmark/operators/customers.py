@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.functions.dates import month_of
 from tillmark.functions.numbers import MONEY_SUM, mean_amount, money_sum, ratio
 from tillmark.functions.windows import over
 from tillmark.operators.calendars import Calendar, date_bounds
@@ -24,6 +25,9 @@ from tillmark.plans.ranking import top_k
 MIN_CATEGORIES = 13
 LOYAL_COUNT = 10
 
+# Jobs that hand a list of all categories to every task refuse a longer one.
+MAX_CATEGORIES = 10_000
+
 # Cosines this close count as equal.
 COSINE_TOLERANCE = 1e-12
 
@@ -76,6 +80,19 @@ def loyal_customers(
     return _best_tickets(filter_diverse(metrics, min_categories), k, keys)
 
 
+def loyal_by_threshold(metrics: DataFrame, k: int = LOYAL_COUNT) -> DataFrame:
+    """The loyal list for every ``min_categories`` that anyone reaches, from one pass.
+
+    Only the best ``k`` of each exact breadth can be on any list, so only they are spread out.
+    """
+    contenders = _best_tickets(metrics, k, ["category_count"]).selectExpr(
+        "*", "explode(sequence(1, category_count)) AS min_categories"
+    )
+    return _best_tickets(contenders, k, ["min_categories"]).select(
+        "min_categories", "rank", "customer_id", "order_count", "avg_ticket", "category_count"
+    )
+
+
 def cohort_lines(lines: DataFrame, cohort: DataFrame) -> DataFrame:
     """The lines of the customers in ``cohort``."""
     return lines.join(cohort.select("customer_id"), "customer_id", "left_semi")
@@ -220,8 +237,8 @@ def gap_offers(
     sold = aggregate(purchases, ["product_id"], buyers="count(*)").join(active, "product_id")
     most_bought_first = [F.desc("buyers"), "product_id"]
     best = top_k(with_category_name(sold, categories), 1, most_bought_first, ["category_id"])
-    # One offer per listed category, so the list is as short as the category table.
-    offers = best.selectExpr("collect_list(struct(category_id, product_id, product_name, buyers))")
+    described = "product_id", "product_name", "buyers"
+    offers = pinned(best.select("category_id", *described), MAX_CATEGORIES)
 
     tried = purchases.select("customer_id", "category_id").distinct()
     nearly = counts_by(tried, "customer_id", "category_count").where(
@@ -233,14 +250,33 @@ def gap_offers(
         tried="collect_list(category_id)",
     )
     untried = "filter(offers, offer -> NOT array_contains(tried, offer.category_id))"
-    described = "product_id", "product_name", "buyers"
     return (
-        lists.withColumn("offers", offers.scalar())
+        lists.withColumn("offers", offers.selectExpr("collect_list(struct(*))").scalar())
         .selectExpr("customer_id", "category_count", f"inline({untried})")
         .select("customer_id", "category_id", "category_count", *described)
     )
 
 
+def retention(orders: DataFrame) -> DataFrame:
+    """(first_month, months_later, active_customers, revenue, retained_share).
+
+    Customers are grouped by the month of their first order. A later month in which none of a group
+    ordered has no row.
+    """
+    months = ["customer_id", f"{month_of('placed_at')} AS month"]
+    active = aggregate(orders, months, spent="sum(total)").selectExpr(
+        "*", f"min(month) {over(CUSTOMER)} AS first_month"
+    )
+    groups = aggregate(
+        active,
+        ["first_month", "int(months_between(month, first_month)) AS months_later"],
+        active_customers="count(*)",
+        revenue=money_sum("spent"),
+    )
+    joined = f"max(active_customers) {over(['first_month'])}"
+    return groups.selectExpr("*", f"active_customers / {joined} AS retained_share")
+
+
 def shared_accounts(customers: DataFrame) -> DataFrame:
     """(tax_id, account_count, min_id) of the buyers who hold more than one account."""
     holders = aggregate(customers, ["tax_id"], account_count="count(*)", min_id="min(id)")

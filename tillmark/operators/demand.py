@@ -9,16 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import month_of
-from tillmark.functions.numbers import QUANTITY_SUM, ratio
+from tillmark.functions.numbers import QUANTITY_SUM, money_sum, ratio
 from tillmark.functions.windows import over
 from tillmark.operators.calendars import Calendar, fill_gaps
 from tillmark.operators.quality import once_per_id
 from tillmark.plans.grouping import aggregate
 from tillmark.plans.parallel import spread_by
-from tillmark.plans.ranking import top_k
+from tillmark.plans.ranking import running_sum, top_k
 
 REFUND = "refund"
 
+# Demand is sparse from this many months between sales, and uneven from this squared coefficient of
+# variation (Syntetos, Boylan and Croston, 2005).
+SPARSE_INTERVAL = 1.32
+UNEVEN_VARIATION = 0.49
+
 
 def monthly_units(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """(keys, month, units) for the months with a line."""
@@ -65,6 +70,47 @@ def with_year_before(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def demand_patterns(monthly: DataFrame, calendar: Calendar, keys: Sequence[str]) -> DataFrame:
+    """(keys, selling_months, mean_interval, variation, pattern) from ``monthly_units``.
+
+    A series runs from its first month with positive demand to the end of the calendar. A moving
+    average suits ``smooth`` demand; ``erratic`` is uneven, ``intermittent`` sparse, ``lumpy`` both.
+    """
+    squared_sum = "pow(sum(units), 2)"
+    figures = aggregate(
+        monthly.where(f"units > 0 AND month <= DATE'{calendar.last}'"),
+        keys,
+        selling_months="count(*)",
+        mean_interval=f"({calendar.length} - {calendar.step_of('min(month)')}) / count(*)",
+        variation=f"(count(*) * sum(pow(units, 2)) - {squared_sum}) / {squared_sum}",
+    )
+    is_uneven = f"variation >= {UNEVEN_VARIATION}"
+    pattern = f"""IF(
+        mean_interval >= {SPARSE_INTERVAL},
+        IF({is_uneven}, 'lumpy', 'intermittent'),
+        IF({is_uneven}, 'erratic', 'smooth')
+    )"""
+    return figures.selectExpr("*", f"{pattern} AS pattern")
+
+
+def revenue_classes(lines: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
+    """(product_id, revenue, cumulative_share, revenue_class) of the products that earn anything.
+
+    From the highest revenue down, class ``A`` is the fewest products that make ``a_percent`` of all
+    revenue, ``B`` those that bring it to ``b_percent``, and ``C`` the rest.
+    """
+    earned = aggregate(lines, ["product_id"], revenue=money_sum("line_total * copies"))
+    highest_first = [F.desc("revenue"), "product_id"]
+    ranked = running_sum(earned.where("revenue > 0"), "reached", F.col("revenue"), highest_first)
+    revenue_class = f"""CASE
+        WHEN (reached - revenue) * 100 < reached_total * {a_percent} THEN 'A'
+        WHEN (reached - revenue) * 100 < reached_total * {b_percent} THEN 'B'
+        ELSE 'C'
+    END"""
+    share = f"{ratio('reached', 'reached_total')} AS cumulative_share"
+    return ranked.selectExpr("product_id", "revenue", share, f"{revenue_class} AS revenue_class")
+
+
 def surges(
     monthly: DataFrame,
     calendar: Calendar,

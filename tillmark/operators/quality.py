@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from tillmark.functions.numbers import MONEY_SUM, money_sum
+from tillmark.functions.text import strip
+from tillmark.functions.windows import over
 from tillmark.plans.grouping import aggregate
 from tillmark.plans.joins import splittable
 from tillmark.plans.literal import literal_rows
@@ -60,6 +62,40 @@ def link_audit(links: Mapping[str, tuple[DataFrame, str, DataFrame]]) -> DataFra
     return names.join(figures, "number", "left").drop("number").fillna(0)
 
 
+def stray_spellings(frame: DataFrame, code_columns: Sequence[str], amount: str) -> DataFrame:
+    """Codes that differ from a more frequent one only by case or outer white space.
+
+    Returns (column_name, value, usual_value, row_count, amount): what a filter on the usual
+    spelling misses.
+    """
+    codes = ", ".join(f"'{column}', {column}" for column in code_columns)
+    counts = aggregate(
+        frame.selectExpr(amount, f"explode(map({codes})) AS (column_name, value)"),
+        ["column_name", "value"],
+        row_count="count(*)",
+        amount=money_sum(amount),
+    )
+    most_frequent_first = over(["column_name", "plain"], "row_count DESC, value")
+    usual = f"first(value) {most_frequent_first} AS usual_value"
+    return (
+        counts.selectExpr("*", f"lower({strip('value')}) AS plain")
+        .selectExpr("column_name", "value", usual, "row_count", "amount")
+        .where("value != usual_value")
+    )
+
+
+def recording_delays(orders: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Orders by the days from their sale to their record, and the share recorded by then."""
+    delays = aggregate(
+        orders,
+        [*keys, "datediff(date(created_at), date(placed_at)) AS delay_days"],
+        order_count="count(*)",
+        revenue=money_sum("total"),
+    )
+    so_far, in_all = (f"sum(order_count) {over(keys, order)}" for order in ("delay_days", ""))
+    return delays.selectExpr("*", f"{so_far} / {in_all} AS recorded_share")
+
+
 def order_total_gaps(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders without lines, with a miscalculated line, or whose amounts do not add up."""
     lines = aggregate(

@@ -76,7 +76,7 @@ def rank_neighbors(similarity: DataFrame, k: int) -> DataFrame:
 
 
 class _MaskedEdges:
-    """Edges with up to ``most`` giants, and their ``items`` as (item, item_size, item_mask).
+    """Edges with up to ``most`` giants; ``items`` has their sizes and, if there are giants, masks.
 
     The caller will leave ``spared`` items of each distinct mask unmasked. Each further giant can
     double those, so only as many are taken as pay off.
@@ -87,8 +87,8 @@ class _MaskedEdges:
         self.load = measure(edges)
         self.giants = self._choose_giants(most, spared) if self.load.widest > GIANT_WIDTH else []
         bits = [f"IF(basket = {giant}, {1 << at}L, 0L)" for at, giant in enumerate(self.giants)]
-        mask = f"bit_or({' | '.join(['0L', *bits])})"
-        self.items = materialize(aggregate(edges, ["item"], item_size="count(*)", item_mask=mask))
+        mask = {"item_mask": f"bit_or({' | '.join(bits)})"} if bits else {}
+        self.items = materialize(aggregate(edges, ["item"], item_size="count(*)", **mask))
 
     def _choose_giants(self, most: int, spared: int) -> list[int]:
         baskets = self.edges.groupBy("basket").count().where(f"count > {GIANT_WIDTH}")
@@ -103,23 +103,24 @@ class _MaskedEdges:
 
     def overlaps(self, items: DataFrame, neighbors: DataFrame, sieve: Sieve) -> DataFrame:
         """Pairs with their full count, except those that meet only in the neighbor's giants."""
-        met = self.edges.join(neighbors, "item")
-        if self.giants:
-            met = met.where((F.col("item_mask") == 0) | ~F.col("basket").isin(self.giants))
-        load = None if self.giants else self.load
-        pairs = overlaps(self.edges.join(items, "item"), _as_neighbors(met), sieve, load)
+        seeking, met = (self.edges.join(end, "item") for end in (items, neighbors))
+        if not self.giants:
+            return overlaps(seeking, _as_neighbors(met), sieve, self.load)
+        unmasked = met.where((F.col("item_mask") == 0) | ~F.col("basket").isin(self.giants))
+        pairs = overlaps(seeking, _as_neighbors(unmasked), sieve)
         return pairs.withColumn("shared", F.expr("shared + bit_count(item_mask & neighbor_mask)"))
 
 
 def _full_count(pairs: Pairs) -> np.ndarray:
-    return pairs["shared"] + np.bitwise_count(pairs["item_mask"] & pairs["neighbor_mask"])
+    in_giants = np.bitwise_count(pairs.get("item_mask", 0) & pairs.get("neighbor_mask", 0))
+    return pairs["shared"] + in_giants
 
 
-def _best_per_item(k: int) -> Sieve:
+def _best_per_item(k: int, must_differ: tuple[str, str]) -> Sieve:
     def sieve(pairs: Pairs) -> np.ndarray:
         # Among one item's neighbors this orders as the cosine does.
         score = _full_count(pairs).astype(np.float64) ** 2 / pairs["neighbor_size"]
-        score[pairs["item_family"] == pairs["neighbor_family"]] = 0
+        score[pairs[must_differ[0]] == pairs[must_differ[1]]] = 0
         starts = np.flatnonzero(np.r_[True, pairs["item"][1:] != pairs["item"][:-1]])
         lengths = np.diff(starts, append=len(score))
         chosen = []
@@ -145,16 +146,12 @@ def nearest_neighbors(
     ``k + 1`` smallest of them can rank through giants alone, and only they are left unmasked.
     """
     masked = _MaskedEdges(edges, MASK_BITS, k + 1)
-
-    def narrowed(chosen: DataFrame | None) -> DataFrame:
-        end = masked.items if chosen is None else masked.items.join(chosen, "item")
-        if "item_family" not in end.columns:
-            end = end.selectExpr("*", "item AS item_family")
-        return splittable(end, "item")
-
-    neighbors = narrowed(candidates)
+    items, neighbors = (
+        masked.items if chosen is None else splittable(masked.items.join(chosen, "item"), "item")
+        for chosen in (sources, candidates)
+    )
+    has_families = "item_family" in neighbors.columns
     if masked.giants:
-        has_families = candidates is not None and "item_family" in candidates.columns
         alike = ["item_mask", "item_family"] if has_families else ["item_mask"]
         leaders = top_k(neighbors, k + 1, ["item_size", "item"], alike).select("item", "rank")
         neighbors = materialize(
@@ -162,8 +159,9 @@ def nearest_neighbors(
             .withColumn("item_mask", F.expr("IF(rank IS NULL, item_mask, 0)"))
             .drop("rank")
         )
-    pairs = masked.overlaps(narrowed(sources), neighbors, _best_per_item(k))
-    scored = _with_similarity(pairs.where("item_family != neighbor_family"))
+    must_differ = ("item_family", "neighbor_family") if has_families else ("item", "neighbor")
+    pairs = masked.overlaps(items, neighbors, _best_per_item(k, must_differ))
+    scored = _with_similarity(pairs.where(" != ".join(must_differ)))
     return rank_neighbors(scored.select("item", "neighbor", "similarity"), k)
 
 
