@@ -80,7 +80,8 @@ def test_nearest_neighbors(edges):
 
 def test_neighbors_are_narrowed_before_they_are_ranked(edges):
     items = edges.selectExpr("item", "pmod(item, 3) AS item_family").distinct()
-    found = similarity.nearest_neighbors(edges, 2, items.where("item > 0"), items.where("item < 34"))
+    sources, candidates = items.where("item > 0"), items.where("item < 34")
+    found = similarity.nearest_neighbors(edges, 2, sources, candidates)
     assert_same_rows(found, best_neighbors(2, lambda a, b: a > 0 and b < 34 and a % 3 != b % 3))
 
 

@@ -46,7 +46,8 @@ NULL_PROFILE = "UNION ALL".join(
 CODE_SPELLING_AUDIT = "UNION ALL".join(
     rf"""
     SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS value,
-           first({column}) OVER (PARTITION BY plain ORDER BY count(*) DESC, {column}) AS usual_value,
+           first({column}) OVER (PARTITION BY plain ORDER BY count(*) DESC, {column})
+               AS usual_value,
            count(*) AS row_count, sum({FACT_MEASURES[table]}) AS amount
     FROM (SELECT *, lower(regexp_replace({column}, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'))
                  AS plain FROM {table})
@@ -149,7 +150,8 @@ WITH spellings AS (
 SELECT a.name AS name_a, b.name AS name_b, CAST(a.plain <> b.plain AS INT) AS distance,
        a.id AS id_a, b.id AS id_b
 FROM spellings a JOIN spellings b ON a.name < b.name AND abs(a.size - b.size) <= 1
-WHERE CASE WHEN levenshtein(a.plain, b.plain) > 4 THEN false ELSE a.plain = b.plain OR list_bool_or([
+WHERE CASE WHEN levenshtein(a.plain, b.plain) > 4 THEN false
+ELSE a.plain = b.plain OR list_bool_or([
     left(a.plain, n) = left(b.plain, n)
     AND right(a.plain, greatest(a.size, b.size) - n - 1)
         = right(b.plain, greatest(a.size, b.size) - n - 1)

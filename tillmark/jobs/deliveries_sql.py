@@ -172,7 +172,8 @@ FROM ({checked_records("file_path = 'manual/orders.csv'", layouts.ORDERS)})
 """
 
 _DIFFERING = ", ".join(
-    f"CASE WHEN o.{name} IS DISTINCT FROM n.{name} THEN '{name}' END" for name in layouts.ORDERS.names
+    f"CASE WHEN o.{name} IS DISTINCT FROM n.{name} THEN '{name}' END"
+    for name in layouts.ORDERS.names
 )
 
 ORDERS_RELOAD_DIFF = f"""

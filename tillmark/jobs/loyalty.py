@@ -17,7 +17,7 @@ from tillmark.plans.scratch import materialize
 from tillmark.sources.shop import Shop, register_views
 
 
-def stored_mix(shop: Shop) -> DataFrame:
+def _stored_mix(shop: Shop) -> DataFrame:
     """Units per customer and category, kept so that the lines are joined only once."""
     return materialize(customers.category_mix(shop.category_lines("customer_id")))
 
@@ -36,7 +36,7 @@ def define_loyalty_views(
 
 
 def _mix_and_loyal(shop: Shop, min_categories: int, k: int) -> tuple[DataFrame, DataFrame]:
-    mix = stored_mix(shop)
+    mix = _stored_mix(shop)
     metrics = customers.customer_metrics(shop.orders, mix)
     return mix, customers.loyal_customers(metrics, min_categories, k)
 
@@ -154,7 +154,7 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
     """Customers clustered by category mix, each with the distance to their segment's mean."""
-    return segment_customers(stored_mix(Shop(spark, data_dir)), segments)
+    return segment_customers(_stored_mix(Shop(spark, data_dir)), segments)
 
 
 def repeat_purchase_propensity(

@@ -88,7 +88,8 @@ QUALIFY rank <= 10
 LOYAL_CUSTOMERS_BY_THRESHOLD = f"""
 WITH {_LOYAL}
 SELECT min_categories,
-       row_number() OVER (PARTITION BY min_categories ORDER BY avg_ticket DESC, customer_id) AS rank,
+       row_number() OVER (PARTITION BY min_categories ORDER BY avg_ticket DESC, customer_id)
+           AS rank,
        customer_id, order_count, avg_ticket, category_count
 FROM (SELECT *, unnest(generate_series(1, category_count)) AS min_categories FROM metrics)
 QUALIFY rank <= 10

@@ -44,11 +44,8 @@ def _order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(baskets.order_baskets(Shop(spark, data_dir).product_lines()))
 
 
-def store_recommendations(
-    shop: Shop, root: str, table: str, product: str | None, k: int = NEIGHBOR_COUNT
-) -> DataFrame:
-    """Replace a table with the neighbors of one named product, or of all; no column may be null."""
-    rows = recommend.recommend(_purchases(shop), shop.products, product, k)
+def store_recommendations(rows: DataFrame, root: str, table: str) -> DataFrame:
+    """Replace a table with the result of ``recommend``, unless a column holds a null."""
     return write_result(rows, root, table, not_null=rows.columns)
 
 
@@ -89,16 +86,18 @@ def similar_products(
     k: int = NEIGHBOR_COUNT,
 ) -> DataFrame:
     """Replace the table ``recommendations``: the products most like a named one, by buyers."""
-    root = output_folder(spark, out_dir, "recommendations")
-    return store_recommendations(Shop(spark, data_dir), root, "recommendations", product, k)
+    shop, table = Shop(spark, data_dir), "recommendations"
+    rows = recommend.recommend(_purchases(shop), shop.products, product, k)
+    return store_recommendations(rows, output_folder(spark, out_dir, table), table)
 
 
 def catalog_recommendations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = NEIGHBOR_COUNT
 ) -> DataFrame:
     """Replace the table ``catalog_recommendations``: the neighbors of every sold product."""
-    root = output_folder(spark, out_dir, "catalog_recommendations")
-    return store_recommendations(Shop(spark, data_dir), root, "catalog_recommendations", None, k)
+    shop, table = Shop(spark, data_dir), "catalog_recommendations"
+    rows = recommend.recommend(_purchases(shop), shop.products, k=k)
+    return store_recommendations(rows, output_folder(spark, out_dir, table), table)
 
 
 def customer_recommendations(

@@ -157,7 +157,8 @@ FROM found, total WHERE len(members) > 1 GROUP BY members, all_orders
 PRODUCT_AFFINITY_GROUPS = f"""
 WITH RECURSIVE {_PURCHASES}, {_SIMILARITY},
 links AS MATERIALIZED (
-    SELECT a.item, a.neighbor FROM nearest a JOIN nearest b ON (a.item, a.neighbor) = (b.neighbor, b.item)
+    SELECT a.item, a.neighbor
+    FROM nearest a JOIN nearest b ON (a.item, a.neighbor) = (b.neighbor, b.item)
 ),
 reach(product_id, origin) AS (
     SELECT product_id, product_id FROM buyers
@@ -172,7 +173,8 @@ FROM (SELECT product_id, min(origin) AS group_id FROM reach GROUP BY ALL)
 _WALK_STEPS = ",".join(
     f"""
     step_{step} AS (
-        SELECT product_id, 0.85 * sum(received / items) + if(product_id = {TARGET}, 0.15, 0) AS score
+        SELECT product_id,
+               0.85 * sum(received / items) + if(product_id = {TARGET}, 0.15, 0) AS score
         FROM (SELECT customer_id, sum(score / users) AS received
               FROM step_{step - 1} JOIN edges USING (product_id) GROUP BY ALL)
         JOIN edges USING (customer_id) GROUP BY product_id

@@ -10,16 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.jobs import CAMPAIGN_PRODUCT, FORECAST_PRODUCT
 from tillmark.jobs.audits import profile_document
 from tillmark.jobs.demand import store_forecast
-from tillmark.jobs.loyalty import define_loyalty_views, stored_mix
+from tillmark.jobs.loyalty import define_loyalty_views
 from tillmark.jobs.recommendations import store_recommendations
 from tillmark.jobs.sales import define_weekday_report
 from tillmark.operators.calendars import HOLDOUT, Holdout
-from tillmark.operators.customers import LOYAL_COUNT, cohort_top_category
+from tillmark.operators.customers import LOYAL_COUNT, category_mix, cohort_top_category
 from tillmark.operators.daily import weekday_extremes
 from tillmark.operators.forecast import forecast_score
+from tillmark.operators.recommend import PURCHASE_KEY, recommend
+from tillmark.plans.grouping import aggregate
 from tillmark.plans.literal import pinned
 from tillmark.plans.parallel import run_together, union_all
-from tillmark.plans.scratch import output_folder
+from tillmark.plans.scratch import materialize, output_folder
 from tillmark.sources.csv_files import fingerprint
 from tillmark.sources.csv_tables import Delivery
 from tillmark.sources.documents import array_document, export_report, object_document
@@ -36,12 +38,16 @@ def publish_reports(
     No file is touched until both models have run, so an unknown product leaves all five as they
     were.
     """
+    # Loyalty and recommendations both start from this, so all lines are joined only once.
+    lines = shop.product_lines("customer_id")
+    purchases = materialize(aggregate(lines, PURCHASE_KEY, units="sum(units)"))
 
     def profile() -> DataFrame:
         return profile_document(shop.as_stored("shop_orders"))
 
     def loyalty() -> DataFrame:
-        mix = stored_mix(shop)
+        listed = shop.products.selectExpr("id AS product_id", "category_id")
+        mix = materialize(category_mix(purchases.join(listed, "product_id")))
         loyal = pinned(define_loyalty_views(shop.orders, mix), LOYAL_COUNT)
         top_category = object_document(cohort_top_category(mix, loyal, shop.categories))
         ranked = array_document(loyal, "rank").toDF("customers")
@@ -54,8 +60,8 @@ def publish_reports(
         return array_document(store_forecast(shop, out_dir, forecast_product, holdout), "month")
 
     def recommendations() -> DataFrame:
-        stored = store_recommendations(shop, out_dir, "recommendations", campaign_product)
-        return array_document(stored, "rank")
+        rows = recommend(purchases, shop.products, campaign_product)
+        return array_document(store_recommendations(rows, out_dir, "recommendations"), "rank")
 
     builders: list[Callable[[], DataFrame]] = [profile, loyalty, weekday, forecast, recommendations]
     documents = {

@@ -86,7 +86,8 @@ FROM forecasts GROUP BY ALL
 STORE_WEEKDAY_TREND_MODEL = f"""
 WITH origin AS (SELECT CAST(min(placed_at) AS DATE) AS first_day FROM shop_orders),
 calendar AS (
-    SELECT CAST(unnest(generate_series(first_day, DATE '2026-03-31', INTERVAL 1 DAY)) AS DATE) AS day
+    SELECT CAST(unnest(generate_series(first_day, DATE '2026-03-31', INTERVAL 1 DAY)) AS DATE)
+        AS day
     FROM origin WHERE DATE '2026-01-01' - first_day >= 14
 ),
 {_STORE_DAYS},

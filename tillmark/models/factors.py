@@ -46,7 +46,8 @@ def factor_suggestions(
         return literal_rows(spark, [], "customer_id long, rank int, product_id long, score double")
 
     bought = purchases.selectExpr("customer_id AS buyer", "product_id AS item")
-    buyers, items = run_together(spark, [partial(_stand_ins, bought, end) for end in bought.columns])
+    numberings = [partial(_stand_ins, bought, end) for end in bought.columns]
+    buyers, items = run_together(spark, numberings)
     ratings = bought.selectExpr("*", "1F AS rating")
     for numbers, end, other in ((buyers, "buyer", "item"), (items, "item", "buyer")):
         ratings = ratings.join(numbers, end).selectExpr(

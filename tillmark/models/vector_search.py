@@ -13,15 +13,16 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillmark.plans.grouping import aggregate
-from tillmark.plans.parallel import core_count, spread_by, union_all
-from tillmark.plans.ranking import numbered, top_k
+from tillmark.plans.parallel import core_count, shuffle_width, union_all
+from tillmark.plans.ranking import top_k
 from tillmark.plans.scratch import materialize
 
-# A task scores one shard of buyers against one block of items, in steps that fit a CPU cache.
+# A task scores a shard of buyers against a block of items, both of about this size, in steps that
+# fit a CPU cache.
 BUYERS_PER_SHARD = 20_000
 BUYERS_PER_STEP = 128
 ITEMS_PER_BLOCK = 4_096
@@ -38,10 +39,12 @@ def best_items(buyers: DataFrame, items: DataFrame, excluded: DataFrame, k: int)
     ``buyers`` is (buyer, vector), ``items`` is (item, vector) and ``excluded`` is (buyer, item).
     All three are read several times, so pass stored or materialized frames.
     """
-    measured = items.selectExpr("*", f"{_LENGTH} AS length")
-    placed = numbered(measured, "place", [F.desc("length"), "item"])
-    blocks = materialize(placed.selectExpr("*", f"(place - 1) DIV {ITEMS_PER_BLOCK} AS block"))
-    block_count = ceil(blocks.count() / ITEMS_PER_BLOCK)
+    block_count = items.count() // ITEMS_PER_BLOCK + 1
+    blocks = materialize(
+        items.selectExpr("*", f"{_LENGTH} AS length")
+        .repartitionByRange(block_count, F.desc("length"), "item")
+        .selectExpr("*", "spark_partition_id() AS block")
+    )
 
     finished, carried = [], []
     wave = range(1)
@@ -53,7 +56,8 @@ def best_items(buyers: DataFrame, items: DataFrame, excluded: DataFrame, k: int)
             return union_all([best, *finished])
 
         best = materialize(best)
-        (longest,) = blocks.where(f"block = {wave.start}").selectExpr("max(length)").first()
+        remaining = blocks.where(f"block >= {wave.start}")
+        (longest,) = remaining.selectExpr("coalesce(max(length), 0)").first()
         buyers = materialize(
             buyers.join(best.where(f"rank = {k}"), "buyer", "left")
             .where(f"score IS NULL OR {_LENGTH} * {longest!r}D > score")
@@ -69,26 +73,28 @@ def _score_wave(
     buyers: DataFrame, blocks: DataFrame, wave: range, excluded: DataFrame, k: int
 ) -> DataFrame:
     """The best ``k`` of every block in a wave, for every buyer."""
-    shards = max(2 * core_count(buyers.sparkSession), ceil(buyers.count() / BUYERS_PER_SHARD))
+    spark = buyers.sparkSession
+    shards = max(core_count(spark), ceil(buyers.count() / BUYERS_PER_SHARD))
     items = blocks.where(f"block >= {wave.start} AND block < {wave.stop}")
     barred = aggregate(
         excluded.join(items, "item"), ["buyer", "block"], barred="collect_list(item)"
     )
     asking = (
-        buyers.selectExpr("*", f"explode(sequence({wave[0]}L, {wave[-1]}L)) AS block")
+        buyers.selectExpr("*", f"explode(sequence({wave[0]}, {wave[-1]})) AS block")
         .join(barred, ["buyer", "block"], "left")
-        .selectExpr("*", f"pmod(xxhash64(buyer), {shards}) AS shard")
+        .selectExpr("*", f"pmod(hash(buyer), {shards}) AS shard")
     )
-    each_shard = f"explode(sequence(0L, {shards - 1}L)) AS shard"
-    offered = items.selectExpr("block", "item", "vector", each_shard)
+    offered = items.selectExpr("*", f"explode(sequence(0, {shards - 1})) AS shard")
+
+    def by_cell(side: DataFrame) -> GroupedData:
+        cells = side.selectExpr("*", f"block * {shards} + shard AS cell")
+        return cells.repartitionById(shuffle_width(spark), "cell").groupBy("cell")
 
     def score(buyer_rows: pa.Table, item_rows: pa.Table) -> pa.Table:
         return _score_block(buyer_rows, item_rows, k)
 
-    left, right = (
-        spread_by(side, "block", "shard").groupBy("block", "shard") for side in (asking, offered)
-    )
-    return left.cogroup(right).applyInArrow(score, "buyer bigint, item bigint, score double")
+    found = "buyer bigint, item bigint, score double"
+    return by_cell(asking).cogroup(by_cell(offered)).applyInArrow(score, found)
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:

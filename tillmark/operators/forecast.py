@@ -122,7 +122,9 @@ def compare_baselines(series: DataFrame, keys: Sequence[str], pool_by: str) -> D
         "last_month": f"{earlier_actual(1, keys)} * {WINDOW}",
         "last_year": f"{earlier_actual(12, keys)} * {WINDOW}",
     }
-    errors = [f"{scaled} - actual * {WINDOW} AS {name}" for name, scaled in scaled_forecasts.items()]
+    errors = [
+        f"{scaled} - actual * {WINDOW} AS {method}" for method, scaled in scaled_forecasts.items()
+    ]
 
     def score(method: str) -> str:
         return f"""struct(

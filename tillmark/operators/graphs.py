@@ -92,7 +92,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _label_remainder(links: pa.Table) -> pa.Table:
-    """Hook each label under the lowest one linked to it, and shorten the chains, until all agree."""
+    """Hook each label under the lowest linked one, and shorten the chains, until all agree."""
     ends = np.stack([links["node"].to_numpy(), links["other"].to_numpy()])
     nodes = np.unique(ends)
     one, other = np.searchsorted(nodes, ends)
@@ -110,7 +110,7 @@ def affinity_groups(items: DataFrame, neighbors: DataFrame) -> DataFrame:
     Two products are linked if each is among the other's neighbors. A group holds all that links
     connect, and is named after its lowest id.
     """
-    both_ways = "inline(array((item AS node, neighbor AS other), (neighbor AS node, item AS other)))"
+    both_ways = "stack(2, item, neighbor, neighbor, item) AS (node, other)"
     choices = aggregate(neighbors.selectExpr(both_ways), ["node", "other"], votes="count(*)")
     links = materialize(choices.where("votes = 2").drop("votes"))
     members = materialize(
@@ -146,9 +146,8 @@ def random_walk(
 
     def hand_over(scores: DataFrame, giver: str, taker: str, new_score: str) -> DataFrame:
         last_slice = f"{giver}_degree DIV {EDGES_PER_SLICE}"
-        shares = scores.selectExpr(
-            giver, f"explode(sequence(0, {last_slice})) AS slice", f"score / {giver}_degree AS share"
-        )
+        each_slice = f"explode(sequence(0, {last_slice})) AS slice"
+        shares = scores.selectExpr(giver, each_slice, f"score / {giver}_degree AS share")
         sliced = edges.selectExpr("*", f"pmod(xxhash64({taker}), {last_slice} + 1) AS slice")
         received = sliced.join(shares, [giver, "slice"])
         return aggregate(received, [taker, f"{taker}_degree"], score=new_score)

@@ -1,14 +1,16 @@
 """Reading CSV files as whole records, in parallel even where quoted fields hold line breaks.
 
 Spark's own CSV reader gives such a file to a single task. Here files are read as splittable text,
-and the lines of a *wrapped* record are put together again.
+and the lines of a *wrapped* record are put together again. Exactly two of its lines *toggle*, that
+is, hold an odd number of quotes: the first and the last. Counting toggles from the top of a file
+therefore tells which record a line belongs to.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.files import Files, literal_path
@@ -19,7 +21,9 @@ from tillmark.plans.literal import literal_rows
 from tillmark.plans.parallel import union_all
 from tillmark.plans.scratch import materialize
 
-# 1 for a line that opens or closes a quoted field without doing both, else 0.
+# One task counts through a file or part up to this size; a larger one is counted block by block.
+SMALL_PART_BYTES = 32 * 2**20
+
 _TOGGLE = f"{occurrences('line', QUOTE)} % 2"
 _BODY = "IF(endswith(line, char(13)), left(line, length(line) - 1), line)"
 
@@ -51,37 +55,45 @@ def read_csv_files(
     """Read headed UTF-8 CSV files, given by paths of equal depth below ``root``.
 
     A path may also be a folder of parts that each repeat the header, as Spark writes them. Files
-    with one record per line are scanned in place, without shuffle or copy, and have null record
-    ids unless ``numbered`` asks for line numbers. Empty lines are not records.
+    with one record per line are scanned in place, without shuffle or copy. Record ids are null
+    unless ``numbered`` asks for line numbers. Empty lines are not records.
     """
     files = Files(spark)
     root = files.qualified(root)
     headers = {path: files.first_line(f"{root}/{path}") for path in file_paths}
     first_lines = {path: line for path, line in headers.items() if line is not None}
     if not first_lines:
-        records = literal_rows(spark, [], "record_id bigint, file_path string, body string")
-        return CsvExport(_files_frame(spark, headers), records)
+        nothing = literal_rows(spark, [], "record_id bigint, file_path string, body string")
+        return _export(headers, nothing)
 
     lines = _lines(spark, root, first_lines)
-    unclear = _files_that_need_line_numbers(lines)
-    to_number = list(first_lines) if numbered else unclear
-    is_numbered = F.col("file_path").isin(to_number)
+    irregular = _irregular_files(lines)
+    to_join = list(first_lines) if numbered else [file.file_path for file in irregular]
+    needs_joining = F.col("file_path").isin(to_join)
     pieces = []
-    if len(to_number) < len(first_lines):
-        pieces.append(_one_record_per_line(lines.where(~is_numbered)))
-    if to_number:
-        joined = _join_wrapped_lines(_number_lines(lines.where(is_numbered)))
-        headers |= _whole_headers(joined)
-        pieces.append(joined.where("NOT is_header").drop("is_header"))
-    return CsvExport(_files_frame(spark, headers), union_all(pieces).where("body != ''"))
-
-
-def _files_frame(spark: SparkSession, headers: Mapping[str, str | None]) -> DataFrame:
-    return literal_rows(spark, headers.items(), "file_path string, header string")
+    if len(to_join) < len(first_lines):
+        pieces.append(_one_record_per_line(lines.where(~needs_joining)))
+    if to_join:
+        by_blocks = numbered or any(file.largest_part > SMALL_PART_BYTES for file in irregular)
+        count_toggles = _count_by_block if by_blocks else _count_by_part
+        joined = _join_wrapped_lines(count_toggles(lines.where(needs_joining)))
+        if any(file.has_unclear_header for file in irregular):
+            headers |= _whole_headers(joined)
+        # Naming its files lets Spark leave this piece out of a plan for any other file.
+        pieces.append(joined.where(needs_joining).where("NOT is_header").drop("is_header"))
+    records = union_all(pieces).where("body != ''")
+    if not numbered:
+        records = records.withColumn("record_id", F.expr("bigint(NULL)"))
+    return _export(headers, records)
+
+
+def _export(headers: Mapping[str, str | None], records: DataFrame) -> CsvExport:
+    files = literal_rows(records.sparkSession, headers.items(), "file_path string, header string")
+    return CsvExport(files, records)
 
 
 def _lines(spark: SparkSession, root: str, first_lines: Mapping[str, str]) -> DataFrame:
-    """(file_path, part, block, line, first_line), in one scan.
+    """(file_path, part, block, line, toggle, first_line), in one scan.
 
     ``file_path`` is worked out from the part's location, so a filter on it skips whole files.
     """
@@ -98,70 +110,78 @@ def _lines(spark: SparkSession, root: str, first_lines: Mapping[str, str]) -> Da
             "_metadata.file_block_start AS block",
             "value AS line",
         )
-        .withColumn("first_line", first_line[F.col("file_path")])
+        .withColumns({"toggle": F.expr(_TOGGLE), "first_line": first_line[F.col("file_path")]})
     )
 
 
-def _files_that_need_line_numbers(lines: DataFrame) -> list[str]:
-    """Files in which a line cannot be told to be a record, or the header, by its text alone."""
+def _irregular_files(lines: DataFrame) -> list[Row]:
+    """The files in which a line cannot be told to be a record, or the header, by its text alone."""
     parts = aggregate(
         lines,
         ["file_path", "part"],
-        toggles=f"sum({_TOGGLE})",
-        headers=f"count_if({_BODY} = first_line)",
-    ).where("toggles > 0 OR headers != 1")
-    unclear = aggregate(parts, ["file_path"], is_unclosed="bool_or(toggles % 2 = 1)").collect()
-    if unclosed := sorted(row.file_path for row in unclear if row.is_unclosed):
+        toggles="sum(toggle)",
+        headers=f"count_if(toggle = 0 AND {_BODY} = first_line)",
+        size="sum(octet_length(line) + 1)",
+    )
+    irregular = aggregate(
+        parts,
+        ["file_path"],
+        is_irregular="bool_or(toggles > 0 OR headers != 1)",
+        is_unclosed="bool_or(toggles % 2 = 1)",
+        has_unclear_header="bool_or(headers = 0)",
+        largest_part="max(size)",
+    ).where("is_irregular")
+    found = sorted(irregular.collect())
+    if unclosed := [file.file_path for file in found if file.is_unclosed]:
         raise CsvFormatError(f"A quoted field is never closed in {', '.join(unclosed)}")
-    return sorted(row.file_path for row in unclear)
+    return found
 
 
 def _one_record_per_line(lines: DataFrame) -> DataFrame:
-    return lines.where(f"{_BODY} != first_line").selectExpr(
-        "CAST(NULL AS BIGINT) AS record_id", "file_path", f"{_BODY} AS body"
+    records = lines.where(f"{_BODY} != first_line")
+    return records.selectExpr("bigint(NULL) AS record_id", "file_path", f"{_BODY} AS body")
+
+
+def _count_within(lines: DataFrame, unit: Sequence[str]) -> DataFrame:
+    """Add each line's ``number`` and the ``toggles`` up to it, both counted within a unit."""
+    so_far = f"OVER (PARTITION BY {', '.join(unit)} ORDER BY block, seen ROWS UNBOUNDED PRECEDING)"
+    return (
+        lines.selectExpr("*", "monotonically_increasing_id() AS seen")
+        .selectExpr("*", f"count(*) {so_far} AS number", f"sum(toggle) {so_far} AS toggles")
+        .selectExpr("* EXCEPT (seen, first_line)", "block = 0 AND number = 1 AS is_header")
     )
 
 
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """(file_path, number, is_header, wrap, line), where ``wrap`` names a line's wrapped record.
+def _count_by_part(lines: DataFrame) -> DataFrame:
+    return _count_within(lines, ["part"])
 
-    Exactly two lines of such a record toggle, its first and its last, so counting toggles from the
-    top of a file tells which record a line is in. Every block of the file counts for itself and
-    starts from the totals of the blocks before it.
-    """
-    block_key = ["file_path", "part", "block"]
-    in_block = "OVER (PARTITION BY part, block ORDER BY seen ROWS UNBOUNDED PRECEDING)"
-    counted = materialize(
-        lines.selectExpr("*", "monotonically_increasing_id() AS seen", f"{_TOGGLE} AS toggle")
-        .selectExpr("*", f"count(*) {in_block} AS nth", f"sum(toggle) {in_block} AS toggles")
-        .drop("seen", "first_line")
-    )
+
+def _count_by_block(lines: DataFrame) -> DataFrame:
+    """Every block of a file counts for itself, and adds the totals of the blocks before it."""
+    block = ["file_path", "part", "block"]
+    counted = materialize(_count_within(lines, block))
     in_file = "OVER (PARTITION BY file_path ORDER BY part, block)"
-    starts = aggregate(counted, block_key, lines="count(*)", toggles="sum(toggle)").selectExpr(
-        *block_key,
+    starts = aggregate(counted, block, lines="count(*)", toggles="sum(toggle)").selectExpr(
+        *block,
         f"sum(lines) {in_file} - lines AS lines_before",
         f"sum(toggles) {in_file} - toggles AS toggles_before",
     )
-    so_far = "(toggles_before + toggles)"
-    return counted.join(starts, block_key).selectExpr(
-        "file_path",
-        "lines_before + nth AS number",
-        "block = 0 AND nth = 1 AS is_header",
-        f"IF(toggle = 1 OR {so_far} % 2 = 1, ({so_far} - 1) DIV 2, NULL) AS wrap",
-        "line",
+    return counted.join(starts, block).withColumns(
+        {"number": F.expr("lines_before + number"), "toggles": F.expr("toggles_before + toggles")}
     )
 
 
-def _join_wrapped_lines(numbered: DataFrame) -> DataFrame:
+def _join_wrapped_lines(counted: DataFrame) -> DataFrame:
     """(record_id, file_path, body, is_header): whole records, numbered by their first line."""
+    is_wrapped = "(toggle = 1 OR toggles % 2 = 1)"
     joined = aggregate(
-        numbered.where("wrap IS NOT NULL"),
-        ["file_path", "wrap"],
+        counted.where(is_wrapped),
+        ["file_path", "part", "(toggles - 1) DIV 2 AS nth_wrapped"],
         number="min(number)",
         is_header="bool_or(is_header)",
         line="listagg(line, char(10)) WITHIN GROUP (ORDER BY number)",
     )
-    records = numbered.where("wrap IS NULL").unionByName(joined)
+    records = counted.where(f"NOT {is_wrapped}").unionByName(joined, allowMissingColumns=True)
     return materialize(
         records.selectExpr("number AS record_id", "file_path", f"{_BODY} AS body", "is_header")
     )

@@ -1,6 +1,6 @@
 """Jobs that keep tables current as files arrive.
 
 Each one works through the files that are new since its last run in the same ``out_dir``, and then
-stops, so it can be scheduled as often as wanted and resumed after any failure. No row is dropped for
-being late, which is why there are no watermarks.
+stops, so it can be scheduled as often as wanted and resumed after any failure. No row is dropped
+for being late, which is why there are no watermarks.
 """

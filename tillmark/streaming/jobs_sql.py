@@ -40,7 +40,9 @@ GROUP BY customer_id HAVING category_count >= 13
 
 STREAM_DEMAND_SURGES = f"""
 WITH {LINES},
-demand AS (SELECT product_id, month, CAST(sum(quantity) AS BIGINT) AS actual FROM lines GROUP BY ALL)
+demand AS (
+    SELECT product_id, month, CAST(sum(quantity) AS BIGINT) AS actual FROM lines GROUP BY ALL
+)
 SELECT d.product_id, d.month, d.actual, coalesce(sum(h.actual), 0) / 3 AS forecast
 FROM demand d
 LEFT JOIN demand h
