@@ -47,16 +47,18 @@ def test_shuffled_arrivals_with_stops(spark, odd_dir, tmp_path, monkeypatch, job
         random.Random(8).shuffle(rows)
     data_dir, out_dir = write_shop(tmp_path / "in", **tables), str(tmp_path / "out")
 
-    for batch, stop in enumerate(["before", "after", None]):
+    def arrive(batch):
         for name, rows in arriving.items():
             add_rows(data_dir, name, rows[batch::3])
-        if job is jobs.stream_csv_ingest or stop is None:
-            result = job(spark, data_dir, out_dir, files_per_batch=1)
-            continue
+
+    for batch, moment in enumerate(["before", "after"]):
+        arrive(batch)
         with monkeypatch.context() as patch:
-            patch.setattr(Warehouse, "transaction", stopping(stop))
+            patch.setattr(Warehouse, "transaction", stopping(moment))
             with pytest.raises(StreamingQueryException, match="InterruptedError"):
                 job(spark, data_dir, out_dir)
+    arrive(2)
+    result = job(spark, data_dir, out_dir, files_per_batch=1)
 
     expected = getattr(jobs_sql, job.__name__.upper())
     assert_matches_sql(result, expected, odd_dir)
@@ -71,3 +73,10 @@ def test_a_stream_may_start_before_its_first_file(spark, odd_dir, tmp_path, job)
     add_rows(tmp_path, table, odd_tables()[table])
     result = job(spark, str(tmp_path), f"{tmp_path}/out")
     assert_matches_sql(result, getattr(jobs_sql, job.__name__.upper()), odd_dir)
+
+
+def test_a_stream_that_lost_its_progress_does_not_start_over(spark, odd_dir, tmp_path):
+    with Warehouse(spark, str(tmp_path)).transaction() as staged:
+        staged.notes["monthly_demand_batches"] = 3
+    with pytest.raises(FileNotFoundError, match="is gone"):
+        jobs.stream_demand_surges(spark, odd_dir, str(tmp_path))

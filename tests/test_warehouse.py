@@ -45,7 +45,7 @@ def test_upserts_act_like_a_dictionary_across_rewrites(spark, frame, root, monke
         with house.transaction() as staged:
             staged.upsert("a", frame(COLUMNS, *zip(change.values(), change)), ["id"])
         assert_same_rows(house.read("a"), zip(expected.values(), expected))
-        assert len(house.manifest["tables"]["a"]["folders"]) <= 4
+        assert len(house.manifest["tables"]["a"]["changes"]) <= 3
 
 
 def test_writers_may_share_a_warehouse_but_not_a_table(spark, frame, root):

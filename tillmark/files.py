@@ -78,7 +78,7 @@ class Files:
         """Write a UTF-8 file under a hidden name and rename it, so that it is never seen torn."""
         system, location = self._locate(path)
         location = system.makeQualified(location)
-        if system.getUri().getScheme() == "file":
+        if self._java("org.apache.hadoop.fs.LocalFileSystem")._java_lang_class.isInstance(system):
             # Without a checksum file beside it, the file can still be read after a manual edit.
             system = system.getRawFileSystem()
         draft = self._path(location.getParent(), f".{uuid4().hex}.tmp")

@@ -6,14 +6,11 @@ which a file is known as ``<delivery>/<file name>``.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.jobs.ingest import FIRST_DELIVERY
 from tillmark.operators import inference, records
-from tillmark.plans.parallel import run_together
 from tillmark.plans.scratch import output_folder
 from tillmark.sources import layouts
 from tillmark.sources.shop import Shop
@@ -61,15 +58,10 @@ def load_orders_with_quarantine(
     Both are replaced together. Returns what became of each record.
     """
     export = Shop(spark, data_dir).archive(file_path)
-    checked = records.check_records(export.records, layouts.ORDERS)
+    loaded, rejected = records.sort_out(export.records, layouts.ORDERS, "record_id")
     with Warehouse(spark, output_folder(spark, out_dir, "orders")).transaction() as staged:
-        loaded, rejected = run_together(
-            spark,
-            [
-                partial(staged.replace, "orders", records.loaded_rows(checked, "record_id")),
-                partial(staged.replace, "orders_quarantine", records.rejected_records(checked)),
-            ],
-        )
+        loaded = staged.replace("orders", loaded)
+        rejected = staged.replace("orders_quarantine", rejected)
     return (
         loaded.withColumn("outcome", F.lit(records.LOADED))
         .unionByName(rejected, allowMissingColumns=True)

@@ -16,8 +16,10 @@ from tillmark.functions.csv_fields import split_record
 from tillmark.functions.text import identifier
 from tillmark.functions.value_forms import typed_field
 from tillmark.plans.ranking import top_k
+from tillmark.plans.scratch import materialize
 
 LOADED = "loaded"
+_IS_LOADED = f"outcome = '{LOADED}'"
 
 
 @dataclass(frozen=True)
@@ -87,20 +89,21 @@ def check_records(records: DataFrame, layout: StructType) -> DataFrame:
     )
 
 
-def loaded_rows(checked: DataFrame, *keep: str) -> DataFrame:
-    """The typed rows of the good records, after any record columns to ``keep``."""
-    return checked.where(F.col("outcome") == LOADED).select(*keep, "row.*")
+def sort_out(records: DataFrame, layout: StructType, *keep: str) -> tuple[DataFrame, DataFrame]:
+    """The typed rows of the good records, and the bad records with their text and the reason.
 
-
-def rejected_records(checked: DataFrame) -> DataFrame:
-    """The bad records with their original text and the reason."""
-    return checked.where(F.col("outcome") != LOADED).drop("row")
+    The typed rows start with any record columns to ``keep``. Each record is parsed only once.
+    """
+    text_if_bad = F.expr(f"IF({_IS_LOADED}, NULL, body)")
+    checked = materialize(check_records(records, layout).withColumn("body", text_if_bad))
+    loaded = checked.where(_IS_LOADED).select(*keep, "row.*")
+    return loaded, checked.where(f"NOT {_IS_LOADED}").drop("row")
 
 
 def strict_rows(records: DataFrame, layout: StructType, *keep: str) -> DataFrame:
     """The typed rows of all records. The job fails on the first bad one and names it."""
     message = "concat_ws(': ', file_path, concat_ws(' in column ', outcome, column_name), body)"
-    is_good = f"IF(outcome = '{LOADED}', true, raise_error({message}))"
+    is_good = f"IF({_IS_LOADED}, true, raise_error({message}))"
     return check_records(records, layout).where(is_good).select(*keep, "row.*")
 
 

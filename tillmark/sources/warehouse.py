@@ -59,8 +59,8 @@ class Snapshot:
             raise KeyError(f"No table {name!r} in {self.root}")
         table = self.manifest["tables"][name]
         schema = StructType.fromJson(table["schema"])
-        base = self._scan(schema, table["folders"][:1])
-        changes = [self._scan(schema, [folder]) for folder in table["folders"][1:]]
+        base = self._scan(schema, table["folders"])
+        changes = [self._scan(schema, [folder]) for folder in table["changes"]]
         if not changes:
             return base
         return _overlay(base, _newest_rows(changes, table["key"]), table["key"])
@@ -75,13 +75,17 @@ class Transaction(Snapshot):
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return them as stored."""
-        folder = self._write(name, rows, partition_by)
-        self.manifest["tables"][name] = {"schema": rows.schema.jsonValue(), "folders": [folder]}
+        self._define(name, rows.schema, [self._write(name, rows, partition_by)])
         return self.read(name)
 
     def clear(self, name: str, schema: StructType) -> None:
         """Make a table exist without rows."""
-        self.manifest["tables"][name] = {"schema": schema.jsonValue(), "folders": []}
+        self._define(name, schema, [])
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add ``rows`` to a table that is never upserted."""
+        earlier = self.manifest["tables"][name]["folders"] if name in self else []
+        self._define(name, rows.schema, [*earlier, self._write(name, rows)])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Insert ``rows`` over those with the same ``key``, and return the new rows as stored.
@@ -91,13 +95,17 @@ class Transaction(Snapshot):
         """
         if name not in self:
             return self.replace(name, rows)
-        if len(self.manifest["tables"][name]["folders"]) > MAX_CHANGE_FOLDERS:
+        if len(self.manifest["tables"][name]["changes"]) >= MAX_CHANGE_FOLDERS:
             self.replace(name, self.read(name))
         table, folder = self.manifest["tables"][name], self._write(name, rows)
-        changed = {"key": list(key), "folders": [*table["folders"], folder]}
+        changed = {"key": list(key), "changes": [*table["changes"], folder]}
         self.manifest["tables"][name] = table | changed
         return self._scan(rows.schema, [folder])
 
+    def _define(self, name: str, schema: StructType, folders: list[str]) -> None:
+        table = {"schema": schema.jsonValue(), "folders": folders, "changes": []}
+        self.manifest["tables"][name] = table
+
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"tables/{name}/{uuid4().hex}"
         rows.write.parquet(f"{self.root}/{folder}", partitionBy=list(partition_by) or None)

@@ -7,8 +7,6 @@ batch by batch, because only there can Spark split a best seller or a giant orde
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.functions.numbers import QUANTITY_SUM, money_sum
@@ -20,29 +18,31 @@ from tillmark.operators.lines import catalog, order_lines, orders_of
 from tillmark.operators.quality import IS_PAID, timely_payments
 from tillmark.plans.grouping import aggregate
 from tillmark.plans.joins import having_keys
-from tillmark.plans.parallel import run_together
+from tillmark.plans.parallel import spread
 from tillmark.plans.scratch import materialize, output_folder
 from tillmark.sources import layouts
 from tillmark.sources.shop import Shop
-from tillmark.sources.warehouse import Transaction
-from tillmark.streaming.sinks import append_stream, first_arrivals, merge_stream, upsert_stream
+from tillmark.sources.warehouse import Transaction, Warehouse
+from tillmark.streaming.sinks import first_arrivals, merge_stream, upsert_stream
 
 
 def stream_csv_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
     """Append arriving stock movement records to a typed table or a quarantine; sum up each file."""
-    root = output_folder(spark, out_dir, "stock_movements")
+    good, bad = "stock_movements", "stock_movements_quarantine"
+
+    def merge(staged: Transaction, batch: DataFrame) -> None:
+        origin = "file_path", "record_id"
+        loaded, rejected = records.sort_out(spread(batch), layouts.STOCK_MOVEMENTS, *origin)
+        staged.append(good, loaded)
+        staged.append(bad, rejected)
+
     arriving = Shop(spark, data_dir).stream("csv_records", files_per_batch)
     movements = arriving.where("endswith(file_path, '/stock_movements.csv')")
-    checked = records.check_records(movements, layouts.STOCK_MOVEMENTS)
-    streams = {
-        "stock_movements": records.loaded_rows(checked, "file_path", "record_id"),
-        "stock_movements_quarantine": records.rejected_records(checked),
-    }
-    loaded, rejected = run_together(
-        spark, [partial(append_stream, stream, root, name) for name, stream in streams.items()]
-    )
+    root = output_folder(spark, out_dir, good)
+    loaded = merge_stream(movements, root, good, merge)
+    rejected = Warehouse(spark, root).read(bad)
     return aggregate(
         loaded.unionByName(rejected, allowMissingColumns=True),
         ["file_path"],

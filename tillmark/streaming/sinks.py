@@ -6,12 +6,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from tillmark.files import literal_path
+from tillmark.files import Files
+from tillmark.plans.literal import literal_rows
 from tillmark.sources.warehouse import Transaction, Warehouse
 
-Merge = Callable[[Transaction, DataFrame], None]
+Merge = Callable[[Transaction, DataFrame], object]
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -28,48 +28,39 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def _run_to_end(writer: DataStreamWriter, root: str, name: str) -> None:
-    query = writer.trigger(availableNow=True).start(checkpointLocation=f"{root}/progress/{name}")
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def append_stream(stream: DataFrame, root: str, name: str) -> DataFrame:
-    """Append all available rows to the Parquet folder ``<root>/<name>``, and return its content."""
-    path = f"{root}/{name}"
-    _run_to_end(stream.writeStream.format("parquet").option("path", path), root, name)
-    return stream.sparkSession.read.schema(stream.schema).parquet(literal_path(path))
-
-
 def merge_stream(stream: DataFrame, root: str, name: str, merge: Merge) -> DataFrame:
     """Hand each available batch to ``merge`` in one transaction, and return the table ``name``.
 
-    The batch number is published with the tables. A batch that Spark repeats after a stop is thus
-    recognized and not merged twice, even by a merge that adds amounts.
+    The number of batches is published with the tables. A batch that Spark repeats after a stop is
+    thus recognized and not merged twice, even by a merge that appends rows or adds amounts.
     """
-    note = f"{name}_batch"
+    spark = stream.sparkSession
+    progress, merged = f"{root}/progress/{name}", f"{name}_batches"
+    if Warehouse(spark, root).notes.get(merged) and not Files(spark).exists(progress):
+        raise FileNotFoundError(f"{progress} is gone, so it is unknown which files {name} holds")
 
     def apply(batch: DataFrame, number: int) -> None:
         warehouse = Warehouse(batch.sparkSession, root)
-        if number <= warehouse.notes.get(note, -1):
+        if number < warehouse.notes.get(merged, 0):
             # Stateful operators save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
         with warehouse.transaction() as staged:
             merge(staged, batch)
-            staged.notes[note] = number
+            staged.notes[merged] = number + 1
 
-    _run_to_end(stream.writeStream.outputMode("update").foreachBatch(apply), root, name)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply)
+    query = writer.trigger(availableNow=True).start(checkpointLocation=progress)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
-    spark = stream.sparkSession
     warehouse = Warehouse(spark, root)
-    if note not in warehouse.notes:
+    if name not in warehouse:
         # No file has arrived yet; an empty batch creates the tables.
         with warehouse.transaction() as staged:
-            merge(staged, spark.read.schema(stream.schema).parquet())
-            staged.notes[note] = -1
+            merge(staged, literal_rows(spark, [], stream.schema))
     return warehouse.read(name)
 
 
