@@ -36,16 +36,20 @@ def test_a_reader_keeps_its_version(frame, root):
     assert_same_rows(earlier, [("old", 1)])
 
 
-def test_upserts_act_like_a_dictionary_across_rewrites(spark, frame, root, monkeypatch):
+@pytest.mark.parametrize(("share", "is_rewritten"), [(0.1, True), (100, False)])
+def test_upserts_act_like_a_dictionary(spark, frame, root, monkeypatch, share, is_rewritten):
+    monkeypatch.setattr(warehouse, "MAX_CHANGE_SHARE", share)
     monkeypatch.setattr(warehouse, "MAX_CHANGE_FOLDERS", 3)
-    rng, house, expected = random.Random(1), Warehouse(spark, root), {}
+    rng, house, expected, bases = random.Random(1), Warehouse(spark, root), {}, set()
     for turn in range(7):
         change = {key: rng.choice([None, str(turn)]) for key in rng.sample(range(8), 3)}
         expected |= change
         with house.transaction() as staged:
             staged.upsert("a", frame(COLUMNS, *zip(change.values(), change)), ["id"])
         assert_same_rows(house.read("a"), zip(expected.values(), expected))
-        assert len(house.manifest["tables"]["a"]["changes"]) <= 3
+        assert len(house.tables["a"]["changes"]) <= 3
+        bases.update(house.tables["a"]["folders"])
+    assert (len(bases) > 1) == is_rewritten
 
 
 def test_writers_may_share_a_warehouse_but_not_a_table(spark, frame, root):

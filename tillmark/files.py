@@ -45,6 +45,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location) and system.getFileStatus(location).isDirectory()
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
     def names(self, folder: str) -> list[str]:
         """The visible names in a folder, sorted; none if the folder does not exist."""
         system, location = self._locate(folder)

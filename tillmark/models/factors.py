@@ -9,9 +9,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
 from tillmark.models.vector_search import best_items
@@ -71,8 +69,8 @@ def factor_suggestions(
     vectors = run_together(
         spark,
         [
-            partial(_summed_vectors, model.userFactors, buyers, "buyer"),
-            partial(_summed_vectors, model.itemFactors, items, "item"),
+            partial(_summed_vectors, model.userFactors, buyers, dimensions),
+            partial(_summed_vectors, model.itemFactors, items, dimensions),
         ],
     )
     best = best_items(*vectors, bought, k)
@@ -95,7 +93,8 @@ def _stand_ins(bought: DataFrame, end: str) -> DataFrame:
     )
 
 
-def _summed_vectors(factors: DataFrame, stand_ins: DataFrame, end: str) -> DataFrame:
+def _summed_vectors(factors: DataFrame, stand_ins: DataFrame, dimensions: int) -> DataFrame:
+    end, _ = stand_ins.columns
     learned = stand_ins.selectExpr(end, "explode(numbers) AS id").join(factors, "id")
-    total = vector_to_array(Summarizer.sum(array_to_vector("features")), "float32")
-    return materialize(learned.groupBy(end).agg(total.alias("vector")))
+    sums = ", ".join(f"float(sum(features[{at}]))" for at in range(dimensions))
+    return materialize(aggregate(learned, [end], vector=f"array({sums})"))

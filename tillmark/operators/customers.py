@@ -196,7 +196,7 @@ def lookalikes(mix: DataFrame, loyal: DataFrame, k: int = LOYAL_COUNT) -> DataFr
     ``mix`` comes from ``category_mix`` and ``loyal`` has at most ``k`` rows. The loyal vectors are
     laid side by side, a column each, so one aggregate gives all of a customer's dot products.
     """
-    bought = mix.where("units != 0").selectExpr("customer_id", "category_id", "double(units) units")
+    bought = mix.where("units != 0").withColumn("units", F.expr("double(units)"))
     lengths = aggregate(cohort_lines(bought, loyal), CUSTOMER, length="sqrt(sum(units * units))")
     models = {f"model_{at}": row for at, row in enumerate(sorted(few_rows(lengths, k)))}
     if not models:
@@ -216,7 +216,8 @@ def lookalikes(mix: DataFrame, loyal: DataFrame, k: int = LOYAL_COUNT) -> DataFr
     return (
         aggregate(others, CUSTOMER, **cosines)
         .selectExpr("*", f"array_max(array({', '.join(models)})) AS similarity")
-        .selectExpr("customer_id", f"CASE {' '.join(nearest)} END loyal_customer_id", "similarity")
+        .selectExpr("*", f"CASE {' '.join(nearest)} END AS loyal_customer_id")
+        .select("customer_id", "loyal_customer_id", "similarity")
     )
 
 

@@ -83,10 +83,11 @@ def weekday_extremes(weekdays: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     The later weekday wins every tie.
     """
     day = "iso_dow AS dow, day_name AS day"
+    naive = f"struct(avg_sales_active_days AS avg, {day})"
     extremes = {
         "best": f"max(struct(avg_sales AS avg, {day}))",
         "worst": f"min(struct(avg_sales AS avg, -iso_dow AS later_first, {day}))",
-        "naive_best": f"max(IF(active_days > 0, struct(avg_sales_active_days avg, {day}), NULL))",
+        "naive_best": f"max(IF(active_days > 0, {naive}, NULL))",
     }
     figures = {
         f"{label}_{field}": f"{extreme}.{field}"
@@ -105,7 +106,8 @@ def idle_runs(
     """
     series = over(keys, "day")
     opening = f"struct(DATE'{calendar.first}' AS first_day, day - 1 AS last_day)"
-    following = f"struct(day + 1 AS first_day, coalesce(next - 1, DATE'{calendar.last}') last_day)"
+    until_next = f"coalesce(next - 1, DATE'{calendar.last}')"
+    following = f"struct(day + 1 AS first_day, {until_next} AS last_day)"
     return (
         daily.selectExpr("*", f"lag(day) {series} AS previous", f"lead(day) {series} AS next")
         .selectExpr(*keys, f"inline(array(IF(previous IS NULL, {opening}, NULL), {following}))")

@@ -74,11 +74,11 @@ def overlaps(
     busy, busy_work = _busy_items(items, neighbors) if load.entries > LANE_WORK else (None, 0)
     calm = items.join(busy, "item", "left_anti") if busy_work else items
     calm_load = load._replace(meetings=load.meetings - busy_work)
-    pairs = _multiply(calm, neighbors, columns, "xxhash64(item)", calm_load, sieve)
+    pairs = _multiply(calm, neighbors, columns, "hash(item)", calm_load, sieve)
     if not busy_work:
         return pairs
 
-    by_part = "xxhash64(item, pmod(xxhash64(basket), parts))"
+    by_part = "hash(item) + pmod(xxhash64(basket), parts)"
     busy_load = load._replace(meetings=busy_work)
     in_parts = _multiply(items.join(busy, "item"), neighbors, columns, by_part, busy_load, None)
     return pairs.unionByName(aggregate(in_parts, pairs.columns[:-1], shared="sum(shared)"))

@@ -27,6 +27,9 @@ UNKNOWN_NAME = "?"
 
 PURCHASE_KEY = ["customer_id", "product_id"]
 
+# A customer's places in the best-seller list are made in runs, which different tasks can take.
+PLACES_PER_RUN = 1_000
+
 
 def interactions(lines: DataFrame) -> DataFrame:
     """The purchases in some order lines. Quantities and repeats make no difference."""
@@ -106,10 +109,12 @@ def personal_suggestions(
     purchases: DataFrame, neighbors: DataFrame, k: int = NEIGHBOR_COUNT
 ) -> DataFrame:
     """Per customer, the ``k`` best unbought neighbors of their purchases, and what led to each."""
+    links = neighbors.selectExpr("item", "neighbor AS product_id", "similarity AS score")
     reached = (
         spread(purchases)
-        .join(splittable(neighbors, "item"), F.expr("product_id = item"))
-        .selectExpr("customer_id", "neighbor product_id", "similarity score", "item because_of")
+        .selectExpr("customer_id", "product_id AS item")
+        .join(splittable(links, "item"), "item")
+        .withColumnRenamed("item", "because_of")
     )
     # A purchase has no score, so it comes first among the claims to its product and bars them.
     claims = reached.unionByName(purchases.select(*PURCHASE_KEY), allowMissingColumns=True)
@@ -128,12 +133,12 @@ def popular_suggestions(purchases: DataFrame, k: int = NEIGHBOR_COUNT) -> DataFr
     """
     buyers = purchases.groupBy("product_id").count()
     chart = numbered(buyers, "place", [F.desc("count"), "product_id"]).drop("count")
-    # Places are handed out by the thousand, so that a giant customer's are not made in one task.
+    run_end = f"least(start + {PLACES_PER_RUN - 1}, owned + {k})"
     places = (
         counts_by(purchases, "customer_id", "owned")
-        .selectExpr("*", f"explode(sequence(1, owned + {k}, 1000)) AS start")
+        .selectExpr("*", f"explode(sequence(1, owned + {k}, {PLACES_PER_RUN})) AS start")
         .repartition("customer_id", "start")
-        .selectExpr("*", f"explode(sequence(start, least(start + 999, owned + {k}))) AS place")
+        .selectExpr("*", f"explode(sequence(start, {run_end})) AS place")
     )
     free = places.join(chart, "place").join(purchases, PURCHASE_KEY, "left_anti")
     return top_k(free, k, ["place"], ["customer_id"]).select("customer_id", "rank", "product_id")

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Split a skewed join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hash table instead of sorting where every partition of one side turns out small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches and packed baskets are small, so many of them fit in memory before a sort is needed.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # The streams remember every order, which would not fit on the heap.

@@ -24,8 +24,13 @@ from tillmark.functions.text import identifier
 from tillmark.plans.parallel import union_all
 from tillmark.plans.ranking import top_k
 
-# Upserts add a folder of changed rows each; this many are kept before the table is rewritten.
+# Upserts add a folder of changed rows each. This many are merged into one, or into the table itself
+# once they have grown to this share of its size.
 MAX_CHANGE_FOLDERS = 8
+MAX_CHANGE_SHARE = 0.1
+
+# A table in a manifest: its "schema", its "folders", and the "changes" laid over them by "key".
+Entry = dict[str, Any]
 
 _PUBLISHING = threading.Lock()
 
@@ -43,11 +48,15 @@ class Snapshot:
         self.manifest = manifest
 
     def __contains__(self, name: str) -> bool:
-        return name in self.manifest["tables"]
+        return name in self.tables
+
+    @property
+    def tables(self) -> dict[str, Entry]:
+        return self.manifest["tables"]
 
     @property
     def names(self) -> list[str]:
-        return sorted(self.manifest["tables"])
+        return sorted(self.tables)
 
     @property
     def notes(self) -> dict[str, Any]:
@@ -57,15 +66,24 @@ class Snapshot:
         """A table's current rows. Later transactions do not change the returned frame."""
         if name not in self:
             raise KeyError(f"No table {name!r} in {self.root}")
-        table = self.manifest["tables"][name]
-        schema = StructType.fromJson(table["schema"])
-        base = self._scan(schema, table["folders"])
-        changes = [self._scan(schema, [folder]) for folder in table["changes"]]
-        if not changes:
+        table = self.tables[name]
+        base = self._scan(table, table["folders"])
+        if not table["changes"]:
             return base
-        return _overlay(base, _newest_rows(changes, table["key"]), table["key"])
-
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        changed = self._changed_rows(table)
+        current = base.join(changed, table["key"], "left_anti").unionByName(changed)
+        return _arranged(current, base.columns)
+
+    def _changed_rows(self, table: Entry) -> DataFrame:
+        """The newest row of each key in a table's change folders."""
+        changes = [self._scan(table, [folder]) for folder in table["changes"]]
+        if len(changes) == 1:
+            return changes[0]
+        stacked = union_all(rows.withColumn("_nth", F.lit(nth)) for nth, rows in enumerate(changes))
+        return top_k(stacked, 1, [F.desc("_nth")], table["key"], "_rank").drop("_nth", "_rank")
+
+    def _scan(self, table: Entry, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(table["schema"])
         paths = [literal_path(f"{self.root}/{folder}") for folder in folders]
         return _arranged(self.spark.read.schema(schema).parquet(*paths), schema.names)
 
@@ -84,7 +102,7 @@ class Transaction(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to a table that is never upserted."""
-        earlier = self.manifest["tables"][name]["folders"] if name in self else []
+        earlier = self.tables[name]["folders"] if name in self else []
         self._define(name, rows.schema, [*earlier, self._write(name, rows)])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -95,16 +113,26 @@ class Transaction(Snapshot):
         """
         if name not in self:
             return self.replace(name, rows)
-        if len(self.manifest["tables"][name]["changes"]) >= MAX_CHANGE_FOLDERS:
-            self.replace(name, self.read(name))
-        table, folder = self.manifest["tables"][name], self._write(name, rows)
+        if len(self.tables[name]["changes"]) >= MAX_CHANGE_FOLDERS:
+            self._merge_changes(name)
+        table, folder = self.tables[name], self._write(name, rows)
         changed = {"key": list(key), "changes": [*table["changes"], folder]}
-        self.manifest["tables"][name] = table | changed
-        return self._scan(rows.schema, [folder])
+        self.tables[name] = table | changed
+        return self._scan(table, [folder])
+
+    def _merge_changes(self, name: str) -> None:
+        table, files = self.tables[name], Files(self.spark)
+        base_size, change_size = (
+            sum(files.size(f"{self.root}/{folder}") for folder in table[part])
+            for part in ("folders", "changes")
+        )
+        if change_size > MAX_CHANGE_SHARE * base_size:
+            self.replace(name, self.read(name))
+        else:
+            self.tables[name] = table | {"changes": [self._write(name, self._changed_rows(table))]}
 
     def _define(self, name: str, schema: StructType, folders: list[str]) -> None:
-        table = {"schema": schema.jsonValue(), "folders": folders, "changes": []}
-        self.manifest["tables"][name] = table
+        self.tables[name] = {"schema": schema.jsonValue(), "folders": folders, "changes": []}
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"tables/{name}/{uuid4().hex}"
@@ -154,17 +182,6 @@ def _arranged(rows: DataFrame, names: list[str]) -> DataFrame:
     return rows if rows.columns == names else rows.selectExpr(*map(identifier, names))
 
 
-def _overlay(base: DataFrame, changed: DataFrame, key: list[str]) -> DataFrame:
-    return _arranged(base.join(changed, key, "left_anti").unionByName(changed), base.columns)
-
-
-def _newest_rows(changes: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    if len(changes) == 1:
-        return changes[0]
-    stacked = union_all(rows.selectExpr("*", f"{at} AS _change") for at, rows in enumerate(changes))
-    return top_k(stacked, 1, [F.desc("_change")], key, "_rank").drop("_change", "_rank")
-
-
 def check_constraints(
     rows: DataFrame, not_null: Sequence[str] = (), unique: Sequence[str] = ()
 ) -> None:
