@@ -13,7 +13,7 @@ from tests.shops import as_csv, odd_tables, write_files
 from tillmark.jobs import reports
 from tillmark.jobs.loyalty_sql import LOYAL_CUSTOMERS
 from tillmark.jobs.reports_sql import REPORT_ENTRIES
-from tillmark.sources import layouts
+from tillmark.sources import documents, layouts
 from tillmark.sources.shop import EXPORT_NAMES
 from tillmark.sources.warehouse import Warehouse
 
@@ -54,6 +54,18 @@ def test_reports_are_ordered_json_and_outlive_a_failed_run(spark, odd_dir, young
     assert published(tmp_path) == texts
 
 
+def test_a_list_too_long_for_a_report_is_refused_not_cut_off(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(documents, "MAX_LIST_LENGTH", 3)
+
+    def export(length):
+        document = documents.array_document(spark.range(length), "id")
+        return documents.export_report(document, f"{tmp_path}/list.json")
+
+    assert [export(length).count() for length in (0, 3)] == [0, 3]
+    with pytest.raises(Exception, match="Too many rows"):
+        export(4)
+
+
 def test_full_refresh_resumes_and_reloads_only_new_files(
     spark, odd_dir, young_dir, tmp_path, monkeypatch
 ):

@@ -67,8 +67,8 @@ def test_profile_pieces_agree_with_the_whole(shop):
     assert_same_rows(profile.column_count(shop.orders), [(13,)])
     assert_same_rows(profile.value_summary(shop.orders), [(100, 1000, 450.0)])
     assert_same_rows(profile.table_profile(shop.orders), [(6, 13, *span, 100, 1000, 450.0)])
-    counts = [("paid", 4, 1), ("cancelled", 1, 2), ("draft", 1, 3)]
-    assert_same_rows(profile.value_counts(shop.orders), counts)
+    counts = [("paid", 4), ("cancelled", 1), ("draft", 1)]
+    assert profile.value_counts(shop.orders).collect() == counts
 
 
 def test_revenue_is_summed_over_orders_not_lines(spark, data_dir):

@@ -57,12 +57,6 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
-def holdout(text: str) -> Holdout:
-    """Read test months written as first month and number of months, such as ``2026-01:3``."""
-    month, _, length = text.partition(":")
-    return Holdout(date.fromisoformat(f"{month}-01"), int(length or Holdout.length))
-
-
 def setting(text: str) -> tuple[str, str]:
     """Read a Spark setting written as ``key=value``."""
     key, value = text.split("=", 1)
@@ -74,7 +68,7 @@ _OPTION_FORMS = {
     int: (int, "N"),
     float: (float, "X"),
     date: (date.fromisoformat, "YYYY-MM-DD"),
-    Holdout: (holdout, "YYYY-MM[:MONTHS]"),
+    Holdout: (Holdout.parse, "YYYY-MM[:MONTHS]"),
 }
 
 

@@ -13,8 +13,14 @@ from tillmark.operators.lines import catalog, order_lines
 from tillmark.plans.grouping import aggregate
 from tillmark.plans.joins import having_keys, splittable
 from tillmark.plans.parallel import run_together, union_all
+from tillmark.plans.ranking import top_k
 from tillmark.plans.scratch import materialize, output_folder
-from tillmark.sources.documents import array_document, export_report, object_document
+from tillmark.sources.documents import (
+    MAX_LIST_LENGTH,
+    array_document,
+    export_report,
+    object_document,
+)
 from tillmark.sources.shop import Shop
 from tillmark.sources.warehouse import Warehouse
 
@@ -69,7 +75,9 @@ def _for_each_table(
 
 def profile_document(orders: DataFrame) -> DataFrame:
     """The order profile as one object, with the statuses as a nested list, largest first."""
-    statuses = profile.value_counts(orders).toDF("status", "status_count", "rank")
+    counts = profile.value_counts(orders).toDF("status", "status_count")
+    # One more than a document may hold, so that too long a list fails instead of being cut off.
+    statuses = top_k(counts, MAX_LIST_LENGTH + 1, [F.desc("status_count"), "status"])
     return object_document(profile.table_profile(orders), statuses=array_document(statuses, "rank"))
 
 

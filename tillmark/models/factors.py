@@ -31,7 +31,7 @@ def factor_suggestions(
     dimensions: int = 24,
     iterations: int = 8,
     confidence: float = 2.0,
-    regularization: float = 0.1,
+    regularization: float = 0.5,
     seed: int = 7,
 ) -> DataFrame:
     """(customer_id, rank, product_id, score): each customer's ``k`` best unbought products.

@@ -27,6 +27,15 @@ class Holdout:
         if self.first.day != 1 or self.length < 1:
             raise ValueError("A holdout is one or more whole months")
 
+    def __str__(self) -> str:
+        return f"{self.first:%Y-%m}:{self.length}"
+
+    @classmethod
+    def parse(cls, text: str) -> Holdout:
+        """Read the first month and, optionally, the number of months, as in ``2026-01:3``."""
+        month, _, length = text.partition(":")
+        return cls(date.fromisoformat(f"{month}-01"), int(length or cls.length))
+
     @property
     def months(self) -> list[date]:
         return [shift_month(self.first, step) for step in range(self.length)]

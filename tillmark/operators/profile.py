@@ -52,9 +52,9 @@ def table_profile(frame: DataFrame, ts: str = "created_at", value: str = "total"
 
 
 def value_counts(frame: DataFrame, column: str = "status") -> DataFrame:
-    """(value, row_count, rank) for a column of codes; rank 1 is the most frequent."""
+    """(value, row_count), the most frequent first."""
     counts = aggregate(frame, [f"{column} AS value"], row_count="count(*)")
-    return counts.selectExpr("*", "row_number() OVER (ORDER BY row_count DESC, value) AS rank")
+    return counts.orderBy(F.desc("row_count"), "value")
 
 
 def in_both_periods(month: str) -> str:

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -16,16 +14,17 @@ JSON_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss",
 }
 
-
-def ordered_list(columns: Sequence[str]) -> Column:
-    """Aggregate the rows of a short report into an array of objects, sorted by the first column."""
-    return F.sort_array(F.collect_list(F.struct(*columns)))
+# A document is put together in one place, so a longer list is an error.
+MAX_LIST_LENGTH = 100_000
 
 
 def array_document(rows: DataFrame, order_by: str) -> DataFrame:
     """A report that is a JSON array of ``rows``."""
-    others = [column for column in rows.columns if column != order_by]
-    return rows.agg(ordered_list([order_by, *others]).alias("document"))
+    members = ", ".join([order_by, *[column for column in rows.columns if column != order_by]])
+    in_order = f"sort_array(collect_list(struct({members})))"
+    refusal = "raise_error('Too many rows for a report; store them as a table')"
+    document = f"IF(count(*) > {MAX_LIST_LENGTH}, {refusal}, {in_order}) AS document"
+    return rows.limit(MAX_LIST_LENGTH + 1).selectExpr(document)
 
 
 def object_document(row: DataFrame, **nested: DataFrame) -> DataFrame:
@@ -38,7 +37,7 @@ def export_report(document: DataFrame, path: str) -> DataFrame:
     """Replace the UTF-8 JSON file at ``path`` and return it as read back.
 
     Dates are ISO text, decimals are numbers and nulls are kept. An object is read back as one row
-    and an array as one row per element. Results that grow with the data belong in a table instead.
+    and an array as one row per element.
     """
     spark = document.sparkSession
     (text,) = document.select(F.to_json("document", JSON_OPTIONS)).first()
