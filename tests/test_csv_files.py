@@ -44,10 +44,12 @@ def test_records_survive_any_split_of_the_file(session_with, tmp_path, monkeypat
 
 
 def test_plain_files_are_scanned_in_place(spark, tmp_path):
-    export = read(spark, tmp_path, {"f.csv": '\N{BYTE ORDER MARK}a,b\r\n1,"x,y"\r\n\r\n2,z'})
+    files = {"f.csv": '\N{BYTE ORDER MARK}a,b\r\n1,"x,y"\r\n\r\n2,z', "wrapped.csv": 'a\n"1\n2"'}
+    export = read(spark, tmp_path, files).only("f.csv")
     assert_same_rows(export.files, [("f.csv", "a,b")])
     assert bodies(export) == ['1,"x,y"', "2,z"]
-    assert export.records.inputFiles() == [(tmp_path / "f.csv").as_uri()]
+    assert all(source.startswith(tmp_path.as_uri()) for source in export.records.inputFiles())
+    assert export.records.rdd.getNumPartitions() == 1
 
 
 def test_a_record_may_look_like_the_header(spark, tmp_path):

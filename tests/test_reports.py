@@ -85,3 +85,8 @@ def test_full_refresh_resumes_and_reloads_only_new_files(
 
     write_export(tmp_path / "in", odd_tables(seed=2, days_open=375))
     assert_matches_sql(reports.full_refresh(spark, csv_dir, out_dir), REPORT_ENTRIES, young_dir)
+
+
+def test_full_refresh_needs_csv_files(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="No CSV file"):
+        reports.full_refresh(spark, str(tmp_path))

@@ -125,7 +125,7 @@ def column_evidence(records: DataFrame, widths: DataFrame) -> DataFrame:
     return aggregate(
         values,
         COLUMN_KEY,
-        sql_type=f"{forms.narrowest_type('bit_and(bits)')}",
+        sql_type=forms.narrowest_type("bit_and(bits)"),
         nullable="bool_or(value = '')",
         forms="bit_and(bits)",
         row_count="count(*)",

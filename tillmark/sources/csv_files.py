@@ -9,6 +9,8 @@ therefore tells which record a line belongs to.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,6 @@ from tillmark.functions.csv_fields import QUOTE, occurrences
 from tillmark.operators.records import CsvExport
 from tillmark.plans.grouping import aggregate
 from tillmark.plans.literal import literal_rows
-from tillmark.plans.parallel import union_all
 from tillmark.plans.scratch import materialize
 
 # One task counts through a file or part up to this size; a larger one is counted block by block.
@@ -70,26 +71,28 @@ def read_csv_files(
     irregular = _irregular_files(lines)
     to_join = list(first_lines) if numbered else [file.file_path for file in irregular]
     needs_joining = F.col("file_path").isin(to_join)
-    pieces = []
-    if len(to_join) < len(first_lines):
-        pieces.append(_one_record_per_line(lines.where(~needs_joining)))
-    if to_join:
-        by_blocks = numbered or any(file.largest_part > SMALL_PART_BYTES for file in irregular)
-        count_toggles = _count_by_block if by_blocks else _count_by_part
-        joined = _join_wrapped_lines(count_toggles(lines.where(needs_joining)))
-        if any(file.has_unclear_header for file in irregular):
-            headers |= _whole_headers(joined)
-        # Naming its files lets Spark leave this piece out of a plan for any other file.
-        pieces.append(joined.where(needs_joining).where("NOT is_header").drop("is_header"))
-    records = union_all(pieces).where("body != ''")
-    if not numbered:
-        records = records.withColumn("record_id", F.expr("bigint(NULL)"))
-    return _export(headers, records)
+    plain = _one_record_per_line(lines.where(~needs_joining))
+    if not to_join:
+        return _export(headers, plain)
+
+    by_blocks = numbered or any(file.largest_part > SMALL_PART_BYTES for file in irregular)
+    count_toggles = _count_by_block if by_blocks else _count_by_part
+    joined = _join_wrapped_lines(count_toggles(lines.where(needs_joining)))
+    if any(file.has_unclear_header for file in irregular):
+        headers |= _whole_headers(joined)
+    whole = joined.where("NOT is_header").drop("is_header")
+    if numbered:
+        return _export(headers, whole)
+
+    # Equalities, unlike a list, let Spark leave this side out of the plan for any other file.
+    is_joined = reduce(or_, [F.col("file_path") == path for path in to_join])
+    unnumbered = whole.where(is_joined).drop("record_id")
+    return _export(headers, plain.unionByName(unnumbered, allowMissingColumns=True))
 
 
 def _export(headers: Mapping[str, str | None], records: DataFrame) -> CsvExport:
     files = literal_rows(records.sparkSession, headers.items(), "file_path string, header string")
-    return CsvExport(files, records)
+    return CsvExport(files, records.where("body != ''"))
 
 
 def _lines(spark: SparkSession, root: str, first_lines: Mapping[str, str]) -> DataFrame:
