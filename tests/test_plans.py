@@ -29,6 +29,12 @@ LIKE_A_CLUSTER = {
 }
 
 
+@pytest.fixture(params=["0", "64m"], ids=["sort_joins", "hash_joins"])
+def numbers(request, session_with):
+    hashing = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": request.param}
+    return session_with(LIKE_A_CLUSTER | hashing).range(90_000, numPartitions=8)
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explain(result, mode="formatted"):
@@ -58,10 +64,12 @@ def test_filters_and_column_lists_reach_the_scans(spark, sample_dir, plan_of):
     plan = plan_of(loyalty.loyal_customers(spark, sample_dir))
     assert "ReadSchema: struct<order_id:bigint,product_variant_id:bigint>" in plan
     assert "TakeOrderedAndProject" in plan
+    plan = plan_of(demand.stock_cover(spark, sample_dir))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(placed_at,", plan)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(order_id,", plan)
 
 
-def test_a_giant_order_and_a_best_seller_are_shared_among_tasks(session_with, plan_of):
-    numbers = session_with(LIKE_A_CLUSTER).range(90_000, numPartitions=8)
+def test_a_giant_order_and_a_best_seller_are_shared_among_tasks(numbers, plan_of):
     items = numbers.selectExpr(
         "id",
         "IF(id % 3 = 0, 1, pmod(hash(id), 90000)) AS order_id",
@@ -71,16 +79,15 @@ def test_a_giant_order_and_a_best_seller_are_shared_among_tasks(session_with, pl
     entries = numbers.selectExpr("id AS product_variant_id", "id AS product_id")
     baskets = order_baskets(order_lines(numbers, items, entries)).selectExpr("count(*)")
     baskets.collect()
-    assert plan_of(baskets, "simple").count("SortMergeJoin(skew=true)") == 2
+    assert plan_of(baskets, "simple").count("Join(skew=true)") == 2
 
 
-def test_a_hot_key_is_shared_when_joined_to_its_own_count(session_with, plan_of):
-    numbers = session_with(LIKE_A_CLUSTER).range(90_000, numPartitions=8)
+def test_a_hot_key_is_shared_when_joined_to_its_own_count(numbers, plan_of):
     rows = numbers.selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
     sized = rows.join(joins.counts_by(rows, "key", "size"), "key")
     largest = sized.selectExpr("max(size)", "max(payload)")
     assert largest.collect()[0][0] == 30_000
-    assert "SortMergeJoin(skew=true)" in plan_of(largest, "simple")
+    assert "Join(skew=true)" in plan_of(largest, "simple")
 
 
 @pytest.mark.parametrize("limit", [1, 10])

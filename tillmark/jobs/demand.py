@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.functions.dates import midnight, shift_month
+from tillmark.functions.dates import shift_month
 from tillmark.jobs import FORECAST_PRODUCT
 from tillmark.models import demand as demand_model
 from tillmark.operators import demand, forecast
@@ -202,7 +202,6 @@ def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which active products will run out or are overstocked, at the pace of the latest months."""
     shop = Shop(spark, data_dir)
     _, last_day = date_bounds(shop.orders)
-    orders = shop.orders.where(f"placed_at >= {midnight(shift_month(last_day, 1 - WINDOW))}")
-    recent = order_lines(orders, shop.items, catalog(shop.variants))
+    recent = shop.product_lines_since(shift_month(last_day, 1 - WINDOW))
     stock = stock_on_hand(shop.table("stock_levels"), shop.variants)
     return demand.stock_cover(shop.products, recent, stock, WINDOW)

@@ -135,15 +135,13 @@ def similarity_incremental(
 ) -> DataFrame:
     """Add purchases from ``since`` on to the stored similarity counts; list the pairs that gain."""
     shop = Shop(spark, data_dir)
-
-    def purchases(condition: str) -> DataFrame:
-        orders = shop.orders.where(condition)
-        return interactions(order_lines(orders, shop.items, catalog(shop.variants), "customer_id"))
-
     warehouse = Warehouse(spark, output_folder(spark, out_dir, "similarity"))
     if "shared_counts" not in warehouse:
-        start_similarity(warehouse, purchases(f"placed_at < {midnight(since)}"))
-    risen = update_similarity(warehouse, purchases(f"placed_at >= {midnight(since)}"))
+        earlier = shop.orders.where(f"placed_at < {midnight(since)}")
+        history = order_lines(earlier, shop.items, catalog(shop.variants), "customer_id")
+        start_similarity(warehouse, interactions(history))
+    recent = shop.product_lines_since(since, "customer_id")
+    risen = update_similarity(warehouse, interactions(recent))
 
     buyers = warehouse.read("buyer_counts")
     return (

@@ -32,6 +32,15 @@ def having_few_keys(frame: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return frame.where(F.col(key).isin([row[key] for row in head]))
 
 
+def within_key_range(frame: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
+    """The rows whose ``key`` lies between the least and the greatest wanted one; no match is lost.
+
+    Ids mostly grow with time, so ahead of a join with recent rows this lets the scan skip the rest.
+    """
+    low, high = wanted.selectExpr(f"min({wanted_key})", f"max({wanted_key})").first()
+    return frame.where(F.col(key).between(low, high))
+
+
 def counts_by(frame: DataFrame, key: str, name: str) -> DataFrame:
     """The number of rows per ``key`` as column ``name``, fit for joining back to those rows."""
     return splittable(frame.groupBy(key).agg(F.expr(f"count(*) AS {name}")), key)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.files import literal_path
+from tillmark.functions.dates import midnight
 from tillmark.operators.lines import catalog, order_lines
 from tillmark.operators.records import CsvExport
+from tillmark.plans.joins import within_key_range
 from tillmark.plans.parallel import spread
 from tillmark.sources import layouts
 from tillmark.sources.warehouse import Warehouse
@@ -82,6 +85,12 @@ class Shop:
         """Order lines that reach a variant, whether or not its product is listed."""
         return order_lines(self.orders, self.items, catalog(self.variants), *order_columns)
 
+    def product_lines_since(self, day: date, *order_columns: str) -> DataFrame:
+        """The ``product_lines`` of the orders placed on or after a recent day."""
+        orders = self.orders.where(f"placed_at >= {midnight(day)}")
+        items = within_key_range(self.items, "order_id", orders, "id")
+        return order_lines(orders, items, catalog(self.variants), *order_columns)
+
     def category_lines(self, *order_columns: str) -> DataFrame:
         """Order lines that reach a listed product, whether or not its category is listed."""
         listed = catalog(self.variants, self.products)

@@ -17,7 +17,7 @@ from tillmark.operators.incremental import add_amounts
 from tillmark.operators.lines import catalog, order_lines, orders_of
 from tillmark.operators.quality import IS_PAID, timely_payments
 from tillmark.plans.grouping import aggregate
-from tillmark.plans.joins import having_keys
+from tillmark.plans.joins import having_keys, within_key_range
 from tillmark.plans.parallel import spread
 from tillmark.plans.scratch import materialize, output_folder
 from tillmark.sources import layouts
@@ -26,6 +26,15 @@ from tillmark.sources.warehouse import Transaction, Warehouse
 from tillmark.streaming.sinks import first_arrivals, merge_stream, upsert_stream
 
 
+def _arriving_items(shop: Shop, files_per_batch: int) -> DataFrame:
+    items = shop.stream("order_items", files_per_batch)
+    return items.select("order_id", "product_variant_id", "quantity")
+
+
+def _orders_of_batch(shop: Shop, items: DataFrame) -> DataFrame:
+    return orders_of(within_key_range(shop.orders, "id", items, "order_id"), items)
+
+
 def stream_csv_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
@@ -123,7 +132,7 @@ def stream_loyal_candidates(
     listed = catalog(shop.variants, shop.products)
 
     def merge(staged: Transaction, items: DataFrame) -> None:
-        orders = orders_of(shop.orders, items)
+        orders = _orders_of_batch(shop, items)
         lines = order_lines(orders, items, listed, "customer_id", "placed_at")
         entries = customers.category_entries(lines)
         if "category_entries" in staged:
@@ -134,10 +143,8 @@ def stream_loyal_candidates(
         candidates = customers.qualification_times(entries, min_categories)
         staged.upsert("loyal_candidates", candidates, ["customer_id"])
 
-    arriving = shop.stream("order_items", files_per_batch)
     root = output_folder(spark, out_dir, "loyal_candidates")
-    needed = arriving.select("order_id", "product_variant_id", "quantity")
-    return merge_stream(needed, root, "loyal_candidates", merge)
+    return merge_stream(_arriving_items(shop, files_per_batch), root, "loyal_candidates", merge)
 
 
 def stream_demand_surges(
@@ -148,17 +155,15 @@ def stream_demand_surges(
     key = ["product_id", "month"]
 
     def merge(staged: Transaction, items: DataFrame) -> None:
-        orders = orders_of(shop.orders, items)
+        orders = _orders_of_batch(shop, items)
         lines = order_lines(orders, items, catalog(shop.variants), "placed_at")
         units = demand.monthly_units(lines, ["product_id"])
         if "monthly_demand" in staged:
             units = add_amounts(staged.read("monthly_demand"), materialize(units), key, "units")
         staged.upsert("monthly_demand", units, key)
 
-    arriving = shop.stream("order_items", files_per_batch)
     root = output_folder(spark, out_dir, "monthly_demand")
-    needed = arriving.select("order_id", "product_variant_id", "quantity")
-    monthly = merge_stream(needed, root, "monthly_demand", merge)
+    monthly = merge_stream(_arriving_items(shop, files_per_batch), root, "monthly_demand", merge)
     return demand.surges(monthly, Calendar.months(*date_bounds(shop.orders)), ["product_id"])
 
 
@@ -178,7 +183,8 @@ def stream_order_payment_match(
 
     def merge(staged: Transaction, events: DataFrame) -> None:
         events = staged.upsert("payment_events", events.distinct(), ["is_order", "id"])
-        related = having_keys(staged.read("payment_events"), events, "order_id")
+        nearby = within_key_range(staged.read("payment_events"), "order_id", events, "order_id")
+        related = having_keys(nearby, events, "order_id")
         matches = timely_payments(
             related.where("is_order").select("id", "total", "placed_at"),
             related.where("NOT is_order").select("order_id", "status", "amount", "paid_at"),
