@@ -9,12 +9,14 @@ import random
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, permutations
+from math import comb
 
 import pytest
 
 from tests.compare import assert_same_rows
 from tillmark.operators import baskets, overlap, recommend, similarity
 from tillmark.operators.incremental import shared_gains
+from tillmark.plans.scratch import materialize
 
 EDGE = "basket bigint, item bigint"
 
@@ -85,9 +87,14 @@ def test_neighbors_are_narrowed_before_they_are_ranked(edges):
     assert_same_rows(found, best_neighbors(2, lambda a, b: a > 0 and b < 34 and a % 3 != b % 3))
 
 
-def test_frequent_pairs(edges):
-    expected = [pair for pair in all_pairs() if pair[2] >= 3]
-    assert_same_rows(similarity.frequent_pairs(edges, 3), expected)
+def test_rules_of_all_frequent_pairs(edges):
+    orders = len({basket for basket, _ in EDGES})
+    expected = [
+        (a, b, shared, own, other, shared / own, shared / own / (other / orders))
+        for a, b, shared, own, other, _ in all_pairs()
+        if shared >= 3
+    ]
+    assert_same_rows(baskets.pair_rules(edges, 3), expected)
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.75])
@@ -126,6 +133,15 @@ def test_bundles_of_every_size(frame):
     assert_same_rows(baskets.frequent_bundles(frame(EDGE, *EDGES), 4, 4), expected)
 
 
+def test_a_kit_in_a_third_of_all_orders_is_taken_apart_once(spark):
+    kit, orders = 20, 9_000
+    content = f"concat(array(-1 - id), IF(id % 3 = 0, sequence(1L, {kit}L), array()))"
+    edges = spark.range(orders).selectExpr("id AS basket", f"explode({content}) AS item")
+    bundles = baskets.frequent_bundles(materialize(edges))
+    found = bundles.groupBy("bundle_size", "order_count").count()
+    assert_same_rows(found, [(size, orders // 3, comb(kit, size)) for size in (2, 3, 4, 5)])
+
+
 def test_best_sellers_skip_all_that_a_customer_owns(frame):
     owned = {1: range(2500), 2: [0, 2], 3: range(2502), 4: [2, 2501]}
     purchases = [(customer, product) for customer in owned for product in owned[customer]]

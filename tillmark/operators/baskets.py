@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from tillmark.operators.similarity import frequent_pairs
 from tillmark.plans.grouping import aggregate
-from tillmark.plans.joins import counts_by
-from tillmark.plans.parallel import union_all
+from tillmark.plans.joins import counts_by, having_keys
+from tillmark.plans.parallel import spread, union_all
 from tillmark.plans.scratch import materialize
 
 
@@ -26,41 +26,41 @@ def _with_basket_count(frame: DataFrame, baskets: DataFrame) -> DataFrame:
 
 def pair_rules(baskets: DataFrame, min_orders: int = 5) -> DataFrame:
     """Confidence and lift of "who takes ``item`` also takes ``companion``", both ways."""
-    return _with_basket_count(frequent_pairs(baskets, min_orders), baskets).selectExpr(
-        "item",
-        "neighbor AS companion",
+    one, other = "item, item_size", "neighbor, neighbor_size"
+    both_ways = frequent_pairs(baskets, min_orders).selectExpr(
         "shared AS pair_orders",
-        "item_size AS item_orders",
-        "neighbor_size AS companion_orders",
-        "shared / item_size AS confidence",
-        "double(shared) * all_orders / (double(item_size) * neighbor_size) AS lift",
+        f"stack(2, {one}, {other}, {other}, {one})"
+        " AS (item, item_orders, companion, companion_orders)",
+    )
+    return _with_basket_count(both_ways, baskets).selectExpr(
+        "item",
+        "companion",
+        "pair_orders",
+        "item_orders",
+        "companion_orders",
+        "pair_orders / item_orders AS confidence",
+        "double(pair_orders) * all_orders / (double(item_orders) * companion_orders) AS lift",
     )
 
 
 def frequent_bundles(baskets: DataFrame, min_orders: int = 10, max_size: int = 5) -> DataFrame:
     """All sets of two to ``max_size`` products that at least ``min_orders`` baskets contain.
 
-    A bundle lists its products from the rarest to the most common, and grows only along pairs that
-    are frequent themselves, so the subsets of a large basket are never spelled out. Spark's
-    FPGrowth cannot stop at a size: ten equal orders of 40 products would give it 2 ** 40 sets.
+    A bundle starts from its rarest product, and grows only by products that form a frequent pair
+    with that one, so the subsets of a large basket are never spelled out. Spark's FPGrowth cannot
+    stop at a size: ten equal orders of 40 products would give it 2 ** 40 sets.
     """
-    rarer_first = "item_size < neighbor_size OR (item_size = neighbor_size AND item < neighbor)"
-    steps = materialize(frequent_pairs(baskets, min_orders).where(rarer_first))
-    links = materialize(_steps_within_baskets(baskets, steps.select("item", "neighbor")))
+    steps = materialize(frequent_pairs(baskets, min_orders))
+    links = _steps_within_baskets(baskets, steps.select("item", "neighbor"))
+    starts = aggregate(links, ["basket", "item"], rest="sort_array(collect_list(neighbor))")
 
-    members = ["member_1", "member_2"]
     levels = [steps.selectExpr("array(item, neighbor) AS bundle", "shared AS order_count")]
-    found = links.toDF("basket", *members)
-    for size in range(3, max_size + 1):
-        last, added = members[-1], f"member_{size}"
-        members = [*members, added]
-        grown = found.join(links.toDF("basket", last, added), ["basket", last])
-        counted = aggregate(grown, members, order_count="count(*)")
-        frequent = materialize(counted.where(f"order_count >= {min_orders}"))
-        levels.append(frequent.selectExpr(f"array({', '.join(members)}) AS bundle", "order_count"))
-        if size == max_size or frequent.isEmpty():
-            break
-        found = materialize(grown.join(frequent, members, "left_semi"))
+    found = _grow(starts.selectExpr("array(item) AS bundle", "rest", "1L AS orders"))
+    for _ in range(3, max_size + 1):
+        grown = _grow(found)
+        counted = aggregate(grown, ["bundle"], order_count="sum(orders)")
+        levels.append(counted.where(f"order_count >= {min_orders}"))
+        found = having_keys(grown, levels[-1], "bundle")
 
     return _with_basket_count(union_all(levels), baskets).selectExpr(
         "array_join(CAST(sort_array(bundle) AS ARRAY<STRING>), ',') AS bundle",
@@ -70,13 +70,31 @@ def frequent_bundles(baskets: DataFrame, min_orders: int = 10, max_size: int = 5
     )
 
 
+def _grow(found: DataFrame) -> DataFrame:
+    """Extend (bundle, rest, orders) by each product in ``rest``, leaving the later ones as rest.
+
+    Orders that have the same bundle and rest are merged first, so a kit that sells very often is
+    taken apart only once.
+    """
+    merged = aggregate(found.where("size(rest) > 0"), ["bundle", "rest"], orders="sum(orders)")
+    return (
+        spread(materialize(merged))
+        .selectExpr("*", "posexplode(rest) AS (at, added)")
+        .selectExpr(
+            "array_append(bundle, added) AS bundle",
+            "slice(rest, at + 2, size(rest)) AS rest",
+            "orders",
+        )
+    )
+
+
 def _steps_within_baskets(baskets: DataFrame, steps: DataFrame) -> DataFrame:
-    """(basket, item, neighbor) wherever a basket holds both ends of a step.
+    """(basket, item, neighbor) wherever a basket of three or more holds both ends of a step.
 
     Each entry walks the shorter of two lists, its basket or its item's steps, and checks the other.
     """
     fans, widths = counts_by(steps, "item", "fan"), counts_by(baskets, "basket", "width")
-    entries = baskets.join(fans, "item").join(widths, "basket")
+    entries = baskets.join(fans, "item").join(widths.where("width > 2"), "basket")
     members = baskets.withColumnRenamed("item", "neighbor")
     through_basket = (
         entries.where("width < fan")

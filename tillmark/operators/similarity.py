@@ -11,7 +11,7 @@ its giants in a bit *mask* instead, and two masks tell how many more baskets a p
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.numbers import cosine
@@ -165,19 +165,27 @@ def nearest_neighbors(
     return rank_neighbors(scored.select("item", "neighbor", "similarity"), k)
 
 
+def _smaller_first(pairs: Pairs | DataFrame) -> np.ndarray | Column:
+    own, other = pairs["item_size"], pairs["neighbor_size"]
+    return (own < other) | ((own == other) & (pairs["item"] < pairs["neighbor"]))
+
+
 def frequent_pairs(edges: DataFrame, min_shared: int) -> DataFrame:
-    """Pairs that share at least ``min_shared`` baskets, in both directions.
+    """Each pair that shares at least ``min_shared`` baskets once, the smaller item first.
 
     Fewer than ``min_shared`` giants are masked, so each such pair also meets in another basket.
     """
 
     def sieve(pairs: Pairs) -> np.ndarray:
-        return _full_count(pairs) >= min_shared
+        return _smaller_first(pairs) & (_full_count(pairs) >= min_shared)
 
     masked = _MaskedEdges(edges, min_shared - 1)
     frequent = masked.items.where(f"item_size >= {min_shared}")
-    pairs = masked.overlaps(frequent, frequent, sieve)
-    return _with_similarity(pairs.where(f"shared >= {min_shared} AND item != neighbor"))
+    # The best seller comes first in no pair, so its many baskets need not be searched for it.
+    largest = frequent.orderBy(F.desc("item_size"), F.desc("item")).take(1)
+    others = frequent.where(~F.col("item").isin([row.item for row in largest]))
+    pairs = masked.overlaps(others, frequent, sieve)
+    return _with_similarity(pairs.where(_smaller_first(pairs)).where(f"shared >= {min_shared}"))
 
 
 def strong_pairs(edges: DataFrame, min_similarity: float, min_size: int) -> DataFrame:
@@ -189,11 +197,10 @@ def strong_pairs(edges: DataFrame, min_similarity: float, min_size: int) -> Data
     work, and they are looked up afterwards for the few pairs that could still qualify.
     """
 
-    def promising(pairs: Pairs | DataFrame):
-        smaller, larger = pairs["item_size"], pairs["neighbor_size"]
-        in_order = (smaller < larger) | ((smaller == larger) & (pairs["item"] < pairs["neighbor"]))
+    def promising(pairs: Pairs | DataFrame) -> np.ndarray | Column:
         at_most = (pairs["shared"] + pairs["item_skips"]) * 1.0
-        return in_order & (at_most * at_most >= (min_similarity**2 - 1e-12) * smaller * larger)
+        bar = (min_similarity**2 - 1e-12) * pairs["item_size"] * pairs["neighbor_size"]
+        return _smaller_first(pairs) & (at_most * at_most >= bar)
 
     planned = _plan_skips(edges, min_similarity).where(f"item_size >= {min_size}")
     probes = planned.where("NOT skipped").drop("skipped")
