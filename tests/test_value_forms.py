@@ -1,4 +1,4 @@
-"""Which type a column of CSV text gets."""
+"""Which type a column of CSV text gets. The mangled values are made up for these tests."""
 
 from __future__ import annotations
 

@@ -169,7 +169,7 @@ def _count_by_block(lines: DataFrame) -> DataFrame:
         f"sum(lines) {in_file} - lines AS lines_before",
         f"sum(toggles) {in_file} - toggles AS toggles_before",
     )
-    return counted.join(starts, block).withColumns(
+    return counted.join(materialize(starts), block).withColumns(
         {"number": F.expr("lines_before + number"), "toggles": F.expr("toggles_before + toggles")}
     )
 
