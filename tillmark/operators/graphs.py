@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -13,12 +14,13 @@ from tillmark.functions.numbers import money_sum
 from tillmark.operators.lines import with_category_name
 from tillmark.plans.grouping import aggregate
 from tillmark.plans.joins import counts_by, splittable
+from tillmark.plans.parallel import run_together
 from tillmark.plans.scratch import materialize
 
 # A graph that has been contracted to this many links is finished by one task.
 LINKS_TO_FINISH = 100_000
 
-# The edges of one node that a single task follows in a step of a random walk.
+# The edges of one node that travel in one array in a random walk.
 EDGES_PER_SLICE = 100_000
 
 
@@ -134,29 +136,35 @@ def random_walk(
     In a step the walker goes to one of the product's buyers and on to one of their products, or
     with probability ``restart`` back to the target. There are no rows if the target has no buyer.
 
-    The edges of a best seller or of a giant customer are cut into slices that join on their own.
     All steps form one plan, so the edges are shuffled once per direction and only scores move.
     """
-    edges = materialize(
-        purchases.join(counts_by(purchases, "product_id", "product_id_degree"), "product_id").join(
-            counts_by(purchases, "customer_id", "customer_id_degree"), "customer_id"
-        )
+    spark = purchases.sparkSession
+    ends = ("product_id", "customer_id")
+    to_buyers, to_products = run_together(
+        spark, [partial(_adjacency, purchases, *direction) for direction in (ends, ends[::-1])]
     )
-    is_target = "false" if target is None else f"product_id = {target}"
 
-    def hand_over(scores: DataFrame, giver: str, taker: str, new_score: str) -> DataFrame:
-        last_slice = f"{giver}_degree DIV {EDGES_PER_SLICE}"
-        each_slice = f"explode(sequence(0, {last_slice})) AS slice"
-        shares = scores.selectExpr(giver, each_slice, f"score / {giver}_degree AS share")
-        sliced = edges.selectExpr("*", f"pmod(xxhash64({taker}), {last_slice} + 1) AS slice")
-        received = sliced.join(shares, [giver, "slice"])
-        return aggregate(received, [taker, f"{taker}_degree"], score=new_score)
+    def hand_over(scores: DataFrame, adjacency: DataFrame, new_score: str) -> DataFrame:
+        shares = adjacency.join(splittable(scores, "node"), "node").selectExpr(
+            "explode(others) AS node", "score / degree AS share"
+        )
+        return aggregate(shares, ["node"], score=new_score)
 
     # The target's buyers always hand something back, so it always has a row to restart in.
+    is_target = "false" if target is None else f"node = {target}"
     with_restart = f"{1 - restart!r}D * sum(share) + IF({is_target}, {restart!r}D, 0)"
-    home = edges.where(is_target).select("product_id", "product_id_degree").distinct()
-    scores = home.selectExpr("*", "1D AS score")
+    scores = to_buyers.where(is_target).selectExpr("node", "1D AS score").distinct()
     for _ in range(steps):
-        with_buyers = hand_over(scores, "product_id", "customer_id", "sum(share)")
-        scores = hand_over(with_buyers, "customer_id", "product_id", with_restart)
-    return scores.where("score > 0").select("product_id", "score")
+        scores = hand_over(hand_over(scores, to_buyers, "sum(share)"), to_products, with_restart)
+    return scores.where("score > 0").selectExpr("node AS product_id", "score")
+
+
+def _adjacency(edges: DataFrame, node: str, other: str) -> DataFrame:
+    """(node, degree, others). A best seller or a giant customer has many rows, a slice each."""
+    slice_of = f"pmod(xxhash64({other}), degree DIV {EDGES_PER_SLICE} + 1) AS slice"
+    slices = aggregate(
+        splittable(edges.join(counts_by(edges, node, "degree"), node), node),
+        [f"{node} AS node", "degree", slice_of],
+        others=f"collect_list({other})",
+    )
+    return materialize(slices.drop("slice"))

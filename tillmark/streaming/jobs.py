@@ -2,6 +2,7 @@
 
 Plain aggregates keep their state in Spark's state store. Jobs that join keep it in tables and join
 batch by batch, because only there can Spark split a best seller or a giant order among tasks.
+The jobs that stream lines expect a line's order and variant to be stored before it arrives.
 ``files_per_batch`` bounds how much a batch takes on; 0 takes all new files at once.
 """
 
