@@ -96,11 +96,22 @@ class Files:
             options[0] = overwrite
             self._java("org.apache.hadoop.fs.FileUtil").rename(system, draft, location, options)
 
-    def new_folder(self, parent: str, label: str, *, temporary: bool = False) -> str:
-        """Make a folder with a fresh name. A temporary one goes when the application ends."""
+    def new_folder(self, parent: str, label: str) -> str:
+        """Make a folder with a fresh name."""
         path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
         system, location = self._locate(path)
         system.mkdirs(location)
-        if temporary:
-            system.deleteOnExit(location)
         return path
+
+
+class TemporaryFolder:
+    """A fresh folder below ``parent`` that goes when the application ends, if not before."""
+
+    def __init__(self, files: Files, parent: str):
+        self.path = files.new_folder(parent, "step")
+        self._system, self._location = files._locate(self.path)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
-import tempfile
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.files import Files, literal_path
+from tillmark.files import Files, TemporaryFolder, literal_path
+
+_TABLE_FOLDERS: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_SCOPE_FOLDERS: ContextVar[list[TemporaryFolder] | None] = ContextVar("scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder. Only a single-machine session may do without one being set."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root
+    """The shared folder. A single-machine session that names none works in its SQL warehouse."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillmark-"))
-    return context.getCheckpointDir()
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return root
+    if not re.fullmatch(r"local(\[.*])?", context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/tillmark-work"
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, label: str) -> str:
@@ -27,13 +31,43 @@ def output_folder(spark: SparkSession, out_dir: str | None, label: str) -> str:
     return out_dir or Files(spark).new_folder(shared_root(spark), label)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once, into a table that lasts until the application ends.
+def working_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new shared folder that lasts until its ``scratch_scope`` or else the application ends."""
+    folder = TemporaryFolder(Files(spark), shared_root(spark))
+    if (scope := _SCOPE_FOLDERS.get()) is not None:
+        scope.append(folder)
+    return folder
+
+
+def materialize(frame: DataFrame, **write_options: str) -> DataFrame:
+    """Compute a frame once, into a table in a working folder.
 
     The table cuts lineage and outlives lost executors, as a checkpoint does. It also gives later
     steps column pruning and a true size, from which Spark decides what it may broadcast.
     """
     spark = frame.sparkSession
-    path = Files(spark).new_folder(shared_root(spark), "step", temporary=True)
-    frame.write.mode("append").parquet(path)
-    return spark.read.schema(frame.schema).parquet(literal_path(path))
+    folder = working_folder(spark)
+    frame.write.mode("append").options(**write_options).parquet(folder.path)
+    table = spark.read.schema(frame.schema).parquet(literal_path(folder.path))
+    _TABLE_FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that ``materialize`` returned. Any other frame is left alone."""
+    for table in tables:
+        if folder := _TABLE_FOLDERS.pop(table, None):
+            folder.remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free all working folders made inside the block, such as one batch of a stream, at its end."""
+    folders: list[TemporaryFolder] = []
+    token = _SCOPE_FOLDERS.set(folders)
+    try:
+        yield
+    finally:
+        _SCOPE_FOLDERS.reset(token)
+        for folder in folders:
+            folder.remove()
