@@ -7,15 +7,12 @@ from collections import defaultdict
 from itertools import pairwise
 
 import numpy as np
-import pytest
 
 from tests.compare import assert_same_rows
 from tillmark.operators import graphs
 
 
-@pytest.mark.parametrize("links_to_finish", [40, graphs.LINKS_TO_FINISH])
-def test_components_of_chains_and_stars(frame, monkeypatch, links_to_finish):
-    monkeypatch.setattr(graphs, "LINKS_TO_FINISH", links_to_finish)
+def test_components_of_chains_and_stars(frame):
     nodes = random.Random(2).sample(range(-500, 500), 400)
     chain, star, couple = nodes[:300], nodes[300:398], nodes[398:]
     pairs = [*pairwise(chain), *((star[0], tip) for tip in star[1:]), couple]

@@ -5,8 +5,6 @@ from __future__ import annotations
 from functools import partial
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +13,7 @@ from tillmark.operators.lines import with_category_name
 from tillmark.plans.grouping import aggregate
 from tillmark.plans.joins import counts_by, splittable
 from tillmark.plans.parallel import run_together
-from tillmark.plans.scratch import materialize
-
-# A graph that has been contracted to this many links is finished by one task.
-LINKS_TO_FINISH = 100_000
+from tillmark.plans.scratch import materialize, release
 
 # The edges of one node that travel in one array in a random walk.
 EDGES_PER_SLICE = 100_000
@@ -68,44 +63,34 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     This is randomized contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
     member of its neighborhood that hashes lowest. The graph shrinks by a constant factor per pass
-    however long its chains are, until what is left is too small to be worth another shuffle. A
-    component is named after any one of its nodes.
+    however long its chains are, until no link is left. The first pass goes by the nodes themselves,
+    which folds a star around its lowest node at once. A component is named after any of its nodes.
     """
-    merges = []
+    merges, remaining = [], links
     for attempt in count():
-        own, other = (f"xxhash64({end}, {attempt})" for end in ("node", "other"))
+        own, other = (f"xxhash64({end}, {attempt})" if attempt else end for end in ("node", "other"))
         lowest = f"IF(min({other}) < {own}, min_by(other, {other}), node)"
-        merges.append(materialize(aggregate(links, ["node"], component=lowest)))
-        links = materialize(
-            links.join(merges[-1], "node")
+        merges.append(materialize(aggregate(remaining, ["node"], component=lowest)))
+        contracted = materialize(
+            remaining.join(merges[-1], "node")
             .join(merges[-1].toDF("other", "other_component"), "other")
             .where("component != other_component")
             .selectExpr("component AS node", "other_component AS other")
             .distinct()
         )
-        if links.count() <= LINKS_TO_FINISH:
+        if attempt:
+            release(remaining)
+        remaining = contracted
+        if remaining.isEmpty():
             break
 
-    components = links.groupBy().applyInArrow(_label_remainder, "node bigint, component bigint")
-    for merge in reversed(merges):
+    components = merges[-1]
+    for merge in reversed(merges[:-1]):
         onward = merge.join(components.toDF("component", "final"), "component", "left")
         components = onward.selectExpr("node", "coalesce(final, component) AS component")
     return components
 
 
-def _label_remainder(links: pa.Table) -> pa.Table:
-    """Hook each label under the lowest linked one, and shorten the chains, until all agree."""
-    ends = np.stack([links["node"].to_numpy(), links["other"].to_numpy()])
-    nodes = np.unique(ends)
-    one, other = np.searchsorted(nodes, ends)
-    label = np.arange(len(nodes))
-    while (label[one] != label[other]).any():
-        np.minimum.at(label, label[one], label[other])
-        while (label != label[label]).any():
-            label = label[label]
-    return pa.table({"node": nodes, "component": nodes[label]})
-
-
 def affinity_groups(items: DataFrame, neighbors: DataFrame) -> DataFrame:
     """(product_id, group_id, group_size, link_count) for every ``product_id`` in ``items``.
 
