@@ -76,6 +76,20 @@ def test_no_shard_holds_much_of_a_passage_that_all_documents_have(frame):
     assert loads.selectExpr("max(load)").first()[0] < 40 * len(CROWD) / 3
 
 
+def test_a_crowd_of_periodic_texts_is_not_cut_into_single_windows(frame):
+    def whole(shard):
+        rows = np.arange(len(shard))
+        return {"row": rows, "start": 0 * rows, "end": shard["size"], "copies": shard["copies"]}
+
+    documents = [(n, f"{prose(n, 9)} {'word pair ' * (50 + n)}{prose(-n - 1, 9)}") for n in range(150)]
+    docs = frame("doc_id long, text string", *documents)
+    pieces = search_shards(docs, Windows(200), whole, "copies long", shard_bytes=5000)
+    assert pieces.count() < sum(len(text) for _, text in documents) / 25
+    expected = [(doc_id, text[~gone].tobytes()) for doc_id, text, gone in cut_by_hand(documents, 200)]
+    found = remove_repeated_bytes(docs, shard_bytes=5000)
+    assert_same_rows(found.select("doc_id", "kept"), expected)
+
+
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
     # Texts that are corrupt on purpose.
     docs = spark.range(2).selectExpr("id AS doc_id", "string(X'61FFFE62') AS text")

@@ -10,6 +10,7 @@ quadratic time. So every window of bytes or words is routed by its content:
    meet in one group, where neighboring stretches grow together into long passages.
 3. A frequent anchor is a group of its own, and equal passages of a group travel once.
 4. A group that is still too large is routed again by longer anchors, at last by whole windows.
+   Periodic windows would fall apart that way, so they move to a group of a few standard pieces.
 
 Every window is in at most one passage, and equal windows are in the same group. Hashes only decide
 what is compared, so a collision costs time but changes no result.
@@ -49,6 +50,7 @@ RARE, REGION_BYTES = 64, 4096
 
 # A group with more text than so many shards is split.
 _CROWDED_SHARDS = 4
+_MERGED_REPEATS = 32
 _MAX_PASSAGE_BYTES = 1 << 15
 _CHUNK_BYTES = 1 << 17
 
@@ -67,31 +69,40 @@ class Windows:
             slacks.append(slacks[-1] // 5)
         return [self.size - slack for slack in slacks]
 
-    def stretches(self, texts: pa.Array, anchor_size: int) -> Columns:
-        """The runs of windows with one anchor: row, bytes, anchor and its number of occurrences."""
+    def stretches(self, texts: pa.Array, anchor_size: int, part_periodic: bool = False) -> Columns:
+        """The runs of windows with one anchor: row, bytes, anchor and its number of occurrences.
+
+        With ``part_periodic``, a wholly periodic window gets another anchor than its neighbors.
+        """
         if self.of_words:
             words = Words(texts)
             offsets, values = words.offsets, words.hashes()
         else:
             offsets, values = arrays.unpack(texts)
         hashes = arrays.window_hashes(values, anchor_size)
-        chosen = _leftmost_minima(hashes, self.size - anchor_size + 1)
+        width = self.size - anchor_size + 1
+        chosen = _leftmost_minima(hashes, width)
+        periodic = _periodic(hashes, width) if part_periodic else np.zeros(len(chosen), bool)
 
         long = np.flatnonzero(np.diff(offsets) >= self.size)
-        edges = [arrays.run_offsets(chosen), offsets[long], offsets[long + 1] - self.size + 1]
-        edges, _ = arrays.tally(np.concatenate(edges))
+        text_edges = offsets[long], offsets[long + 1] - self.size + 1
+        edges, _ = arrays.tally(np.concatenate([arrays.run_offsets(chosen, periodic), *text_edges]))
         rows = offsets.searchsorted(edges[:-1], "right") - 1
         within = edges[:-1] + self.size <= offsets[rows + 1]
         rows, firsts, lasts = rows[within], edges[:-1][within], edges[1:][within] - 1
-        anchors = hashes[chosen[firsts]]
+        anchors = hashes[chosen[firsts]] + periodic[firsts]
 
         starts, ends = firsts - offsets[rows], lasts + self.size - offsets[rows]
         if self.of_words:
             starts = words.starts[firsts] - words.text_offsets[rows]
             ends = words.ends[lasts + self.size - 1] - words.text_offsets[rows]
 
-        # In periodic text the same anchor comes again and again.
-        runs = arrays.run_offsets(rows, anchors, starts // REGION_BYTES)
+        # In periodic text the same anchor comes again and again. Merging the inner repeats in fixed
+        # numbers gives pieces that are alike in all texts.
+        runs = arrays.run_offsets(rows, anchors)
+        pieces = (arrays.ranges(0, np.diff(runs)) - 1) // _MERGED_REPEATS
+        pieces[runs[1:] - 1] = -2
+        runs = arrays.run_offsets(rows, anchors, pieces)
         heads = runs[:-1]
         return {
             "row": rows[heads],
@@ -113,6 +124,15 @@ def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     return keys.astype(np.uint32)
 
 
+def _periodic(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Whether, of ``width`` consecutive hashes, the first and the last recur at one distance."""
+    flags = np.zeros(max(len(hashes) - width + 1, 0), bool)
+    for period in range(1, width if len(flags) else 0):
+        same = hashes[:-period] == hashes[period:]
+        flags |= same[: len(flags)] & same[-len(flags) :]
+    return flags
+
+
 def search_shards(
     docs: DataFrame,
     windows: Windows,
@@ -222,7 +242,7 @@ def _first_passages(texts: DataFrame, windows: Windows, anchor_size: int) -> Dat
 
 def _split(chunk: pa.RecordBatch, windows: Windows, anchor_size: int) -> Columns:
     """Cut passages into the stretches of longer anchors, each anchor a group of its own."""
-    found = windows.stretches(chunk["text"], anchor_size)
+    found = windows.stretches(chunk["text"], anchor_size, part_periodic=True)
     offsets, data = arrays.unpack(chunk["text"])
     rows, sizes = found["row"], found["end"] - found["start"]
     copied = data[arrays.ranges(offsets[rows] + found["start"], sizes)]
