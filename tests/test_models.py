@@ -16,6 +16,7 @@ from tillmark.jobs.loyalty_sql import CATEGORY_MIX, CUSTOMER_RECENCY
 from tillmark.jobs.recommendations_sql import KNOWN_AND_NEW_PURCHASES, PRODUCT_SIMILARITY_MATRIX
 from tillmark.models import cold_start, factors, vector_search
 from tillmark.models.segments import segment_customers
+from tillmark.operators.customers import gap_offers
 from tillmark.operators.recommend import as_edges, interactions
 from tillmark.operators.similarity import nearest_neighbors
 from tillmark.plans.scratch import materialize
@@ -135,10 +136,35 @@ def test_factor_suggestions_foresee_new_purchases(spark, data):
     assert_useful_suggestions(recommendations.latent_factor_recommendations(spark, data[0]), *data)
 
 
-def test_stand_ins_keep_the_suggestions_useful(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(factors, "PURCHASES_PER_STAND_IN", 80)
-    suggestions = recommendations.latent_factor_recommendations(spark, sample_dir)
-    assert_useful_suggestions(suggestions, sample_dir, True)
+def test_splitting_hot_ids_changes_no_score(spark, sample_dir, monkeypatch):
+    purchases = materialize(interactions(Shop(spark, sample_dir).product_lines("customer_id")))
+    whole = factors.factor_suggestions(purchases, iterations=2).drop("product_id").collect()
+    monkeypatch.setattr(factors, "PURCHASES_PER_SLICE", 20)
+    monkeypatch.setattr(factors, "PURCHASES_PER_LANE", 500)
+    assert_same_rows(factors.factor_suggestions(purchases, iterations=2).drop("product_id"), whole)
+
+
+def test_the_oldest_demand_has_a_say_in_the_forecast(spark, tmp_path):
+    def forecast(quantity):
+        tables = odd_tables()
+        tables["shop_orders"].append(dict(id=9000, placed_at=datetime(2020, 2, 3)))
+        for variant in range(1, 40):
+            line = dict(order_id=9000, product_variant_id=variant, quantity=quantity)
+            tables["order_items"].append(line)
+        data_dir = write_shop(tmp_path / str(quantity), **tables)
+        found = demand.learned_demand_forecast(spark, data_dir)
+        return [row.forecast for row in sorted(found.collect())]
+
+    assert forecast(1) != pytest.approx(forecast(1000))
+
+
+def test_segments_and_offers_take_any_number_of_categories(spark):
+    ids = spark.range(10_001)
+    mix = ids.selectExpr("id DIV 11 AS customer_id", "id AS category_id", "1L AS units")
+    assert segment_customers(mix).count() == 910
+    listed = ids.selectExpr("id", "'x' AS name", "id AS category_id", "true AS is_active")
+    offers = gap_offers(mix.withColumn("product_id", mix.category_id), listed, listed)
+    assert offers.where("customer_id = 3").count() == 10_001 - 11
 
 
 def test_search_in_waves_finds_the_true_best(frame, monkeypatch):

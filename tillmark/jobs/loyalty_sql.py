@@ -179,11 +179,20 @@ WITH starts AS (
     SELECT customer_id, CAST(date_trunc('month', min(placed_at)) AS DATE) AS first_month
     FROM shop_orders GROUP BY ALL
 ),
-sizes AS (SELECT first_month, count(*) AS joined FROM starts GROUP BY ALL)
-SELECT first_month, date_diff('month', first_month, placed_at) AS months_later,
-       count(DISTINCT customer_id) AS active_customers, sum(total) AS revenue,
-       count(DISTINCT customer_id) / max(joined) AS retained_share
-FROM shop_orders JOIN starts USING (customer_id) JOIN sizes USING (first_month) GROUP BY ALL
+sizes AS (SELECT first_month, count(*) AS joined FROM starts GROUP BY ALL),
+grid AS (
+    SELECT *, unnest(range(
+        date_diff('month', first_month, (SELECT max(placed_at) FROM shop_orders)) + 1
+    )) AS months_later
+    FROM sizes
+),
+placed AS (
+    SELECT *, date_diff('month', first_month, placed_at) AS months_later
+    FROM shop_orders JOIN starts USING (customer_id)
+)
+SELECT first_month, months_later, count(DISTINCT customer_id) AS active_customers,
+       coalesce(sum(total), 0) AS revenue, active_customers / max(joined) AS retained_share
+FROM grid LEFT JOIN placed USING (first_month, months_later) GROUP BY ALL
 """
 
 # The input of the segments.

@@ -18,7 +18,9 @@ from tillmark.plans.grouping import aggregate
 from tillmark.plans.scratch import materialize
 
 LOOKBACK_MONTHS = 24
-TRAINING_MONTHS = 36
+
+# A shop too young for this many months to train on gets months without sales in front.
+MIN_TRAINING_MONTHS = 12
 
 # Pulls the seasonal factor of a category with little history towards 1.
 SEASON_PRIOR = 20

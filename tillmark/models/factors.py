@@ -1,28 +1,31 @@
 """Customer and product vectors learned from binary purchases by alternating least squares.
 
-ALS solves for a vector in one task, which a best seller or a giant customer would overwhelm. Their
-purchases are dealt among several *stand-ins* instead. The solution is nearly linear in the
-purchases, so the stand-ins' vectors add up to that of the whole.
+This is the implicit-feedback model of Hu, Koren and Volinsky (2008), with a penalty that grows with
+an id's purchases. The normal equations of an id are sums over its purchases. So they are summed in
+slices, which share a best seller or a giant customer among tasks without changing its vector.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from tillmark.models.vector_search import best_items
 from tillmark.plans.grouping import aggregate
+from tillmark.plans.joins import counts_by
 from tillmark.plans.literal import literal_rows
-from tillmark.plans.parallel import core_count, run_together, shuffle_width
-from tillmark.plans.scratch import materialize
+from tillmark.plans.parallel import run_together, shuffle_width
+from tillmark.plans.scratch import materialize, release
 
-PURCHASES_PER_STAND_IN = 1_000_000
+PURCHASES_PER_SLICE = 50_000
 
-# A block of purchases must fit one task's memory, and be worth its messages to all other blocks.
-MAX_BLOCK_SIZE = 5_000_000
-MIN_BLOCK_SIZE = 30_000
+# The purchases, and the equations, that a task works on at a time.
+PURCHASES_PER_LANE = 50_000
 
 
 def factor_suggestions(
@@ -44,57 +47,91 @@ def factor_suggestions(
         return literal_rows(spark, [], "customer_id long, rank int, product_id long, score double")
 
     bought = purchases.selectExpr("customer_id AS buyer", "product_id AS item")
-    numberings = [partial(_stand_ins, bought, end) for end in bought.columns]
-    buyers, items = run_together(spark, numberings)
-    ratings = bought.selectExpr("*", "1F AS rating")
-    for numbers, end, other in ((buyers, "buyer", "item"), (items, "item", "buyer")):
-        ratings = ratings.join(numbers, end).selectExpr(
-            *ratings.columns, f"numbers[pmod(hash({other}), size(numbers))] AS {end}_number"
-        )
-
-    blocks = max(size // MAX_BLOCK_SIZE + 1, min(size // MIN_BLOCK_SIZE, core_count(spark)))
-    model = ALS(
-        userCol="buyer_number",
-        itemCol="item_number",
-        implicitPrefs=True,
-        rank=dimensions,
-        maxIter=iterations,
-        alpha=confidence,
-        regParam=regularization,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=seed,
-    ).fit(ratings)
-
-    vectors = run_together(
-        spark,
-        [
-            partial(_summed_vectors, model.userFactors, buyers, dimensions),
-            partial(_summed_vectors, model.itemFactors, items, dimensions),
-        ],
+    sides = [partial(_sliced, bought.toDF(*ends)) for ends in (("id", "other"), ("other", "id"))]
+    of_buyers, of_items = run_together(spark, sides)
+    refit = partial(
+        _half_step,
+        lanes=size // PURCHASES_PER_LANE + 1,
+        dimensions=dimensions,
+        confidence=confidence,
+        regularization=regularization,
     )
-    best = best_items(*vectors, bought, k)
+
+    noise = f"xxhash64(id, at, {seed}) / pow(2, 63) * sqrt(3 / {dimensions})"
+    start = F.expr(f"transform(sequence(1, {dimensions}), at -> {noise})")
+    buyers = items = of_buyers.select("id").distinct().withColumn("vector", start)
+    for _ in range(iterations):
+        outdated = buyers, items
+        items = refit(of_items, buyers)
+        buyers = refit(of_buyers, items)
+        release(*outdated)
+
+    best = best_items(buyers.toDF("buyer", "vector"), items.toDF("item", "vector"), bought, k)
     return best.selectExpr("buyer AS customer_id", "rank", "item AS product_id", "score")
 
 
-def _stand_ins(bought: DataFrame, end: str) -> DataFrame:
-    """(end, numbers): the 32-bit ids under which ALS knows each buyer or item.
+def _sliced(edges: DataFrame) -> DataFrame:
+    """(id, other, degree, slice)."""
+    slice_of = f"pmod(xxhash64(other), ceil(degree / {PURCHASES_PER_SLICE})) AS slice"
+    return materialize(edges.join(counts_by(edges, "id", "degree"), "id").selectExpr("*", slice_of))
 
-    Each hash bucket counts its own stand-ins, and the buckets take turns, so nothing is sorted
-    globally and the numbers are still nearly dense.
-    """
-    buckets = shuffle_width(bought.sparkSession)
-    needed = aggregate(bought, [end], needed=f"ceil(count(*) / {PURCHASES_PER_STAND_IN})")
-    numbers = f"transform(sequence(used - needed, used - 1), n -> int(n * {buckets} + bucket))"
-    return materialize(
-        needed.selectExpr("*", f"pmod(xxhash64({end}), {buckets}) AS bucket")
-        .selectExpr("*", f"sum(needed) OVER (PARTITION BY bucket ORDER BY {end}) AS used")
-        .selectExpr(end, f"{numbers} AS numbers")
+
+def _half_step(
+    edges: DataFrame,
+    fixed: DataFrame,
+    lanes: int,
+    dimensions: int,
+    confidence: float,
+    regularization: float,
+) -> DataFrame:
+    """(id, vector): the best vectors for one side, given the ``fixed`` ones of the other."""
+    gram, tasks = _gram_matrix(fixed, dimensions), min(lanes, shuffle_width(edges.sparkSession))
+
+    def in_lanes(rows: DataFrame, *keys: str) -> GroupedData:
+        dealt = rows.withColumn("lane", F.pmod(F.hash(*keys), F.lit(lanes)))
+        return dealt.repartitionById(tasks, "lane").groupBy("lane")
+
+    def sum_slices(rows: pa.Table) -> pa.Table:
+        ids, groups = _by_id(rows, "vector")
+        sums = [np.append(vectors.T @ vectors, vectors.sum(axis=0)) for vectors in groups]
+        return ids.append_column("sums", pa.array(sums))
+
+    def solve(rows: pa.Table) -> pa.Table:
+        ids, groups = _by_id(rows, "sums")
+        vectors = []
+        for degree, parts in zip(ids["degree"].to_numpy(), groups):
+            sums = parts.sum(axis=0).reshape(-1, dimensions)
+            left = gram + confidence * sums[:-1] + regularization * degree * np.eye(dimensions)
+            vectors.append(np.linalg.solve(left, (1 + confidence) * sums[-1]))
+        return pa.table({"id": ids["id"], "vector": pa.array(vectors)})
+
+    met = edges.join(fixed.toDF("other", "vector"), "other")
+    slices = in_lanes(met, "id", "slice").applyInArrow(
+        sum_slices, "id bigint, degree bigint, sums array<double>"
     )
+    solved = in_lanes(slices, "id").applyInArrow(solve, "id bigint, vector array<double>")
+    return materialize(solved)
+
+
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(column).to_numpy().reshape(len(column), -1)
+
+
+def _by_id(rows: pa.Table, column: str) -> tuple[pa.Table, list[np.ndarray]]:
+    """The distinct (id, degree), and for each the matrix of its arrays in ``column``."""
+    rows = rows.sort_by("id")
+    _, starts = np.unique(rows["id"].to_numpy(), return_index=True)
+    return rows.select(["id", "degree"]).take(starts), np.split(_matrix(rows[column]), starts[1:])
+
+
+def _gram_matrix(vectors: DataFrame, dimensions: int) -> np.ndarray:
+    """The sum of the outer products of all vectors."""
 
+    def products(batches):
+        for matrix in (_matrix(batch["vector"]) for batch in batches if len(batch)):
+            cells = {"cell": np.arange(dimensions**2), "value": (matrix.T @ matrix).ravel()}
+            yield pa.record_batch(cells)
 
-def _summed_vectors(factors: DataFrame, stand_ins: DataFrame, dimensions: int) -> DataFrame:
-    end, _ = stand_ins.columns
-    learned = stand_ins.selectExpr(end, "explode(numbers) AS id").join(factors, "id")
-    sums = ", ".join(f"float(sum(features[{at}]))" for at in range(dimensions))
-    return materialize(aggregate(learned, [end], vector=f"array({sums})"))
+    parts = vectors.select("vector").mapInArrow(products, "cell bigint, value double")
+    cells = sorted(aggregate(parts, ["cell"], value="sum(value)").collect())
+    return np.reshape([cell.value for cell in cells], (dimensions, dimensions))

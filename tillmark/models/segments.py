@@ -1,32 +1,36 @@
-"""Customer segments by k-means over the share of units that each category has."""
+"""Customer segments by k-means over the share of units that each category has.
+
+Vectors are sparse, so a customer takes room only for the categories that they bought in.
+"""
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from tillmark.operators.customers import MAX_CATEGORIES
 from tillmark.plans.grouping import aggregate
-from tillmark.plans.literal import few_rows
+from tillmark.plans.joins import counts_by
+from tillmark.plans.ranking import numbered
 from tillmark.plans.scratch import materialize
 
 
 def share_vectors(mix: DataFrame) -> DataFrame:
-    """(customer_id, units, shares) from ``category_mix``, for customers with positive units."""
-    found = few_rows(mix.select("category_id").distinct(), MAX_CATEGORIES)
-    listed = ", ".join(str(category) for (category,) in sorted(found))
+    """(customer_id, units, shares) from ``category_mix``, for customers with positive units.
+
+    ``shares`` lists (axis, share) in order, without zeros. Categories are numbered from 0 as axes.
+    """
+    axes = numbered(mix.select("category_id").distinct(), "number", ["category_id"])
     customers = aggregate(
-        mix,
+        mix.where("units != 0").join(axes, "category_id"),
         ["customer_id"],
         units="sum(units)",
-        bought="map_from_entries(collect_list(struct(category_id, units)))",
+        bought="sort_array(collect_list(struct(int(number - 1) AS axis, units)))",
     )
-    share = "category -> coalesce(try_element_at(bought, category), 0) / units"
-    shares = f"transform(CAST(array({listed}) AS ARRAY<BIGINT>), {share}) AS shares"
-    return customers.where("units > 0").selectExpr("customer_id", "units", shares)
+    shares = "transform(bought, part -> struct(part.axis AS axis, part.units / units AS share))"
+    return customers.where("units > 0").selectExpr("customer_id", "units", f"{shares} AS shares")
 
 
 def segment_customers(mix: DataFrame, segments: int = 5, seed: int = 7) -> DataFrame:
@@ -37,29 +41,55 @@ def segment_customers(mix: DataFrame, segments: int = 5, seed: int = 7) -> DataF
     vectors = materialize(share_vectors(mix))
     distinct = len(vectors.select("shares").distinct().take(segments))
     if distinct > 1:
-        featured = vectors.withColumn("features", array_to_vector("shares"))
+        featured = materialize(_with_features(vectors))
         learner = KMeans(k=distinct, seed=seed, maxIter=30, tol=1e-3, predictionCol="segment")
         model = learner.fit(featured)
-        assigned = model.transform(featured).drop("features")
+        assigned = materialize(model.transform(featured).drop("features"))
         used = {segment for segment, size in enumerate(model.summary.clusterSizes) if size}
         for unused in sorted(set(range(distinct)) - used):
             assigned = materialize(_found_segment(assigned, unused))
     else:
         assigned = vectors.withColumn("segment", F.lit(0))
-    return _with_distance(assigned).select("customer_id", "units", "segment", "distance")
+    return _distances(assigned)
 
 
-def _with_distance(assigned: DataFrame) -> DataFrame:
-    mean = vector_to_array(Summarizer.mean(array_to_vector("shares")))
-    one_per_segment = assigned.groupBy("segment").agg(mean.alias("center"))
-    squares = "zip_with(shares, center, (own, mean) -> (own - mean) * (own - mean))"
-    distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance"
-    return assigned.join(F.broadcast(one_per_segment), "segment").selectExpr("*", distance)
+def _with_features(vectors: DataFrame) -> DataFrame:
+    """Add ``features``, the shares as a sparse vector of Spark ML."""
+    (size,) = vectors.selectExpr("max(array_max(shares.axis)) + 1").first()
+    stored_form = (
+        f"struct(0Y AS type, {size} AS size, shares.axis AS indices, shares.share AS values)"
+    )
+    # SQL has no cast to a vector, but Arrow hands its stored form back under that type.
+    schema = StructType([*vectors.schema, StructField("features", VectorUDT())])
+    return vectors.withColumn("features", F.expr(stored_form)).mapInArrow(lambda rows: rows, schema)
+
+
+def _distances(assigned: DataFrame) -> DataFrame:
+    """(customer_id, units, segment, distance)."""
+    cells = assigned.selectExpr("customer_id", "units", "segment", "inline(shares)")
+    centers = materialize(
+        aggregate(cells, ["segment", "axis"], total="sum(share)")
+        .join(counts_by(assigned, "segment", "members"), "segment")
+        .selectExpr("segment", "axis", "total / members AS mean")
+    )
+    own_axes = aggregate(
+        cells.join(centers, ["segment", "axis"]),
+        ["customer_id", "units", "segment"],
+        gap="sum(pow(share - mean, 2))",
+        axes="count(*)",
+        square="sum(mean * mean)",
+    )
+    all_axes = aggregate(centers, ["segment"], all_axes="count(*)", all_square="sum(mean * mean)")
+    elsewhere = "IF(axes = all_axes, 0, greatest(all_square - square, 0))"
+    return own_axes.join(materialize(all_axes), "segment").selectExpr(
+        "customer_id", "units", "segment", f"sqrt(gap + {elsewhere}) AS distance"
+    )
 
 
 def _found_segment(assigned: DataFrame, segment: int) -> DataFrame:
     """Give a segment that k-means left empty to the mix that fits its own segment worst."""
-    outlier = _with_distance(assigned).selectExpr("max_by(shares, distance)").scalar()
+    (worst,) = _distances(assigned).selectExpr("max_by(customer_id, distance)").first()
+    outlier = assigned.where(F.col("customer_id") == worst).select("shares").scalar()
     return assigned.withColumn(
         "segment", F.when(F.col("shares") == outlier, segment).otherwise(F.col("segment"))
     )

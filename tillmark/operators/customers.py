@@ -15,19 +15,17 @@ from pyspark.sql import functions as F
 from tillmark.functions.dates import month_of
 from tillmark.functions.numbers import MONEY_SUM, mean_amount, money_sum, ratio
 from tillmark.functions.windows import over
-from tillmark.operators.calendars import Calendar, date_bounds
+from tillmark.operators.calendars import Calendar, date_bounds, fill_gaps
 from tillmark.operators.lines import with_category_name
 from tillmark.plans.grouping import aggregate
 from tillmark.plans.joins import counts_by, splittable
 from tillmark.plans.literal import few_rows, pinned
-from tillmark.plans.ranking import top_k
+from tillmark.plans.ranking import numbered, top_k
+from tillmark.plans.scratch import materialize
 
 MIN_CATEGORIES = 13
 LOYAL_COUNT = 10
 
-# Jobs that hand a list of all categories to every task refuse a longer one.
-MAX_CATEGORIES = 10_000
-
 # Cosines this close count as equal.
 COSINE_TOLERANCE = 1e-12
 
@@ -239,21 +237,17 @@ def gap_offers(
     most_bought_first = [F.desc("buyers"), "product_id"]
     best = top_k(with_category_name(sold, categories), 1, most_bought_first, ["category_id"])
     described = "product_id", "product_name", "buyers"
-    offers = pinned(best.select("category_id", *described), MAX_CATEGORIES)
+    offers = materialize(numbered(best.select("category_id", *described), "offer", ["category_id"]))
 
     tried = purchases.select("customer_id", "category_id").distinct()
     nearly = counts_by(tried, "customer_id", "category_count").where(
         f"category_count BETWEEN {fewest} AND {most}"
     )
-    lists = aggregate(
-        tried.join(nearly, "customer_id"),
-        ["customer_id", "category_count"],
-        tried="collect_list(category_id)",
-    )
-    untried = "filter(offers, offer -> NOT array_contains(tried, offer.category_id))"
+    # All but at most ``most`` of a customer's rows here are part of the result.
     return (
-        lists.withColumn("offers", offers.selectExpr("collect_list(struct(*))").scalar())
-        .selectExpr("customer_id", "category_count", f"inline({untried})")
+        nearly.selectExpr("*", f"explode(sequence(1L, {offers.count()}L)) AS offer")
+        .join(offers, "offer")
+        .join(tried, ["customer_id", "category_id"], "left_anti")
         .select("customer_id", "category_id", "category_count", *described)
     )
 
@@ -261,21 +255,24 @@ def gap_offers(
 def retention(orders: DataFrame) -> DataFrame:
     """(first_month, months_later, active_customers, revenue, retained_share).
 
-    Customers are grouped by the month of their first order. A later month in which none of a group
-    ordered has no row.
+    Customers are grouped by the month of their first order. Each group has a row for every month
+    from then to that of the latest order, with zeros where none of its members ordered.
     """
     months = ["customer_id", f"{month_of('placed_at')} AS month"]
     active = aggregate(orders, months, spent="sum(total)").selectExpr(
         "*", f"min(month) {over(CUSTOMER)} AS first_month"
     )
     groups = aggregate(
-        active,
-        ["first_month", "int(months_between(month, first_month)) AS months_later"],
-        active_customers="count(*)",
-        revenue=money_sum("spent"),
+        active, ["first_month", "month"], active_customers="count(*)", revenue=money_sum("spent")
+    )
+    filled = fill_gaps(groups, Calendar.months(*date_bounds(orders)), ["first_month"])
+    return filled.where("month >= first_month").selectExpr(
+        "first_month",
+        "int(months_between(month, first_month)) AS months_later",
+        "active_customers",
+        "revenue",
+        f"active_customers / max(active_customers) {over(['first_month'])} AS retained_share",
     )
-    joined = f"max(active_customers) {over(['first_month'])}"
-    return groups.selectExpr("*", f"active_customers / {joined} AS retained_share")
 
 
 def shared_accounts(customers: DataFrame) -> DataFrame:
