@@ -50,9 +50,9 @@ def all_pairs(edges=EDGES):
     ]
 
 
-def best_neighbors(k, allowed=lambda item, neighbor: True):
+def best_neighbors(k, allowed=lambda item, neighbor: True, edges=EDGES):
     lists = defaultdict(list)
-    for item, neighbor, shared, _, size, cosine in all_pairs():
+    for item, neighbor, shared, _, size, cosine in all_pairs(edges):
         if allowed(item, neighbor):
             lists[item].append((-Fraction(shared**2, size), neighbor, cosine))
     return [
@@ -87,6 +87,26 @@ def test_neighbors_are_narrowed_before_they_are_ranked(edges):
     assert_same_rows(found, best_neighbors(2, lambda a, b: a > 0 and b < 34 and a % 3 != b % 3))
 
 
+def test_a_hundred_wide_baskets_are_not_multiplied_out(frame, monkeypatch):
+    rng = random.Random(6)
+    families = [range(first, first + 6) for first in range(0, 1200, 6)]
+    contents = [rng.sample(family, 5) for family in families for _ in range(25)]
+    contents += [[*rng.sample(range(1200), 100), 2000 + number % 7] for number in range(100)]
+    edges = [(basket, item) for basket, content in enumerate(contents) for item in content]
+
+    meetings = []
+
+    def counted(items, neighbors, *options):
+        meetings.append(overlap.measure(items, neighbors).meetings)
+        return overlap.overlaps(items, neighbors, *options)
+
+    monkeypatch.setattr(similarity, "GIANT_WIDTH", 50)
+    monkeypatch.setattr(similarity, "overlaps", counted)
+    found = similarity.nearest_neighbors(materialize(frame(EDGE, *edges)), 3)
+    assert_same_rows(found, best_neighbors(3, edges=edges))
+    assert sum(meetings) < sum(len(content) ** 2 for content in contents) / 3
+
+
 def test_rules_of_all_frequent_pairs(edges):
     orders = len({basket for basket, _ in EDGES})
     expected = [

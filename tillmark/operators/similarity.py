@@ -6,12 +6,13 @@ stored or materialized frame. An item's *size* is its number of baskets.
 A giant basket, such as that of the anonymous counter customer, pairs nearly every item with every
 other. Where not all pairs are wanted, the giants are therefore not multiplied out. Each item notes
 its giants in a bit *mask* instead, and two masks tell how many more baskets a pair shares.
+A search for nearest neighbors opens any further wide baskets only where they could change a list.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillmark.functions.numbers import cosine
@@ -26,6 +27,10 @@ from tillmark.plans.scratch import materialize
 GIANT_WIDTH = 1_000
 MASK_BITS = 63
 
+# Bounds on scores are compared as whole *grades*, so many to each doubling.
+_GRADES = 4
+_BELOW_ALL_GRADES = -1_000
+
 
 def item_sizes(edges: DataFrame) -> DataFrame:
     """(item, item_size)."""
@@ -85,15 +90,17 @@ class _MaskedEdges:
     def __init__(self, edges: DataFrame, most: int, spared: int = 0):
         self.edges = edges
         self.load = measure(edges)
-        self.giants = self._choose_giants(most, spared) if self.load.widest > GIANT_WIDTH else []
+        self.wide = edges.groupBy("basket").count().where(f"count > {GIANT_WIDTH}")
+        by_width = self.wide.orderBy(F.desc("count"), "basket")
+        widest = by_width.take(MASK_BITS + 1) if self.load.widest > GIANT_WIDTH else []
+        self.giants = self._choose_giants(widest[: min(most, MASK_BITS)], spared)
+        self.masks_all = len(self.giants) == len(widest)
         bits = [f"IF(basket = {giant}, {1 << at}L, 0L)" for at, giant in enumerate(self.giants)]
         mask = {"item_mask": f"bit_or({' | '.join(bits)})"} if bits else {}
         self.items = materialize(aggregate(edges, ["item"], item_size="count(*)", **mask))
 
-    def _choose_giants(self, most: int, spared: int) -> list[int]:
-        baskets = self.edges.groupBy("basket").count().where(f"count > {GIANT_WIDTH}")
-        widest = baskets.orderBy(F.desc("count"), "basket").take(min(most, MASK_BITS))
-
+    @staticmethod
+    def _choose_giants(widest: list[Row], spared: int) -> list[int]:
         def saving(giants: int) -> int:
             widths = [width for _, width in widest[:giants]]
             unmasked = spared * min(2**giants // 2, 1 + sum(widths[1:]))
@@ -101,13 +108,19 @@ class _MaskedEdges:
 
         return [basket for basket, _ in widest[: max(range(len(widest) + 1), key=saving)]]
 
-    def overlaps(self, items: DataFrame, neighbors: DataFrame, sieve: Sieve) -> DataFrame:
-        """Pairs with their full count, except those that meet only in the neighbor's giants."""
+    def sides(self, items: DataFrame, neighbors: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The edges of both ends, without those that a neighbor's mask stands for."""
         seeking, met = (self.edges.join(end, "item") for end in (items, neighbors))
+        if self.giants:
+            met = met.where((F.col("item_mask") == 0) | ~F.col("basket").isin(self.giants))
+        return seeking, _as_neighbors(met)
+
+    def overlaps(self, seeking: DataFrame, met: DataFrame, sieve: Sieve) -> DataFrame:
+        """The pairs that meet in two ``sides``, with their shared giants counted in."""
+        is_whole = self.masks_all and not self.giants
+        pairs = overlaps(seeking, met, sieve, self.load if is_whole else None)
         if not self.giants:
-            return overlaps(seeking, _as_neighbors(met), sieve, self.load)
-        unmasked = met.where((F.col("item_mask") == 0) | ~F.col("basket").isin(self.giants))
-        pairs = overlaps(seeking, _as_neighbors(unmasked), sieve)
+            return pairs
         return pairs.withColumn("shared", F.expr("shared + bit_count(item_mask & neighbor_mask)"))
 
 
@@ -160,11 +173,88 @@ def nearest_neighbors(
             .drop("rank")
         )
     must_differ = ("item_family", "neighbor_family") if has_families else ("item", "neighbor")
-    pairs = masked.overlaps(items, neighbors, _best_per_item(k, must_differ))
+    if masked.masks_all:
+        pairs = masked.overlaps(*masked.sides(items, neighbors), _best_per_item(k, must_differ))
+    else:
+        pairs = _probe_wide_baskets(masked, items, neighbors, k, must_differ)
     scored = _with_similarity(pairs.where(" != ".join(must_differ)))
     return rank_neighbors(scored.select("item", "neighbor", "similarity"), k)
 
 
+def _probe_wide_baskets(
+    masked: _MaskedEdges,
+    items: DataFrame,
+    neighbors: DataFrame,
+    k: int,
+    must_differ: tuple[str, str],
+) -> DataFrame:
+    """Fully counted pairs that include each item's best ``k``, where some wide baskets lack a bit.
+
+    The other baskets give each item a *floor*, which its k-th score is sure to reach. A neighbor's
+    *reach* is the most that it can score through wide baskets alone. In a wide basket, an item
+    meets only the neighbors whose reach is not below its floor. For the few other pairs that could
+    still get there, the wide baskets are looked up.
+    """
+    best = _best_per_item(k, must_differ)
+    baskets = materialize(masked.wide.where(~F.col("basket").isin(masked.giants)).select("basket"))
+    wide_edges = materialize(masked.edges.join(baskets, "basket"))
+
+    narrow = (side.join(baskets, "basket", "left_anti") for side in masked.sides(items, neighbors))
+    sure = _with_similarity(masked.overlaps(*narrow, best).where(" != ".join(must_differ)))
+    floor = f"floor({_GRADES} * log2(pow(shared, 2) / neighbor_size) - 1e-9) AS item_floor"
+    floors = rank_neighbors(sure, k).where(f"rank = {k}").selectExpr("item", floor)
+    giants = "bit_count(item_mask)" if masked.giants else "0"
+    bounds = materialize(
+        masked.items.join(counts_by(wide_edges, "item", "wide"), "item", "left")
+        .join(floors, "item", "left")
+        .selectExpr(
+            "item",
+            "coalesce(wide, 0) AS item_wide",
+            "item_floor",
+            f"floor({_GRADES} * log2(pow(wide + {giants}, 2) / item_size)) AS item_reach",
+        )
+        .fillna(_BELOW_ALL_GRADES)
+    )
+
+    # A wide basket falls into one basket for each reach in it.
+    seeking, met = masked.sides(
+        items.join(bounds.drop("item_reach"), "item"),
+        neighbors.join(bounds.drop("item_floor"), "item"),
+    )
+    grades = wide_edges.join(bounds, "item").selectExpr("basket", "item_reach AS grade").distinct()
+    seeking = seeking.join(materialize(grades), "basket", "left")
+    met = met.join(baskets.withColumn("is_wide", F.lit(True)), "basket", "left")
+    graded = (
+        side.withColumn("basket", F.struct("basket", "grade")).drop("grade", "is_wide")
+        for side in (
+            seeking.where("grade IS NULL OR grade >= item_floor"),
+            met.withColumn("grade", F.expr("IF(is_wide, neighbor_reach, NULL)")),
+        )
+    )
+
+    def sieve(pairs: Pairs) -> np.ndarray:
+        uncounted = np.minimum(pairs["item_wide"], pairs["neighbor_wide"]) * _is_unprobed(pairs)
+        at_most = (_full_count(pairs) + uncounted) ** 2.0 / pairs["neighbor_size"]
+        wanted = (uncounted > 0) & (at_most >= 2 ** (pairs["item_floor"] / _GRADES))
+        wanted[best(pairs)] = True
+        return wanted
+
+    candidates = materialize(masked.overlaps(*graded, sieve))
+    looked_up = (
+        candidates.where(_is_unprobed(candidates))
+        .join(wide_edges, "item")
+        .join(_as_neighbors(wide_edges), ["basket", "neighbor"], "left_semi")
+        .withColumn("shared", F.lit(1))
+        .drop("basket")
+    )
+    pair = sorted({"item", "neighbor", "item_size", "neighbor_size", *must_differ})
+    return aggregate(candidates.unionByName(looked_up), pair, shared="sum(shared)")
+
+
+def _is_unprobed(pairs: Pairs | DataFrame) -> np.ndarray | Column:
+    return pairs["neighbor_reach"] < pairs["item_floor"]
+
+
 def _smaller_first(pairs: Pairs | DataFrame) -> np.ndarray | Column:
     own, other = pairs["item_size"], pairs["neighbor_size"]
     return (own < other) | ((own == other) & (pairs["item"] < pairs["neighbor"]))
@@ -184,7 +274,7 @@ def frequent_pairs(edges: DataFrame, min_shared: int) -> DataFrame:
     # The best seller comes first in no pair, so its many baskets need not be searched for it.
     largest = frequent.orderBy(F.desc("item_size"), F.desc("item")).take(1)
     others = frequent.where(~F.col("item").isin([row.item for row in largest]))
-    pairs = masked.overlaps(others, frequent, sieve)
+    pairs = masked.overlaps(*masked.sides(others, frequent), sieve)
     return _with_similarity(pairs.where(_smaller_first(pairs)).where(f"shared >= {min_shared}"))
 
 
