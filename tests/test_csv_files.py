@@ -9,7 +9,6 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.shops import csv_line, write_files
 from tillmark.jobs.ingest import archive_deliveries
-from tillmark.sources import csv_files
 from tillmark.sources.csv_files import CsvFormatError, fingerprint, read_csv_files
 from tillmark.sources.shop import Shop
 
@@ -24,7 +23,7 @@ def bodies(export):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_records_survive_any_split_of_the_file(session_with, tmp_path, monkeypatch, line_end):
+def test_records_survive_any_split_of_the_file(session_with, tmp_path, line_end):
     rng = random.Random(5)
     pieces = ["a", "é🐟", ",", '"', "\n", "\n\n", "\r\n", "\\", " "]
     records = [
@@ -32,15 +31,20 @@ def test_records_survive_any_split_of_the_file(session_with, tmp_path, monkeypat
         for number in range(150)
     ]
     records.insert(70, csv_line([0, "spans several splits\n" * 40, None]))
+    for inches in ('0,pipe 12",x', '0,3" by 4","wrapped\nto 5"" wide"', '0,"one\ntwo",8"') * 9:
+        records.insert(rng.randrange(len(records)), inches)
     text = "".join(line + line_end for line in ["id,a,b", *records])
 
-    spark = session_with({"spark.sql.files.maxPartitionBytes": 211})
+    spark = session_with(
+        {
+            "spark.sql.files.maxPartitionBytes": 211,
+            "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+        }
+    )
     export = read(spark, tmp_path, {"f.csv": text}, numbered=True)
     assert_same_rows(export.files, [("f.csv", "id,a,b")])
     assert [row.body for row in export.records.orderBy("record_id").collect()] == records
-    for small_part_bytes in (100, 100_000):
-        monkeypatch.setattr(csv_files, "SMALL_PART_BYTES", small_part_bytes)
-        assert bodies(read(spark, tmp_path, {"f.csv": text})) == sorted(records)
+    assert bodies(read(spark, tmp_path, {"f.csv": text})) == sorted(records)
 
 
 def test_plain_files_are_scanned_in_place(spark, tmp_path):

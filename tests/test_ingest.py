@@ -154,6 +154,41 @@ def test_deliveries_are_judged_one_by_one(spark, tmp_path):
     )
 
 
+def test_hidden_names_and_inch_marks_lose_nothing(spark, tmp_path):
+    inches = 'id,name,size\n1,pipe 12",5\n2,bolt,x\n3,pipe 8",7\n'
+    files = {"initial/a.csv": inches, "initial/_b.csv": "n\n1\n", "initial/.c.csv/0": "n\n1\n2\n"}
+    root = write_files(tmp_path, files)
+    statements = dict(infer_catalog(spark, f"{root}/initial").select("table_name", "ddl").collect())
+    assert statements.keys() == {"a", "_b", ".c"} and '"size" TEXT' in statements["a"]
+    loaded = ingest.load_csv_folders(spark, root).select("table_name", "row_count")
+    assert_same_rows(loaded, [("a", 3), ("_b", 1), (".c", 2)])
+    assert_same_rows(ingest.archive_deliveries(spark, root).select("record_count"), zip([1, 2, 3]))
+
+
+def test_a_file_that_only_starts_out_plain_is_read_again(spark, tmp_path, load):
+    start = "n,text\n" + "1,plain\n" * 20_000
+    files = {"a.csv": f'{start}2,"two\nlines"\n', "b.csv": f"{start}n,text\n", "c.csv": start}
+    schema = "\n\n".join(f'CREATE TABLE "{name}" ("n" TEXT, "text" TEXT);' for name in "abc")
+    counts = load(files, schema).select("table_name", "row_count")
+    assert_same_rows(counts, [("a", 20_001), ("b", 20_001), ("c", 20_000)])
+
+
+def test_a_plain_file_is_read_once_for_its_schema_and_twice_for_a_load(spark, tmp_path):
+    text = "n,text\n" + "1,plain\n" * 200_000
+    root = write_files(tmp_path, {"initial/a.csv": text})
+
+    def passes() -> float:
+        counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+        return counters.get("file").getLong("bytesRead") / len(text)
+
+    spark.read.text(root)
+    start = passes()
+    infer_catalog(spark, f"{root}/initial").collect()
+    assert round(passes() - start) == 1
+    ingest.load_csv_folders(spark, root).collect()
+    assert round(passes() - start) == 3
+
+
 def test_scans_of_a_ragged_file(spark, tmp_path):
     path = f"{write_files(tmp_path, {'t.csv': 'n,x\n01, 2.50\nshort\n3,4,5\n'})}/t.csv"
     assert_same_rows(scan_csv_raw(spark, path), [("01", " 2.50")])

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import os
 import re
 from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-# Spark's readers skip files and folders whose name starts with one of these.
-_HIDDEN = (".", "_")
+
+def is_hidden(path: str) -> bool:
+    """Whether Spark's readers would skip a file or folder because of its name."""
+    return path.rpartition("/")[2].startswith((".", "_"))
 
 
 def literal_path(path: str) -> str:
@@ -50,13 +53,29 @@ class Files:
         system, location = self._locate(path)
         return system.getContentSummary(location).getLength()
 
-    def names(self, folder: str) -> list[str]:
-        """The visible names in a folder, sorted; none if the folder does not exist."""
+    def stamp(self, path: str) -> str:
+        """The size and the time of the last change."""
+        system, location = self._locate(path)
+        return f"{self.size(path)}@{system.getFileStatus(location).getModificationTime()}"
+
+    def names(self, folder: str, *, hidden: bool = False) -> list[str]:
+        """The names in a folder, sorted, with or without the hidden; none if there is no folder."""
         system, location = self._locate(folder)
         if not system.exists(location):
             return []
         names = (status.getPath().getName() for status in system.listStatus(location))
-        return sorted(name for name in names if not name.startswith(_HIDDEN))
+        return sorted(name for name in names if hidden or not is_hidden(name))
+
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file or a folder, leaving the source alone."""
+        utilities = self._java("org.apache.hadoop.fs.FileUtil")
+        utilities.copy(*self._locate(source), *self._locate(target), False, self._conf)
+
+    def head(self, path: str, size: int) -> bytes:
+        """Up to so many bytes from the start of a file."""
+        system, location = self._locate(path)
+        with closing(system.open(location)) as stream:
+            return bytes(stream.readNBytes(size))
 
     def first_line(self, path: str) -> str | None:
         """The first line of a UTF-8 file, or of any file in a folder; None if all is empty."""
@@ -66,7 +85,7 @@ class Files:
     def _first_line(self, system, status) -> str | None:
         if status.isDirectory():
             members = system.listStatus(status.getPath())
-            visible = (one for one in members if not one.getPath().getName().startswith(_HIDDEN))
+            visible = (one for one in members if not is_hidden(one.getPath().getName()))
             lines = (self._first_line(system, member) for member in visible)
             return next((line for line in lines if line is not None), None)
         decoder = self._java("java.io.InputStreamReader")(system.open(status.getPath()), "UTF-8")
@@ -79,17 +98,30 @@ class Files:
         with closing(system.open(location)) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")
 
-    def write_text(self, path: str, text: str) -> None:
-        """Write a UTF-8 file under a hidden name and rename it, so that it is never seen torn."""
+    def write_text(self, path: str, text: str, *, replace: bool = True) -> None:
+        """Write a UTF-8 file under a hidden name and rename it, so that it is never seen torn.
+
+        Without ``replace``, only one of several writers succeeds; others get ``FileExistsError``.
+        """
         system, location = self._locate(path)
         location = system.makeQualified(location)
-        if self._java("org.apache.hadoop.fs.LocalFileSystem")._java_lang_class.isInstance(system):
+        local_class = self._java("org.apache.hadoop.fs.LocalFileSystem")._java_lang_class
+        if is_local := local_class.isInstance(system):
             # Without a checksum file beside it, the file can still be read after a manual edit.
             system = system.getRawFileSystem()
         draft = self._path(location.getParent(), f".{uuid4().hex}.tmp")
         with closing(system.create(draft, False)) as stream:
             stream.write(text.encode("utf-8"))
-        if not system.rename(draft, location):
+        if not replace:
+            try:
+                # A rename replaces the target on a local disk, and is refused elsewhere.
+                if is_local:
+                    os.link(draft.toUri().getPath(), location.toUri().getPath())
+                elif system.exists(location) or not system.rename(draft, location):
+                    raise FileExistsError(path)
+            finally:
+                system.delete(draft, False)
+        elif not system.rename(draft, location):
             # Most stores other than local disks replace a file only when told to.
             overwrite = self._java("org.apache.hadoop.fs.Options$Rename").OVERWRITE
             options = self._java("java.lang.reflect.Array").newInstance(overwrite.getClass(), 1)

@@ -7,9 +7,15 @@ from __future__ import annotations
 
 QUOTE = "'\"'"
 
-# One field and the comma after it. Possessive quantifiers keep long fields off the regex stack.
-_FIELD = r'((?:[^",]++|"[^"]*+")*+),'
-_QUOTED_TEXT = r'"[^"]*+"'
+# A quote opens a field only at its start; elsewhere it is ordinary text, such as an inch mark.
+# Possessive quantifiers keep long fields off the regex stack.
+_OPENED = r'"(?:[^"]++|"")*+'
+_FIELD = rf'((?:{_OPENED}")?+[^,]*+),'
+_QUOTED_TEXT = rf'(?<![^,]){_OPENED}"'
+
+# A line that begins a record and ends inside a quoted field.
+OPEN_ENDED = rf'(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}'
+
 _CSV_ENDING = r"(?i)\.csv\z"
 
 
@@ -18,6 +24,11 @@ def occurrences(text: str, character: str) -> str:
     return f"(octet_length({text}) - octet_length(replace({text}, {character})))"
 
 
+def ends_in_quotes(line: str) -> str:
+    """Whether a record goes on after its first line."""
+    return rf"(contains({line}, {QUOTE}) AND {line} RLIKE r'\A{OPEN_ENDED}\z')"
+
+
 def field_count(record: str) -> str:
     """The number of fields; commas inside double quotes do not separate."""
     without_quoted = f"regexp_replace({record}, r'{_QUOTED_TEXT}', '')"

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.files import Files
+from tillmark.files import Files, is_hidden
 from tillmark.functions.numbers import MONEY
 from tillmark.operators.inference import file_audit
 from tillmark.operators.profile import table_profile
@@ -103,6 +103,11 @@ def load_stock_movements_typed(
     return write_result(rows, output_folder(spark, out_dir, "movements"), "stock_movements")
 
 
+def read_loose_catalog(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Every record of a folder of catalog exports, despite bare inch marks and odd file names."""
+    return csv_tables.load_folder(spark, csv_dir, layouts.CATALOG_EXPORT)
+
+
 def archive_deliveries(spark: SparkSession, csv_root: str, out_dir: str | None = None) -> DataFrame:
     """Store all deliveries unchanged as ``csv_files`` and ``csv_records``, and audit the files.
 
@@ -112,7 +117,8 @@ def archive_deliveries(spark: SparkSession, csv_root: str, out_dir: str | None =
     file_paths = [
         f"{folder}/{name}"
         for folder in _deliveries(files, csv_root)
-        for name in files.names(f"{csv_root}/{folder}")
+        for name in files.names(f"{csv_root}/{folder}", hidden=True)
+        if name.lower().endswith(".csv") or not is_hidden(name)
     ]
     export = read_csv_files(spark, csv_root, file_paths, numbered=True)
     with Warehouse(spark, output_folder(spark, out_dir, "archive")).transaction() as staged:

@@ -1,32 +1,37 @@
 """Reading CSV files as whole records, in parallel even where quoted fields hold line breaks.
 
 Spark's own CSV reader gives such a file to a single task. Here files are read as splittable text,
-and the lines of a *wrapped* record are put together again. Exactly two of its lines *toggle*, that
-is, hold an odd number of quotes: the first and the last. Counting toggles from the top of a file
-therefore tells which record a line belongs to.
+and the lines of a *wrapped* record are put together again. A task cannot know whether its block of
+a file begins inside a quoted field, so it follows both cases. One row per block then settles which
+is true, and only the lines of wrapped records are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.files import Files, literal_path
-from tillmark.functions.csv_fields import QUOTE, occurrences
+from tillmark.files import Files, is_hidden, literal_path
+from tillmark.functions.csv_fields import OPEN_ENDED, QUOTE, ends_in_quotes
 from tillmark.operators.records import CsvExport
 from tillmark.plans.grouping import aggregate
 from tillmark.plans.literal import literal_rows
-from tillmark.plans.scratch import materialize
+from tillmark.plans.parallel import union_all
+from tillmark.plans.scratch import materialize, working_folder
 
-# One task counts through a file or part up to this size; a larger one is counted block by block.
-SMALL_PART_BYTES = 32 * 2**20
-
-_TOGGLE = f"{occurrences('line', QUOTE)} % 2"
+_PEEK_BYTES = 1 << 16
 _BODY = "IF(endswith(line, char(13)), left(line, length(line) - 1), line)"
+_BLOCK = ["file_path", "part", "block"]
+_RECORDS = "record_id bigint, file_path string, body string"
 
 
 class CsvFormatError(ValueError):
@@ -38,162 +43,238 @@ def find_csv_files(spark: SparkSession, csv_dir: str) -> list[str]:
     files = Files(spark)
     if not files.is_folder(csv_dir):
         raise FileNotFoundError(f"No folder {csv_dir}")
-    return [name for name in files.names(csv_dir) if name.lower().endswith(".csv")]
+    return [name for name in files.names(csv_dir, hidden=True) if name.lower().endswith(".csv")]
 
 
 def fingerprint(spark: SparkSession, csv_dir: str) -> str:
     """Text that changes when a folder's CSV files do, from their names, sizes and times alone."""
-    names = find_csv_files(spark, csv_dir)
+    names, files = find_csv_files(spark, csv_dir), Files(spark)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     parts = reader.load([literal_path(f"{csv_dir}/{name}") for name in names])
     (digest,) = parts.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
-    return "/".join([str(digest), *names])
+    unlisted = [files.stamp(f"{csv_dir}/{name}") for name in filter(is_hidden, names)]
+    return "/".join([str(digest), *unlisted, *names])
+
+
+def looks_plain(files: Files, path: str) -> bool:
+    """Whether a path is a single file that starts out with one record per line."""
+    if files.is_folder(path):
+        return False
+    head = files.head(path, _PEEK_BYTES)
+    *whole, last = head.decode("utf-8-sig", "replace").split("\n")
+    lines = whole if whole and len(head) == _PEEK_BYTES else [*whole, last]
+    return not any('"' in line and re.fullmatch(OPEN_ENDED, line) for line in lines)
 
 
 def read_csv_files(
-    spark: SparkSession, root: str, file_paths: Sequence[str], *, numbered: bool = False
+    spark: SparkSession,
+    root: str,
+    file_paths: Sequence[str],
+    *,
+    numbered: bool = False,
+    presumed_plain: Collection[str] | None = None,
 ) -> CsvExport:
     """Read headed UTF-8 CSV files, given by paths of equal depth below ``root``.
 
-    A path may also be a folder of parts that each repeat the header, as Spark writes them. Files
-    with one record per line are scanned in place, without shuffle or copy. Record ids are null
-    unless ``numbered`` asks for line numbers. Empty lines are not records.
+    A path may also be a folder of parts that each repeat the header, as Spark writes them. Record
+    ids are null unless ``numbered`` asks for line numbers. Empty lines are not records.
+
+    Files with one record per line are scanned in place, without shuffle or copy. Finding them takes
+    a pass, which a caller can save by naming them as ``presumed_plain``. Records then have a column
+    ``is_doubtful``, and the presumption holds if that marks a single line of a file, its header.
     """
     files = Files(spark)
     root = files.qualified(root)
     headers = {path: files.first_line(f"{root}/{path}") for path in file_paths}
     first_lines = {path: line for path, line in headers.items() if line is not None}
-    if not first_lines:
-        nothing = literal_rows(spark, [], "record_id bigint, file_path string, body string")
-        return _export(headers, nothing)
-
-    lines = _lines(spark, root, first_lines)
-    irregular = _irregular_files(lines)
-    to_join = list(first_lines) if numbered else [file.file_path for file in irregular]
-    needs_joining = F.col("file_path").isin(to_join)
-    plain = _one_record_per_line(lines.where(~needs_joining))
-    if not to_join:
-        return _export(headers, plain)
-
-    by_blocks = numbered or any(file.largest_part > SMALL_PART_BYTES for file in irregular)
-    count_toggles = _count_by_block if by_blocks else _count_by_part
-    joined = _join_wrapped_lines(count_toggles(lines.where(needs_joining)))
-    if any(file.has_unclear_header for file in irregular):
-        headers |= _whole_headers(joined)
-    whole = joined.where("NOT is_header").drop("is_header")
-    if numbered:
-        return _export(headers, whole)
-
-    # Equalities, unlike a list, let Spark leave this side out of the plan for any other file.
-    is_joined = reduce(or_, [F.col("file_path") == path for path in to_join])
-    unnumbered = whole.where(is_joined).drop("record_id")
-    return _export(headers, plain.unionByName(unnumbered, allowMissingColumns=True))
-
-
-def _export(headers: Mapping[str, str | None], records: DataFrame) -> CsvExport:
-    files = literal_rows(records.sparkSession, headers.items(), "file_path string, header string")
-    return CsvExport(files, records.where("body != ''"))
+    records = literal_rows(spark, [], f"{_RECORDS}, is_doubtful boolean")
+    if first_lines:
+        lines = _lines(spark, root, first_lines)
+        if numbered:
+            to_join = list(first_lines)
+        elif presumed_plain is None:
+            to_join = _irregular_files(lines, list(first_lines))
+        else:
+            others = [path for path in first_lines if path not in presumed_plain]
+            folders = [path for path in others if files.is_folder(f"{root}/{path}")]
+            to_join = sorted({*others} - {*folders}) + _irregular_files(lines, folders)
+
+        plain = lines.where(~F.col("file_path").isin(to_join))
+        sides = [] if numbered else [_one_record_per_line(plain, presumed_plain or ())]
+        if to_join:
+            wrapped = lines.where(F.col("file_path").isin(to_join))
+            whole, whole_headers = _join_wrapped_lines(wrapped)
+            headers |= whole_headers
+            # Equalities, unlike a list, let Spark leave this side out of the plan for other files.
+            whole = whole.where(reduce(or_, [F.col("file_path") == path for path in to_join]))
+            unnumbered = whole.withColumn("record_id", F.expr("bigint(NULL)"))
+            sides.append(whole if numbered else unnumbered)
+        records = union_all(sides)
+
+    records = records.where("body != '' OR is_doubtful")
+    listed = literal_rows(spark, headers.items(), "file_path string, header string")
+    return CsvExport(listed, records.drop("is_doubtful") if presumed_plain is None else records)
 
 
 def _lines(spark: SparkSession, root: str, first_lines: Mapping[str, str]) -> DataFrame:
-    """(file_path, part, block, line, toggle, first_line), in one scan.
+    """(file_path, part, block, line, first_line).
 
-    ``file_path`` is worked out from the part's location, so a filter on it skips whole files.
+    Spark refuses names that start with a dot or an underscore, so those are read through a copy.
     """
-    (depth,) = {path.count("/") + 1 for path in first_lines}
+    scans = []
+    if visible := [path for path in first_lines if not is_hidden(path)]:
+        scans.append(_scan(spark, root, visible))
+    if hidden := list(filter(is_hidden, first_lines)):
+        files = Files(spark)
+        folder = files.qualified(working_folder(spark).path)
+        for number, path in enumerate(hidden):
+            files.copy(f"{root}/{path}", f"{folder}/{number}")
+            scans.append(_scan(spark, folder, [str(number)]).withColumn("file_path", F.lit(path)))
+    first_line = F.map_from_arrays(F.lit(list(first_lines)), F.lit(list(first_lines.values())))
+    return union_all(scans).withColumn("first_line", first_line[F.col("file_path")])
+
+
+def _scan(spark: SparkSession, root: str, file_paths: Sequence[str]) -> DataFrame:
+    """``file_path`` is worked out from the part's location, so a filter on it skips whole files."""
+    (depth,) = {path.count("/") + 1 for path in file_paths}
     location = f"substring_index(_metadata.file_path, '/', {root.count('/') + 1 + depth})"
     file_path = f"url_decode(replace(substring_index({location}, '/', -{depth}), '+', '%2B'))"
-    first_line = F.map_from_arrays(F.lit(list(first_lines)), F.lit(list(first_lines.values())))
-    locations = [literal_path(f"{root}/{path}") for path in first_lines]
-    return (
-        spark.read.text(locations, lineSep="\n", recursiveFileLookup=True)
-        .selectExpr(
-            f"{file_path} AS file_path",
-            "_metadata.file_path AS part",
-            "_metadata.file_block_start AS block",
-            "value AS line",
-        )
-        .withColumns({"toggle": F.expr(_TOGGLE), "first_line": first_line[F.col("file_path")]})
+    locations = [literal_path(f"{root}/{path}") for path in file_paths]
+    return spark.read.text(locations, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        f"{file_path} AS file_path",
+        "_metadata.file_path AS part",
+        "_metadata.file_block_start AS block",
+        "value AS line",
     )
 
 
-def _irregular_files(lines: DataFrame) -> list[Row]:
+def _irregular_files(lines: DataFrame, among: list[str]) -> list[str]:
     """The files in which a line cannot be told to be a record, or the header, by its text alone."""
+    if not among:
+        return []
     parts = aggregate(
-        lines,
+        lines.where(F.col("file_path").isin(among)),
         ["file_path", "part"],
-        toggles="sum(toggle)",
-        headers=f"count_if(toggle = 0 AND {_BODY} = first_line)",
-        size="sum(octet_length(line) + 1)",
+        is_irregular=f"bool_or({ends_in_quotes('line')}) OR count_if({_BODY} = first_line) != 1",
     )
-    irregular = aggregate(
-        parts,
-        ["file_path"],
-        is_irregular="bool_or(toggles > 0 OR headers != 1)",
-        is_unclosed="bool_or(toggles % 2 = 1)",
-        has_unclear_header="bool_or(headers = 0)",
-        largest_part="max(size)",
-    ).where("is_irregular")
-    found = sorted(irregular.collect())
-    if unclosed := [file.file_path for file in found if file.is_unclosed]:
-        raise CsvFormatError(f"A quoted field is never closed in {', '.join(unclosed)}")
-    return found
-
+    irregular = parts.where("is_irregular").select("file_path").distinct()
+    return sorted(path for (path,) in irregular.collect())
 
-def _one_record_per_line(lines: DataFrame) -> DataFrame:
-    records = lines.where(f"{_BODY} != first_line")
-    return records.selectExpr("bigint(NULL) AS record_id", "file_path", f"{_BODY} AS body")
 
-
-def _count_within(lines: DataFrame, unit: Sequence[str]) -> DataFrame:
-    """Add each line's ``number`` and the ``toggles`` up to it, both counted within a unit."""
-    so_far = f"OVER (PARTITION BY {', '.join(unit)} ORDER BY block, seen ROWS UNBOUNDED PRECEDING)"
-    return (
-        lines.selectExpr("*", "monotonically_increasing_id() AS seen")
-        .selectExpr("*", f"count(*) {so_far} AS number", f"sum(toggle) {so_far} AS toggles")
-        .selectExpr("* EXCEPT (seen, first_line)", "block = 0 AND number = 1 AS is_header")
+def _one_record_per_line(lines: DataFrame, unverified: Collection[str]) -> DataFrame:
+    records = lines.selectExpr(
+        "bigint(NULL) AS record_id",
+        "file_path",
+        f"{_BODY} AS body",
+        f"{_BODY} = first_line OR {ends_in_quotes('line')} AS is_doubtful",
     )
+    return records.where(F.col("file_path").isin(*unverified) | ~F.col("is_doubtful"))
 
 
-def _count_by_part(lines: DataFrame) -> DataFrame:
-    return _count_within(lines, ["part"])
-
+def _follow_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the lines of each block, and follow its quotes from outside (0) and from inside (1).
 
-def _count_by_block(lines: DataFrame) -> DataFrame:
-    """Every block of a file counts for itself, and adds the totals of the blocks before it."""
-    block = ["file_path", "part", "block"]
-    counted = materialize(_count_within(lines, block))
-    in_file = "OVER (PARTITION BY file_path ORDER BY part, block)"
-    starts = aggregate(counted, block, lines="count(*)", toggles="sum(toggle)").selectExpr(
-        *block,
-        f"sum(lines) {in_file} - lines AS lines_before",
-        f"sum(toggles) {in_file} - toggles AS toggles_before",
-    )
-    return counted.join(materialize(starts), block).withColumns(
-        {"number": F.expr("lines_before + number"), "toggles": F.expr("toggles_before + toggles")}
+    ``ends_0`` and ``ends_1`` tell whether a line ends inside quotes if it begins outside or inside
+    them. They are replaced by the same for the block up to that line. ``start_0`` and ``start_1``
+    are the number of the line on which its record began, or 0 if that was before the block.
+    """
+    current = None
+    for batch in filter(len, batches):
+        parts, blocks = pc.dictionary_encode(batch["part"]).indices, batch["block"]
+        changes = np.flatnonzero(np.diff(parts) | np.diff(blocks)) + 1
+        for first, stop in pairwise([0, *changes, len(batch)]):
+            lines = batch[first:stop]
+            if current != (current := (lines["part"][0], lines["block"][0])):
+                seen, inside, start = 0, [False, True], [0, 0]
+            opens, stays = np.asarray(lines["ends_0"]), np.asarray(lines["ends_1"])
+            steps = np.arange(1, len(lines) + 1)
+            # A line either settles the state, whatever it was, or flips it, or leaves it alone.
+            flipped = np.logical_xor.accumulate(opens & ~stays)
+            settled_at = np.maximum.accumulate(steps * (opens == stays))
+
+            found = {"number": seen + steps}
+            for case in (0, 1):
+                after = np.append(inside[case], opens ^ flipped)[settled_at] ^ flipped
+                continues = np.append(inside[case], after[:-1])
+                starts = np.maximum.accumulate(np.where(continues, start[case], found["number"]))
+                found |= {f"ends_{case}": after, f"start_{case}": starts}
+                inside[case], start[case] = after[-1], starts[-1]
+            seen += len(lines)
+            yield pa.record_batch({name: lines[name] for name in (*_BLOCK, "line")} | found)
+
+
+def _settle_blocks(followed: DataFrame) -> DataFrame:
+    """For each block: whether it begins ``inside`` quotes, the lines ``before`` it in its file, the
+    line on which the record that reaches into it began, and whether its part ends ``unclosed``."""
+    last = {
+        f"{name}_{case}": f"max_by({name}_{case}, number)"
+        for name in ("ends", "start")
+        for case in (0, 1)
+    }
+    in_part = "OVER (PARTITION BY file_path, part ORDER BY block)"
+    settled = f"last(IF(ends_0 = ends_1, int(ends_0) + flips, NULL), true) {in_part}"
+    own_start = "before + nullif(IF(inside, start_1, start_0), 0)"
+    return materialize(
+        aggregate(followed, _BLOCK, lines="count(*)", **last)
+        .selectExpr("*", "sum(lines) OVER (PARTITION BY file_path ORDER BY part, block) AS through")
+        .selectExpr("*", "through - lines AS before")
+        .selectExpr("*", f"count_if(ends_0 > ends_1) {in_part} AS flips")
+        .selectExpr("*", f"(coalesce({settled}, 0) + flips) % 2 = 1 AS ends")
+        .selectExpr("*", f"lag(ends, 1, false) {in_part} AS inside")
+        .selectExpr("*", f"max({own_start}) {in_part} AS start")
+        .selectExpr(
+            *_BLOCK,
+            "inside",
+            "before",
+            f"lag(start) {in_part} AS carried_start",
+            f"ends AND lead(block) {in_part} IS NULL AS unclosed",
+        )
     )
 
 
-def _join_wrapped_lines(counted: DataFrame) -> DataFrame:
-    """(record_id, file_path, body, is_header): whole records, numbered by their first line."""
-    is_wrapped = "(toggle = 1 OR toggles % 2 = 1)"
-    joined = aggregate(
-        counted.where(is_wrapped),
-        ["file_path", "part", "(toggles - 1) DIV 2 AS nth_wrapped"],
-        number="min(number)",
-        is_header="bool_or(is_header)",
-        line="listagg(line, char(10)) WITHIN GROUP (ORDER BY number)",
+def _join_wrapped_lines(lines: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The whole records of some files, numbered by their first line, and the files' headers."""
+    marked = lines.selectExpr(
+        *_BLOCK,
+        "line",
+        f"{ends_in_quotes('line')} AS ends_0",
+        f"NOT contains(line, {QUOTE}) OR {ends_in_quotes(f'({QUOTE} || line)')} AS ends_1",
     )
-    records = counted.where(f"NOT {is_wrapped}").unionByName(joined, allowMissingColumns=True)
-    return materialize(
-        records.selectExpr("number AS record_id", "file_path", f"{_BODY} AS body", "is_header")
+    schema = """file_path string, part string, block bigint, line string, number bigint,
+        ends_0 boolean, start_0 bigint, ends_1 boolean, start_1 bigint"""
+    followed = materialize(marked.mapInArrow(_follow_quotes, schema))
+    blocks = _settle_blocks(followed)
+    placed = followed.join(blocks, _BLOCK).selectExpr(
+        "file_path",
+        "line",
+        "block = 0 AND number = 1 AS is_header",
+        "coalesce(before + nullif(IF(inside, start_1, start_0), 0), carried_start) AS record_id",
+        "before + number AS line_number",
+        "IF(inside, ends_1 OR start_1 != number, ends_0 OR start_0 != number) AS is_wrapped",
+    )
+    joined = materialize(
+        aggregate(
+            placed.where("is_wrapped OR is_header"),
+            ["file_path", "record_id"],
+            is_header="bool_or(is_header)",
+            line="listagg(line, char(10)) WITHIN GROUP (ORDER BY line_number)",
+        )
+    )
+    whole = placed.where("NOT is_wrapped").select(*joined.columns).unionByName(joined)
+    records = whole.where("NOT is_header").selectExpr(
+        "record_id", "file_path", f"{_BODY} AS body", "false AS is_doubtful"
     )
+    return records, _whole_headers(joined, blocks)
 
 
-def _whole_headers(records: DataFrame) -> dict[str, str]:
-    of_parts = records.where("is_header")
-    headers = aggregate(of_parts, ["file_path"], header="min(body)", other="max(body)").collect()
-    for row in headers:
-        if row.header != row.other:
-            raise CsvFormatError(f"The parts of {row.file_path} have different headers")
-    return {row.file_path: row.header for row in headers}
+def _whole_headers(joined: DataFrame, blocks: DataFrame) -> dict[str, str]:
+    headers = joined.where("is_header").selectExpr("file_path", f"{_BODY} AS body")
+    facts = headers.unionByName(blocks.select("file_path", "unclosed"), allowMissingColumns=True)
+    figures = {"header": "min(body)", "other": "max(body)", "unclosed": "bool_or(unclosed)"}
+    found = sorted(aggregate(facts, ["file_path"], **figures).collect())
+    if unclosed := [file.file_path for file in found if file.unclosed]:
+        raise CsvFormatError(f"A quoted field is never closed in {', '.join(unclosed)}")
+    for file in found:
+        if file.header != file.other:
+            raise CsvFormatError(f"The parts of {file.file_path} have different headers")
+    return {file.file_path: file.header for file in found}

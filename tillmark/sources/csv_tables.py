@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from functools import cached_property, partial
 
@@ -16,10 +16,10 @@ from tillmark.functions import value_forms as forms
 from tillmark.functions.csv_fields import field_count
 from tillmark.operators import inference
 from tillmark.operators.profile import load_audit
-from tillmark.operators.records import strict_rows, typed_rows
+from tillmark.operators.records import CsvExport, strict_rows, typed_rows
 from tillmark.plans.literal import literal_rows
 from tillmark.plans.parallel import run_together
-from tillmark.sources.csv_files import CsvFormatError, find_csv_files, read_csv_files
+from tillmark.sources.csv_files import CsvFormatError, find_csv_files, looks_plain, read_csv_files
 from tillmark.sources.schema_file import Schema, SqlColumn
 from tillmark.sources.warehouse import Transaction, Warehouse
 
@@ -36,6 +36,8 @@ _STORAGE = {
 # The widest decimal that Spark keeps in a plain long.
 _COMPACT_DIGITS = 18
 
+_DOUBTFUL = "/doubtful"
+
 # The rows of ``column_evidence`` for one file, by position.
 Evidence = Mapping[int, Row]
 
@@ -48,14 +50,16 @@ class Delivery:
     """The CSV files of one folder, a table each.
 
     One pass over all their values yields a row of evidence per column, and that serves to infer a
-    schema, to validate against one and to choose how numbers are stored.
+    schema, to validate against one and to choose how numbers are stored. The same pass verifies
+    that files which start out with one record per line go on that way.
     """
 
     def __init__(self, spark: SparkSession, csv_dir: str, file_names: Sequence[str]):
         self.spark = spark
         self.csv_dir = csv_dir
         self.file_names = list(file_names)
-        self.export = read_csv_files(spark, csv_dir, file_names)
+        files = Files(spark)
+        self._plain = {name for name in file_names if looks_plain(files, f"{csv_dir}/{name}")}
         self._evidence: dict[tuple[str, int], dict[int, Row]] = {}
 
     @classmethod
@@ -81,11 +85,19 @@ class Delivery:
             raise FileNotFoundError(f"No CSV file {csv_path}")
         return cls(spark, folder, [name])
 
+    @cached_property
+    def _export(self) -> CsvExport:
+        return read_csv_files(self.spark, self.csv_dir, self.file_names, presumed_plain=self._plain)
+
+    def records(self) -> DataFrame:
+        """The records of all files as text, for readers that need no evidence."""
+        return read_csv_files(self.spark, self.csv_dir, self.file_names).records
+
     @cached_property
     def headers(self) -> dict[str, list[str]]:
         """The column names of each file that is not empty."""
         headers: dict[str, list[str]] = {}
-        for row in sorted(inference.header_columns(self.export.files).collect()):
+        for row in sorted(inference.header_columns(self._export.files).collect()):
             headers.setdefault(row.file_path, []).append(row.column_name)
         for file, names in headers.items():
             if repeated := _repeated(names):
@@ -119,7 +131,8 @@ class Delivery:
     def rows(self, file: str, columns: Sequence[SqlColumn]) -> DataFrame:
         """The records of one file, read by position into types that lose no digit."""
         layout = _storage_layout(columns, self._examine({file: columns})[file])
-        return typed_rows(self.export.records.where(F.col("file_path") == file), layout)
+        records = self._export.records.where(F.col("file_path") == file)
+        return typed_rows(records.where("NOT is_doubtful"), layout)
 
     def load(self, schema: Schema, staged: Transaction) -> DataFrame:
         """Stage every table of ``schema``, and return (table_name, outcome, row_count).
@@ -155,13 +168,22 @@ class Delivery:
     def _examine(self, columns: Mapping[str, Collection]) -> dict[str, Evidence]:
         """The evidence on each file when it is read with so many columns; gathered only once."""
         wanted = {file: (file, len(expected)) for file, expected in columns.items()}
-        if unseen := [key for key in wanted.values() if key not in self._evidence]:
-            widths = literal_rows(self.spark, unseen, "file_path string, width int")
-            found = inference.column_evidence(self.export.records, widths).drop("text_since")
-            gathered: dict[tuple[str, int], dict[int, Row]] = {key: {} for key in unseen}
-            for row in found.collect():
-                gathered[wanted[row.file_path]][row.position] = row
-            self._evidence |= gathered
+        while unseen := [key for key in wanted.values() if key not in self._evidence]:
+            # Doubtful lines are counted as the ragged records of a file of their own.
+            doubts = [(file + _DOUBTFUL, 0) for file, _ in unseen]
+            widths = literal_rows(self.spark, unseen + doubts, "file_path string, width int")
+            filed_under = F.expr(f"file_path || IF(is_doubtful, '{_DOUBTFUL}', '')")
+            records = self._export.only(*dict(unseen)).records.withColumn("file_path", filed_under)
+            gathered: dict[str, dict[int, Row]] = defaultdict(dict)
+            for row in inference.column_evidence(records, widths).drop("text_since").collect():
+                gathered[row.file_path][row.position] = row
+
+            for file, width in unseen:
+                if any(row.row_count > 1 for row in gathered[file + _DOUBTFUL].values()):
+                    self._plain.remove(file)
+                    vars(self).pop("_export", None)
+                else:
+                    self._evidence[file, width] = gathered[file]
         return {file: self._evidence[key] for file, key in wanted.items()}
 
 
@@ -182,7 +204,7 @@ def scan_csv_raw(spark: SparkSession, csv_path: str) -> DataFrame:
     delivery = Delivery.of_file(spark, csv_path)
     (file,) = delivery.file_names
     names = delivery.headers.get(file, [])
-    records = delivery.export.records.where(f"{field_count('body')} = {len(names)}")
+    records = delivery.records().where(f"{field_count('body')} = {len(names)}")
     layout = T.StructType([T.StructField(name, T.StringType()) for name in names])
     return typed_rows(records, layout)
 
@@ -192,7 +214,13 @@ def load_typed(spark: SparkSession, csv_path: str, layout: T.StructType) -> Data
 
     Using the result fails on a wrong field count, an unfit value or a null in a required column.
     """
-    return strict_rows(Delivery.of_file(spark, csv_path).export.records, layout)
+    return strict_rows(Delivery.of_file(spark, csv_path).records(), layout)
+
+
+def load_folder(spark: SparkSession, csv_dir: str, layout: T.StructType) -> DataFrame:
+    """``load_typed`` for all CSV files of a folder together, each row with its ``file_name``."""
+    rows = strict_rows(Delivery.of_folder(spark, csv_dir).records(), layout, "file_path")
+    return rows.withColumnRenamed("file_path", "file_name")
 
 
 def infer_catalog(spark: SparkSession, csv_dir: str) -> DataFrame:

@@ -160,6 +160,56 @@ STOCK_MOVEMENTS = _layout(
     optional=["reference_table", "reference_id", "employee_id", "notes"],
 )
 
+PRODUCT_SUPPLIERS = _layout(
+    product_variant_id=_ID,
+    supplier_id=_ID,
+    supplier_sku=_TEXT,
+    last_quoted_cost=_MONEY,
+    lead_time_days=_COUNT,
+    is_preferred=_FLAG,
+    **_STAMPS,
+    optional=["supplier_sku"],
+)
+
+PURCHASE_ORDERS = _layout(
+    id=_ID,
+    po_number=_TEXT,
+    supplier_id=_ID,
+    buyer_id=_ID,
+    destination_location_id=_ID,
+    status=_TEXT,
+    currency=_TEXT,
+    subtotal=_MONEY,
+    total=_MONEY,
+    placed_at=_TIME,
+    expected_delivery_at=T.DateType(),
+    **_STAMPS,
+    optional=["expected_delivery_at"],
+)
+
+PURCHASE_ORDER_ITEMS = _layout(
+    id=_ID,
+    purchase_order_id=_ID,
+    product_variant_id=_ID,
+    quantity_ordered=_COUNT,
+    unit_cost=_MONEY,
+    line_total=_MONEY,
+)
+
+GOODS_RECEIPT_ITEMS = _layout(
+    id=_ID, goods_receipt_id=_ID, purchase_order_item_id=_ID, quantity_received=_QUANTITY
+)
+
+CATALOG_EXPORT = _layout(
+    id=_ID, name=_TEXT, description=_TEXT, brand_id=_ID, optional=["description"]
+)
+
+# A stream takes every quantity that is "below" 10^9 as written, even if it rounds up to that.
+_ROUNDED_QUANTITY = T.StructField("quantity", T.DecimalType(13, 3), False, {"below": 10**9})
+STREAMED_MOVEMENTS = T.StructType(
+    [_ROUNDED_QUANTITY if column.name == "quantity" else column for column in STOCK_MOVEMENTS]
+)
+
 # The Parquet tables of a data folder.
 TABLES = {
     "shop_orders": ORDERS,
