@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from contextlib import contextmanager
 
@@ -10,6 +11,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql
 from tests.shops import add_rows, odd_tables, write_shop
+from tillmark.plans.scratch import shared_root
+from tillmark.session import STATE_SETTINGS
 from tillmark.sources.warehouse import Warehouse
 from tillmark.streaming import jobs, jobs_sql
 
@@ -80,3 +83,24 @@ def test_a_stream_that_lost_its_progress_does_not_start_over(spark, odd_dir, tmp
         staged.notes["monthly_demand_batches"] = 3
     with pytest.raises(FileNotFoundError, match="is gone"):
         jobs.stream_demand_surges(spark, odd_dir, str(tmp_path))
+
+
+def test_a_quantity_is_judged_by_its_size_before_rounding(spark, tmp_path):
+    def record(quantity):
+        body = f"1,1,1,in,{quantity},,,,,2024-1-1 0:0:0,2024-1-1 0:0:0"
+        return dict(file_path="a/stock_movements.csv", body=body)
+
+    data_dir = write_shop(tmp_path, csv_records=[record("999999999.9996"), record("-1e9")])
+    working = set(os.listdir(shared_root(spark)))
+    found = jobs.stream_csv_ingest(spark, data_dir, f"{tmp_path}/out").first()
+    assert (found.loaded_count, found.rejected_count, found.net_quantity) == (1, 1, 10**9)
+    assert set(os.listdir(shared_root(spark))) == working
+
+
+def test_copies_are_remembered_once_and_on_disk(spark, odd_dir, tmp_path):
+    session = spark.newSession()
+    for key in STATE_SETTINGS:
+        session.conf.unset(key)
+    jobs.stream_daily_store_sales(session, odd_dir, str(tmp_path))
+    state = tmp_path / "progress" / "store_sales" / "state"
+    assert sorted(os.listdir(state)) == ["0", "1"] and any(state.rglob("*.changelog"))

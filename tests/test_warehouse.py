@@ -7,6 +7,8 @@ import random
 import pytest
 
 from tests.compare import assert_same_rows
+from tillmark.files import Files
+from tillmark.plans.joins import near_keys
 from tillmark.sources import warehouse
 from tillmark.sources.warehouse import ConstraintError, Warehouse, write_result
 
@@ -52,6 +54,38 @@ def test_upserts_act_like_a_dictionary(spark, frame, root, monkeypatch, share, i
     assert (len(bases) > 1) == is_rewritten
 
 
+def test_fifty_appends_leave_few_folders(spark, frame, root):
+    house = Warehouse(spark, root)
+    for number in range(50):
+        with house.transaction() as staged:
+            staged.append("a", frame(COLUMNS, ("x", number)))
+        assert len(house.tables["a"]["folders"]) <= warehouse.MAX_APPENDED_FOLDERS
+    assert_same_rows(house.read("a"), [("x", number) for number in range(50)])
+
+
+def test_a_small_batch_reads_only_the_parts_that_it_touches(spark, frame, root):
+    with Warehouse(spark, root).transaction() as staged:
+        stored = staged.upsert("a", spark.range(800_000, numPartitions=8), ["id"])
+    found = near_keys(stored, frame("id long", (5,), (799_000,)), "id")
+    assert_same_rows(found, [(5,), (799_000,)])
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 200_000
+
+
+def test_a_version_is_published_only_once(spark, frame, root, monkeypatch):
+    slow, publish = Warehouse(spark, root), Files.write_text
+
+    def overtaken(*arguments, **options):
+        monkeypatch.undo()
+        write_result(frame(COLUMNS), root, "quick")
+        publish(*arguments, **options)
+
+    monkeypatch.setattr(Files, "write_text", overtaken)
+    with slow.transaction() as staged:
+        staged.replace("slow", frame(COLUMNS))
+    assert Warehouse(spark, root).names == ["quick", "slow"]
+
+
 def test_writers_may_share_a_warehouse_but_not_a_table(spark, frame, root):
     first, second, third = (Warehouse(spark, root) for _ in range(3))
     for house, table in ((first, "a"), (second, "b")):

@@ -21,8 +21,9 @@ from tillmark.operators.incremental import accepted_versions, add_amounts, share
 from tillmark.operators.lines import catalog, order_lines
 from tillmark.operators.recommend import PURCHASE_KEY, as_edges, interactions
 from tillmark.operators.similarity import item_sizes, shared_counts
+from tillmark.plans.joins import near_keys
 from tillmark.plans.parallel import run_together
-from tillmark.plans.scratch import materialize, output_folder
+from tillmark.plans.scratch import materialize, output_folder, scratch_scope
 from tillmark.sources.shop import Shop
 from tillmark.sources.warehouse import Warehouse
 
@@ -30,7 +31,7 @@ PAIR = ["item", "neighbor"]
 
 
 def _exported_versions(orders: DataFrame) -> DataFrame:
-    return orders.distinct().selectExpr("*", "CAST(NULL AS BIGINT) AS feed_id")
+    return orders.distinct().selectExpr("*", "CAST(NULL AS BIGINT) AS feed_id").orderBy("id")
 
 
 def merge_orders(warehouse: Warehouse, deliveries: DataFrame) -> None:
@@ -68,15 +69,16 @@ def start_daily_sales(warehouse: Warehouse, orders: DataFrame) -> None:
 def update_daily_sales(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Move corrected orders off their old day and onto the new, and extend the calendar."""
     counted, series = warehouse.read("counted_orders"), warehouse.read("daily_sales")
-    with warehouse.transaction() as staged:
+    with scratch_scope(), warehouse.transaction() as staged:
         accepted = staged.upsert("counted_orders", accepted_versions(counted, deliveries), ["id"])
-        withdrawn = counted.join(accepted, "id", "left_semi").withColumn("total", F.expr("-total"))
+        replaced = near_keys(counted, accepted, "id").join(accepted, "id", "left_semi")
+        withdrawn = replaced.withColumn("total", F.expr("-total"))
         moved = daily_sales(filter_channel(accepted.unionByName(withdrawn))).drop("order_count")
 
         days = series.select("day").union(accepted.selectExpr("date(placed_at)"))
         calendar = day_calendar(days, "day").frame(warehouse.spark)
         new_days = calendar.join(series, "day", "left_anti").selectExpr("day", "0 AS sales")
-        touched = add_amounts(series, moved.unionByName(new_days), ["day"], "sales")
+        touched = add_amounts(series, materialize(moved.unionByName(new_days)), ["day"], "sales")
         staged.upsert("daily_sales", touched, ["day"])
 
 
@@ -98,7 +100,7 @@ def daily_sales_incremental(
 def start_similarity(warehouse: Warehouse, purchases: DataFrame) -> None:
     """Store ``purchases`` and the makings of similarity: ``buyer_counts``, ``shared_counts``."""
     with warehouse.transaction() as staged:
-        edges = as_edges(staged.replace("purchases", purchases))
+        edges = as_edges(staged.replace("purchases", purchases.orderBy(*PURCHASE_KEY)))
         run_together(
             warehouse.spark,
             [
@@ -110,7 +112,8 @@ def start_similarity(warehouse: Warehouse, purchases: DataFrame) -> None:
 
 def update_similarity(warehouse: Warehouse, purchases: DataFrame) -> DataFrame:
     """Merge purchases into the stored counts; return (item, neighbor, shared, gain) if risen."""
-    known = warehouse.read("purchases")
+    purchases = materialize(purchases)
+    known = near_keys(warehouse.read("purchases"), purchases, "customer_id")
     with warehouse.transaction() as staged:
 
         def add(table: str, increments: DataFrame, key: list[str], amount: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.operators.overlap import ascending_overlaps
-from tillmark.plans.joins import having_keys
+from tillmark.plans.joins import having_keys, near_keys
 from tillmark.plans.ranking import top_k
 from tillmark.plans.scratch import materialize
 
@@ -24,14 +24,15 @@ def accepted_versions(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """
     offered = latest_versions(feed.select(*stored.columns))
     version = "struct(updated_at, feed_id)"
-    held = stored.join(offered, "id", "left_semi").selectExpr("id", f"{version} AS held")
+    known = near_keys(stored, feed, "id").join(offered, "id", "left_semi")
+    held = known.selectExpr("id", f"{version} AS held")
     newer = offered.join(held, "id", "left").where(f"held IS NULL OR {version} > held")
     return newer.select(*stored.columns)
 
 
 def add_amounts(stored: DataFrame, increments: DataFrame, key: list[str], amount: str) -> DataFrame:
-    """The new totals of the keys in ``increments``; the rest of ``stored`` is only scanned."""
-    touched = stored.join(increments, key, "left_semi")
+    """The new totals of the keys in ``increments``; ``stored`` is read only near them."""
+    touched = near_keys(stored, increments, key[0]).join(increments, key, "left_semi")
     total = F.sum(amount).cast(stored.schema[amount].dataType).alias(amount)
     return touched.unionByName(increments).groupBy(*key).agg(total)
 

@@ -10,11 +10,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from tillmark.functions.csv_fields import split_record
 from tillmark.functions.text import identifier
-from tillmark.functions.value_forms import typed_field
+from tillmark.functions.value_forms import MAX_DECIMAL_DIGITS, typed_field
 from tillmark.plans.ranking import top_k
 from tillmark.plans.scratch import materialize
 
@@ -44,11 +44,19 @@ def _value_names(layout: StructType) -> list[str]:
     return [f"value_{at}" for at in range(len(layout))]
 
 
+def _value(field: str, column: StructField) -> str:
+    """A column's metadata may name a size that its numbers must stay ``below`` before rounding."""
+    value = typed_field(field, column.dataType)
+    if limit := column.metadata.get("below"):
+        finest = DecimalType(MAX_DECIMAL_DIGITS, MAX_DECIMAL_DIGITS - len(str(limit)))
+        return f"IF(abs({typed_field(field, finest)}) < {limit}, {value}, NULL)"
+    return value
+
+
 def _with_values(records: DataFrame, layout: StructType) -> DataFrame:
     """Add the raw ``fields`` and a typed value per column, null where a field does not fit."""
     values = [
-        f"{typed_field(f'get(fields, {at})', column.dataType)} AS value_{at}"
-        for at, column in enumerate(layout)
+        f"{_value(f'get(fields, {at})', column)} AS value_{at}" for at, column in enumerate(layout)
     ]
     return records.selectExpr("*", f"{split_record('body')} AS fields").selectExpr("*", *values)
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_LITERAL_KEYS = 200
+KEY_RANGES = 16
 
 
 def splittable(frame: DataFrame, *keys: str) -> DataFrame:
@@ -41,6 +45,17 @@ def within_key_range(frame: DataFrame, key: str, wanted: DataFrame, wanted_key:
     return frame.where(F.col(key).between(low, high))
 
 
+def near_keys(frame: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` lies in one of a few ranges that hold all wanted ones.
+
+    On a table that is stored in the order of the key, the scan skips all that lies between them.
+    """
+    ranged = wanted.select(key).repartitionByRange(KEY_RANGES, key)
+    ranges = ranged.groupBy(F.spark_partition_id()).agg(F.min(key), F.max(key)).collect()
+    within = (F.col(key).between(low, high) for _, low, high in ranges)
+    return frame.where(reduce(or_, within, F.lit(False)))
+
+
 def counts_by(frame: DataFrame, key: str, name: str) -> DataFrame:
     """The number of rows per ``key`` as column ``name``, fit for joining back to those rows."""
     return splittable(frame.groupBy(key).agg(F.expr(f"count(*) AS {name}")), key)

@@ -3,15 +3,14 @@
 Every write goes to a new folder. A small numbered manifest, written last, says which folders make
 up each table, so a failed run leaves the earlier tables in place and no reader sees half a change.
 Nothing is ever deleted: folders that the newest manifest does not name can be expired at leisure.
-One application writes to a warehouse at a time; its threads may change different tables at once.
+Writers may change different tables at once; of two that change the same table, the later fails.
 """
 
 from __future__ import annotations
 
 import json
-import threading
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import Any
 from uuid import uuid4
 
@@ -29,11 +28,11 @@ from tillmark.plans.ranking import top_k
 MAX_CHANGE_FOLDERS = 8
 MAX_CHANGE_SHARE = 0.1
 
+MAX_APPENDED_FOLDERS = 16
+
 # A table in a manifest: its "schema", its "folders", and the "changes" laid over them by "key".
 Entry = dict[str, Any]
 
-_PUBLISHING = threading.Lock()
-
 
 class ConstraintError(ValueError):
     """A table breaks a NOT NULL or unique constraint and was not published."""
@@ -96,21 +95,40 @@ class Transaction(Snapshot):
         self._define(name, rows.schema, [self._write(name, rows, partition_by)])
         return self.read(name)
 
+    def replace_checked(
+        self,
+        name: str,
+        rows: DataFrame,
+        not_null: Sequence[str] = (),
+        unique: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+    ) -> DataFrame:
+        """``replace``, with constraints checked on the files, so that rows are computed once."""
+        stored = self.replace(name, rows, partition_by)
+        check_constraints(stored, not_null, unique)
+        return stored
+
     def clear(self, name: str, schema: StructType) -> None:
         """Make a table exist without rows."""
         self._define(name, schema, [])
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to a table that is never upserted."""
+        """Add ``rows`` to a table that is never upserted. Of many folders, the smaller merge."""
         earlier = self.tables[name]["folders"] if name in self else []
+        if len(earlier) >= MAX_APPENDED_FOLDERS:
+            files, half = Files(self.spark), len(earlier) // 2 + 1
+            by_size = sorted(earlier, key=lambda folder: files.size(f"{self.root}/{folder}"))
+            merged = self._write(name, self._scan(self.tables[name], by_size[:half]))
+            earlier = [*by_size[half:], merged]
         self._define(name, rows.schema, [*earlier, self._write(name, rows)])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Insert ``rows`` over those with the same ``key``, and return the new rows as stored.
 
         The key is unique and not null. Only the given rows are written, so the cost follows the
-        change and not the table.
+        change and not the table. Files are sorted by the key, so a reader can skip most of them.
         """
+        rows = rows.sortWithinPartitions(*key)
         if name not in self:
             return self.replace(name, rows)
         if len(self.tables[name]["changes"]) >= MAX_CHANGE_FOLDERS:
@@ -127,9 +145,10 @@ class Transaction(Snapshot):
             for part in ("folders", "changes")
         )
         if change_size > MAX_CHANGE_SHARE * base_size:
-            self.replace(name, self.read(name))
+            self.replace(name, self.read(name).orderBy(*table["key"]))
         else:
-            self.tables[name] = table | {"changes": [self._write(name, self._changed_rows(table))]}
+            merged = self._write(name, self._changed_rows(table).orderBy(*table["key"]))
+            self.tables[name] = table | {"changes": [merged]}
 
     def _define(self, name: str, schema: StructType, folders: list[str]) -> None:
         self.tables[name] = {"schema": schema.jsonValue(), "folders": folders, "changes": []}
@@ -154,8 +173,11 @@ class Warehouse(Snapshot):
         before = self.manifest
         draft = {section: dict(before[section]) for section in ("tables", "notes")}
         yield Transaction(self.spark, self.root, draft)
-        with _PUBLISHING:
-            self._publish(before, draft)
+        while True:
+            # Another writer may take the next version first; then build on theirs.
+            with suppress(FileExistsError):
+                self._publish(before, draft)
+                break
 
     def _publish(self, before: dict[str, Any], draft: dict[str, Any]) -> None:
         manifest = self._newest_manifest()
@@ -168,7 +190,7 @@ class Warehouse(Snapshot):
                 manifest[section][name] = entry
         manifest["version"] += 1
         path = f"{self._manifests}/{manifest['version']:012d}.json"
-        self._files.write_text(path, json.dumps(manifest))
+        self._files.write_text(path, json.dumps(manifest), replace=False)
         self.manifest = manifest
 
     def _newest_manifest(self) -> dict[str, Any]:
@@ -206,11 +228,6 @@ def write_result(
     unique: Sequence[str] = (),
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Replace one table if it meets its constraints, and return it as stored.
-
-    The constraints are checked on the staged files, so the rows are computed only once.
-    """
+    """Replace one table if it meets its constraints, and return it as stored."""
     with Warehouse(rows.sparkSession, root).transaction() as staged:
-        stored = staged.replace(name, rows, partition_by)
-        check_constraints(stored, not_null, unique)
-    return stored
+        return staged.replace_checked(name, rows, not_null, unique, partition_by)

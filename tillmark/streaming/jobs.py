@@ -18,7 +18,7 @@ from tillmark.operators.incremental import add_amounts
 from tillmark.operators.lines import catalog, order_lines, orders_of
 from tillmark.operators.quality import IS_PAID, timely_payments
 from tillmark.plans.grouping import aggregate
-from tillmark.plans.joins import having_keys, within_key_range
+from tillmark.plans.joins import having_keys, near_keys, within_key_range
 from tillmark.plans.parallel import spread
 from tillmark.plans.scratch import materialize, output_folder
 from tillmark.sources import layouts
@@ -44,7 +44,7 @@ def stream_csv_ingest(
 
     def merge(staged: Transaction, batch: DataFrame) -> None:
         origin = "file_path", "record_id"
-        loaded, rejected = records.sort_out(spread(batch), layouts.STOCK_MOVEMENTS, *origin)
+        loaded, rejected = records.sort_out(spread(batch), layouts.STREAMED_MOVEMENTS, *origin)
         staged.append(good, loaded)
         staged.append(bad, rejected)
 
@@ -138,7 +138,8 @@ def stream_loyal_candidates(
         entries = customers.category_entries(lines)
         if "category_entries" in staged:
             entries = materialize(entries)
-            earlier = having_keys(staged.read("category_entries"), entries, "customer_id")
+            nearby = near_keys(staged.read("category_entries"), entries, "customer_id")
+            earlier = having_keys(nearby, entries, "customer_id")
             entries = customers.category_entries(entries.unionByName(earlier))
         entries = staged.upsert("category_entries", entries, ["customer_id", "category_id"])
         candidates = customers.qualification_times(entries, min_categories)

@@ -10,7 +10,7 @@ SELECT file_path, count(*) FILTER (outcome = 'loaded') AS loaded_count,
        count(*) FILTER (outcome <> 'loaded') AS rejected_count,
        coalesce(sum(quantity) FILTER (outcome = 'loaded'), 0) AS net_quantity,
        max(occurred_at) FILTER (outcome = 'loaded') AS last_occurred_at
-FROM ({checked_records("ends_with(file_path, '/stock_movements.csv')", layouts.STOCK_MOVEMENTS)})
+FROM ({checked_records("ends_with(file_path, '/stock_movements.csv')", layouts.STREAMED_MOVEMENTS)})
 GROUP BY ALL
 """
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.files import Files
 from tillmark.plans.literal import literal_rows
+from tillmark.plans.scratch import scratch_scope
+from tillmark.session import STATE_SETTINGS
 from tillmark.sources.warehouse import Transaction, Warehouse
 
 Merge = Callable[[Transaction, DataFrame], object]
@@ -17,15 +20,28 @@ Merge = Callable[[Transaction, DataFrame], object]
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """The first row of each key, whichever batch its copies come in.
 
-    Copies are first dropped among the rows of one input task, so a key with very many of them does
-    not send them all to the same state partition.
+    The state has one entry per key. Identical rows that a task reads together are merged first, so
+    a row with very many copies does not send them all to the same state partition.
     """
-    return (
-        stream.withColumn("_task", F.spark_partition_id())
-        .dropDuplicates([*key, "_task"])
-        .dropDuplicates(list(key))
-        .drop("_task")
-    )
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema).dropDuplicates(list(key))
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block keep their state in RocksDB, unless told otherwise."""
+    unset = {key: value for key, value in STATE_SETTINGS.items() if not spark.conf.get(key, None)}
+    for key, value in unset.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def merge_stream(stream: DataFrame, root: str, name: str, merge: Merge) -> DataFrame:
@@ -45,12 +61,13 @@ def merge_stream(stream: DataFrame, root: str, name: str, merge: Merge) -> DataF
             # Stateful operators save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with warehouse.transaction() as staged:
+        with scratch_scope(), warehouse.transaction() as staged:
             merge(staged, batch)
             staged.notes[merged] = number + 1
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply)
-    query = writer.trigger(availableNow=True).start(checkpointLocation=progress)
+    with _state_on_disk(spark):
+        query = writer.trigger(availableNow=True).start(checkpointLocation=progress)
     try:
         query.awaitTermination()
     finally:
