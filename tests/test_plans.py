@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from itertools import accumulate
 from types import SimpleNamespace
@@ -17,7 +18,7 @@ from tillmark.plans import joins
 from tillmark.plans.literal import few_rows
 from tillmark.plans.parallel import run_together
 from tillmark.plans.ranking import running_sum
-from tillmark.plans.scratch import materialize, shared_root
+from tillmark.plans.scratch import materialize, release, scratch_scope, shared_root
 
 # Nothing is broadcast and a few kilobytes count as a large partition, as if the data were huge.
 LIKE_A_CLUSTER = {
@@ -82,6 +83,13 @@ def test_a_giant_order_and_a_best_seller_are_shared_among_tasks(numbers, plan_of
     assert plan_of(baskets, "simple").count("Join(skew=true)") == 2
 
 
+def test_orders_are_shuffled_once_on_their_way_to_the_lines(numbers, plan_of):
+    items = numbers.selectExpr("-id AS order_id", "id % 9 AS product_variant_id", "1 AS quantity")
+    orders, entries = numbers.selectExpr("id DIV 2 AS id"), items.select("product_variant_id")
+    plan = plan_of(order_lines(orders, items, entries), "simple")
+    assert plan.count("Exchange hashpartitioning(order_id") == 2 and "Aggregate" not in plan
+
+
 def test_a_hot_key_is_shared_when_joined_to_its_own_count(numbers, plan_of):
     rows = numbers.selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
     sized = rows.join(joins.counts_by(rows, "key", "size"), "key")
@@ -120,6 +128,18 @@ def test_working_tables_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in location
 
 
+def test_working_tables_go_when_released_or_when_their_scope_ends(spark, sample_dir):
+    def folders():
+        return set(os.listdir(shared_root(spark)))
+
+    before, given = folders(), spark.read.parquet(f"{sample_dir}/categories.parquet")
+    release(materialize(given), given)
+    with scratch_scope():
+        run_together(spark, [lambda: materialize(given)])
+        assert len(folders() - before) == 1
+    assert folders() == before and not given.isEmpty()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

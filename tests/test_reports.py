@@ -10,7 +10,7 @@ import pytest
 
 from tests.compare import assert_matches_sql, sql_rows
 from tests.shops import as_csv, odd_tables, write_files
-from tillmark.jobs import reports
+from tillmark.jobs import audits, reports
 from tillmark.jobs.loyalty_sql import LOYAL_CUSTOMERS
 from tillmark.jobs.reports_sql import REPORT_ENTRIES
 from tillmark.sources import documents, layouts
@@ -53,17 +53,26 @@ def test_reports_are_ordered_json_and_outlive_a_failed_run(spark, odd_dir, young
         reports.export_dashboard_reports(spark, young_dir, str(tmp_path), campaign_product="?")
     assert published(tmp_path) == texts
 
+    tables, unsold = Warehouse(spark, str(tmp_path)).manifest, odd_tables(seed=2)
+    unsold["products"].append(dict(id=10**6, name="never sold"))
+    unsold_dir = write_shop(tmp_path / "unsold", **unsold)
+    with pytest.raises(ValueError, match="no buyers"):
+        reports.export_dashboard_reports(
+            spark, unsold_dir, str(tmp_path), campaign_product="never sold"
+        )
+    assert published(tmp_path) == texts and Warehouse(spark, str(tmp_path)).manifest == tables
 
-def test_a_list_too_long_for_a_report_is_refused_not_cut_off(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(documents, "MAX_LIST_LENGTH", 3)
 
+def test_a_list_too_long_for_a_report_is_refused_not_cut_off(spark, odd_dir, tmp_path):
     def export(length):
-        document = documents.array_document(spark.range(length), "id")
+        document = documents.array_document(spark.range(length), "id", max_rows=3)
         return documents.export_report(document, f"{tmp_path}/list.json")
 
     assert [export(length).count() for length in (0, 3)] == [0, 3]
     with pytest.raises(Exception, match="Too many rows"):
         export(4)
+    with pytest.raises(Exception, match="Too many rows"):
+        audits.orders_profile_report(spark, odd_dir, str(tmp_path), max_rows=2)
 
 
 def test_full_refresh_resumes_and_reloads_only_new_files(

@@ -73,21 +73,25 @@ def _for_each_table(
     return union_all(run_together(spark, [partial(labeled, name) for name in tables]))
 
 
-def profile_document(orders: DataFrame) -> DataFrame:
+def profile_document(orders: DataFrame, max_rows: int) -> DataFrame:
     """The order profile as one object, with the statuses as a nested list, largest first."""
     counts = profile.value_counts(orders).toDF("status", "status_count")
     # One more than a document may hold, so that too long a list fails instead of being cut off.
-    statuses = top_k(counts, MAX_LIST_LENGTH + 1, [F.desc("status_count"), "status"])
-    return object_document(profile.table_profile(orders), statuses=array_document(statuses, "rank"))
+    ranked = top_k(counts, max_rows + 1, [F.desc("status_count"), "status"])
+    statuses = array_document(ranked, "rank", max_rows)
+    return object_document(profile.table_profile(orders), statuses=statuses)
 
 
 def orders_profile_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_rows: int = MAX_LIST_LENGTH
 ) -> DataFrame:
-    """Write ``profile.json`` with the order table's size, span and statuses; one row per status."""
+    """Write ``profile.json`` with the order table's size, span and statuses; one row per status.
+
+    The file is put together in one place, so the job fails on more than ``max_rows`` statuses.
+    """
     orders = Shop(spark, data_dir).as_stored("shop_orders")
     path = f"{output_folder(spark, out_dir, 'reports')}/profile.json"
-    report = export_report(profile_document(orders), path)
+    report = export_report(profile_document(orders, max_rows), path)
     return report.selectExpr("*", "inline(statuses)").selectExpr(
         "status",
         "rank",

@@ -22,9 +22,10 @@ from tillmark.operators.lines import (
     stock_on_hand,
 )
 from tillmark.operators.quality import once_per_id
+from tillmark.plans.joins import splittable
 from tillmark.plans.scratch import materialize, output_folder
 from tillmark.sources.shop import Shop
-from tillmark.sources.warehouse import write_result
+from tillmark.sources.warehouse import Transaction, Warehouse, write_result
 
 PRODUCT = ["product_id"]
 
@@ -49,11 +50,11 @@ def _known_products(shop: Shop, history: int, holdout: Holdout) -> DataFrame:
     return demand.demand_series(lines, _last_months(history, holdout), PRODUCT, holdout.first)
 
 
-def store_forecast(shop: Shop, root: str, product: str, holdout: Holdout) -> DataFrame:
+def store_forecast(shop: Shop, staged: Transaction, product: str, holdout: Holdout) -> DataFrame:
     """Replace the table ``forecast`` with one product name's backtest."""
     rows = _named_backtest(shop, product, holdout).drop("abs_error")
     required = ["month", "actual", "split"]
-    return write_result(rows, root, "forecast", not_null=required, unique=["month"])
+    return staged.replace_checked("forecast", rows, not_null=required, unique=["month"])
 
 
 def demand_forecast_score(
@@ -72,8 +73,8 @@ def publish_forecast_table(
     holdout: Holdout = HOLDOUT,
 ) -> DataFrame:
     """Replace the table ``forecast``: one product name's demand, test forecasts and split."""
-    root = output_folder(spark, out_dir, "forecast")
-    return store_forecast(Shop(spark, data_dir), root, product, holdout)
+    with Warehouse(spark, output_folder(spark, out_dir, "forecast")).transaction() as staged:
+        return store_forecast(Shop(spark, data_dir), staged, product, holdout)
 
 
 def recent_product_demand(
@@ -123,7 +124,8 @@ def net_demand_after_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's monthly demand less the refunded units. Here repeated rows count once."""
     shop = Shop(spark, data_dir)
     items = once_per_id(shop.items, "order_id", "product_variant_id", "quantity")
-    lines = order_lines(shop.orders, items, catalog(shop.variants), "placed_at")
+    orders = once_per_id(shop.orders, "placed_at")
+    lines = order_lines(splittable(orders, "id"), items, catalog(shop.variants), "placed_at")
     return demand.net_demand(lines, shop.table("return_items"))
 
 
@@ -185,13 +187,15 @@ def trend_smoothing_forecast(
 def learned_demand_forecast(
     spark: SparkSession, data_dir: str, holdout: Holdout = HOLDOUT
 ) -> DataFrame:
-    """Every product's test forecasts from one model fitted across the catalog."""
+    """Every product's test forecasts from one model fitted on the whole catalog and history."""
     shop = Shop(spark, data_dir)
     categories = shop.products.selectExpr("id AS product_id", "category_id")
     entries = catalog(shop.variants).join(categories, "product_id", "left")
+    opened, _ = date_bounds(shop.orders)
+    shortest = demand_model.LOOKBACK_MONTHS + demand_model.MIN_TRAINING_MONTHS
     series = demand.demand_series(
         order_lines(shop.orders, shop.items, entries, "placed_at"),
-        _last_months(demand_model.LOOKBACK_MONTHS + demand_model.TRAINING_MONTHS, holdout),
+        Calendar.months(min(opened, holdout.months_before(shortest)), holdout.last),
         demand_model.SERIES_KEY,
         holdout.first,
     )

@@ -102,6 +102,8 @@ SELECT product_id, revenue, reached / whole AS cumulative_share,
        CASE WHEN reached - revenue < 0.8 * whole THEN 'A'
             WHEN reached - revenue < 0.95 * whole THEN 'B' ELSE 'C' END AS revenue_class
 FROM earned
+UNION ALL
+SELECT product_id, sum(line_total) AS revenue, NULL, 'C' FROM lines GROUP BY 1 HAVING revenue <= 0
 """
 
 NET_DEMAND_AFTER_RETURNS = f"""

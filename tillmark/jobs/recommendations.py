@@ -16,7 +16,7 @@ from tillmark.plans.grouping import aggregate
 from tillmark.plans.joins import splittable
 from tillmark.plans.scratch import materialize, output_folder
 from tillmark.sources.shop import Shop
-from tillmark.sources.warehouse import write_result
+from tillmark.sources.warehouse import Transaction, Warehouse, write_result
 
 _BUYER_NAMES = {
     "shared": "shared_buyers",
@@ -44,9 +44,9 @@ def _order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(baskets.order_baskets(Shop(spark, data_dir).product_lines()))
 
 
-def store_recommendations(rows: DataFrame, root: str, table: str) -> DataFrame:
+def store_recommendations(rows: DataFrame, staged: Transaction, table: str) -> DataFrame:
     """Replace a table with the result of ``recommend``, unless a column holds a null."""
-    return write_result(rows, root, table, not_null=rows.columns)
+    return staged.replace_checked(table, rows, not_null=rows.columns)
 
 
 def purchase_interactions(
@@ -87,8 +87,10 @@ def similar_products(
 ) -> DataFrame:
     """Replace the table ``recommendations``: the products most like a named one, by buyers."""
     shop, table = Shop(spark, data_dir), "recommendations"
+    recommend.require_product(shop.products, product)
     rows = recommend.recommend(_purchases(shop), shop.products, product, k)
-    return store_recommendations(rows, output_folder(spark, out_dir, table), table)
+    with Warehouse(spark, output_folder(spark, out_dir, table)).transaction() as staged:
+        return store_recommendations(rows, staged, table)
 
 
 def catalog_recommendations(
@@ -97,7 +99,8 @@ def catalog_recommendations(
     """Replace the table ``catalog_recommendations``: the neighbors of every sold product."""
     shop, table = Shop(spark, data_dir), "catalog_recommendations"
     rows = recommend.recommend(_purchases(shop), shop.products, k=k)
-    return store_recommendations(rows, output_folder(spark, out_dir, table), table)
+    with Warehouse(spark, output_folder(spark, out_dir, table)).transaction() as staged:
+        return store_recommendations(rows, staged, table)
 
 
 def customer_recommendations(

@@ -17,33 +17,44 @@ from tillmark.operators.calendars import HOLDOUT, Holdout
 from tillmark.operators.customers import LOYAL_COUNT, category_mix, cohort_top_category
 from tillmark.operators.daily import weekday_extremes
 from tillmark.operators.forecast import forecast_score
-from tillmark.operators.recommend import PURCHASE_KEY, recommend
+from tillmark.operators.recommend import PURCHASE_KEY, recommend, require_product
 from tillmark.plans.grouping import aggregate
 from tillmark.plans.literal import pinned
 from tillmark.plans.parallel import run_together, union_all
 from tillmark.plans.scratch import materialize, output_folder
 from tillmark.sources.csv_files import fingerprint
 from tillmark.sources.csv_tables import Delivery
-from tillmark.sources.documents import array_document, export_report, object_document
+from tillmark.sources.documents import (
+    MAX_LIST_LENGTH,
+    array_document,
+    export_report,
+    object_document,
+)
 from tillmark.sources.schema_file import read_schema, write_schema
 from tillmark.sources.shop import Shop
 from tillmark.sources.warehouse import Warehouse
 
 
 def publish_reports(
-    shop: Shop, out_dir: str, forecast_product: str, campaign_product: str, holdout: Holdout
+    shop: Shop,
+    out_dir: str,
+    forecast_product: str,
+    campaign_product: str,
+    holdout: Holdout,
+    max_rows: int,
 ) -> dict[str, DataFrame]:
     """Replace the views, the two result tables and ``reports/<name>.json``; return the reports.
 
-    No file is touched until both models have run, so an unknown product leaves all five as they
-    were.
+    The tables are published together, and only once all five reports are ready. So an unknown
+    product, or a list of more than ``max_rows``, leaves tables and reports as they were.
     """
+    require_product(shop.products, campaign_product)
     # Loyalty and recommendations both start from this, so all lines are joined only once.
     lines = shop.product_lines("customer_id")
     purchases = materialize(aggregate(lines, PURCHASE_KEY, units="sum(units)"))
 
     def profile() -> DataFrame:
-        return profile_document(shop.as_stored("shop_orders"))
+        return profile_document(shop.as_stored("shop_orders"), max_rows)
 
     def loyalty() -> DataFrame:
         listed = shop.products.selectExpr("id AS product_id", "category_id")
@@ -57,17 +68,19 @@ def publish_reports(
         return array_document(define_weekday_report(shop.orders), "iso_dow")
 
     def forecast() -> DataFrame:
-        return array_document(store_forecast(shop, out_dir, forecast_product, holdout), "month")
+        rows = store_forecast(shop, staged, forecast_product, holdout)
+        return array_document(rows, "month", max_rows)
 
     def recommendations() -> DataFrame:
         rows = recommend(purchases, shop.products, campaign_product)
-        return array_document(store_recommendations(rows, out_dir, "recommendations"), "rank")
+        return array_document(store_recommendations(rows, staged, "recommendations"), "rank")
 
-    builders: list[Callable[[], DataFrame]] = [profile, loyalty, weekday, forecast, recommendations]
-    documents = {
-        build.__name__: document
-        for build, document in zip(builders, run_together(shop.spark, builders))
-    }
+    def finish(build: Callable[[], DataFrame]) -> tuple[str, DataFrame]:
+        return build.__name__, pinned(build(), 1)
+
+    builders = [profile, loyalty, weekday, forecast, recommendations]
+    with Warehouse(shop.spark, out_dir).transaction() as staged:
+        documents = dict(run_together(shop.spark, [partial(finish, build) for build in builders]))
     exports = [
         partial(export_report, document, f"{out_dir}/reports/{name}.json")
         for name, document in documents.items()
@@ -133,10 +146,14 @@ def export_dashboard_reports(
     forecast_product: str = FORECAST_PRODUCT,
     campaign_product: str = CAMPAIGN_PRODUCT,
     holdout: Holdout = HOLDOUT,
+    max_rows: int = MAX_LIST_LENGTH,
 ) -> DataFrame:
-    """Publish the five reports, and return the headline figures as read back from the files."""
+    """Publish the five reports, and return the headline figures as read back from the files.
+
+    A report is put together in one place, so the job fails on a list of more than ``max_rows``.
+    """
     shop, root = Shop(spark, data_dir), output_folder(spark, out_dir, "dashboard")
-    reports = publish_reports(shop, root, forecast_product, campaign_product, holdout)
+    reports = publish_reports(shop, root, forecast_product, campaign_product, holdout, max_rows)
     return headline_figures(reports)
 
 
@@ -147,6 +164,7 @@ def full_refresh(
     forecast_product: str = FORECAST_PRODUCT,
     campaign_product: str = CAMPAIGN_PRODUCT,
     holdout: Holdout = HOLDOUT,
+    max_rows: int = MAX_LIST_LENGTH,
 ) -> DataFrame:
     """Run everything from a folder of CSV files to the five reports, and return their entries.
 
@@ -162,4 +180,5 @@ def full_refresh(
             delivery.load(read_schema(spark, schema_file), staged)
             staged.notes["delivery"] = delivered
     shop = Shop(spark, root)
-    return report_entries(publish_reports(shop, root, forecast_product, campaign_product, holdout))
+    reports = publish_reports(shop, root, forecast_product, campaign_product, holdout, max_rows)
+    return report_entries(reports)

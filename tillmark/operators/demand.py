@@ -16,6 +16,7 @@ from tillmark.operators.quality import once_per_id
 from tillmark.plans.grouping import aggregate
 from tillmark.plans.parallel import spread_by
 from tillmark.plans.ranking import running_sum, top_k
+from tillmark.plans.scratch import materialize
 
 REFUND = "refund"
 
@@ -94,12 +95,13 @@ def demand_patterns(monthly: DataFrame, calendar: Calendar, keys: Sequence[str])
 
 
 def revenue_classes(lines: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
-    """(product_id, revenue, cumulative_share, revenue_class) of the products that earn anything.
+    """(product_id, revenue, cumulative_share, revenue_class) of every product with a line.
 
     From the highest revenue down, class ``A`` is the fewest products that make ``a_percent`` of all
-    revenue, ``B`` those that bring it to ``b_percent``, and ``C`` the rest.
+    revenue, ``B`` those that bring it to ``b_percent``, and ``C`` the rest. A product without
+    positive revenue is in ``C`` and has no share.
     """
-    earned = aggregate(lines, ["product_id"], revenue=money_sum("line_total * copies"))
+    earned = materialize(aggregate(lines, ["product_id"], revenue=money_sum("line_total")))
     highest_first = [F.desc("revenue"), "product_id"]
     ranked = running_sum(earned.where("revenue > 0"), "reached", F.col("revenue"), highest_first)
     revenue_class = f"""CASE
@@ -108,7 +110,8 @@ def revenue_classes(lines: DataFrame, a_percent: int = 80, b_percent: int = 95)
         ELSE 'C'
     END"""
     share = f"{ratio('reached', 'reached_total')} AS cumulative_share"
-    return ranked.selectExpr("product_id", "revenue", share, f"{revenue_class} AS revenue_class")
+    classed = ranked.selectExpr("product_id", "revenue", share, f"{revenue_class} AS revenue_class")
+    return classed.union(earned.where("revenue <= 0").selectExpr("*", "NULL", "'C'"))
 
 
 def surges(

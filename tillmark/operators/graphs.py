@@ -45,7 +45,7 @@ def tree_sales(lines: DataFrame, categories: DataFrame) -> DataFrame:
         lines,
         ["category_id", "customer_id"],
         units="sum(units)",
-        revenue=money_sum("line_total * copies"),
+        revenue=money_sum("line_total"),
     )
     sold = aggregate(
         bought.join(ancestors, "category_id"),
@@ -66,9 +66,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     however long its chains are, until no link is left. The first pass goes by the nodes themselves,
     which folds a star around its lowest node at once. A component is named after any of its nodes.
     """
-    merges, remaining = [], links
+    merges, remaining, ends = [], links, ("node", "other")
     for attempt in count():
-        own, other = (f"xxhash64({end}, {attempt})" if attempt else end for end in ("node", "other"))
+        own, other = (f"xxhash64({end}, {attempt})" if attempt else end for end in ends)
         lowest = f"IF(min({other}) < {own}, min_by(other, {other}), node)"
         merges.append(materialize(aggregate(remaining, ["node"], component=lowest)))
         contracted = materialize(

@@ -43,17 +43,15 @@ def order_lines(
 ) -> DataFrame:
     """Lines with their catalog entry and the named order columns, ready to be aggregated.
 
-    An order row that was exported several times makes its lines count that many times. The copies
-    are counted before the join instead of multiplying rows in it: ``copies`` is a line's weight,
-    and ``units`` its weighted quantity.
+    An order row that was exported several times makes its lines count that many times. ``units``
+    is the quantity of a line.
     """
-    heads = aggregate(orders, ["id AS order_id", *order_columns], copies="count(*)")
     return (
         items.withColumnRenamed("id", "line_id")
-        .join(splittable(heads, "order_id"), "order_id")
+        .join(orders.selectExpr("id AS order_id", *order_columns), "order_id")
         .transform(splittable, "order_id")
         .join(entries, "product_variant_id")
-        .selectExpr("*", "quantity * copies AS units")
+        .selectExpr("*", "quantity AS units")
     )
 
 

@@ -76,6 +76,13 @@ def find_product(products: DataFrame, name: str) -> int | None:
     return None if match is None else match.product_id
 
 
+def require_product(products: DataFrame, name: str) -> int:
+    """``find_product``, but an unknown name raises ``ValueError``."""
+    if (found := find_product(products, name)) is None:
+        raise ValueError(f"No product is named {name!r}")
+    return found
+
+
 def recommend(
     purchases: DataFrame, products: DataFrame, name: str | None = None, k: int = NEIGHBOR_COUNT
 ) -> DataFrame:
@@ -87,9 +94,7 @@ def recommend(
     edges = as_edges(purchases)
     if name is None:
         return attach_names(_fill_up(nearest_neighbors(edges, k), edges, k), products)
-    target = find_product(products, name)
-    if target is None:
-        raise ValueError(f"No product is named {name!r}")
+    target = require_product(products, name)
     if edges.where(f"item = {target}").isEmpty():
         raise ValueError(f"Product {name!r} (id {target}) has no buyers")
     return attach_names(rank_neighbors(similarity_to(edges, target), k), products)

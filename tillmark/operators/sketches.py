@@ -44,7 +44,7 @@ def total_quantiles(
 def buyer_sketches(lines: DataFrame, key: str) -> DataFrame:
     """(key, month, line_count, sketch): a summary of the buyers of each month."""
     months = [key, f"{month_of('placed_at')} AS month"]
-    return aggregate(lines, months, line_count="sum(copies)", sketch=distinct_sketch("customer_id"))
+    return aggregate(lines, months, line_count="count(*)", sketch=distinct_sketch("customer_id"))
 
 
 def trailing_buyers(sketches: DataFrame, key: str, months: int = 12) -> DataFrame:

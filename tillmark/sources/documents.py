@@ -14,17 +14,17 @@ JSON_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss",
 }
 
-# A document is put together in one place, so a longer list is an error.
+# A document is put together in one place, so by default a longer list is an error.
 MAX_LIST_LENGTH = 100_000
 
 
-def array_document(rows: DataFrame, order_by: str) -> DataFrame:
-    """A report that is a JSON array of ``rows``."""
+def array_document(rows: DataFrame, order_by: str, max_rows: int = MAX_LIST_LENGTH) -> DataFrame:
+    """A report that is a JSON array of ``rows``. More than ``max_rows`` fail the job."""
     members = ", ".join([order_by, *[column for column in rows.columns if column != order_by]])
     in_order = f"sort_array(collect_list(struct({members})))"
-    refusal = "raise_error('Too many rows for a report; store them as a table')"
-    document = f"IF(count(*) > {MAX_LIST_LENGTH}, {refusal}, {in_order}) AS document"
-    return rows.limit(MAX_LIST_LENGTH + 1).selectExpr(document)
+    refusal = "raise_error('Too many rows for a report; raise the limit or store them as a table')"
+    document = f"IF(count(*) > {max_rows}, {refusal}, {in_order}) AS document"
+    return rows.limit(max_rows + 1).selectExpr(document)
 
 
 def object_document(row: DataFrame, **nested: DataFrame) -> DataFrame:
