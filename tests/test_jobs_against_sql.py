@@ -14,6 +14,8 @@ from tillmark.jobs import (
     deliveries_sql,
     demand,
     demand_sql,
+    inventory,
+    inventory_sql,
     loyalty,
     loyalty_sql,
     recommendations,
@@ -32,6 +34,7 @@ MODULES = {
     audits: audits_sql,
     deliveries: deliveries_sql,
     demand: demand_sql,
+    inventory: inventory_sql,
     loyalty: loyalty_sql,
     recommendations: recommendations_sql,
     sales: sales_sql,

@@ -8,7 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from tillmark.jobs import (
     deliveries,
     demand,
     ingest,
+    inventory,
     loyalty,
     recommendations,
     reports,
@@ -37,6 +38,7 @@ _JOB_MODULES = (
     loyalty,
     sales,
     demand,
+    inventory,
     recommendations,
     reports,
     updates,
@@ -94,10 +96,12 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     running.add_argument("--show", type=int, default=20, metavar="N", help="else print N rows")
 
 
-def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
-    parser = argparse.ArgumentParser(prog="tillmark", description="Retail analytics on Spark.")
+def parse_arguments(
+    argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None
+) -> argparse.Namespace:
+    parser = argparse.ArgumentParser(prog="tillmark", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -115,8 +119,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(arguments.show, truncate=False)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = parse_arguments(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    arguments = parse_arguments(argv, jobs)
     logging.basicConfig(format="%(levelname)s %(message)s")
     with build_session(arguments.master, dict(arguments.conf)) as spark:
         run(spark, arguments)

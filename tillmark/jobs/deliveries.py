@@ -47,6 +47,15 @@ def approx_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.key_candidates(Shop(spark, data_dir).archive())
 
 
+def discover_key_links(
+    spark: SparkSession, data_dir: str, folder: str = FIRST_DELIVERY
+) -> DataFrame:
+    """Which columns of a delivery refer to which, to suggest the keys that its schema lacks."""
+    export, is_wanted = Shop(spark, data_dir).archive(), F.col("file_path").startswith(f"{folder}/")
+    delivery = records.CsvExport(export.files.where(is_wanted), export.records.where(is_wanted))
+    return inference.key_links(delivery)
+
+
 def load_orders_with_quarantine(
     spark: SparkSession,
     data_dir: str,

@@ -72,6 +72,8 @@ def _typed_cell(data_type: T.DataType) -> str:
     if isinstance(data_type, T.StringType):
         return "text"
     form, target = {
+        T.BooleanType: ("BOOLEAN", "BOOLEAN"),
+        T.DateType: ("DATE", "DATE"),
         T.LongType: ("BIGINT", "BIGINT"),
         T.DecimalType: ("NUMERIC", data_type.simpleString()),
         T.TimestampNTZType: ("TIMESTAMP", "TIMESTAMP"),
@@ -84,6 +86,8 @@ def checked_records(path_condition: str, layout: T.StructType) -> str:
     typed, faults = [], []
     for position, column in enumerate(layout, start=1):
         value = _typed_cell(column.dataType)
+        if limit := column.metadata.get("below"):
+            value = f"CASE WHEN abs(TRY_CAST(value AS DECIMAL(38, 20))) < {limit} THEN {value} END"
         typed.append(f"max({value}) FILTER (position = {position}) AS {column.name}")
         faults.append(
             f"WHEN position = {position} AND {value} IS NULL "
@@ -191,3 +195,26 @@ FROM (FROM latest WHERE file_path = 'initial/orders.csv') o
 FULL JOIN (FROM latest WHERE file_path = 'followup/orders.csv') n USING (id)
 WHERE changed_columns IS DISTINCT FROM ''
 """
+
+DISCOVER_KEY_LINKS = f"""
+WITH {CELLS},
+sets AS (
+    SELECT file_path, column_name, list(DISTINCT value) FILTER (value IS NOT NULL) AS members,
+           count(value) = count(*) AND 10 * count(DISTINCT value) >= 9 * count(*) AS is_parent
+    FROM cells JOIN header_columns USING (file_path, position)
+    WHERE starts_with(file_path, 'initial/') GROUP BY ALL
+),
+members AS (SELECT * EXCLUDE (members), len(members) AS size, unnest(members) AS value FROM sets),
+links AS (
+    SELECT c.file_path AS child_file, c.column_name AS child_column, p.file_path AS parent_file,
+           p.column_name AS parent_column, c.size AS child_values, p.size AS parent_values,
+           count(*) AS shared_values
+    FROM members c JOIN members p USING (value)
+    WHERE p.is_parent AND (c.file_path, c.column_name) <> (p.file_path, p.column_name) GROUP BY ALL
+)
+SELECT *, shared_values / (child_values + parent_values - shared_values) AS overlap,
+       row_number() OVER (
+           PARTITION BY child_file, child_column ORDER BY overlap DESC, parent_file, parent_column
+       ) AS rank
+FROM links WHERE 10 * shared_values >= 9 * child_values
+"""

@@ -14,6 +14,7 @@ from tillmark.operators.calendars import (
     fill_gaps,
 )
 from tillmark.operators.graphs import tree_sales
+from tillmark.operators.ledger import net_ledger
 from tillmark.operators.lines import sales_lines, with_category_name
 from tillmark.plans.grouping import aggregate
 from tillmark.plans.scratch import output_folder
@@ -115,3 +116,10 @@ def approx_distinct_buyers(
     root = output_folder(spark, out_dir, "buyer_sketches")
     stored = write_result(sketches.buyer_sketches(lines, "category_id"), root, "buyer_sketches")
     return sketches.trailing_buyers(stored, "category_id")
+
+
+def net_revenue_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the table ``revenue_ledger``: each paid line after discount and refunds."""
+    shop = Shop(spark, data_dir)
+    rows = net_ledger(shop.orders, shop.items, shop.variants, shop.table("return_items"))
+    return write_result(rows, output_folder(spark, out_dir, "ledger"), "revenue_ledger")

@@ -159,3 +159,35 @@ JOIN listed_lines l USING (category_id)
 WHERE date_diff('month', l.month, m.month) BETWEEN 0 AND 11
 GROUP BY category_id, m.month
 """
+
+NET_REVENUE_LEDGER = """
+WITH shares AS (
+    SELECT i.*, placed_at, (100 * discount_amount)::HUGEINT AS cents,
+           cents * (100 * sum(line_total) OVER (same_order ORDER BY i.id))::HUGEINT AS part,
+           (100 * sum(line_total) OVER same_order)::HUGEINT AS whole,
+           i.id = max(i.id) OVER same_order AS is_last
+    FROM (SELECT DISTINCT * FROM order_items) i
+    JOIN (SELECT DISTINCT * FROM shop_orders WHERE status = 'paid') o ON o.id = i.order_id
+    WINDOW same_order AS (PARTITION BY order_id)
+),
+running AS (
+    SELECT *, CASE WHEN whole = 0 THEN if(is_last, cents, 0)
+        ELSE sign(part) * sign(whole) * ((2 * abs(part) + abs(whole)) // (2 * abs(whole)))
+    END AS given
+    FROM shares
+),
+refunds AS (
+    SELECT order_item_id AS id, round(sum(quantity * unit_refund_amount), 2) AS paid_back,
+           sum(quantity) AS returned
+    FROM (SELECT DISTINCT * FROM return_items) WHERE action = 'refund' GROUP BY 1
+)
+SELECT l.id AS line_id, order_id, date_trunc('month', placed_at)::DATE AS month, product_id,
+       line_total AS gross,
+       (given - lag(given, 1, 0) OVER (PARTITION BY order_id ORDER BY l.id))::BIGINT * 0.01
+           AS discount,
+       coalesce(paid_back, 0) AS refund, gross - discount - refund AS net_revenue,
+       round(cost_price * (quantity - coalesce(returned, 0)), 2) AS cost,
+       net_revenue - cost AS margin
+FROM running l LEFT JOIN refunds r ON r.id = l.id
+LEFT JOIN product_variants v ON v.id = l.product_variant_id
+"""

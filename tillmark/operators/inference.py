@@ -20,10 +20,12 @@ from tillmark.functions.csv_fields import (
     unquote,
 )
 from tillmark.functions.text import double_quoted, strip
+from tillmark.functions.windows import over
 from tillmark.operators.records import CsvExport
 from tillmark.operators.sketches import distinct_sketch
 from tillmark.plans.grouping import aggregate
 from tillmark.plans.joins import splittable
+from tillmark.plans.scratch import materialize
 
 COLUMN_KEY = ["file_path", "position"]
 
@@ -273,3 +275,40 @@ def key_candidates(export: CsvExport, min_distinct_percent: int = 90) -> DataFra
         .fillna(0)
         .selectExpr("*", f"row_count > 0 AND blank_count = 0 AND {nearly_unique} AS likely_key")
     )
+
+
+def key_links(export: CsvExport, min_percent: int = 90) -> DataFrame:
+    """The columns that seem to refer to a key-like one, judged by their distinct values alone.
+
+    A parent has no blanks, and at least ``min_percent`` of its values are distinct. It is offered
+    for every other column of whose values it holds that share, ranked by their Jaccard overlap.
+    """
+    values = cells(export.records, header_widths(export.files)).where(f"position != {RAGGED}")
+    sets = materialize(aggregate(values, [*COLUMN_KEY, "value"], uses="count(*)"))
+    figures = aggregate(
+        sets,
+        COLUMN_KEY,
+        size="count_if(value != '')",
+        is_parent=f"bool_and(value != '') AND count(*) * 100 >= sum(uses) * {min_percent}",
+    )
+    columns = materialize(header_columns(export.files).join(figures, COLUMN_KEY))
+
+    def side(role: str, chosen: DataFrame) -> DataFrame:
+        described = {"file_path": "file", "column_name": "column", "size": "values"}
+        names = [f"{column} AS {role}_{name}" for column, name in described.items()]
+        return sets.where("value != ''").join(chosen, COLUMN_KEY).selectExpr("value", *names)
+
+    child, parent = ["child_file", "child_column"], ["parent_file", "parent_column"]
+    either = "child_values + parent_values - shared_values"
+    links = (
+        aggregate(
+            side("child", columns).join(side("parent", columns.where("is_parent")), "value"),
+            [*child, *parent, "child_values", "parent_values"],
+            shared_values="count(*)",
+        )
+        .where("child_file != parent_file OR child_column != parent_column")
+        .where(f"shared_values * 100 >= child_values * {min_percent}")
+        .withColumn("overlap", F.expr(f"shared_values / ({either})"))
+    )
+    best_first = over(child, "overlap DESC, parent_file, parent_column")
+    return links.selectExpr("*", f"row_number() {best_first} AS rank")
