@@ -37,7 +37,7 @@ def _described(number: int, document: Document) -> tuple:
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
     documents = odd_documents()
-    labels = [(doc_id, (1, 1, 0, None)[n % 4], n % 7 == 0) for n, (doc_id, _) in enumerate(documents)]
+    labels = [(row[0], (1, 1, 0, None)[n % 4], n % 7 == 0) for n, row in enumerate(documents)]
     benchmark = [
         *((9, prose(2, 70).upper()), (10, prose(1, 14)), (10, prose(40, 30)), (10, prose(1, 14))),
         *((11, "Two, words!"), (12, None), (13, "..."), (None, prose(41, 12)), (14, "xy " * 25)),

@@ -31,7 +31,8 @@ def windows(values, size: int) -> list[tuple]:
 
 def prose(seed: int, words: int, syllables: list[str] = _SYLLABLES) -> str:
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    parts = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, parts))
 
 
 def edited(text: str, seed: int, edits: int) -> str:
@@ -49,7 +50,7 @@ def odd_documents() -> list[Document]:
         *(prose(seed, 5 * seed) for seed in range(3, 25)),
         *(page, page, page.upper(), page.replace(" ", "\n \x0b"), page[:200], page[300:499]),
         *(edited(page, seed, seed % 9) for seed in range(80)),
-        *(f"{prose(seed, seed % 40)} {passage} {prose(-seed - 999, 20)}" for seed in range(100, 180)),
+        *(f"{prose(n, n % 40)} {passage} {prose(-n - 999, 20)}" for n in range(100, 180)),
         *("a" * 199, "b" * 200, "c" * 201, "é" * 150, "xy " * 700, "xy " * 60, "z" * 70_000),
         "\n".join([prose(30, 45), "", " ", prose(31, 9), prose(30, 45), " ", "end\r", "end"]),
         prose(32, 40_000),

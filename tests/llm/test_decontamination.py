@@ -61,7 +61,8 @@ def test_a_stored_index_of_many_segments_finds_near_matches(spark, frame, tmp_pa
         return list(enumerate(" ".join(chance.choices("aaabbcdefg", k=size)) for size in sizes))
 
     documents, items = texts(150, 25), texts(12, 8)
-    docs, benchmark = frame("doc_id long, text string", *documents), frame("item_id int, text string", *items)
+    docs = frame("doc_id long, text string", *documents)
+    benchmark = frame("item_id int, text string", *items)
     PositionalIndex.build(docs, f"{tmp_path}/index", segment_bytes=200)
     index = PositionalIndex.open(spark, f"{tmp_path}/index")
     found = [

@@ -61,7 +61,7 @@ def test_texts_without_letters_are_undetermined(spark, corpus_dir):
         )
         for doc_id, text in stored_rows(corpus_dir, "documents", "doc_id", "text")
     ]
-    assert_same_rows([(row.doc_id, row.held_out, row.lang_pred != "und") for row in found], expected)
+    assert_same_rows([(*row[:2], row.lang_pred != "und") for row in found], expected)
     assert all(0 <= row.score <= 1 for row in found)
 
 

@@ -18,7 +18,10 @@ from tillmark.llm.repeated_bytes import remove_repeated_bytes
 from tillmark.llm.run_length_index import RunLengthIndex
 
 # Every text has the same line, between contexts that partly agree.
-CROWD = [(n, f"{prose(n, 6, ['a', 'b'])} {prose(0, 5)} {prose(-n - 1, 6, ['a', 'b'])}") for n in range(900)]
+CROWD = [
+    (n, f"{prose(n, 6, ['a', 'b'])} {prose(0, 5)} {prose(-n - 1, 6, ['a', 'b'])}")
+    for n in range(900)
+]
 
 
 def cut_by_hand(documents, size: int):
@@ -40,7 +43,7 @@ def test_index_equals_sorting_all_suffixes(parts):
     index = RunLengthIndex.build(data)
     transform = [text[start - 1] for start in sorted(starts, key=lambda start: text[start:])]
     longest = [
-        max(len(os.path.commonprefix([text[one:], text[other:]])) * (one != other) for other in starts)
+        max(len(os.path.commonprefix([text[one:], text[two:]])) * (one != two) for two in starts)
         for one in starts
     ]
     assert index.symbols.repeat(index.lengths).tolist() == transform
@@ -48,6 +51,7 @@ def test_index_equals_sorting_all_suffixes(parts):
 
 
 def test_removal_equals_counting_every_window(spark, corpus_dir):
+    documents = stored_rows(corpus_dir, "documents", "doc_id", "text")
     expected = [
         (
             doc_id,
@@ -56,7 +60,7 @@ def test_removal_equals_counting_every_window(spark, corpus_dir):
             int((np.diff(gone, prepend=False) & gone).sum()),
             sha256(text[~gone]).hexdigest(),
         )
-        for doc_id, text, gone in cut_by_hand(stored_rows(corpus_dir, "documents", "doc_id", "text"), 200)
+        for doc_id, text, gone in cut_by_hand(documents, 200)
     ]
     assert_same_rows(jobs.repeated_bytes(spark, corpus_dir), expected)
 
@@ -81,11 +85,12 @@ def test_a_crowd_of_periodic_texts_is_not_cut_into_single_windows(frame):
         rows = np.arange(len(shard))
         return {"row": rows, "start": 0 * rows, "end": shard["size"], "copies": shard["copies"]}
 
-    documents = [(n, f"{prose(n, 9)} {'word pair ' * (50 + n)}{prose(-n - 1, 9)}") for n in range(150)]
+    texts = (f"{prose(n, 9)} {'word pair ' * (50 + n)}{prose(-n - 1, 9)}" for n in range(150))
+    documents = list(enumerate(texts))
     docs = frame("doc_id long, text string", *documents)
     pieces = search_shards(docs, Windows(200), whole, "copies long", shard_bytes=5000)
     assert pieces.count() < sum(len(text) for _, text in documents) / 25
-    expected = [(doc_id, text[~gone].tobytes()) for doc_id, text, gone in cut_by_hand(documents, 200)]
+    expected = [(n, text[~gone].tobytes()) for n, text, gone in cut_by_hand(documents, 200)]
     found = remove_repeated_bytes(docs, shard_bytes=5000)
     assert_same_rows(found.select("doc_id", "kept"), expected)
 

@@ -46,7 +46,8 @@ def test_tangled_phrases_in_tiny_shards_and_automata(frame, monkeypatch):
 def test_the_first_document_is_named_and_other_white_space_stays(frame):
     rows = (5, "a b c\nown a b c"), (7, "x\n\na  b\tc y z"), (9, "b c y z")
     docs = frame("doc_id long, text string", *rows)
-    found = repeated_phrases.copied_phrases(docs, 3).select("key.doc_id", "start", "end", "first_doc_id")
+    copied = repeated_phrases.copied_phrases(docs, 3)
+    found = copied.select("key.doc_id", "start", "end", "first_doc_id")
     assert_same_rows(found, [(7, 3, 9, 5), (9, 0, 7, 7)])
     kept = repeated_phrases.remove_copied_phrases(docs, 3).select("doc_id", "kept")
     assert_same_rows(kept, [rows[0], (7, "x\n\n y z"), (9, "")])

@@ -45,7 +45,8 @@ class BlockMaxIndex:
             wanted = lanes[blocks] >= 0
             scores = self._scores(pieces[wanted], factors[wanted], lanes[blocks[wanted]])
             cells = np.flatnonzero(scores)
-            rows = np.append(best_rows, opened[cells // self.block] * self.block + cells % self.block)
+            lane, slot = np.divmod(cells, self.block)
+            rows = np.append(best_rows, opened[lane] * self.block + slot)
             scores = np.append(best_scores, scores[cells])
             top = np.lexsort((rows, -scores))[:k]
             best_rows, best_scores, step = rows[top], scores[top], 2 * step

@@ -233,7 +233,8 @@ def _group(rows: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _reaches(overlap, both_sizes, threshold: Fraction):
     """Whether overlap / (both_sizes - overlap) reaches the threshold, in whole numbers."""
-    return overlap * (threshold.numerator + threshold.denominator) >= both_sizes * threshold.numerator
+    part, whole = threshold.as_integer_ratio()
+    return overlap * (part + whole) >= both_sizes * part
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -45,7 +45,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def in_fold(folds: int, remainder: int) -> Column:
-    """Whether a document is in a fold, by the CRC-32 of its id as text. Without id it is in none."""
+    """Whether a document is in a fold, by the CRC-32 of its id as text. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)
 
 
@@ -93,7 +93,7 @@ def source_mixture(
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names or quotes.
 
-    The base columns count the plain names of the MIT, Apache and General Public licences. ``labels``
+    The base columns count the plain names of the MIT, Apache and GPL licences. ``labels``
     adds whatever else was found, and ``score`` is the best coverage of any template.
     """
 
@@ -138,7 +138,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str, max_examples: int = 100_
 def benchmark_contamination(
     spark: SparkSession, data_dir: str, window: int = 10, slop: int = 0
 ) -> DataFrame:
-    """How many words of each document stand in a passage of a benchmark item, and of which items."""
+    """How many words of each document stand in a passage of a benchmark item, and of which."""
     index = PositionalIndex.build(read_documents(spark, data_dir))
     overlap = benchmark_overlap(index, read_table(spark, data_dir, "benchmark"), window, slop)
     return overlap.selectExpr(

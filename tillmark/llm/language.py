@@ -72,7 +72,7 @@ class LanguageModel:
             "lang_pred": pa.array([UNDETERMINED, *self.languages]).take(choices.argmax(axis=1)),
             "score": choices.max(axis=1),
             "probabilities": choices[:, 1:].tolist(),
-            "byte_labels": arrays.pack(offsets, labels[windows != gru.PAD]) if label_bytes else None,
+            "byte_labels": label_bytes and arrays.pack(offsets, labels[windows != gru.PAD]),
         }
 
 

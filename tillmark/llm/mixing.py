@@ -153,7 +153,8 @@ def _unit(tokens: Column, seed: int) -> list[Column]:
 
 
 def _in_blocks(units: DataFrame, sources: DataFrame) -> DataFrame:
-    placed = units.join(broadcast_if_small(sources, "200 + 3 * length(nvl(source, ''))"), "source_key")
+    row_bytes = "200 + 3 * length(nvl(source, ''))"
+    placed = units.join(broadcast_if_small(sources, row_bytes), "source_key")
     return placed.withColumn("block", F.pmod("ticket", "blocks"))
 
 

@@ -102,7 +102,8 @@ class PositionalIndex:
         ``block_bytes``, so there may be any number of them.
         """
         items = items.select(F.col("item_id").cast("string"), valid_text().alias("text")).distinct()
-        blocks = (items.selectExpr("sum(octet_length(text) + 32)").first()[0] or 0) // block_bytes + 1
+        total = items.selectExpr("sum(octet_length(text) + 32)").first()[0] or 0
+        blocks = total // block_bytes + 1
         block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
         return union_all(
             self._search_block(_phrases(items.where(block == number).toArrow(), window), slop)

@@ -36,7 +36,8 @@ def remove_repeated_bytes(
     anywhere else. ``kept`` is the rest, as binary: a span may begin or end inside a character.
     """
     search = partial(_long_matches, min_bytes=min_bytes)
-    return cut_out(docs, search_shards(docs, Windows(min_bytes), search, "longest int", shard_bytes))
+    marks = search_shards(docs, Windows(min_bytes), search, "longest int", shard_bytes)
+    return cut_out(docs, marks)
 
 
 def _long_matches(shard: pa.Table, min_bytes: int) -> Columns:

@@ -5,7 +5,7 @@ and nearly all others two, and are coded with Stream VByte. A folder holds::
 
     ranks.json   the id of each rank; equally frequent ids are in ascending order
     shards/      binary files, whose names sort in the order of their documents
-    manifest/    Parquet, written last: file, offset, size, documents, tokens and start of each frame
+    manifest/    Parquet, written last: each frame's file, offset, size, documents, tokens and start
 
 A file is a row of frames that can be decoded on their own. All numbers are little-endian::
 
@@ -124,7 +124,8 @@ def encode_frame(documents: np.ndarray, ranks: np.ndarray) -> bytes:
     """The frame for a table of documents and the ranks of all their tokens."""
     control, data = stream_vbyte.encode(ranks)
     body = b"".join(part.tobytes() for part in (documents, control, data))
-    return struct.pack(_HEADER, _MAGIC, len(documents), len(ranks), len(data), zlib.crc32(body)) + body
+    counts = len(documents), len(ranks), len(data)
+    return struct.pack(_HEADER, _MAGIC, *counts, zlib.crc32(body)) + body
 
 
 def decode_frame(frame: bytes) -> tuple[np.ndarray, np.ndarray]:

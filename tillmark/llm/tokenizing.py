@@ -59,7 +59,8 @@ class Encoder:
         numbers, offsets = self._number_words(texts)
         encoded = self._ids.take(numbers)
         if len(self._words) > CACHED_WORDS:
-            self._words, self._ids = (part[: CACHED_WORDS // 2] for part in (self._words, self._ids))
+            kept = slice(CACHED_WORDS // 2)
+            self._words, self._ids = self._words[kept], self._ids[kept]
         return encoded.offsets.to_numpy()[offsets].astype(np.int64), encoded.values.to_numpy()
 
     def _number_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

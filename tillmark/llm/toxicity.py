@@ -62,14 +62,18 @@ def score_toxicity(
 ) -> DataFrame:
     """(doc_id, score, vote, neighbors) for all ``docs``, learned from those that ``labels`` marks.
 
-    ``neighbors`` lists the examples that voted, nearest first. ``settings`` are those of ``Limits``.
+    ``neighbors`` lists the examples that voted, nearest first. For ``settings``, see ``Limits``.
     """
     verdicts = _verdicts(docs, labels, label, Limits(**settings))
     return verdicts.select("key.doc_id", "score", "vote", "neighbors")
 
 
 def drop_toxic(
-    docs: DataFrame, labels: DataFrame, label: str = "toxic", threshold: float = 0.5, **settings: int
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str = "toxic",
+    threshold: float = 0.5,
+    **settings: int,
 ) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``."""
     verdicts = _verdicts(docs, labels, label, Limits(**settings))
@@ -97,7 +101,8 @@ def _verdicts(docs: DataFrame, labels: DataFrame, label: str, limits: Limits) ->
     vectors = stage(map_chunks(keyed_texts(docs), count_terms, f"{KEY}, entries binary"))
 
     idf = _inverse_frequencies(vectors, len(vocabulary))
-    examples = _collect_examples(vectors.join(marks, F.col("key.doc_id") == F.col("doc_id")), limits)
+    labelled = vectors.join(marks, F.col("key.doc_id") == F.col("doc_id"))
+    examples = _collect_examples(labelled, limits)
     voters = per_worker(docs.sparkSession, _Voters(examples, idf, limits.k))
     slope, intercept = _calibrate(examples, idf, limits.k)
 
@@ -122,7 +127,7 @@ def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _lift(toxic: Column | np.ndarray, seen: Column | np.ndarray, base: float):
-    """Wilson's lower bound of a toxic share, at two standard errors, rescaled to start at ``base``."""
+    """Wilson's lower bound of a toxic share, at two standard errors, measured from ``base``."""
     bound = (toxic + 2 - 2 * (toxic * (seen - toxic) / seen + 1) ** 0.5) / (seen + 4)
     return (bound - base) / max(1 - base, 1e-9)
 
@@ -186,7 +191,8 @@ def _collect_examples(labelled: DataFrame, limits: Limits) -> pa.Table:
         .orderBy("text_hash")
         .limit(limits.max_examples)
     )
-    sizes = distinct.selectExpr("text_hash", "length(entries) AS size").toArrow().sort_by("text_hash")
+    sizes = distinct.selectExpr("text_hash", "length(entries) AS size").toArrow()
+    sizes = sizes.sort_by("text_hash")
     fitting = sizes.filter(np.cumsum(sizes["size"]) <= limits.max_postings * _ENTRY.itemsize)
     last = fitting["text_hash"][-1].as_py() if len(fitting) else None
     examples = distinct.where(F.col("text_hash") <= F.lit(last)).toArrow()
@@ -245,7 +251,7 @@ class _Voters:
             yield np.full(len(found), rows[start]), found, cosines
 
     def poll(self, column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
-        """For each vector, the toxic share of the vote weighted by squared cosine, and the voters."""
+        """For each vector, the toxic share of a vote weighted by squared cosine, and the voters."""
         rows, found, cosines = map(np.concatenate, zip(*self._search(column)))
         cast = np.bincount(rows, cosines**2, len(column))
         votes = np.bincount(rows, cosines**2 * self.toxic[found], len(column)) / (cast + DOUBT)
