@@ -57,7 +57,7 @@ def stockouts(movements: DataFrame, levels: DataFrame) -> DataFrame:
 
 
 def open_quantities(orders: DataFrame, items: DataFrame, receipts: DataFrame) -> DataFrame:
-    """(product_variant_id, on_order): what suppliers still owe on purchase orders that were sent."""
+    """(product_variant_id, on_order): what suppliers still owe on the purchase orders sent."""
     sent = orders.where("status = 'sent'").selectExpr("id AS purchase_order_id")
     received = aggregate(receipts, ["purchase_order_item_id AS id"], got="sum(quantity_received)")
     lines = items.join(sent, "purchase_order_id").join(received, "id", "left")
