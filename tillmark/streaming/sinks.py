@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.files import Files
 from tillmark.plans.literal import literal_rows
 from tillmark.plans.scratch import scratch_scope
-from tillmark.session import STATE_SETTINGS
+from tillmark.session import STATE_SETTINGS, with_defaults
 from tillmark.sources.warehouse import Transaction, Warehouse
 
 Merge = Callable[[Transaction, DataFrame], object]
@@ -31,19 +30,6 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(distinct, stream.schema).dropDuplicates(list(key))
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block keep their state in RocksDB, unless told otherwise."""
-    unset = {key: value for key, value in STATE_SETTINGS.items() if not spark.conf.get(key, None)}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def merge_stream(stream: DataFrame, root: str, name: str, merge: Merge) -> DataFrame:
     """Hand each available batch to ``merge`` in one transaction, and return the table ``name``.
 
@@ -66,7 +52,7 @@ def merge_stream(stream: DataFrame, root: str, name: str, merge: Merge) -> DataF
             staged.notes[merged] = number + 1
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply)
-    with _state_on_disk(spark):
+    with with_defaults(spark, STATE_SETTINGS):
         query = writer.trigger(availableNow=True).start(checkpointLocation=progress)
     try:
         query.awaitTermination()
