@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tillmark.llm.arrays import chunks
 from tillmark.plans.scratch import materialize
+from tillmark.session import with_defaults
 
 Value = TypeVar("Value")
 
@@ -23,8 +24,14 @@ Columns = Mapping[str, Any]
 
 KEY = "key struct<doc_id: bigint, text_hash: bigint>"
 MAX_BROADCAST_BYTES = 48 << 20
+BATCH_BYTES = 8 << 20
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STAGE_SETTINGS = {
+    # The shuffle files behind a finished table can rival the corpus.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Several copies of a batch lie outside the heap on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
+}
 
 
 def row_key() -> Column:
@@ -60,14 +67,9 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def stage(frame: DataFrame, **write_options: str) -> DataFrame:
-    """``materialize``, and drop the shuffle files behind the table, which can rival the corpus."""
-    conf = frame.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    """``materialize`` in small Arrow batches, leaving no shuffle files behind."""
+    with with_defaults(frame.sparkSession, _STAGE_SETTINGS):
         return materialize(frame, **write_options)
-    finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def broadcast_if_small(table: DataFrame, row_bytes: str = "100") -> DataFrame:

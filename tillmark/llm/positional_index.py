@@ -53,7 +53,7 @@ class PositionalIndex:
 
     @classmethod
     def build(
-        cls, docs: DataFrame, path: str | None = None, *, segment_bytes: int = 8 << 20
+        cls, docs: DataFrame, path: str | None = None, *, segment_bytes: int = 4 << 20
     ) -> PositionalIndex:
         """Index ``docs`` into the new folder ``path``, or into a working table."""
         numbers = iter(range(1 << 32))
