@@ -65,6 +65,14 @@ def test_small_tiles_lose_no_link(frame, n, threshold):
     assert_same_rows(join.pairs().select("overlap"), overlaps)
 
 
+def test_every_link_of_a_large_group_of_near_copies_is_counted_once(frame):
+    page = prose(1, 60)
+    texts = [f"{page} ending{number % 1200}" for number in range(1500)]
+    docs = frame("doc_id long, text string", *enumerate([*texts, prose(2, 60), None]))
+    counts = JaccardJoin.of(docs).link_counts()
+    assert_same_rows(counts.groupBy("n_links").count(), [(1499, 1500), (0, 2)])
+
+
 def test_one_row_of_each_group_stays(frame):
     page, other = prose(1, 100), prose(2, 100)
     staying = [(3, page), (3, other), (6, ""), (7, ""), (8, None), (8, None), (None, "alone")]

@@ -12,9 +12,10 @@ even with its like. N-grams are compared by 64-bit hashes. Copies of a text are
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tillmark.llm import arrays
 from tillmark.llm.corpus import (
+    Columns,
     batch_builder,
     broadcast_if_small,
     keyed_rows,
@@ -93,19 +95,19 @@ class JaccardJoin:
 
         A group of near copies has a pair for every two of them; ``components`` needs far fewer.
         """
-        links = self._multiply(self.grouped, self.grouped, spanning=False)
-        return links.where("node < other").drop("group").distinct()
+        rows = self._with_earlier_groups()
+        return self._multiply(rows, rows, spanning=False).where("node < other").drop("group")
 
     def link_counts(self) -> DataFrame:
-        """(doc_id, n_links): how many other documents each links with, its copies included."""
+        """(doc_id, n_links): how many other documents each links with, its copies included.
+
+        Links are counted inside their tile, so no pair is ever written or shuffled.
+        """
         copies = aggregate(self.members, ["node"], copies="count(*)")
-        worded = self.rows.where("size > 0").selectExpr("node", "node AS other")
-        partners = _both_ways(self.pairs()).unionByName(worded)
-        counts = aggregate(
-            partners.join(copies.withColumnRenamed("node", "other"), "other"),
-            ["node"],
-            n_links="sum(copies) - 1",
-        )
+        rows = self._with_earlier_groups().join(copies, "node")
+        others = self._map_tiles(rows, rows, _count_partners, "node binary, copies bigint")
+        own = copies.join(self.rows.where("size > 0"), "node", "left_semi")
+        counts = aggregate(others.unionByName(own), ["node"], n_links="sum(copies) - 1")
         counted = self.members.join(splittable(counts, "node"), "node", "left")
         return counted.selectExpr("key.doc_id AS doc_id", "coalesce(n_links, 0) AS n_links")
 
@@ -152,11 +154,27 @@ class JaccardJoin:
             )
         )
 
+    def _with_earlier_groups(self) -> DataFrame:
+        """``grouped`` with the ``earlier`` groups of each row, which are fewer than its n-grams."""
+        groups = aggregate(self.grouped, ["node"], earlier="collect_list(group)")
+        earlier = F.expr("filter(earlier, other -> other < group)")
+        return stage(self.grouped.join(groups, "node").withColumn("earlier", earlier))
+
     def _multiply(self, left: DataFrame, right: DataFrame, spanning: bool) -> DataFrame:
         """The links from rows of ``left`` to rows of ``right`` in the same group.
 
         With ``spanning``, a tile only ties each linked row to one that it is connected with.
         """
+        return self._map_tiles(left, right, partial(_links, spanning=spanning), _LINKS)
+
+    def _map_tiles(
+        self,
+        left: DataFrame,
+        right: DataFrame,
+        work: Callable[[pa.RecordBatch, Iterator[np.ndarray]], Columns],
+        schema: str,
+    ) -> DataFrame:
+        """Cut each group into tiles, and give ``work`` their rows and their ``_tile_links``."""
         weight = f"greatest(1, shared / {_GRAMS_PER_ROW})"
         blocks = f"int(ceil(sum(ceil({weight})) / {self.tile_rows}))"
         shapes = aggregate(left, ["group"], lefts=blocks).join(
@@ -170,22 +188,18 @@ class JaccardJoin:
             sides.join(splittable(shapes, "group"), "group")
             .withColumn("across", F.expr("explode(sequence(0L, IF(is_left, rights, lefts) - 1))"))
             .selectExpr(
-                "group",
                 f"IF(is_left, {own} * rights + across, across * rights + {own}) AS tile",
-                "is_left",
-                "node",
-                "size",
-                "grams",
+                *sides.drop("rank", "shared").columns,
             )
         )
         ordered = spread_by(tiles, "group", "tile").sortWithinPartitions("group", "tile", "is_left")
-        build, threshold = batch_builder(_LINKS), self.threshold
+        build, threshold = batch_builder(schema), self.threshold
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows, offsets in _whole_tiles(batches):
-                yield build(_links(rows, offsets, threshold, spanning))
+                yield build(work(rows, _tile_links(rows, offsets, threshold)))
 
-        return ordered.mapInArrow(multiply, _LINKS)
+        return ordered.mapInArrow(multiply, schema)
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -249,21 +263,41 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
         yield rest, np.array([0, len(rest)])
 
 
-def _links(
-    rows: pa.RecordBatch, tiles: np.ndarray, threshold: Fraction, spanning: bool
-) -> dict[str, np.ndarray | pa.Array]:
+def _tile_links(
+    rows: pa.RecordBatch, tiles: np.ndarray, threshold: Fraction
+) -> Iterator[np.ndarray]:
+    """For each tile, the left row, the right row and the overlap of its links.
+
+    Rows that name their ``earlier`` groups link only in the first group that they share.
+    """
     offsets, grams = arrays.unpack(rows["grams"], "<i8")
     sizes, is_left = rows["size"].to_numpy(), np.asarray(rows["is_left"])
     numbers, _ = arrays.number_values(rows["node"])
+    earlier = rows["earlier"] if "earlier" in rows.column_names else None
 
-    found = [np.zeros((3, 0), np.int64)]
     for start, stop in zip(tiles[:-1], tiles[1:]):
         middle = stop - np.count_nonzero(is_left[start:stop])
-        overlap = _product(grams, offsets[middle : stop + 1], offsets[start : middle + 1])
+        lefts, rights = slice(middle, stop + 1), slice(start, middle + 1)
+        overlap = _product(grams, offsets[lefts], offsets[rights])
         linked = _reaches(overlap, sizes[middle:stop, None] + sizes[start:middle], threshold)
+        if earlier is not None:
+            bounds = earlier.offsets.to_numpy()
+            linked &= _product(earlier.values.to_numpy(), bounds[lefts], bounds[rights]) == 0
         left, right = np.nonzero(linked & (numbers[middle:stop, None] != numbers[start:middle]))
-        links = np.stack([middle + left, start + right, overlap[left, right]])
-        found.append(links[:, _spanning(*(links[:2] - start))] if spanning else links)
+        yield np.stack([middle + left, start + right, overlap[left, right]])
+
+
+def _count_partners(rows: pa.RecordBatch, tiles: Iterator[np.ndarray]) -> Columns:
+    copies, partners = rows["copies"].to_numpy(), np.zeros(len(rows), np.int64)
+    for left, right, _ in tiles:
+        np.add.at(partners, left, copies[right])
+    return {"node": rows["node"].filter(partners > 0), "copies": partners[partners > 0]}
+
+
+def _links(rows: pa.RecordBatch, tiles: Iterator[np.ndarray], spanning: bool) -> Columns:
+    sizes, found = rows["size"].to_numpy(), [np.zeros((3, 0), np.int64)]
+    for links in filter(np.size, tiles):
+        found.append(links[:, _spanning(*(links[:2] - links[:2].min()))] if spanning else links)
     left, right, overlap = np.hstack(found)
     return {
         "group": rows["group"].take(left),
