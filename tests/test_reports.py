@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_matches_sql, sql_rows
-from tests.shops import as_csv, odd_tables, write_files
+from tests.shops import as_csv, odd_tables, write_files, write_shop
 from tillmark.jobs import audits, reports
 from tillmark.jobs.loyalty_sql import LOYAL_CUSTOMERS
 from tillmark.jobs.reports_sql import REPORT_ENTRIES
