@@ -173,8 +173,8 @@ def test_a_file_that_only_starts_out_plain_is_read_again(spark, tmp_path, load):
     assert_same_rows(counts, [("a", 20_001), ("b", 20_001), ("c", 20_000)])
 
 
-def test_a_plain_file_is_read_once_for_its_schema_and_twice_for_a_load(spark, tmp_path):
-    text = "n,text\n" + "1,plain\n" * 200_000
+def test_a_plain_file_is_read_once_for_its_schema_or_profile_and_twice_for_a_load(spark, tmp_path):
+    text = "total,created_at\n" + "1,plain\n" * 200_000
     root = write_files(tmp_path, {"initial/a.csv": text})
 
     def passes() -> float:
@@ -187,6 +187,8 @@ def test_a_plain_file_is_read_once_for_its_schema_and_twice_for_a_load(spark, tm
     assert round(passes() - start) == 1
     ingest.load_csv_folders(spark, root).collect()
     assert round(passes() - start) == 3
+    ingest.orders_csv_profile(spark, f"{root}/initial/a.csv").collect()
+    assert round(passes() - start) == 4
 
 
 def test_scans_of_a_ragged_file(spark, tmp_path):
@@ -213,6 +215,22 @@ def test_raw_profile_compares_numbers_and_skips_empty_fields(spark, tmp_path, re
     assert_same_rows(profile, [(3, 3, *figures)])
 
 
+def test_raw_profile_of_a_file_without_records_or_without_its_columns(spark, tmp_path):
+    write_files(tmp_path, {"orders.csv": "total,created_at\n", "other.csv": "total\n1\n"})
+    profile = ingest.orders_csv_profile(spark, f"{tmp_path}/orders.csv")
+    assert_same_rows(profile, [(0, 2, *[None] * 5)])
+    with pytest.raises(CsvFormatError, match="lacks created_at"):
+        ingest.orders_csv_profile(spark, f"{tmp_path}/other.csv")
+
+
+def test_raw_profile_counts_ragged_records_and_finds_a_late_line_break(spark, tmp_path):
+    records = "2,2024-1-2,x\n" * 9_998 + '"10001",2024-1-3 4:5:6,"a\n7,2030-1-1,b"\n0,x\n'
+    write_files(tmp_path, {"orders.csv": f"total,created_at,note\n{records}"})
+    span = datetime(2024, 1, 2), datetime(2024, 1, 3, 4, 5, 6)
+    profile = ingest.orders_csv_profile(spark, f"{tmp_path}/orders.csv")
+    assert_same_rows(profile, [(10_000, 3, *span, 2, 10_001, 3.0)])
+
+
 @pytest.mark.parametrize(
     ("job", "layout", "rows"),
     [

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tillmark.files import Files, is_hidden
 from tillmark.functions.numbers import MONEY
 from tillmark.operators.inference import file_audit
-from tillmark.operators.profile import table_profile
 from tillmark.operators.records import CsvExport
 from tillmark.plans.parallel import run_together, union_all
 from tillmark.plans.scratch import output_folder
@@ -35,12 +34,8 @@ def _deliveries(files: Files, csv_root: str) -> list[str]:
 
 def orders_csv_profile(spark: SparkSession, csv_path: str) -> DataFrame:
     """Size, time span and range of totals of a raw orders file, before any schema exists."""
-    orders = csv_tables.scan_csv(spark, csv_path)
-    # A column without any value is detected as text.
-    expected = {"created_at": "timestamp_ntz", "total": "decimal(28,10)"}
-    typed = {name: F.col(name).try_cast(data_type) for name, data_type in expected.items()}
     in_cents = {name: F.col(name).cast(MONEY) for name in ("min_value", "max_value")}
-    return table_profile(orders.withColumns(typed)).withColumns(in_cents)
+    return csv_tables.profile_csv(spark, csv_path, "created_at", "total").withColumns(in_cents)
 
 
 def generate_schema_ddl(spark: SparkSession, csv_dir: str, schema_file: str) -> DataFrame:

@@ -7,6 +7,8 @@ differs from the header's are skipped.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from tillmark.functions.csv_fields import (
     table_name,
     unquote,
 )
+from tillmark.functions.numbers import ratio
 from tillmark.functions.text import double_quoted, strip
 from tillmark.functions.windows import over
 from tillmark.operators.records import CsvExport
@@ -35,6 +38,9 @@ RAGGED = 0
 # What is assumed of a column that has no value.
 UNSEEN = {"sql_type": forms.TEXT, "nullable": True}
 
+# What numbers are compared and added as while the digits of their column are still unknown.
+RANGE_NUMBER = "decimal(28,10)"
+
 
 def _headed(files: DataFrame) -> DataFrame:
     return files.where(f"{is_csv('file_path')} AND header IS NOT NULL")
@@ -103,7 +109,9 @@ def file_audit(export: CsvExport) -> DataFrame:
     )
 
 
-def column_evidence(records: DataFrame, widths: DataFrame) -> DataFrame:
+def column_evidence(
+    records: DataFrame, widths: DataFrame, ranged: Collection[int] = ()
+) -> DataFrame:
     """All that one pass can tell about each column, to infer its type or to check a declared one.
 
     - ``sql_type``: the narrowest that every non-blank value fits, so one value can decide it.
@@ -112,6 +120,8 @@ def column_evidence(records: DataFrame, widths: DataFrame) -> DataFrame:
     - ``row_count``, ``blank_count`` and ``null_count``, the blanks that are unquoted and empty.
     - ``integer_digits`` and ``fraction_digits``: what a decimal needs to hold the numbers.
     - ``text_since``: the record that ruled out the last type other than TEXT.
+    - For the ``ranged`` positions, ``min_value``, ``max_value`` and ``avg_value`` of the numbers,
+      and ``first_ts`` and ``last_ts`` of the dates and timestamps.
 
     Every figure merges across records in any order, so ``records`` may be a stream. Spark computes
     only the figures that are selected.
@@ -136,9 +146,24 @@ def column_evidence(records: DataFrame, widths: DataFrame) -> DataFrame:
         integer_digits=f"max({forms.integer_digits('number')})",
         fraction_digits=f"max({forms.fraction_digits('number')})",
         text_since=f"IF(bit_and(bits) = 0, greatest({first_misfits}), NULL)",
+        **(_value_ranges(ranged) if ranged else {}),
     )
 
 
+def _value_ranges(positions: Collection[int]) -> dict[str, str]:
+    wanted = f"position IN ({', '.join(map(str, positions))})"
+    is_time = f"({forms.has_form('bits', 'DATE')} OR {forms.has_form('bits', 'TIMESTAMP')})"
+    time = f"try_cast(IF({wanted} AND {is_time}, value, NULL) AS timestamp_ntz)"
+    number = f"try_cast(IF({wanted}, number, NULL) AS {RANGE_NUMBER})"
+    return {
+        "first_ts": f"min({time})",
+        "last_ts": f"max({time})",
+        "min_value": f"min({number})",
+        "max_value": f"max({number})",
+        "avg_value": ratio(f"sum({number})", f"count({number})"),
+    }
+
+
 def infer_column_types(export: CsvExport) -> DataFrame:
     """(file_path, position, column_name, sql_type, nullable); without values, nullable TEXT."""
     evidence = column_evidence(export.records, header_widths(export.files))

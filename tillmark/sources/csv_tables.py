@@ -60,7 +60,7 @@ class Delivery:
         self.file_names = list(file_names)
         files = Files(spark)
         self._plain = {name for name in file_names if looks_plain(files, f"{csv_dir}/{name}")}
-        self._evidence: dict[tuple[str, int], dict[int, Row]] = {}
+        self._evidence: dict[tuple[int, ...], dict[tuple[str, int], Evidence]] = defaultdict(dict)
 
     @classmethod
     def of_folder(cls, spark: SparkSession, csv_dir: str) -> Delivery:
@@ -128,6 +128,10 @@ class Delivery:
         described = "column_name string, sql_type string, nullable boolean"
         return literal_rows(self.spark, rows, f"file_path string, position int, {described}")
 
+    def evidence(self, file: str, ranged: Collection[int] = ()) -> Evidence:
+        """What the pass finds in one file, with the range of values at the ``ranged`` positions."""
+        return self._examine({file: self.headers[file]}, ranged)[file]
+
     def rows(self, file: str, columns: Sequence[SqlColumn]) -> DataFrame:
         """The records of one file, read by position into types that lose no digit."""
         layout = _storage_layout(columns, self._examine({file: columns})[file])
@@ -165,17 +169,21 @@ class Delivery:
         loaded = counts.selectExpr("table_name", "'loaded' AS outcome", "row_count")
         return loaded.unionByName(not_loaded(self.spark, missing, "missing"))
 
-    def _examine(self, columns: Mapping[str, Collection]) -> dict[str, Evidence]:
+    def _examine(
+        self, columns: Mapping[str, Collection], ranged: Collection[int] = ()
+    ) -> dict[str, Evidence]:
         """The evidence on each file when it is read with so many columns; gathered only once."""
         wanted = {file: (file, len(expected)) for file, expected in columns.items()}
-        while unseen := [key for key in wanted.values() if key not in self._evidence]:
+        known = self._evidence[tuple(ranged)]
+        while unseen := [key for key in wanted.values() if key not in known]:
             # Doubtful lines are counted as the ragged records of a file of their own.
             doubts = [(file + _DOUBTFUL, 0) for file, _ in unseen]
             widths = literal_rows(self.spark, unseen + doubts, "file_path string, width int")
             filed_under = F.expr(f"file_path || IF(is_doubtful, '{_DOUBTFUL}', '')")
             records = self._export.only(*dict(unseen)).records.withColumn("file_path", filed_under)
             gathered: dict[str, dict[int, Row]] = defaultdict(dict)
-            for row in inference.column_evidence(records, widths).drop("text_since").collect():
+            figures = inference.column_evidence(records, widths, ranged).drop("text_since")
+            for row in figures.collect():
                 gathered[row.file_path][row.position] = row
 
             for file, width in unseen:
@@ -183,8 +191,8 @@ class Delivery:
                     self._plain.remove(file)
                     vars(self).pop("_export", None)
                 else:
-                    self._evidence[file, width] = gathered[file]
-        return {file: self._evidence[key] for file, key in wanted.items()}
+                    known[file, width] = gathered[file]
+        return {file: known[key] for file, key in wanted.items()}
 
 
 def scan_csv(spark: SparkSession, csv_path: str) -> DataFrame:
@@ -209,6 +217,34 @@ def scan_csv_raw(spark: SparkSession, csv_path: str) -> DataFrame:
     return typed_rows(records, layout)
 
 
+def profile_csv(spark: SparkSession, csv_path: str, ts: str, value: str) -> DataFrame:
+    """``table_profile`` of a headed CSV file, taken from the one pass that detects its types.
+
+    The time span is that of the dates and timestamps in column ``ts``, and the range that of the
+    numbers in column ``value``. A record with a wrong field count is counted, but its fields cannot
+    be told apart and so belong to neither.
+    """
+    delivery = Delivery.of_file(spark, csv_path)
+    (file,) = delivery.file_names
+    names = delivery.headers.get(file, [])
+    if absent := [name for name in (ts, value) if name not in names]:
+        raise CsvFormatError(f"The header of {file} lacks {', '.join(absent)}")
+    positions = [names.index(name) + 1 for name in (ts, value)]
+    evidence = delivery.evidence(file, positions)
+    times, numbers, ragged = (
+        evidence[at].asDict() if at in evidence else {} for at in (*positions, inference.RAGGED)
+    )
+    figures = (
+        times.get("row_count", 0) + ragged.get("row_count", 0),
+        len(names),
+        *map(times.get, ("first_ts", "last_ts")),
+        *map(numbers.get, ("min_value", "max_value", "avg_value")),
+    )
+    schema = f"""row_count bigint, column_count int, first_ts timestamp_ntz, last_ts timestamp_ntz,
+        min_value {inference.RANGE_NUMBER}, max_value {inference.RANGE_NUMBER}, avg_value double"""
+    return literal_rows(spark, [figures], schema)
+
+
 def load_typed(spark: SparkSession, csv_path: str, layout: T.StructType) -> DataFrame:
     """A headed CSV file read by position into a declared layout.
 
