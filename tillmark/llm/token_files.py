@@ -66,8 +66,7 @@ def write_token_files(
     """
     spark, files = docs.sparkSession, Files(docs.sparkSession)
     folder = files.qualified(folder)
-    if files.exists(f"{folder}/manifest"):
-        raise FileExistsError(f"{folder} already holds a corpus")
+    require_unused(spark, folder)
     encoder = per_worker(spark, Encoder(files.read_text(tokenizer_file), by_word))
 
     def tokenize(chunk: pa.RecordBatch) -> Columns:
@@ -89,6 +88,12 @@ def write_token_files(
         manifest.write.parquet(f"{folder}/manifest")
 
 
+def require_unused(spark: SparkSession, folder: str) -> None:
+    """Raise ``FileExistsError`` if a folder holds a finished corpus, which is never replaced."""
+    if Files(spark).exists(f"{folder}/manifest"):
+        raise FileExistsError(f"{folder} already holds a corpus")
+
+
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids) for every document of a folder.
 
