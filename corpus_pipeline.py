@@ -1,7 +1,9 @@
 """From raw documents to token files for training, in five stages.
 
 Each stage takes a session, the documents that the stage before kept, and the corpus folder with
-the labels and the benchmark. All but the last return documents with their columns unchanged.
+the labels and the benchmark. All but the last return documents with their columns unchanged,
+whatever these are named. Texts of any length are read whole, a null text counts as an empty one,
+and a table without rows gives a result without rows.
 """
 
 from __future__ import annotations
@@ -13,34 +15,56 @@ from tillmark.llm import jobs
 from tillmark.llm.decontamination import drop_contaminated
 from tillmark.llm.jaccard import drop_near_duplicates
 from tillmark.llm.mixing import plan_mixture
+from tillmark.llm.token_files import require_unused
 from tillmark.llm.toxicity import drop_toxic
 from tillmark.plans.parallel import spread
 from tillmark.plans.scratch import scratch_scope, working_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely toxic than not."""
+    """Drop the documents that are more likely toxic than not, or just as likely.
+
+    Only the text decides, so copies stay or go together. Without any label, all documents stay.
+    """
     return drop_toxic(spread(docs), jobs.toxicity_labels(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    A null id comes after all others, and a hash decides among equal ids. Of a repeated row, one
+    stays. Texts without words are copies of nothing and all stay.
+    """
     return drop_near_duplicates(spread(docs))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item."""
+    """Drop the documents that quote a benchmark item.
+
+    Rows with a null or shared id are judged by their own text. An item without words matches
+    nothing, so with an empty benchmark all documents stay.
+    """
     return drop_contaminated(spread(docs), jobs.read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large sources and repeat part of the small ones, keeping the total of words."""
+    """Thin out the large sources and repeat part of the small ones, keeping the total of words.
+
+    A null source is a source of its own. Texts without words are never drawn, and repeated rows are
+    drawn together.
+    """
     return plan_mixture(spread(docs)).documents()
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files to the shared folder, and list the documents that they hold."""
-    return jobs.export_tokens(docs)
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write token files to ``out_dir`` or a new shared folder, and list the documents in them.
+
+    Rows without an id come first, a hash of the text orders those with the same id, and a repeated
+    row is written each time. An empty text is just the end id.
+    """
+    return jobs.export_tokens(docs, out_dir)
 
 
 STAGES = [
@@ -52,17 +76,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all stages to the documents of a corpus folder.
 
     Each result is written as Parquet and read again, so no failure repeats an earlier stage. A
     stage's working tables and its input are freed as soon as its result is safe.
+
+    The token files go to ``out_dir`` if it is given. One that already holds a corpus is refused
+    before any work is done.
     """
+    if out_dir:
+        require_unused(spark, out_dir)
     docs, previous = jobs.read_table(spark, sf_dir, "documents"), None
     for _, apply_stage in STAGES:
         folder = working_folder(spark)
+        options = {"out_dir": out_dir} if apply_stage is write_tokens else {}
         with scratch_scope():
-            result = apply_stage(spark, docs, sf_dir)
+            result = apply_stage(spark, docs, sf_dir, **options)
             result.write.mode("append").parquet(folder.path)
         if previous:
             previous.remove()
