@@ -14,6 +14,7 @@ from tests.llm.test_decontamination import hits_by_hand
 from tests.llm.test_jaccard import components_by_hand
 from tillmark import cli
 from tillmark.llm import corpus, jobs
+from tillmark.llm.token_files import read_token_files
 from tillmark.plans.scratch import materialize, shared_root
 
 
@@ -50,6 +51,27 @@ def test_a_run_takes_awkward_rows_and_leaves_only_its_results(spark, request, fo
     assert sorted(name.split("-")[0] for name in left) == ["step", "tokens"]
 
 
+def test_tokens_go_to_a_chosen_folder_and_a_used_one_is_refused_at_once(
+    spark, odd_corpus, tmp_path, monkeypatch
+):
+    out_dir = f"{tmp_path}/tokens"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    listed = corpus_pipeline.run(spark, odd_corpus, out_dir).drop("ids_crc32").collect()
+    assert len(listed) == len(stored_rows(odd_corpus, "documents", "doc_id"))
+
+    before = set(os.listdir(shared_root(spark)))
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, odd_corpus, out_dir)
+    assert set(os.listdir(shared_root(spark))) == before
+    assert_same_rows(read_token_files(spark, out_dir).drop("ids"), listed)
+
+
+@pytest.mark.parametrize("name", ["toxicity", "decontamination"])
+def test_all_documents_stay_without_labels_or_items(spark, odd_corpus, empty_corpus, name):
+    docs = jobs.read_table(spark, odd_corpus, "documents")
+    assert_same_rows(dict(corpus_pipeline.STAGES)[name](spark, docs, empty_corpus), docs.collect())
+
+
 def test_filters_hand_on_columns_of_any_name(spark, odd_corpus):
     docs = jobs.read_table(spark, odd_corpus, "documents")
     kept = corpus.without(docs, corpus.keyed_texts(docs.where("doc_id IS NULL")))
