@@ -21,6 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Tiny jobs end before the optimizing compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.local.dir": str(tmp_path_factory.mktemp("local")),
         # A zone in which some midnights do not exist; no result may depend on it.
         "spark.sql.session.timeZone": "America/Santiago",
     }

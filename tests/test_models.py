@@ -144,6 +144,52 @@ def test_splitting_hot_ids_changes_no_score(spark, sample_dir, monkeypatch):
     assert_same_rows(factors.factor_suggestions(purchases, iterations=2).drop("product_id"), whole)
 
 
+def test_blocks_learn_what_dense_least_squares_learns(frame, monkeypatch):
+    monkeypatch.setattr(factors, "PURCHASES_PER_SLICE", 12)
+    monkeypatch.setattr(factors, "VECTORS_PER_BLOCK", 25)
+    owns = np.random.default_rng(5).random((40, 30)) < 0.25
+    owns[:, 0], owns[0] = True, True
+    purchases = frame("customer_id long, product_id long", *np.argwhere(owns).tolist())
+    noise = "transform(sequence(1, 4), at -> xxhash64(id, at, 7) / pow(2, 63) * sqrt(3 / 4))"
+    buyers = np.array(purchases.sparkSession.range(40).selectExpr(noise).collect())[:, 0]
+
+    def refit(matrix, fixed):
+        def solve(own):
+            left = fixed.T @ fixed + 2 * own.T @ own + 0.5 * len(own) * np.eye(4)
+            return np.linalg.solve(left, 3 * own.sum(axis=0))
+
+        return np.array([solve(fixed[row]) for row in matrix])
+
+    for _ in range(2):
+        items = refit(owns.T, buyers)
+        buyers = refit(owns, items)
+    expected = [
+        (buyer, rank, int(item), float(row[item]))
+        for buyer, row in enumerate(np.where(owns, -np.inf, buyers @ items.T))
+        for rank, item in enumerate(np.argsort(-row)[:3], start=1)
+        if row[item] > -np.inf
+    ]
+    assert_same_rows(factors.factor_suggestions(purchases, 3, dimensions=4, iterations=2), expected)
+
+
+def test_equal_scores_go_to_the_lower_id_across_blocks_and_spans(spark, frame, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCKS_PER_SPAN", 2)
+    # Items are the longer the higher their id, and every thousandth scores alike.
+    items = spark.range(15_000).selectExpr(
+        "id AS item", "array(double(id % 1000 = 0), double(id)) AS vector"
+    )
+    buyers = frame("buyer long, vector array<double>", (1, [1.0, 0.0]), (2, [1.0, 0.0]))
+    excluded = frame("buyer long, item long", (2, 0), (2, 5000), (2, 9000))
+    found = vector_search.best_items(buyers, items, excluded, 10)
+    lists = {1: range(10), 2: [1, 2, 3, 4, 6, 7, 8, 10, 11, 12]}
+    expected = [
+        (buyer, 1000 * item, 1.0, rank)
+        for buyer, best in lists.items()
+        for rank, item in enumerate(best, start=1)
+    ]
+    assert_same_rows(found, expected)
+
+
 def test_the_oldest_demand_has_a_say_in_the_forecast(spark, tmp_path):
     def forecast(quantity):
         tables = odd_tables()

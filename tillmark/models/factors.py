@@ -1,25 +1,42 @@
 """Customer and product vectors learned from binary purchases by alternating least squares.
 
 This is the implicit-feedback model of Hu, Koren and Volinsky (2008), with a penalty that grows with
-an id's purchases. The normal equations of an id are sums over its purchases. So they are summed in
-slices, which share a best seller or a giant customer among tasks without changing its vector.
+an id's purchases. The ids of each side are dealt into a few *blocks*, and a vector travels once to
+each block that needs it, however many purchases there refer to it. Those blocks are its *routes*.
+
+The normal equations of an id are sums over its purchases, and are solved where they are summed.
+Only a best seller or a giant customer is summed in *slices*, which share it among the blocks
+without changing its vector.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import pairwise
+from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.models.vector_search import best_items
 from tillmark.plans.grouping import aggregate
 from tillmark.plans.joins import counts_by
 from tillmark.plans.literal import literal_rows
-from tillmark.plans.parallel import run_together, shuffle_width
+from tillmark.plans.packing import (
+    ArrowColumn,
+    byte_strings,
+    joined_bytes,
+    list_runs,
+    pack_runs,
+    sorted_runs,
+    unpack_runs,
+)
+from tillmark.plans.parallel import run_together, union_all
 from tillmark.plans.scratch import materialize, release
 
 PURCHASES_PER_SLICE = 50_000
@@ -27,6 +44,27 @@ PURCHASES_PER_SLICE = 50_000
 # The purchases, and the equations, that a task works on at a time.
 PURCHASES_PER_LANE = 50_000
 
+# Each further block means further copies of the vectors. So there are more than the usual number
+# only where one would hold too much: a vector takes five bytes a dimension, a purchase about three.
+USUAL_BLOCKS = 6
+VECTORS_PER_BLOCK = 2_500_000
+PURCHASES_PER_BLOCK = 20_000_000
+
+# Vectors travel as whole numbers with one scale each. This keeps eleven digits of the largest.
+_VECTOR_BITS = 39
+
+_VECTORS = "id bigint, routes array<int>, vector binary"
+
+Solver = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+class _Side(NamedTuple):
+    """``slices`` is (block, id, is_whole, degree, routes, others); most ids have a single row."""
+
+    slices: DataFrame
+    blocks: int
+    is_sliced: bool
+
 
 def factor_suggestions(
     purchases: DataFrame,
@@ -42,93 +80,241 @@ def factor_suggestions(
     ``purchases`` holds distinct (customer_id, product_id) rows and is stored or materialized.
     """
     spark = purchases.sparkSession
-    size = purchases.count()
-    if not size:
+    if purchases.isEmpty():
         return literal_rows(spark, [], "customer_id long, rank int, product_id long, score double")
 
     bought = purchases.selectExpr("customer_id AS buyer", "product_id AS item")
-    sides = [partial(_sliced, bought.toDF(*ends)) for ends in (("id", "other"), ("other", "id"))]
-    of_buyers, of_items = run_together(spark, sides)
+    of_buyers, of_items = _sides(bought)
     refit = partial(
-        _half_step,
-        lanes=size // PURCHASES_PER_LANE + 1,
-        dimensions=dimensions,
-        confidence=confidence,
-        regularization=regularization,
+        _half_step, dimensions=dimensions, confidence=confidence, regularization=regularization
     )
 
-    noise = f"xxhash64(id, at, {seed}) / pow(2, 63) * sqrt(3 / {dimensions})"
-    start = F.expr(f"transform(sequence(1, {dimensions}), at -> {noise})")
-    buyers = items = of_buyers.select("id").distinct().withColumn("vector", start)
+    buyers = items = [_random_vectors(of_buyers, dimensions, seed)]
     for _ in range(iterations):
-        outdated = buyers, items
-        items = refit(of_items, buyers)
-        buyers = refit(of_buyers, items)
+        outdated = *buyers, *items
+        items = refit(of_items, _vectors_in(buyers))
+        buyers = refit(of_buyers, _vectors_in(items))
         release(*outdated)
 
-    best = best_items(buyers.toDF("buyer", "vector"), items.toDF("item", "vector"), bought, k)
+    ends = {"buyer": buyers, "item": items}
+    learned = run_together(
+        spark, [partial(_as_arrays, _vectors_in(ends[end]), end, dimensions) for end in ends]
+    )
+    release(*buyers, *items, of_buyers.slices, of_items.slices)
+    best = best_items(*learned, bought, k)
     return best.selectExpr("buyer AS customer_id", "rank", "item AS product_id", "score")
 
 
-def _sliced(edges: DataFrame) -> DataFrame:
-    """(id, other, degree, slice)."""
-    slice_of = f"pmod(xxhash64(other), ceil(degree / {PURCHASES_PER_SLICE})) AS slice"
-    return materialize(edges.join(counts_by(edges, "id", "degree"), "id").selectExpr("*", slice_of))
+def _sides(bought: DataFrame) -> list[_Side]:
+    """The purchases by buyer, and by item."""
+    spark, opposite = bought.sparkSession, {"buyer": "item", "item": "buyer"}
+    degrees = {end: counts_by(bought, end, "degree") for end in opposite}
+    tallies = [degrees[end].groupBy("degree").count().collect for end in opposite]
+    ids_by_degree = dict(zip(opposite, map(dict, run_together(spark, tallies))))
+    blocks = {end: _block_count(ids_by_degree[other]) for end, other in opposite.items()}
+    is_sliced = {end: max(ids_by_degree[end]) > PURCHASES_PER_SLICE for end in opposite}
+
+    edges = bought
+    for end, other in opposite.items():
+        slice_of = "bigint(NULL)"
+        if is_sliced[end]:
+            hot = materialize(degrees[end].where(f"degree > {PURCHASES_PER_SLICE}"))
+            edges = edges.join(hot, end, "left")
+            slice_of = f"pmod(xxhash64({other}), ceil(degree / {PURCHASES_PER_SLICE}))"
+        block_of = f"int(pmod(hash({end}) + coalesce({slice_of}, 0), {blocks[end]})) AS {end}_block"
+        edges = edges.selectExpr("*", f"{slice_of} AS {end}_slice", block_of).drop("degree")
+
+    tables = run_together(spark, [partial(_sliced, edges, *ends) for ends in opposite.items()])
+    return [_Side(table, blocks[end], is_sliced[end]) for end, table in zip(opposite, tables)]
+
+
+def _block_count(ids_by_degree: dict[int, int]) -> int:
+    """The blocks of one side, given how many ids of the other have each number of purchases."""
+    degrees, ids = np.transpose(list(ids_by_degree.items()))
+    size = int(degrees @ ids)
+    usual = min(ceil(size / PURCHASES_PER_LANE), USUAL_BLOCKS)
+    blocks = max(usual, ceil(size / PURCHASES_PER_BLOCK))
+    while ids @ (1 - (1 - 1 / blocks) ** degrees) > VECTORS_PER_BLOCK:
+        blocks = ceil(1.1 * blocks)
+    return blocks
+
+
+def _sliced(edges: DataFrame, end: str, other: str) -> DataFrame:
+    def pack(batches):
+        for batch in filter(len, batches):
+            others = pack_runs(*list_runs(batch["others"], 1))
+            yield batch.drop_columns("others").append_column("others", others)
+
+    slices = aggregate(
+        edges.where(f"{end} IS NOT NULL").repartition(end, f"{end}_slice"),
+        [f"{end}_block", end, f"{end}_slice"],
+        degree="count(*)",
+        routes=f"sort_array(collect_set({other}_block))",
+        others=f"sort_array(collect_list(bigint({other})))",
+    ).selectExpr(
+        f"{end}_block AS block",
+        f"bigint({end}) AS id",
+        f"{end}_slice IS NULL AS is_whole",
+        "degree",
+        "routes",
+        "others",
+    )
+    schema = "block int, id long, is_whole boolean, degree long, routes array<int>, others binary"
+    return materialize(slices.mapInArrow(pack, schema))
+
+
+def _random_vectors(side: _Side, dimensions: int, seed: int) -> DataFrame:
+    def pack(batches):
+        for batch in filter(len, batches):
+            vectors = _pack_vectors(_matrix(batch["vector"]))
+            yield batch.drop_columns("vector").append_column("vector", vectors)
+
+    noise = f"xxhash64(id, at, {seed}) / pow(2, 63) * sqrt(3 / {dimensions})"
+    start = F.expr(f"transform(sequence(1, {dimensions}), at -> {noise})")
+    ids = aggregate(side.slices, ["id"], routes="array_distinct(flatten(collect_list(routes)))")
+    return materialize(ids.withColumn("vector", start).mapInArrow(pack, _VECTORS))
+
+
+def _vectors_in(tables: Iterable[DataFrame]) -> DataFrame:
+    """(id, routes, vector), from the tables of a half step."""
+    rows = union_all(table.select("id", "routes", "vector") for table in tables)
+    return rows.where("vector IS NOT NULL")
+
+
+def _as_arrays(vectors: DataFrame, name: str, dimensions: int) -> DataFrame:
+    def unpack(batches):
+        for batch in filter(len, batches):
+            values = _values(_records(batch["vector"], dimensions))
+            yield pa.record_batch({name: batch["id"], "vector": pa.array(list(values))})
+
+    schema = f"{name} bigint, vector array<double>"
+    return materialize(vectors.select("id", "vector").mapInArrow(unpack, schema))
 
 
 def _half_step(
-    edges: DataFrame,
-    fixed: DataFrame,
-    lanes: int,
-    dimensions: int,
-    confidence: float,
-    regularization: float,
-) -> DataFrame:
-    """(id, vector): the best vectors for one side, given the ``fixed`` ones of the other."""
-    gram, tasks = _gram_matrix(fixed, dimensions), min(lanes, shuffle_width(edges.sparkSession))
-
-    def in_lanes(rows: DataFrame, *keys: str) -> GroupedData:
-        dealt = rows.withColumn("lane", F.pmod(F.hash(*keys), F.lit(lanes)))
-        return dealt.repartitionById(tasks, "lane").groupBy("lane")
-
-    def sum_slices(rows: pa.Table) -> pa.Table:
-        ids, groups = _by_id(rows, "vector")
-        sums = [np.append(vectors.T @ vectors, vectors.sum(axis=0)) for vectors in groups]
-        return ids.append_column("sums", pa.array(sums))
-
-    def solve(rows: pa.Table) -> pa.Table:
-        ids, groups = _by_id(rows, "sums")
-        vectors = []
-        for degree, parts in zip(ids["degree"].to_numpy(), groups):
-            sums = parts.sum(axis=0).reshape(-1, dimensions)
-            left = gram + confidence * sums[:-1] + regularization * degree * np.eye(dimensions)
-            vectors.append(np.linalg.solve(left, (1 + confidence) * sums[-1]))
-        return pa.table({"id": ids["id"], "vector": pa.array(vectors)})
-
-    met = edges.join(fixed.toDF("other", "vector"), "other")
-    slices = in_lanes(met, "id", "slice").applyInArrow(
-        sum_slices, "id bigint, degree bigint, sums array<double>"
+    side: _Side, fixed: DataFrame, dimensions: int, confidence: float, regularization: float
+) -> list[DataFrame]:
+    """Tables with the best vectors for one side, given the ``fixed`` ones of the other."""
+    gram = _gram_matrix(fixed, dimensions)
+
+    def solve(degrees: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        left = gram + confidence * sums[:, :-1]
+        left[:, *np.diag_indices(dimensions)] += regularization * degrees[:, None]
+        return np.linalg.solve(left, (1 + confidence) * sums[:, -1, :, None])[..., 0]
+
+    def join_slices(slices: pa.Table) -> pa.Table:
+        sums = _matrix(slices["sums"]).sum(axis=0).reshape(1, -1, dimensions)
+        vector = solve(slices["degree"].to_numpy().sum(keepdims=True), sums)
+        routes = pa.array([np.unique(pc.list_flatten(slices["routes"]))])
+        return pa.table({"id": slices["id"][:1], "routes": routes, "vector": _pack_vectors(vector)})
+
+    def fit(batches):
+        yield from _fit_block(batches, dimensions, solve)
+
+    fitted = materialize(
+        side.slices.where("length(others) > 0")
+        .unionByName(_parcels(fixed, dimensions), allowMissingColumns=True)
+        .repartitionById(side.blocks, "block")
+        .mapInArrow(fit, f"{_VECTORS}, degree bigint, sums array<double>")
     )
-    solved = in_lanes(slices, "id").applyInArrow(solve, "id bigint, vector array<double>")
-    return materialize(solved)
+    if not side.is_sliced:
+        return [fitted]
+    hot = fitted.where("vector IS NULL").groupBy("id").applyInArrow(join_slices, _VECTORS)
+    return [fitted, materialize(hot)]
+
+
+def _parcels(vectors: DataFrame, dimensions: int) -> DataFrame:
+    """(block, others, vectors): many ids and their vectors in a row, for each of their routes."""
+
+    def address(batches):
+        for batch in filter(len, batches):
+            rows = pc.list_parent_indices(batch["routes"]).to_numpy()
+            copies = np.column_stack([batch["id"].to_numpy()[rows], rows])
+            (blocks,), lengths, copies = sorted_runs(copies, batch["routes"].flatten().to_numpy())
+            records = _records(batch["vector"], dimensions).take(copies[:, 1])
+            packed = byte_strings(records, np.r_[0, np.cumsum(lengths)] * records.itemsize)
+            others = pack_runs(lengths, copies[:, :1])
+            yield pa.record_batch({"block": blocks, "others": others, "vectors": packed})
+
+    return vectors.mapInArrow(address, "block int, others binary, vectors binary")
 
 
-def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def _fit_block(
+    batches: Iterable[pa.RecordBatch], dimensions: int, solve: Solver
+) -> Iterator[pa.RecordBatch]:
+    """From a block's slices and parcels: the vectors of whole ids, and the sums of other slices."""
+    slices, ids, records = [], bytearray(), bytearray()
+    for batch in batches:
+        slices.append(batch.drop_columns("vectors").filter(batch["vectors"].is_null()))
+        if len(parcels := batch.filter(batch["vectors"].is_valid())):
+            ids += unpack_runs(parcels["others"], 1)[1].data
+            records += joined_bytes(parcels["vectors"])[0].data
+    ids, records = np.frombuffer(ids, np.int64), np.frombuffer(records, _record_type(dimensions))
+    order = np.argsort(ids)
+    ids = ids[order]
+
+    for lane in _lanes(slices, dimensions):
+        lengths, others = unpack_runs(lane["others"], 1)
+        met = _values(records.take(order[np.searchsorted(ids, others[:, 0])]))
+        sums = np.empty((len(lane), dimensions + 1, dimensions))
+        for own, (start, stop) in zip(sums, pairwise([0, *np.cumsum(lengths).tolist()])):
+            vectors = met[start:stop]
+            own[:-1], own[-1] = vectors.T @ vectors, vectors.sum(axis=0)
+
+        solved = _pack_vectors(solve(lane["degree"].to_numpy(), sums))
+        is_slice = ~lane["is_whole"].to_numpy(zero_copy_only=False)
+        offsets = np.r_[0, np.cumsum(is_slice)] * sums[0].size
+        yield (
+            lane.select(["id", "routes"])
+            .append_column("vector", pc.if_else(lane["is_whole"], solved, None))
+            .append_column("degree", lane["degree"])
+            .append_column("sums", pa.ListArray.from_arrays(offsets, sums[is_slice].ravel()))
+        )
+
+
+def _lanes(slices: Iterable[pa.RecordBatch], dimensions: int) -> Iterator[pa.RecordBatch]:
+    """The slices in portions of bounded work. Their equations weigh as much as so many vectors."""
+    for batch in filter(len, slices):
+        lanes = np.cumsum(batch["degree"].to_numpy() + dimensions) // PURCHASES_PER_LANE
+        _, starts, lengths = np.unique(lanes, return_index=True, return_counts=True)
+        yield from map(batch.slice, starts, lengths)
+
+
+def _matrix(column: ArrowColumn) -> np.ndarray:
     return pc.list_flatten(column).to_numpy().reshape(len(column), -1)
 
 
-def _by_id(rows: pa.Table, column: str) -> tuple[pa.Table, list[np.ndarray]]:
-    """The distinct (id, degree), and for each the matrix of its arrays in ``column``."""
-    rows = rows.sort_by("id")
-    _, starts = np.unique(rows["id"].to_numpy(), return_index=True)
-    return rows.select(["id", "degree"]).take(starts), np.split(_matrix(rows[column]), starts[1:])
+def _record_type(dimensions: int) -> np.dtype:
+    shape = (dimensions,)
+    return np.dtype([("scale", "<i2"), ("high", "<i4", shape), ("low", "u1", shape)])
+
+
+def _pack_vectors(vectors: np.ndarray) -> pa.Array:
+    scales = np.frexp(np.abs(vectors).max(axis=1))[1] - _VECTOR_BITS
+    whole = np.rint(np.ldexp(vectors, -scales[:, None])).astype(np.int64)
+    records = np.empty(len(vectors), _record_type(vectors.shape[1]))
+    records["scale"] = scales
+    records["high"], records["low"] = np.divmod(np.minimum(whole, 2**_VECTOR_BITS - 1), 256)
+    return byte_strings(records, np.arange(len(records) + 1) * records.itemsize)
+
+
+def _records(packed: ArrowColumn, dimensions: int) -> np.ndarray:
+    return joined_bytes(packed)[0].view(_record_type(dimensions))
+
+
+def _values(records: np.ndarray) -> np.ndarray:
+    values = records["high"] * 256.0
+    values += records["low"]
+    values *= np.ldexp(1.0, records["scale"])[:, None]
+    return values
 
 
 def _gram_matrix(vectors: DataFrame, dimensions: int) -> np.ndarray:
     """The sum of the outer products of all vectors."""
 
     def products(batches):
-        for matrix in (_matrix(batch["vector"]) for batch in batches if len(batch)):
+        for batch in filter(len, batches):
+            matrix = _values(_records(batch["vector"], dimensions))
             cells = {"cell": np.arange(dimensions**2), "value": (matrix.T @ matrix).ravel()}
             yield pa.record_batch(cells)
 

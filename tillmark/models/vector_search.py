@@ -17,15 +17,17 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillmark.plans.grouping import aggregate
-from tillmark.plans.parallel import core_count, shuffle_width, union_all
+from tillmark.plans.parallel import core_count, union_all
 from tillmark.plans.ranking import top_k
 from tillmark.plans.scratch import materialize
 
-# A task scores a shard of buyers against a block of items, both of about this size, in steps that
-# fit a CPU cache.
-BUYERS_PER_SHARD = 20_000
+# A task scores a shard of buyers against a span of item blocks, in steps that fit a CPU cache. Each
+# vector is copied once per span or shard of the other side, so both are large.
+BUYERS_PER_SHARD = 100_000
+MIN_BUYERS_PER_SHARD = 1_000
 BUYERS_PER_STEP = 128
 ITEMS_PER_BLOCK = 4_096
+BLOCKS_PER_SPAN = 32
 
 WAVE_GROWTH = 4
 
@@ -65,6 +67,7 @@ def best_items(buyers: DataFrame, items: DataFrame, excluded: DataFrame, k: int)
         )
         if buyers.isEmpty():
             return union_all([best, *finished])
+        excluded = materialize(excluded.join(buyers, "buyer", "left_semi"))
         finished.append(best.join(buyers, "buyer", "left_anti"))
         carried = [best.join(buyers, "buyer", "left_semi").drop("rank")]
 
@@ -72,26 +75,27 @@ def best_items(buyers: DataFrame, items: DataFrame, excluded: DataFrame, k: int)
 def _score_wave(
     buyers: DataFrame, blocks: DataFrame, wave: range, excluded: DataFrame, k: int
 ) -> DataFrame:
-    """The best ``k`` of every block in a wave, for every buyer."""
-    spark = buyers.sparkSession
-    shards = max(core_count(spark), ceil(buyers.count() / BUYERS_PER_SHARD))
-    items = blocks.where(f"block >= {wave.start} AND block < {wave.stop}")
-    barred = aggregate(
-        excluded.join(items, "item"), ["buyer", "block"], barred="collect_list(item)"
+    """The best ``k`` of every span in a wave, for every buyer."""
+    size, spans = buyers.count(), ceil(len(wave) / BLOCKS_PER_SPAN)
+    for_cores = min(ceil(core_count(buyers.sparkSession) / spans), size // MIN_BUYERS_PER_SHARD)
+    shards = max(for_cores, size // BUYERS_PER_SHARD + 1)
+    items = blocks.where(f"block >= {wave.start} AND block < {wave.stop}").selectExpr(
+        "item", "vector", f"int((block - {wave.start}) DIV {BLOCKS_PER_SPAN}) AS span"
     )
+    barred = aggregate(excluded.join(items, "item"), ["buyer", "span"], barred="collect_list(item)")
     asking = (
-        buyers.selectExpr("*", f"explode(sequence({wave[0]}, {wave[-1]})) AS block")
-        .join(barred, ["buyer", "block"], "left")
+        buyers.selectExpr("*", f"explode(sequence(0, {spans - 1})) AS span")
+        .join(barred, ["buyer", "span"], "left")
         .selectExpr("*", f"pmod(hash(buyer), {shards}) AS shard")
     )
     offered = items.selectExpr("*", f"explode(sequence(0, {shards - 1})) AS shard")
 
     def by_cell(side: DataFrame) -> GroupedData:
-        cells = side.selectExpr("*", f"block * {shards} + shard AS cell")
-        return cells.repartitionById(shuffle_width(spark), "cell").groupBy("cell")
+        cells = side.selectExpr("*", f"span * {shards} + shard AS cell")
+        return cells.repartitionById(spans * shards, "cell").groupBy("cell")
 
     def score(buyer_rows: pa.Table, item_rows: pa.Table) -> pa.Table:
-        return _score_block(buyer_rows, item_rows, k)
+        return _score_span(buyer_rows, item_rows, k)
 
     found = "buyer bigint, item bigint, score double"
     return by_cell(asking).cogroup(by_cell(offered)).applyInArrow(score, found)
@@ -101,23 +105,31 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return pc.list_flatten(rows["vector"]).to_numpy().astype(np.float64).reshape(len(rows), -1)
 
 
-def _score_block(buyers: pa.Table, items: pa.Table, k: int) -> pa.Table:
+def _score_span(buyers: pa.Table, items: pa.Table, k: int) -> pa.Table:
     found = [_FOUND.empty_table()]
     if not len(items):
         return found[0]
     items = items.sort_by("item")
-    item_ids, item_vectors = items["item"].to_numpy(), _matrix(items).T
+    item_ids, item_vectors = items["item"].to_numpy(), _matrix(items)
     for step in filter(len, buyers.to_batches(BUYERS_PER_STEP)):
-        scores = _matrix(step) @ item_vectors
         barred_rows = pc.list_parent_indices(step["barred"]).to_numpy()
         barred_columns = np.searchsorted(item_ids, step["barred"].flatten().to_numpy())
-        scores[barred_rows, barred_columns] = -np.inf
-
-        rows = np.arange(len(step))
-        for _ in range(k):
-            columns = scores.argmax(axis=1)
-            top = scores[rows, columns]
-            picks = pa.table([step["buyer"], item_ids[columns], top], schema=_FOUND)
-            found.append(picks.filter(top > -np.inf))
-            scores[rows, columns] = -np.inf
+
+        vectors, rows = _matrix(step), np.arange(len(step))
+        picks, tops = [], []
+        for start in range(0, len(items), ITEMS_PER_BLOCK):
+            scores = vectors @ item_vectors[start : start + ITEMS_PER_BLOCK].T
+            here = (barred_columns >= start) & (barred_columns < start + ITEMS_PER_BLOCK)
+            scores[barred_rows[here], barred_columns[here] - start] = -np.inf
+            for _ in range(k):
+                columns = scores.argmax(axis=1)
+                picks.append(item_ids[start + columns])
+                tops.append(scores[rows, columns])
+                scores[rows, columns] = -np.inf
+
+        # Of equal scores the lower id was picked first.
+        best = np.argsort(-np.array(tops), axis=0, kind="stable")[:k]
+        chosen, top = (np.array(values)[best, rows].ravel() for values in (picks, tops))
+        lists = pa.table([np.tile(step["buyer"].to_numpy(), k), chosen, top], schema=_FOUND)
+        found.append(lists.filter(top > -np.inf))
     return pa.concat_tables(found).combine_chunks()
