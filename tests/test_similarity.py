@@ -14,7 +14,7 @@ from math import comb
 import pytest
 
 from tests.compare import assert_same_rows
-from tillmark.operators import baskets, overlap, recommend, similarity
+from tillmark.operators import baskets, incremental, overlap, recommend, similarity
 from tillmark.operators.incremental import shared_gains
 from tillmark.plans.scratch import materialize
 
@@ -137,6 +137,17 @@ def test_gains_are_the_difference_of_two_full_counts(edges):
     assert_same_rows(found, [(*pair, gain) for pair, gain in gained.items()])
 
 
+@pytest.mark.parametrize("bucket_size", [10, 1_000_000])
+def test_gains_are_added_to_the_newest_stored_count(frame, monkeypatch, bucket_size):
+    monkeypatch.setattr(incremental, "PAIRS_PER_BUCKET", bucket_size)
+    counts = Counter({(a, b): shared for a, b, shared, *_ in all_pairs() if a < b})
+    stored = [(*pair, shared) for pair, newest in counts.items() for shared in {1, newest}]
+    gains = [(a, b, 1 + b % 3) for a, b in [*list(counts)[::3], (7, 99), (98, 99)]]
+    schema = "item bigint, neighbor bigint, shared bigint"
+    found = incremental.add_shared(frame(schema, *stored), frame(schema, *gains))
+    assert_same_rows(found, [(a, b, counts[a, b] + gain) for a, b, gain in gains])
+
+
 def test_bundles_of_every_size(frame):
     contents = holders_of((item, basket) for basket, item in EDGES)
     counts = Counter(

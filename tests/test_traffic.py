@@ -15,11 +15,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.shops import CLOSING, write_shop
-from tillmark.jobs import recommendations
+from tillmark.jobs import recommendations, updates
 from tillmark.models import factors
+from tillmark.operators import overlap
 
 CUSTOMERS, PRODUCTS, WIDTH = 100, 1_500, 200
 PURCHASES = CUSTOMERS * WIDTH
+MEETINGS = PURCHASES * WIDTH
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +73,13 @@ def test_factor_training_does_not_ship_a_vector_per_purchase(shuffled_by, monkey
     monkeypatch.setattr(factors, "PURCHASES_PER_LANE", 500)
     half_steps = 16
     assert shuffled_by(recommendations.latent_factor_recommendations) < 60 * half_steps * PURCHASES
+
+
+@pytest.fixture
+def small_lanes(monkeypatch):
+    monkeypatch.setattr(overlap, "LANE_WORK", 50_000)
+    monkeypatch.setattr(overlap, "core_count", lambda spark: 2)
+
+
+def test_an_update_does_not_shuffle_the_stored_pairs_as_rows(shuffled_by, small_lanes):
+    assert shuffled_by(updates.similarity_incremental) < 1.5 * MEETINGS

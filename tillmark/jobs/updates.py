@@ -7,7 +7,6 @@ stored on later runs. Every update is one transaction, and applying it again cha
 from __future__ import annotations
 
 from datetime import date, timedelta
-from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,13 @@ from tillmark.functions.dates import midnight
 from tillmark.functions.numbers import cosine
 from tillmark.operators.calendars import day_calendar
 from tillmark.operators.daily import calendar_sales, daily_sales, filter_channel
-from tillmark.operators.incremental import accepted_versions, add_amounts, shared_gains
+from tillmark.operators.incremental import (
+    PAIR,
+    accepted_versions,
+    add_amounts,
+    add_shared,
+    shared_gains,
+)
 from tillmark.operators.lines import catalog, order_lines
 from tillmark.operators.recommend import PURCHASE_KEY, as_edges, interactions
 from tillmark.operators.similarity import item_sizes, shared_counts
@@ -27,7 +32,8 @@ from tillmark.plans.scratch import materialize, output_folder, scratch_scope
 from tillmark.sources.shop import Shop
 from tillmark.sources.warehouse import Warehouse
 
-PAIR = ["item", "neighbor"]
+# Makes Parquet store the small steps between an item's sorted neighbors instead of their ids.
+_DELTA_ENCODED = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 
 
 def _exported_versions(orders: DataFrame) -> DataFrame:
@@ -105,7 +111,7 @@ def start_similarity(warehouse: Warehouse, purchases: DataFrame) -> None:
             warehouse.spark,
             [
                 lambda: staged.replace("buyer_counts", item_sizes(edges)),
-                lambda: staged.replace("shared_counts", shared_counts(edges)),
+                lambda: staged.replace("shared_counts", shared_counts(edges), **_DELTA_ENCODED),
             ],
         )
 
@@ -115,21 +121,20 @@ def update_similarity(warehouse: Warehouse, purchases: DataFrame) -> DataFrame:
     purchases = materialize(purchases)
     known = near_keys(warehouse.read("purchases"), purchases, "customer_id")
     with warehouse.transaction() as staged:
-
-        def add(table: str, increments: DataFrame, key: list[str], amount: str) -> DataFrame:
-            totals = add_amounts(staged.read(table), increments, key, amount)
-            return staged.upsert(table, totals, key)
-
         unknown = purchases.join(known, PURCHASE_KEY, "left_anti")
         fresh = as_edges(staged.upsert("purchases", unknown, PURCHASE_KEY))
         gains = materialize(shared_gains(as_edges(known), fresh))
-        risen, _ = run_together(
-            warehouse.spark,
-            [
-                partial(add, "shared_counts", gains, PAIR, "shared"),
-                partial(add, "buyer_counts", item_sizes(fresh), ["item"], "item_size"),
-            ],
-        )
+
+        def raise_shared() -> DataFrame:
+            totals = add_shared(staged.read_versions("shared_counts"), gains)
+            return staged.upsert("shared_counts", totals, PAIR)
+
+        def raise_buyers() -> DataFrame:
+            stored = staged.read("buyer_counts")
+            totals = add_amounts(stored, item_sizes(fresh), ["item"], "item_size")
+            return staged.upsert("buyer_counts", totals, ["item"])
+
+        risen, _ = run_together(warehouse.spark, [raise_shared, raise_buyers])
     return risen.join(gains.withColumnRenamed("shared", "gain"), PAIR)
 
 

@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillmark.operators.overlap import ascending_overlaps
-from tillmark.plans.joins import having_keys, near_keys
+from tillmark.plans.joins import counts_by, having_keys, near_keys
+from tillmark.plans.packing import pack_runs, sorted_runs, unpack_runs
+from tillmark.plans.parallel import core_count
 from tillmark.plans.ranking import top_k
 from tillmark.plans.scratch import materialize
 
+PAIR = ["item", "neighbor"]
+
+# The pairs that are matched at a time, and the buckets of that size that a task receives.
+PAIRS_PER_BUCKET = 1_000_000
+BUCKETS_PER_TASK = 8
+
 
 def latest_versions(versions: DataFrame) -> DataFrame:
     """Each order's row with the latest ``updated_at``; then the highest ``feed_id``, null last."""
@@ -37,6 +50,50 @@ def add_amounts(stored: DataFrame, increments: DataFrame, key: list[str], amount
     return touched.unionByName(increments).groupBy(*key).agg(total)
 
 
+def add_shared(stored: DataFrame, gains: DataFrame) -> DataFrame:
+    """(item, neighbor, shared): the new totals of the distinct pairs in ``gains``.
+
+    Counts only rise, so ``stored`` may hold outdated rows of a pair beside its newest. It is far
+    longer than ``gains``, and travels as packed runs of one item's neighbors. Both are dealt into
+    buckets by item; an item with more pairs than one bucket takes is spread over several.
+    """
+    near = near_keys(stored, gains, "item")
+    sizes = materialize(counts_by(near.unionByName(gains), "item", "pairs"))
+    ((pairs,),) = sizes.selectExpr("coalesce(sum(pairs), 0)").collect()
+    hot = materialize(sizes.where(f"pairs > {PAIRS_PER_BUCKET}"))
+    tasks = max(core_count(stored.sparkSession), ceil(pairs / PAIRS_PER_BUCKET / BUCKETS_PER_TASK))
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        part = f"coalesce(pmod(xxhash64(neighbor), ceil(pairs / {PAIRS_PER_BUCKET})), 0)"
+        bucket = f"int(pmod(hash(item) + {part}, {tasks * BUCKETS_PER_TASK})) AS bucket"
+        return rows.join(F.broadcast(hot), "item", "left").selectExpr(bucket, *PAIR, "shared")
+
+    def by_bucket(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(tasks, "bucket").groupBy("bucket")
+
+    def pack(batches):
+        for batch in filter(len, batches):
+            bucket, item, *entry = (column.to_numpy() for column in batch.columns)
+            (bucket, item), *runs = sorted_runs(np.column_stack(entry), bucket, item)
+            yield pa.record_batch({"bucket": bucket, "item": item, "run": pack_runs(*runs)})
+
+    runs = dealt(near).mapInArrow(pack, "bucket int, item bigint, run binary")
+    matched = by_bucket(runs).cogroup(by_bucket(dealt(gains)))
+    return matched.applyInArrow(_add_bucket, "item bigint, neighbor bigint, shared bigint")
+
+
+def _add_bucket(runs: pa.Table, gains: pa.Table) -> pa.Table:
+    gains = gains.select([*PAIR, "shared"])
+    if not len(runs) or not len(gains):
+        return gains
+    lengths, entries = unpack_runs(runs["run"], 2)
+    stored = pa.table([np.repeat(runs["item"].to_numpy(), lengths), *entries.T], [*PAIR, "before"])
+    versions = stored.join(gains, PAIR, join_type="right outer", use_threads=False)
+    newest = versions.group_by([*PAIR, "shared"], use_threads=False).aggregate([("before", "max")])
+    totals = pc.add(newest["shared"], newest["before_max"].fill_null(0))
+    return newest.select(PAIR).append_column("shared", totals)
+
+
 def shared_gains(known: DataFrame, fresh: DataFrame) -> DataFrame:
     """(item, neighbor, shared): the baskets that each ascending pair gains from ``fresh`` edges.
 

@@ -2,8 +2,9 @@
 
 A basket is any set of items: all that a customer ever bought, or the content of one order. Joining
 baskets to themselves would shuffle one row for every pair in every basket. Here items are dealt
-into *lanes* instead. A lane receives the baskets of its items as compact arrays, counts their
-neighbors with NumPy, and hands back only the pairs that the caller wants.
+into *lanes* instead, and lanes to tasks. A task receives each basket of its items once, packed into
+a few bytes an entry. Lane by lane it unpacks them, counts the neighbors with NumPy, and hands back
+only the pairs that the caller wants.
 
 The work is measured first, and the number of lanes follows from it, so a lane's memory does not
 grow with the data. An item too busy for one lane is counted in parts by several, and a basket too
@@ -12,29 +13,37 @@ wide for one array is cut into tiles. No basket or item is ever left out.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.plans.grouping import aggregate
 from tillmark.plans.joins import counts_by
-from tillmark.plans.parallel import core_count, shuffle_width
+from tillmark.plans.packing import list_runs, pack_runs, sorted_runs, unpack_runs
+from tillmark.plans.parallel import core_count
 from tillmark.plans.scratch import materialize
 
 # The (item, neighbor) meetings that a lane counts; each takes about 100 bytes while it does.
 LANE_WORK = 2_000_000
 
+# Each further task means further copies of the baskets. A few for each core even out the load;
+# there are more only where one would hold the packed baskets of too many lanes.
+TASKS_PER_CORE = 3
+LANES_PER_TASK = 16
+
 # The items, and the neighbors, of a basket that travel in one array.
 TILE_WIDTH = 10_000
 
 Pairs = dict[str, np.ndarray]
 Sieve = Callable[[Pairs], np.ndarray]
+Coded = tuple[np.ndarray, np.ndarray, Pairs]
 
 
 class Workload(NamedTuple):
@@ -73,14 +82,13 @@ def overlaps(
     # No item meets more neighbors than there are entries.
     busy, busy_work = _busy_items(items, neighbors) if load.entries > LANE_WORK else (None, 0)
     calm = items.join(busy, "item", "left_anti") if busy_work else items
-    calm_load = load._replace(meetings=load.meetings - busy_work)
-    pairs = _multiply(calm, neighbors, columns, "hash(item)", calm_load, sieve)
+    multiply = partial(_multiply, neighbors=neighbors, item_columns=columns, load=load)
+    pairs = multiply(calm, dealer="hash(item)", meetings=load.meetings - busy_work, sieve=sieve)
     if not busy_work:
         return pairs
 
     by_part = "hash(item) + pmod(xxhash64(basket), parts)"
-    busy_load = load._replace(meetings=busy_work)
-    in_parts = _multiply(items.join(busy, "item"), neighbors, columns, by_part, busy_load, None)
+    in_parts = multiply(items.join(busy, "item"), dealer=by_part, meetings=busy_work, sieve=None)
     return pairs.unionByName(aggregate(in_parts, pairs.columns[:-1], shared="sum(shared)"))
 
 
@@ -142,74 +150,116 @@ def _busy_items(items: DataFrame, neighbors: DataFrame) -> tuple[DataFrame, floa
     return busy.selectExpr("item", f"ceil(work / {LANE_WORK}) AS parts"), work
 
 
-def _entry(columns: Sequence[str]) -> str:
-    return f"CAST(array({', '.join(columns)}) AS ARRAY<BIGINT>)"
+def _listed(columns: Sequence[str]) -> str:
+    """SQL that aggregates rows into one flat array, entry after entry."""
+    return f"flatten(collect_list(CAST(array({', '.join(columns)}) AS ARRAY<BIGINT>)))"
 
 
-def _packed(columns: Sequence[str]) -> str:
-    """SQL that aggregates rows into one flat array, entry after entry."""
-    return f"flatten(collect_list({_entry(columns)}))"
+def _tasks_and_lanes(spark: SparkSession, meetings: float, entries: int) -> tuple[int, int]:
+    cores = core_count(spark)
+    needed = max(cores, ceil(meetings / LANE_WORK))
+    for_memory = ceil(max(needed / LANES_PER_TASK, entries / LANE_WORK))
+    tasks = min(needed, max(TASKS_PER_CORE * cores, for_memory))
+    return tasks, tasks * ceil(needed / tasks)
 
 
 def _multiply(
     items: DataFrame,
     neighbors: DataFrame,
     item_columns: Sequence[str],
-    dealer: str,
     load: Workload,
+    dealer: str,
+    meetings: float,
     sieve: Sieve | None,
 ) -> DataFrame:
-    """Deal the items into lanes by the hash ``dealer``, send their baskets along, and count."""
+    """Deal the items into lanes by the hash ``dealer``, send their baskets along, and count.
+
+    These items have so many ``meetings`` of the whole ``load``.
+    """
     spark = items.sparkSession
     neighbor_columns = _payload(neighbors, "neighbor")
-    needed = max(core_count(spark), ceil(load.meetings / LANE_WORK))
-    tasks = min(needed, shuffle_width(spark))
-    lanes = tasks * ceil(needed / tasks)
+    tasks, lanes = _tasks_and_lanes(spark, meetings, load.entries)
+    packers, _ = _tasks_and_lanes(spark, load.meetings, load.entries)
 
     # Baskets are of bounded width here, and one partitioning serves the packing and the join.
-    neighbors, items = (side.repartition(tasks, "basket") for side in (neighbors, items))
-    others = aggregate(neighbors, ["basket"], neighbors=_packed(neighbor_columns))
-    dealt = items.selectExpr("*", f"int(pmod({dealer}, {lanes})) AS lane")
-    if load.meetings > load.entries * lanes:
-        # A typical basket has several items in each lane, which can share one copy of it.
-        own = aggregate(dealt, ["basket", "lane"], items=_packed(item_columns))
-    else:
-        own = dealt.selectExpr("basket", "lane", f"{_entry(item_columns)} AS items")
-
-    def count(lane: pa.Table) -> pa.Table:
-        return _count_lane(lane, item_columns, neighbor_columns, sieve)
+    neighbors, items = (side.repartition(packers, "basket") for side in (neighbors, items))
+    others = aggregate(neighbors, ["basket"], neighbors=_listed(neighbor_columns))
+    own = aggregate(items, ["basket"], items=_listed([*item_columns, f"pmod({dealer}, {lanes})"]))
+
+    def address(batches):
+        for batch in filter(len, batches):
+            yield _address_baskets(batch, len(item_columns) + 1, len(neighbor_columns), tasks)
+
+    def count(batches):
+        yield from _count_task(batches, item_columns, neighbor_columns, sieve)
 
     result = ", ".join(f"{name} bigint" for name in (*item_columns, *neighbor_columns, "shared"))
     return (
         own.join(others.hint("merge"), "basket")
         .drop("basket")
-        .repartitionById(tasks, "lane")
-        .groupBy("lane")
-        .applyInArrow(count, result)
+        .mapInArrow(address, "copies array<struct<task: int, items: binary>>, neighbors binary")
+        .selectExpr("inline(copies)", "neighbors")
+        .repartitionById(tasks, "task")
+        .mapInArrow(count, result)
     )
 
 
-def _unpack(
-    packed: pa.ChunkedArray, columns: Sequence[str]
-) -> tuple[np.ndarray, np.ndarray, Pairs]:
+def _address_baskets(
+    baskets: pa.RecordBatch, item_fields: int, neighbor_fields: int, tasks: int
+) -> pa.RecordBatch:
+    """Pack each basket's neighbors, and its items task by task. An item entry ends in its lane."""
+    rows = np.arange(len(baskets))
+    widths, neighbors = list_runs(baskets["neighbors"], neighbor_fields)
+    _, widths, neighbors = sorted_runs(neighbors, np.repeat(rows, widths))
+
+    counts, items = list_runs(baskets["items"], item_fields)
+    (row, task), counts, items = sorted_runs(items, np.repeat(rows, counts), items[:, -1] % tasks)
+    fields = [pa.array(task, pa.int32()), pack_runs(counts, items)]
+    copies = pa.ListArray.from_arrays(
+        np.r_[np.searchsorted(row, rows), len(row)],
+        pa.StructArray.from_arrays(fields, ["task", "items"]),
+    )
+    return pa.record_batch({"copies": copies, "neighbors": pack_runs(widths, neighbors)})
+
+
+def _count_task(
+    batches: Iterable[pa.RecordBatch],
+    item_columns: Sequence[str],
+    neighbor_columns: Sequence[str],
+    sieve: Sieve | None,
+) -> Iterator[pa.RecordBatch]:
+    """Count a task's lanes in turn. Only the baskets of one lane are unpacked at a time."""
+    received, lanes = [], set()
+    for batch in filter(len, batches):
+        counts, items = unpack_runs(batch["items"], len(item_columns) + 1)
+        received.append((items, np.repeat(np.arange(len(batch)), counts), batch["neighbors"]))
+        lanes.update(np.unique(items[:, -1]))
+
+    for lane in sorted(lanes):
+        parts = []
+        for items, rows, baskets in received:
+            is_own = items[:, -1] == lane
+            wanted, counts = np.unique(rows[is_own], return_counts=True)
+            parts.append((counts, items[is_own], baskets.take(wanted)))
+        counts, items, baskets = zip(*parts)
+        own = _coded(np.concatenate(counts), np.concatenate(items), item_columns)
+        packed = pa.chunked_array(baskets)
+        met = _coded(*unpack_runs(packed, len(neighbor_columns)), neighbor_columns)
+        yield _count_lane(own, met, sieve)
+
+
+def _coded(per_row: np.ndarray, entries: np.ndarray, columns: Sequence[str]) -> Coded:
     """Entries per row, a code for each entry that sorts as its id, and the columns by code."""
-    entries = pc.list_flatten(packed).to_numpy().reshape(-1, len(columns))
     ids = pc.dictionary_encode(entries[:, 0])
     codes = np.argsort(np.argsort(ids.dictionary.to_numpy()))[ids.indices.to_numpy()]
     example = np.empty(len(ids.dictionary), np.int64)
     example[codes] = np.arange(len(codes))
-    per_row = pc.list_value_length(packed).to_numpy().astype(np.int64) // len(columns)
     return per_row, codes, {name: entries[example, at] for at, name in enumerate(columns)}
 
 
-def _count_lane(
-    lane: pa.Table,
-    item_columns: Sequence[str],
-    neighbor_columns: Sequence[str],
-    sieve: Sieve | None,
-) -> pa.Table:
-    items_per_row, item_codes, items = _unpack(lane["items"], item_columns)
-    row_widths, neighbor_codes, neighbors = _unpack(lane["neighbors"], neighbor_columns)
+def _count_lane(own: Coded, met: Coded, sieve: Sieve | None) -> pa.RecordBatch:
+    items_per_row, item_codes, items = own
+    row_widths, neighbor_codes, neighbors = met
     shift = len(neighbors["neighbor"]).bit_length()
 
     # Every item entry visits the stretch of neighbor entries that belongs to its row.
@@ -226,4 +276,4 @@ def _count_lane(
         "shared": shared,
     }
     kept = slice(None) if sieve is None else sieve(pairs)
-    return pa.table({name: values[kept] for name, values in pairs.items()})
+    return pa.record_batch({name: values[kept] for name, values in pairs.items()})

@@ -73,6 +73,11 @@ class Snapshot:
         current = base.join(changed, table["key"], "left_anti").unionByName(changed)
         return _arranged(current, base.columns)
 
+    def read_versions(self, name: str) -> DataFrame:
+        """A table's current rows and some that upserts have replaced, by a scan without a join."""
+        table = self.tables[name]
+        return self._scan(table, [*table["folders"], *table["changes"]])
+
     def _changed_rows(self, table: Entry) -> DataFrame:
         """The newest row of each key in a table's change folders."""
         changes = [self._scan(table, [folder]) for folder in table["changes"]]
@@ -90,9 +95,11 @@ class Snapshot:
 class Transaction(Snapshot):
     """Unpublished changes, which its own reads already see."""
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **write_options: str
+    ) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return them as stored."""
-        self._define(name, rows.schema, [self._write(name, rows, partition_by)])
+        self._define(name, rows.schema, [self._write(name, rows, partition_by, **write_options)])
         return self.read(name)
 
     def replace_checked(
@@ -153,9 +160,12 @@ class Transaction(Snapshot):
     def _define(self, name: str, schema: StructType, folders: list[str]) -> None:
         self.tables[name] = {"schema": schema.jsonValue(), "folders": folders, "changes": []}
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: str
+    ) -> str:
         folder = f"tables/{name}/{uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}", partitionBy=list(partition_by) or None)
+        writer = rows.write.options(**options)
+        writer.parquet(f"{self.root}/{folder}", partitionBy=list(partition_by) or None)
         return folder
 
 
