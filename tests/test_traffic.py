@@ -83,3 +83,13 @@ def small_lanes(monkeypatch):
 
 def test_an_update_does_not_shuffle_the_stored_pairs_as_rows(shuffled_by, small_lanes):
     assert shuffled_by(updates.similarity_incremental) < 1.5 * MEETINGS
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        recommendations.product_similarity_matrix,
+    ],
+)
+def test_baskets_are_not_copied_for_every_lane(shuffled_by, small_lanes, job):
+    assert shuffled_by(job) < MEETINGS
