@@ -92,6 +92,7 @@ def test_an_update_does_not_shuffle_the_stored_pairs_as_rows(shuffled_by, small_
         recommendations.customer_recommendations,
         recommendations.in_stock_cross_category_recommendations,
         recommendations.recommendation_holdout,
+        recommendations.cold_start_neighbors,
     ],
 )
 def test_baskets_are_not_copied_for_every_lane(shuffled_by, small_lanes, job):
