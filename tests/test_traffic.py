@@ -93,6 +93,7 @@ def test_an_update_does_not_shuffle_the_stored_pairs_as_rows(shuffled_by, small_
         recommendations.in_stock_cross_category_recommendations,
         recommendations.recommendation_holdout,
         recommendations.cold_start_neighbors,
+        recommendations.product_affinity_groups,
     ],
 )
 def test_baskets_are_not_copied_for_every_lane(shuffled_by, small_lanes, job):
