@@ -94,6 +94,7 @@ def test_an_update_does_not_shuffle_the_stored_pairs_as_rows(shuffled_by, small_
         recommendations.recommendation_holdout,
         recommendations.cold_start_neighbors,
         recommendations.product_affinity_groups,
+        recommendations.catalog_recommendations,
     ],
 )
 def test_baskets_are_not_copied_for_every_lane(shuffled_by, small_lanes, job):
