@@ -76,6 +76,20 @@ def test_whole_matrix(edges):
     assert_same_rows(similarity.item_similarity(edges), expected)
 
 
+def test_subtotals_of_busy_items_add_up_across_batches(session_with, monkeypatch):
+    monkeypatch.setattr(overlap, "LANE_WORK", 40)
+    monkeypatch.setattr(overlap, "_PILE_BYTES", 1)
+    spark = session_with({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
+    edges = spark.createDataFrame(EDGES, EDGE)
+    expected = [pair for pair in all_pairs() if pair[0] < pair[1]]
+    assert_same_rows(similarity.item_similarity(edges), expected)
+    assert_same_rows(similarity.nearest_neighbors(edges, 3), best_neighbors(3))
+
+
+def test_baskets_of_one_item_give_no_pair(frame):
+    assert similarity.item_similarity(frame(EDGE, (1, 5), (2, 5), (3, 6))).count() == 0
+
+
 def test_nearest_neighbors(edges):
     assert_same_rows(similarity.nearest_neighbors(edges, 3), best_neighbors(3))
 

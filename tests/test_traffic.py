@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from tests.shops import CLOSING, write_shop
 from tillmark.jobs import recommendations, updates
 from tillmark.models import factors
-from tillmark.operators import overlap
+from tillmark.operators import overlap, similarity
 
 CUSTOMERS, PRODUCTS, WIDTH = 100, 1_500, 200
 PURCHASES = CUSTOMERS * WIDTH
@@ -99,3 +99,15 @@ def test_an_update_does_not_shuffle_the_stored_pairs_as_rows(shuffled_by, small_
 )
 def test_baskets_are_not_copied_for_every_lane(shuffled_by, small_lanes, job):
     assert shuffled_by(job) < MEETINGS
+
+
+def test_best_sellers_that_outgrow_a_lane_add_little(shuffled_by, small_lanes, monkeypatch):
+    def matrix(spark, _):
+        rare = "transform(sequence(1, 20), at -> pmod(xxhash64(id, at), 5000))"
+        content = f"array_union({rare}, array(1000L, 2500L, 4000L))"
+        edges = spark.range(8_000).selectExpr("id AS basket", f"explode({content}) AS item")
+        return similarity.item_similarity(edges)
+
+    outgrown = shuffled_by(matrix)
+    monkeypatch.setattr(overlap, "LANE_WORK", 200_000)
+    assert outgrown < 1.1 * shuffled_by(matrix)

@@ -14,7 +14,7 @@ from tillmark.operators.lines import stock_on_hand
 from tillmark.operators.recommend import NEIGHBOR_COUNT, PURCHASE_KEY, as_edges
 from tillmark.plans.grouping import aggregate
 from tillmark.plans.joins import splittable
-from tillmark.plans.scratch import materialize, output_folder
+from tillmark.plans.scratch import materialize, materialize_sorted, output_folder
 from tillmark.sources.shop import Shop
 from tillmark.sources.warehouse import Transaction, Warehouse, write_result
 
@@ -26,7 +26,8 @@ _BUYER_NAMES = {
 
 
 def _purchases(shop: Shop) -> DataFrame:
-    return materialize(recommend.interactions(shop.product_lines("customer_id")))
+    purchases = recommend.interactions(shop.product_lines("customer_id"))
+    return materialize_sorted(purchases, *PURCHASE_KEY)
 
 
 def _dated_purchases(shop: Shop, **figures: str) -> DataFrame:

@@ -28,13 +28,10 @@ from tillmark.operators.recommend import PURCHASE_KEY, as_edges, interactions
 from tillmark.operators.similarity import item_sizes, shared_counts
 from tillmark.plans.joins import near_keys
 from tillmark.plans.parallel import run_together
-from tillmark.plans.scratch import materialize, output_folder, scratch_scope
+from tillmark.plans.scratch import DELTA_ENCODED, materialize, output_folder, scratch_scope
 from tillmark.sources.shop import Shop
 from tillmark.sources.warehouse import Warehouse
 
-# Makes Parquet store the small steps between an item's sorted neighbors instead of their ids.
-_DELTA_ENCODED = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
-
 
 def _exported_versions(orders: DataFrame) -> DataFrame:
     return orders.distinct().selectExpr("*", "CAST(NULL AS BIGINT) AS feed_id").orderBy("id")
@@ -111,7 +108,7 @@ def start_similarity(warehouse: Warehouse, purchases: DataFrame) -> None:
             warehouse.spark,
             [
                 lambda: staged.replace("buyer_counts", item_sizes(edges)),
-                lambda: staged.replace("shared_counts", shared_counts(edges), **_DELTA_ENCODED),
+                lambda: staged.replace("shared_counts", shared_counts(edges), **DELTA_ENCODED),
             ],
         )
 

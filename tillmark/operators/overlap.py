@@ -7,14 +7,15 @@ a few bytes an entry. Lane by lane it unpacks them, counts the neighbors with Nu
 only the pairs that the caller wants.
 
 The work is measured first, and the number of lanes follows from it, so a lane's memory does not
-grow with the data. An item too busy for one lane is counted in parts by several, and a basket too
-wide for one array is cut into tiles. No basket or item is ever left out.
+grow with the data. An item too busy for one lane is counted where its baskets lie, and only its
+packed subtotals travel. A basket too wide for one array is cut into tiles. No basket or item is
+ever left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
+from functools import reduce
 from math import ceil
 from typing import NamedTuple
 
@@ -25,8 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.plans.grouping import aggregate
-from tillmark.plans.joins import counts_by
-from tillmark.plans.packing import list_runs, pack_runs, sorted_runs, unpack_runs
+from tillmark.plans.packing import (
+    entries_below,
+    leading_bytes,
+    list_runs,
+    pack_runs,
+    sorted_runs,
+    unpack_runs,
+)
 from tillmark.plans.parallel import core_count
 from tillmark.plans.scratch import materialize
 
@@ -41,9 +48,19 @@ LANES_PER_TASK = 16
 # The items, and the neighbors, of a basket that travel in one array.
 TILE_WIDTH = 10_000
 
+# The part of a lane's work by which that of an item may be underrated.
+_WORK_MARGIN = 0.1
+
+# The packed baskets that yield one subtotal for each pair of a busy item.
+_PILE_BYTES = 12_000_000
+
 Pairs = dict[str, np.ndarray]
 Sieve = Callable[[Pairs], np.ndarray]
 Coded = tuple[np.ndarray, np.ndarray, Pairs]
+Batches = Iterable[pa.RecordBatch]
+
+# Item entries, the row of each in ascending order, and the packed neighbors of all rows.
+Visits = tuple[np.ndarray, np.ndarray, pa.Array]
 
 
 class Workload(NamedTuple):
@@ -54,6 +71,38 @@ class Workload(NamedTuple):
     widest: int
 
 
+class _Product(NamedTuple):
+    """What is counted. If it is ``downward``, an item meets only neighbors with lower ids."""
+
+    item_columns: Sequence[str]
+    neighbor_columns: Sequence[str]
+    sieve: Sieve | None
+    downward: bool
+
+    @property
+    def schema(self) -> str:
+        return _whole_numbers(*self.item_columns, *self.neighbor_columns, "shared")
+
+    def visits(self, baskets: pa.RecordBatch) -> Visits:
+        counts, items = unpack_runs(baskets["items"], len(self.item_columns))
+        return items, np.repeat(np.arange(len(baskets)), counts), baskets["neighbors"]
+
+    def work(self, items: np.ndarray, rows: np.ndarray, neighbors: pa.Array) -> np.ndarray:
+        """How many neighbors each item entry meets."""
+        if self.downward:
+            return entries_below(neighbors, len(self.neighbor_columns), rows, items[:, 0])
+        return unpack_runs(neighbors, len(self.neighbor_columns))[0][rows]
+
+    def sifted(self, pairs: Pairs) -> pa.RecordBatch:
+        kept = self.sieve(pairs) if self.sieve and len(pairs["shared"]) else slice(None)
+        return pa.record_batch({name: values[kept] for name, values in pairs.items()})
+
+
+def as_neighbors(items: DataFrame) -> DataFrame:
+    """The same rows, with the columns of the item named as those of a neighbor."""
+    return items.toDF(*[column.replace("item", "neighbor", 1) for column in items.columns])
+
+
 def measure(items: DataFrame, neighbors: DataFrame | None = None) -> Workload:
     """The work of ``overlaps``; without ``neighbors``, that of ``items`` with themselves."""
     figures = "sum(double(items) * neighbors)", "sum(neighbors)", "max(greatest(items, neighbors))"
@@ -62,34 +111,31 @@ def measure(items: DataFrame, neighbors: DataFrame | None = None) -> Workload:
 
 
 def overlaps(
-    items: DataFrame, neighbors: DataFrame, sieve: Sieve | None = None, load: Workload | None = None
+    items: DataFrame,
+    neighbors: DataFrame | None,
+    sieve: Sieve | None = None,
+    load: Workload | None = None,
 ) -> DataFrame:
     """One row per item and neighbor that meet in a basket, with the number ``shared``.
 
-    ``items`` has distinct (basket, item) rows and ``neighbors`` distinct (basket, neighbor) rows.
-    Further columns must be whole numbers that depend only on the item, or only on the neighbor;
-    they are carried into the result. A known upper bound on the ``load`` saves measuring it.
+    ``items`` has distinct (basket, item) rows and ``neighbors`` distinct (basket, neighbor) rows;
+    without the latter, the items meet themselves and are grouped only once. Further columns must
+    be whole numbers that depend only on the item, or only on the neighbor; they are carried into
+    the result. A known upper bound on the ``load`` saves measuring it.
 
-    ``sieve`` gets all pairs of some items as arrays by column name, sorted by item and neighbor,
-    and returns the mask or indices of those worth keeping. It only saves work: items counted in
-    parts bypass it, so the caller still applies its condition to the result.
+    ``sieve`` gets fully counted pairs as arrays by column name, sorted by item and neighbor, and
+    returns the mask or indices of those worth keeping. It only saves work: it sees the pairs of a
+    busy item in several parts, so the caller still applies its condition to the result.
     """
-    load = load or measure(items, neighbors)
-    columns = _payload(items, "item")
-    if load.widest > TILE_WIDTH:
-        items, neighbors = _tiled(items, neighbors)
+    return _multiply(items, neighbors, load or measure(items, neighbors), sieve, downward=False)
 
-    # No item meets more neighbors than there are entries.
-    busy, busy_work = _busy_items(items, neighbors) if load.entries > LANE_WORK else (None, 0)
-    calm = items.join(busy, "item", "left_anti") if busy_work else items
-    multiply = partial(_multiply, neighbors=neighbors, item_columns=columns, load=load)
-    pairs = multiply(calm, dealer="hash(item)", meetings=load.meetings - busy_work, sieve=sieve)
-    if not busy_work:
-        return pairs
 
-    by_part = "hash(item) + pmod(xxhash64(basket), parts)"
-    in_parts = multiply(items.join(busy, "item"), dealer=by_part, meetings=busy_work, sieve=None)
-    return pairs.unionByName(aggregate(in_parts, pairs.columns[:-1], shared="sum(shared)"))
+def unordered_overlaps(items: DataFrame, load: Workload | None = None) -> DataFrame:
+    """The ``overlaps`` of items with each other: every pair counted once, the lower id first."""
+    load = load or measure(items)
+    pairs = _multiply(items, None, load._replace(meetings=load.meetings / 2), None, downward=True)
+    own, other = _payload(items, "item"), _payload(as_neighbors(items), "neighbor")
+    return pairs.select(*other, *own, "shared").toDF(*pairs.columns)
 
 
 def ascending_overlaps(
@@ -142,12 +188,8 @@ def _tiled(items: DataFrame, neighbors: DataFrame) -> tuple[DataFrame, DataFrame
     return cut(items, "item", "neighbor"), cut(neighbors, "neighbor", "item")
 
 
-def _busy_items(items: DataFrame, neighbors: DataFrame) -> tuple[DataFrame, float]:
-    """(item, parts) for the items that need several lanes, and their meetings in all."""
-    met = items.join(counts_by(neighbors, "basket", "width"), "basket")
-    busy = materialize(aggregate(met, ["item"], work="sum(width)").where(f"work > {LANE_WORK}"))
-    ((work,),) = busy.selectExpr("coalesce(sum(double(work)), 0)").collect()
-    return busy.selectExpr("item", f"ceil(work / {LANE_WORK}) AS parts"), work
+def _whole_numbers(*columns: str) -> str:
+    return ", ".join(f"{name} bigint" for name in columns)
 
 
 def _listed(columns: Sequence[str]) -> str:
@@ -163,89 +205,192 @@ def _tasks_and_lanes(spark: SparkSession, meetings: float, entries: int) -> tupl
     return tasks, tasks * ceil(needed / tasks)
 
 
+def _dealt(ids: np.ndarray, hands: int | np.ndarray) -> np.ndarray:
+    """A number below ``hands`` for each id, evenly spread whatever pattern the ids follow."""
+    mixed = ids.astype(np.uint64)
+    for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        mixed = (mixed ^ mixed >> 30) * np.uint64(factor)
+    return (mixed >> 32).astype(np.int64) % hands
+
+
 def _multiply(
     items: DataFrame,
-    neighbors: DataFrame,
-    item_columns: Sequence[str],
+    neighbors: DataFrame | None,
     load: Workload,
-    dealer: str,
-    meetings: float,
     sieve: Sieve | None,
+    downward: bool,
 ) -> DataFrame:
-    """Deal the items into lanes by the hash ``dealer``, send their baskets along, and count.
+    """Pack the baskets once; all further steps work on them instead of on single edges."""
+    if load.widest > TILE_WIDTH:
+        items, neighbors = _tiled(items, neighbors or as_neighbors(items))
+    neighbor_columns = _payload(neighbors or as_neighbors(items), "neighbor")
+    product = _Product(_payload(items, "item"), neighbor_columns, sieve, downward)
+    packers, _ = _tasks_and_lanes(items.sparkSession, load.meetings, load.entries)
+    baskets = _packed_baskets(items, neighbors, packers)
 
-    These items have so many ``meetings`` of the whole ``load``.
-    """
-    spark = items.sparkSession
-    neighbor_columns = _payload(neighbors, "neighbor")
-    tasks, lanes = _tasks_and_lanes(spark, meetings, load.entries)
-    packers, _ = _tasks_and_lanes(spark, load.meetings, load.entries)
+    # No item meets more neighbors than there are entries.
+    if may_be_busy := min(load.entries, load.meetings) > LANE_WORK:
+        baskets = materialize(baskets)
+    if neighbors is None:
+        baskets = baskets.withColumn("neighbors", F.col("items"))
+    busy = _busy_items(baskets, product, load.meetings) if may_be_busy else {}
+
+    calm_work = load.meetings - sum(busy.values())
+    tasks, lanes = _tasks_and_lanes(items.sparkSession, calm_work, load.entries)
+    pairs = _count_calm(baskets, product, np.array(list(busy), np.int64), tasks, lanes)
+    return pairs.unionByName(_count_busy(baskets, product, busy)) if busy else pairs
 
-    # Baskets are of bounded width here, and one partitioning serves the packing and the join.
-    neighbors, items = (side.repartition(packers, "basket") for side in (neighbors, items))
-    others = aggregate(neighbors, ["basket"], neighbors=_listed(neighbor_columns))
-    own = aggregate(items, ["basket"], items=_listed([*item_columns, f"pmod({dealer}, {lanes})"]))
 
-    def address(batches):
+def _packed_baskets(items: DataFrame, neighbors: DataFrame | None, tasks: int) -> DataFrame:
+    """A row per basket with the run of its ``items`` and, if given, that of its ``neighbors``."""
+    sides = {"item": items} | ({"neighbor": neighbors} if neighbors else {})
+    payloads = {f"{end}s": _payload(edges, end) for end, edges in sides.items()}
+
+    # Baskets are of bounded width here, and one partitioning serves the grouping and the join.
+    lists = (
+        aggregate(edges.repartition(tasks, "basket"), ["basket"], **{name: _listed(columns)})
+        for edges, (name, columns) in zip(sides.values(), payloads.items())
+    )
+
+    def packed(batch: pa.RecordBatch, name: str) -> pa.Array:
+        widths, entries = list_runs(batch[name], len(payloads[name]))
+        return pack_runs(*sorted_runs(entries, np.repeat(np.arange(len(batch)), widths))[1:])
+
+    def pack(batches: Batches) -> Batches:
         for batch in filter(len, batches):
-            yield _address_baskets(batch, len(item_columns) + 1, len(neighbor_columns), tasks)
+            yield pa.record_batch({name: packed(batch, name) for name in payloads})
+
+    baskets = reduce(lambda own, others: own.join(others.hint("merge"), "basket"), lists)
+    return baskets.drop("basket").mapInArrow(pack, ", ".join(f"{name} binary" for name in payloads))
+
+
+def _busy_items(baskets: DataFrame, product: _Product, meetings: float) -> dict[int, float]:
+    """The meetings of the items that need several lanes; there are fewer of those than lanes.
+
+    A batch reports only items above a share of its work that, over all batches, is the margin.
+    """
+    least_share = _WORK_MARGIN * LANE_WORK / meetings
+
+    def weigh(batches: Batches) -> Batches:
+        for items, rows, neighbors in map(product.visits, filter(len, batches)):
+            ids, codes = np.unique(items[:, 0], return_inverse=True)
+            work = np.bincount(codes, product.work(items, rows, neighbors))
+            matters = work > least_share * work.sum()
+            yield pa.record_batch({"item": ids[matters], "work": work[matters]})
+
+    reported = baskets.mapInArrow(weigh, "item bigint, work double")
+    busy = aggregate(reported, ["item"], work="sum(work)").where(f"work > {LANE_WORK}")
+    return dict(sorted(busy.collect()))
 
-    def count(batches):
-        yield from _count_task(batches, item_columns, neighbor_columns, sieve)
 
-    result = ", ".join(f"{name} bigint" for name in (*item_columns, *neighbor_columns, "shared"))
+def _count_calm(
+    baskets: DataFrame, product: _Product, busy: np.ndarray, tasks: int, lanes: int
+) -> DataFrame:
+    """Deal all items but the ``busy`` ones into lanes, send their baskets along, and count."""
+
+    def address(batches: Batches) -> Batches:
+        for items, rows, neighbors in map(product.visits, filter(len, batches)):
+            if (is_calm := ~np.isin(items[:, 0], busy)).any():
+                yield _address_baskets((items[is_calm], rows[is_calm], neighbors), product, tasks)
+
+    def count(batches: Batches) -> Batches:
+        received = list(map(product.visits, filter(len, batches)))
+        lane_of = [_dealt(items[:, 0], lanes) for items, _, _ in received]
+        yield from map(product.sifted, _count_lanes(received, lane_of, product))
+
+    copies = "copies array<struct<task: int, items: binary, needed: int>>"
     return (
-        own.join(others.hint("merge"), "basket")
-        .drop("basket")
-        .mapInArrow(address, "copies array<struct<task: int, items: binary>>, neighbors binary")
+        baskets.mapInArrow(address, f"{copies}, neighbors binary")
         .selectExpr("inline(copies)", "neighbors")
+        .selectExpr("task", "items", "substring(neighbors, 1, needed) AS neighbors")
         .repartitionById(tasks, "task")
-        .mapInArrow(count, result)
+        .mapInArrow(count, product.schema)
     )
 
 
-def _address_baskets(
-    baskets: pa.RecordBatch, item_fields: int, neighbor_fields: int, tasks: int
-) -> pa.RecordBatch:
-    """Pack each basket's neighbors, and its items task by task. An item entry ends in its lane."""
-    rows = np.arange(len(baskets))
-    widths, neighbors = list_runs(baskets["neighbors"], neighbor_fields)
-    _, widths, neighbors = sorted_runs(neighbors, np.repeat(rows, widths))
-
-    counts, items = list_runs(baskets["items"], item_fields)
-    (row, task), counts, items = sorted_runs(items, np.repeat(rows, counts), items[:, -1] % tasks)
-    fields = [pa.array(task, pa.int32()), pack_runs(counts, items)]
+def _address_baskets(visits: Visits, product: _Product, tasks: int) -> pa.RecordBatch:
+    """Pack each basket's items task by task, with the bytes of its neighbors that they need."""
+    items, rows, neighbors = visits
+    (row, task), counts, items = sorted_runs(items, rows, _dealt(items[:, 0], tasks))
+    if product.downward:
+        met = product.work(items[np.cumsum(counts) - 1], row, neighbors)
+        needed = leading_bytes(neighbors, len(product.neighbor_columns), row, met)
+    else:
+        needed = pc.binary_length(neighbors).to_numpy()[row]
+    fields = [pa.array(task, pa.int32()), pack_runs(counts, items), pa.array(needed, pa.int32())]
     copies = pa.ListArray.from_arrays(
-        np.r_[np.searchsorted(row, rows), len(row)],
-        pa.StructArray.from_arrays(fields, ["task", "items"]),
+        np.searchsorted(row, np.arange(len(neighbors) + 1)),
+        pa.StructArray.from_arrays(fields, ["task", "items", "needed"]),
     )
-    return pa.record_batch({"copies": copies, "neighbors": pack_runs(widths, neighbors)})
+    return pa.record_batch({"copies": copies, "neighbors": neighbors})
+
+
+def _count_busy(baskets: DataFrame, product: _Product, busy: dict[int, float]) -> DataFrame:
+    """Count the ``busy`` items without moving a basket, and add up their subtotals in parts."""
+    lane_work, ids = LANE_WORK, np.array(list(busy), np.int64)
+    parts = np.array([ceil(work / lane_work) for work in busy.values()])
+    first_parts = np.cumsum(parts) - parts
+
+    def pack(pairs: Pairs) -> pa.RecordBatch:
+        at = np.searchsorted(ids, pairs["item"])
+        part = (first_parts[at] + _dealt(pairs["neighbor"], parts[at])).astype(np.int32)
+        entries = np.column_stack([pairs[name] for name in (*product.neighbor_columns, "shared")])
+        keys, *runs = sorted_runs(entries, part, *(pairs[name] for name in product.item_columns))
+        return pa.record_batch([*keys, pack_runs(*runs)], ["part", *product.item_columns, "run"])
+
+    def count(batches: Batches) -> Batches:
+        for items, rows, neighbors in map(product.visits, _gathered(batches, _PILE_BYTES)):
+            is_busy = np.isin(items[:, 0], ids)
+            items, rows = items[is_busy], rows[is_busy]
+            by_item, lanes = np.argsort(items[:, 0], kind="stable"), np.empty_like(rows)
+            lanes[by_item] = np.cumsum(product.work(items, rows, neighbors)[by_item]) // lane_work
+            for pairs in _count_lanes([(items, rows, neighbors)], [lanes], product):
+                if len(pairs["shared"]):
+                    yield pack(pairs)
 
+    return (
+        baskets.mapInArrow(count, f"part int, {_whole_numbers(*product.item_columns)}, run binary")
+        .repartitionById(int(parts.sum()), "part")
+        .groupBy("part")
+        .applyInArrow(lambda subtotals: _add_subtotals(subtotals, product), product.schema)
+    )
 
-def _count_task(
-    batches: Iterable[pa.RecordBatch],
-    item_columns: Sequence[str],
-    neighbor_columns: Sequence[str],
-    sieve: Sieve | None,
-) -> Iterator[pa.RecordBatch]:
-    """Count a task's lanes in turn. Only the baskets of one lane are unpacked at a time."""
-    received, lanes = [], set()
-    for batch in filter(len, batches):
-        counts, items = unpack_runs(batch["items"], len(item_columns) + 1)
-        received.append((items, np.repeat(np.arange(len(batch)), counts), batch["neighbors"]))
-        lanes.update(np.unique(items[:, -1]))
 
-    for lane in sorted(lanes):
+def _gathered(batches: Batches, size: int) -> Batches:
+    """The same rows in batches of at least ``size`` bytes, but for the last."""
+    pile = []
+    for batch in filter(len, batches):
+        pile.append(batch)
+        if sum(held.nbytes for held in pile) >= size:
+            yield from pa.Table.from_batches(pile).combine_chunks().to_batches()
+            pile = []
+    if pile:
+        yield from pa.Table.from_batches(pile).combine_chunks().to_batches()
+
+
+def _add_subtotals(subtotals: pa.Table, product: _Product) -> pa.Table:
+    """The pairs of one item with one part of its neighbors."""
+    lengths, entries = unpack_runs(subtotals["run"], len(product.neighbor_columns) + 1)
+    _, codes, neighbors = _coded(lengths, entries, product.neighbor_columns)
+    shared = np.bincount(codes, entries[:, -1]).astype(np.int64)
+    item = {name: np.full(len(shared), subtotals[name][0].as_py()) for name in product.item_columns}
+    return pa.Table.from_batches([product.sifted({**item, **neighbors, "shared": shared})])
+
+
+def _count_lanes(
+    received: Sequence[Visits], lane_of: Sequence[np.ndarray], product: _Product
+) -> Iterator[Pairs]:
+    """Count the lanes of some item entries in turn. Only one lane's baskets are unpacked."""
+    for lane in sorted({lane for lanes in lane_of for lane in np.unique(lanes)}):
         parts = []
-        for items, rows, baskets in received:
-            is_own = items[:, -1] == lane
+        for (items, rows, baskets), lanes in zip(received, lane_of):
+            is_own = lanes == lane
             wanted, counts = np.unique(rows[is_own], return_counts=True)
             parts.append((counts, items[is_own], baskets.take(wanted)))
         counts, items, baskets = zip(*parts)
-        own = _coded(np.concatenate(counts), np.concatenate(items), item_columns)
-        packed = pa.chunked_array(baskets)
-        met = _coded(*unpack_runs(packed, len(neighbor_columns)), neighbor_columns)
-        yield _count_lane(own, met, sieve)
+        own = _coded(np.concatenate(counts), np.concatenate(items), product.item_columns)
+        runs = unpack_runs(pa.chunked_array(baskets), len(product.neighbor_columns))
+        yield _count_lane(own, _coded(*runs, product.neighbor_columns), product.downward)
 
 
 def _coded(per_row: np.ndarray, entries: np.ndarray, columns: Sequence[str]) -> Coded:
@@ -257,7 +402,7 @@ def _coded(per_row: np.ndarray, entries: np.ndarray, columns: Sequence[str]) ->
     return per_row, codes, {name: entries[example, at] for at, name in enumerate(columns)}
 
 
-def _count_lane(own: Coded, met: Coded, sieve: Sieve | None) -> pa.RecordBatch:
+def _count_lane(own: Coded, met: Coded, downward: bool) -> Pairs:
     items_per_row, item_codes, items = own
     row_widths, neighbor_codes, neighbors = met
     shift = len(neighbors["neighbor"]).bit_length()
@@ -265,15 +410,19 @@ def _count_lane(own: Coded, met: Coded, sieve: Sieve | None) -> pa.RecordBatch:
     # Every item entry visits the stretch of neighbor entries that belongs to its row.
     widths = np.repeat(row_widths, items_per_row)
     stretch_ends = np.repeat(np.cumsum(row_widths), items_per_row)
+    if downward:
+        row_keys = np.arange(len(row_widths)) << shift
+        keys = np.repeat(row_keys, row_widths) | neighbor_codes
+        lower = np.searchsorted(neighbors["neighbor"], items["item"])[item_codes]
+        stops = np.searchsorted(keys, np.repeat(row_keys, items_per_row) | lower)
+        widths, stretch_ends = widths - (stretch_ends - stops), stops
     visited = np.arange(widths.sum()) + np.repeat(stretch_ends - np.cumsum(widths), widths)
     meetings = np.repeat(item_codes << shift, widths) | neighbor_codes[visited]
     cells, shared = np.unique(meetings, return_counts=True)
 
     rows, columns = cells >> shift, cells & ((1 << shift) - 1)
-    pairs = {
+    return {
         **{name: values[rows] for name, values in items.items()},
         **{name: values[columns] for name, values in neighbors.items()},
         "shared": shared,
     }
-    kept = slice(None) if sieve is None else sieve(pairs)
-    return pa.record_batch({name: values[kept] for name, values in pairs.items()})

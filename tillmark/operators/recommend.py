@@ -18,7 +18,7 @@ from tillmark.operators.similarity import nearest_neighbors, rank_neighbors, sim
 from tillmark.plans.grouping import aggregate
 from tillmark.plans.joins import counts_by, splittable
 from tillmark.plans.literal import few_rows, literal_rows
-from tillmark.plans.parallel import spread, union_all
+from tillmark.plans.parallel import spread, spread_by, union_all
 from tillmark.plans.ranking import numbered, top_k
 from tillmark.plans.scratch import materialize
 
@@ -30,6 +30,9 @@ PURCHASE_KEY = ["customer_id", "product_id"]
 # A customer's places in the best-seller list are made in runs, which different tasks can take.
 PLACES_PER_RUN = 1_000
 
+# The candidates of a customer with more purchases than this are ranked in slices first.
+PURCHASES_PER_SLICE = 5_000
+
 
 def interactions(lines: DataFrame) -> DataFrame:
     """The purchases in some order lines. Quantities and repeats make no difference."""
@@ -113,18 +116,48 @@ def _fill_up(neighbors: DataFrame, edges: DataFrame, k: int) -> DataFrame:
 def personal_suggestions(
     purchases: DataFrame, neighbors: DataFrame, k: int = NEIGHBOR_COUNT
 ) -> DataFrame:
-    """Per customer, the ``k`` best unbought neighbors of their purchases, and what led to each."""
-    links = neighbors.selectExpr("item", "neighbor AS product_id", "similarity AS score")
+    """Per customer, the ``k`` best unbought neighbors of their purchases, and what led to each.
+
+    A purchase travels to its customer as one row with its whole list of neighbors. Where those fall
+    into several slices, it goes to each of them, and to its own to bar the product that was bought.
+    """
+
+    def slice_of(product: str) -> str:
+        return f"pmod(hash(bigint({product})), slices)"
+
+    links = "collect_list(struct(neighbor, similarity))"
+    lists = aggregate(neighbors, ["item"], links=links).selectExpr(
+        "item", "links.neighbor AS products", "links.similarity AS scores"
+    )
+    wide = materialize(
+        counts_by(purchases, "customer_id", "owned")
+        .where(f"owned > {PURCHASES_PER_SLICE}")
+        .selectExpr("customer_id", f"ceil(owned / {PURCHASES_PER_SLICE}) AS slices")
+    )
+    touched = f"transform(array_append(coalesce(products, array()), item), id -> {slice_of('id')})"
     reached = (
         spread(purchases)
         .selectExpr("customer_id", "product_id AS item")
-        .join(splittable(links, "item"), "item")
-        .withColumnRenamed("item", "because_of")
+        .join(wide, "customer_id", "left")
+        .join(splittable(lists, "item"), "item", "left")
+        .selectExpr("*", f"IF(slices IS NULL, array(0L), array_distinct({touched})) AS touched")
+        .withColumn("slice", F.explode("touched"))
+    )
+    claim = "struct(-score AS weakness, id AS product_id, item AS because_of)"
+    claims = f"zip_with(products, scores, (id, score) -> {claim})"
+    is_here = f"slices IS NULL OR {slice_of('claim.product_id')} = slice"
+    weighed = aggregate(
+        spread_by(reached, "customer_id", "slice"),
+        ["customer_id", "slice"],
+        claims=f"sort_array(flatten(collect_list(filter({claims}, claim -> {is_here}))))",
+        bought="collect_list(item)",
     )
-    # A purchase has no score, so it comes first among the claims to its product and bars them.
-    claims = reached.unionByName(purchases.select(*PURCHASE_KEY), allowMissingColumns=True)
-    strongest = top_k(claims, 1, [F.desc_nulls_first("score"), "because_of"], PURCHASE_KEY)
-    unbought = strongest.where("score IS NOT NULL")
+    # The strongest claim to a product comes first, and array_except keeps that order.
+    best = f"slice(array_except(claims.product_id, bought), 1, {max(k, 0)})"
+    strongest = "claims[array_position(claims.product_id, id) - 1]"
+    unbought = weighed.selectExpr(
+        "customer_id", f"inline(transform({best}, id -> {strongest}))"
+    ).withColumn("score", -F.col("weakness"))
     return top_k(unbought, k, [F.desc("score"), "product_id"], ["customer_id"]).select(
         "customer_id", "rank", "product_id", "score", "because_of"
     )

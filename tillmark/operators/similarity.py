@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.numbers import cosine
 from tillmark.functions.windows import over
-from tillmark.operators.overlap import Pairs, Sieve, ascending_overlaps, measure, overlaps
+from tillmark.operators.overlap import (
+    Pairs,
+    Sieve,
+    as_neighbors,
+    measure,
+    overlaps,
+    unordered_overlaps,
+)
 from tillmark.plans.grouping import aggregate
 from tillmark.plans.joins import counts_by, splittable
 from tillmark.plans.ranking import top_k
@@ -37,10 +44,6 @@ def item_sizes(edges: DataFrame) -> DataFrame:
     return counts_by(edges, "item", "item_size")
 
 
-def _as_neighbors(items: DataFrame) -> DataFrame:
-    return items.toDF(*[column.replace("item", "neighbor", 1) for column in items.columns])
-
-
 def _with_similarity(pairs: DataFrame) -> DataFrame:
     counts = "shared", "item_size", "neighbor_size"
     return pairs.selectExpr("item", "neighbor", *counts, f"{cosine(*counts)} AS similarity")
@@ -48,13 +51,13 @@ def _with_similarity(pairs: DataFrame) -> DataFrame:
 
 def shared_counts(edges: DataFrame) -> DataFrame:
     """(item, neighbor, shared): each pair with a shared basket once, the lower id first."""
-    return ascending_overlaps(edges, _as_neighbors(edges), measure(edges))
+    return ascending_overlaps(edges, as_neighbors(edges), measure(edges))
 
 
 def item_similarity(edges: DataFrame) -> DataFrame:
     """The whole sparse matrix: ``shared_counts`` with both sizes and the ``similarity``."""
     sized = edges.join(item_sizes(edges), "item")
-    return _with_similarity(ascending_overlaps(sized, _as_neighbors(sized), measure(edges)))
+    return _with_similarity(unordered_overlaps(sized, measure(edges)))
 
 
 def similarity_to(edges: DataFrame, target: int | None) -> DataFrame:
@@ -113,9 +116,9 @@ class _MaskedEdges:
         seeking, met = (self.edges.join(end, "item") for end in (items, neighbors))
         if self.giants:
             met = met.where((F.col("item_mask") == 0) | ~F.col("basket").isin(self.giants))
-        return seeking, _as_neighbors(met)
+        return seeking, as_neighbors(met)
 
-    def overlaps(self, seeking: DataFrame, met: DataFrame, sieve: Sieve) -> DataFrame:
+    def overlaps(self, seeking: DataFrame, met: DataFrame | None, sieve: Sieve) -> DataFrame:
         """The pairs that meet in two ``sides``, with their shared giants counted in."""
         is_whole = self.masks_all and not self.giants
         pairs = overlaps(seeking, met, sieve, self.load if is_whole else None)
@@ -174,7 +177,9 @@ def nearest_neighbors(
         )
     must_differ = ("item_family", "neighbor_family") if has_families else ("item", "neighbor")
     if masked.masks_all:
-        pairs = masked.overlaps(*masked.sides(items, neighbors), _best_per_item(k, must_differ))
+        seeking, met = masked.sides(items, neighbors)
+        best = _best_per_item(k, must_differ)
+        pairs = masked.overlaps(seeking, None if items is neighbors else met, best)
     else:
         pairs = _probe_wide_baskets(masked, items, neighbors, k, must_differ)
     scored = _with_similarity(pairs.where(" != ".join(must_differ)))
@@ -243,7 +248,7 @@ def _probe_wide_baskets(
     looked_up = (
         candidates.where(_is_unprobed(candidates))
         .join(wide_edges, "item")
-        .join(_as_neighbors(wide_edges), ["basket", "neighbor"], "left_semi")
+        .join(as_neighbors(wide_edges), ["basket", "neighbor"], "left_semi")
         .withColumn("shared", F.lit(1))
         .drop("basket")
     )
@@ -294,12 +299,12 @@ def strong_pairs(edges: DataFrame, min_similarity: float, min_size: int) -> Data
 
     planned = _plan_skips(edges, min_similarity).where(f"item_size >= {min_size}")
     probes = planned.where("NOT skipped").drop("skipped")
-    met = overlaps(probes, _as_neighbors(planned.select("basket", "item", "item_size")), promising)
+    met = overlaps(probes, as_neighbors(planned.select("basket", "item", "item_size")), promising)
     candidates = materialize(met.where(promising(met)))
 
     in_skipped = (
         candidates.join(planned.where("skipped").select("basket", "item"), "item")
-        .join(_as_neighbors(edges), ["basket", "neighbor"], "left_semi")
+        .join(as_neighbors(edges), ["basket", "neighbor"], "left_semi")
         .withColumn("shared", F.lit(1))
         .drop("basket")
     )

@@ -84,3 +84,23 @@ def unpack_runs(packed: ArrowColumn, columns: int) -> tuple[np.ndarray, np.ndarr
     lengths, totals = np.diff(bounds), np.r_[0, np.cumsum(entries[:, 0])]
     entries[:, 0] = totals[1:] - np.repeat(totals[bounds[:-1]], lengths)
     return lengths, entries
+
+
+def entries_below(
+    packed: ArrowColumn, columns: int, runs: np.ndarray, limits: np.ndarray
+) -> np.ndarray:
+    """For some sorted ``runs``, given by number, how many ids lie below the limit of each."""
+    lengths, entries = unpack_runs(packed, columns)
+    ids, codes = np.unique(entries[:, 0], return_inverse=True)
+    keys = np.repeat(np.arange(len(lengths)), lengths) * len(ids) + codes
+    stops = np.searchsorted(keys, runs * len(ids) + np.searchsorted(ids, limits))
+    return stops - (np.cumsum(lengths) - lengths)[runs]
+
+
+def leading_bytes(
+    packed: ArrowColumn, columns: int, runs: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
+    """For some ``runs``, given by number, the bytes to keep to cut them down to ``lengths``."""
+    data, offsets = joined_bytes(packed)
+    starts = np.r_[0, np.flatnonzero(data < _MORE) + 1]
+    return starts[np.searchsorted(starts, offsets)[runs] + lengths * columns] - offsets[runs]

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.files import Files, TemporaryFolder, literal_path
 
+# Makes Parquet store the small steps between sorted ids instead of the ids.
+DELTA_ENCODED = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+
 _TABLE_FOLDERS: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 _SCOPE_FOLDERS: ContextVar[list[TemporaryFolder] | None] = ContextVar("scope", default=None)
 
@@ -53,6 +56,11 @@ def materialize(frame: DataFrame, **write_options: str) -> DataFrame:
     return table
 
 
+def materialize_sorted(frame: DataFrame, *ids: str) -> DataFrame:
+    """``materialize`` with each file sorted by ``ids``, compact however many of them differ."""
+    return materialize(frame.sortWithinPartitions(*ids), **DELTA_ENCODED)
+
+
 def release(*tables: DataFrame) -> None:
     """Free the space of tables that ``materialize`` returned. Any other frame is left alone."""
     for table in tables:
