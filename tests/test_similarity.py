@@ -90,6 +90,17 @@ def test_baskets_of_one_item_give_no_pair(frame):
     assert similarity.item_similarity(frame(EDGE, (1, 5), (2, 5), (3, 6))).count() == 0
 
 
+def test_shared_counts(edges):
+    expected = [pair[:3] for pair in all_pairs() if pair[0] < pair[1]]
+    assert_same_rows(similarity.shared_counts(edges), expected)
+
+
+def test_edges_without_a_basket_do_not_meet(frame):
+    edges = frame(EDGE, (None, 5), (None, 6), (None, 7), (1, 5), (1, 6))
+    assert_same_rows(similarity.item_similarity(edges), [(5, 6, 1, 2, 2, 0.5)])
+    assert_same_rows(similarity.nearest_neighbors(edges, 3), [(5, 6, 0.5, 1), (6, 5, 0.5, 1)])
+
+
 def test_nearest_neighbors(edges):
     assert_same_rows(similarity.nearest_neighbors(edges, 3), best_neighbors(3))
 

@@ -247,9 +247,10 @@ def _packed_baskets(items: DataFrame, neighbors: DataFrame | None, tasks: int) -
     payloads = {f"{end}s": _payload(edges, end) for end, edges in sides.items()}
 
     # Baskets are of bounded width here, and one partitioning serves the grouping and the join.
+    dealt = (edges.dropna(subset="basket").repartition(tasks, "basket") for edges in sides.values())
     lists = (
-        aggregate(edges.repartition(tasks, "basket"), ["basket"], **{name: _listed(columns)})
-        for edges, (name, columns) in zip(sides.values(), payloads.items())
+        aggregate(edges, ["basket"], **{name: _listed(columns)})
+        for edges, (name, columns) in zip(dealt, payloads.items())
     )
 
     def packed(batch: pa.RecordBatch, name: str) -> pa.Array:

@@ -21,6 +21,7 @@ from tillmark.operators.overlap import (
     Pairs,
     Sieve,
     as_neighbors,
+    ascending_overlaps,
     measure,
     overlaps,
     unordered_overlaps,
