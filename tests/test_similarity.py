@@ -198,6 +198,22 @@ def test_a_kit_in_a_third_of_all_orders_is_taken_apart_once(spark):
     assert_same_rows(found, [(size, orders // 3, comb(kit, size)) for size in (2, 3, 4, 5)])
 
 
+@pytest.mark.parametrize("slice_size", [4, 5_000])
+def test_suggestions_are_the_strongest_unbought_neighbors(frame, monkeypatch, slice_size):
+    monkeypatch.setattr(recommend, "PURCHASES_PER_SLICE", slice_size)
+    links = sorted(best_neighbors(3), key=lambda link: (-link[2], link[1], link[0]))
+    expected = []
+    for customer, own in holders_of((item, basket) for basket, item in EDGES).items():
+        strongest = {}
+        for item, neighbor, score, _ in links:
+            if item in own and neighbor not in own:
+                strongest.setdefault(neighbor, (neighbor, score, item))
+        expected += [(customer, rank, *claim) for rank, claim in zip((1, 2), strongest.values())]
+    purchases = frame("customer_id long, product_id long", *EDGES)
+    neighbors = frame("item long, neighbor long, similarity double, rank int", *links)
+    assert_same_rows(recommend.personal_suggestions(purchases, neighbors, 2), expected)
+
+
 def test_best_sellers_skip_all_that_a_customer_owns(frame):
     owned = {1: range(2500), 2: [0, 2], 3: range(2502), 4: [2, 2501]}
     purchases = [(customer, product) for customer in owned for product in owned[customer]]

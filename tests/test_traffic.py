@@ -22,22 +22,23 @@ from tillmark.operators import overlap, similarity
 CUSTOMERS, PRODUCTS, WIDTH = 100, 1_500, 200
 PURCHASES = CUSTOMERS * WIDTH
 MEETINGS = PURCHASES * WIDTH
+CROWD, CROWD_WIDTH, BEST_SELLERS = 2_600, 20, 12
 
 
-@pytest.fixture(scope="module")
-def regulars_dir(tmp_path_factory):
-    """Customers with one wide order each. The first of them orders in the last month."""
+def write_single_orders(folder: Path, customers: int, width: int, best_sellers: int = 0) -> str:
+    """Customers with one order each. The first of them orders in the last month."""
     rng = random.Random(9)
     products = rng.sample(range(1_000_000), PRODUCTS + 1)
-    orders = [dict(id=customer, customer_id=customer) for customer in range(CUSTOMERS)]
+    always, others = products[:best_sellers], products[best_sellers:PRODUCTS]
+    orders = [dict(id=customer, customer_id=customer) for customer in range(customers)]
     orders[0]["placed_at"] = CLOSING
     return write_shop(
-        tmp_path_factory.mktemp("regulars"),
+        folder,
         shop_orders=orders,
         order_items=[
             dict(order_id=order["id"], product_variant_id=product)
             for order in orders
-            for product in rng.sample(products[:PRODUCTS], WIDTH)
+            for product in always + rng.sample(others, width - best_sellers)
         ],
         products=[dict(id=product, category_id=product % 7) for product in products],
         product_variants=[dict(id=product, product_id=product) for product in products],
@@ -45,6 +46,18 @@ def regulars_dir(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def regulars_dir(tmp_path_factory):
+    """A few customers with wide orders."""
+    return write_single_orders(tmp_path_factory.mktemp("regulars"), CUSTOMERS, WIDTH)
+
+
+@pytest.fixture(scope="module")
+def crowd_dir(tmp_path_factory):
+    """So many customers that the best sellers, which all of them buy, outgrow a small lane."""
+    return write_single_orders(tmp_path_factory.mktemp("crowd"), CROWD, CROWD_WIDTH, BEST_SELLERS)
+
+
 @pytest.fixture
 def shuffled_by(session_with, regulars_dir):
     """Run a job and give the size of its shuffle files, noted before Spark cleans them up."""
@@ -111,3 +124,16 @@ def test_best_sellers_that_outgrow_a_lane_add_little(shuffled_by, small_lanes, m
     outgrown = shuffled_by(matrix)
     monkeypatch.setattr(overlap, "LANE_WORK", 200_000)
     assert outgrown < 1.1 * shuffled_by(matrix)
+
+
+@pytest.mark.parametrize(
+    "job, bytes_per_purchase",
+    [
+        (recommendations.customer_recommendations, 140),
+    ],
+)
+def test_best_sellers_are_counted_where_their_baskets_lie(
+    shuffled_by, small_lanes, crowd_dir, job, bytes_per_purchase
+):
+    shuffled = shuffled_by(lambda spark, _: job(spark, crowd_dir))
+    assert shuffled / (CROWD * CROWD_WIDTH) < bytes_per_purchase
