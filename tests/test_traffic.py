@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from tests.shops import CLOSING, write_shop
 from tillmark.jobs import recommendations, updates
 from tillmark.models import factors
-from tillmark.operators import overlap, similarity
+from tillmark.operators import overlap, recommend, similarity
 
 CUSTOMERS, PRODUCTS, WIDTH = 100, 1_500, 200
 PURCHASES = CUSTOMERS * WIDTH
@@ -138,3 +138,14 @@ def test_best_sellers_are_counted_where_their_baskets_lie(
 ):
     shuffled = shuffled_by(lambda spark, _: job(spark, crowd_dir))
     assert shuffled / (CROWD * CROWD_WIDTH) < bytes_per_purchase
+
+
+def test_purchases_far_down_the_best_seller_list_are_not_shuffled(shuffled_by):
+    def suggestions(spark, _):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+        purchases = spark.range(400_000).selectExpr(
+            "id DIV 100 AS customer_id", "id * 7919 % 5003 AS product_id"
+        )
+        return recommend.popular_suggestions(purchases)
+
+    assert shuffled_by(suggestions) / 400_000 < 8

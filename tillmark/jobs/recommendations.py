@@ -32,7 +32,7 @@ def _purchases(shop: Shop) -> DataFrame:
 
 def _dated_purchases(shop: Shop, **figures: str) -> DataFrame:
     lines = shop.product_lines("customer_id", "placed_at")
-    return materialize(aggregate(lines, PURCHASE_KEY, **figures))
+    return materialize_sorted(aggregate(lines, PURCHASE_KEY, **figures), *PURCHASE_KEY)
 
 
 def _known_and_new(shop: Shop, holdout: Holdout) -> tuple[DataFrame, DataFrame]:

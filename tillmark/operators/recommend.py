@@ -167,18 +167,21 @@ def popular_suggestions(purchases: DataFrame, k: int = NEIGHBOR_COUNT) -> DataFr
     """Per customer, the ``k`` unbought products with the most buyers.
 
     Someone who bought n products finds ``k`` free places among the first n + k of the best-seller
-    list. So nobody is paired with the whole list, however much of it they own.
+    list. So only a head of the list matters, and only purchases within it count towards that n.
     """
     buyers = purchases.groupBy("product_id").count()
     chart = numbered(buyers, "place", [F.desc("count"), "product_id"]).drop("count")
+    ((most,),) = counts_by(purchases, "customer_id", "owned").selectExpr("max(owned)").collect()
+    head = materialize(chart.where(f"place <= {(most or 0) + k}"))
+    placed = purchases.join(head, "product_id", "left")
     run_end = f"least(start + {PLACES_PER_RUN - 1}, owned + {k})"
     places = (
-        counts_by(purchases, "customer_id", "owned")
+        aggregate(placed, ["customer_id"], owned="count(place)")
         .selectExpr("*", f"explode(sequence(1, owned + {k}, {PLACES_PER_RUN})) AS start")
         .repartition("customer_id", "start")
         .selectExpr("*", f"explode(sequence(start, {run_end})) AS place")
     )
-    free = places.join(chart, "place").join(purchases, PURCHASE_KEY, "left_anti")
+    free = places.join(placed, ["customer_id", "place"], "left_anti").join(head, "place")
     return top_k(free, k, ["place"], ["customer_id"]).select("customer_id", "rank", "product_id")
 
 
