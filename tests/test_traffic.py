@@ -133,6 +133,7 @@ def test_best_sellers_that_outgrow_a_lane_add_little(shuffled_by, small_lanes, m
         (recommendations.in_stock_cross_category_recommendations, 75),
         (recommendations.cold_start_neighbors, 75),
         (recommendations.product_affinity_groups, 75),
+        (recommendations.catalog_recommendations, 70),
     ],
 )
 def test_best_sellers_are_counted_where_their_baskets_lie(
