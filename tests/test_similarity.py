@@ -14,7 +14,7 @@ from math import comb
 import pytest
 
 from tests.compare import assert_same_rows
-from tillmark.operators import baskets, incremental, overlap, recommend, similarity
+from tillmark.operators import baskets, incremental, overlap, overlap_blocks, recommend, similarity
 from tillmark.operators.incremental import shared_gains
 from tillmark.plans.scratch import materialize
 
@@ -62,9 +62,14 @@ def best_neighbors(k, allowed=lambda item, neighbor: True, edges=EDGES):
     ]
 
 
-@pytest.fixture(params=["whole", "split"])
+@pytest.fixture(params=["whole", "split", "small_blocks", "lanes"])
 def edges(request, frame, monkeypatch):
-    if request.param == "split":
+    if request.param == "small_blocks":
+        monkeypatch.setattr(overlap, "BLOCK_EDGES", 60)
+        monkeypatch.setattr(overlap_blocks, "_STEP_WORK", 12)
+    if request.param == "lanes":
+        monkeypatch.setattr(overlap, "BLOCK_EDGES", 1)
+    if request.param in ("split", "lanes"):
         monkeypatch.setattr(overlap, "LANE_WORK", 100)
         monkeypatch.setattr(overlap, "TILE_WIDTH", 15)
         monkeypatch.setattr(similarity, "GIANT_WIDTH", 10)
@@ -86,6 +91,32 @@ def test_subtotals_of_busy_items_add_up_across_batches(session_with, monkeypatch
     assert_same_rows(similarity.nearest_neighbors(edges, 3), best_neighbors(3))
 
 
+@pytest.mark.parametrize("block_edges", [60, 1], ids=["blocks", "lanes"])
+def test_an_item_may_arrive_in_many_pieces(session_with, monkeypatch, block_edges):
+    monkeypatch.setattr(overlap, "BLOCK_EDGES", block_edges)
+    monkeypatch.setattr(overlap, "LANE_WORK", 40)
+    for module in (overlap, overlap_blocks):
+        monkeypatch.setattr(module, "_PILE_BYTES", 1)
+    spark = session_with({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
+    edges = spark.createDataFrame(EDGES, EDGE)
+    expected = [pair for pair in all_pairs() if pair[0] < pair[1]]
+    assert_same_rows(similarity.item_similarity(edges), expected)
+    assert_same_rows(similarity.nearest_neighbors(edges, 3), best_neighbors(3))
+
+
+def test_blocks_stay_bounded_and_give_way_to_lanes_that_copy_less(frame, monkeypatch):
+    monkeypatch.setattr(overlap, "core_count", lambda spark: 12)
+
+    def blocks(customers, width):
+        entries = customers * width
+        load = overlap.Workload(entries * width, entries, width, entries, customers)
+        return overlap._block_count([frame(EDGE, *EDGES)], load)
+
+    assert blocks(50_000, 50) == blocks(1_500_000, 50) == 8
+    assert blocks(6_000_000, 50) * overlap.BLOCK_EDGES == 6_000_000 * 50
+    assert blocks(10_000_000, 3) is None and blocks(100_000_000, 50) is None
+
+
 def test_baskets_of_one_item_give_no_pair(frame):
     assert similarity.item_similarity(frame(EDGE, (1, 5), (2, 5), (3, 6))).count() == 0
 

@@ -22,6 +22,7 @@ from tillmark.operators import overlap, recommend, similarity
 CUSTOMERS, PRODUCTS, WIDTH = 100, 1_500, 200
 PURCHASES = CUSTOMERS * WIDTH
 MEETINGS = PURCHASES * WIDTH
+GROWTH = 6
 CROWD, CROWD_WIDTH, BEST_SELLERS = 2_600, 20, 12
 
 
@@ -52,6 +53,12 @@ def regulars_dir(tmp_path_factory):
     return write_single_orders(tmp_path_factory.mktemp("regulars"), CUSTOMERS, WIDTH)
 
 
+@pytest.fixture(scope="module")
+def grown_dir(tmp_path_factory):
+    """The shop of the regulars with several times as many of them."""
+    return write_single_orders(tmp_path_factory.mktemp("grown"), GROWTH * CUSTOMERS, WIDTH)
+
+
 @pytest.fixture(scope="module")
 def crowd_dir(tmp_path_factory):
     """So many customers that the best sellers, which all of them buy, outgrow a small lane."""
@@ -114,6 +121,25 @@ def test_baskets_are_not_copied_for_every_lane(shuffled_by, small_lanes, job):
     assert shuffled_by(job) < MEETINGS
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        recommendations.customer_recommendations,
+    ],
+)
+def test_shuffles_grow_no_faster_than_the_purchases(shuffled_by, small_lanes, grown_dir, job):
+    assert shuffled_by(lambda spark, _: job(spark, grown_dir)) / shuffled_by(job) < GROWTH
+
+
+def test_lanes_share_baskets_and_send_only_subtotals_of_best_sellers(
+    shuffled_by, small_lanes, crowd_dir, monkeypatch
+):
+    monkeypatch.setattr(overlap, "BLOCK_EDGES", 1)
+    job = recommendations.catalog_recommendations
+    assert shuffled_by(job) < MEETINGS
+    assert shuffled_by(lambda spark, _: job(spark, crowd_dir)) / (CROWD * CROWD_WIDTH) < 70
+
+
 def test_best_sellers_that_outgrow_a_lane_add_little(shuffled_by, small_lanes, monkeypatch):
     def matrix(spark, _):
         rare = "transform(sequence(1, 20), at -> pmod(xxhash64(id, at), 5000))"

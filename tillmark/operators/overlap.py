@@ -10,13 +10,16 @@ The work is measured first, and the number of lanes follows from it, so a lane's
 grow with the data. An item too busy for one lane is counted where its baskets lie, and only its
 packed subtotals travel. A basket too wide for one array is cut into tiles. No basket or item is
 ever left out.
+
+More tasks mean more copies of a basket, up to one for each of its items. Where it takes fewer
+copies, both ends of the pairs are therefore cut into blocks instead; see ``overlap_blocks``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
-from math import ceil
+from math import ceil, sqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -24,10 +27,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from tillmark.operators.overlap_blocks import Batches, Columns, block_overlaps
 from tillmark.plans.grouping import aggregate
 from tillmark.plans.packing import (
     entries_below,
+    gathered,
     leading_bytes,
     list_runs,
     pack_runs,
@@ -48,6 +54,12 @@ LANES_PER_TASK = 16
 # The items, and the neighbors, of a basket that travel in one array.
 TILE_WIDTH = 10_000
 
+# The edges of a block. A task holds two blocks, in about 20 bytes an edge.
+BLOCK_EDGES = 12_000_000
+
+# An edge that is shuffled as a row, to join its basket, weighs as much as so many packed ones.
+_ROW_WEIGHT = 3
+
 # The part of a lane's work by which that of an item may be underrated.
 _WORK_MARGIN = 0.1
 
@@ -57,18 +69,22 @@ _PILE_BYTES = 12_000_000
 Pairs = dict[str, np.ndarray]
 Sieve = Callable[[Pairs], np.ndarray]
 Coded = tuple[np.ndarray, np.ndarray, Pairs]
-Batches = Iterable[pa.RecordBatch]
 
 # Item entries, the row of each in ascending order, and the packed neighbors of all rows.
 Visits = tuple[np.ndarray, np.ndarray, pa.Array]
 
 
 class Workload(NamedTuple):
-    """The size of a product: all ``meetings``, the neighbor ``entries``, the ``widest`` basket."""
+    """The size of a product: all ``meetings``, the neighbor ``entries``, the ``widest`` basket.
+
+    ``visits`` counts the item entries, and ``baskets`` those with an entry of either kind.
+    """
 
     meetings: float
     entries: int
     widest: int
+    visits: int
+    baskets: int
 
 
 class _Product(NamedTuple):
@@ -106,7 +122,8 @@ def as_neighbors(items: DataFrame) -> DataFrame:
 def measure(items: DataFrame, neighbors: DataFrame | None = None) -> Workload:
     """The work of ``overlaps``; without ``neighbors``, that of ``items`` with themselves."""
     figures = "sum(double(items) * neighbors)", "sum(neighbors)", "max(greatest(items, neighbors))"
-    (totals,) = _basket_shapes(items, neighbors).selectExpr(*figures).collect()
+    shapes = _basket_shapes(items, neighbors)
+    (totals,) = shapes.selectExpr(*figures, "sum(items)", "count(*)").collect()
     return Workload(*(total or 0 for total in totals))
 
 
@@ -124,8 +141,8 @@ def overlaps(
     the result. A known upper bound on the ``load`` saves measuring it.
 
     ``sieve`` gets fully counted pairs as arrays by column name, sorted by item and neighbor, and
-    returns the mask or indices of those worth keeping. It only saves work: it sees the pairs of a
-    busy item in several parts, so the caller still applies its condition to the result.
+    returns the mask or indices of those worth keeping. It only saves work: it may see the pairs of
+    an item in several parts, so the caller still applies its condition to the result.
     """
     return _multiply(items, neighbors, load or measure(items, neighbors), sieve, downward=False)
 
@@ -219,12 +236,46 @@ def _multiply(
     load: Workload,
     sieve: Sieve | None,
     downward: bool,
+) -> DataFrame:
+    neighbor_columns = _payload(neighbors or as_neighbors(items), "neighbor")
+    product = _Product(_payload(items, "item"), neighbor_columns, sieve, downward)
+    sides = [items.select("basket", *product.item_columns)]
+    if neighbors is not None:
+        sides.append(neighbors.select("basket", *neighbor_columns))
+
+    def finish(pairs: Columns) -> pa.RecordBatch:
+        names = *product.item_columns, *neighbor_columns, "shared"
+        return product.sifted(dict(zip(names, pairs)))
+
+    if blocks := _block_count(sides, load):
+        return block_overlaps(sides, blocks, downward, finish, product.schema)
+    return _multiply_in_lanes(items, neighbors, load, product)
+
+
+def _block_count(sides: Sequence[DataFrame], load: Workload) -> int | None:
+    """The blocks of a side that fill the cores and fit in memory, unless lanes copy less."""
+    # Blocks pack the ids of their baskets, and one item may bring an edge for each of those.
+    is_packable = all(isinstance(side.schema["basket"].dataType, IntegralType) for side in sides)
+    if not is_packable or load.baskets > BLOCK_EDGES:
+        return None
+    spark = sides[0].sparkSession
+    lane_tasks, _ = _tasks_and_lanes(spark, load.meetings, load.entries)
+    tasks = min(lane_tasks, TASKS_PER_CORE * core_count(spark))
+    if len(sides) == 1:
+        edges, for_cores = load.entries, sqrt(2 * tasks + 0.25) - 0.5
+    else:
+        edges, for_cores = load.entries + load.visits, sqrt(tasks)
+    blocks = ceil(max(for_cores, max(load.entries, load.visits) / BLOCK_EDGES))
+    in_lanes = _ROW_WEIGHT * edges + load.visits + min(load.meetings, lane_tasks * load.entries)
+    return blocks if blocks * edges < in_lanes else None
+
+
+def _multiply_in_lanes(
+    items: DataFrame, neighbors: DataFrame | None, load: Workload, product: _Product
 ) -> DataFrame:
     """Pack the baskets once; all further steps work on them instead of on single edges."""
     if load.widest > TILE_WIDTH:
         items, neighbors = _tiled(items, neighbors or as_neighbors(items))
-    neighbor_columns = _payload(neighbors or as_neighbors(items), "neighbor")
-    product = _Product(_payload(items, "item"), neighbor_columns, sieve, downward)
     packers, _ = _tasks_and_lanes(items.sparkSession, load.meetings, load.entries)
     baskets = _packed_baskets(items, neighbors, packers)
 
@@ -340,7 +391,7 @@ def _count_busy(baskets: DataFrame, product: _Product, busy: dict[int, float]) -
         return pa.record_batch([*keys, pack_runs(*runs)], ["part", *product.item_columns, "run"])
 
     def count(batches: Batches) -> Batches:
-        for items, rows, neighbors in map(product.visits, _gathered(batches, _PILE_BYTES)):
+        for items, rows, neighbors in map(product.visits, gathered(batches, _PILE_BYTES)):
             is_busy = np.isin(items[:, 0], ids)
             items, rows = items[is_busy], rows[is_busy]
             by_item, lanes = np.argsort(items[:, 0], kind="stable"), np.empty_like(rows)
@@ -357,18 +408,6 @@ def _count_busy(baskets: DataFrame, product: _Product, busy: dict[int, float]) -
     )
 
 
-def _gathered(batches: Batches, size: int) -> Batches:
-    """The same rows in batches of at least ``size`` bytes, but for the last."""
-    pile = []
-    for batch in filter(len, batches):
-        pile.append(batch)
-        if sum(held.nbytes for held in pile) >= size:
-            yield from pa.Table.from_batches(pile).combine_chunks().to_batches()
-            pile = []
-    if pile:
-        yield from pa.Table.from_batches(pile).combine_chunks().to_batches()
-
-
 def _add_subtotals(subtotals: pa.Table, product: _Product) -> pa.Table:
     """The pairs of one item with one part of its neighbors."""
     lengths, entries = unpack_runs(subtotals["run"], len(product.neighbor_columns) + 1)

@@ -7,6 +7,8 @@ needs. All 64-bit values survive; runs that are sorted by id come out shortest.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +20,18 @@ _MORE = 128
 _WIDTH_LIMITS = np.array([_MORE**width for width in range(1, 10)], np.uint64)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least ``size`` bytes, but for the last."""
+    pile = []
+    for batch in filter(len, batches):
+        pile.append(batch)
+        if sum(held.nbytes for held in pile) >= size:
+            yield from pa.Table.from_batches(pile).combine_chunks().to_batches()
+            pile = []
+    if pile:
+        yield from pa.Table.from_batches(pile).combine_chunks().to_batches()
+
+
 def byte_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The bytes of ``data`` as a binary column, cut at the ``offsets``."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data.view(np.uint8))]
