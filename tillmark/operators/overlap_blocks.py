@@ -91,7 +91,7 @@ def block_overlaps(
 
 
 def _packed_blocks(edges: DataFrame, blocks: int, first: int) -> DataFrame:
-    """Pieces of each ``block``: a run of ``items``, and ``edges`` as (basket, place in that run)."""
+    """Pieces of each ``block``: a run of ``items``, and ``edges`` as (basket, place in it)."""
     basket, item, *_ = names = edges.columns
 
     def pack(batches: Batches) -> Batches:
