@@ -246,6 +246,19 @@ def test_every_unsold_product_gets_sold_neighbors(spark, odd_dir):
         assert len({row.neighbor for row in rows} & sold) == 5
 
 
+def test_the_best_rules_of_each_trait_give_the_same_lists_as_all_rules(spark, odd_dir):
+    shop = Shop(spark, odd_dir)
+    edges = as_edges(materialize(interactions(shop.product_lines("customer_id"))))
+    neighbors = materialize(nearest_neighbors(edges, 5))
+    traits = materialize(cold_start.product_traits(shop.products, shop.variants))
+    rules, best = (materialize(cold_start.learn_rules(traits, neighbors, k)) for k in (None, 3))
+
+    assert best.count() < rules.count()
+    assert max(Counter(rule.trait for rule in best.collect()).values()) == 3
+    expected = cold_start.apply_rules(traits, rules, 3).collect()
+    assert_same_rows(cold_start.apply_rules(traits, best, 3), expected)
+
+
 def test_rules_find_the_neighbors_of_products_whose_buyers_are_hidden(spark, sample_dir):
     shop = Shop(spark, sample_dir)
     is_hidden = "pmod(hash(product_id), 5) = 0"

@@ -81,6 +81,11 @@ def test_whole_matrix(edges):
     assert_same_rows(similarity.item_similarity(edges), expected)
 
 
+def test_stored_sizes_give_the_same_neighbors(edges):
+    sizes = materialize(similarity.item_sizes(edges))
+    assert_same_rows(similarity.nearest_neighbors(edges, 3, sizes=sizes), best_neighbors(3))
+
+
 def test_subtotals_of_busy_items_add_up_across_batches(session_with, monkeypatch):
     monkeypatch.setattr(overlap, "LANE_WORK", 40)
     monkeypatch.setattr(overlap, "_PILE_BYTES", 1)

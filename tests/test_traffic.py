@@ -18,6 +18,7 @@ from tests.shops import CLOSING, write_shop
 from tillmark.jobs import recommendations, updates
 from tillmark.models import factors
 from tillmark.operators import overlap, recommend, similarity
+from tillmark.sources.shop import Shop
 
 CUSTOMERS, PRODUCTS, WIDTH = 100, 1_500, 200
 PURCHASES = CUSTOMERS * WIDTH
@@ -135,6 +136,30 @@ def test_shuffles_grow_no_faster_than_the_purchases(shuffled_by, small_lanes, gr
     assert shuffled_by(lambda spark, _: job(spark, grown_dir)) / shuffled_by(job) < GROWTH
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        recommendations.cold_start_neighbors,
+    ],
+)
+def test_only_the_neighbor_search_goes_through_the_purchases(spark, regulars_dir, monkeypatch, job):
+    stored = recommendations._purchases(Shop(spark, regulars_dir))
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    purchases = stored.mapInArrow(counted, stored.schema)
+    similarity.nearest_neighbors(recommend.as_edges(purchases), 5).collect()
+    by_search, rows_read.value = rows_read.value, 0
+
+    monkeypatch.setattr(recommendations, "_purchases", lambda shop: purchases)
+    assert job(spark, regulars_dir).collect()
+    assert rows_read.value == by_search > 0
+
+
 def test_lanes_share_baskets_and_send_only_subtotals_of_best_sellers(
     shuffled_by, small_lanes, crowd_dir, monkeypatch
 ):

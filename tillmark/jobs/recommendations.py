@@ -13,7 +13,6 @@ from tillmark.operators.calendars import HOLDOUT, Holdout
 from tillmark.operators.lines import stock_on_hand
 from tillmark.operators.recommend import NEIGHBOR_COUNT, PURCHASE_KEY, as_edges
 from tillmark.plans.grouping import aggregate
-from tillmark.plans.joins import splittable
 from tillmark.plans.scratch import materialize, materialize_sorted, output_folder
 from tillmark.sources.shop import Shop
 from tillmark.sources.warehouse import Transaction, Warehouse, write_result
@@ -194,8 +193,9 @@ def latent_factor_recommendations(
 def cold_start_neighbors(spark: SparkSession, data_dir: str, k: int = NEIGHBOR_COUNT) -> DataFrame:
     """Sold products to show beside each product without buyers, learned from catalog traits."""
     shop = Shop(spark, data_dir)
-    purchases = _purchases(shop)
+    edges = as_edges(_purchases(shop))
+    sizes = materialize(similarity.item_sizes(edges))
     traits = materialize(cold_start.product_traits(shop.products, shop.variants))
-    rules = cold_start.learn_rules(traits, similarity.nearest_neighbors(as_edges(purchases), k))
-    sold = splittable(purchases.select("product_id").distinct(), "product_id")
+    rules = cold_start.learn_rules(traits, similarity.nearest_neighbors(edges, k, sizes=sizes), k)
+    sold = sizes.selectExpr("item AS product_id")
     return cold_start.apply_rules(traits.join(sold, "product_id", "left_anti"), rules, k)

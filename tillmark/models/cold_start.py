@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillmark.plans.grouping import aggregate
 from tillmark.plans.joins import counts_by, splittable
-from tillmark.plans.parallel import spread
+from tillmark.plans.parallel import spread, spread_by
 from tillmark.plans.ranking import top_k
 from tillmark.plans.scratch import materialize
 
@@ -45,15 +45,21 @@ def product_traits(products: DataFrame, variants: DataFrame) -> DataFrame:
     )
 
 
-def learn_rules(traits: DataFrame, neighbors: DataFrame) -> DataFrame:
-    """(trait, neighbor, score): the share of a trait's sold holders that have this neighbor."""
+def learn_rules(traits: DataFrame, neighbors: DataFrame, k: int | None = None) -> DataFrame:
+    """(trait, neighbor, score): the share of a trait's sold holders that have this neighbor.
+
+    With ``k``, all votes are still counted, but only the ``k`` best rules of each trait travel on.
+    Those are all that ``apply_rules`` uses for lists of that length.
+    """
     lists = aggregate(neighbors, ["item AS product_id"], neighbors="collect_list(neighbor)")
-    examples = traits.join(materialize(lists), "product_id")
+    examples = spread_by(traits, "product_id").join(materialize(lists), "product_id")
     votes = aggregate(
         examples.selectExpr("trait", "explode(neighbors) AS neighbor"),
         ["trait", "neighbor"],
         votes="count(*)",
     )
+    if k is not None:
+        votes = top_k(votes, k, [F.desc("votes"), "neighbor"], ["trait"])
     rules = votes.join(counts_by(examples, "trait", "holders"), "trait")
     score = f"votes / (holders + {DOUBT}) AS score"
     return splittable(rules.selectExpr("trait", "neighbor", score), "trait")

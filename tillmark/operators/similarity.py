@@ -91,7 +91,9 @@ class _MaskedEdges:
     double those, so only as many are taken as pay off.
     """
 
-    def __init__(self, edges: DataFrame, most: int, spared: int = 0):
+    def __init__(
+        self, edges: DataFrame, most: int, spared: int = 0, sizes: DataFrame | None = None
+    ):
         self.edges = edges
         self.load = measure(edges)
         self.wide = edges.groupBy("basket").count().where(f"count > {GIANT_WIDTH}")
@@ -101,7 +103,9 @@ class _MaskedEdges:
         self.masks_all = len(self.giants) == len(widest)
         bits = [f"IF(basket = {giant}, {1 << at}L, 0L)" for at, giant in enumerate(self.giants)]
         mask = {"item_mask": f"bit_or({' | '.join(bits)})"} if bits else {}
-        self.items = materialize(aggregate(edges, ["item"], item_size="count(*)", **mask))
+        if mask or sizes is None:
+            sizes = materialize(aggregate(edges, ["item"], item_size="count(*)", **mask))
+        self.items = sizes
 
     @staticmethod
     def _choose_giants(widest: list[Row], spared: int) -> list[int]:
@@ -152,17 +156,22 @@ def _best_per_item(k: int, must_differ: tuple[str, str]) -> Sieve:
 
 
 def nearest_neighbors(
-    edges: DataFrame, k: int, sources: DataFrame | None = None, candidates: DataFrame | None = None
+    edges: DataFrame,
+    k: int,
+    sources: DataFrame | None = None,
+    candidates: DataFrame | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """(item, neighbor, similarity, rank): the ``k`` highest positive similarities of each item.
 
     ``sources`` and ``candidates`` narrow the two ends without changing any score. Both have an
     ``item`` column and may both have an ``item_family``: items of one family are never neighbors.
+    A caller that has stored the ``item_sizes`` of the edges passes them as ``sizes``.
 
     Neighbors with the same giants differ, as far as those giants go, only in size. So only the
     ``k + 1`` smallest of them can rank through giants alone, and only they are left unmasked.
     """
-    masked = _MaskedEdges(edges, MASK_BITS, k + 1)
+    masked = _MaskedEdges(edges, MASK_BITS, k + 1, sizes)
     items, neighbors = (
         masked.items if chosen is None else splittable(masked.items.join(chosen, "item"), "item")
         for chosen in (sources, candidates)
