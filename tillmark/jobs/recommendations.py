@@ -168,9 +168,10 @@ def product_affinity_groups(
     spark: SparkSession, data_dir: str, k: int = NEIGHBOR_COUNT
 ) -> DataFrame:
     """Assortments of products that recommend each other, directly or through others."""
-    purchases = _purchases(Shop(spark, data_dir))
-    neighbors = similarity.nearest_neighbors(as_edges(purchases), k)
-    return graphs.affinity_groups(purchases.select("product_id").distinct(), neighbors)
+    edges = as_edges(_purchases(Shop(spark, data_dir)))
+    sizes = materialize(similarity.item_sizes(edges))
+    neighbors = similarity.nearest_neighbors(edges, k, sizes=sizes)
+    return graphs.affinity_groups(sizes.selectExpr("item AS product_id"), neighbors)
 
 
 def random_walk_recommendations(
