@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.numbers import ratio
 from tillmark.operators.lines import filter_products, resolve_product
-from tillmark.operators.similarity import nearest_neighbors, rank_neighbors, similarity_to
+from tillmark.operators.similarity import (
+    item_sizes,
+    nearest_neighbors,
+    rank_neighbors,
+    similarity_to,
+)
 from tillmark.plans.grouping import aggregate
 from tillmark.plans.joins import counts_by, splittable
 from tillmark.plans.literal import few_rows, literal_rows
@@ -96,18 +101,21 @@ def recommend(
     """
     edges = as_edges(purchases)
     if name is None:
-        return attach_names(_fill_up(nearest_neighbors(edges, k), edges, k), products)
+        sizes = materialize(item_sizes(edges))
+        neighbors = nearest_neighbors(edges, k, sizes=sizes)
+        return attach_names(_fill_up(neighbors, sizes.select("item"), k), products)
     target = require_product(products, name)
     if edges.where(f"item = {target}").isEmpty():
         raise ValueError(f"Product {name!r} (id {target}) has no buyers")
     return attach_names(rank_neighbors(similarity_to(edges, target), k), products)
 
 
-def _fill_up(neighbors: DataFrame, edges: DataFrame, k: int) -> DataFrame:
+def _fill_up(neighbors: DataFrame, sold: DataFrame, k: int) -> DataFrame:
     """The ``k + 1`` lowest ids are enough to complete any list, even that of one of them."""
-    sold = edges.select("item").distinct()
     lowest = F.lit([row.item for row in sold.orderBy("item").take(k + 1)]).cast("array<bigint>")
-    fillers = sold.withColumns({"neighbor": F.explode(lowest), "similarity": F.lit(0.0)})
+    # Partitioned as the neighbors are, so that their union needs no further shuffle.
+    items = sold.repartition("item")
+    fillers = items.withColumns({"neighbor": F.explode(lowest), "similarity": F.lit(0.0)})
     candidates = neighbors.drop("rank").unionByName(fillers.where("item != neighbor"))
     by_item = candidates.repartition("item")
     return rank_neighbors(aggregate(by_item, ["item", "neighbor"], similarity="max(similarity)"), k)
